@@ -1,0 +1,204 @@
+"""Data-parallel training by parameter averaging (Zinkevich et al., 2010; McMahan et al., 2017).
+
+The examples are dealt out to replicas once and stay on the executors. In an epoch every replica starts from the same
+state and takes mini-batch steps over its own share, and the states are averaged. Shares and random draws follow from
+the examples' values and the seed, so the model does not depend on the input's order, the cluster or retried tasks.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoopcast.models.network import EXAMPLE, Network, adamw_step
+from hoopcast.operators.vectors import sum_over_partitions
+from hoopcast.session import cached
+
+# A task holds one block at a time, 16 bytes per example.
+EXAMPLES_PER_BLOCK = 500_000
+
+# Replicas come in rounds of eight, each worth this many examples, except that tiny inputs get fewer.
+REPLICAS_PER_ROUND = 8
+EXAMPLES_PER_ROUND = 16_000_000
+MIN_EXAMPLES_PER_REPLICA = 2_000
+MAX_REPLICAS = 8_192
+
+# Batches grow until a replica takes about this many steps per epoch, but not beyond what stays in the CPU's cache.
+STEPS_PER_EPOCH = 64
+MAX_GROWN_BATCH = 4_096
+
+
+@dataclass(frozen=True)
+class Solver:
+    """The settings of the steps that a replica takes."""
+
+    batch_size: int
+    weight_decay: float
+    max_gradient_norm: float
+    seed: int
+
+
+class TrainingState(NamedTuple):
+    """`values` has three rows, the weights and their two Adam moments; `n_steps` have been taken so far."""
+
+    values: np.ndarray
+    n_steps: int
+
+
+class Sweep(NamedTuple):
+    """One pass over the blocks: the validation loss of the state that went in, and the epoch trained from it."""
+
+    val_loss: float | None
+    state: TrainingState | None = None
+    n_examples: int = 0
+    train_loss: float | None = None
+
+
+@dataclass(frozen=True)
+class Replicas:
+    """Examples as packed blocks, one partition per replica. Blocks name a team by its position in `team_ids`."""
+
+    blocks: DataFrame
+    n_replicas: int
+    team_ids: np.ndarray
+    team_trains: np.ndarray
+    n_train: int
+
+    def grown_batch_size(self, smallest: int) -> int:
+        return max(smallest, min(self.n_train // (self.n_replicas * STEPS_PER_EPOCH), MAX_GROWN_BATCH))
+
+    def sweep(self, network: Network, solver: Solver, state: TrainingState, epoch_no: int, rate: float | None) -> Sweep:
+        """Validate `state` and, given a learning rate, train the epoch `epoch_no` from it in the same Spark job."""
+        blocks = self.blocks.where("validates") if rate is None else self.blocks
+        shared = blocks.sparkSession.sparkContext.broadcast((state.values, state.n_steps))
+        try:
+            totals = sum_over_partitions(
+                blocks,
+                lambda batches: _sweep_replica(batches, network, solver, *shared.value, epoch_no, rate),
+                self.n_replicas,
+                len(_Tally._fields) + (0 if rate is None else state.values.size),
+            )
+        finally:
+            shared.destroy()
+
+        tally, weighted = _Tally(*totals[: len(_Tally._fields)].tolist()), totals[len(_Tally._fields) :]
+        val_loss = tally.val_squares / tally.n_val if tally.n_val else None
+        if rate is None:
+            return Sweep(val_loss)
+        averaged = (weighted / tally.n_train).astype(np.float32).reshape(state.values.shape)
+        n_steps = state.n_steps + math.ceil(tally.n_batches / self.n_replicas)
+        return Sweep(val_loss, TrainingState(averaged, n_steps), int(tally.n_train), tally.batch_losses / tally.n_batches)
+
+
+@contextmanager
+def deal_examples(examples: DataFrame, max_teams: int, n_replicas: int = 0) -> Iterator[Replicas]:
+    """Deal rows of `team1`, `team2`, `score_diff`, `outcome` and `validates` out to replicas; 0 sizes them by the data.
+
+    Equal examples are counted first and their copies spread over consecutive blocks. That keeps the blocks even,
+    however often one matchup repeats.
+    """
+    teams = _team_counts(examples, max_teams)
+    team_ids = teams["team_id"].to_numpy()
+    n_train, n_val = (int(teams[name].to_numpy().sum()) // 2 for name in ("n_train", "n_val"))
+    if not n_train:
+        raise ValueError("There are no examples to train on")
+    n_replicas = n_replicas or _replicas_for(n_train)
+    n_blocks = n_replicas * math.ceil(max(n_train, n_val) / (n_replicas * EXAMPLES_PER_BLOCK))
+
+    key = ", ".join(examples.columns)
+    dealt = (
+        examples.groupBy(*examples.columns)
+        .agg(F.count("*").alias("n"))
+        .selectExpr("*", f"explode(sequence(0, least(n, {n_blocks}) - 1)) AS turn")
+        .selectExpr(
+            *examples.columns,
+            f"(pmod(xxhash64({key}), {n_blocks}) + turn) % {n_blocks} AS block",
+            f"n DIV {n_blocks} + int(turn < n % {n_blocks}) AS copies",
+        )
+        .selectExpr("*", f"int(block % {n_replicas}) AS replica")
+    )
+    blocks = (
+        dealt.repartitionById(n_replicas, "replica")
+        .groupBy("replica", "block", "validates")
+        .applyInArrow(lambda rows: _pack(team_ids, rows), "block bigint, validates boolean, examples binary")
+    )
+    with cached(blocks):
+        yield Replicas(blocks, n_replicas, team_ids, teams["n_train"].to_numpy() > 0, n_train)
+
+
+def _replicas_for(n_train: int) -> int:
+    by_rounds = REPLICAS_PER_ROUND * math.ceil(n_train / EXAMPLES_PER_ROUND)
+    return min(by_rounds, math.ceil(n_train / MIN_EXAMPLES_PER_REPLICA), MAX_REPLICAS)
+
+
+def _team_counts(examples: DataFrame, max_teams: int) -> pa.Table:
+    sides = examples.selectExpr("stack(2, team1, team2) AS team_id", "validates")
+    counts = sides.groupBy("team_id").agg(F.expr("count_if(NOT validates) AS n_train"), F.expr("count_if(validates) AS n_val"))
+    teams = counts.limit(max_teams + 1).toArrow()
+    if len(teams) > max_teams:
+        raise ValueError(f"Every replica holds the whole embedding table, which has room for {max_teams:,} teams")
+    return teams.sort_by("team_id")
+
+
+def _pack(team_ids: np.ndarray, rows: pa.Table) -> pa.Table:
+    packed = np.empty(len(rows), EXAMPLE)
+    packed["teams"] = np.searchsorted(team_ids, np.column_stack([rows["team1"], rows["team2"]]))
+    packed["score_diff"], packed["outcome"] = rows["score_diff"], rows["outcome"]
+    order = np.lexsort((packed["outcome"], packed["score_diff"], *packed["teams"].T))
+    unfolded = packed.take(np.repeat(order, rows["copies"].to_numpy()[order]))
+    return rows.select(["block", "validates"])[:1].append_column("examples", [[unfolded.tobytes()]])
+
+
+class _Tally(NamedTuple):
+    n_val: float
+    val_squares: float
+    n_train: float
+    n_batches: float
+    batch_losses: float
+
+
+def _sweep_replica(
+    batches: Iterator[pa.RecordBatch],
+    network: Network,
+    solver: Solver,
+    start: np.ndarray,
+    n_steps: int,
+    epoch_no: int,
+    rate: float | None,
+) -> np.ndarray:
+    """One replica's tally, followed by its new state weighted by the examples that it trained on."""
+    fixed = network.tensors(start[0].astype(np.float64))
+    values, gradient = start.copy(), np.zeros_like(start[0])
+    weights, slopes = network.tensors(values[0]), network.tensors(gradient)
+    trainable, trainable_gradient = values[:, : network.n_trainable], gradient[: network.n_trainable]
+    n_val = val_squares = n_train = n_batches = batch_losses = 0
+
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        examples = np.frombuffer(block["examples"], EXAMPLE)
+        if block["validates"]:
+            n_val += len(examples)
+            for batch in _batches(examples, MAX_GROWN_BATCH):
+                val_squares += np.square(network.predict(fixed, batch) - batch["outcome"]).sum()
+            continue
+        n_train += len(examples)
+        rng = np.random.default_rng([solver.seed, epoch_no, block["block"]])
+        for batch in _batches(examples.take(rng.permutation(len(examples))), solver.batch_size):
+            n_batches += 1
+            batch_losses += network.backpropagate(weights, batch, rng, slopes)
+            adamw_step(trainable, trainable_gradient, n_steps + n_batches, rate, solver.weight_decay, solver.max_gradient_norm)
+
+    tally = np.array(_Tally(n_val, val_squares, n_train, n_batches, batch_losses), np.float64)
+    return tally if rate is None else np.append(tally, n_train * values.astype(np.float64))
+
+
+def _batches(examples: np.ndarray, size: int) -> list[np.ndarray]:
+    """Near-equal batches, because a tiny last one would give batch norm meaningless statistics."""
+    return np.array_split(examples, math.ceil(len(examples) / size))

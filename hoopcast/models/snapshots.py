@@ -1,0 +1,50 @@
+"""The whole state of a training run after an epoch, stored so that a stopped run can go on where it was."""
+
+from __future__ import annotations
+
+import io
+from dataclasses import dataclass
+from typing import Any, NamedTuple
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+from hoopcast.models.replicas import TrainingState
+from hoopcast.models.schedule import Epoch
+from hoopcast.sources import files, versions
+
+
+class Snapshot(NamedTuple):
+    state: TrainingState
+    best_weights: np.ndarray
+    history: tuple[Epoch, ...]
+
+
+@dataclass(frozen=True)
+class SnapshotStore:
+    """One version per epoch. `run` describes the settings and the data, so that no other run continues from them."""
+
+    spark: SparkSession
+    location: str
+    run: dict[str, Any]
+
+    def save(self, snapshot: Snapshot) -> None:
+        arrays = io.BytesIO()
+        np.savez(arrays, values=snapshot.state.values, best_weights=snapshot.best_weights)
+        progress = {"run": self.run, "n_steps": snapshot.state.n_steps, "history": [e._asdict() for e in snapshot.history]}
+        with versions.replacing(self.spark, self.location) as folder:
+            files.write_bytes(self.spark, f"{folder}/arrays.npz", arrays.getvalue())
+            files.write_json(self.spark, f"{folder}/progress.json", progress)
+
+    def latest(self) -> Snapshot | None:
+        """The last snapshot that was written completely."""
+        folder = versions.find_current(self.spark, self.location)
+        if folder is None:
+            return None
+        progress = files.read_json(self.spark, f"{folder}/progress.json")
+        differences = [name for name, value in self.run.items() if progress["run"].get(name) != value]
+        if differences:
+            raise ValueError(f"{self.location} holds a run that differs in {', '.join(differences)}")
+        arrays = np.load(io.BytesIO(files.read_bytes(self.spark, f"{folder}/arrays.npz")))
+        history = tuple(Epoch(**epoch) for epoch in progress["history"])
+        return Snapshot(TrainingState(arrays["values"], progress["n_steps"]), arrays["best_weights"], history)
