@@ -107,12 +107,13 @@ class WinProbabilityClassifier(Estimator, HasMaxIter, HasStepSize, HasSeed, HasV
 def fit_together(estimators: Sequence[WinProbabilityClassifier], dataset: DataFrame) -> list[WinProbabilityModel]:
     """Fit several estimators side by side on one dataset, which is read, shuffled and cached only once."""
     settings = [_settings(estimator) for estimator in estimators]
-    layouts = {(each.get("validationIndicatorCol"), each["numReplicas"]) for each in settings}
+    shared = ("validationIndicatorCol", "numReplicas", "growBatches")
+    layouts = {tuple(each.get(name) for name in shared) for each in settings}
     if len(layouts) != 1:
-        raise ValueError("Estimators that are fitted together must agree on validationIndicatorCol and numReplicas")
-    ((indicator, n_replicas),) = layouts
+        raise ValueError(f"Estimators that are fitted together must agree on {', '.join(shared)}")
+    ((indicator, n_replicas, grow_batches),) = layouts
     max_teams = MAX_EMBEDDING_VALUES // max(each["embeddingDim"] for each in settings)
-    with deal_examples(_checked_examples(dataset, indicator), max_teams, n_replicas) as replicas:
+    with deal_examples(_checked_examples(dataset, indicator), max_teams, n_replicas, grow_batches) as replicas:
         if len(estimators) > 1:
             replicas.blocks.count()  # Fill the cache once, before the fits compete to do so.
         return map_concurrently(dataset.sparkSession, lambda estimator: _Run(estimator, replicas).fit(), estimators)
@@ -154,7 +155,7 @@ class _Run:
         self.schedule = Schedule(
             settings["maxIter"], settings["stepSize"], settings["minStepSize"], settings["plateauEpochs"], settings["patience"]
         )
-        batch_size = replicas.grown_batch_size(settings["batchSize"]) if settings["growBatches"] else settings["batchSize"]
+        batch_size = max(settings["batchSize"], replicas.min_batch_size)
         self.solver = Solver(batch_size, settings["weightDecay"], settings["maxGradientNorm"], settings["seed"] % 2**64)
 
     def fit(self) -> WinProbabilityModel:

@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from hoopcast.models.network import BN_EPSILON, LEAKY_SLOPE
+from hoopcast.models.network import LEAKY_SLOPE, fold_layers
 from hoopcast.models.schedule import Epoch
+from hoopcast.operators.columns import with_column_once
 from hoopcast.operators.vectors import from_matrix, to_matrix
 
 NEURAL_NETWORK = "neural_network"
@@ -52,14 +54,6 @@ class Head(NamedTuple):
         n_inputs = len(self.hidden_weight) // self.hidden_units if self.hidden_units else len(self.out_weight)
         return n_inputs // 2
 
-    def fold(self) -> tuple[np.ndarray, np.ndarray]:
-        """Everything before the first non-linearity as one matrix and bias: the hidden units, or a linear logit."""
-        scale = self.bn_weight / np.sqrt(self.bn_var + BN_EPSILON)
-        shift = self.bn_bias - scale * self.bn_mean
-        if self.hidden_units:
-            return scale[:, None] * self.hidden_weight.reshape(self.hidden_units, -1), scale * self.hidden_bias + shift
-        return (self.out_weight * scale)[None, :], self.out_weight @ shift + self.out_bias
-
 
 @dataclass(frozen=True)
 class ModelMetadata:
@@ -109,7 +103,7 @@ class WinProbabilityModel(Model):
         team, which leaves two lookups and a short generated expression per row. Spark broadcasts the lookup table if
         it is small, and otherwise shuffles and splits hot teams.
         """
-        matrix, bias = self.head.fold()
+        matrix, bias = fold_layers(self.head._asdict())
         width = len(bias)
         looked_up = rows
         for team, side in zip(teams, ("_first", "_second")):
@@ -127,13 +121,14 @@ class WinProbabilityModel(Model):
             # too large for the JVM's just-in-time compiler and runs twenty times slower.
             active = [f"greatest({unit}, {_sql(LEAKY_SLOPE)} * {unit})" for unit in units]
             logit = f"({_dot(self.head.out_weight, active)} + {_sql(self.head.out_bias[0])})"
-        kept = [name for name in rows.columns if name != output]
-        return looked_up.select(*kept, F.expr(f"1 / (1 + exp(-{logit}))").alias(output))
+        scored = with_column_once(looked_up, output, F.expr(f"1 / (1 + exp(-{logit}))"))
+        return scored.select(*dict.fromkeys([*rows.columns, output]))
 
     @cached_property
     def _team_terms(self) -> DataFrame:
         """Per team, what it adds to each unit of the folded layer when it comes first, then when it comes second."""
-        weights = np.vstack(np.hsplit(self.head.fold()[0][:, :-1], 2))
+        matrix, _ = fold_layers(self.head._asdict())
+        weights = np.vstack(np.hsplit(matrix[:, :-1], 2))
         if not self.head.hidden_units:
             values = [f"embedding[{k}]" for k in range(weights.shape[1])]
             return self.embeddings.selectExpr("team_id", f"array({', '.join(_dot(row, values) for row in weights)})")
@@ -141,7 +136,7 @@ class WinProbabilityModel(Model):
         def project(vectors: pa.Array) -> pa.Array:
             return from_matrix(to_matrix(vectors) @ weights.T)
 
-        return self.embeddings.select("team_id", F.arrow_udf(project, "array<double>")("embedding"))
+        return self.embeddings.select("team_id", F.arrow_udf(project, ArrayType(DoubleType(), False))("embedding"))
 
 
 def score_side_by_side(rows: DataFrame, models: Sequence[WinProbabilityModel]) -> DataFrame:

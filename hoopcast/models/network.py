@@ -8,6 +8,7 @@ per feature, which keeps NumPy's inner loops as long as the batch.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +19,8 @@ LEAKY_SLOPE = 0.1
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 
-# One example as the tasks see it; `teams` holds the two teams' rows in the embedding matrix.
-EXAMPLE = np.dtype([("teams", np.int32, 2), ("score_diff", np.float32), ("outcome", np.float32)])
+# A row of a batch stands for `copies` equal examples. `teams` holds the two teams' rows in the embedding matrix.
+EXAMPLE = np.dtype([("teams", "i4", 2), ("score_diff", "f4"), ("outcome", "f4"), ("copies", "f8")])
 
 Tensors = dict[str, np.ndarray]
 
@@ -95,71 +96,96 @@ class Network:
 
     def predict(self, weights: Tensors, batch: np.ndarray) -> np.ndarray:
         """Win probabilities with the running statistics and without dropout."""
-        _, features = self._features(weights, batch)
-        scale = weights["bn_weight"] / np.sqrt(weights["bn_var"] + BN_EPSILON)
-        active = (features - weights["bn_mean"][:, None]) * scale[:, None] + weights["bn_bias"][:, None]
+        matrix, bias = fold_layers(weights)
+        units = matrix @ self._inputs(weights, batch)
+        units += bias[:, None]
+        if not self.hidden_units:
+            return sigmoid(units[0])
+        return sigmoid(weights["out_weight"] @ np.maximum(units, LEAKY_SLOPE * units) + weights["out_bias"])
+
+    def dropout_gates(self, rng: np.random.Generator, batch_size: int) -> Callable[[int], np.ndarray]:
+        """A source of gates for batches of up to `batch_size`: 0 drops a value and 1 / (1 - rate) keeps it.
+
+        Drawing them afresh would be a third of a step's work. Each batch takes a random stretch of one pool instead,
+        which is as independent of its examples as new draws would be, because the examples are shuffled.
+        """
+        spare = 4096
+        kept = rng.random(self.width * batch_size + spare, np.float32) >= self.dropout
+        pool = kept * np.float32(1 / (1 - self.dropout))
+        return lambda n: pool[rng.integers(spare) :][: self.width * n].reshape(self.width, n)
+
+    def backpropagate(self, weights: Tensors, batch: np.ndarray, gate: np.ndarray, gradient: Tensors) -> float:
+        """Return a batch's Brier loss under a dropout gate, fill `gradient` and move the running statistics.
+
+        Passes over the whole batch are the cost, so factors that are constant per feature go on the weights instead.
+        """
+        inputs = self._inputs(weights, batch)
+        n = float(batch["copies"].sum())
+        shares = (batch["copies"] / n).astype(inputs.dtype)
+        mean = inputs @ shares
+        inputs -= mean[:, None]
+        centred = inputs
         if self.hidden_units:
-            active = np.maximum(active, LEAKY_SLOPE * active)
-        return sigmoid(weights["out_weight"] @ active + weights["out_bias"])
-
-    def backpropagate(self, weights: Tensors, batch: np.ndarray, rng: np.random.Generator, gradient: Tensors) -> float:
-        """Return a batch's Brier loss in training mode, fill `gradient` and move the running statistics."""
-        n = len(batch)
-        inputs, features = self._features(weights, batch)
-        mean = features.mean(axis=1)
-        standard = features - mean[:, None]
-        variance = np.vecdot(standard, standard) / n
-        inverse_deviation = 1 / np.sqrt(variance + BN_EPSILON)
-        standard *= inverse_deviation[:, None]
+            centred, mean = weights["hidden_weight"] @ inputs, weights["hidden_weight"] @ mean + weights["hidden_bias"]
+        scratch = centred * shares
+        variance = np.vecdot(scratch, centred)
         weights["bn_mean"] += BN_MOMENTUM * (mean - weights["bn_mean"])
         weights["bn_var"] += BN_MOMENTUM * (variance * n / max(n - 1, 1) - weights["bn_var"])
 
-        # Dropout and the leaky slope are both factors per value, so one gate serves both directions.
-        active = standard * weights["bn_weight"][:, None] + weights["bn_bias"][:, None]
-        gate = self._dropout_gate(rng, active)
+        # A feature reaches the output as gate * (scale * centred + shift). The leaky slope joins the gate.
+        precision = 1 / np.sqrt(variance + BN_EPSILON)
+        scale, shift, out_weight = weights["bn_weight"] * precision, weights["bn_bias"], weights["out_weight"]
         if self.hidden_units:
-            gate *= np.maximum(active > 0, active.dtype.type(LEAKY_SLOPE))
-        active *= gate
-        pred = sigmoid(weights["out_weight"] @ active + weights["out_bias"])
+            slopes = (centred * scale[:, None] > -shift[:, None]).astype(centred.dtype)
+            slopes *= 1 - LEAKY_SLOPE
+            slopes += LEAKY_SLOPE
+            gate = np.multiply(slopes, gate, out=slopes)
+        gated = np.multiply(gate, centred, out=scratch)
+        pred = sigmoid((out_weight * scale) @ gated + (out_weight * shift) @ gate + weights["out_bias"])
         error = pred - batch["outcome"]
 
-        d_logit = error * pred * (1 - pred) * (2 / n)
-        gradient["out_weight"][:] = active @ d_logit
-        gradient["out_bias"][:] = d_logit.sum()
-        delta = gate * d_logit
-        delta *= weights["out_weight"][:, None]
-        gradient["bn_weight"][:] = np.vecdot(delta, standard)
-        gradient["bn_bias"][:] = delta.sum(axis=1)
-        delta -= standard * (gradient["bn_weight"] / n)[:, None] + (gradient["bn_bias"] / n)[:, None]
-        delta *= (weights["bn_weight"] * inverse_deviation)[:, None]
+        d_logit = 2 * error * pred * (1 - pred)
+        through_value, through_gate = gated @ (shares * d_logit), gate @ (shares * d_logit)
+        gradient["out_bias"][:] = shares @ d_logit
+        gradient["out_weight"][:] = scale * through_value + shift * through_gate
+        gradient["bn_weight"][:] = out_weight * precision * through_value
+        gradient["bn_bias"][:] = out_weight * through_gate
+        # A feature acts directly, through the batch's variance and through its mean.
+        delta = np.multiply(gate, d_logit, out=gated)
+        delta -= np.multiply(centred, (precision * precision * through_value)[:, None], out=centred)
+        delta -= through_gate[:, None]
+        delta *= shares
+        factor = (out_weight * scale)[:, None]
         if self.hidden_units:
-            gradient["hidden_weight"][:] = delta @ inputs.T
+            gradient["hidden_weight"][:] = factor * (delta @ inputs.T)
             gradient["hidden_bias"][:] = 0  # Subtracting the batch mean cancels this bias.
-            delta = weights["hidden_weight"].T @ delta
+            delta = np.matmul((factor * weights["hidden_weight"]).T, delta, out=inputs)
+        else:
+            delta *= factor
         self._sum_by_team(delta, batch, gradient["embedding"])
-        return float(error @ error) / n
+        return float(shares @ (error * error))
 
-    def _features(self, weights: Tensors, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The network's inputs, and the features that batch norm receives."""
+    def _inputs(self, weights: Tensors, batch: np.ndarray) -> np.ndarray:
         inputs = np.empty((self.n_inputs, len(batch)), weights["embedding"].dtype)
         inputs[:-1] = weights["embedding"].take(batch["teams"], axis=0).reshape(len(batch), -1).T
         inputs[-1] = batch["score_diff"]
-        if not self.hidden_units:
-            return inputs, inputs
-        return inputs, weights["hidden_weight"] @ inputs + weights["hidden_bias"][:, None]
-
-    def _dropout_gate(self, rng: np.random.Generator, like: np.ndarray) -> np.ndarray:
-        """0 for a dropped value and 1 / (1 - rate) for a kept one, from 16 random bits each."""
-        bits = rng.bit_generator.random_raw(like.size // 4 + 1).view(np.uint16)[: like.size]
-        kept = bits.reshape(like.shape) >= round(self.dropout * 2**16)
-        return kept * like.dtype.type(1 / (1 - self.dropout))
+        return inputs
 
     def _sum_by_team(self, d_inputs: np.ndarray, batch: np.ndarray, out: np.ndarray) -> None:
         """Add up the input gradients of both positions per embedding row."""
         rows = batch["teams"].T.astype(np.intp).ravel()
         by_position = d_inputs[:-1].reshape(2, self.embedding_dim, -1)
         for k in range(self.embedding_dim):
-            out[:, k] = np.bincount(rows, by_position[:, k].ravel(), self.n_teams)
+            out[:, k] = np.bincount(rows, by_position[:, k].astype(np.float64).ravel(), self.n_teams)
+
+
+def fold_layers(weights: Mapping[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For scoring, all that precedes the first non-linearity as one matrix and bias: the hidden units, or the logit."""
+    scale = weights["bn_weight"] / np.sqrt(weights["bn_var"] + BN_EPSILON)
+    shift = weights["bn_bias"] - scale * weights["bn_mean"]
+    if weights["hidden_bias"].size:
+        return scale[:, None] * weights["hidden_weight"].reshape(len(scale), -1), scale * weights["hidden_bias"] + shift
+    return (weights["out_weight"] * scale)[None, :], weights["out_weight"] @ shift + weights["out_bias"]
 
 
 def adamw_step(

@@ -3,6 +3,9 @@
 The examples are dealt out to replicas once and stay on the executors. In an epoch every replica starts from the same
 state and takes mini-batch steps over its own share, and the states are averaged. Shares and random draws follow from
 the examples' values and the seed, so the model does not depend on the input's order, the cluster or retried tasks.
+
+Equal examples travel as one weighted row. The teams and the coarse margin allow only so many different ones, so an
+epoch's cost stops growing long before the games do.
 """
 
 from __future__ import annotations
@@ -15,25 +18,29 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.models.network import EXAMPLE, Network, adamw_step
+from hoopcast.operators.examples import FEATURE_COLUMNS
 from hoopcast.operators.vectors import sum_over_partitions
-from hoopcast.session import cached
+from hoopcast.session import cached, materialize
 
-# A task holds one block at a time, 16 bytes per example.
-EXAMPLES_PER_BLOCK = 500_000
+# A task holds one block at a time, 24 bytes per row.
+ROWS_PER_BLOCK = 500_000
 
-# Replicas come in rounds of eight, each worth this many examples, except that tiny inputs get fewer.
-REPLICAS_PER_ROUND = 8
-EXAMPLES_PER_ROUND = 16_000_000
+# Replicas come in sets of eight, each set worth this many rows, except that tiny inputs get fewer.
+REPLICAS_PER_SET = 8
+ROWS_PER_SET = 8_000_000
 MIN_EXAMPLES_PER_REPLICA = 2_000
 MAX_REPLICAS = 8_192
 
-# Batches grow until a replica takes about this many steps per epoch, but not beyond what stays in the CPU's cache.
-STEPS_PER_EPOCH = 64
-MAX_GROWN_BATCH = 4_096
+# Batches grow until a replica takes this many steps per epoch, but not beyond the rows that stay in the CPU's cache.
+# However large the weights get, a batch is made of enough separate rows to stand for the data.
+STEPS_PER_EPOCH = 48
+MAX_BATCH_ROWS = 4_000
+MIN_BATCH_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -71,9 +78,7 @@ class Replicas:
     team_ids: np.ndarray
     team_trains: np.ndarray
     n_train: int
-
-    def grown_batch_size(self, smallest: int) -> int:
-        return max(smallest, min(self.n_train // (self.n_replicas * STEPS_PER_EPOCH), MAX_GROWN_BATCH))
+    min_batch_size: int
 
     def sweep(self, network: Network, solver: Solver, state: TrainingState, epoch_no: int, rate: float | None) -> Sweep:
         """Validate `state` and, given a learning rate, train the epoch `epoch_no` from it in the same Spark job."""
@@ -99,62 +104,81 @@ class Replicas:
 
 
 @contextmanager
-def deal_examples(examples: DataFrame, max_teams: int, n_replicas: int = 0) -> Iterator[Replicas]:
+def deal_examples(
+    examples: DataFrame, max_teams: int, n_replicas: int = 0, grow_batches: bool = True
+) -> Iterator[Replicas]:
     """Deal rows of `team1`, `team2`, `score_diff`, `outcome` and `validates` out to replicas; 0 sizes them by the data.
 
-    Equal examples are counted first and their copies spread over consecutive blocks. That keeps the blocks even,
-    however often one matchup repeats.
+    The copies of a frequent example are spread over consecutive blocks, and within a block over several rows. That
+    keeps blocks and batches even, however often one matchup repeats.
     """
-    teams = _team_counts(examples, max_teams)
+    counted = materialize(examples.groupBy(*examples.columns).agg(F.count("*").alias("n")))
+    teams = _team_counts(counted, max_teams)
     team_ids = teams["team_id"].to_numpy()
-    n_train, n_val = (int(teams[name].to_numpy().sum()) // 2 for name in ("n_train", "n_val"))
+    n_train, train_rows, val_rows = (int(teams[name].to_numpy().sum()) // 2 for name in teams.column_names[1:])
     if not n_train:
         raise ValueError("There are no examples to train on")
-    n_replicas = n_replicas or _replicas_for(n_train)
-    n_blocks = n_replicas * math.ceil(max(n_train, n_val) / (n_replicas * EXAMPLES_PER_BLOCK))
+    n_replicas = n_replicas or _replicas_for(n_train, max(train_rows, val_rows))
+    n_steps = max(STEPS_PER_EPOCH * n_replicas, train_rows // MAX_BATCH_ROWS)
+    batch_size = n_train // n_steps if grow_batches else 1
+    max_copies = max(1, batch_size // MIN_BATCH_ROWS)
+    n_rows = max(train_rows, n_train // max_copies, val_rows)
+    n_blocks = n_replicas * math.ceil(n_rows / (n_replicas * ROWS_PER_BLOCK))
 
-    key = ", ".join(examples.columns)
     dealt = (
-        examples.groupBy(*examples.columns)
-        .agg(F.count("*").alias("n"))
-        .selectExpr("*", f"explode(sequence(0, least(n, {n_blocks}) - 1)) AS turn")
+        counted.selectExpr("*", f"least((n - 1) DIV {max_copies} + 1, {n_blocks}) AS turns")
+        .selectExpr("*", "explode(sequence(0, turns - 1)) AS turn")
         .selectExpr(
             *examples.columns,
-            f"(pmod(xxhash64({key}), {n_blocks}) + turn) % {n_blocks} AS block",
-            f"n DIV {n_blocks} + int(turn < n % {n_blocks}) AS copies",
+            f"(pmod(xxhash64({', '.join(examples.columns)}), {n_blocks}) + turn) % {n_blocks} AS block",
+            "n DIV turns + int(turn < n % turns) AS copies",
         )
         .selectExpr("*", f"int(block % {n_replicas}) AS replica")
     )
     blocks = (
         dealt.repartitionById(n_replicas, "replica")
         .groupBy("replica", "block", "validates")
-        .applyInArrow(lambda rows: _pack(team_ids, rows), "block bigint, validates boolean, examples binary")
+        .applyInArrow(lambda rows: _pack(rows, team_ids, max_copies), "block bigint, validates boolean, examples binary")
     )
     with cached(blocks):
-        yield Replicas(blocks, n_replicas, team_ids, teams["n_train"].to_numpy() > 0, n_train)
+        yield Replicas(blocks, n_replicas, team_ids, teams["n_train"].to_numpy() > 0, n_train, batch_size)
 
 
-def _replicas_for(n_train: int) -> int:
-    by_rounds = REPLICAS_PER_ROUND * math.ceil(n_train / EXAMPLES_PER_ROUND)
-    return min(by_rounds, math.ceil(n_train / MIN_EXAMPLES_PER_REPLICA), MAX_REPLICAS)
+def _replicas_for(n_examples: int, n_rows: int) -> int:
+    in_sets = REPLICAS_PER_SET * math.ceil(n_rows / ROWS_PER_SET)
+    return min(in_sets, math.ceil(n_examples / MIN_EXAMPLES_PER_REPLICA), MAX_REPLICAS)
 
 
-def _team_counts(examples: DataFrame, max_teams: int) -> pa.Table:
-    sides = examples.selectExpr("stack(2, team1, team2) AS team_id", "validates")
-    counts = sides.groupBy("team_id").agg(F.expr("count_if(NOT validates) AS n_train"), F.expr("count_if(validates) AS n_val"))
-    teams = counts.limit(max_teams + 1).toArrow()
+def _team_counts(counted: DataFrame, max_teams: int) -> pa.Table:
+    """Per team in ID order: the training examples, training rows and validation rows that it is in."""
+    counts = (
+        counted.selectExpr("stack(2, team1, team2) AS team_id", "validates", "n")
+        .groupBy("team_id")
+        .agg(
+            F.expr("sum(if(validates, 0, n)) AS n_train"),
+            F.expr("count_if(NOT validates) AS train_rows"),
+            F.expr("count_if(validates) AS val_rows"),
+        )
+    )
+    teams = counts.orderBy("team_id").limit(max_teams + 1).toArrow()
     if len(teams) > max_teams:
         raise ValueError(f"Every replica holds the whole embedding table, which has room for {max_teams:,} teams")
-    return teams.sort_by("team_id")
+    return teams
 
 
-def _pack(team_ids: np.ndarray, rows: pa.Table) -> pa.Table:
+def _pack(rows: pa.Table, team_ids: np.ndarray, max_copies: int) -> pa.Table:
+    """A block as one value, in an order of its own and with no training row above `max_copies`."""
     packed = np.empty(len(rows), EXAMPLE)
-    packed["teams"] = np.searchsorted(team_ids, np.column_stack([rows["team1"], rows["team2"]]))
-    packed["score_diff"], packed["outcome"] = rows["score_diff"], rows["outcome"]
-    order = np.lexsort((packed["outcome"], packed["score_diff"], *packed["teams"].T))
-    unfolded = packed.take(np.repeat(order, rows["copies"].to_numpy()[order]))
-    return rows.select(["block", "validates"])[:1].append_column("examples", [[unfolded.tobytes()]])
+    packed["teams"] = np.column_stack([pc.index_in(rows[side], pa.array(team_ids)) for side in ("team1", "team2")])
+    for name in ("score_diff", "outcome", "copies"):
+        packed[name] = rows[name]
+    packed = packed.take(pc.sort_indices(rows, [(name, "ascending") for name in FEATURE_COLUMNS]))
+    if not rows["validates"][0].as_py():
+        n_pieces = np.ceil(packed["copies"] / max_copies).astype(np.int64)
+        packed = packed.repeat(n_pieces)
+        divisors = n_pieces.repeat(n_pieces)
+        packed["copies"] = (packed["copies"] + np.arange(len(packed)) % divisors) // divisors
+    return rows.select(["block", "validates"])[:1].append_column("examples", [[packed.tobytes()]])
 
 
 class _Tally(NamedTuple):
@@ -182,23 +206,23 @@ def _sweep_replica(
     n_val = val_squares = n_train = n_batches = batch_losses = 0
 
     for block in (row for batch in batches for row in batch.to_pylist()):
-        examples = np.frombuffer(block["examples"], EXAMPLE)
+        rows = np.frombuffer(block["examples"], EXAMPLE)
+        n_examples = rows["copies"].sum()
         if block["validates"]:
-            n_val += len(examples)
-            for batch in _batches(examples, MAX_GROWN_BATCH):
-                val_squares += np.square(network.predict(fixed, batch) - batch["outcome"]).sum()
+            n_val += n_examples
+            for batch in np.array_split(rows, math.ceil(len(rows) / MAX_BATCH_ROWS)):
+                val_squares += np.square(network.predict(fixed, batch) - batch["outcome"]) @ batch["copies"]
             continue
-        n_train += len(examples)
+        n_train += n_examples
         rng = np.random.default_rng([solver.seed, epoch_no, block["block"]])
-        for batch in _batches(examples.take(rng.permutation(len(examples))), solver.batch_size):
+        # Near-equal batches, because a tiny last one would give batch norm meaningless statistics.
+        shuffled = rows.take(rng.permutation(len(rows)))
+        steps = np.array_split(shuffled, min(math.ceil(n_examples / solver.batch_size), len(rows)))
+        next_gate = network.dropout_gates(rng, len(steps[0]))
+        for batch in steps:
             n_batches += 1
-            batch_losses += network.backpropagate(weights, batch, rng, slopes)
+            batch_losses += network.backpropagate(weights, batch, next_gate(len(batch)), slopes)
             adamw_step(trainable, trainable_gradient, n_steps + n_batches, rate, solver.weight_decay, solver.max_gradient_norm)
 
     tally = np.array(_Tally(n_val, val_squares, n_train, n_batches, batch_losses), np.float64)
     return tally if rate is None else np.append(tally, n_train * values.astype(np.float64))
-
-
-def _batches(examples: np.ndarray, size: int) -> list[np.ndarray]:
-    """Near-equal batches, because a tiny last one would give batch norm meaningless statistics."""
-    return np.array_split(examples, math.ceil(len(examples) / size))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.matchups import matchup_numbers
+from hoopcast.operators.columns import with_column_once
 from hoopcast.session import materialize
 
 TEAMS_PER_BLOCK = 256
@@ -43,8 +44,7 @@ def with_matchup_teams(rows: DataFrame) -> DataFrame:
 
     The status is "valid", "reversed", "same_team" or, with three nulls, "malformed". Accepts a stream.
     """
-    # Unlike a projection, a generator is not copied into later filters, so each ID is parsed once.
-    parsed = rows.select("*", F.explode(F.array(matchup_numbers(F.col("matchup_id")))).alias("_numbers"))
+    parsed = with_column_once(rows, "_numbers", matchup_numbers(F.col("matchup_id")))
     teams = parsed.selectExpr("*", "_numbers[0] AS season", "_numbers[1] AS team1", "_numbers[2] AS team2")
     status = """CASE WHEN team1 < team2 THEN 'valid' WHEN team1 > team2 THEN 'reversed'
                      WHEN team1 = team2 THEN 'same_team' ELSE 'malformed' END"""

@@ -226,7 +226,7 @@ LOSS_SUMMARY_SQL = """
 SELECT *, val_loss - train_loss AS gap, coalesce(gap > 0.1::DOUBLE, false) AS overfit
 FROM (
     SELECT run_id, model_name, count(*) OVER (PARTITION BY run_id) AS n_epochs, epoch_no AS last_epoch,
-           nullif(train_loss, 'NaN'::DOUBLE) AS train_loss, nullif(val_loss, 'NaN'::DOUBLE) AS val_loss
+           if(isnan(train_loss), NULL, train_loss) AS train_loss, if(isnan(val_loss), NULL, val_loss) AS val_loss
     FROM (SELECT DISTINCT * FROM loss_history) QUALIFY epoch_no = max(epoch_no) OVER (PARTITION BY run_id)
 )"""
 

@@ -70,17 +70,17 @@ def parse_games(csv: CsvFiles, spellings: Mapping[str, Sequence[str]] | None = N
     lines = csv.lines.join(accepted, "path")
 
     # Joined by line breaks, which no cell contains, the wanted cells are checked with one match.
-    wanted = ", ".join(f"try_element_at(cells, positions[{k}])" for k in range(len(spellings)))
     all_numbers = matches(F.concat_ws("\n", "wanted", F.lit("")), f"(?:(?:{INTEGER}|NA|)\n)++")
+    numbers = F.when(F.expr("size(cells) = width") & all_numbers, F.expr("transform(wanted, c -> try_cast(c AS bigint))"))
     parsed = (
         lines.where("line <> header_line")
         .withColumn("cells", split_cells(F.col("line")))
-        .withColumn("wanted", F.expr(f"array({wanted})"))
-        .withColumn("is_good", F.expr("size(cells) = width") & all_numbers)
+        .withColumn("wanted", F.expr("transform(positions, position -> try_element_at(cells, position))"))
+        .withColumn("numbers", numbers)
         .selectExpr(
             "file_name",
-            *(f"if(is_good, try_cast(wanted[{k}] AS bigint), NULL) AS {name}" for k, name in enumerate(spellings)),
-            "if(is_good, NULL, line) AS bad_line",
+            *(f"numbers[{k}] AS {name}" for k, name in enumerate(spellings)),
+            "if(numbers IS NULL, line, NULL) AS bad_line",
         )
     )
     headers_seen = lines.where("line = header_line").select("file_name", "line")

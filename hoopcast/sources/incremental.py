@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopcast.operators.repeats import keep_greatest
-from hoopcast.session import small_table
+from hoopcast.session import materialize, write_tables
 from hoopcast.sources import files, versions
 
 # Which delivery of a game is current: the greatest by these columns, with null lowest.
@@ -28,13 +28,12 @@ class RunningTotals:
     keys: Sequence[str]
 
     def read(self) -> DataFrame:
-        folder = versions.current(self.spark, self.location)
-        schema = files.read_json(self.spark, f"{folder}/{_MANIFEST}")["schema"]
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(folder)
+        manifest = _manifest(self.spark, self.location, required=True)
+        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(manifest["folder"])
 
     def applied_loads(self) -> list[str]:
-        folder = versions.find_current(self.spark, self.location)
-        return files.read_json(self.spark, f"{folder}/{_MANIFEST}")["loads"] if folder else []
+        manifest = _manifest(self.spark, self.location)
+        return manifest["loads"] if manifest else []
 
     def add(self, load_id: str, increments: DataFrame, latest_only: Sequence[str] = ()) -> None:
         """Add a load's increments. The `latest_only` columns start from 0 again, and so describe the last load."""
@@ -51,76 +50,94 @@ class RunningTotals:
             files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
 
 
+class Changes(NamedTuple):
+    added: DataFrame
+    replaced: DataFrame
+
+
 @dataclass(frozen=True)
 class GameTable:
     """The current delivery of each `game_id`.
 
-    Runs of consecutive IDs share a bucket, and a load rewrites only the buckets that it touches, so new games do not
-    rewrite the history. Each version's manifest says which version holds each bucket. The first load fixes the
-    columns and the bucket layout.
+    A load writes only what it changes, as a layer: the rows that it `added` and the stored rows that they `replaced`.
+    The table is its layers' added rows without the replaced ones. After `max_layers` loads they are merged into one.
     """
 
     spark: SparkSession
     location: str
-    n_buckets: int = 4096
-    ids_per_run: int = 2**26
+    max_layers: int = 32
 
     def read(self) -> DataFrame:
-        manifest = files.read_json(self.spark, f"{versions.current(self.spark, self.location)}/{_MANIFEST}")
-        return self._read_buckets(manifest, list(manifest["buckets"]))
-
-    def upsert(self, load: DataFrame) -> None:
-        """Insert the load's new games and replace those of which it has a newer delivery."""
-        self.prepare(load).commit()
-
-    def prepare(self, load: DataFrame) -> Upsert:
-        """Find what a load touches, without changing the table yet."""
-        folder = versions.find_current(self.spark, self.location)
-        if folder:
-            manifest = files.read_json(self.spark, f"{folder}/{_MANIFEST}")
-        else:
-            layout = {"n_buckets": self.n_buckets, "ids_per_run": self.ids_per_run}
-            manifest = {**layout, "schema": load.schema.jsonValue(), "buckets": {}}
-        touched = [str(row.bucket) for row in load.select(_bucket(manifest)).distinct().collect()]
-        return Upsert(self, manifest, touched, self._read_buckets(manifest, touched), load)
-
-    def _read_buckets(self, manifest: dict, buckets: Sequence[str]) -> DataFrame:
-        schema, holders = StructType.fromJson(manifest["schema"]), manifest["buckets"]
-        paths = [f"{versions.version_folder(self.location, holders[b])}/bucket={b}" for b in buckets if b in holders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        return self._current_rows(_manifest(self.spark, self.location, required=True)).drop("_layer")
 
+    def upsert(self, load: DataFrame, load_id: str | None = None) -> Changes:
+        """Insert the load's new games and replace those of which it has a newer delivery.
 
-@dataclass(frozen=True)
-class Upsert:
-    """A load that is about to be merged with `stored`, the current rows of the buckets that it touches."""
-
-    table: GameTable
-    manifest: dict
-    touched: Sequence[str]
-    stored: DataFrame
-    load: DataFrame
-
-    def changes(self) -> DataFrame:
-        """The load's games before the merge, with `sign` -1, and after it, with `sign` 1."""
-        before = self.stored.join(self.load.select("game_id").distinct(), "game_id", "left_semi")
-        after = current_games(before.unionByName(self.load))
-        return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-
-    def commit(self) -> None:
-        spark = self.table.spark
-        merged = current_games(self.stored.unionByName(self.load)).select("*", _bucket(self.manifest))
-        if len(self.touched) > 1:
-            merged = merged.hint("rebalance", "bucket")  # Few files per bucket, and a large bucket split over tasks.
-        with versions.replacing(spark, self.table.location) as folder:
-            merged.write.partitionBy("bucket").parquet(folder)
-            holders = self.manifest["buckets"] | dict.fromkeys(self.touched, versions.version_number(folder))
-            files.write_json(spark, f"{folder}/{_MANIFEST}", self.manifest | {"buckets": holders})
-
-
-def current_games(deliveries: DataFrame) -> DataFrame:
-    """The current delivery of each game, as a whole row."""
-    return keep_greatest(deliveries, ["game_id"], [name for name in GAME_VERSION_ORDER if name in deliveries.columns])
-
-
-def _bucket(manifest: dict) -> Column:
-    return F.expr(f"pmod(game_id DIV {manifest['ids_per_run']}, {manifest['n_buckets']}) AS bucket")
+        A repeated load finds nothing newer. If it has the `load_id` of the latest one, that one's changes are returned
+        again, so that a caller who stopped before using them does not lose them.
+        """
+        manifest = _manifest(self.spark, self.location) or {"layers": [], "load_id": None}
+        if load_id is not None and load_id == manifest["load_id"]:
+            return Changes(*(self._read_layers(manifest, part, last_only=True).drop("_layer") for part in Changes._fields))
+        if len(manifest["layers"]) >= self.max_layers:
+            self.compact()
+            manifest = _manifest(self.spark, self.location)
+
+        with versions.replacing(self.spark, self.location) as folder:
+            delivered = load.withColumn("_layer", F.lit(versions.version_number(folder)))
+            stored = self._current_rows(manifest) if manifest["layers"] else delivered.limit(0)
+            return self._write_layer(folder, _merge(stored, delivered), manifest["layers"], load_id)
+
+    def compact(self) -> None:
+        """Rewrite the table as a single layer, which readers can scan without a join."""
+        with versions.replacing(self.spark, self.location) as folder:
+            rows = self.read().withColumn("_layer", F.lit(versions.version_number(folder)))
+            self._write_layer(folder, Changes(rows, rows.limit(0)), [], None)
+
+    def _write_layer(self, folder: str, changes: Changes, below: Sequence[int], load_id: str | None) -> Changes:
+        written = write_tables(changes._asdict(), folder)
+        layers = [*below, versions.version_number(folder)]
+        manifest = {"layers": layers, "load_id": load_id, "schema": changes.added.schema.jsonValue()}
+        files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
+        return Changes(*(table.drop("_layer") for table in written.values()))
+
+    def _read_layers(self, manifest: dict, part: str, last_only: bool = False) -> DataFrame:
+        layers = manifest["layers"][-1:] if last_only else manifest["layers"]
+        paths = (f"{versions.version_folder(self.location, layer)}/{part}" for layer in layers)
+        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
+
+    def _current_rows(self, manifest: dict) -> DataFrame:
+        added = self._read_layers(manifest, "added")
+        if len(manifest["layers"]) == 1:
+            return added
+        return added.join(self._read_layers(manifest, "replaced"), ["game_id", "_layer"], "left_anti").select(added.columns)
+
+
+def _merge(stored: DataFrame, delivered: DataFrame) -> Changes:
+    """Only games with more than one delivery need a decision, so only their whole rows are shuffled."""
+    counts = delivered.groupBy("game_id").count()
+    known = stored.select("game_id").join(counts, "game_id", "left_semi")
+    contested = materialize(counts.where("count > 1").select("game_id").union(known))
+
+    order = [name for name in GAME_VERSION_ORDER if name in delivered.columns]
+    # The remaining columns break any tie, so the outcome never depends on the order of loads.
+    version = F.struct(*order, *(name for name in stored.columns if name not in ("game_id", "_layer", *order)))
+    old, new = (
+        rows.join(contested, "game_id", "left_semi").select("game_id", version.alias(side), F.col("_layer").alias(f"{side}_layer"))
+        for side, rows in (("old", stored), ("new", delivered))
+    )
+    decided = materialize(
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy("game_id")
+        .agg(*(F.max(name).alias(name) for name in ("old", "old_layer", "new", "new_layer")))
+        .where("old IS NULL OR new > old")
+    )
+    winners = decided.selectExpr("game_id", "new.*", "new_layer AS _layer")
+    losers = decided.where("old IS NOT NULL").selectExpr("game_id", "old.*", "old_layer AS _layer")
+    added = delivered.join(contested, "game_id", "left_anti").unionByName(winners)
+    return Changes(added.select(stored.columns), losers.select(stored.columns))
+
+
+def _manifest(spark: SparkSession, location: str, required: bool = False) -> dict | None:
+    folder = versions.current(spark, location) if required else versions.find_current(spark, location)
+    return folder and files.read_json(spark, f"{folder}/{_MANIFEST}") | {"folder": folder}

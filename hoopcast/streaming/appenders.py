@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +22,12 @@ _ANSWERS_SCHEMA = f"request_id bigint, matchup_id string, id_status string, pred
 def append_examples(games: DataFrame, location: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Append the two examples of each complete game. A row equal to an earlier one in all columns adds none.
 
-    The state holds a SHA-256 digest of each row in place of the row.
+    The state holds a row's game ID and a 64-bit digest, which only has to tell apart the deliveries of one game.
     """
-    row_text = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"})
-    digested = games.where(is_complete()).select("game_id", *RESULT_COLUMNS, F.unhex(F.sha2(row_text, 256)).alias("digest"))
-    writer = mirror_games(_first_deliveries(digested, "digest")).writeStream.format("parquet")
+    # The hash skips nulls, so their positions are hashed as well.
+    digest = F.expr("xxhash64(" + ", ".join(f"`{name}`, `{name}` IS NULL" for name in games.columns) + ")")
+    digested = games.where(is_complete()).select("game_id", *RESULT_COLUMNS, digest.alias("digest"))
+    writer = mirror_games(_first_deliveries(digested, ["game_id", "digest"])).writeStream.format("parquet")
     return start(games.sparkSession, writer.option("path", f"{location}/examples"), location, trigger, LARGE_STATE)
 
 
@@ -41,7 +40,7 @@ def answer_requests(
     requests: DataFrame, model: WinProbabilityModel, location: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Answer each `request_id` with the chance that its lower team ID wins, or quarantine it if its ID is not valid."""
-    matchups = with_neutral_margin(with_matchup_teams(_first_deliveries(requests.select("request_id", "matchup_id"), "request_id")))
+    matchups = with_neutral_margin(with_matchup_teams(_first_deliveries(requests.select("request_id", "matchup_id"), ["request_id"])))
     answers = model.score(matchups).selectExpr("request_id", "matchup_id", "id_status", "if(id_status = 'valid', pred, NULL) AS pred")
     writer = with_status(answers, F.col("id_status") != "valid").writeStream.format("parquet").partitionBy(STATUS)
     return start(requests.sparkSession, writer.option("path", f"{location}/answers"), location, trigger, LARGE_STATE)
@@ -53,12 +52,11 @@ def read_answers(spark: SparkSession, location: str) -> SortedRows:
     return SortedRows(answered.drop("id_status"), quarantined.drop("pred"))
 
 
-def _first_deliveries(rows: DataFrame, key: str) -> DataFrame:
-    """Drop repeats of a key. Spark does not combine them before this shuffle, so a flood of one key is thinned first."""
-    return rows.mapInArrow(partial(_drop_nearby_repeats, key), rows.schema).dropDuplicates([key])
+def _first_deliveries(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop repeats of a key. A stream does not combine them before it shuffles, so each task thins its own first."""
+    return rows.mapInArrow(_drop_nearby_repeats, rows.schema).dropDuplicates(keys)
 
 
-def _drop_nearby_repeats(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        codes = batch[key].dictionary_encode(null_encoding="encode").indices
-        yield batch.take(np.unique(codes, return_index=True)[1])
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()

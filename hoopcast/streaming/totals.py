@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoopcast.functions.games import SCORE_COLUMNS, TEAM_COLUMNS
 from hoopcast.operators.entries import entry_errors, latest_forecasts
-from hoopcast.operators.teams import appearances, with_win_pct
+from hoopcast.operators.teams import win_loss_counts, with_win_pct
 from hoopcast.sources import versions
 from hoopcast.sources.incremental import GameTable, RunningTotals
 from hoopcast.streaming.runner import AVAILABLE_NOW, Trigger, start
@@ -19,15 +19,14 @@ RECORD_COLUMNS = ("game_id", "loaded_at", *SCORE_COLUMNS, *TEAM_COLUMNS)
 def track_team_records(games: DataFrame, location: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Keep wins and losses per team, counting each game once in its current delivery.
 
-    A correction takes back what the older delivery gave. The records are updated before the games: after a stop
-    between the two, the replay skips the records and only catches up on the games.
+    Each batch is merged into a table of current games. The rows that it adds there count, and those that it replaces
+    are taken back.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        upsert = GameTable(batch.sparkSession, f"{location}/games").prepare(batch)
-        changes = appearances(upsert.changes()).selectExpr("team_id", "if(won, sign, 0) AS wins", "if(won, 0, sign) AS losses")
-        _records(batch.sparkSession, location).add(str(batch_id), changes)
-        upsert.commit()
+        added, replaced = GameTable(batch.sparkSession, f"{location}/games").upsert(batch, str(batch_id))
+        taken_back = win_loss_counts(replaced).selectExpr("team_id", "-wins AS wins", "-losses AS losses")
+        _records(batch.sparkSession, location).add(str(batch_id), win_loss_counts(added).unionByName(taken_back))
 
     return start(games.sparkSession, games.select(*RECORD_COLUMNS).writeStream.foreachBatch(update), location, trigger)
 
