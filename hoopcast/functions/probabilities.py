@@ -27,7 +27,9 @@ def squared_error(pred: Column | str = "pred") -> Column:
     return error * error
 
 
-def predicted_class(pred: Column | str = "pred", threshold: float = DECISION_THRESHOLD, inclusive: bool = True) -> Column:
+def predicted_class(
+    pred: Column | str = "pred", threshold: float = DECISION_THRESHOLD, inclusive: bool = True
+) -> Column:
     """1 for a predicted win, else 0. `inclusive` says whether the threshold itself counts as a win."""
     return (_column(pred) >= threshold if inclusive else _column(pred) > threshold).cast("int")
 

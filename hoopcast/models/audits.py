@@ -72,7 +72,11 @@ def matchup_symmetry(teams: DataFrame, models: Sequence[WinProbabilityModel]) ->
         forward, backward = F.col(model.name), F.col(f"{model.name}_swapped")
         gap = F.abs(forward + backward - 1)
         contradicts = (forward - 0.5) * (backward - 0.5) > 0
-        figures[model.name] = {"mean_gap": F.avg(gap), "max_gap": F.max(gap), "n_contradictions": F.count_if(contradicts)}
+        figures[model.name] = {
+            "mean_gap": F.avg(gap),
+            "max_gap": F.max(gap),
+            "n_contradictions": F.count_if(contradicts),
+        }
     return _aggregate_per_model(scored, [], {"n_pairs": F.count("*")}, figures).where("n_pairs > 0")
 
 
@@ -81,7 +85,9 @@ def team_power_ranking(teams: DataFrame, models: Sequence[WinProbabilityModel])
     scored = score_side_by_side(with_neutral_margin(all_matchups(teams)), models)
     sides = scored.selectExpr("*", "stack(2, team1, true, team2, false) AS (team_id, is_lower)")
     figures = {
-        model.name: {"mean_chance": F.avg(F.when(F.col("is_lower"), F.col(model.name)).otherwise(1 - F.col(model.name)))}
+        model.name: {
+            "mean_chance": F.avg(F.when(F.col("is_lower"), F.col(model.name)).otherwise(1 - F.col(model.name)))
+        }
         for model in models
     }
     chances = _aggregate_per_model(sides, ["team_id"], {}, figures)
@@ -96,7 +102,10 @@ def _aggregate_per_model(
     """Aggregate all models' `figures` in one pass over side-by-side scores, and only then give each model its rows."""
     totals = scored.groupBy(*by).agg(
         *(column.alias(name) for name, column in shared.items()),
-        *(F.struct(*(column.alias(name) for name, column in own.items())).alias(model) for model, own in figures.items()),
+        *(
+            F.struct(*(column.alias(name) for name, column in own.items())).alias(model)
+            for model, own in figures.items()
+        ),
     )
     rows = totals.unpivot([*by, *shared], list(figures), "model_name", "figures")
     return rows.select("model_name", *by, *shared, "figures.*")

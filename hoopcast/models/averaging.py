@@ -1,0 +1,269 @@
+"""Data-parallel training by parameter averaging (Zinkevich et al., 2010; McMahan et al., 2017).
+
+The examples are dealt out to replicas once and stay on the executors. In an epoch every replica starts from the same
+state and takes mini-batch steps over its own share, and the states are averaged. Shares and random draws follow from
+the examples' values and the seed, so the model does not depend on the input's order, the cluster or retried tasks.
+
+An embedding table of checked size is broadcast with the other weights. A larger one stays a table, and each replica
+receives the rows of its own teams through a join.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoopcast.models.dealing import Deal, Sizes, deal
+from hoopcast.models.replica import BLOCK_SCHEMA, Block, Solver, Tally, pack_block, run_replica
+from hoopcast.operators.vectors import add_vectors, from_matrix, sum_over_partitions, to_matrix
+from hoopcast.session import cached, materialize
+
+_TALLY_SIZE = len(Tally._fields)
+
+
+class TrainingState(NamedTuple):
+    """The weights and their two Adam moments as the three rows of `values`, after `n_steps` steps.
+
+    The embeddings are part of `values`, unless they are kept in the table `teams`.
+    """
+
+    values: np.ndarray
+    n_steps: int = 0
+    teams: DataFrame | None = None
+
+
+class Sweep(NamedTuple):
+    """One pass over the examples: the validation loss of the state that went in, and the epoch trained from it."""
+
+    val_loss: float | None
+    state: TrainingState | None = None
+    n_examples: int = 0
+    train_loss: float | None = None
+
+
+class Replicas(ABC):
+    """Dealt examples, held in `resident`, on which any number of models can be trained."""
+
+    def __init__(self, dealt: Deal, resident: DataFrame) -> None:
+        self.dealt = dealt
+        self.resident = resident
+        self.spark = resident.sparkSession
+
+    @property
+    def fingerprint(self) -> list:
+        """Tells these examples from others that a stored state would not fit."""
+        return list(self.dealt.sizes)
+
+    @abstractmethod
+    def start(self, solver: Solver, head: np.ndarray, embeddings: DataFrame | None) -> TrainingState:
+        """The state before training. Without `embeddings`, teams that train start standard normal; others at zero."""
+
+    @abstractmethod
+    def sweep(self, solver: Solver, state: TrainingState, epoch_no: int, rate: float | None) -> Sweep:
+        """Validate `state` and, given a learning rate, train the epoch `epoch_no` from it in the same pass."""
+
+    @abstractmethod
+    def embeddings(self, solver: Solver, state: TrainingState) -> DataFrame:
+        """The `team_id` and `embedding` of the teams that train. The others never move from their start."""
+
+    def _average(self, totals: np.ndarray, before: TrainingState) -> Sweep:
+        """Read the sum of the replicas' reports."""
+        tally = Tally(*totals[:_TALLY_SIZE].tolist())
+        val_loss = tally.val_squares / tally.n_val if tally.n_val else None
+        if not tally.n_train:
+            return Sweep(val_loss)
+        values = (totals[_TALLY_SIZE:] / tally.n_train).astype(np.float32).reshape(before.values.shape)
+        state = TrainingState(values, before.n_steps + math.ceil(tally.n_batches / self.dealt.n_replicas))
+        return Sweep(val_loss, state, int(tally.n_train), tally.batch_losses / tally.n_batches)
+
+
+class BroadcastReplicas(Replicas):
+    """Every replica gets all embeddings, so an epoch is a single stage over cached, packed blocks."""
+
+    def __init__(self, dealt: Deal, teams: pa.Table) -> None:
+        self.team_ids = team_ids = teams["team_id"].to_numpy()
+        self.trains = teams["n_train"].to_numpy() > 0
+        max_copies = dealt.max_copies
+
+        def pack(rows: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist([pack_block(rows, team_ids, max_copies)._asdict()])
+
+        placed = dealt.rows.repartitionById(dealt.n_replicas, "replica")
+        super().__init__(dealt, placed.groupBy("replica", "block_no", "validates").applyInArrow(pack, BLOCK_SCHEMA))
+
+    @property
+    def fingerprint(self) -> list:
+        return [*super().fingerprint, hashlib.sha256(self.team_ids).hexdigest()]
+
+    def start(self, solver: Solver, head: np.ndarray, embeddings: DataFrame | None) -> TrainingState:
+        matrix = np.zeros((len(self.team_ids), solver.network.embedding_dim))
+        if embeddings is None:
+            matrix[self.trains] = np.random.default_rng([solver.seed, 0, 1]).standard_normal(matrix.shape)[self.trains]
+        else:
+            playing = self.spark.createDataFrame(pa.table({"team_id": self.team_ids}))
+            known = embeddings.join(playing, "team_id", "left_semi").toArrow()
+            if len(known):
+                matrix[np.searchsorted(self.team_ids, known["team_id"])] = to_matrix(known["embedding"])
+        return TrainingState(_with_zero_moments(np.append(head, matrix)))
+
+    def sweep(self, solver: Solver, state: TrainingState, epoch_no: int, rate: float | None) -> Sweep:
+        shared = self.spark.sparkContext.broadcast((state.values, state.n_steps))
+
+        def report(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            blocks = (Block(**row) for batch in batches for row in batch.to_pylist())
+            return _report(*run_replica(blocks, solver, *shared.value, epoch_no, rate), rate)
+
+        try:
+            rows = self.resident.where("validates") if rate is None else self.resident
+            totals = sum_over_partitions(rows, report, self.dealt.n_replicas, _report_size(state, rate))
+        finally:
+            shared.destroy()
+        swept = self._average(totals, state)
+        if swept.state:
+            self._matrix(solver, swept.state)[~self.trains] = self._matrix(solver, state)[~self.trains]
+        return swept
+
+    def embeddings(self, solver: Solver, state: TrainingState) -> DataFrame:
+        vectors = from_matrix(self._matrix(solver, state)[self.trains])
+        return self.spark.createDataFrame(pa.table({"team_id": self.team_ids[self.trains], "embedding": vectors}))
+
+    @staticmethod
+    def _matrix(solver: Solver, state: TrainingState) -> np.ndarray:
+        return solver.network.tensors(state.values[0])["embedding"]
+
+
+class JoinedReplicas(Replicas):
+    """The embeddings are a stored table of `team_id`, `trains` and `state`: the vector, then its two moments.
+
+    A team's new state is the mean over the replicas that saw it, weighted by how often they did. A team reaches each
+    replica at most once, so even the busiest is no hot key.
+    """
+
+    def __init__(self, dealt: Deal, teams: DataFrame) -> None:
+        super().__init__(dealt, dealt.rows.repartition(dealt.n_replicas, "replica"))
+        self.teams = teams.selectExpr("team_id", "n_train > 0 AS trains")
+        self.needs = materialize(dealt.rows.selectExpr("replica", "stack(2, team1, team2) AS team_id").distinct())
+
+    def start(self, solver: Solver, head: np.ndarray, embeddings: DataFrame | None) -> TrainingState:
+        dim = solver.network.embedding_dim
+        if embeddings is None:
+            # Box-Muller on two hashes, so that a team's start depends on nothing but the seed and its ID.
+            u, v = (f"((xxhash64('{solver.seed}', team_id, k, {j}) >>> 12) + 0.5D) / {2**52}" for j in (0, 1))
+            normal = f"transform(sequence(1, {dim}), k -> float(sqrt(-2 * ln({u})) * cos(2 * pi() * {v})))"
+            embeddings = self.teams.where("trains").selectExpr("team_id", f"{normal} AS embedding")
+        state = f"concat(coalesce(embedding, array_repeat(0F, {dim})), array_repeat(0F, {2 * dim})) AS state"
+        teams = self.teams.join(embeddings, "team_id", "left").selectExpr("team_id", "trains", state)
+        return TrainingState(_with_zero_moments(head), teams=materialize(teams))
+
+    def sweep(self, solver: Solver, state: TrainingState, epoch_no: int, rate: float | None) -> Sweep:
+        head, n_steps = state.values, state.n_steps
+        max_copies, n_replicas = self.dealt.max_copies, self.dealt.n_replicas
+
+        def train(rows: pa.Table, teams: pa.Table) -> pa.Table:
+            teams = teams.sort_by("team_id")
+            blocks = _pack_blocks(rows, teams["team_id"].to_numpy(), max_copies, validation_only=rate is None)
+            moments = to_matrix(teams["state"]).reshape(len(teams), 3, -1).swapaxes(0, 1).reshape(3, -1)
+            start = np.hstack([head, moments], dtype=np.float32)
+            tally, end = run_replica(blocks, solver, start, n_steps, epoch_no, rate)
+            own_head, own_teams = np.hsplit(end, [head.shape[1]])
+            report = pa.table({"replica": rows["replica"][:1], "report": [_report(tally, own_head, rate).tobytes()]})
+            states = from_matrix(own_teams.reshape(3, len(teams), -1).swapaxes(0, 1).reshape(len(teams), -1))
+            weights = _training_copies(rows, teams["team_id"]) * (rate is not None)
+            moved = pa.table(
+                {"replica": teams["replica"], "team_id": teams["team_id"], "weight": weights, "state": states}
+            )
+            return pa.concat_tables([report, moved.filter(weights > 0)], promote_options="default")
+
+        handed_out = self.needs.join(state.teams, "team_id").repartition(n_replicas, "replica")
+        results = materialize(
+            self.resident.groupBy("replica")
+            .cogroup(handed_out.groupBy("replica"))
+            .applyInArrow(train, "replica int, report binary, team_id bigint, weight double, state array<float>")
+        )
+        reports = results.where("team_id IS NULL").selectExpr("bigint(replica) AS part", "report AS vector")
+        swept = self._average(add_vectors(reports, n_replicas, _report_size(state, rate)), state)
+        if not swept.state:
+            return swept
+        averaged = (
+            results.where("team_id IS NOT NULL")
+            .groupBy(F.pmod(F.xxhash64("team_id"), F.lit(n_replicas)))
+            .applyInArrow(_average_teams, "team_id bigint, state array<float>")
+        )
+        teams = state.teams.where("NOT trains").unionByName(averaged.withColumn("trains", F.lit(True)))
+        return swept._replace(state=swept.state._replace(teams=materialize(teams)))
+
+    def embeddings(self, solver: Solver, state: TrainingState) -> DataFrame:
+        vector = F.slice("state", 1, solver.network.embedding_dim)
+        return state.teams.where("trains").select("team_id", vector.alias("embedding"))
+
+
+@contextmanager
+def replicate(
+    examples: DataFrame, max_teams_per_task: int, n_replicas: int = 0, grow_batches: bool = True
+) -> Iterator[Replicas]:
+    """Deal out rows of `team1`, `team2`, `score_diff`, `outcome` and `validates`; 0 replicas sizes them by the data."""
+    counted = materialize(examples.groupBy(*examples.columns).agg(F.count("*").alias("n")))
+    sizes = [
+        "sum(if(validates, 0, n)) AS n_train",
+        "count_if(NOT validates) AS train_rows",
+        "count_if(validates) AS val_rows",
+    ]
+    teams = counted.selectExpr("*", "stack(2, team1, team2) AS team_id").groupBy("team_id").agg(*map(F.expr, sizes))
+    fetched = teams.orderBy("team_id").limit(max_teams_per_task + 1).toArrow()
+
+    if len(fetched) <= max_teams_per_task:
+        totals = Sizes(*(int(fetched[name].to_numpy().sum()) // 2 for name in Sizes._fields))
+        replicas = BroadcastReplicas(
+            deal(counted, totals, n_replicas or totals.suitable_replicas(), grow_batches), fetched
+        )
+    else:
+        totals = Sizes(*counted.selectExpr(*sizes).first())
+        # Each row may bring its replica two more teams.
+        needed = math.ceil(2 * (totals.train_rows + totals.val_rows) / max_teams_per_task)
+        n_replicas = n_replicas or max(needed, totals.suitable_replicas())
+        replicas = JoinedReplicas(deal(counted, totals, n_replicas, grow_batches), teams)
+    with cached(replicas.resident):
+        yield replicas
+
+
+def _with_zero_moments(weights: np.ndarray) -> np.ndarray:
+    return np.pad(weights.astype(np.float32)[None, :], ((0, 2), (0, 0)))
+
+
+def _report(tally: Tally, values: np.ndarray, rate: float | None) -> np.ndarray:
+    """A replica's tally and, if it trained, its new values weighted by the examples that it trained on."""
+    return np.append(np.array(tally, np.float64), () if rate is None else tally.n_train * values.astype(np.float64))
+
+
+def _report_size(state: TrainingState, rate: float | None) -> int:
+    return _TALLY_SIZE + (0 if rate is None else state.values.size)
+
+
+def _pack_blocks(rows: pa.Table, team_ids: np.ndarray, max_copies: int, validation_only: bool) -> Iterator[Block]:
+    keys = 2 * rows["block_no"].to_numpy() + rows["validates"].to_numpy()
+    for key in np.unique(keys):
+        if key % 2 or not validation_only:
+            yield pack_block(rows.filter(keys == key), team_ids, max_copies)
+
+
+def _training_copies(rows: pa.Table, team_ids: pa.ChunkedArray) -> np.ndarray:
+    copies = rows["copies"].to_numpy() * ~rows["validates"].to_numpy()
+    return sum(np.bincount(pc.index_in(rows[side], team_ids), copies, len(team_ids)) for side in ("team1", "team2"))
+
+
+def _average_teams(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("team_id", "ascending"), ("replica", "ascending")])
+    team_ids, starts = np.unique(rows["team_id"], return_index=True)
+    weights = rows["weight"].to_numpy()[:, None]
+    means = np.add.reduceat(weights * to_matrix(rows["state"]), starts) / np.add.reduceat(weights, starts)
+    return pa.table({"team_id": team_ids, "state": from_matrix(means.astype(np.float32))})

@@ -1,0 +1,80 @@
+"""Dealing examples out to replicas, evenly and by nothing but their values.
+
+Equal examples travel as one weighted row. The teams and the coarse margin allow only so many different ones, so an
+epoch's cost stops growing long before the games do.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from hoopcast.models.replica import MAX_BATCH_ROWS
+from hoopcast.operators.examples import FEATURE_COLUMNS
+
+# A task holds one block at a time, 24 bytes per row.
+ROWS_PER_BLOCK = 500_000
+
+# Replicas come in sets of eight, each set worth this many rows, except that tiny inputs get fewer.
+REPLICAS_PER_SET = 8
+ROWS_PER_SET = 8_000_000
+MIN_EXAMPLES_PER_REPLICA = 2_000
+MAX_REPLICAS = 8_192
+
+# Batches grow until a replica takes this many steps per epoch. However large the weights get, a batch is made of
+# enough separate rows to stand for the data.
+STEPS_PER_EPOCH = 48
+MIN_BATCH_ROWS = 64
+
+
+class Sizes(NamedTuple):
+    """The number of training examples, and of distinct ones on either side."""
+
+    n_train: int
+    train_rows: int
+    val_rows: int
+
+    def suitable_replicas(self) -> int:
+        in_sets = REPLICAS_PER_SET * math.ceil(max(self.train_rows, self.val_rows) / ROWS_PER_SET)
+        return min(in_sets, math.ceil(self.n_train / MIN_EXAMPLES_PER_REPLICA), MAX_REPLICAS)
+
+
+@dataclass(frozen=True)
+class Deal:
+    """`rows` has the examples with `validates`, their number of `copies`, and their `block_no` and `replica`."""
+
+    rows: DataFrame
+    sizes: Sizes
+    n_replicas: int
+    min_batch_size: int
+    max_copies: int
+
+
+def deal(counted: DataFrame, sizes: Sizes, n_replicas: int, grow_batches: bool) -> Deal:
+    """Assign distinct examples, each occurring `n` times, to blocks and replicas.
+
+    The copies of a frequent example are spread over consecutive blocks, and later within a block over several rows.
+    That keeps blocks and batches even, however often one matchup repeats.
+    """
+    if not sizes.n_train:
+        raise ValueError("There are no examples to train on")
+    n_steps = max(STEPS_PER_EPOCH * n_replicas, sizes.train_rows // MAX_BATCH_ROWS)
+    batch_size = sizes.n_train // n_steps if grow_batches else 1
+    max_copies = max(1, batch_size // MIN_BATCH_ROWS)
+    n_rows = max(sizes.train_rows, sizes.n_train // max_copies, sizes.val_rows)
+    n_blocks = n_replicas * math.ceil(n_rows / (n_replicas * ROWS_PER_BLOCK))
+    rows = (
+        counted.selectExpr("*", f"least((n - 1) DIV {max_copies} + 1, {n_blocks}) AS turns")
+        .selectExpr("*", "explode(sequence(0, turns - 1)) AS turn")
+        .selectExpr(
+            *FEATURE_COLUMNS,
+            "validates",
+            "n DIV turns + int(turn < n % turns) AS copies",
+            f"(pmod(xxhash64({', '.join(FEATURE_COLUMNS)}), {n_blocks}) + turn) % {n_blocks} AS block_no",
+        )
+        .selectExpr("*", f"int(block_no % {n_replicas}) AS replica")
+    )
+    return Deal(rows, sizes, n_replicas, batch_size, max_copies)

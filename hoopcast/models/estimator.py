@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Iterator, Sequence
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasMaxIter, HasSeed, HasStepSize, HasValidationIndicatorCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopcast.models.averaging import Replicas, TrainingState, replicate
 from hoopcast.models.model import (
     BINARY_CLASSIFICATION,
     DEFAULT_EMBEDDING_DIM,
@@ -25,19 +23,18 @@ from hoopcast.models.model import (
     WinProbabilityModel,
 )
 from hoopcast.models.network import Network
-from hoopcast.models.replicas import Replicas, Solver, TrainingState, deal_examples
+from hoopcast.models.replica import Solver
 from hoopcast.models.schedule import Epoch, Schedule, is_new_best, last_epoch_no
 from hoopcast.models.snapshots import Snapshot, SnapshotStore
 from hoopcast.operators.examples import FEATURE_COLUMNS
 from hoopcast.operators.training_logs import STOP_PATIENCE
-from hoopcast.operators.vectors import from_matrix, to_matrix
 from hoopcast.session import map_concurrently
 from hoopcast.sources.tables import require_columns
 
 logger = logging.getLogger(__name__)
 
-# Bound on the embedding table that is broadcast each epoch: 96 MB with its moments, or 500,000 teams of 16 values.
-MAX_EMBEDDING_VALUES = 8_000_000
+# The most embedding values that a task holds or a broadcast carries: 250,000 teams of 16, 48 MB with their moments.
+MAX_EMBEDDING_VALUES = 4_000_000
 
 # The three standard models. The two linear ones differ only in their random start.
 PRESETS = {
@@ -113,9 +110,9 @@ def fit_together(estimators: Sequence[WinProbabilityClassifier], dataset: DataFr
         raise ValueError(f"Estimators that are fitted together must agree on {', '.join(shared)}")
     ((indicator, n_replicas, grow_batches),) = layouts
     max_teams = MAX_EMBEDDING_VALUES // max(each["embeddingDim"] for each in settings)
-    with deal_examples(_checked_examples(dataset, indicator), max_teams, n_replicas, grow_batches) as replicas:
+    with replicate(_checked_examples(dataset, indicator), max_teams, n_replicas, grow_batches) as replicas:
         if len(estimators) > 1:
-            replicas.blocks.count()  # Fill the cache once, before the fits compete to do so.
+            replicas.resident.count()  # Fill the cache once, before the fits compete to do so.
         return map_concurrently(dataset.sparkSession, lambda estimator: _Run(estimator, replicas).fit(), estimators)
 
 
@@ -150,76 +147,69 @@ class _Run:
         self.model_type, self.initial_model = estimator.model_type, estimator.initial_model
         self.settings = settings = _settings(estimator)
         self.replicas = replicas
-        self.spark = replicas.blocks.sparkSession
-        self.network = Network(len(replicas.team_ids), settings["embeddingDim"], settings["hiddenUnits"], settings["dropout"])
         self.schedule = Schedule(
-            settings["maxIter"], settings["stepSize"], settings["minStepSize"], settings["plateauEpochs"], settings["patience"]
+            max_epochs=settings["maxIter"],
+            start_rate=settings["stepSize"],
+            min_rate=settings["minStepSize"],
+            plateau_epochs=settings["plateauEpochs"],
+            patience=settings["patience"],
+        )
+        self.solver = Solver(
+            network=Network(settings["embeddingDim"], settings["hiddenUnits"], settings["dropout"]),
+            batch_size=max(settings["batchSize"], replicas.dealt.min_batch_size),
+            weight_decay=settings["weightDecay"],
+            max_gradient_norm=settings["maxGradientNorm"],
+            seed=settings["seed"] % 2**64,
         )
-        batch_size = max(settings["batchSize"], replicas.min_batch_size)
-        self.solver = Solver(batch_size, settings["weightDecay"], settings["maxGradientNorm"], settings["seed"] % 2**64)
 
     def fit(self) -> WinProbabilityModel:
         store = self._snapshot_store()
-        snapshot = (store and store.latest()) or self._first_snapshot()
-        for snapshot in self._epochs(snapshot):
-            logger.info("%s: %s", self.model_type, snapshot.history[-1])
+        first = latest = (store and store.latest()) or self._first_snapshot()
+        for latest in self._epochs(first):
+            logger.info("%s: %s", self.model_type, latest.history[-1])
             if store:
-                store.save(snapshot)
-        weights = snapshot.best_weights if self.settings["restoreBest"] else snapshot.state.values[0]
-        return self._model(weights, snapshot.history)
+                store.save(latest)
+        return self._model(latest.best if self.settings["restoreBest"] else latest.last, latest.history)
 
     def _epochs(self, snapshot: Snapshot) -> Iterator[Snapshot]:
-        """Train to the end. An epoch's validation shares a job with the next epoch whenever it cannot affect it."""
-        state, best_weights, history = snapshot
+        """Train to the end. An epoch's validation shares a pass with the next epoch whenever it cannot affect it."""
+        state, best, history = snapshot
         trained = None
         while (rate := self.schedule.next_rate(history)) is not None:
             epoch_no = last_epoch_no(history) + 1
-            trained = trained or self.replicas.sweep(self.network, self.solver, state, epoch_no, rate)
+            trained = trained or self.replicas.sweep(self.solver, state, epoch_no, rate)
             state = trained.state
-            rate_ahead = self.schedule.certain_rate_after_next(history)
-            ahead = self.replicas.sweep(self.network, self.solver, state, epoch_no + 1, rate_ahead)
+            ahead = self.replicas.sweep(
+                self.solver, state, epoch_no + 1, self.schedule.certain_rate_after_next(history)
+            )
 
             is_best = is_new_best(history, ahead.val_loss)
             history = (*history, Epoch(epoch_no, trained.n_examples, trained.train_loss, ahead.val_loss, rate, is_best))
-            best_weights = state.values[0] if is_best else best_weights
-            trained = None if rate_ahead is None else ahead
-            yield Snapshot(state, best_weights, history)
+            best = state if is_best else best
+            trained = ahead if ahead.state else None
+            yield Snapshot(state, best, history)
 
     def _first_snapshot(self) -> Snapshot:
-        values = np.zeros((3, self.network.size), np.float32)
-        state, tensors = TrainingState(values, 0), self.network.tensors(values[0])
-        if self.initial_model is None:
-            values[0] = self.network.initial_weights(self.solver.seed)
-            tensors["embedding"][~self.replicas.team_trains] = 0
-            return Snapshot(state, values[0], ())
-
-        for name, tensor in self.initial_model.head._asdict().items():
-            tensors[name].flat = tensor
-        playing = self.spark.createDataFrame(pa.table({"team_id": self.replicas.team_ids}))
-        known = self.initial_model.embeddings.join(playing, "team_id", "left_semi").toArrow()
-        if len(known):
-            tensors["embedding"][np.searchsorted(self.replicas.team_ids, known["team_id"])] = to_matrix(known["embedding"])
-        start_loss = self.replicas.sweep(self.network, self.solver, state, 0, None).val_loss
-        return Snapshot(state, values[0], (Epoch(0, 0, None, start_loss, None, is_best=True),))
+        network, model = self.solver.network, self.initial_model
+        if model is None:
+            state = self.replicas.start(self.solver, network.initial_head(self.solver.seed), None)
+            return Snapshot(state, state, ())
+        state = self.replicas.start(self.solver, network.flatten_head(model.head._asdict()), model.embeddings)
+        validates = self.replicas.dealt.sizes.val_rows > 0
+        start_loss = self.replicas.sweep(self.solver, state, 0, None).val_loss if validates else None
+        return Snapshot(state, state, (Epoch(0, 0, None, start_loss, None, is_best=True),))
 
     def _snapshot_store(self) -> SnapshotStore | None:
         if "stateDir" not in self.settings:
             return None
-        run = {name: value for name, value in self.settings.items() if name not in ("maxIter", "stateDir", "restoreBest")}
-        run |= {"examples": self.replicas.n_train, "teams": hashlib.sha256(self.replicas.team_ids).hexdigest()}
-        return SnapshotStore(self.spark, self.settings["stateDir"], run)
-
-    def _model(self, weights: np.ndarray, history: Sequence[Epoch]) -> WinProbabilityModel:
-        tensors = self.network.tensors(weights)
-        # A team that only validates has a vector just if a warm start brought one.
-        kept = self.replicas.team_trains | tensors["embedding"].any(axis=1)
-        team_ids = self.replicas.team_ids[kept]
-        embeddings = self.spark.createDataFrame(
-            pa.table({"team_id": team_ids, "embedding": from_matrix(tensors["embedding"][kept])})
-        )
-        max_team_id = int(team_ids[-1])
+        may_change = ("maxIter", "stateDir", "restoreBest")
+        run = {name: value for name, value in self.settings.items() if name not in may_change}
+        return SnapshotStore(self.replicas.spark, self.settings["stateDir"], run | {"data": self.replicas.fingerprint})
+
+    def _model(self, state: TrainingState, history: Sequence[Epoch]) -> WinProbabilityModel:
+        embeddings = self.replicas.embeddings(self.solver, state)
         if self.initial_model is not None:
             embeddings = embeddings.unionByName(self.initial_model.embeddings.join(embeddings, "team_id", "left_anti"))
-            max_team_id = embeddings.agg(F.max("team_id")).first()[0]
-        metadata = ModelMetadata(max_team_id + 1, self.network.embedding_dim, self.model_type)
-        return WinProbabilityModel(self.model_type, Head.of(tensors), embeddings, metadata, history)
+        head = Head.of(self.solver.network.tensors(state.values[0]))
+        metadata = ModelMetadata(embedding_dim=head.embedding_dim, model_type=self.model_type)
+        return WinProbabilityModel(self.model_type, head, embeddings, metadata, history)

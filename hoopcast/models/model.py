@@ -108,7 +108,8 @@ class WinProbabilityModel(Model):
         looked_up = rows
         for team, side in zip(teams, ("_first", "_second")):
             looked_up = looked_up.join(self._team_terms.toDF(team, side), team, "left")
-            unknown = f"raise_error(concat('No embedding for team ', `{team}`))" if strict else f"array_repeat(0D, {2 * width})"
+            refusal = f"raise_error(concat('No embedding for team ', `{team}`))"
+            unknown = refusal if strict else f"array_repeat(0D, {2 * width})"
             looked_up = looked_up.withColumn(side, F.expr(f"coalesce({side}, {unknown})"))
 
         units = [
@@ -148,7 +149,9 @@ def score_side_by_side(rows: DataFrame, models: Sequence[WinProbabilityModel]) -
 
 def score_with_each(rows: DataFrame, models: Sequence[WinProbabilityModel]) -> DataFrame:
     """Every row once per model, with `model_name` and `pred`, from a single pass over the rows."""
-    return score_side_by_side(rows, models).unpivot(rows.columns, [model.name for model in models], "model_name", "pred")
+    return score_side_by_side(rows, models).unpivot(
+        rows.columns, [model.name for model in models], "model_name", "pred"
+    )
 
 
 def embeddings_of(models: Sequence[WinProbabilityModel]) -> DataFrame:

@@ -34,7 +34,6 @@ def sigmoid(logit: np.ndarray) -> np.ndarray:
 class Network:
     """Two embeddings and the margin, an optional hidden layer, batch norm, dropout and one sigmoid unit."""
 
-    n_teams: int
     embedding_dim: int
     hidden_units: int
     dropout: float
@@ -49,50 +48,46 @@ class Network:
         return self.hidden_units or self.n_inputs
 
     @property
-    def shapes(self) -> dict[str, tuple[int, ...]]:
-        """Tensors in their order in the flat vector. The two running statistics come last and are not trained."""
+    def head_shapes(self) -> dict[str, tuple[int, ...]]:
+        """The tensors at the start of the flat vector. The rest of it is the embeddings of any number of teams."""
         return {
-            "embedding": (self.n_teams, self.embedding_dim),
-            "hidden_weight": (self.hidden_units, self.n_inputs),
-            "hidden_bias": (self.hidden_units,),
+            "bn_mean": (self.width,),
+            "bn_var": (self.width,),
             "bn_weight": (self.width,),
             "bn_bias": (self.width,),
+            "hidden_weight": (self.hidden_units, self.n_inputs),
+            "hidden_bias": (self.hidden_units,),
             "out_weight": (self.width,),
             "out_bias": (1,),
-            "bn_mean": (self.width,),
-            "bn_var": (self.width,),
         }
 
     @property
-    def size(self) -> int:
-        return sum(math.prod(shape) for shape in self.shapes.values())
-
-    @property
-    def n_trainable(self) -> int:
-        return self.size - 2 * self.width
+    def trainable(self) -> slice:
+        """All of the flat vector but the two running statistics."""
+        return slice(2 * self.width, None)
 
     def tensors(self, vector: np.ndarray) -> Tensors:
         """Named, writable views into a flat vector."""
         views, start = {}, 0
-        for name, shape in self.shapes.items():
+        for name, shape in self.head_shapes.items():
             views[name] = vector[start : start + math.prod(shape)].reshape(shape)
             start += math.prod(shape)
-        return views
-
-    def initial_weights(self, seed: int) -> np.ndarray:
-        """Standard normal embeddings; He-normal layers in a deep network, a small uniform head in a linear one."""
-        rng = np.random.default_rng(seed)
-        vector = np.zeros(self.size, np.float32)
-        weights = self.tensors(vector)
-        weights["bn_weight"][:] = weights["bn_var"][:] = 1
-        for name in ("hidden_weight", "out_weight") if self.hidden_units else ("out_weight", "out_bias"):
-            shape = weights[name].shape
-            if self.hidden_units:
-                weights[name][:] = rng.normal(0, math.sqrt(2 / shape[-1]), shape)
-            else:
-                weights[name][:] = rng.uniform(-1, 1, shape) / math.sqrt(self.n_inputs)
-        weights["embedding"][:] = rng.standard_normal(weights["embedding"].shape)
-        return vector
+        return views | {"embedding": vector[start:].reshape(-1, self.embedding_dim)}
+
+    def flatten_head(self, tensors: Mapping[str, np.ndarray]) -> np.ndarray:
+        return np.concatenate([tensors[name].ravel() for name in self.head_shapes])
+
+    def initial_head(self, seed: int) -> np.ndarray:
+        """He-normal weights for a network with a hidden layer, and small uniform ones for a linear model."""
+        rng, shapes = np.random.default_rng(seed), self.head_shapes
+        head = {name: np.full(shape, float(name in ("bn_var", "bn_weight"))) for name, shape in shapes.items()}
+        if self.hidden_units:
+            for name in ("hidden_weight", "out_weight"):
+                head[name] = rng.normal(0, math.sqrt(2 / shapes[name][-1]), shapes[name])
+        else:
+            for name in ("out_weight", "out_bias"):
+                head[name] = rng.uniform(-1, 1, shapes[name]) / math.sqrt(self.n_inputs)
+        return self.flatten_head(head)
 
     def predict(self, weights: Tensors, batch: np.ndarray) -> np.ndarray:
         """Win probabilities with the running statistics and without dropout."""
@@ -176,7 +171,7 @@ class Network:
         rows = batch["teams"].T.astype(np.intp).ravel()
         by_position = d_inputs[:-1].reshape(2, self.embedding_dim, -1)
         for k in range(self.embedding_dim):
-            out[:, k] = np.bincount(rows, by_position[:, k].astype(np.float64).ravel(), self.n_teams)
+            out[:, k] = np.bincount(rows, by_position[:, k].astype(np.float64).ravel(), len(out))
 
 
 def fold_layers(weights: Mapping[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

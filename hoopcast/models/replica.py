@@ -1,0 +1,100 @@
+"""What one replica does inside its task: validate the weights that it was given, and train its share from them."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from hoopcast.models.network import EXAMPLE, Network, adamw_step
+from hoopcast.operators.examples import FEATURE_COLUMNS
+
+# About as many rows as stay in the CPU's cache during a step.
+MAX_BATCH_ROWS = 4_000
+
+
+@dataclass(frozen=True)
+class Solver:
+    """The network and the settings of the steps taken on it."""
+
+    network: Network
+    batch_size: int
+    weight_decay: float
+    max_gradient_norm: float
+    seed: int
+
+
+class Block(NamedTuple):
+    """Rows that a task holds at one time, as the bytes of an `EXAMPLE` array."""
+
+    block_no: int
+    validates: bool
+    rows: bytes
+
+
+BLOCK_SCHEMA = "block_no bigint, validates boolean, rows binary"
+
+
+class Tally(NamedTuple):
+    """What a replica saw. Tallies of several replicas add up."""
+
+    n_val: float
+    val_squares: float
+    n_train: float
+    n_batches: float
+    batch_losses: float
+
+
+def pack_block(rows: pa.Table, team_ids: np.ndarray, max_copies: int) -> Block:
+    """Pack a block's rows in an order of their own, with no training row above `max_copies`.
+
+    Teams are replaced by their positions in `team_ids`.
+    """
+    packed = np.empty(len(rows), EXAMPLE)
+    packed["teams"] = np.column_stack([pc.index_in(rows[side], pa.array(team_ids)) for side in ("team1", "team2")])
+    for name in ("score_diff", "outcome", "copies"):
+        packed[name] = rows[name]
+    packed = packed.take(pc.sort_indices(rows, [(name, "ascending") for name in FEATURE_COLUMNS]))
+    validates = rows["validates"][0].as_py()
+    if not validates:
+        n_pieces = np.ceil(packed["copies"] / max_copies).astype(np.int64)
+        packed, divisors = packed.repeat(n_pieces), n_pieces.repeat(n_pieces)
+        packed["copies"] = (packed["copies"] + np.arange(len(packed)) % divisors) // divisors
+    return Block(rows["block_no"][0].as_py(), validates, packed.tobytes())
+
+
+def run_replica(
+    blocks: Iterable[Block], solver: Solver, start: np.ndarray, n_steps: int, epoch_no: int, rate: float | None
+) -> tuple[Tally, np.ndarray]:
+    """Score the validation blocks with the state `start`, and step a copy of it through the training blocks."""
+    network = solver.network
+    fixed = network.tensors(start[0].astype(np.float64))
+    state, gradient = start.copy(), np.zeros_like(start[0])
+    weights, slopes = network.tensors(state[0]), network.tensors(gradient)
+    trained = state[:, network.trainable], gradient[network.trainable]
+    n_val = val_squares = n_train = n_batches = batch_losses = 0
+
+    for block in blocks:
+        rows = np.frombuffer(block.rows, EXAMPLE)
+        n_examples = rows["copies"].sum()
+        if block.validates:
+            n_val += n_examples
+            for batch in np.array_split(rows, math.ceil(len(rows) / MAX_BATCH_ROWS)):
+                val_squares += np.square(network.predict(fixed, batch) - batch["outcome"]) @ batch["copies"]
+            continue
+        n_train += n_examples
+        rng = np.random.default_rng([solver.seed, epoch_no, block.block_no])
+        # Near-equal batches, because a tiny last one would give batch norm meaningless statistics.
+        shuffled = rows.take(rng.permutation(len(rows)))
+        batches = np.array_split(shuffled, min(math.ceil(n_examples / solver.batch_size), len(rows)))
+        next_gate = network.dropout_gates(rng, len(batches[0]))
+        for batch in batches:
+            n_batches += 1
+            batch_losses += network.backpropagate(weights, batch, next_gate(len(batch)), slopes)
+            adamw_step(*trained, n_steps + n_batches, rate, solver.weight_decay, solver.max_gradient_norm)
+    return Tally(n_val, val_squares, n_train, n_batches, batch_losses), state

@@ -23,7 +23,9 @@ class Epoch(NamedTuple):
     is_best: bool
 
 
-EPOCH_SCHEMA = "epoch_no int, n_examples bigint, train_loss double, val_loss double, learning_rate double, is_best boolean"
+EPOCH_SCHEMA = (
+    "epoch_no int, n_examples bigint, train_loss double, val_loss double, learning_rate double, is_best boolean"
+)
 
 
 def last_epoch_no(history: Sequence[Epoch]) -> int:

@@ -9,14 +9,14 @@ from typing import Any, NamedTuple
 import numpy as np
 from pyspark.sql import SparkSession
 
-from hoopcast.models.replicas import TrainingState
+from hoopcast.models.averaging import TrainingState
 from hoopcast.models.schedule import Epoch
 from hoopcast.sources import files, versions
 
 
 class Snapshot(NamedTuple):
-    state: TrainingState
-    best_weights: np.ndarray
+    last: TrainingState
+    best: TrainingState
     history: tuple[Epoch, ...]
 
 
@@ -29,11 +29,10 @@ class SnapshotStore:
     run: dict[str, Any]
 
     def save(self, snapshot: Snapshot) -> None:
-        arrays = io.BytesIO()
-        np.savez(arrays, values=snapshot.state.values, best_weights=snapshot.best_weights)
-        progress = {"run": self.run, "n_steps": snapshot.state.n_steps, "history": [e._asdict() for e in snapshot.history]}
+        progress = {"run": self.run, "history": [epoch._asdict() for epoch in snapshot.history]}
         with versions.replacing(self.spark, self.location) as folder:
-            files.write_bytes(self.spark, f"{folder}/arrays.npz", arrays.getvalue())
+            self._write_state(snapshot.last, f"{folder}/last")
+            self._write_state(snapshot.best, f"{folder}/best")
             files.write_json(self.spark, f"{folder}/progress.json", progress)
 
     def latest(self) -> Snapshot | None:
@@ -45,6 +44,17 @@ class SnapshotStore:
         differences = [name for name, value in self.run.items() if progress["run"].get(name) != value]
         if differences:
             raise ValueError(f"{self.location} holds a run that differs in {', '.join(differences)}")
-        arrays = np.load(io.BytesIO(files.read_bytes(self.spark, f"{folder}/arrays.npz")))
         history = tuple(Epoch(**epoch) for epoch in progress["history"])
-        return Snapshot(TrainingState(arrays["values"], progress["n_steps"]), arrays["best_weights"], history)
+        return Snapshot(self._read_state(f"{folder}/last"), self._read_state(f"{folder}/best"), history)
+
+    def _write_state(self, state: TrainingState, prefix: str) -> None:
+        arrays = io.BytesIO()
+        np.savez(arrays, values=state.values, n_steps=state.n_steps)
+        files.write_bytes(self.spark, f"{prefix}.npz", arrays.getvalue())
+        if state.teams is not None:
+            state.teams.write.parquet(f"{prefix}_teams")
+
+    def _read_state(self, prefix: str) -> TrainingState:
+        arrays = np.load(io.BytesIO(files.read_bytes(self.spark, f"{prefix}.npz")))
+        teams = self.spark.read.parquet(f"{prefix}_teams") if files.exists(self.spark, f"{prefix}_teams") else None
+        return TrainingState(arrays["values"], int(arrays["n_steps"]), teams)

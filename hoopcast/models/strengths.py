@@ -1,7 +1,8 @@
 """One strength per team: a Bradley-Terry model with a unit ridge penalty, fitted to convergence.
 
-The penalty makes the minimum unique and finite, also for a team that never lost. It is found by L-BFGS (Nocedal,
-1980) scaled with the Hessian's diagonal, which puts busy and rare teams on an equal footing.
+The penalty makes the minimum unique and finite, also for a team that never lost. While the strengths are few enough
+to broadcast, it is found by L-BFGS (Nocedal, 1980). Beyond that they stay a table and conjugate gradients (Polak and
+Ribière, 1969) run as joins. Both are scaled with the Hessian's diagonal, which evens out busy and rare teams.
 """
 
 from __future__ import annotations
@@ -23,11 +24,14 @@ from hoopcast.operators.vectors import sum_over_partitions
 from hoopcast.session import cached, materialize
 
 # Bound on the vector of strengths that is broadcast in each pass: 16 MB.
-MAX_TEAMS = 2_000_000
+MAX_BROADCAST_TEAMS = 2_000_000
 PAIRS_PER_TASK = 2_000_000
 MAX_PASSES = 2_000
 REMEMBERED_STEPS = 20
 
+# The rounding error that each of a team's games may add to its gradient.
+ROUNDING_PER_GAME = 1e-14
+
 _PAIR = np.dtype([("team1", np.int32), ("team2", np.int32), ("n_games", np.float64), ("team1_wins", np.float64)])
 
 
@@ -42,7 +46,7 @@ def fit_team_strengths(games: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Per team that met another: `n_games`, `wins` and a `rating`. A beats B with chance A / (A + B).
 
     The games are scanned once, into wins per pair. Every pass of the solver works on those counts. `tolerance` bounds
-    the relative error of each rating.
+    each gradient, and thanks to the penalty also the relative error of each rating.
     """
     spark = games.sparkSession
     pairs = materialize(pair_results(games))
@@ -50,20 +54,58 @@ def fit_team_strengths(games: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     records = sides.groupBy("team_id").agg(
         F.expr("sum(n_games) AS n_games"), F.expr("sum(wins) AS wins"), F.expr("count(*) AS n_opponents")
     )
-    teams = records.limit(MAX_TEAMS + 1).toArrow().sort_by("team_id")
-    if len(teams) > MAX_TEAMS:
-        raise ValueError(f"Every task holds all strengths, which have room for {MAX_TEAMS:,} teams")
+    teams = records.orderBy("team_id").limit(MAX_BROADCAST_TEAMS + 1).toArrow()
+    if len(teams) > MAX_BROADCAST_TEAMS:
+        rated = records.join(_minimize_with_joins(pairs, records, tolerance), "team_id")
+        return rated.select("team_id", "n_games", "wins", F.exp("strength").alias("rating"))
 
     n_pairs = int(teams["n_opponents"].to_numpy().sum()) // 2
-    n_tasks = max(math.ceil(n_pairs / PAIRS_PER_TASK), min(spark.sparkContext.defaultParallelism, n_pairs // 20_000 + 2))
+    n_tasks = max(
+        math.ceil(n_pairs / PAIRS_PER_TASK), min(spark.sparkContext.defaultParallelism, n_pairs // 20_000 + 2)
+    )
     packed = pairs.repartition(n_tasks).mapInArrow(partial(_pack, teams["team_id"].to_numpy()), "pairs binary")
     with cached(packed):
-        # The penalty makes a strength's error at most the largest gradient. The second term allows for rounding.
-        allowed = tolerance + 1e-14 * teams["n_games"].to_numpy()
+        allowed = tolerance + ROUNDING_PER_GAME * teams["n_games"].to_numpy()
         strengths = _minimize(partial(_evaluate, packed, n_tasks), allowed)
     return spark.createDataFrame(teams.drop_columns("n_opponents").append_column("rating", [np.exp(strengths)]))
 
 
+def _minimize_with_joins(pairs: DataFrame, records: DataFrame, tolerance: float) -> DataFrame:
+    """The `strength` per `team_id`, with nothing but a few sums ever leaving the executors."""
+
+    def contests(teams: DataFrame) -> DataFrame:
+        first, second = (teams.selectExpr(f"team_id team{k}", f"strength s{k}", f"direction d{k}") for k in "12")
+        joined = pairs.join(first, "team1").join(second, "team2").withColumn("p", F.expr("1 / (1 + exp(s2 - s1))"))
+        return joined.selectExpr("*", "n_games * p - team1_wins AS excess", "n_games * p * (1 - p) AS variance")
+
+    teams = materialize(records.selectExpr("team_id", "n_games", "0D strength", "0D direction", "0D last_gradient"))
+    last_progress = math.inf
+    for _ in range(MAX_PASSES):
+        sides = contests(teams).selectExpr("stack(2, team1, excess, team2, -excess) AS (team_id, excess)", "variance")
+        slopes = sides.groupBy("team_id").agg(F.expr("sum(excess) AS excess"), F.expr("1 + sum(variance) AS curvature"))
+        teams = materialize(teams.join(slopes, "team_id").withColumn("gradient", F.expr("excess + strength")))
+        n_open, drift, progress, overlap, last_slope = teams.selectExpr(
+            f"count_if(abs(gradient) > {tolerance}D + {ROUNDING_PER_GAME}D * n_games)",
+            "avg(gradient / curvature)",
+            "sum(gradient * gradient / curvature)",
+            "sum(last_gradient * gradient / curvature)",
+            "sum(gradient * direction)",
+        ).first()
+        if not n_open:
+            return teams.select("team_id", "strength")
+
+        momentum = max(0.0, (progress - overlap) / last_progress)
+        teams = teams.withColumn("direction", momentum * F.col("direction") + drift - F.expr("gradient / curvature"))
+        bend, reach = contests(teams).selectExpr("sum(variance * (d1 - d2) * (d1 - d2))", "max(abs(d1 - d2))").first()
+        newton = (progress - momentum * last_slope) / (bend + teams.selectExpr("sum(direction * direction)").first()[0])
+        # Shortened like this, a Newton step on the log loss cannot overshoot (Sun and Tran-Dinh, 2019).
+        length = math.copysign(math.log1p(abs(newton) * reach) / reach, newton) if reach else newton
+        strength = (F.col("strength") + length * F.col("direction")).alias("strength")
+        teams = teams.select("team_id", "n_games", strength, "direction", F.col("gradient").alias("last_gradient"))
+        last_progress = progress
+    raise RuntimeError(f"The strengths did not converge in {MAX_PASSES} passes")
+
+
 def _minimize(evaluate: Callable[[np.ndarray], _Point], allowed_gradient: np.ndarray) -> np.ndarray:
     point = evaluate(np.zeros(len(allowed_gradient)))
     steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=REMEMBERED_STEPS)

@@ -62,7 +62,10 @@ def _summarize_partition(columns: Sequence[str], batches: Iterator[pa.RecordBatc
 
 
 def _summarize(columns: Sequence[str], parts: list[np.ndarray]) -> pa.RecordBatch:
-    """Centred moments per pair. Parts hold one row per column, with NaN for null; entry [a, b] is a where b is known."""
+    """Centred moments per pair, from parts that hold one row per column and NaN for null.
+
+    Entry [a, b] of a matrix describes column a on the rows where b is known.
+    """
     values = np.concatenate(parts, axis=1) if parts else np.empty((len(columns), 0))
     known = ~np.isnan(values)
     mask = known.astype(np.float64)

@@ -57,7 +57,13 @@ def roc_curve(levels: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
         "n_positive",
     )
     return _with_start_point(points, fp="0", tp="0").selectExpr(
-        *by, "point_no", "threshold", "fp", "tp", "try_divide(fp, n_negative) AS fpr", "try_divide(tp, n_positive) AS tpr"
+        *by,
+        "point_no",
+        "threshold",
+        "fp",
+        "tp",
+        "try_divide(fp, n_negative) AS fpr",
+        "try_divide(tp, n_positive) AS tpr",
     )
 
 

@@ -56,7 +56,9 @@ def principal_axes(embeddings: DataFrame) -> DataFrame:
 def project_embeddings(embeddings: DataFrame) -> DataFrame:
     """Add each embedding's centred coordinates `pc1` and `pc2`, and its model's `explained_variance`."""
     coordinates = (
-        F.expr(f"aggregate(zip_with(embedding, axes[{k}], (x, a) -> x * a), -centre[{k}], (s, x) -> s + x) AS pc{k + 1}")
+        F.expr(
+            f"aggregate(zip_with(embedding, axes[{k}], (x, a) -> x * a), -centre[{k}], (s, x) -> s + x) AS pc{k + 1}"
+        )
         for k in range(2)
     )
     with_axes = embeddings.join(materialize(principal_axes(embeddings)), "model_name", "left")
@@ -77,11 +79,11 @@ def nearest_teams(embeddings: DataFrame, k: int = 5, tile_side: int = TEAMS_PER_
 
     own, every = f"pmod(xxhash64(team_id), {n_blocks})", f"explode(sequence(0L, {n_blocks - 1}))"
     tile = ["model_name", "i", "j"]
-    askers = stored.selectExpr("*", f"{own} AS i", f"{every} AS j").repartition(n_tasks, *tile)
-    candidates = stored.selectExpr("*", f"{every} AS i", f"{own} AS j").toDF(*askers.columns).repartition(n_tasks, *tile)
-    shortlists = (
-        askers.groupBy(*tile).cogroup(candidates.groupBy(*tile)).applyInArrow(partial(_nearest, k), _NEIGHBOUR_SCHEMA)
+    askers, candidates = (
+        stored.toDF(*stored.columns).selectExpr("*", f"{i} AS i", f"{j} AS j").repartition(n_tasks, *tile).groupBy(tile)
+        for i, j in ((own, every), (every, own))
     )
+    shortlists = askers.cogroup(candidates).applyInArrow(partial(_nearest, k), _NEIGHBOUR_SCHEMA)
     place = F.row_number().over(Window.partitionBy("model_name", "team_id").orderBy("distance", "neighbour_id"))
     placed = shortlists.select("model_name", "team_id", place.alias("place"), "neighbour_id", "distance")
     return placed.where(F.col("place") <= k)
@@ -98,7 +100,9 @@ class _Scatter(NamedTuple):
 def _merge(parts: Sequence[_Scatter]) -> _Scatter:
     n = sum(part.n for part in parts)
     mean = sum(part.n * part.mean for part in parts) / n
-    return _Scatter(n, mean, sum(part.scatter + part.n * np.outer(part.mean - mean, part.mean - mean) for part in parts))
+    return _Scatter(
+        n, mean, sum(part.scatter + part.n * np.outer(part.mean - mean, part.mean - mean) for part in parts)
+    )
 
 
 def _scatter_per_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,4 +154,6 @@ def _nearest(k: int, askers: pa.Table, candidates: pa.Table) -> pa.Table:
         distances[rows, chosen[rank]] = np.inf
     real = np.isfinite(found)
     shortlist = askers.select(["model_name", "team_id"]).take(np.nonzero(real)[1])
-    return shortlist.append_column("neighbour_id", [candidate_ids[chosen[real]]]).append_column("distance", [found[real]])
+    return shortlist.append_column(
+        "neighbour_id", [candidate_ids[chosen[real]]]
+    ).append_column("distance", [found[real]])

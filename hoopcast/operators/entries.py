@@ -67,7 +67,8 @@ def entry_errors(forecasts: DataFrame, games: DataFrame, keep_unplayed: bool = T
 
     Games are reduced to wins and losses per matchup first, so a forecast meets one row however often its teams met.
     """
-    met = forecasts.join(pair_results(games, ["season"]), list(MATCHUP), "left" if keep_unplayed else "inner")
+    results = materialize(pair_results(games, ["season"]))
+    met = forecasts.join(results, list(MATCHUP), "left" if keep_unplayed else "inner")
     return met.groupBy("entry_id").agg(
         F.expr("count(*) AS n_forecasts"),
         F.expr("zeroifnull(sum(n_games)) AS n_games"),

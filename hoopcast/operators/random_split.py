@@ -25,7 +25,7 @@ _MAX_LOTS_SORTED = 10_000
 
 def split_stratified(examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add `split_name`, "test" for `test_share` of the examples (rounded up) and in proportion for each outcome."""
-    numbered = materialize(number_copies(examples))
+    numbered = number_copies(examples)
     drawn = numbered.withColumns(_lot(seed, numbered.columns))
     is_win = F.expr("outcome <=> 1")
     counts = _count_lots(drawn, is_win, 64 - _BITS_PER_PASS)

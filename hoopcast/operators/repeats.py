@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopcast.session import materialize
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -23,14 +25,13 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def number_copies(rows: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Tell equal rows apart with `copy_no`, from 0, which gives each row an identity that survives any reordering.
 
-    Equal rows are counted and then unfolded again. A large group is unfolded in chunks, by many tasks.
+    Equal rows are counted, the counts stored, and then unfolded again: a large group in chunks, by many tasks.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    first_chunks = counted.withColumn("_start", F.lit(0))
-    further_chunks = (
-        counted.where(F.col("_copies") > copies_per_chunk)
-        .selectExpr("*", f"explode(sequence({copies_per_chunk}, _copies - 1, {copies_per_chunk})) AS _start")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    )
+    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    chunks, large = counted.withColumn("_start", F.lit(0)), counted.where(F.col("_copies") > copies_per_chunk)
+    if not large.isEmpty():
+        starts = F.expr(f"explode(sequence({copies_per_chunk}, _copies - 1, {copies_per_chunk}))")
+        n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+        chunks = chunks.unionByName(large.withColumn("_start", starts).repartition(n_tasks))
     copy_no = F.expr(f"explode(sequence(_start, least(_start + {copies_per_chunk}, _copies) - 1))")
-    return first_chunks.unionByName(further_chunks).select(*rows.columns, copy_no.alias("copy_no"))
+    return chunks.select(*rows.columns, copy_no.alias("copy_no"))

@@ -17,30 +17,31 @@ _SCHEMA = "part bigint, vector binary"
 
 
 def sum_over_partitions(
-    rows: DataFrame,
-    compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-    n_partitions: int,
-    size: int,
-    max_bytes: int = MAX_BYTES_ADDED,
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], n_partitions: int, size: int
 ) -> np.ndarray:
-    """Run `compute` on each partition and add its results, vectors of `size` doubles.
-
-    Vectors that are too many for one process are first added in a tree of tasks. They are always added in
-    partition order, so the sum is the same to the last bit whichever task finishes first.
-    """
+    """Run `compute` on each partition and add its results, vectors of `size` doubles."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"part": [TaskContext.get().partitionId()], "vector": [compute(batches).tobytes()]})
 
-    def add_branch(parts: pa.Table) -> pa.Table:
-        return pa.table({"part": parts["branch"][:1], "vector": [_add(parts, size).tobytes()]})
+    return add_vectors(rows.mapInArrow(task, _SCHEMA), n_partitions, size)
+
+
+def add_vectors(parts: DataFrame, n_parts: int, size: int) -> np.ndarray:
+    """Add rows that hold a `part` number below `n_parts` and the bytes of a `vector` of `size` doubles.
+
+    Vectors that are too many for one process are first added in a tree of tasks. They are always added in the order
+    of their numbers, so the sum is the same to the last bit whichever task finishes first.
+    """
+
+    def add_branch(branch: pa.Table) -> pa.Table:
+        return pa.table({"part": branch["branch"][:1], "vector": [_add(branch, size).tobytes()]})
 
-    parts = rows.mapInArrow(task, _SCHEMA)
-    fan_in = max(2, max_bytes // (8 * size))
-    while n_partitions > fan_in:
+    fan_in = max(2, MAX_BYTES_ADDED // (8 * size))
+    while n_parts > fan_in:
         branches = parts.selectExpr("*", f"part DIV {fan_in} AS branch")
         parts = branches.groupBy("branch").applyInArrow(add_branch, _SCHEMA)
-        n_partitions = math.ceil(n_partitions / fan_in)
+        n_parts = math.ceil(n_parts / fan_in)
     return _add(parts.toArrow(), size)
 
 

@@ -16,6 +16,7 @@ from hoopcast.session import map_concurrently, write_table, write_tables
 from hoopcast.sources.versions import replacing
 
 SCORED_COLUMNS = ("game_id", "season", "team1", "team2", "score_diff", "outcome")
+HEADLINE_FIGURES = ("tn", "fp", "fn", "tp", "brier", "roc_auc", "mean_precision", "explained_variance")
 
 
 def evaluate_models(
@@ -79,7 +80,5 @@ def headline_figures(report: Mapping[str, DataFrame]) -> DataFrame:
         .join(report["confusion"].drop("accuracy"), "model_name")
         .join(report["curve_summary"], "model_name")
         .join(explained, "model_name", "left")
-        .selectExpr(
-            "model_name", "n_rows AS n_examples", "tn", "fp", "fn", "tp", "brier", "roc_auc", "mean_precision", "explained_variance"
-        )
+        .selectExpr("model_name", "n_rows AS n_examples", *HEADLINE_FIGURES)
     )

@@ -55,7 +55,15 @@ def tune_neural_net(
     return small_table(
         games.sparkSession,
         [
-            (index + 1, *config, 2 * split.n_train_games, 2 * split.n_val_games, epoch.epoch_no, epoch.val_loss, index == chosen)
+            (
+                index + 1,
+                *config,
+                2 * split.n_train_games,
+                2 * split.n_val_games,
+                epoch.epoch_no,
+                epoch.val_loss,
+                index == chosen,
+            )
             for index, (config, epoch) in enumerate(zip(configs, kept))
         ],
         """config_no int, embedding_dim int, dropout double, learning_rate double, n_train bigint, n_val bigint,
@@ -75,7 +83,9 @@ def walk_forward(games: DataFrame, estimator: WinProbabilityClassifier, location
         (model,), _, validation = fit_on_seasons(games.where(F.col("season") <= season), [estimator], "none")
         return model.transform(validation).select(*no_predictions.columns)
 
-    no_predictions = small_table(spark, [], "game_id bigint, season bigint, team1 bigint, team2 bigint, outcome int, pred double")
+    no_predictions = small_table(
+        spark, [], "game_id bigint, season bigint, team1 bigint, team2 bigint, outcome int, pred double"
+    )
     predictions = reduce(DataFrame.unionByName, map_concurrently(spark, predict_season, held_out), no_predictions)
     with replacing(spark, location) as folder:
         stored = write_table(predictions, f"{folder}/predictions")

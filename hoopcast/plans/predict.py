@@ -33,7 +33,7 @@ def predict_all_matchups(
 
 
 def fill_template(requests: DataFrame, models: Sequence[WinProbabilityModel], location: str) -> DataFrame:
-    """Predict just the requested `matchup_id`s. Writes `submissions/<model>`, and the unusable requests to `quarantine`."""
+    """Predict just the requested `matchup_id`s into `submissions/<model>`; unusable requests go to `quarantine`."""
     spark = requests.sparkSession
     with replacing(spark, location) as folder:
         matchups, _ = run_concurrently(
@@ -61,7 +61,7 @@ def write_submissions(
 def blend_models(
     teams: DataFrame, models: Sequence[WinProbabilityModel], location: str, season: int = FORECAST_SEASON
 ) -> DataFrame:
-    """Write the models' mean prediction for every pair as `submission`, and with their least and greatest as `spread`."""
+    """Write the models' mean for every pair as `submission`, and with their least and greatest as `spread`."""
     preds = [F.col(model.name) for model in models]
     blend = score_side_by_side(with_neutral_margin(all_matchups(teams)), models).select(
         F.lit(season).alias("season"),

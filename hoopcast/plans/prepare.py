@@ -35,7 +35,9 @@ def prepare_season_split(
     """Hold out the latest season as "val", the way a forecast for the next season will be judged."""
     games = open_games(spark, source, RESULT_COLUMNS)
     split = SeasonSplit.fit(games)
-    logger.info("Seasons %s to %s train and %s validates", split.first_train_season, split.last_train_season, split.val_season)
+    logger.info(
+        "Seasons %s to %s train and %s validates", split.first_train_season, split.last_train_season, split.val_season
+    )
     return _store(split.examples(games, margin_mode), games, asdict(split), location)
 
 

@@ -24,14 +24,18 @@ def profile_games(spark: SparkSession, source: GamesSource, location: str) -> di
 
 
 def write_profile(games: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write `w_score`, `l_score`, `margin`, `top_teams`, `margin_correlations` and `season_trends` into a new folder."""
+    """Write `w_score`, `l_score`, `margin`, `top_teams`, `margin_correlations` and `season_trends`."""
 
     def write_histograms() -> dict[str, DataFrame]:
         bars = materialize(score_distributions(games))
-        return write_tables({name: bars.where(F.col("measure_name") == name).drop("measure_name") for name in SCORE_MEASURES}, folder)
+        return write_tables(
+            {name: bars.where(F.col("measure_name") == name).drop("measure_name") for name in SCORE_MEASURES}, folder
+        )
 
     def write_others() -> dict[str, DataFrame]:
-        return write_tables({chart.__name__: chart(games) for chart in (top_teams, margin_correlations, season_trends)}, folder)
+        return write_tables(
+            {chart.__name__: chart(games) for chart in (top_teams, margin_correlations, season_trends)}, folder
+        )
 
     histograms, others = run_concurrently(games.sparkSession, write_histograms, write_others)
     return histograms | others
@@ -51,6 +55,8 @@ def chart_figures(charts: Mapping[str, DataFrame]) -> DataFrame:
         figures("margin", "'all'", ["mean_value"], only="bin_no = 0"),
         figures("top_teams", "team_id", ["wins", "losses", "win_pct"]),
         figures("margin_correlations", "feature", ["correlation"]),
-        figures("season_trends", "season", [name for name in charts["season_trends"].columns if name.startswith("mean_")]),
+        figures(
+            "season_trends", "season", [name for name in charts["season_trends"].columns if name.startswith("mean_")]
+        ),
     ]
     return reduce(DataFrame.unionByName, parts)

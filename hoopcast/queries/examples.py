@@ -58,7 +58,9 @@ FROM bound"""
 
 def unseen_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation season's teams that training never saw."""
-    unseen = label_teams(season_split.unseen_teams(read_table(spark, data_dir, "games")), read_table(spark, data_dir, "teams"))
+    unseen = label_teams(
+        season_split.unseen_teams(read_table(spark, data_dir, "games")), read_table(spark, data_dir, "teams")
+    )
     return unseen.select("team_id", "team_name", "n_val_games", "above_bound")
 
 
@@ -73,7 +75,9 @@ FROM validated ANTI JOIN trained USING (team_id) LEFT JOIN teams USING (team_id)
 
 def prepare_season_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a training set that holds out the latest season, and return its examples."""
-    stored = prepare.prepare_season_split(spark, read_table(spark, data_dir, "games"), scratch_folder(spark, "season-split"))
+    stored = prepare.prepare_season_split(
+        spark, read_table(spark, data_dir, "games"), scratch_folder(spark, "season-split")
+    )
     return stored.examples.select("game_id", "season", *examples.FEATURE_COLUMNS, "split_name")
 
 
@@ -83,7 +87,9 @@ WITH {EXAMPLES} SELECT game_id, season, team1, team2, score_diff, outcome, split
 
 def prepare_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a training set that holds out a random fifth with balanced outcomes, and return its examples."""
-    stored = prepare.prepare_random_split(spark, read_table(spark, data_dir, "games"), scratch_folder(spark, "random-split"))
+    stored = prepare.prepare_random_split(
+        spark, read_table(spark, data_dir, "games"), scratch_folder(spark, "random-split")
+    )
     return stored.examples.drop("season")
 
 

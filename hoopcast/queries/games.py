@@ -46,7 +46,9 @@ FROM appearances GROUP BY team_id"""
 
 def top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 teams that played the most games, with their names and records."""
-    busiest = teams.label_teams(teams.top_teams(read_table(spark, data_dir, "games")), read_table(spark, data_dir, "teams"))
+    busiest = teams.label_teams(
+        teams.top_teams(read_table(spark, data_dir, "games")), read_table(spark, data_dir, "teams")
+    )
     return busiest.select("team_id", "place", "team_name", "wins", "losses", "n_games", "win_pct", "record_label")
 
 

@@ -29,7 +29,8 @@ _CSV_CELLS = """
 split_lines AS (
     SELECT file_name, line_no,
            list_transform(
-               list_transform(regexp_extract_all(line_text || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1), lambda c: trim(c, ' ')),
+               list_transform(regexp_extract_all(line_text || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1),
+                              lambda c: trim(c, ' ')),
                lambda c: if(c LIKE '"%"', trim(replace(c[2:-2], '""', '"'), ' '), c)) AS cells
     FROM csv_lines WHERE line_text <> ''
 ),
@@ -44,7 +45,8 @@ bound AS (
                           lambda name: cells[list_position(header, name)]) AS wanted
     FROM body JOIN headers USING (file_name) WHERE len(cells) = len(header)
 )
-SELECT file_name, {", ".join(f"try_cast(wanted[{k}] AS BIGINT) AS {name}" for k, name in enumerate(DETAILED_COLUMNS, 1))}
+SELECT file_name,
+       {", ".join(f"try_cast(wanted[{k}] AS BIGINT) AS {name}" for k, name in enumerate(DETAILED_COLUMNS, 1))}
 FROM bound WHERE len(list_filter(wanted, lambda c: regexp_full_match(c, '|NA|-?[0-9]{{1,18}}'))) = 29"""
 
 
@@ -56,7 +58,9 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_DATASET_SQL = rf"""
 WITH {_CSV_CELLS},
-named AS (SELECT file_name, unnest(header) AS column_name, generate_subscripts(header, 1)::INT AS column_no FROM headers),
+named AS (
+    SELECT file_name, unnest(header) AS column_name, generate_subscripts(header, 1)::INT AS column_no FROM headers
+),
 present AS (SELECT *, nullif(nullif(cells[column_no], ''), 'NA') AS cell FROM named LEFT JOIN body USING (file_name))
 SELECT file_name, column_no, column_name,
        CASE WHEN bool_and(regexp_full_match(cell, '-?[0-9]{{1,18}}')) THEN 'long'

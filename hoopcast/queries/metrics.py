@@ -41,7 +41,8 @@ def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONFUSION_METRICS_SQL = f"""
 WITH {GRADABLE}
-SELECT model_name, count(*) FILTER (outcome = 0 AND pred <= 0.5) AS tn, count(*) FILTER (outcome = 0 AND pred > 0.5) AS fp,
+SELECT model_name,
+       count(*) FILTER (outcome = 0 AND pred <= 0.5) AS tn, count(*) FILTER (outcome = 0 AND pred > 0.5) AS fp,
        count(*) FILTER (outcome = 1 AND pred <= 0.5) AS fn, count(*) FILTER (outcome = 1 AND pred > 0.5) AS tp,
        (tp + tn) / count(*) AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score,
        coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
@@ -93,7 +94,10 @@ shapes AS (
     SELECT model_name, min(pred) AS lo, max(pred) AS hi, stddev_samp(pred) * pow(count(*), -0.2) AS bandwidth
     FROM probabilities GROUP BY model_name HAVING lo < hi
 ),
-grid AS (SELECT *, lo + point_no * (hi - lo) / 199 AS grid_pred FROM (SELECT *, unnest(range(200))::INT AS point_no FROM shapes))
+grid AS (
+    SELECT *, lo + point_no * (hi - lo) / 199 AS grid_pred
+    FROM (SELECT *, unnest(range(200))::INT AS point_no FROM shapes)
+)
 SELECT model_name, point_no, grid_pred, bandwidth,
        avg(exp(-pow((grid_pred - pred) / bandwidth, 2) / 2)) / (bandwidth * sqrt(2 * pi())) AS density,
        density * count(*) * (hi - lo) / 50 AS scaled_count
@@ -109,8 +113,8 @@ ROC_CURVE_SQL = f"""
 WITH {_COUNTS},
 points AS (
     SELECT model_name, threshold, fp, tp, n_negative, n_positive FROM counts
-    QUALIFY level_no = 1
-         OR [negatives, positives] IS DISTINCT FROM lead([negatives, positives]) OVER (PARTITION BY model_name ORDER BY level_no)
+    WINDOW downward AS (PARTITION BY model_name ORDER BY level_no)
+    QUALIFY level_no = 1 OR [negatives, positives] IS DISTINCT FROM lead([negatives, positives]) OVER downward
     UNION ALL
     SELECT DISTINCT model_name, NULL, 0, 0, n_negative, n_positive FROM counts
 )
@@ -132,8 +136,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 ROC_AUC_SQL = f"""
 WITH {GRADABLE},
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY model_name ORDER BY pred) + (count(*) OVER (PARTITION BY model_name, pred) - 1) / 2
-              AS mid_rank
+    SELECT *, rank() OVER (PARTITION BY model_name ORDER BY pred)
+              + (count(*) OVER (PARTITION BY model_name, pred) - 1) / 2 AS mid_rank
     FROM gradable
 )
 SELECT model_name, count(*) FILTER (outcome = 1) AS n_positive, count(*) FILTER (outcome = 0) AS n_negative,
@@ -207,7 +211,9 @@ def epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EPOCH_LOSS_SQL = """
-WITH pairs AS (SELECT *, unnest(outcomes) AS outcome, unnest(preds)::DOUBLE AS pred FROM (SELECT DISTINCT * FROM batch_scores)),
+WITH pairs AS (
+    SELECT *, unnest(outcomes) AS outcome, unnest(preds)::DOUBLE AS pred FROM (SELECT DISTINCT * FROM batch_scores)
+),
 batches AS (
     SELECT run_id, epoch_no, phase, batch_no, count(*) AS n, avg(pow(pred - outcome, 2)) AS batch_loss
     FROM pairs WHERE outcome IN (0, 1) AND pred BETWEEN 0 AND 1 GROUP BY ALL
@@ -242,13 +248,15 @@ logged AS (SELECT DISTINCT * FROM loss_history),
 marked AS (
     SELECT *, coalesce(isfinite(val_loss), false) AND NOT EXISTS (
                   FROM logged e
-                  WHERE e.run_id = l.run_id AND e.epoch_no < l.epoch_no AND isfinite(e.val_loss) AND e.val_loss <= l.val_loss
+                  WHERE e.run_id = l.run_id AND e.epoch_no < l.epoch_no
+                    AND isfinite(e.val_loss) AND e.val_loss <= l.val_loss
               ) AS is_best
     FROM logged l
 ),
 streaks AS (SELECT *, count(*) FILTER (is_best) OVER (PARTITION BY run_id ORDER BY epoch_no) AS streak FROM marked),
 waits AS (
-    SELECT *, (count(*) FILTER (NOT is_best) OVER (PARTITION BY run_id, streak ORDER BY epoch_no))::INT AS epochs_since_best
+    SELECT *, (count(*) FILTER (NOT is_best) OVER (PARTITION BY run_id, streak ORDER BY epoch_no))::INT
+              AS epochs_since_best
     FROM streaks
 ),
 replayed AS (

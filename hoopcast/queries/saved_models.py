@@ -48,11 +48,13 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_MODEL_SQL = f"""
 WITH {PLAYING_TEAMS}
 SELECT model_name,
-       if(metadata_json IS NULL, (SELECT max(team_id) + 1 FROM playing), (metadata_json ->> 'num_teams')::BIGINT) AS num_teams,
+       if(metadata_json IS NULL, (SELECT max(team_id) + 1 FROM playing), (metadata_json ->> 'num_teams')::BIGINT)
+           AS num_teams,
        coalesce((metadata_json ->> 'embedding_dim')::INT, 16) AS embedding_dim,
        metadata_json ->> 'model_type' AS model_type, coalesce(model_type <> model_name, false) AS type_mismatch,
        (SELECT count(*) FROM team_embeddings e WHERE e.model_name = m.model_name) AS n_embeddings,
-       (SELECT count(*) FROM playing WHERE team_id NOT IN (SELECT team_id FROM team_embeddings e WHERE e.model_name = m.model_name))
+       (SELECT count(*) FROM playing
+        WHERE team_id NOT IN (SELECT team_id FROM team_embeddings e WHERE e.model_name = m.model_name))
            AS n_unknown_teams
 FROM saved_models m"""
 
@@ -69,7 +71,9 @@ SELECT model_name, game_id, team1, team2, outcome, pred FROM predictions"""
 
 def score_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every historical example scored by the neural network."""
-    return _score_history(spark, data_dir, saved_models.read_models(spark, data_dir, [NEURAL_NETWORK])).drop("model_name")
+    return _score_history(
+        spark, data_dir, saved_models.read_models(spark, data_dir, [NEURAL_NETWORK])
+    ).drop("model_name")
 
 
 SCORE_NEURAL_NET_SQL = f"""
@@ -102,7 +106,9 @@ FROM predictions GROUP BY model_name, margin_mode"""
 
 def team_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which teams each model overrates or underrates, season by season."""
-    return audits.team_prediction_errors(read_table(spark, data_dir, "games"), saved_models.read_models(spark, data_dir))
+    return audits.team_prediction_errors(
+        read_table(spark, data_dir, "games"), saved_models.read_models(spark, data_dir)
+    )
 
 
 TEAM_PREDICTION_ERRORS_SQL = f"""
@@ -119,7 +125,8 @@ def matchup_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MATCHUP_SYMMETRY_SQL = f"""
 WITH {PLAYING_TEAMS}, {PAIRS},
-both_orders AS (SELECT * FROM pairs UNION ALL SELECT team2, team1, matchup_id, 0 FROM pairs), {predictions("both_orders")},
+both_orders AS (SELECT * FROM pairs UNION ALL SELECT team2, team1, matchup_id, 0 FROM pairs),
+{predictions("both_orders")},
 gaps AS (
     SELECT model_name, abs(sum(pred) - 1) AS gap, min(pred) > 0.5 OR max(pred) < 0.5 AS contradicts
     FROM predictions GROUP BY model_name, matchup_id
@@ -157,7 +164,7 @@ def similar_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SIMILAR_TEAMS_SQL = f"""
 WITH {PLAYING_TEAMS},
-vectors AS (SELECT model_name, team_id, embedding::DOUBLE[] AS vector FROM team_embeddings JOIN playing USING (team_id)),
+vectors AS (SELECT *, embedding::DOUBLE[] AS vector FROM team_embeddings JOIN playing USING (team_id)),
 distances AS (
     SELECT a.model_name, a.team_id, b.team_id AS neighbour_id, list_distance(a.vector, b.vector) AS distance
     FROM vectors a JOIN vectors b ON a.model_name = b.model_name AND a.team_id <> b.team_id

@@ -19,7 +19,9 @@ standardized AS (
     SELECT *, margin / (SELECT coalesce(nullif(sqrt(avg(margin * margin)), 0), 1) FROM mirrored WHERE trains) AS scaled
     FROM mirrored
 ),
-examples AS (SELECT *, if(trains, 'train', 'val') AS split_name, trunc(scaled)::BIGINT AS score_diff FROM standardized)"""
+examples AS (
+    SELECT *, if(trains, 'train', 'val') AS split_name, trunc(scaled)::BIGINT AS score_diff FROM standardized
+)"""
 
 APPEARANCES = """
 appearances AS (
@@ -39,7 +41,9 @@ pairs AS (
 )"""
 
 GRADABLE = """
-gradable AS (SELECT *, pow(pred - outcome, 2) AS error FROM scored_rows WHERE outcome IN (0, 1) AND pred BETWEEN 0 AND 1)"""
+gradable AS (
+    SELECT *, pow(pred - outcome, 2) AS error FROM scored_rows WHERE outcome IN (0, 1) AND pred BETWEEN 0 AND 1
+)"""
 
 
 def parsed_ids(table: str) -> str:

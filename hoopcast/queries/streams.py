@@ -102,7 +102,9 @@ def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of the saved logistic model as it learns from arriving games, with their Brier scores."""
     location = scratch_folder(spark, "model-updates")
     (model,) = read_models(spark, data_dir, [LOG_REG])
-    learning.keep_training(_replay(spark, data_dir, "games", ["game_id", *RESULT_COLUMNS]), model, location).awaitTermination()
+    learning.keep_training(
+        _replay(spark, data_dir, "games", ["game_id", *RESULT_COLUMNS]), model, location
+    ).awaitTermination()
     return learning.read_updates(spark, location, LOG_REG)
 
 

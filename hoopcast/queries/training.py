@@ -53,7 +53,10 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the logistic model's losses over four epochs, straight through and restarted after two."""
     games, state_dir = _games(spark, data_dir), scratch_folder(spark, "training-state")
     n_epochs, stop_after = 4, 2
-    first_runs = [standard_estimator(LOG_REG, maxIter=n_epochs), standard_estimator(LOG_REG, maxIter=stop_after, stateDir=state_dir)]
+    first_runs = [
+        standard_estimator(LOG_REG, maxIter=n_epochs),
+        standard_estimator(LOG_REG, maxIter=stop_after, stateDir=state_dir),
+    ]
     straight, _ = fit_on_seasons(games, first_runs).models
     (resumed,) = fit_on_seasons(games, [standard_estimator(LOG_REG, maxIter=n_epochs, stateDir=state_dir)]).models
     return small_table(
@@ -100,5 +103,7 @@ def _games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
-    trained = train_models(spark, _games(spark, data_dir), [standard_estimator(model_type)], scratch_folder(spark, "training"))
+    trained = train_models(
+        spark, _games(spark, data_dir), [standard_estimator(model_type)], scratch_folder(spark, "training")
+    )
     return trained.report["scored_examples"].select("game_id", *FEATURE_COLUMNS, "pred")

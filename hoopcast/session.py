@@ -64,7 +64,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """`write_table` for each named table, side by side, into `<folder>/<name>`."""
     spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)))
+    return dict(
+        zip(tables, map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables))
+    )
 
 
 def materialize(rows: DataFrame) -> DataFrame:

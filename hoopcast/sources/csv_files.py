@@ -63,13 +63,17 @@ class CsvFiles:
         for name in names or ():
             if name not in entries:
                 raise FileNotFoundError(f"There is no file {root.rstrip('/')}/{name}")
-        paths = [root] if names is None or set(names) == set(entries) else [f"{root}/{entries[name]}" for name in set(names)]
+        paths = [root] if names is None or set(names) == set(entries) else [
+            f"{root}/{entries[name]}" for name in set(names)
+        ]
         paths = [files.literal_path(path) for path in paths]
 
         if any(entry.startswith(_SPLIT_FILE) for entry in entries.values()):
             text = spark.read.schema("value string, file_name string").option("basePath", root).text(paths)
         else:
-            text = spark.read.text(paths).withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
+            text = spark.read.text(paths).withColumn(
+                "file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+            )
         text = text.selectExpr(
             "file_name", "_metadata.file_path AS path", "_metadata.file_block_start AS offset", "value AS line"
         ).where("line <> ''")
@@ -79,13 +83,15 @@ class CsvFiles:
         return cls(text.select("path", "line"), materialize(headers.withColumn("header", split_cells(F.col("line")))))
 
     def describe(self) -> DataFrame:
-        """Per file and column: its number from 1, name, inferred type, the file's `n_rows` and the column's `n_missing`.
+        """Per file and column: its number from 1, name and inferred type, the file's `n_rows` and its `n_missing`.
 
         A column is "long" if all its present cells are integers, "double" if they are all decimal numbers, and
         otherwise, or with none present, "string". Cells are missing if empty, `NA` or absent from a short line.
         """
         # The scan includes each header once, so each is added again with weight -1.
-        weighted = self.lines.withColumn("weight", F.lit(1)).unionByName(self.headers.selectExpr("path", "line", "-1 AS weight"))
+        weighted = self.lines.withColumn("weight", F.lit(1)).unionByName(
+            self.headers.selectExpr("path", "line", "-1 AS weight")
+        )
         widths = self.headers.selectExpr("path", "file_name", "size(header) AS width")
         cells = (
             weighted.join(widths, "path")
@@ -97,7 +103,10 @@ class CsvFiles:
         kind = F.when(is_missing(cell), 0).when(matches(cell, INTEGER), 1).when(matches(cell, DECIMAL), 2).otherwise(3)
         counts = cells.withColumn("kind", kind).groupBy("file_name", "column_no").agg(
             F.expr("sum(weight) AS n_rows"),
-            *(F.expr(f"sum(if(kind = {k}, weight, 0)) AS n_{name}") for k, name in enumerate(("missing", "long", "double", "other"))),
+            *(
+                F.expr(f"sum(if(kind = {k}, weight, 0)) AS n_{name}")
+                for k, name in enumerate(("missing", "long", "double", "other"))
+            ),
         )
         names = self.headers.selectExpr("file_name", "posexplode(header) AS (pos, column_name)")
         names = names.selectExpr("file_name", "pos + 1 AS column_no", "column_name").distinct()
@@ -131,4 +140,6 @@ def load_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
 def _entries(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder's visible entries, by the name of the file that each holds."""
     visible = (entry for entry in files.list_names(spark, root) if not files.is_hidden(entry))
-    return {unquote(entry.removeprefix(_SPLIT_FILE)) if entry.startswith(_SPLIT_FILE) else entry: entry for entry in visible}
+    return {
+        unquote(entry.removeprefix(_SPLIT_FILE)) if entry.startswith(_SPLIT_FILE) else entry: entry for entry in visible
+    }

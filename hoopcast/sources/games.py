@@ -71,7 +71,9 @@ def parse_games(csv: CsvFiles, spellings: Mapping[str, Sequence[str]] | None = N
 
     # Joined by line breaks, which no cell contains, the wanted cells are checked with one match.
     all_numbers = matches(F.concat_ws("\n", "wanted", F.lit("")), f"(?:(?:{INTEGER}|NA|)\n)++")
-    numbers = F.when(F.expr("size(cells) = width") & all_numbers, F.expr("transform(wanted, c -> try_cast(c AS bigint))"))
+    numbers = F.when(
+        F.expr("size(cells) = width") & all_numbers, F.expr("transform(wanted, c -> try_cast(c AS bigint))")
+    )
     parsed = (
         lines.where("line <> header_line")
         .withColumn("cells", split_cells(F.col("line")))

@@ -43,7 +43,9 @@ class RunningTotals:
         rows = increments
         if loads:
             rows = rows.unionByName(self.read().withColumns(dict.fromkeys(latest_only, F.lit(0))))
-        totals = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in self.keys))
+        totals = rows.groupBy(*self.keys).agg(
+            *(F.sum(name).alias(name) for name in rows.columns if name not in self.keys)
+        )
         with versions.replacing(self.spark, self.location) as folder:
             totals.write.parquet(folder)
             manifest = {"loads": [*loads, load_id], "schema": totals.schema.jsonValue()}
@@ -78,7 +80,9 @@ class GameTable:
         """
         manifest = _manifest(self.spark, self.location) or {"layers": [], "load_id": None}
         if load_id is not None and load_id == manifest["load_id"]:
-            return Changes(*(self._read_layers(manifest, part, last_only=True).drop("_layer") for part in Changes._fields))
+            return Changes(
+                *(self._read_layers(manifest, part, last_only=True).drop("_layer") for part in Changes._fields)
+            )
         if len(manifest["layers"]) >= self.max_layers:
             self.compact()
             manifest = _manifest(self.spark, self.location)
@@ -110,7 +114,9 @@ class GameTable:
         added = self._read_layers(manifest, "added")
         if len(manifest["layers"]) == 1:
             return added
-        return added.join(self._read_layers(manifest, "replaced"), ["game_id", "_layer"], "left_anti").select(added.columns)
+        return added.join(
+            self._read_layers(manifest, "replaced"), ["game_id", "_layer"], "left_anti"
+        ).select(added.columns)
 
 
 def _merge(stored: DataFrame, delivered: DataFrame) -> Changes:
@@ -123,7 +129,9 @@ def _merge(stored: DataFrame, delivered: DataFrame) -> Changes:
     # The remaining columns break any tie, so the outcome never depends on the order of loads.
     version = F.struct(*order, *(name for name in stored.columns if name not in ("game_id", "_layer", *order)))
     old, new = (
-        rows.join(contested, "game_id", "left_semi").select("game_id", version.alias(side), F.col("_layer").alias(f"{side}_layer"))
+        rows.join(contested, "game_id", "left_semi").select(
+            "game_id", version.alias(side), F.col("_layer").alias(f"{side}_layer")
+        )
         for side, rows in (("old", stored), ("new", delivered))
     )
     decided = materialize(

@@ -52,12 +52,18 @@ def models_from_tables(
 def write_model(model: WinProbabilityModel, folder: str) -> None:
     """Write a model into a new folder, with metadata that describes this very model."""
     spark = model.embeddings.sparkSession
-    model.embeddings.selectExpr("bigint(team_id)", "cast(embedding AS array<float>)").write.parquet(f"{folder}/embeddings")
+    model.embeddings.selectExpr(
+        "bigint(team_id)", "cast(embedding AS array<float>)"
+    ).write.parquet(f"{folder}/embeddings")
     num_teams = model.metadata.num_teams
     if num_teams is None:
         num_teams = model.embeddings.selectExpr("coalesce(max(team_id) + 1, 0)").first()[0]
-    files.write_json(spark, f"{folder}/weights.json", {name: tensor.tolist() for name, tensor in model.head._asdict().items()})
-    files.write_json(spark, f"{folder}/metadata.json", asdict(ModelMetadata(num_teams, model.head.embedding_dim, model.name)))
+    files.write_json(
+        spark, f"{folder}/weights.json", {name: tensor.tolist() for name, tensor in model.head._asdict().items()}
+    )
+    files.write_json(
+        spark, f"{folder}/metadata.json", asdict(ModelMetadata(num_teams, model.head.embedding_dim, model.name))
+    )
 
 
 def save_models(models: Sequence[WinProbabilityModel], root: str) -> None:

@@ -41,7 +41,7 @@ def keep_training(
     trigger: Trigger = AVAILABLE_NOW,
     **overrides: Any,
 ) -> StreamingQuery:
-    """Continue from the latest stored version with each batch; `load_model(spark, f"{location}/models", name)` reads it.
+    """Continue with each batch from the latest version, which `load_model` finds under `<location>/models`.
 
     A version records its batch, so a batch that is replayed after a stop is not learned twice. A batch without
     complete games makes no version.
@@ -59,14 +59,20 @@ def keep_training(
         if not n_examples:
             return
         n_seen, margin_squares = last.n_seen + n_examples, last.margin_squares + int(squares)
-        examples = mirrored.withColumn("score_diff", MarginScale.from_sums(n_seen, 0, margin_squares).score_diff(margin_mode))
+        examples = mirrored.withColumn(
+            "score_diff", MarginScale.from_sums(n_seen, 0, margin_squares).score_diff(margin_mode)
+        )
 
         before = load_model(spark, root, model.name) if folder else model
         after = WinProbabilityClassifier(model.name, before, **(UPDATE_BUDGET | overrides)).fit(examples)
-        briers = after.score(before.score(examples, "before"), "after").agg(brier_score("before"), brier_score("after")).first()
+        briers = after.score(before.score(examples, "before"), "after").agg(
+            brier_score("before"), brier_score("after")
+        ).first()
         with versions.replacing(spark, model_location(root, model.name)) as folder:
             write_model(after, folder)
-            files.write_json(spark, f"{folder}/{_RECORD}", _Update(batch_id, n_examples, *briers, n_seen, margin_squares)._asdict())
+            files.write_json(
+                spark, f"{folder}/{_RECORD}", _Update(batch_id, n_examples, *briers, n_seen, margin_squares)._asdict()
+            )
 
     return start(games.sparkSession, games.writeStream.foreachBatch(update), location, trigger)
 
@@ -77,10 +83,16 @@ def read_updates(spark: SparkSession, location: str, model_name: str) -> DataFra
     `brier_before` is the honest measure of progress, because the model had not seen those games yet.
     """
     folders = reversed(list(versions.complete_folders(spark, model_location(f"{location}/models", model_name))))
-    updates = [(versions.version_number(folder), _Update(**files.read_json(spark, f"{folder}/{_RECORD}"))) for folder in folders]
+    updates = [
+        (versions.version_number(folder), _Update(**files.read_json(spark, f"{folder}/{_RECORD}")))
+        for folder in folders
+    ]
     return small_table(
         spark,
-        [(model_name, version, u.batch_id, u.n_examples, u.n_seen, u.brier_before, u.brier_after) for version, u in updates],
+        [
+            (model_name, version, u.batch_id, u.n_examples, u.n_seen, u.brier_before, u.brier_after)
+            for version, u in updates
+        ],
         """model_name string, version int, batch_id bigint, n_examples bigint, n_examples_to_date bigint,
            brier_before double, brier_after double""",
     )

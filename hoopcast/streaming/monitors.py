@@ -1,4 +1,4 @@
-"""Small aggregates that Spark keeps as state. The stored table is replaced after each batch, so a replay is harmless."""
+"""Small aggregates that Spark keeps as state. Each batch replaces the stored table, so a replay is harmless."""
 
 from __future__ import annotations
 

@@ -18,7 +18,9 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 # For state with an entry per row: keep it on disk, and checkpoint only each batch's changes.
 LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -48,7 +50,11 @@ def replay_table(spark: SparkSession, path: str, schema: StructType | str, n_bat
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, location: str, trigger: Trigger, settings: Mapping[str, str] | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    location: str,
+    trigger: Trigger,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a job with its checkpoint under `location`. The query keeps `settings`; the session does not."""
     with session_settings(spark, settings or {}):

@@ -41,7 +41,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Saved models and nothing else."""
-    tables = {name: table if name == "saved_models" else table[:0] for name, table in sample_tables.odd_tables().items()}
+    tables = {
+        name: table if name == "saved_models" else table[:0] for name, table in sample_tables.odd_tables().items()
+    }
     return sample_tables.write(tables, tmp_path_factory.mktemp("empty"))
 
 

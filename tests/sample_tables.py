@@ -51,7 +51,9 @@ _TYPES = {
 def table(schema: str, rows: list) -> pa.Table:
     """A table from a schema in Spark's notation and rows that are tuples, or dicts of just the non-null values."""
     fields = pa.schema((name, _TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def write(tables: dict[str, pa.Table], folder: Path) -> str:
@@ -101,7 +103,9 @@ def odd_tables() -> dict[str, pa.Table]:
 def csv_files() -> dict[str, list[str]]:
     headers = [CSV_HEADERS[name] for name in DETAILED_COLUMNS]
     header, rest = ",".join(headers), ",".join(map(str, range(1, 29)))
-    first_cells = ("2020", "2020", " 7 ", '"8"', ' " 9" ', "NA", "", '""', "-3", "007", "x", "1.5", "+4", "9" * 19, '"1,2"')
+    first_cells = (
+        "2020", "2020", " 7 ", '"8"', ' " 9" ', "NA", "", '""', "-3", "007", "x", "1.5", "+4", "9" * 19, '"1,2"'
+    )
     notes = ("plain", '"a, ""b"", c"', '","', "Øst 東", '"' + 'long, ""note"" ' * 2000 + '"', "")
     return {
         "results.csv": [header, *(f"{cell},{rest}" for cell in first_cells), "", header, rest, f"1,{rest},2"],
@@ -131,7 +135,9 @@ def _games(rng: random.Random) -> list[dict]:
             "l_fta": 3,
             "loaded_at": instant(rng.randint(-5, 3)),
         }
-        return {name: rng.randint(15, 30) if name.endswith(("a", "a3")) else rng.randint(0, 15) for name in names} | usual | values
+        return {
+            name: rng.randint(15, 30) if name.endswith(("a", "a3")) else rng.randint(0, 15) for name in names
+        } | usual | values
 
     faults = [
         *({name: None} for name in DETAILED_COLUMNS),
@@ -146,7 +152,11 @@ def _games(rng: random.Random) -> list[dict]:
     ]
     rows = [game(k) for k in range(80)] + [game(100 + k, **fault) for k, fault in enumerate(faults)]
     corrections = [game(k, loaded_at=rows[k]["loaded_at"] + timedelta(hours=k % 3 * 4)) for k in range(1, 13)]
-    return rows + corrections + [rows[20] | {"w_score": None}, rows[21] | {"w_pf": None, "l_pf": 3}, rows[21] | {"w_pf": 3, "l_pf": None}]
+    return rows + corrections + [
+        rows[20] | {"w_score": None},
+        rows[21] | {"w_pf": None, "l_pf": 3},
+        rows[21] | {"w_pf": 3, "l_pf": None},
+    ]
 
 
 def _scored_rows(rng: random.Random) -> list[tuple]:
@@ -198,14 +208,20 @@ def _models(rng: random.Random) -> dict[str, pa.Table]:
     def weights(hidden: int) -> tuple:
         width = hidden or 33
         variances = [rng.uniform(0.5, 2) for _ in range(width)]
-        return normal(33 * hidden), normal(hidden), normal(width), normal(width), normal(width), variances, normal(width), 0.1
+        return *map(normal, (33 * hidden, hidden, width, width, width)), variances, normal(width), 0.1
 
     metadata = ('{"model_type": "log_reg", "embedding_dim": 8, "num_teams": 5000000000}', '{"num_teams": 3}', None)
     arrays = ("hidden_weight", "hidden_bias", "bn_weight", "bn_bias", "bn_mean", "bn_var", "out_weight")
     twin = normal(16)
     return {
         "saved_models": table(
-            ", ".join(["model_name string, metadata_json string", *(f"{name} array<float>" for name in arrays), "out_bias float"]),
+            ", ".join(
+                [
+                    "model_name string, metadata_json string",
+                    *(f"{name} array<float>" for name in arrays),
+                    "out_bias float",
+                ]
+            ),
             [(name, text, *weights(hidden)) for name, text, hidden in zip(MODEL_NAMES, metadata, (32, 0, 0))],
         ),
         "team_embeddings": table(

@@ -124,4 +124,6 @@ def test_bootstrap_interval_is_near_the_normal_one_and_repeatable(spark, any_dir
         assert 0 <= row.ci_low <= row.ci_high <= 1
         if row.n_rows >= 100:
             spread = own.std(ddof=0) / np.sqrt(len(own))
-            assert (row.ci_low, row.ci_high) == approx((row.brier - 1.96 * spread, row.brier + 1.96 * spread), abs=spread)
+            assert (row.ci_low, row.ci_high) == approx(
+                (row.brier - 1.96 * spread, row.brier + 1.96 * spread), abs=spread
+            )

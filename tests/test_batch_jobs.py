@@ -67,7 +67,9 @@ def test_headline_figures_of_the_saved_models(spark, any_dir):
     assert len(found) == 3
     for name, *figures in found:
         rows = scored[scored.model_name == name]
-        counts = [((rows.outcome == outcome) & ((rows.pred > 0.5) == call)).sum() for outcome in (0, 1) for call in (0, 1)]
+        counts = [
+            ((rows.outcome == outcome) & ((rows.pred > 0.5) == call)).sum() for outcome in (0, 1) for call in (0, 1)
+        ]
         precisions = [1, *(rows.outcome[rows.pred >= threshold].mean() for threshold in rows.pred.unique())]
         _, explained = brute_force.principal_components(np.stack(embeddings.embedding[embeddings.model_name == name]))
         scores = [brute_force.brier(rows), brute_force.roc_auc(rows), np.mean(precisions), explained]

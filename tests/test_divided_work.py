@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hoopcast.operators import curves
+from hoopcast.operators import curves, vectors
 from hoopcast.operators.distributions import histogram
 from hoopcast.operators.embeddings import nearest_teams
 from hoopcast.operators.matchups import all_matchups
@@ -14,7 +14,6 @@ from hoopcast.operators.ordering import SLICE, with_position, with_slices
 from hoopcast.operators.repeats import number_copies
 from hoopcast.operators.teams import distinct_teams
 from hoopcast.operators.training_logs import best_epochs
-from hoopcast.operators.vectors import sum_over_partitions
 from hoopcast.queries import metrics
 from hoopcast.queries.saved_models import SIMILAR_TEAMS_SQL
 from hoopcast.session import small_table
@@ -72,12 +71,13 @@ def test_copies_are_numbered_across_chunks(spark, n_copies):
     assert sorted(number_copies(rows, copies_per_chunk=10).collect()) == expected
 
 
-def test_vectors_are_added_in_a_tree_when_they_are_many(spark):
+def test_vectors_are_added_in_a_tree_when_they_are_many(spark, monkeypatch):
     def count_and_sum(batches):
         values = [value for batch in batches for value in batch["id"].to_pylist()]
         return np.array([len(values), sum(values)], float)
 
-    total = sum_over_partitions(spark.range(0, 100, 1, 11), count_and_sum, n_partitions=11, size=2, max_bytes=48)
+    monkeypatch.setattr(vectors, "MAX_BYTES_ADDED", 48)
+    total = vectors.sum_over_partitions(spark.range(0, 100, 1, 11), count_and_sum, n_partitions=11, size=2)
     assert total.tolist() == [100, 4950]
 
 

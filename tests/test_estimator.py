@@ -1,5 +1,7 @@
 """Distributed fitting: what it guarantees about data, seeds and restarts."""
 
+import contextlib
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -8,14 +10,14 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from hoopcast.functions.probabilities import brier_score
-from hoopcast.models import replicas
+from hoopcast.models import averaging, dealing
 from hoopcast.models.estimator import WinProbabilityClassifier, fit_together
 from hoopcast.models.network import EXAMPLE
 from hoopcast.models.schedule import best_epoch
 from hoopcast.operators.examples import FEATURE_COLUMNS
 from hoopcast.operators.season_split import SeasonSplit
 from hoopcast.session import session_settings
-from hoopcast.sources.saved_models import read_models
+from hoopcast.sources.saved_models import load_model, read_models, save_models
 from tests.sample_tables import TEAMS
 
 
@@ -24,8 +26,17 @@ def examples(odd_games):
     return SeasonSplit.fit(odd_games).examples(odd_games).withColumn("validates", F.expr("split_name = 'val'"))
 
 
+@pytest.fixture(params=["broadcast", "joined"])
+def any_table_size(request, monkeypatch):
+    """Runs a test also as if the embedding table were too large to broadcast."""
+    if request.param == "joined":
+        monkeypatch.setattr("hoopcast.models.estimator.MAX_EMBEDDING_VALUES", 8 * 16)
+
+
 def estimator(model_type="neural_network", **params):
-    return WinProbabilityClassifier(model_type, **{"maxIter": 3, "stepSize": 0.01, "validationIndicatorCol": "validates"} | params)
+    return WinProbabilityClassifier(
+        model_type, **{"maxIter": 3, "stepSize": 0.01, "validationIndicatorCol": "validates"} | params
+    )
 
 
 def weights_of(model):
@@ -36,7 +47,7 @@ def validation_brier(model, examples):
     return model.transform(examples.where("validates")).agg(brier_score()).first()[0]
 
 
-def test_model_depends_on_the_seed_and_not_on_order_or_partitioning(spark, examples):
+def test_model_depends_on_the_seed_and_not_on_order_or_partitioning(spark, examples, any_table_size):
     first, other_seed = fit_together([estimator(numReplicas=3), estimator(numReplicas=3, seed=5)], examples)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
         reordered = estimator(numReplicas=3).fit(examples.orderBy(F.desc("margin")).repartition(5))
@@ -44,27 +55,48 @@ def test_model_depends_on_the_seed_and_not_on_order_or_partitioning(spark, examp
 
 
 @pytest.mark.parametrize("model_type", ["neural_network", "log_reg"])
-def test_best_epoch_is_kept_and_scores_in_spark_as_it_did_in_training(examples, model_type):
+def test_best_epoch_is_kept_and_scores_in_spark_as_it_did_in_training(examples, model_type, any_table_size):
     # Validation contradicts training, so its loss must rise and the last epoch cannot be the best.
     examples = examples.withColumn("outcome", F.expr("int(validates)"))
     restless = {"maxIter": 6, "stepSize": 0.3}
-    best, last = fit_together([estimator(model_type, **restless), estimator(model_type, restoreBest=False, **restless)], examples)
+    best, last = fit_together(
+        [estimator(model_type, **restless), estimator(model_type, restoreBest=False, **restless)], examples
+    )
     assert best_epoch(best.history) != best.history[-1]
     assert validation_brier(best, examples) == approx(min(epoch.val_loss for epoch in best.history), rel=1e-12)
     assert validation_brier(last, examples) == approx(last.history[-1].val_loss, rel=1e-12)
     assert {epoch.n_examples for epoch in best.history} == {examples.where("NOT validates").count()}
 
 
-def test_teams_that_only_validate_get_no_embedding(examples):
+def test_model_is_the_same_when_lost_partitions_are_recomputed(examples, monkeypatch):
+    with_cache = estimator(numReplicas=3).fit(examples)
+    monkeypatch.setattr(averaging, "cached", contextlib.nullcontext)
+    assert weights_of(estimator(numReplicas=3).fit(examples)) == weights_of(with_cache)
+
+
+def test_planted_strengths_are_recovered_when_embeddings_are_joined(spark, monkeypatch):
+    monkeypatch.setattr("hoopcast.models.estimator.MAX_EMBEDDING_VALUES", 8 * 16)
+    league = spark.range(12_000).selectExpr(
+        "pmod(xxhash64(id, 1), 40) AS team1",
+        "pmod(xxhash64(id, 2), 40) AS team2",
+        "0 AS score_diff",
+        "int(team1 - team2 > pmod(xxhash64(id, 3), 20) - 10) AS outcome",
+        "id % 10 = 0 AS validates",
+    )
+    assert validation_brier(estimator("log_reg", maxIter=4, stepSize=0.03, numReplicas=4).fit(league), league) < 0.1
+
+
+def test_teams_that_only_validate_get_no_embedding(spark, examples, tmp_path, any_table_size):
     (model,) = Pipeline(stages=[estimator(maxIter=1)]).fit(examples).stages
     assert sorted(row.team_id for row in model.embeddings.collect()) == sorted(TEAMS)
-    assert model.metadata.num_teams == max(TEAMS) + 1
+    save_models([model], str(tmp_path))
+    assert load_model(spark, str(tmp_path), model.name).metadata.num_teams == max(TEAMS) + 1
     with pytest.raises(PySparkException, match="No embedding for team"):
         model.score(examples, strict=True).collect()
 
 
 def test_a_flood_of_one_example_is_spread_over_blocks_and_batches(spark, monkeypatch):
-    monkeypatch.setattr(replicas, "ROWS_PER_BLOCK", 2_000)
+    monkeypatch.setattr(dealing, "ROWS_PER_BLOCK", 2_000)
     flooded = spark.range(300_000).selectExpr(
         "if(id % 3 = 0, 1, id % 97) AS team1",
         "if(id % 3 = 0, 2, id % 89) AS team2",
@@ -72,19 +104,19 @@ def test_a_flood_of_one_example_is_spread_over_blocks_and_batches(spark, monkeyp
         "1 AS outcome",
         "false AS validates",
     )
-    with replicas.deal_examples(flooded, max_teams=100, n_replicas=4) as dealt:
-        blocks = [np.frombuffer(row.examples, EXAMPLE)["copies"] for row in dealt.blocks.collect()]
-        partitions = dealt.blocks.groupBy(F.spark_partition_id()).count().collect()
+    with averaging.replicate(flooded, max_teams_per_task=100, n_replicas=4) as replicas:
+        blocks = [np.frombuffer(block.rows, EXAMPLE)["copies"] for block in replicas.resident.collect()]
+        partitions = replicas.resident.groupBy(F.spark_partition_id()).count().collect()
     sizes = [block.sum() for block in blocks]
     assert sum(sizes) == 300_000 and max(sizes) < 1.2 * min(sizes)
     assert [row["count"] for row in partitions] == [len(blocks) // 4] * 4 and len(blocks) > 4
-    assert max(block.max() for block in blocks) <= dealt.min_batch_size / 64
+    assert max(block.max() for block in blocks) <= replicas.dealt.min_batch_size / 64
 
 
-def test_resumed_run_ignores_a_torn_state_and_ends_like_an_unbroken_one(examples, tmp_path):
+def test_resumed_run_ignores_a_torn_state_and_ends_like_an_unbroken_one(examples, tmp_path, any_table_size):
     unbroken, _ = fit_together([estimator(maxIter=4), estimator(maxIter=2, stateDir=str(tmp_path))], examples)
     (tmp_path / "v000003").mkdir()
-    (tmp_path / "v000003" / "arrays.npz").write_bytes(b"PK")  # Made up: the start of a write that never finished.
+    (tmp_path / "v000003" / "last.npz").write_bytes(b"PK")  # Made up: the start of a write that never finished.
 
     resumed = estimator(maxIter=4, stateDir=str(tmp_path)).fit(examples)
     assert (weights_of(resumed), resumed.history) == (weights_of(unbroken), unbroken.history)
@@ -93,7 +125,7 @@ def test_resumed_run_ignores_a_torn_state_and_ends_like_an_unbroken_one(examples
         estimator(dropout=0.1, stateDir=str(tmp_path)).fit(examples)
 
 
-def test_warm_start_keeps_the_old_model_if_no_epoch_beats_it(spark, odd_dir, examples):
+def test_warm_start_keeps_the_old_model_if_no_epoch_beats_it(spark, odd_dir, examples, any_table_size):
     (old,) = read_models(spark, odd_dir, ["log_reg"])
     contrary = examples.withColumn("outcome", F.expr("int(validates)"))
     updated = estimator("log_reg", initial_model=old, stepSize=0.5).fit(contrary)

@@ -21,7 +21,9 @@ def assert_strengths_are_the_minimum(games):
     teams = np.unique(played)
     won, lost = (played[side].to_numpy()[:, None] == teams for side in played.columns)
     strengths = brute_force.ridge_logistic(won * 1.0 - lost, np.ones(len(played)), np.zeros(len(teams)))
-    assert brute_force.rows_of(found, ["team_id", "n_games", "wins"]) == list(zip(teams, (won | lost).sum(0), won.sum(0)))
+    assert brute_force.rows_of(found, ["team_id", "n_games", "wins"]) == list(
+        zip(teams, (won | lost).sum(0), won.sum(0))
+    )
     assert found.rating.to_numpy() == approx(np.exp(strengths), rel=2e-7)
 
 
@@ -29,6 +31,11 @@ def test_team_strengths(spark, any_dir):
     assert_strengths_are_the_minimum(read_table(spark, any_dir, "games"))
 
 
+def test_team_strengths_when_they_are_too_many_to_broadcast(odd_games, monkeypatch):
+    monkeypatch.setattr("hoopcast.models.strengths.MAX_BROADCAST_TEAMS", 3)
+    assert_strengths_are_the_minimum(odd_games)
+
+
 def test_team_strengths_with_an_unbeaten_team_a_chain_and_separate_leagues(spark):
     results = [(1, 2)] * 900 + [(k, k + 1) for k in range(2, 12) for _ in range(20)] + [(50, 51)] * 70 + [(51, 50)] * 30
     assert_strengths_are_the_minimum(small_table(spark, results, "w_team_id long, l_team_id long"))
@@ -76,6 +83,8 @@ def test_correlations_merge_across_partitions_far_from_zero(spark):
     assert np.isnan(found["b", "c"]) and not np.isnan(found["a", "c"])
 
 
-@pytest.mark.parametrize("query", [training.fit_team_strengths, metrics.recalibrate_predictions, saved_models.embedding_pca])
+@pytest.mark.parametrize(
+    "query", [training.fit_team_strengths, metrics.recalibrate_predictions, saved_models.embedding_pca]
+)
 def test_no_rows_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

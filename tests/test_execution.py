@@ -65,7 +65,9 @@ def test_scratch_space_is_the_sessions_checkpoint_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "rows").startswith("hdfs:///shared/hoopcast/rows-")
+    assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "rows").startswith(
+        "hdfs:///shared/hoopcast/rows-"
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "rows")
 

@@ -7,7 +7,11 @@ from pytest import approx
 from hoopcast.models.network import EXAMPLE, Network, adamw_step
 from hoopcast.models.schedule import Epoch, Schedule, best_epoch, is_new_best
 
-NETWORKS = [Network(5, 3, hidden_units, dropout=0.4) for hidden_units in (0, 4)]
+NETWORKS = [Network(3, hidden_units, dropout=0.4) for hidden_units in (0, 4)]
+
+
+def random_weights(rng, network, n_teams=5):
+    return rng.uniform(-1, 1, len(network.initial_head(0)) + n_teams * network.embedding_dim)
 
 
 def random_batch(rng, n=12):
@@ -34,7 +38,7 @@ def run_schedule(schedule, losses):
 @pytest.mark.parametrize("network", NETWORKS)
 def test_training_loss_and_running_statistics_follow_the_layers_one_by_one(network):
     rng = np.random.default_rng(0)
-    weights, batch = rng.uniform(-1, 1, network.size), random_batch(rng)
+    weights, batch = random_weights(rng, network), random_batch(rng)
     gate = network.dropout_gates(rng, len(batch))(len(batch))
     loss, _, moved = step(network, weights, batch, gate)
 
@@ -54,17 +58,17 @@ def test_training_loss_and_running_statistics_follow_the_layers_one_by_one(netwo
 @pytest.mark.parametrize("network", NETWORKS)
 def test_gradient_matches_finite_differences(network):
     rng = np.random.default_rng(1)
-    weights, batch = rng.uniform(-1, 1, network.size), random_batch(rng)
+    weights, batch = random_weights(rng, network), random_batch(rng)
     gate = network.dropout_gates(rng, len(batch))(len(batch))
     slopes = [
         (step(network, weights + nudge, batch, gate)[0] - step(network, weights - nudge, batch, gate)[0]) / 2e-6
-        for nudge in 1e-6 * np.eye(network.size)
+        for nudge in 1e-6 * np.eye(len(weights))
     ]
     assert step(network, weights, batch, gate)[1] == approx(slopes, abs=1e-8)
 
 
 def test_dropout_drops_its_share_and_keeps_the_mean():
-    next_gate = Network(5, 16, 32, dropout=0.7).dropout_gates(np.random.default_rng(2), 1000)
+    next_gate = Network(16, 32, dropout=0.7).dropout_gates(np.random.default_rng(2), 1000)
     gate = next_gate(1000)
     assert ((gate == 0).mean(), gate.mean()) == approx((0.7, 1), abs=0.02)
     assert not np.array_equal(gate, next_gate(1000))

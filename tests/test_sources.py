@@ -37,7 +37,9 @@ def test_plain_files_are_read_across_blocks_with_bad_lines_and_files_set_aside(s
         games, bad_lines, rejected = ingest_result_files(spark, str(downloads), str(tmp_path / "out"))
 
     assert_same_rows(games.toArrow(), run_sql(odd_dir, READ_GAMES_SQL))
-    assert sorted(bad_lines.collect()) == sorted(("results.csv", line) for line in csv_files()["results.csv"][11:] if line)
+    assert sorted(bad_lines.collect()) == sorted(
+        ("results.csv", line) for line in csv_files()["results.csv"][11:] if line
+    )
     missing = dict(rejected.collect())
     assert set(missing) == {"lower_case.csv", "007"} and missing["lower_case.csv"] == ["Season"]
 
@@ -90,7 +92,11 @@ def test_saving_again_replaces_one_model_and_leaves_the_others(spark, odd_dir, t
     assert sorted(load_model(spark, root, neural.name).embeddings.collect()) == sorted(neural.embeddings.collect())
     assert load_model(spark, root, neural.name).metadata == ModelMetadata(5_000_000_000, 16, "neural_network")
     metadata_file = Path(versions.current(spark, model_location(root, binary.name))) / "metadata.json"
-    assert json.loads(metadata_file.read_text()) == {"num_teams": 2**53 + 2, "embedding_dim": 16, "model_type": binary.name}
+    assert json.loads(metadata_file.read_text()) == {
+        "num_teams": 2**53 + 2,
+        "embedding_dim": 16,
+        "model_type": binary.name,
+    }
     metadata_file.unlink()
     assert load_model(spark, root, binary.name).metadata == ModelMetadata(None, 16, None)
 

@@ -42,7 +42,9 @@ def test_games_do_not_depend_on_how_loads_are_cut_ordered_or_compacted(spark, od
     assert_same_rows(piecewise.read().select(expected.column_names).toArrow(), expected)
 
 
-def test_repeated_load_changes_nothing_and_a_stopped_one_leaves_the_table_usable(spark, odd_games, tmp_path, monkeypatch):
+def test_repeated_load_changes_nothing_and_a_stopped_one_leaves_the_table_usable(
+    spark, odd_games, tmp_path, monkeypatch
+):
     table, (first, second) = GameTable(spark, str(tmp_path)), loads_of(odd_games, 2)
     n_added = table.upsert(first, "first").added.count()
     before = table.read().toArrow()

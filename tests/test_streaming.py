@@ -20,7 +20,8 @@ def interrupted(spark, odd_dir, tmp_path):
     """Run a job on half of a table, make it forget that it finished that batch, and restart it on the rest."""
 
     def run(job, table):
-        rows, arrivals, location = pq.read_table(table_path(odd_dir, table)), tmp_path / "arrivals", str(tmp_path / "job")
+        rows = pq.read_table(table_path(odd_dir, table))
+        arrivals, location = tmp_path / "arrivals", str(tmp_path / "job")
         arrivals.mkdir()
 
         def deliver(name, part):
@@ -63,7 +64,9 @@ def test_requests_are_answered_or_quarantined_once(spark, odd_dir, interrupted):
 def test_entries_are_graded_on_each_game_once(spark, odd_dir, interrupted):
     entries = read_table(spark, odd_dir, "submission_rows")
     location = interrupted(lambda games, at: totals.track_entry_scores(games, entries, at), "games")
-    assert_same_rows(totals.read_entry_scores(spark, location).toArrow(), run_sql(odd_dir, streams.STREAM_GRADE_SUBMISSIONS_SQL))
+    assert_same_rows(
+        totals.read_entry_scores(spark, location).toArrow(), run_sql(odd_dir, streams.STREAM_GRADE_SUBMISSIONS_SQL)
+    )
 
 
 def test_model_learns_each_batch_once_and_gains_its_teams(spark, odd_dir, interrupted):

@@ -29,7 +29,9 @@ def baseline(examples):
     return win_share_brier(examples, examples.season.max())
 
 
-@pytest.mark.parametrize("query", [training.train_neural_net, training.train_logistic, training.train_binary_classifier])
+@pytest.mark.parametrize(
+    "query", [training.train_neural_net, training.train_logistic, training.train_binary_classifier]
+)
 def test_model_beats_the_baseline(spark, data_dir, validation, baseline, query):
     scored = query(spark, data_dir).toPandas()
     assert rows_of(scored, [*EXAMPLE, "score_diff"]) == rows_of(validation, [*EXAMPLE, "score_diff"])
@@ -86,7 +88,9 @@ def test_backtest_predicts_each_of_the_last_seasons(spark, data_dir, examples):
 
 def test_warm_start_improves_on_the_saved_model(spark, data_dir, validation, baseline):
     scored = training.warm_start_model(spark, data_dir).toPandas()
-    leak_report = run_sql(data_dir, saved_models.MARGIN_LEAK_REPORT_SQL).to_pandas().set_index(["model_name", "margin_mode"])
+    leak_report = run_sql(data_dir, saved_models.MARGIN_LEAK_REPORT_SQL).to_pandas().set_index(
+        ["model_name", "margin_mode"]
+    )
     assert rows_of(scored, EXAMPLE) == rows_of(validation, EXAMPLE)
     assert brier(scored, "start_pred") == approx(leak_report.brier["log_reg", "truncated"])
     assert brier(scored) <= min(brier(scored, "start_pred"), baseline)
@@ -97,7 +101,9 @@ def test_exported_embeddings_cover_the_training_teams(spark, odd_dir):
     assert exported.model_name.nunique() == 3 and set(exported.team_name) == {" Nine ", None}
     for _, teams in exported.groupby("model_name"):
         assert sorted(teams.team_id) == sorted(sample_tables.TEAMS)
-        assert teams[["pc1", "pc2"]].to_numpy() == approx(brute_force.principal_components(np.stack(teams.embedding))[0])
+        assert teams[["pc1", "pc2"]].to_numpy() == approx(
+            brute_force.principal_components(np.stack(teams.embedding))[0]
+        )
 
 
 def test_one_season_cannot_train_and_has_nothing_to_backtest(spark, odd_games, tmp_path):

@@ -25,7 +25,9 @@ def six_games(spark):
         (5, 2024, 1102, 1101, 72, 71),
         (6, 2024, 1101, 1105, 88, 58),
     ]
-    return small_table(spark, rows, "game_id long, season long, w_team_id long, l_team_id long, w_score long, l_score long")
+    return small_table(
+        spark, rows, "game_id long, season long, w_team_id long, l_team_id long, w_score long, l_score long"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +71,11 @@ def test_team_seen_only_in_validation_is_outside_the_id_space(six_games):
 
 def test_matchup_ids_order_teams_as_numbers(spark):
     pairs = all_matchups(small_table(spark, [(10,), (9,), (100,)], "team_id long"))
-    assert sorted(row[0] for row in pairs.select(matchup_id(2025)).collect()) == ["2025_10_100", "2025_9_10", "2025_9_100"]
+    assert sorted(row[0] for row in pairs.select(matchup_id(2025)).collect()) == [
+        "2025_10_100",
+        "2025_9_10",
+        "2025_9_100",
+    ]
 
 
 def test_exactly_one_half_is_a_win_for_accuracy_and_a_loss_in_the_confusion_matrix(ten_rows):
@@ -99,7 +105,9 @@ def test_density(ten_rows):
 
 def test_a_tie_is_no_best_and_epochs_after_the_stop_are_ignored(spark):
     losses = [0.30, 0.25, 0.25, 0.26, 0.27, 0.28, 0.29, 0.30, 0.31, 0.20]
-    history = small_table(spark, [(1, *epoch) for epoch in enumerate(losses, 1)], "run_id long, epoch_no int, val_loss double")
+    history = small_table(
+        spark, [(1, *epoch) for epoch in enumerate(losses, 1)], "run_id long, epoch_no int, val_loss double"
+    )
     epochs = training_logs.best_epochs(history).orderBy("epoch_no").collect()
     assert [epoch.epoch_no for epoch in epochs if epoch.is_best] == [1, 2]
     assert (epochs[-1].epoch_no, epochs[-1].is_stop) == (9, True)
