@@ -42,9 +42,11 @@ def model_inventory(saved_models: DataFrame, embeddings: DataFrame, teams: DataF
     )
 
 
-def margin_leak_report(games: DataFrame, models: Sequence[WinProbabilityModel]) -> DataFrame:
+def margin_leak_report(
+    games: DataFrame, models: Sequence[WinProbabilityModel], split: SeasonSplit | None = None
+) -> DataFrame:
     """Validation Brier score and accuracy per model and `margin_mode`. The lead over "none" is the leak."""
-    split = SeasonSplit.fit(games)
+    split = split or SeasonSplit.fit(games)
     forms = split.validation_examples(games).withColumns({mode: split.scale.score_diff(mode) for mode in MARGIN_MODES})
     examples = forms.unpivot(["team1", "team2", "outcome"], list(MARGIN_MODES), "margin_mode", "score_diff")
     figures = {model.name: {"brier": brier_score(model.name), "accuracy": accuracy(model.name)} for model in models}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "max_a", "min_b", "max_b")
-_ROWS_PER_SUMMARY = 250_000
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -23,10 +22,10 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     schema = "feature_a string, feature_b string, " + ", ".join(f"{name} double" for name in _MOMENTS)
     summaries = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns)).mapInArrow(
-        partial(_summarize_partition, list(columns)), schema
+        partial(_summarize, list(columns)), schema
     )
     # A summary of no rows names every pair, so that an empty input still gives the whole matrix.
-    summaries = summaries.union(rows.sparkSession.createDataFrame(pa.table(_summarize(columns, []))))
+    summaries = summaries.union(rows.sparkSession.createDataFrame(pa.Table.from_batches(_summarize(columns, []))))
 
     pair = Window.partitionBy("feature_a", "feature_b")
     shifts = {
@@ -49,39 +48,33 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _summarize_partition(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, n_pending = [], 0
+def _summarize(columns: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's centred moments per pair. Entry [a, b] of a matrix describes a on the rows where b is known."""
+    n, sums, squares, products = np.zeros((4, len(columns), len(columns)))
+    low, high = np.full_like(n, np.inf), np.full_like(n, -np.inf)
+    origin = np.zeros((len(columns), 1))
     for batch in batches:
-        pending.append(np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
-        n_pending += len(batch)
-        if n_pending >= _ROWS_PER_SUMMARY:
-            yield _summarize(columns, pending)
-            pending, n_pending = [], 0
-    if pending:
-        yield _summarize(columns, pending)
+        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        known = ~np.isnan(values)
+        low = np.fmin(low, _pairwise_extreme(np.fmin, values, known, np.inf))
+        high = np.fmax(high, _pairwise_extreme(np.fmax, values, known, -np.inf))
+        # Summing distances from a typical early value keeps the precision of columns that lie far from zero.
+        for column in np.flatnonzero((n.diagonal() == 0) & known.any(axis=1)):
+            origin[column] = np.nanmedian(values[column])
+        mask, offsets = known.astype(np.float64), np.where(known, values - origin, 0)
+        n += mask @ mask.T
+        sums += offsets @ mask.T
+        products += offsets @ offsets.T
+        squares += (offsets * offsets) @ mask.T
 
-
-def _summarize(columns: Sequence[str], parts: list[np.ndarray]) -> pa.RecordBatch:
-    """Centred moments per pair, from parts that hold one row per column and NaN for null.
-
-    Entry [a, b] of a matrix describes column a on the rows where b is known.
-    """
-    values = np.concatenate(parts, axis=1) if parts else np.empty((len(columns), 0))
-    known = ~np.isnan(values)
-    mask = known.astype(np.float64)
-    n = mask @ mask.T
-    centre = np.nansum(values, axis=1) / np.maximum(n.diagonal(), 1)
-    centred = np.where(known, values - centre[:, None], 0)
-    sums = centred @ mask.T
-    mean = centre[:, None] + sums / np.maximum(n, 1)
-    products = centred @ centred.T - sums * sums.T / np.maximum(n, 1)
-    squares = (centred * centred) @ mask.T - sums * sums / np.maximum(n, 1)
     np.fill_diagonal(squares, products.diagonal())
-    low = _pairwise_extreme(np.fmin, values, known, np.inf)
-    high = _pairwise_extreme(np.fmax, values, known, -np.inf)
+    divisor = np.maximum(n, 1)
+    mean = origin + sums / divisor
+    squares -= sums * sums / divisor
+    products -= sums * sums.T / divisor
     moments = (n, mean, mean.T, squares, squares.T, products, low, high, low.T, high.T)
     names = {"feature_a": np.repeat(columns, len(columns)), "feature_b": np.tile(columns, len(columns))}
-    return pa.record_batch(names | {name: matrix.ravel() for name, matrix in zip(_MOMENTS, moments)})
+    yield pa.record_batch(names | {name: matrix.ravel() for name, matrix in zip(_MOMENTS, moments)})
 
 
 def _pairwise_extreme(extreme: np.ufunc, values: np.ndarray, known: np.ndarray, start: float) -> np.ndarray:

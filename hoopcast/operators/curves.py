@@ -36,9 +36,8 @@ def roc_curve(levels: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     An inner point is left out if the curve takes the same step into it and out of it. A rate is null for a group that
     lacks its outcome.
     """
-    stepped = levels.selectExpr("*", "struct(negatives, positives) AS step")
-    stepped = with_next(stepped, by, -F.col("threshold"), "next_step", F.col("step"))
-    stepped = stepped.withColumn("bends", F.expr("NOT (step <=> next_step)")).drop("step", "next_step")
+    stepped = with_next(levels, by, -F.col("threshold"), ["negatives", "positives"])
+    stepped = stepped.withColumn("bends", F.expr("NOT (negatives <=> next_negatives AND positives <=> next_positives)"))
     counts = _cumulate(
         stepped,
         by,

@@ -88,15 +88,21 @@ def with_preceding(
     return result.withColumns(combined).drop(*(f"_carried_{name}" for name in aggregates))
 
 
-def with_next(rows: DataFrame, by: Sequence[str], position: Column, name: str, value: Column) -> DataFrame:
-    """Add the non-null `value` of the group's next row by ascending, unique `position`; null on its last row."""
+def with_next(rows: DataFrame, by: Sequence[str], position: Column, columns: Sequence[str]) -> DataFrame:
+    """Add `next_<column>` for non-null columns: the value in the group's next row by ascending, unique `position`."""
     keys = _slice_keys(rows, by)
-    result = rows.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(position)))
+    in_slice = Window.partitionBy(*keys).orderBy(position)
+    result = rows.withColumns({f"next_{name}": F.lead(name).over(in_slice) for name in columns})
     if SLICE not in keys:
         return result
-    openers = rows.groupBy(*keys).agg(F.min_by(value, position).alias("_opener"))
-    following = openers.withColumn("_opener", F.lead("_opener").over(Window.partitionBy(*by).orderBy(SLICE)))
-    return result.join(following, keys, "left").withColumn(name, F.coalesce(name, "_opener")).drop("_opener")
+    slices = Window.partitionBy(*by).orderBy(SLICE)
+    openers = rows.groupBy(*keys).agg(*(F.min_by(name, position).alias(name) for name in columns))
+    following = openers.select(*keys, *(F.lead(name).over(slices).alias(f"_carried_{name}") for name in columns))
+    return (
+        result.join(following, keys, "left")
+        .withColumns({f"next_{name}": F.coalesce(f"next_{name}", f"_carried_{name}") for name in columns})
+        .select(result.columns)
+    )
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

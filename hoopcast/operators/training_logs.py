@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopcast.functions.probabilities import is_gradable, squared_error
 from hoopcast.operators.ordering import ROWS_PER_SLICE, SLICE, with_preceding
 
 STOP_PATIENCE = 7
@@ -18,23 +19,21 @@ def epoch_loss(batch_scores: DataFrame) -> DataFrame:
     a full one. `pooled_loss` weighs every example alike. A batch that was logged twice counts once.
     """
     epoch = ["run_id", "epoch_no", "phase"]
-    errors = """filter(zip_with(outcomes, preds, (y, p) -> if(y IN (0, 1) AND p >= 0 AND p <= 1, double(p) - y, NULL)),
-                       error -> error IS NOT NULL)"""
-    # Arrays shrink to two numbers before anything is shuffled.
+    pairs = batch_scores.selectExpr("*", "posexplode(outcomes) AS (pos, outcome)").withColumn(
+        "pred", F.expr("double(preds[pos])")
+    )
+    # Each copy of a batch has one pair at position 0, which undoes repeats without shuffling the arrays.
     batches = (
-        batch_scores.selectExpr(*epoch, "batch_no", f"{errors} AS errors")
+        pairs.withColumn("error", F.when(is_gradable(), squared_error()))
         .groupBy(*epoch, "batch_no")
-        .agg(
-            F.expr("max(size(errors)) AS n"),
-            F.expr("max(aggregate(errors, 0D, (total, error) -> total + error * error)) AS squares"),
-        )
+        .agg(F.expr("count(error) DIV count_if(pos = 0) AS n"), F.expr("avg(error) AS batch_loss"))
         .where("n > 0")
     )
     return batches.groupBy(*epoch).agg(
         F.expr("count(*) AS n_batches"),
         F.expr("sum(n) AS n_examples"),
-        F.expr("avg(squares / n) AS loss"),
-        F.expr("sum(squares) / sum(n) AS pooled_loss"),
+        F.expr("avg(batch_loss) AS loss"),
+        F.expr("sum(n * batch_loss) / sum(n) AS pooled_loss"),
     )
 
 

@@ -34,11 +34,6 @@ def with_broken_rules(games: DataFrame) -> DataFrame:
 
 
 def count_broken_rules(checked: DataFrame) -> DataFrame:
-    """The `n_rows` that break each rule, and under "clean" those that break none."""
-    combinations = checked.groupBy("broken_rules").count()
-    conditions = {rule: f"array_contains(broken_rules, '{rule}')" for rule in RULES}
-    conditions["clean"] = "size(broken_rules) = 0"
-    counts = combinations.selectExpr(
-        *(f"zeroifnull(sum(if({condition}, count, 0))) AS {name}" for name, condition in conditions.items())
-    )
-    return counts.unpivot([], list(conditions), "rule_name", "n_rows")
+    """The `n_rows` that break each rule, also where there are none."""
+    counts = checked.selectExpr(*(f"count_if(array_contains(broken_rules, '{rule}')) AS {rule}" for rule in RULES))
+    return counts.unpivot([], list(RULES), "rule_name", "n_rows")

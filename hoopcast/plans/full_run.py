@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.functions.games import DETAILED_COLUMNS
 from hoopcast.functions.matchups import FORECAST_SEASON
+from hoopcast.models.audits import margin_leak_report
 from hoopcast.models.estimator import WinProbabilityClassifier
 from hoopcast.models.model import MODEL_NAMES
 from hoopcast.operators.examples import MarginMode
@@ -33,7 +34,8 @@ def full_run(
 ) -> DataFrame:
     """Write `profile`, `models`, `loss_history`, `evaluation`, `submissions` and `comparison`, and return the last.
 
-    The outputs replace those of an earlier run all at once, so they always belong together.
+    `margin_leak` adds the validation scores without the margin, which are what the submissions can be expected to
+    reach. The outputs replace those of an earlier run all at once, so they always belong together.
     """
     games = open_games(spark, source, DETAILED_COLUMNS)
     estimators = estimators or [standard_estimator(name) for name in MODEL_NAMES]
@@ -44,7 +46,11 @@ def full_run(
             lambda: all_matchups(distinct_teams(games)).withColumn("season", F.lit(season)),
             lambda: write_profile(games, f"{folder}/profile"),
         )
-        submissions = write_submissions(matchups, trained.models, f"{folder}/submissions", single_file)
+        submissions, _ = run_concurrently(
+            spark,
+            lambda: write_submissions(matchups, trained.models, f"{folder}/submissions", single_file),
+            lambda: write_table(margin_leak_report(games, trained.models, trained.split), f"{folder}/margin_leak"),
+        )
         comparison = (
             trained.report["metrics"]
             .join(submissions.groupBy("model_name").count(), "model_name", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hoopcast.functions.games import DETAILED_COLUMNS
 from hoopcast.operators.teams import win_loss_counts, with_win_pct
 from hoopcast.operators.validation import count_broken_rules, with_broken_rules
-from hoopcast.session import run_concurrently, write_table
+from hoopcast.session import run_concurrently, write_table, write_tables
 from hoopcast.sources.csv_files import CsvFiles
 from hoopcast.sources.games import parse_games
 from hoopcast.sources.incremental import RunningTotals
@@ -49,12 +49,15 @@ def ingest_result_files(spark: SparkSession, csv_folder: str, location: str) ->
 def validate_games(games: DataFrame, location: str) -> Validated:
     """Separate clean games from those that break a rule, and report the number of rows per rule.
 
-    Writes `status=accepted` and `status=quarantined`, where each row lists its `broken_rules`.
+    Writes `clean`, and `quarantine`, where each row lists its `broken_rules`.
     """
     checked = with_broken_rules(require_columns(games, ["game_id", *DETAILED_COLUMNS], "The games table"))
+    is_clean = F.size("broken_rules") == 0
+    tables = {"clean": checked.where(is_clean).drop("broken_rules"), "quarantine": checked.where(~is_clean)}
     with replacing(games.sparkSession, location) as folder:
-        clean, quarantined = write_with_quarantine(checked, F.size("broken_rules") > 0, folder)
-    return Validated(clean.drop("broken_rules"), quarantined, count_broken_rules(clean.unionByName(quarantined)))
+        clean, quarantined = write_tables(tables, folder).values()
+    n_clean = clean.selectExpr("'clean' AS rule_name", "count(*) AS n_rows")
+    return Validated(clean, quarantined, count_broken_rules(quarantined).unionByName(n_clean))
 
 
 def refresh_team_records(load: DataFrame, load_id: str, location: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import reduce
 from operator import add
 
@@ -14,7 +15,8 @@ from hoopcast.models.model import WinProbabilityModel, score_side_by_side
 from hoopcast.operators.entries import MATCHUP, latest_forecasts
 from hoopcast.operators.examples import with_neutral_margin
 from hoopcast.operators.matchups import all_matchups, invalid_matchups, valid_matchups
-from hoopcast.session import map_concurrently, materialize, run_concurrently, write_table
+from hoopcast.session import cached, map_concurrently, materialize, run_concurrently, write_table
+from hoopcast.sources import files
 from hoopcast.sources.saved_models import model_location
 from hoopcast.sources.submissions import read_submission, write_submission
 from hoopcast.sources.versions import replacing
@@ -27,9 +29,21 @@ def predict_all_matchups(
     season: int = FORECAST_SEASON,
     single_file: bool = False,
 ) -> DataFrame:
-    """Write, per model, the chance that the lower ID wins for every pair of the teams."""
-    with replacing(teams.sparkSession, location) as folder:
-        return write_submissions(all_matchups(teams).withColumn("season", F.lit(season)), models, folder, single_file)
+    """Write, per model, the chance that the lower ID wins for every pair of the teams.
+
+    `models.json` records the models' metadata beside their submissions. A model that came without any is taken to
+    span the IDs of the given teams.
+    """
+    spark, metadata = teams.sparkSession, {model.name: asdict(model.metadata) for model in models}
+    with replacing(spark, location) as folder, cached(teams):
+        submissions = write_submissions(
+            all_matchups(teams).withColumn("season", F.lit(season)), models, folder, single_file
+        )
+        for recorded in metadata.values():
+            if recorded["num_teams"] is None:
+                recorded["num_teams"] = teams.selectExpr("max(team_id) + 1").first()[0]
+        files.write_json(spark, f"{folder}/models.json", metadata)
+    return submissions
 
 
 def fill_template(requests: DataFrame, models: Sequence[WinProbabilityModel], location: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hoopcast.functions.games import RESULT_COLUMNS, TEAM_COLUMNS
@@ -18,13 +20,12 @@ from hoopcast.session import scratch_folder
 from hoopcast.sources.saved_models import read_models
 from hoopcast.sources.tables import STREAM_SCHEMAS, read_table, table_path
 from hoopcast.streaming import appenders, learning, monitors, totals
-from hoopcast.streaming.runner import replay_table
+from hoopcast.streaming.runner import backfill
 
 
 def stream_season_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The season trends, kept current as games arrive."""
-    location = scratch_folder(spark, "season-trends")
-    monitors.monitor_season_trends(_replay(spark, data_dir, "games", TREND_COLUMNS), location).awaitTermination()
+    location = _backfill(spark, data_dir, monitors.monitor_season_trends, "games", TREND_COLUMNS)
     return monitors.read_figures(spark, location)
 
 
@@ -33,9 +34,8 @@ STREAM_SEASON_TRENDS_SQL = SEASON_TRENDS_SQL
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's Brier score, accuracy and calibration per day, kept current as scored rows arrive."""
-    location = scratch_folder(spark, "daily-metrics")
-    scored = _replay(spark, data_dir, "scored_rows", ["model_name", "outcome", "pred", "scored_at"])
-    monitors.monitor_daily_metrics(scored, location).awaitTermination()
+    columns = ["model_name", "outcome", "pred", "scored_at"]
+    location = _backfill(spark, data_dir, monitors.monitor_daily_metrics, "scored_rows", columns)
     return monitors.read_figures(spark, location)
 
 
@@ -48,9 +48,7 @@ FROM gradable GROUP BY model_name, scored_on"""
 
 def stream_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training examples, appended as games arrive and without those of redelivered rows."""
-    location = scratch_folder(spark, "examples")
-    appenders.append_examples(_replay(spark, data_dir, "games"), location).awaitTermination()
-    return appenders.read_examples(spark, location)
+    return appenders.read_examples(spark, _backfill(spark, data_dir, appenders.append_examples, "games"))
 
 
 STREAM_EXAMPLES_SQL = f"""
@@ -62,10 +60,8 @@ FROM (SELECT DISTINCT * FROM complete_games)"""
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved neural network's answer to each matchup request, given as the request arrives."""
-    location = scratch_folder(spark, "answers")
-    (model,) = read_models(spark, data_dir, [NEURAL_NETWORK])
-    appenders.answer_requests(_replay(spark, data_dir, "matchup_requests"), model, location).awaitTermination()
-    return appenders.read_answers(spark, location).accepted
+    job = partial(appenders.answer_requests, model=read_models(spark, data_dir, [NEURAL_NETWORK])[0])
+    return appenders.read_answers(spark, _backfill(spark, data_dir, job, "matchup_requests")).accepted
 
 
 STREAM_SCORE_REQUESTS_SQL = f"""
@@ -76,8 +72,7 @@ SELECT request_id, matchup_id, pred FROM predictions"""
 
 def stream_team_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's record, kept current as games and their corrections arrive."""
-    location = scratch_folder(spark, "team-records")
-    totals.track_team_records(_replay(spark, data_dir, "games", totals.RECORD_COLUMNS), location).awaitTermination()
+    location = _backfill(spark, data_dir, totals.track_team_records, "games", totals.RECORD_COLUMNS)
     return totals.read_team_records(spark, location)
 
 
@@ -89,10 +84,8 @@ WHERE team_id IS NOT NULL GROUP BY team_id"""
 
 def stream_grade_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's Brier score, kept current as games arrive."""
-    location = scratch_folder(spark, "entry-scores")
-    games = _replay(spark, data_dir, "games", ["season", *TEAM_COLUMNS])
-    totals.track_entry_scores(games, read_table(spark, data_dir, "submission_rows"), location).awaitTermination()
-    return totals.read_entry_scores(spark, location)
+    job = partial(totals.track_entry_scores, submission_rows=read_table(spark, data_dir, "submission_rows"))
+    return totals.read_entry_scores(spark, _backfill(spark, data_dir, job, "games", ["season", *TEAM_COLUMNS]))
 
 
 STREAM_GRADE_SUBMISSIONS_SQL = f"SELECT entry_id, n_games, brier FROM ({GRADE_SUBMISSIONS_SQL}) WHERE n_games > 0"
@@ -100,15 +93,16 @@ STREAM_GRADE_SUBMISSIONS_SQL = f"SELECT entry_id, n_games, brier FROM ({GRADE_SU
 
 def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of the saved logistic model as it learns from arriving games, with their Brier scores."""
-    location = scratch_folder(spark, "model-updates")
-    (model,) = read_models(spark, data_dir, [LOG_REG])
-    learning.keep_training(
-        _replay(spark, data_dir, "games", ["game_id", *RESULT_COLUMNS]), model, location
-    ).awaitTermination()
-    return learning.read_updates(spark, location, LOG_REG)
+    job = partial(learning.keep_training, model=read_models(spark, data_dir, [LOG_REG])[0])
+    return learning.read_updates(spark, _backfill(spark, data_dir, job, "games", ["game_id", *RESULT_COLUMNS]), LOG_REG)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+def _backfill(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], table: str, columns: Sequence[str] = ()
+) -> str:
+    """Run a job over a table's `columns`, by default all, and return the location of its checkpoint and outputs."""
     declared = StructType.fromDDL(STREAM_SCHEMAS[table])
     schema = StructType([declared[name] for name in columns or declared.names])
-    return replay_table(spark, table_path(data_dir, table), schema)
+    location = scratch_folder(spark, "stream")
+    backfill(spark, partial(job, location=location), table_path(data_dir, table), schema)
+    return location

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.models import strengths
+from hoopcast.models.baseline import win_share_predictions
 from hoopcast.models.estimator import WinProbabilityClassifier
 from hoopcast.models.model import BINARY_CLASSIFICATION, LOG_REG, MODEL_NAMES, NEURAL_NETWORK, score_with_each
 from hoopcast.operators.examples import FEATURE_COLUMNS
+from hoopcast.operators.metrics import final_metrics
 from hoopcast.plans import experiments
-from hoopcast.plans.train import export_embeddings, fit_on_seasons, loss_history, standard_estimator, train_models
 from hoopcast.plans.full_run import full_run as run_everything
+from hoopcast.plans.train import export_embeddings, fit_on_seasons, loss_history, standard_estimator, train_models
+from hoopcast.queries.sql_parts import EXAMPLES
 from hoopcast.session import scratch_folder, small_table
 from hoopcast.sources.saved_models import read_models
 from hoopcast.sources.tables import read_table
@@ -98,6 +101,28 @@ def fit_team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return strengths.fit_team_strengths(_games(spark, data_dir))
 
 
+def win_share_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores to beat: each season predicted from nothing but the teams' earlier shares of wins."""
+    return final_metrics(win_share_predictions(_games(spark, data_dir)), ["season"]).drop("log_loss")
+
+
+WIN_SHARE_BASELINE_SQL = f"""
+WITH {EXAMPLES},
+shares AS (
+    SELECT s.season, team1 AS team_id, avg(outcome) AS share
+    FROM (SELECT DISTINCT season FROM mirrored) s JOIN mirrored e ON e.season < s.season GROUP BY s.season, team1
+),
+predicted AS (
+    SELECT e.season, outcome, (1 + (coalesce(a.share, 0.5) - coalesce(b.share, 0.5))) / 2 AS pred
+    FROM mirrored e
+    LEFT JOIN shares a ON a.season = e.season AND a.team_id = team1
+    LEFT JOIN shares b ON b.season = e.season AND b.team_id = team2
+)
+SELECT season, count(*) AS n_rows, avg(pow(pred - outcome, 2)) AS brier,
+       avg(((pred >= 0.5)::INT = outcome)::INT) AS accuracy
+FROM predicted GROUP BY season"""
+
+
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "games")
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hoopcast.session import scratch_folder, session_settings
+from hoopcast.sources.files import literal_path
 
 Trigger = Mapping[str, bool | str]
 
@@ -29,24 +31,37 @@ LARGE_STATE = {
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
-def read_files(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_files(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int, pattern: str = "*"
+) -> DataFrame:
+    """The Parquet files that arrive in a folder and whose names match `pattern`, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, pathGlobFilter=pattern)
 
 
-def replay_table(spark: SparkSession, path: str, schema: StructType | str, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of at least `n_batches` batches, given as many rows, to backfill a streaming job.
+def backfill(
+    spark: SparkSession,
+    job: Callable[[DataFrame], StreamingQuery],
+    path: str,
+    schema: StructType | str,
+    n_batches: int = 3,
+) -> None:
+    """Feed a stored table through a streaming job in about `n_batches` batches, and wait until it is done.
 
-    A table of enough files is read in place. One of fewer is first cut into more files in scratch space.
+    The job first takes a single file and stops, and is then restarted from its checkpoint for the rest. That proves
+    it can recover before the bulk of the work depends on it. A table of enough files is read in place; one of fewer
+    is first cut into more files in scratch space.
     """
     table = spark.read.schema(schema).parquet(path)
-    n_files = len(table.inputFiles())
-    if n_files < n_batches:
+    parts = table.inputFiles()
+    if len(parts) < n_batches:
         path = scratch_folder(spark, "arrivals")
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
-        n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = min(math.ceil(n_files / n_batches), (n_files - 1) // max(n_batches - 1, 1))
-    return read_files(spark, path, schema, max(files_per_batch, 1))
+        parts = spark.read.schema(schema).parquet(path).inputFiles()
+    files_per_batch = max(1, math.ceil((len(parts) - 1) / max(1, n_batches - 1)))
+    first_file = literal_path(unquote(min(parts).rpartition("/")[2]))
+    for pattern in (first_file, "*"):
+        job(read_files(spark, path, schema, files_per_batch, pattern)).awaitTermination()
 
 
 def start(

@@ -108,7 +108,15 @@ def test_command_line_runs_everything_from_a_result_file_and_predicts_again(spar
 
     folder = versions.current(spark, run)
     assert f"Written to {folder}" in capsys.readouterr().out
-    assert visible(folder) == {"profile", "models", "loss_history", "evaluation", "submissions", "comparison"}
+    assert visible(folder) == {
+        "profile",
+        "models",
+        "loss_history",
+        "evaluation",
+        "submissions",
+        "comparison",
+        "margin_leak",
+    }
     assert len(visible(f"{folder}/profile")) == 6 and len(visible(f"{folder}/submissions")) == 3
     assert spark.read.parquet(f"{folder}/loss_history").count() == 6
     first = read_submission(spark, f"{folder}/submissions/log_reg").collect()

@@ -9,7 +9,7 @@ from hoopcast.queries import streams
 from hoopcast.sources.saved_models import load_model, read_models
 from hoopcast.sources.tables import STREAM_SCHEMAS, read_table, table_path
 from hoopcast.streaming import appenders, learning, monitors, totals
-from hoopcast.streaming.runner import read_files, replay_table
+from hoopcast.streaming.runner import AVAILABLE_NOW, backfill, read_files, start
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 from tests.sample_tables import BAD_IDS, LATE_TEAMS, TEAMS
@@ -85,10 +85,13 @@ def test_each_update_improves_on_its_batch(spark, data_dir):
 
 
 @pytest.mark.parametrize("n_files", [1, 4, 9])
-def test_replay_gives_every_row_in_several_batches(spark, tmp_path, n_files):
+def test_backfill_gives_every_row_once_in_several_batches(spark, tmp_path, n_files):
     spark.range(0, 90, 1, n_files).write.parquet(str(tmp_path / "table"))
     batches = []
-    stream = replay_table(spark, str(tmp_path / "table"), "id bigint")
-    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append([row.id for row in batch.collect()]))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+
+    def job(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append([row.id for row in batch.collect()]))
+        return start(spark, writer, str(tmp_path / "job"), AVAILABLE_NOW)
+
+    backfill(spark, job, str(tmp_path / "table"), "id bigint")
     assert len(batches) >= 3 and sorted(sum(batches, [])) == list(range(90))
