@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator
@@ -12,27 +11,19 @@ from pyspark.ml.param.shared import HasMaxIter, HasSeed, HasStepSize, HasValidat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.models.averaging import Replicas, TrainingState, replicate
+from hoopcast.models.fitting.run import TrainingRun, replicate
 from hoopcast.models.model import (
     BINARY_CLASSIFICATION,
     DEFAULT_EMBEDDING_DIM,
     LOG_REG,
     NEURAL_NETWORK,
-    Head,
-    ModelMetadata,
     WinProbabilityModel,
 )
-from hoopcast.models.network import Network
-from hoopcast.models.replica import Solver
-from hoopcast.models.schedule import Epoch, Schedule, is_new_best, last_epoch_no
-from hoopcast.models.snapshots import Snapshot, SnapshotStore
 from hoopcast.operators.examples import FEATURE_COLUMNS
 from hoopcast.operators.training_logs import STOP_PATIENCE
 from hoopcast.session import map_concurrently
 from hoopcast.sources.tables import require_columns
 
-logger = logging.getLogger(__name__)
-
 # The most embedding values that a task holds or a broadcast carries: 250,000 teams of 16, 48 MB with their moments.
 MAX_EMBEDDING_VALUES = 4_000_000
 
@@ -113,7 +104,11 @@ def fit_together(estimators: Sequence[WinProbabilityClassifier], dataset: DataFr
     with replicate(_checked_examples(dataset, indicator), max_teams, n_replicas, grow_batches) as replicas:
         if len(estimators) > 1:
             replicas.resident.count()  # Fill the cache once, before the fits compete to do so.
-        return map_concurrently(dataset.sparkSession, lambda estimator: _Run(estimator, replicas).fit(), estimators)
+        runs = [
+            TrainingRun(replicas, estimator.model_type, own, estimator.initial_model)
+            for estimator, own in zip(estimators, settings)
+        ]
+        return map_concurrently(dataset.sparkSession, TrainingRun.fit, runs)
 
 
 def _settings(estimator: WinProbabilityClassifier) -> dict[str, Any]:
@@ -138,78 +133,3 @@ def _checked_examples(dataset: DataFrame, indicator: str | None) -> DataFrame:
         F.expr("int(outcome) AS outcome"),
         (F.col(indicator).eqNullSafe(True) if indicator else F.lit(False)).alias("validates"),
     )
-
-
-class _Run:
-    """One estimator's training on examples that are already dealt out."""
-
-    def __init__(self, estimator: WinProbabilityClassifier, replicas: Replicas) -> None:
-        self.model_type, self.initial_model = estimator.model_type, estimator.initial_model
-        self.settings = settings = _settings(estimator)
-        self.replicas = replicas
-        self.schedule = Schedule(
-            max_epochs=settings["maxIter"],
-            start_rate=settings["stepSize"],
-            min_rate=settings["minStepSize"],
-            plateau_epochs=settings["plateauEpochs"],
-            patience=settings["patience"],
-        )
-        self.solver = Solver(
-            network=Network(settings["embeddingDim"], settings["hiddenUnits"], settings["dropout"]),
-            batch_size=max(settings["batchSize"], replicas.dealt.min_batch_size),
-            weight_decay=settings["weightDecay"],
-            max_gradient_norm=settings["maxGradientNorm"],
-            seed=settings["seed"] % 2**64,
-        )
-
-    def fit(self) -> WinProbabilityModel:
-        store = self._snapshot_store()
-        first = latest = (store and store.latest()) or self._first_snapshot()
-        for latest in self._epochs(first):
-            logger.info("%s: %s", self.model_type, latest.history[-1])
-            if store:
-                store.save(latest)
-        return self._model(latest.best if self.settings["restoreBest"] else latest.last, latest.history)
-
-    def _epochs(self, snapshot: Snapshot) -> Iterator[Snapshot]:
-        """Train to the end. An epoch's validation shares a pass with the next epoch whenever it cannot affect it."""
-        state, best, history = snapshot
-        trained = None
-        while (rate := self.schedule.next_rate(history)) is not None:
-            epoch_no = last_epoch_no(history) + 1
-            trained = trained or self.replicas.sweep(self.solver, state, epoch_no, rate)
-            state = trained.state
-            ahead = self.replicas.sweep(
-                self.solver, state, epoch_no + 1, self.schedule.certain_rate_after_next(history)
-            )
-
-            is_best = is_new_best(history, ahead.val_loss)
-            history = (*history, Epoch(epoch_no, trained.n_examples, trained.train_loss, ahead.val_loss, rate, is_best))
-            best = state if is_best else best
-            trained = ahead if ahead.state else None
-            yield Snapshot(state, best, history)
-
-    def _first_snapshot(self) -> Snapshot:
-        network, model = self.solver.network, self.initial_model
-        if model is None:
-            state = self.replicas.start(self.solver, network.initial_head(self.solver.seed), None)
-            return Snapshot(state, state, ())
-        state = self.replicas.start(self.solver, network.flatten_head(model.head._asdict()), model.embeddings)
-        validates = self.replicas.dealt.sizes.val_rows > 0
-        start_loss = self.replicas.sweep(self.solver, state, 0, None).val_loss if validates else None
-        return Snapshot(state, state, (Epoch(0, 0, None, start_loss, None, is_best=True),))
-
-    def _snapshot_store(self) -> SnapshotStore | None:
-        if "stateDir" not in self.settings:
-            return None
-        may_change = ("maxIter", "stateDir", "restoreBest")
-        run = {name: value for name, value in self.settings.items() if name not in may_change}
-        return SnapshotStore(self.replicas.spark, self.settings["stateDir"], run | {"data": self.replicas.fingerprint})
-
-    def _model(self, state: TrainingState, history: Sequence[Epoch]) -> WinProbabilityModel:
-        embeddings = self.replicas.embeddings(self.solver, state)
-        if self.initial_model is not None:
-            embeddings = embeddings.unionByName(self.initial_model.embeddings.join(embeddings, "team_id", "left_anti"))
-        head = Head.of(self.solver.network.tensors(state.values[0]))
-        metadata = ModelMetadata(embedding_dim=head.embedding_dim, model_type=self.model_type)
-        return WinProbabilityModel(self.model_type, head, embeddings, metadata, history)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hoopcast.models.replica import MAX_BATCH_ROWS
+from hoopcast.models.fitting.task import MAX_BATCH_ROWS
 from hoopcast.operators.examples import FEATURE_COLUMNS
 
 # A task holds one block at a time, 24 bytes per row.

@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 import numpy as np
 from pyspark.sql import SparkSession
 
-from hoopcast.models.averaging import TrainingState
+from hoopcast.models.fitting.replicas import TrainingState
 from hoopcast.models.schedule import Epoch
 from hoopcast.sources import files, versions
 

@@ -149,9 +149,8 @@ def score_side_by_side(rows: DataFrame, models: Sequence[WinProbabilityModel]) -
 
 def score_with_each(rows: DataFrame, models: Sequence[WinProbabilityModel]) -> DataFrame:
     """Every row once per model, with `model_name` and `pred`, from a single pass over the rows."""
-    return score_side_by_side(rows, models).unpivot(
-        rows.columns, [model.name for model in models], "model_name", "pred"
-    )
+    names = [model.name for model in models]
+    return score_side_by_side(rows, models).unpivot(rows.columns, names, "model_name", "pred")
 
 
 def embeddings_of(models: Sequence[WinProbabilityModel]) -> DataFrame:

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from hoopcast.models.network import sigmoid
 from hoopcast.operators.teams import pair_results
 from hoopcast.operators.vectors import sum_over_partitions
-from hoopcast.session import cached, materialize
+from hoopcast.session import cached, materialize, task_count
 
 # Bound on the vector of strengths that is broadcast in each pass: 16 MB.
 MAX_BROADCAST_TEAMS = 2_000_000
-PAIRS_PER_TASK = 2_000_000
+PAIRS_PER_TASK = (5_000, 2_000_000)
 MAX_PASSES = 2_000
 REMEMBERED_STEPS = 20
 
@@ -60,9 +60,7 @@ def fit_team_strengths(games: DataFrame, tolerance: float = 1e-7) -> DataFrame:
         return rated.select("team_id", "n_games", "wins", F.exp("strength").alias("rating"))
 
     n_pairs = int(teams["n_opponents"].to_numpy().sum()) // 2
-    n_tasks = max(
-        math.ceil(n_pairs / PAIRS_PER_TASK), min(spark.sparkContext.defaultParallelism, n_pairs // 20_000 + 2)
-    )
+    n_tasks = task_count(spark, n_pairs, *PAIRS_PER_TASK)
     packed = pairs.repartition(n_tasks).mapInArrow(partial(_pack, teams["team_id"].to_numpy()), "pairs binary")
     with cached(packed):
         allowed = tolerance + ROUNDING_PER_GAME * teams["n_games"].to_numpy()

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from hoopcast.functions.probabilities import is_gradable, squared_error
 from hoopcast.operators.metrics import BY_MODEL
+from hoopcast.session import task_count
 
 ERRORS_PER_BLOCK = 30_000
+BLOCKS_PER_TASK = (1, 64)
 
 # Up to this many copies of an error are drawn one by one; more are drawn as a single count.
 _MAX_UNFOLDED_COPIES = 8
@@ -43,9 +45,8 @@ def bootstrap_brier_interval(
         return pa.table({**keys, "resample_no": np.arange(len(sizes)), "n_rows": sizes, "total": sums})
 
     schema = rows.selectExpr(*by, "0L AS resample_no", "0L AS n_rows", "0D AS total").schema
-    n_tasks = max(scored.sparkSession.sparkContext.defaultParallelism, n_blocks // 64)
     means = (
-        blocks.repartition(min(n_tasks, n_blocks), *by, "block")
+        blocks.repartition(task_count(scored.sparkSession, n_blocks, *BLOCKS_PER_TASK), *by, "block")
         .groupBy(*by, "block")
         .applyInArrow(resample, schema.toNullable())
         .groupBy(*by, "resample_no")

@@ -1,4 +1,8 @@
-"""Pearson correlations among many columns, each pair over the rows where both are present."""
+"""Pearson correlations among many columns, each pair over the rows where both are present.
+
+A correlation is null if either column is constant on those rows. The extremes decide that, because the variance of a
+constant can come out as rounding noise.
+"""
 
 from __future__ import annotations
 
@@ -10,15 +14,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopcast.session import small_table
+
 _MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "max_a", "min_b", "max_b")
 
 
+def correlations_with(rows: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
+    """One row per column: its name as `feature`, the `n_rows` that it shares with `target`, and their `correlation`."""
+    values = ", ".join(f"{k}, double(`{name}`)" for k, name in enumerate(columns))
+    moments = (
+        rows.selectExpr(f"double(`{target}`) AS y", f"stack({len(columns)}, {values}) AS (k, x)")
+        .where("x IS NOT NULL AND y IS NOT NULL")
+        .groupBy("k")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
+            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS correlation"),
+        )
+    )
+    features = small_table(rows.sparkSession, enumerate(columns), "k int, feature string")
+    return features.join(moments, "k", "left").selectExpr(
+        "feature", "zeroifnull(n_rows) AS n_rows", "if(varies, correlation, NULL) AS correlation"
+    )
+
+
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns: `feature_a`, `feature_b`, `n_rows` and `correlation`.
 
-    The correlation is null if either column is constant on the rows that the two share. Hundreds of separate
-    aggregates would fall out of Spark's code generation, so each task reduces its rows with a few matrix products
-    and Spark merges these summaries (Chan, Golub and LeVeque, 1983).
+    Hundreds of separate aggregates would fall out of Spark's code generation, so each task reduces its rows with a
+    few matrix products and Spark merges these summaries (Chan, Golub and LeVeque, 1983).
     """
     schema = "feature_a string, feature_b string, " + ", ".join(f"{name} double" for name in _MOMENTS)
     summaries = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns)).mapInArrow(
@@ -78,7 +102,7 @@ def _summarize(columns: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Ite
 
 
 def _pairwise_extreme(extreme: np.ufunc, values: np.ndarray, known: np.ndarray, start: float) -> np.ndarray:
-    """Extremes tell a constant column exactly, where a variance would keep rounding noise."""
+    """Most rows have every column and count for all pairs at once; only the others are taken pair by pair."""
     whole = known.all(axis=0)
     of_whole_rows = extreme.reduce(values.compress(whole, axis=1), axis=1, initial=start)
     of_other_rows = [extreme.reduce(values.compress(row & ~whole, axis=1), axis=1, initial=start) for row in known]

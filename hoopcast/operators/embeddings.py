@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.operators.vectors import to_matrix
-from hoopcast.session import materialize
+from hoopcast.session import materialize, task_count
 
 TEAMS_PER_TILE_SIDE = 512
-TILES_PER_TASK = 64
+TILES_PER_TASK = (1, 64)
 
 _SCATTER_SCHEMA = "model_name string, n bigint, mean array<double>, scatter array<double>"
 _AXES_SCHEMA = "model_name string, axes array<array<double>>, centre array<double>, explained_variance double"
@@ -55,12 +55,8 @@ def principal_axes(embeddings: DataFrame) -> DataFrame:
 
 def project_embeddings(embeddings: DataFrame) -> DataFrame:
     """Add each embedding's centred coordinates `pc1` and `pc2`, and its model's `explained_variance`."""
-    coordinates = (
-        F.expr(
-            f"aggregate(zip_with(embedding, axes[{k}], (x, a) -> x * a), -centre[{k}], (s, x) -> s + x) AS pc{k + 1}"
-        )
-        for k in range(2)
-    )
+    along = "aggregate(zip_with(embedding, axes[{0}], (x, a) -> x * a), -centre[{0}], (total, x) -> total + x)"
+    coordinates = F.expr(along.format(0)).alias("pc1"), F.expr(along.format(1)).alias("pc2")
     with_axes = embeddings.join(materialize(principal_axes(embeddings)), "model_name", "left")
     return with_axes.select(*embeddings.columns, *coordinates, "explained_variance")
 
@@ -74,8 +70,7 @@ def nearest_teams(embeddings: DataFrame, k: int = 5, tile_side: int = TEAMS_PER_
     stored = materialize(embeddings.select("model_name", "team_id", "embedding"))
     n_models, n_teams = stored.groupBy("model_name").count().selectExpr("count(*)", "max(count)").first()
     n_blocks = math.ceil((n_teams or 1) / tile_side)
-    n_tiles = max(1, n_models) * n_blocks**2
-    n_tasks = max(min(n_tiles, embeddings.sparkSession.sparkContext.defaultParallelism), n_tiles // TILES_PER_TASK)
+    n_tasks = task_count(embeddings.sparkSession, n_models * n_blocks**2, *TILES_PER_TASK)
 
     own, every = f"pmod(xxhash64(team_id), {n_blocks})", f"explode(sequence(0L, {n_blocks - 1}))"
     tile = ["model_name", "i", "j"]
@@ -100,9 +95,8 @@ class _Scatter(NamedTuple):
 def _merge(parts: Sequence[_Scatter]) -> _Scatter:
     n = sum(part.n for part in parts)
     mean = sum(part.n * part.mean for part in parts) / n
-    return _Scatter(
-        n, mean, sum(part.scatter + part.n * np.outer(part.mean - mean, part.mean - mean) for part in parts)
-    )
+    scatter = sum(part.scatter + part.n * np.outer(part.mean - mean, part.mean - mean) for part in parts)
+    return _Scatter(n, mean, scatter)
 
 
 def _scatter_per_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,6 +148,5 @@ def _nearest(k: int, askers: pa.Table, candidates: pa.Table) -> pa.Table:
         distances[rows, chosen[rank]] = np.inf
     real = np.isfinite(found)
     shortlist = askers.select(["model_name", "team_id"]).take(np.nonzero(real)[1])
-    return shortlist.append_column(
-        "neighbour_id", [candidate_ids[chosen[real]]]
-    ).append_column("distance", [found[real]])
+    neighbour_ids = candidate_ids[chosen[real]]
+    return shortlist.append_column("neighbour_id", [neighbour_ids]).append_column("distance", [found[real]])

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from hoopcast.functions.matchups import matchup_numbers
 from hoopcast.operators.columns import with_column_once
-from hoopcast.session import materialize
+from hoopcast.session import materialize, task_count
 
 TEAMS_PER_BLOCK = 256
-PAIRS_PER_TASK = 4_000_000
+PAIRS_PER_TASK = (5_000, 4_000_000)
+
+# Tiles are hashed to tasks, which is only even if a task gets many.
+MIN_TILES_PER_TASK = 32
 
 
 def all_matchups(teams: DataFrame, teams_per_block: int = TEAMS_PER_BLOCK) -> DataFrame:
@@ -24,10 +27,8 @@ def all_matchups(teams: DataFrame, teams_per_block: int = TEAMS_PER_BLOCK) -> Da
     """
     stored = materialize(teams.select("team_id"))
     n_teams = stored.count()
-    n_pairs = math.comb(n_teams, 2)
-    cores = teams.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(math.ceil(n_pairs / PAIRS_PER_TASK), min(cores, n_pairs // 10_000 + 1))
-    n_blocks = max(math.ceil(n_teams / teams_per_block), math.isqrt(16 * n_tasks))
+    n_tasks = task_count(teams.sparkSession, math.comb(n_teams, 2), *PAIRS_PER_TASK)
+    n_blocks = max(math.ceil(n_teams / teams_per_block), math.isqrt(2 * MIN_TILES_PER_TASK * n_tasks))
 
     blocked = stored.selectExpr("team_id", f"pmod(xxhash64(team_id), {n_blocks}) AS block")
     rows = blocked.selectExpr("team_id AS a", "block AS i", f"explode(sequence(block, {n_blocks - 1})) AS j")

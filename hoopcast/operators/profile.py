@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.functions.games import SHOTS, SIDES, score_margin, shooting_percentages
-from hoopcast.operators.correlation import pairwise_correlations
+from hoopcast.operators.correlation import correlations_with, pairwise_correlations
 from hoopcast.operators.distributions import histogram
+from hoopcast.operators.ordering import with_preceding, with_slices
 from hoopcast.operators.teams import meetings
 from hoopcast.session import materialize
 
@@ -56,17 +57,20 @@ def score_distributions(games: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     return bars.withColumnRenamed("n_rows", "n_games").join(means, "measure_name")
 
 
-def approx_score_quantiles(
-    games: DataFrame, percentiles: Sequence[int] = SCORE_PERCENTILES, accuracy: int = 1000
-) -> DataFrame:
-    """Quantiles of each score measure per season: observed values whose rank is off by at most 1 / `accuracy`."""
-    quantiles = F.percentile_approx("value", [pct / 100 for pct in percentiles], accuracy)
+def score_quantiles(games: DataFrame, percentiles: Sequence[int] = SCORE_PERCENTILES) -> DataFrame:
+    """Quantiles of each score measure per season: the least value that `pct` percent of the games do not exceed.
+
+    Counting the few distinct scores is a smaller summary than a quantile sketch, several times faster, and exact.
+    """
+    by = ["season", "measure_name"]
+    counts = _score_values(games.where("season IS NOT NULL"), ["season"]).groupBy(*by, "value").count()
+    ranked = with_preceding(
+        with_slices(counts, "value"), by, ["value"], {"n_below": ("sum", F.col("count"))}, totals={"n_games": "n_below"}
+    )
     return (
-        _score_values(games.where("season IS NOT NULL"), ["season"])
-        .groupBy("season", "measure_name")
-        .agg(F.count("*").alias("n_games"), F.map_from_arrays(F.lit(list(percentiles)), quantiles).alias("by_pct"))
-        .selectExpr("*", "explode(by_pct) AS (pct, quantile_value)")
-        .select("season", "measure_name", "pct", "n_games", "quantile_value")
+        ranked.withColumn("pct", F.explode(F.lit(list(percentiles))))
+        .where("100 * n_below < greatest(pct * n_games, 1) AND pct * n_games <= 100 * (n_below + count)")
+        .selectExpr(*by, "pct", "n_games", "value AS quantile_value")
     )
 
 
@@ -103,11 +107,10 @@ def correlation_matrix(games: DataFrame) -> DataFrame:
 
 def margin_correlations(games: DataFrame) -> DataFrame:
     """The 18 other features, placed by their signed correlation with the margin; undefined ones come last."""
-    with_margin = correlation_matrix(games).where("feature_a = 'margin' AND feature_b <> 'margin'")
-    strongest_first = [F.desc_nulls_last("correlation"), "feature_b"]
-    ranked = with_margin.orderBy(*strongest_first).limit(len(DERIVED_FEATURES) + len(COUNT_FEATURES) - 1)
-    place = F.row_number().over(Window.orderBy(*strongest_first))
-    return ranked.select(F.col("feature_b").alias("feature"), place.alias("place"), "n_games", "correlation")
+    others = [name for name in (*DERIVED_FEATURES, *COUNT_FEATURES) if name != "margin"]
+    place = F.row_number().over(Window.orderBy(F.desc_nulls_last("correlation"), "feature"))  # One row per feature.
+    correlations = correlations_with(with_game_features(games), "margin", others)
+    return correlations.select("feature", place.alias("place"), F.col("n_rows").alias("n_games"), "correlation")
 
 
 def _score_values(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.games import is_complete, score_margin
@@ -15,12 +15,9 @@ from hoopcast.session import materialize
 
 @dataclass(frozen=True)
 class SeasonSplit:
-    """Where the seasons divide, and the margin scale learned from the training side. Absent seasons are `None`."""
+    """The season that validates, if there is any, and the margin scale learned from the training side."""
 
-    first_train_season: int | None
-    last_train_season: int | None
     val_season: int | None
-    n_train_seasons: int
     n_train_games: int
     n_val_games: int
     scale: MarginScale
@@ -28,13 +25,18 @@ class SeasonSplit:
     @classmethod
     def fit(cls, games: DataFrame) -> SeasonSplit:
         """Find the split in one scan. As literals, its values let later scans skip the seasons they do not need."""
-        totals = _split_totals(games).first().asDict()
+        seasons = _season_totals(games).selectExpr(
+            "max(season) AS val_season",
+            "zeroifnull(sum(n_games) - max_by(n_games, season)) AS n_train",
+            "zeroifnull(max_by(n_games, season)) AS n_val",
+            "zeroifnull(sum(squares) - max_by(squares, season)) AS train_squares",
+        )
+        val_season, n_train, n_val, train_squares = seasons.first()
         # Mirroring pairs each margin with its negative, so the examples' mean is 0.
-        scale = MarginScale.from_sums(totals["n_train_games"], 0, int(totals.pop("train_squares") or 0))
-        return cls(**totals, scale=scale)
+        return cls(val_season, n_train, n_val, MarginScale.from_sums(n_train, 0, int(train_squares)))
 
     def require_two_seasons(self) -> SeasonSplit:
-        if not self.n_train_seasons:
+        if not self.n_train_games:
             found = "none" if self.val_season is None else f"only {self.val_season}"
             raise ValueError(f"Training needs complete games of at least two seasons, but found {found}")
         return self
@@ -55,7 +57,17 @@ class SeasonSplit:
 
 def season_range(games: DataFrame) -> DataFrame:
     """One row with the first and last training season, the validation season and the games on each side."""
-    return _split_totals(games).drop("train_squares")
+    seasons = _season_totals(games)
+    # Taking the count along keeps the two aggregations alike, so that Spark scans the games once for both.
+    val_season = seasons.selectExpr("max(struct(season, n_games)).season").scalar()
+    return seasons.withColumn("trains", F.col("season") < val_season).selectExpr(
+        "min(if(trains, season, NULL)) AS first_train_season",
+        "max(if(trains, season, NULL)) AS last_train_season",
+        "max(season) AS val_season",
+        "count_if(trains) AS n_train_seasons",
+        "zeroifnull(sum(if(trains, n_games, 0))) AS n_train_games",
+        "zeroifnull(sum(if(trains, 0, n_games))) AS n_val_games",
+    )
 
 
 def latest_seasons(games: DataFrame, n: int) -> list[int]:
@@ -86,23 +98,11 @@ def unseen_teams(games: DataFrame) -> DataFrame:
     return unseen.selectExpr("team_id", "n_val_games", "coalesce(team_id > max_train_id, true) AS above_bound")
 
 
-def _split_totals(games: DataFrame) -> DataFrame:
+def _season_totals(games: DataFrame) -> DataFrame:
+    """Games and summed squared margins per season. As decimals, the sums can be added and subtracted exactly."""
     margin = score_margin().cast("double")
-    seasons = (
-        games.where(is_complete())
-        .groupBy("season")
-        .agg(F.count("*").alias("n_games"), F.sum(margin * margin).alias("squares"))
-        .withColumn("trains", F.col("season") < F.max("season").over(Window.partitionBy()))  # One row per season.
-    )
-    return seasons.agg(
-        F.expr("min(if(trains, season, NULL)) AS first_train_season"),
-        F.expr("max(if(trains, season, NULL)) AS last_train_season"),
-        F.expr("max(season) AS val_season"),
-        F.expr("count_if(trains) AS n_train_seasons"),
-        F.expr("coalesce(sum(if(trains, n_games, 0)), 0) AS n_train_games"),
-        F.expr("coalesce(sum(if(trains, 0, n_games)), 0) AS n_val_games"),
-        F.expr("sum(if(trains, squares, 0)) AS train_squares"),
-    )
+    squares = F.sum(margin * margin).cast("decimal(38)")
+    return games.where(is_complete()).groupBy("season").agg(F.count("*").alias("n_games"), squares.alias("squares"))
 
 
 def _team_exposure(games: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopcast.functions.games import RESULT_COLUMNS
 from hoopcast.operators.examples import MarginMode, MarginScale, mirror_games
 from hoopcast.operators.random_split import SPLIT_SEED, TEST_SHARE, split_by_game, split_stratified
-from hoopcast.operators.season_split import SeasonSplit
+from hoopcast.operators.season_split import SeasonSplit, season_range
 from hoopcast.operators.teams import distinct_teams
-from hoopcast.session import write_tables
+from hoopcast.session import run_concurrently, write_tables
 from hoopcast.sources import files
 from hoopcast.sources.games import GamesSource, open_games
 from hoopcast.sources.versions import replacing
@@ -34,11 +34,10 @@ def prepare_season_split(
 ) -> TrainingSet:
     """Hold out the latest season as "val", the way a forecast for the next season will be judged."""
     games = open_games(spark, source, RESULT_COLUMNS)
-    split = SeasonSplit.fit(games)
-    logger.info(
-        "Seasons %s to %s train and %s validates", split.first_train_season, split.last_train_season, split.val_season
-    )
-    return _store(split.examples(games, margin_mode), games, asdict(split), location)
+    split, seasons = run_concurrently(spark, lambda: SeasonSplit.fit(games), season_range(games).first)
+    report = seasons.asDict() | {"scale": asdict(split.scale)}
+    logger.info("Seasons %(first_train_season)s to %(last_train_season)s train and %(val_season)s validates", report)
+    return _store(split.examples(games, margin_mode), games, report, location)
 
 
 def prepare_random_split(

@@ -28,14 +28,16 @@ def write_profile(games: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     def write_histograms() -> dict[str, DataFrame]:
         bars = materialize(score_distributions(games))
-        return write_tables(
-            {name: bars.where(F.col("measure_name") == name).drop("measure_name") for name in SCORE_MEASURES}, folder
-        )
+        charts = {name: bars.where(F.col("measure_name") == name).drop("measure_name") for name in SCORE_MEASURES}
+        return write_tables(charts, folder)
 
     def write_others() -> dict[str, DataFrame]:
-        return write_tables(
-            {chart.__name__: chart(games) for chart in (top_teams, margin_correlations, season_trends)}, folder
-        )
+        charts = {
+            "top_teams": top_teams(games),
+            "margin_correlations": margin_correlations(games),
+            "season_trends": season_trends(games),
+        }
+        return write_tables(charts, folder)
 
     histograms, others = run_concurrently(games.sparkSession, write_histograms, write_others)
     return histograms | others
@@ -55,8 +57,6 @@ def chart_figures(charts: Mapping[str, DataFrame]) -> DataFrame:
         figures("margin", "'all'", ["mean_value"], only="bin_no = 0"),
         figures("top_teams", "team_id", ["wins", "losses", "win_pct"]),
         figures("margin_correlations", "feature", ["correlation"]),
-        figures(
-            "season_trends", "season", [name for name in charts["season_trends"].columns if name.startswith("mean_")]
-        ),
+        figures("season_trends", "season", charts["season_trends"].drop("season", "n_games").columns),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -14,7 +14,7 @@ from hoopcast.sources.tables import read_table
 
 def mirror_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two labelled examples per game, one from each team's point of view."""
-    return examples.mirror_games(read_table(spark, data_dir, "games"))
+    return examples.mirror_games(_games(spark, data_dir))
 
 
 MIRROR_GAMES_SQL = f"WITH {EXAMPLES} SELECT game_id, season, team1, team2, margin, outcome FROM mirrored"
@@ -22,7 +22,7 @@ MIRROR_GAMES_SQL = f"WITH {EXAMPLES} SELECT game_id, season, team1, team2, margi
 
 def season_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which seasons train and which one validates."""
-    return season_split.season_range(read_table(spark, data_dir, "games"))
+    return season_split.season_range(_games(spark, data_dir))
 
 
 SEASON_RANGE_SQL = f"""
@@ -35,7 +35,7 @@ FROM complete_games"""
 
 def standardize_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each margin's true z-score beside the truncated one that the models get."""
-    return season_split.standardized_margins(read_table(spark, data_dir, "games"))
+    return season_split.standardized_margins(_games(spark, data_dir))
 
 
 STANDARDIZE_MARGIN_SQL = f"""
@@ -45,7 +45,7 @@ SELECT split_name, margin, count(*) AS n_examples, scaled, score_diff AS truncat
 
 def team_id_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team ID space that training implies, and the validation games outside it."""
-    return season_split.team_id_bound(read_table(spark, data_dir, "games"))
+    return season_split.team_id_bound(_games(spark, data_dir))
 
 
 TEAM_ID_BOUND_SQL = f"""
@@ -58,9 +58,7 @@ FROM bound"""
 
 def unseen_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation season's teams that training never saw."""
-    unseen = label_teams(
-        season_split.unseen_teams(read_table(spark, data_dir, "games")), read_table(spark, data_dir, "teams")
-    )
+    unseen = label_teams(season_split.unseen_teams(_games(spark, data_dir)), read_table(spark, data_dir, "teams"))
     return unseen.select("team_id", "team_name", "n_val_games", "above_bound")
 
 
@@ -75,9 +73,7 @@ FROM validated ANTI JOIN trained USING (team_id) LEFT JOIN teams USING (team_id)
 
 def prepare_season_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a training set that holds out the latest season, and return its examples."""
-    stored = prepare.prepare_season_split(
-        spark, read_table(spark, data_dir, "games"), scratch_folder(spark, "season-split")
-    )
+    stored = prepare.prepare_season_split(spark, _games(spark, data_dir), scratch_folder(spark, "season-split"))
     return stored.examples.select("game_id", "season", *examples.FEATURE_COLUMNS, "split_name")
 
 
@@ -87,12 +83,14 @@ WITH {EXAMPLES} SELECT game_id, season, team1, team2, score_diff, outcome, split
 
 def prepare_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a training set that holds out a random fifth with balanced outcomes, and return its examples."""
-    stored = prepare.prepare_random_split(
-        spark, read_table(spark, data_dir, "games"), scratch_folder(spark, "random-split")
-    )
+    stored = prepare.prepare_random_split(spark, _games(spark, data_dir), scratch_folder(spark, "random-split"))
     return stored.examples.drop("season")
 
 
 def split_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples with a random fifth of the games held out whole."""
     return random_split.split_by_game(mirror_games(spark, data_dir)).drop("season")
+
+
+def _games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "games")

@@ -13,7 +13,7 @@ from hoopcast.sources.tables import read_table
 
 def game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's margin and both sides' shooting percentages."""
-    return profile.with_game_features(read_table(spark, data_dir, "games")).select("game_id", *profile.DERIVED_FEATURES)
+    return profile.with_game_features(_games(spark, data_dir)).select("game_id", *profile.DERIVED_FEATURES)
 
 
 _DERIVED_FEATURES = """w_score - l_score AS margin,
@@ -26,7 +26,7 @@ GAME_FEATURES_SQL = f"SELECT game_id, {_DERIVED_FEATURES} FROM games"
 
 def team_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team that appears in a game, numbered in ID order."""
-    return teams.number_teams(teams.distinct_teams(read_table(spark, data_dir, "games")))
+    return teams.number_teams(teams.distinct_teams(_games(spark, data_dir)))
 
 
 TEAM_IDS_SQL = f"WITH {PLAYING_TEAMS} SELECT team_id, row_number() OVER (ORDER BY team_id) - 1 AS team_no FROM playing"
@@ -34,7 +34,7 @@ TEAM_IDS_SQL = f"WITH {PLAYING_TEAMS} SELECT team_id, row_number() OVER (ORDER B
 
 def team_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's wins, losses and win percentage."""
-    return teams.team_records(read_table(spark, data_dir, "games"))
+    return teams.team_records(_games(spark, data_dir))
 
 
 TEAM_RECORDS_SQL = f"""
@@ -46,9 +46,7 @@ FROM appearances GROUP BY team_id"""
 
 def top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 teams that played the most games, with their names and records."""
-    busiest = teams.label_teams(
-        teams.top_teams(read_table(spark, data_dir, "games")), read_table(spark, data_dir, "teams")
-    )
+    busiest = teams.label_teams(teams.top_teams(_games(spark, data_dir)), read_table(spark, data_dir, "teams"))
     return busiest.select("team_id", "place", "team_name", "wins", "losses", "n_games", "win_pct", "record_label")
 
 
@@ -61,7 +59,7 @@ QUALIFY place <= 20"""
 
 def team_season_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's record, points and shooting in each season."""
-    return teams.team_season_profiles(read_table(spark, data_dir, "games"))
+    return teams.team_season_profiles(_games(spark, data_dir))
 
 
 TEAM_SEASON_PROFILES_SQL = f"""
@@ -76,7 +74,7 @@ WHERE season IS NOT NULL GROUP BY season, team_id"""
 
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of every pair of teams that met."""
-    return teams.head_to_head_records(read_table(spark, data_dir, "games"))
+    return teams.head_to_head_records(_games(spark, data_dir))
 
 
 HEAD_TO_HEAD_RECORDS_SQL = f"""
@@ -90,7 +88,7 @@ FROM complete_games WHERE w_team_id <> l_team_id GROUP BY team1, team2"""
 
 def season_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean scores, margins and winners' shooting, season by season."""
-    return profile.season_trends(read_table(spark, data_dir, "games"))
+    return profile.season_trends(_games(spark, data_dir))
 
 
 SEASON_TRENDS_SQL = """
@@ -102,7 +100,7 @@ FROM games WHERE season IS NOT NULL GROUP BY season"""
 
 def score_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-bin histograms of winning scores, losing scores and margins."""
-    return profile.score_distributions(read_table(spark, data_dir, "games"))
+    return profile.score_distributions(_games(spark, data_dir))
 
 
 SCORE_DISTRIBUTIONS_SQL = f"""
@@ -114,18 +112,18 @@ FROM bars JOIN (SELECT label, avg(amount) AS mean_value FROM measures GROUP BY l
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five approximate quantiles of the scores and margins in each season."""
-    return profile.approx_score_quantiles(read_table(spark, data_dir, "games"))
+    """Five quantiles of the scores and margins in each season."""
+    return profile.score_quantiles(_games(spark, data_dir))
 
 
 def approx_matchup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different pairings were played in each season, and up to it."""
-    return profile.approx_matchup_coverage(read_table(spark, data_dir, "games"))
+    return profile.approx_matchup_coverage(_games(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the margin, the shooting percentages and the box score counts."""
-    return profile.correlation_matrix(read_table(spark, data_dir, "games"))
+    return profile.correlation_matrix(_games(spark, data_dir))
 
 
 CORRELATION_MATRIX_SQL = f"""
@@ -144,7 +142,7 @@ FROM cells a JOIN cells b USING (row_no) GROUP BY feature_a, feature_b"""
 
 def margin_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shooting and box score features, ranked by their correlation with the margin."""
-    return profile.margin_correlations(read_table(spark, data_dir, "games"))
+    return profile.margin_correlations(_games(spark, data_dir))
 
 
 MARGIN_CORRELATIONS_SQL = f"""
@@ -155,7 +153,7 @@ FROM ({CORRELATION_MATRIX_SQL}) WHERE feature_a = 'margin' AND feature_b <> 'mar
 
 def profile_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six tables of the data set report and return every number in them."""
-    charts = report.profile_games(spark, read_table(spark, data_dir, "games"), scratch_folder(spark, "profile"))
+    charts = report.profile_games(spark, _games(spark, data_dir), scratch_folder(spark, "profile"))
     return report.chart_figures(charts)
 
 
@@ -176,3 +174,7 @@ SELECT 'season_trends', season::VARCHAR,
        unnest(['mean_margin', 'mean_w_score', 'mean_l_score', 'mean_w_fg_pct', 'mean_w_fg3_pct']),
        unnest([mean_margin, mean_w_score, mean_l_score, mean_w_fg_pct, mean_w_fg3_pct])
 FROM ({SEASON_TRENDS_SQL})"""
+
+
+def _games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "games")

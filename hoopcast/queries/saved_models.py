@@ -71,9 +71,8 @@ SELECT model_name, game_id, team1, team2, outcome, pred FROM predictions"""
 
 def score_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every historical example scored by the neural network."""
-    return _score_history(
-        spark, data_dir, saved_models.read_models(spark, data_dir, [NEURAL_NETWORK])
-    ).drop("model_name")
+    models = saved_models.read_models(spark, data_dir, [NEURAL_NETWORK])
+    return _score_history(spark, data_dir, models).drop("model_name")
 
 
 SCORE_NEURAL_NET_SQL = f"""
@@ -83,13 +82,13 @@ SELECT game_id, team1, team2, outcome, pred FROM predictions"""
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each model's diagnostics on the held-out season and return their headline figures."""
-    games, models = read_table(spark, data_dir, "games"), saved_models.read_models(spark, data_dir)
+    games, models = _games(spark, data_dir), saved_models.read_models(spark, data_dir)
     return headline_figures(evaluate_models(games, models, scratch_folder(spark, "evaluation")))
 
 
 def margin_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the margin, which gives the result away, flatters each model's validation scores."""
-    return audits.margin_leak_report(read_table(spark, data_dir, "games"), saved_models.read_models(spark, data_dir))
+    return audits.margin_leak_report(_games(spark, data_dir), saved_models.read_models(spark, data_dir))
 
 
 MARGIN_LEAK_REPORT_SQL = f"""
@@ -106,9 +105,7 @@ FROM predictions GROUP BY model_name, margin_mode"""
 
 def team_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which teams each model overrates or underrates, season by season."""
-    return audits.team_prediction_errors(
-        read_table(spark, data_dir, "games"), saved_models.read_models(spark, data_dir)
-    )
+    return audits.team_prediction_errors(_games(spark, data_dir), saved_models.read_models(spark, data_dir))
 
 
 TEAM_PREDICTION_ERRORS_SQL = f"""
@@ -176,10 +173,14 @@ FROM distances QUALIFY place <= 5"""
 
 
 def _playing_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_teams(read_table(spark, data_dir, "games"))
+    return distinct_teams(_games(spark, data_dir))
 
 
 def _score_history(spark: SparkSession, data_dir: str, models: Sequence[WinProbabilityModel]) -> DataFrame:
-    games = read_table(spark, data_dir, "games")
+    games = _games(spark, data_dir)
     scored = score_with_each(SeasonSplit.fit(games).examples(games), models)
     return scored.select("model_name", "game_id", "team1", "team2", "outcome", "pred")
+
+
+def _games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "games")

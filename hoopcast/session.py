@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +22,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session for one machine. On a cluster, pass the library the session that `spark-submit` configures."""
@@ -48,6 +52,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/hoopcast/{label}-{uuid.uuid4().hex}"
 
 
+def task_count(spark: SparkSession, n_units: int, fewest: int, most: int) -> int:
+    """Tasks for work that Spark cannot size from its input: one per core, if each gets `fewest` to `most` units."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_units / fewest))
+    return max(1, to_fill_cores, math.ceil(n_units / most))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few local rows as a DataFrame. Handing them over as Arrow spares each later action a Python task."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -64,9 +74,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """`write_table` for each named table, side by side, into `<folder>/<name>`."""
     spark = next(iter(tables.values())).sparkSession
-    return dict(
-        zip(tables, map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables))
-    )
+    written = map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, written))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -92,18 +101,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply SQL settings for the length of a block. Threads take turns, so that none restores another's settings."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

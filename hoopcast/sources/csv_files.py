@@ -63,20 +63,19 @@ class CsvFiles:
         for name in names or ():
             if name not in entries:
                 raise FileNotFoundError(f"There is no file {root.rstrip('/')}/{name}")
-        paths = [root] if names is None or set(names) == set(entries) else [
-            f"{root}/{entries[name]}" for name in set(names)
-        ]
-        paths = [files.literal_path(path) for path in paths]
+        if names is None or set(names) == set(entries):
+            paths = [files.literal_path(root)]
+        else:
+            paths = [files.literal_path(f"{root}/{entries[name]}") for name in set(names)]
 
         if any(entry.startswith(_SPLIT_FILE) for entry in entries.values()):
             text = spark.read.schema("value string, file_name string").option("basePath", root).text(paths)
         else:
-            text = spark.read.text(paths).withColumn(
-                "file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-            )
-        text = text.selectExpr(
+            own_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+            text = spark.read.text(paths).withColumn("file_name", own_name)
+        text = text.where("value <> ''").selectExpr(
             "file_name", "_metadata.file_path AS path", "_metadata.file_block_start AS offset", "value AS line"
-        ).where("line <> ''")
+        )
         # A file's first block is read in order by one task, so the header is its row with the lowest ID.
         openings = text.where("offset = 0").withColumn("position", F.monotonically_increasing_id())
         headers = openings.groupBy("path", "file_name").agg(F.min_by("line", "position").alias("line"))
@@ -100,13 +99,17 @@ class CsvFiles:
             .withColumn("cell", F.expr("try_element_at(cells, column_no)"))
         )
         cell = F.col("cell")
-        kind = F.when(is_missing(cell), 0).when(matches(cell, INTEGER), 1).when(matches(cell, DECIMAL), 2).otherwise(3)
-        counts = cells.withColumn("kind", kind).groupBy("file_name", "column_no").agg(
-            F.expr("sum(weight) AS n_rows"),
-            *(
-                F.expr(f"sum(if(kind = {k}, weight, 0)) AS n_{name}")
-                for k, name in enumerate(("missing", "long", "double", "other"))
-            ),
+        kind = (
+            F.when(is_missing(cell), "missing")
+            .when(matches(cell, INTEGER), "long")
+            .when(matches(cell, DECIMAL), "double")
+            .otherwise("other")
+        )
+        tallies = [f"sum(if(kind = '{name}', weight, 0)) AS n_{name}" for name in ("missing", "double", "other")]
+        counts = (
+            cells.withColumn("kind", kind)
+            .groupBy("file_name", "column_no")
+            .agg(F.expr("sum(weight) AS n_rows"), *map(F.expr, tallies))
         )
         names = self.headers.selectExpr("file_name", "posexplode(header) AS (pos, column_name)")
         names = names.selectExpr("file_name", "pos + 1 AS column_no", "column_name").distinct()

@@ -80,9 +80,7 @@ class GameTable:
         """
         manifest = _manifest(self.spark, self.location) or {"layers": [], "load_id": None}
         if load_id is not None and load_id == manifest["load_id"]:
-            return Changes(
-                *(self._read_layers(manifest, part, last_only=True).drop("_layer") for part in Changes._fields)
-            )
+            return self._latest_changes(manifest)
         if len(manifest["layers"]) >= self.max_layers:
             self.compact()
             manifest = _manifest(self.spark, self.location)
@@ -99,24 +97,26 @@ class GameTable:
             self._write_layer(folder, Changes(rows, rows.limit(0)), [], None)
 
     def _write_layer(self, folder: str, changes: Changes, below: Sequence[int], load_id: str | None) -> Changes:
-        written = write_tables(changes._asdict(), folder)
+        write_tables(changes._asdict(), folder)
         layers = [*below, versions.version_number(folder)]
         manifest = {"layers": layers, "load_id": load_id, "schema": changes.added.schema.jsonValue()}
         files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
-        return Changes(*(table.drop("_layer") for table in written.values()))
+        return self._latest_changes(manifest)
 
-    def _read_layers(self, manifest: dict, part: str, last_only: bool = False) -> DataFrame:
-        layers = manifest["layers"][-1:] if last_only else manifest["layers"]
-        paths = (f"{versions.version_folder(self.location, layer)}/{part}" for layer in layers)
+    def _latest_changes(self, manifest: dict) -> Changes:
+        top = manifest | {"layers": manifest["layers"][-1:]}
+        return Changes(*(self._read_layers(top, part).drop("_layer") for part in Changes._fields))
+
+    def _read_layers(self, manifest: dict, part: str) -> DataFrame:
+        paths = (f"{versions.version_folder(self.location, layer)}/{part}" for layer in manifest["layers"])
         return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
 
     def _current_rows(self, manifest: dict) -> DataFrame:
         added = self._read_layers(manifest, "added")
         if len(manifest["layers"]) == 1:
             return added
-        return added.join(
-            self._read_layers(manifest, "replaced"), ["game_id", "_layer"], "left_anti"
-        ).select(added.columns)
+        replaced = self._read_layers(manifest, "replaced")
+        return added.join(replaced, ["game_id", "_layer"], "left_anti").select(added.columns)
 
 
 def _merge(stored: DataFrame, delivered: DataFrame) -> Changes:
@@ -148,4 +148,4 @@ def _merge(stored: DataFrame, delivered: DataFrame) -> Changes:
 
 def _manifest(spark: SparkSession, location: str, required: bool = False) -> dict | None:
     folder = versions.current(spark, location) if required else versions.find_current(spark, location)
-    return folder and files.read_json(spark, f"{folder}/{_MANIFEST}") | {"folder": folder}
+    return {**files.read_json(spark, f"{folder}/{_MANIFEST}"), "folder": folder} if folder else None

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.models.model import MODEL_NAMES, Head, ModelMetadata, WinProbabilityModel, embeddings_of
-from hoopcast.session import map_concurrently, small_table
+from hoopcast.session import map_concurrently, small_table, write_table
 from hoopcast.sources import files, versions
 from hoopcast.sources.tables import read_table
 
@@ -52,18 +52,15 @@ def models_from_tables(
 def write_model(model: WinProbabilityModel, folder: str) -> None:
     """Write a model into a new folder, with metadata that describes this very model."""
     spark = model.embeddings.sparkSession
-    model.embeddings.selectExpr(
-        "bigint(team_id)", "cast(embedding AS array<float>)"
-    ).write.parquet(f"{folder}/embeddings")
+    embeddings = model.embeddings.selectExpr("bigint(team_id)", "cast(embedding AS array<float>)")
+    stored = write_table(embeddings, f"{folder}/embeddings")
     num_teams = model.metadata.num_teams
     if num_teams is None:
-        num_teams = model.embeddings.selectExpr("coalesce(max(team_id) + 1, 0)").first()[0]
-    files.write_json(
-        spark, f"{folder}/weights.json", {name: tensor.tolist() for name, tensor in model.head._asdict().items()}
-    )
-    files.write_json(
-        spark, f"{folder}/metadata.json", asdict(ModelMetadata(num_teams, model.head.embedding_dim, model.name))
-    )
+        num_teams = stored.selectExpr("coalesce(max(team_id) + 1, 0)").first()[0]
+    weights = {name: tensor.tolist() for name, tensor in model.head._asdict().items()}
+    metadata = ModelMetadata(num_teams, model.head.embedding_dim, model.name)
+    files.write_json(spark, f"{folder}/weights.json", weights)
+    files.write_json(spark, f"{folder}/metadata.json", asdict(metadata))
 
 
 def save_models(models: Sequence[WinProbabilityModel], root: str) -> None:

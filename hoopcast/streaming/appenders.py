@@ -40,10 +40,8 @@ def answer_requests(
     requests: DataFrame, model: WinProbabilityModel, location: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Answer each `request_id` with the chance that its lower team ID wins, or quarantine it if its ID is not valid."""
-    matchups = with_neutral_margin(
-        with_matchup_teams(_first_deliveries(requests.select("request_id", "matchup_id"), ["request_id"]))
-    )
-    answers = model.score(matchups).selectExpr(
+    unseen = _first_deliveries(requests.select("request_id", "matchup_id"), ["request_id"])
+    answers = model.score(with_neutral_margin(with_matchup_teams(unseen))).selectExpr(
         "request_id", "matchup_id", "id_status", "if(id_status = 'valid', pred, NULL) AS pred"
     )
     writer = with_status(answers, F.col("id_status") != "valid").writeStream.format("parquet").partitionBy(STATUS)

@@ -25,12 +25,16 @@ _RECORD = "update.json"
 class _Update(NamedTuple):
     """What is recorded with a version. The last two fields sum up all batches so far and give the margin's scale."""
 
-    batch_id: int
-    n_examples: int
-    brier_before: float
-    brier_after: float
-    n_seen: int
-    margin_squares: int
+    batch_id: int = -1
+    n_examples: int = 0
+    brier_before: float | None = None
+    brier_after: float | None = None
+    n_examples_to_date: int = 0
+    margin_squares_to_date: float = 0.0
+
+
+_UPDATE_SCHEMA = """batch_id bigint, n_examples bigint, brier_before double, brier_after double,
+                    n_examples_to_date bigint, margin_squares_to_date double"""
 
 
 def keep_training(
@@ -46,33 +50,20 @@ def keep_training(
     A version records its batch, so a batch that is replayed after a stop is not learned twice. A batch without
     complete games makes no version.
     """
-    root = f"{location}/models"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        folder = versions.find_current(spark, model_location(root, model.name))
-        last = _Update(**files.read_json(spark, f"{folder}/{_RECORD}")) if folder else _Update(-1, 0, 0.0, 0.0, 0, 0)
+        spark, stored_at = batch.sparkSession, model_location(f"{location}/models", model.name)
+        latest = versions.find_current(spark, stored_at)
+        last = _read_update(spark, latest) if latest else _Update()
         if last.batch_id >= batch_id:
             return
-        mirrored = mirror_games(batch)
-        n_examples, squares = mirrored.selectExpr("count(*)", "sum(double(margin) * margin)").first()
-        if not n_examples:
-            return
-        n_seen, margin_squares = last.n_seen + n_examples, last.margin_squares + int(squares)
-        examples = mirrored.withColumn(
-            "score_diff", MarginScale.from_sums(n_seen, 0, margin_squares).score_diff(margin_mode)
-        )
-
-        before = load_model(spark, root, model.name) if folder else model
-        after = WinProbabilityClassifier(model.name, before, **(UPDATE_BUDGET | overrides)).fit(examples)
-        briers = after.score(before.score(examples, "before"), "after").agg(
-            brier_score("before"), brier_score("after")
-        ).first()
-        with versions.replacing(spark, model_location(root, model.name)) as folder:
-            write_model(after, folder)
-            files.write_json(
-                spark, f"{folder}/{_RECORD}", _Update(batch_id, n_examples, *briers, n_seen, margin_squares)._asdict()
-            )
+        start_model = load_model(spark, f"{location}/models", model.name) if latest else model
+        estimator = WinProbabilityClassifier(model.name, start_model, **(UPDATE_BUDGET | overrides))
+        if learned := _learn(estimator, mirror_games(batch), margin_mode, last):
+            new_model, record = learned
+            with versions.replacing(spark, stored_at) as folder:
+                write_model(new_model, folder)
+                files.write_json(spark, f"{folder}/{_RECORD}", record._replace(batch_id=batch_id)._asdict())
 
     return start(games.sparkSession, games.writeStream.foreachBatch(update), location, trigger)
 
@@ -82,17 +73,25 @@ def read_updates(spark: SparkSession, location: str, model_name: str) -> DataFra
 
     `brier_before` is the honest measure of progress, because the model had not seen those games yet.
     """
-    folders = reversed(list(versions.complete_folders(spark, model_location(f"{location}/models", model_name))))
-    updates = [
-        (versions.version_number(folder), _Update(**files.read_json(spark, f"{folder}/{_RECORD}")))
-        for folder in folders
-    ]
-    return small_table(
-        spark,
-        [
-            (model_name, version, u.batch_id, u.n_examples, u.n_seen, u.brier_before, u.brier_after)
-            for version, u in updates
-        ],
-        """model_name string, version int, batch_id bigint, n_examples bigint, n_examples_to_date bigint,
-           brier_before double, brier_after double""",
-    )
+    folders = versions.complete_folders(spark, model_location(f"{location}/models", model_name))
+    rows = sorted((model_name, versions.version_number(folder), *_read_update(spark, folder)) for folder in folders)
+    return small_table(spark, rows, f"model_name string, version int, {_UPDATE_SCHEMA}").drop("margin_squares_to_date")
+
+
+def _learn(
+    estimator: WinProbabilityClassifier, mirrored: DataFrame, margin_mode: MarginMode, last: _Update
+) -> tuple[WinProbabilityModel, _Update] | None:
+    n_examples, squares = mirrored.selectExpr("count(*)", "sum(double(margin) * margin)").first()
+    if not n_examples:
+        return None
+    n_to_date, squares_to_date = last.n_examples_to_date + n_examples, last.margin_squares_to_date + squares
+    scale = MarginScale.from_sums(n_to_date, 0, int(squares_to_date))
+    examples = mirrored.withColumn("score_diff", scale.score_diff(margin_mode))
+    model = estimator.fit(examples)
+    scored = model.score(estimator.initial_model.score(examples, "before"), "after")
+    briers = scored.agg(brier_score("before"), brier_score("after")).first()
+    return model, _Update(last.batch_id, n_examples, *briers, n_to_date, squares_to_date)
+
+
+def _read_update(spark: SparkSession, folder: str) -> _Update:
+    return _Update(**files.read_json(spark, f"{folder}/{_RECORD}"))

@@ -36,7 +36,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, rtol: float = 1e-9, a
         if pa.types.is_floating(found.type):
             assert found.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=rtol, atol=atol, err_msg=name)
-        else:
+        elif not found.equals(wanted):
             differences = [pair for pair in zip(found.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
             assert not differences, f"{name}: {len(differences)} values differ, such as {differences[:3]}"
 

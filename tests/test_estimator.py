@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from hoopcast.functions.probabilities import brier_score
-from hoopcast.models import averaging, dealing
 from hoopcast.models.estimator import WinProbabilityClassifier, fit_together
+from hoopcast.models.fitting import dealing, run
 from hoopcast.models.network import EXAMPLE
 from hoopcast.models.schedule import best_epoch
 from hoopcast.operators.examples import FEATURE_COLUMNS
@@ -70,7 +70,7 @@ def test_best_epoch_is_kept_and_scores_in_spark_as_it_did_in_training(examples,
 
 def test_model_is_the_same_when_lost_partitions_are_recomputed(examples, monkeypatch):
     with_cache = estimator(numReplicas=3).fit(examples)
-    monkeypatch.setattr(averaging, "cached", contextlib.nullcontext)
+    monkeypatch.setattr(run, "cached", contextlib.nullcontext)
     assert weights_of(estimator(numReplicas=3).fit(examples)) == weights_of(with_cache)
 
 
@@ -104,7 +104,7 @@ def test_a_flood_of_one_example_is_spread_over_blocks_and_batches(spark, monkeyp
         "1 AS outcome",
         "false AS validates",
     )
-    with averaging.replicate(flooded, max_teams_per_task=100, n_replicas=4) as replicas:
+    with run.replicate(flooded, max_teams_per_task=100, n_replicas=4) as replicas:
         blocks = [np.frombuffer(block.rows, EXAMPLE)["copies"] for block in replicas.resident.collect()]
         partitions = replicas.resident.groupBy(F.spark_partition_id()).count().collect()
     sizes = [block.sum() for block in blocks]

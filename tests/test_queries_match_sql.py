@@ -1,5 +1,7 @@
 """Every query that has SQL returns what its SQL states: on the shared tables, on odd rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hoopcast.queries.catalog import all_queries, defining_sql
@@ -9,11 +11,23 @@ from tests.comparison import assert_same_rows, run_sql
 STATED = {name: query for name, query in all_queries().items() if defining_sql(query)}
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, tables):
+    """The selected queries' pending results. On small tables a query mostly waits, so they run side by side."""
+    selected = (item for item in request.session.items if item.function is test_query_matches_its_sql)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, tables).toArrow(), STATED[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder, query = request.getfixturevalue(tables), STATED[name]
-    assert_same_rows(query(spark, folder).toArrow(), run_sql(folder, defining_sql(query)))
+def test_query_matches_its_sql(results, tables, name):
+    assert_same_rows(results[name].result(), run_sql(tables, defining_sql(STATED[name])))
 
 
 @pytest.mark.parametrize(
