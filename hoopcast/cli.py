@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hoopcast.functions.games import RESULT_COLUMNS, TEAM_COLUMNS
 from hoopcast.functions.matchups import FORECAST_SEASON
@@ -50,12 +50,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """profile the games, fit and evaluate the models, and write their submissions"""
-    full_run(spark, args.games, args.output, _estimators(args), args.margin_mode, args.season, args.single_file).show()
+    settings = _estimators(args), args.margin_mode, args.season, args.single_file
+    _show(full_run(spark, args.games, args.output, *settings))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """read result files into one typed table, setting bad lines and files aside"""
-    ingest_result_files(spark, args.csv_folder, args.output).rejected_files.show(truncate=False)
+    _show(ingest_result_files(spark, args.csv_folder, args.output).rejected_files)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,13 +66,13 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """fit, save and evaluate models"""
-    train_models(spark, args.games, _estimators(args), args.output, args.margin_mode).report["metrics"].show()
+    _show(train_models(spark, args.games, _estimators(args), args.output, args.margin_mode).report["metrics"])
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """evaluate saved models on the latest season"""
     games = open_games(spark, args.games, RESULT_COLUMNS)
-    headline_figures(evaluate_models(games, _saved_models(spark, args), args.output, args.margin_mode)).show()
+    _show(headline_figures(evaluate_models(games, _saved_models(spark, args), args.output, args.margin_mode)))
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +84,11 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a named query over a folder of tables"""
     result = all_queries()[args.name](spark, args.data_dir)
-    (versions.replace_table(result, args.output) if args.output else result).show()
+    _show(versions.replace_table(result, args.output) if args.output else result)
+
+
+def _show(table: DataFrame) -> None:
+    table.show(truncate=60)
 
 
 def _estimators(args: argparse.Namespace) -> list[WinProbabilityClassifier]:

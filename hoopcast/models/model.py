@@ -28,6 +28,10 @@ MODEL_NAMES = (NEURAL_NETWORK, *LINEAR_MODELS)
 
 DEFAULT_EMBEDDING_DIM = 16
 
+# Spark compiles a subexpression that occurs twice into a method of its own, so hidden units are summed in groups and
+# each group is written as two halves. One method for all is too large for the JVM to optimise, and 20 times slower.
+_UNITS_PER_METHOD = 8
+
 
 class Head(NamedTuple):
     """All weights but the embeddings, as flat arrays of doubles. A linear model's two hidden arrays are empty."""
@@ -54,6 +58,18 @@ class Head(NamedTuple):
         n_inputs = len(self.hidden_weight) // self.hidden_units if self.hidden_units else len(self.out_weight)
         return n_inputs // 2
 
+    def linear_and_kinks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """`matrix`, `bias` and `kinks`, such that with u = matrix @ x + bias the logit is u[0] + kinks @ abs(u[1:]).
+
+        A leaky unit is a straight line plus a multiple of its absolute value. In that form scoring has no branches,
+        and a linear model is just the case without kinks.
+        """
+        matrix, bias = fold_layers(self._asdict())
+        if not self.hidden_units:
+            return matrix, bias, np.empty(0)
+        straight, kinks = (1 + LEAKY_SLOPE) / 2 * self.out_weight, (1 - LEAKY_SLOPE) / 2 * self.out_weight
+        return np.vstack([straight @ matrix, matrix]), np.append(straight @ bias + self.out_bias, bias), kinks
+
 
 @dataclass(frozen=True)
 class ModelMetadata:
@@ -103,32 +119,29 @@ class WinProbabilityModel(Model):
         team, which leaves two lookups and a short generated expression per row. Spark broadcasts the lookup table if
         it is small, and otherwise shuffles and splits hot teams.
         """
-        matrix, bias = fold_layers(self.head._asdict())
+        matrix, bias, kinks = self.head.linear_and_kinks()
         width = len(bias)
-        looked_up = rows
+        looked_up, terms = rows, {}
         for team, side in zip(teams, ("_first", "_second")):
             looked_up = looked_up.join(self._team_terms.toDF(team, side), team, "left")
             refusal = f"raise_error(concat('No embedding for team ', `{team}`))"
             unknown = refusal if strict else f"array_repeat(0D, {2 * width})"
-            looked_up = looked_up.withColumn(side, F.expr(f"coalesce({side}, {unknown})"))
+            terms[side] = F.expr(f"coalesce({side}, {unknown})")
 
-        units = [
+        logit, *units = (
             f"(_first[{j}] + _second[{width + j}] + ({_sql(matrix[j, -1])} * score_diff + {_sql(bias[j])}))"
             for j in range(width)
-        ]
-        logit = units[0]
-        if self.head.hidden_units:
-            # Naming each unit twice makes Spark compile it into a method of its own. As a single method the sum is
-            # too large for the JVM's just-in-time compiler and runs twenty times slower.
-            active = [f"greatest({unit}, {_sql(LEAKY_SLOPE)} * {unit})" for unit in units]
-            logit = f"({_dot(self.head.out_weight, active)} + {_sql(self.head.out_bias[0])})"
-        scored = with_column_once(looked_up, output, F.expr(f"1 / (1 + exp(-{logit}))"))
+        )
+        for j in range(0, len(units), _UNITS_PER_METHOD):
+            half = _dot(kinks[j:] / 2, (f"abs{unit}" for unit in units[j : j + _UNITS_PER_METHOD]))
+            logit += f" + (({half}) + ({half}))"
+        scored = with_column_once(looked_up.withColumns(terms), output, F.expr(f"1 / (1 + exp(-({logit})))"))
         return scored.select(*dict.fromkeys([*rows.columns, output]))
 
     @cached_property
     def _team_terms(self) -> DataFrame:
-        """Per team, what it adds to each unit of the folded layer when it comes first, then when it comes second."""
-        matrix, _ = fold_layers(self.head._asdict())
+        """Per team, what it adds to each of the head's linear forms when it comes first, then when it comes second."""
+        matrix, _, _ = self.head.linear_and_kinks()
         weights = np.vstack(np.hsplit(matrix[:, :-1], 2))
         if not self.head.hidden_units:
             values = [f"embedding[{k}]" for k in range(weights.shape[1])]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,9 @@ from hoopcast.sources import files, versions
 # Which delivery of a game is current: the greatest by these columns, with null lowest.
 GAME_VERSION_ORDER = ("loaded_at", "w_score", "l_score", "w_team_id", "l_team_id", "season")
 
+IDS_PER_RANGE = 2**22
+MAX_RANGES = 64
+
 _MANIFEST = "_manifest.json"
 
 
@@ -87,13 +90,13 @@ class GameTable:
 
         with versions.replacing(self.spark, self.location) as folder:
             delivered = load.withColumn("_layer", F.lit(versions.version_number(folder)))
-            stored = self._current_rows(manifest) if manifest["layers"] else delivered.limit(0)
+            stored = self._current_rows(manifest).where(_near_ids(load)) if manifest["layers"] else delivered.limit(0)
             return self._write_layer(folder, _merge(stored, delivered), manifest["layers"], load_id)
 
     def compact(self) -> None:
-        """Rewrite the table as a single layer, which readers can scan without a join."""
+        """Rewrite the table as a single layer in ID order, which readers can scan without a join."""
         with versions.replacing(self.spark, self.location) as folder:
-            rows = self.read().withColumn("_layer", F.lit(versions.version_number(folder)))
+            rows = self.read().orderBy("game_id").withColumn("_layer", F.lit(versions.version_number(folder)))
             self._write_layer(folder, Changes(rows, rows.limit(0)), [], None)
 
     def _write_layer(self, folder: str, changes: Changes, below: Sequence[int], load_id: str | None) -> Changes:
@@ -119,6 +122,15 @@ class GameTable:
         return added.join(replaced, ["game_id", "_layer"], "left_anti").select(added.columns)
 
 
+def _near_ids(load: DataFrame) -> Column:
+    """A few ID ranges that cover the load's games. Pushed into the scan, they skip most of a long history."""
+    spans = load.groupBy(F.expr(f"game_id DIV {IDS_PER_RANGE}")).agg(F.min("game_id"), F.max("game_id"))
+    ranges = spans.limit(MAX_RANGES + 1).collect()
+    if not 0 < len(ranges) <= MAX_RANGES:
+        return F.lit(True)
+    return F.expr(" OR ".join(f"game_id >= {low} AND game_id <= {high}" for _, low, high in ranges))
+
+
 def _merge(stored: DataFrame, delivered: DataFrame) -> Changes:
     """Only games with more than one delivery need a decision, so only their whole rows are shuffled."""
     counts = delivered.groupBy("game_id").count()

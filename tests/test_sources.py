@@ -1,15 +1,20 @@
 """Reading CSV files and games, and the round trips of models and submissions. File contents are made up."""
 
+import csv
+import io
 import json
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from hoopcast.functions.csv_cells import split_cells
 from hoopcast.functions.games import RESULT_COLUMNS
 from hoopcast.models.model import ModelMetadata
 from hoopcast.plans.ingest import ingest_result_files
 from hoopcast.queries.ingest import LOAD_DATASET_SQL, READ_GAMES_SQL
-from hoopcast.session import session_settings
+from hoopcast.session import session_settings, small_table
 from hoopcast.sources import versions
 from hoopcast.sources.csv_files import CsvFiles, lay_out_files, list_datasets, load_dataset
 from hoopcast.sources.games import open_games
@@ -20,6 +25,18 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.sample_tables import csv_files
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_random_cells_survive_a_round_trip_through_csv(spark, quoting):
+    rng, text = random.Random(3), io.StringIO()
+    rows = [
+        ["".join(rng.choices('a1," $\\é', k=rng.randint(0, 5))) for _ in range(rng.randint(2, 5))] for _ in range(500)
+    ]
+    csv.writer(text, quoting=quoting).writerows(rows)
+    lines = small_table(spark, enumerate(text.getvalue().splitlines()), "line_no int, line string")
+    found = lines.orderBy("line_no").select(split_cells(F.col("line"))).collect()
+    assert [cells for (cells,) in found] == [[cell.strip(" ") for cell in row] for row in rows]
+
+
 def test_files_laid_out_in_parts_read_like_whole_ones(spark, odd_dir, tmp_path):
     root = str(tmp_path / "downloads")
     lay_out_files(read_table(spark, odd_dir, "csv_lines"), root, lines_per_part=3)

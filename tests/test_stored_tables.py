@@ -42,6 +42,16 @@ def test_games_do_not_depend_on_how_loads_are_cut_ordered_or_compacted(spark, od
     assert_same_rows(piecewise.read().select(expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize("n_games", [40, 300], ids=["few ranges", "too many ranges"])
+def test_corrections_reach_games_whose_ids_lie_far_apart(spark, tmp_path, n_games):
+    table = GameTable(spark, str(tmp_path))
+    games = spark.range(n_games).selectExpr("(id - 20) * 1000000007 AS game_id", "timestamp_seconds(0) AS loaded_at")
+    table.upsert(games)
+    corrections = games.where("game_id % 2 = 0").withColumn("loaded_at", F.expr("timestamp_seconds(1)"))
+    assert table.upsert(corrections).replaced.count() == n_games // 2
+    assert table.read().count() == n_games
+
+
 def test_repeated_load_changes_nothing_and_a_stopped_one_leaves_the_table_usable(
     spark, odd_games, tmp_path, monkeypatch
 ):
