@@ -38,6 +38,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return sample_tables.write(sample_tables.odd_tables(), tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def league_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd tables with enough regular games for a model to learn from."""
+    return sample_tables.write(sample_tables.league_tables(), tmp_path_factory.mktemp("league"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Saved models and nothing else."""

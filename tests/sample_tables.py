@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from hoopcast.functions.games import DETAILED_COLUMNS
+from hoopcast.functions.games import DETAILED_COLUMNS, RESULT_COLUMNS
 from hoopcast.models.model import MODEL_NAMES
 from hoopcast.sources.games import CSV_HEADERS
 from hoopcast.sources.tables import STREAM_SCHEMAS
@@ -100,6 +100,18 @@ def odd_tables() -> dict[str, pa.Table]:
     }
 
 
+def league_tables() -> dict[str, pa.Table]:
+    """The odd tables with 3,000 more games, among 30 teams whose lasting strengths decide most of them."""
+    rng, rows = random.Random(11), []
+    for game_id in range(1000, 4000):
+        points = {team: round(rng.gauss(team - 140, 8)) for team in rng.sample(range(200, 230), 2)}
+        loser, winner = sorted(points, key=points.get)
+        result = (rng.choice((2019, 2020, 2022, 2024)), winner, loser, points[winner], points[loser])
+        rows.append({"game_id": game_id, "loaded_at": instant(0), **dict(zip(RESULT_COLUMNS, result))})
+    tables = odd_tables()
+    return tables | {"games": pa.concat_tables([tables["games"], table(STREAM_SCHEMAS["games"], rows)])}
+
+
 def csv_files() -> dict[str, list[str]]:
     headers = [CSV_HEADERS[name] for name in DETAILED_COLUMNS]
     header, rest = ",".join(headers), ",".join(map(str, range(1, 29)))

@@ -15,8 +15,8 @@ EXAMPLE = ["game_id", "team1", "team2", "outcome"]
 
 
 @pytest.fixture(scope="module")
-def examples(data_dir):
-    return brute_force.examples(data_dir)
+def examples(league_dir):
+    return brute_force.examples(league_dir)
 
 
 @pytest.fixture(scope="module")
@@ -32,63 +32,66 @@ def baseline(examples):
 @pytest.mark.parametrize(
     "query", [training.train_neural_net, training.train_logistic, training.train_binary_classifier]
 )
-def test_model_beats_the_baseline(spark, data_dir, validation, baseline, query):
-    scored = query(spark, data_dir).toPandas()
+def test_model_beats_the_baseline(spark, league_dir, validation, baseline, query):
+    scored = query(spark, league_dir).toPandas()
     assert rows_of(scored, [*EXAMPLE, "score_diff"]) == rows_of(validation, [*EXAMPLE, "score_diff"])
     assert scored.pred.between(0, 1).all() and brier(scored) <= baseline
     assert (scored.groupby(["team1", "team2", "score_diff"]).pred.nunique() == 1).all()
     assert all(scored.groupby([team, "score_diff"]).pred.nunique().max() > 1 for team in ("team1", "team2"))
 
 
-def test_models_learn_from_team_identity_alone(spark, data_dir, validation, baseline):
-    by_model = dict(list(training.train_without_margin(spark, data_dir).toPandas().groupby("model_name")))
+def test_models_learn_from_team_identity_alone(spark, league_dir, validation, baseline):
+    by_model = dict(list(training.train_without_margin(spark, league_dir).toPandas().groupby("model_name")))
     assert set(by_model) == {"neural_network", "log_reg"}
     for scored in by_model.values():
         assert rows_of(scored, EXAMPLE) == rows_of(validation, EXAMPLE)
         assert (scored.groupby(["team1", "team2"]).pred.nunique() == 1).all() and brier(scored) <= baseline
 
 
-def test_full_run_compares_three_different_models(spark, data_dir, examples, validation, baseline):
-    comparison = training.full_run(spark, data_dir).toPandas()
-    n_teams = len(run_sql(data_dir, "SELECT w_team_id FROM games UNION SELECT l_team_id FROM games").drop_null())
-    sizes = (len(examples) - len(validation), len(validation), math.comb(n_teams, 2))
+@pytest.mark.parametrize("tables", ["league_dir", "data_dir"])
+def test_full_run_compares_three_different_models(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    comparison, examples = training.full_run(spark, folder).toPandas(), brute_force.examples(folder)
+    n_teams = len(run_sql(folder, "SELECT w_team_id FROM games UNION SELECT l_team_id FROM games").drop_null())
+    sizes = (*examples.split_name.value_counts()[["train", "val"]], math.comb(n_teams, 2))
     assert rows_of(comparison, ["n_train", "n_val", "n_matchups"]) == [sizes] * 3
-    assert comparison.brier.nunique() == 3 and (comparison.brier <= baseline).all()
+    assert comparison.brier.nunique() == 3
+    assert (comparison.brier <= win_share_brier(examples, examples.season.max())).all()
 
 
-def test_history_has_every_epoch_and_falls(spark, data_dir):
-    history = training.training_history(spark, data_dir).toPandas().sort_values("epoch_no")
+def test_history_has_every_epoch_and_falls(spark, league_dir):
+    history = training.training_history(spark, league_dir).toPandas().sort_values("epoch_no")
     assert list(history.epoch_no) == list(range(1, len(history) + 1))
     assert history.train_loss.iloc[-1] < history.train_loss.iloc[0] and history.learning_rate.iloc[0] == 0.001
     assert (history.is_best == (history.val_loss < history.val_loss.cummin().shift(fill_value=np.inf))).all()
     assert len(history) == 30 or not history.is_best.iloc[-7:].any()
 
 
-def test_restarted_run_has_the_losses_of_the_straight_one(spark, data_dir, examples, validation):
-    epochs = training.resume_training(spark, data_dir).toPandas().sort_values("epoch_no")
+def test_restarted_run_has_the_losses_of_the_straight_one(spark, league_dir, examples, validation):
+    epochs = training.resume_training(spark, league_dir).toPandas().sort_values("epoch_no")
     assert list(epochs.after_restart) == [False, False, True, True]
     assert set(epochs.n_examples) == {len(examples) - len(validation)}
     assert list(epochs.resumed_loss) == list(epochs.straight_loss)
     assert epochs.resumed_loss.nunique() == 4 and epochs.resumed_loss.min() < 0.25
 
 
-def test_tuning_chooses_the_lowest_score(spark, data_dir, baseline):
-    configs = training.tune_neural_net(spark, data_dir).toPandas()
+def test_tuning_chooses_the_lowest_score(spark, league_dir, baseline):
+    configs = training.tune_neural_net(spark, league_dir).toPandas()
     assert sorted(configs.config_no) == [1, 2, 3, 4] and configs.best_epoch.between(1, 20).all()
     assert list(configs.brier[configs.chosen]) == [configs.brier.min()] and configs.brier.min() <= baseline
 
 
-def test_backtest_predicts_each_of_the_last_seasons(spark, data_dir, examples):
-    by_season = dict(list(training.walk_forward_validation(spark, data_dir).toPandas().groupby("season")))
+def test_backtest_predicts_each_of_the_last_seasons(spark, league_dir, examples):
+    by_season = dict(list(training.walk_forward_validation(spark, league_dir).toPandas().groupby("season")))
     assert sorted(by_season) == sorted(examples.season.unique())[-3:]
     for season, scored in by_season.items():
         assert rows_of(scored, EXAMPLE) == rows_of(examples[examples.season == season], EXAMPLE)
         assert brier(scored) <= win_share_brier(examples, season) + 0.02
 
 
-def test_warm_start_improves_on_the_saved_model(spark, data_dir, validation, baseline):
-    scored = training.warm_start_model(spark, data_dir).toPandas()
-    leak_report = run_sql(data_dir, saved_models.MARGIN_LEAK_REPORT_SQL).to_pandas().set_index(
+def test_warm_start_improves_on_the_saved_model(spark, league_dir, validation, baseline):
+    scored = training.warm_start_model(spark, league_dir).toPandas()
+    leak_report = run_sql(league_dir, saved_models.MARGIN_LEAK_REPORT_SQL).to_pandas().set_index(
         ["model_name", "margin_mode"]
     )
     assert rows_of(scored, EXAMPLE) == rows_of(validation, EXAMPLE)
