@@ -37,7 +37,7 @@ def replicate(
         "count_if(validates) AS val_rows",
     ]
     teams = counted.selectExpr("*", "stack(2, team1, team2) AS team_id").groupBy("team_id").agg(*map(F.expr, sizes))
-    fetched = teams.orderBy("team_id").limit(max_teams_per_task + 1).toArrow()
+    fetched = teams.limit(max_teams_per_task + 1).toArrow().sort_by("team_id")
 
     if len(fetched) <= max_teams_per_task:
         totals = Sizes(*(int(fetched[name].to_numpy().sum()) // 2 for name in Sizes._fields))

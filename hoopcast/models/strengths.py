@@ -54,7 +54,7 @@ def fit_team_strengths(games: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     records = sides.groupBy("team_id").agg(
         F.expr("sum(n_games) AS n_games"), F.expr("sum(wins) AS wins"), F.expr("count(*) AS n_opponents")
     )
-    teams = records.orderBy("team_id").limit(MAX_BROADCAST_TEAMS + 1).toArrow()
+    teams = records.limit(MAX_BROADCAST_TEAMS + 1).toArrow().sort_by("team_id")
     if len(teams) > MAX_BROADCAST_TEAMS:
         rated = records.join(_minimize_with_joins(pairs, records, tolerance), "team_id")
         return rated.select("team_id", "n_games", "wins", F.exp("strength").alias("rating"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.functions.probabilities import is_gradable
+from hoopcast.operators.distributions import quantile_points
 from hoopcast.operators.metrics import BY_MODEL
 from hoopcast.operators.ordering import ROWS_PER_SLICE, with_next, with_preceding, with_slices
 
@@ -106,34 +107,29 @@ def best_threshold(levels: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame
 def approx_roc_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL, n_quantiles: int = 1000) -> DataFrame:
     """The best true positive rate at 1% to 99% false positives, and the area, from one pass of bounded memory.
 
-    Each outcome's predictions are replaced by `n_quantiles` evenly spaced quantiles. That moves either rate by at
-    most 0.7 / `n_quantiles` at any threshold, and the area by at most twice as much.
+    Each outcome's predictions are replaced by evenly spaced quantiles. That moves either rate by at most
+    0.7 / `n_quantiles` at any threshold, and the area by at most twice as much.
     """
-    midpoints = f"array({', '.join(f'{(k + 0.5) / n_quantiles}D' for k in range(n_quantiles))})"
-    sketches = (
-        scored.where(is_gradable())
-        .groupBy(*by, "outcome")
-        .agg(F.expr("count(*) AS n"), F.expr(f"percentile_approx(pred, {midpoints}, {10 * n_quantiles}) AS quantiles"))
-    )
-    # From here on a group has at most 2 * n_quantiles rows.
-    above = Window.partitionBy(*by).orderBy(F.desc("threshold"))
+    group = Window.partitionBy(*by)
+    above = group.orderBy(F.desc("value"))
     points = (
-        sketches.repartition(*by)
-        .selectExpr("*", "posexplode(quantiles) AS (pos, threshold)")
-        .groupBy(*by, "threshold")
+        quantile_points(scored.where(is_gradable()), [*by, "outcome"], "pred", n_quantiles)
+        .repartition(*by)
+        .groupBy(*by, "value")
         .agg(
-            F.expr("count_if(outcome = 1) AS positives"),
-            F.expr("count_if(outcome = 0) AS negatives"),
-            F.expr("sum(if(pos = 0, n, 0)) AS n"),
+            F.expr("sum(weight * outcome) AS positives"),
+            F.expr("sum(weight * (1 - outcome)) AS negatives"),
+            F.expr("sum(n_rows) AS n_rows"),
         )
-        .withColumns({"tp": F.sum("positives").over(above), "fp": F.sum("negatives").over(above)})
+        .withColumn("tp", F.sum("positives").over(above))
+        .withColumn("fpr", F.try_divide(F.sum("negatives").over(above), F.sum("negatives").over(group)))
     )
     return (
         points.selectExpr("*", "explode(sequence(1, 99)) AS fpr_percent")
         .groupBy(*by, "fpr_percent")
         .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr(f"max(if(100 * fp <= fpr_percent * {n_quantiles}, tp, 0)) / {n_quantiles} AS tpr"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("try_divide(max(if(100 * fpr <= fpr_percent, tp, 0)), max(tp)) AS tpr"),
             F.expr(f"{_AREA} AS roc_auc"),
         )
         .where("roc_auc IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Histograms and kernel densities of a column, per group. Each takes one pass for the range and one for the shape."""
+"""Histograms, kernel densities and quantile summaries of a column, per group. Neither may be null."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from hoopcast.session import materialize
 CELL_WIDTH = 1 / 64
 SERIES_TERMS = 12
 
+# How many input partitions' sketches one task merges.
+PARTITIONS_PER_MERGE = 1024
+
 
 def histogram(rows: DataFrame, by: Sequence[str], column: str, bins: int, weight: Column | None = None) -> DataFrame:
     """Count a non-null column in `bins` equal bins over each group's own range, empty bins included.
@@ -106,6 +109,32 @@ def kernel_density(rows: DataFrame, by: Sequence[str], column: str, points: int)
     )
 
 
+def merge_branch() -> Column:
+    """An extra grouping column for sketches, without which a single task would merge one from every partition."""
+    return F.expr(f"spark_partition_id() DIV {PARTITIONS_PER_MERGE} AS branch")
+
+
+def quantile_points(rows: DataFrame, by: Sequence[str], column: str, n_points: int) -> DataFrame:
+    """Stand-ins for each group's values: a few observed `value`s with a `weight`, from one pass of bounded memory.
+
+    The share of the weight below any number is within 0.7 / `n_points` of the share of the rows. A group has
+    `n_points` of them per merge branch. Their `n_rows` add up to its exact size, and `greatest` peaks at its maximum.
+    """
+    midpoints = f"array({', '.join(f'{(k + 0.5) / n_points}D' for k in range(n_points))})"
+    sketches = (
+        rows.select(*by, F.col(column).alias("value"), merge_branch())
+        .groupBy(*by, "branch")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("max(value) AS greatest"),
+            F.expr(f"percentile_approx(value, {midpoints}, {5 * n_points}) AS quantiles"),
+        )
+    )
+    return sketches.selectExpr("*", "posexplode(quantiles) AS (pos, value)").selectExpr(
+        *by, "value", f"n / {n_points} AS weight", "if(pos = 0, n, 0) AS n_rows", "greatest"
+    )
+
+
 def _last_edge_reached(first: int, last: int) -> str:
     """SQL for a binary search among the bins `first` to `last`: the highest whose lower edge is at most `value`."""
     if first == last:

@@ -1,4 +1,4 @@
-"""How good predictions are. Inputs have an `outcome`, a `pred` and the grouping columns `by`.
+"""How good predictions are. Inputs have an `outcome`, a `pred` and the non-null grouping columns `by`.
 
 Rows whose probability is missing or impossible are left out, and so are rows without a known outcome wherever the
 outcome matters. Repeated rows count as often as they occur.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.functions.probabilities import (
@@ -21,7 +21,7 @@ from hoopcast.functions.probabilities import (
     predicted_class,
     squared_error,
 )
-from hoopcast.operators.distributions import histogram, kernel_density
+from hoopcast.operators.distributions import histogram, kernel_density, quantile_points
 from hoopcast.operators.repeats import keep_greatest
 from hoopcast.session import materialize
 
@@ -95,7 +95,7 @@ def calibration_curve(scored: DataFrame, by: Sequence[str] = BY_MODEL, bins: int
 
 
 def equal_count_calibration(
-    scored: DataFrame, by: Sequence[str] = BY_MODEL, bins: int = CALIBRATION_BINS, sketch_accuracy: int = 1000
+    scored: DataFrame, by: Sequence[str] = BY_MODEL, bins: int = CALIBRATION_BINS, n_quantiles: int = 401
 ) -> DataFrame:
     """Calibration in `bins` bins of about equal size, numbered from 1.
 
@@ -103,8 +103,11 @@ def equal_count_calibration(
     Equal predictions share a bin, which can leave later bins empty.
     """
     rows = scored.where(is_gradable())
-    inner_edges = F.percentile_approx("pred", [edge / bins for edge in range(1, bins)], sketch_accuracy)
-    edges = materialize(rows.groupBy(*by).agg(F.array_append(inner_edges, F.max("pred")).alias("edges")))
+    group = Window.partitionBy(*by)
+    share = F.sum("weight").over(group.orderBy("value")) / F.sum("weight").over(group)
+    points = quantile_points(rows, by, "pred", n_quantiles).withColumn("share", share)
+    inner_edges = (F.expr(f"min(if(share >= {edge / bins}D, value, NULL))") for edge in range(1, bins))
+    edges = materialize(points.groupBy(*by).agg(F.array(*inner_edges, F.max("greatest")).alias("edges")))
     bin_no = F.expr(" + ".join(["1", *(f"int(pred > edges[{edge}])" for edge in range(bins - 1))]))
     filled = rows.join(edges, list(by), "left").groupBy(*by, bin_no.alias("bin_no")).agg(*_calibration_measures())
     every_bin = edges.selectExpr(*by, "posexplode(edges) AS (pos, upper_edge)")

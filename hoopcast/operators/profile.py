@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.functions.games import SHOTS, SIDES, score_margin, shooting_percentages
 from hoopcast.operators.correlation import correlations_with, pairwise_correlations
-from hoopcast.operators.distributions import histogram
+from hoopcast.operators.distributions import histogram, merge_branch
 from hoopcast.operators.ordering import with_preceding, with_slices
 from hoopcast.operators.teams import meetings
 from hoopcast.session import materialize
@@ -78,12 +78,11 @@ def approx_matchup_coverage(games: DataFrame, sketch_bits: int = 14) -> DataFram
     """Estimated distinct pairings in each season (`n_pairs`) and up to it (`n_pairs_to_date`).
 
     A theta sketch keeps the 2 ** `sketch_bits` least hashes. It is exact below that many pairings, has a standard
-    error of 0.8% beyond by default, and is the same for any order or repetition of the rows. A season's sketches are
-    merged in two steps, so that no task receives one from every input partition.
+    error of 0.8% beyond by default, and is the same for any order or repetition of the rows.
     """
     partial_sketches = (
         meetings(games.where("season IS NOT NULL"))
-        .selectExpr("season", "xxhash64(team1, team2) AS pairing", "spark_partition_id() DIV 256 AS branch")
+        .select("season", F.xxhash64("team1", "team2").alias("pairing"), merge_branch())
         .groupBy("season", "branch")
         .agg(F.count("*").alias("n_games"), F.theta_sketch_agg("pairing", sketch_bits).alias("sketch"))
     )

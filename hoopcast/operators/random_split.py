@@ -87,7 +87,7 @@ def _among_lowest(drawn: DataFrame, quota: int, counts: Mapping[int, int], shift
             break
         quota -= counts[prefix]
     borderline = drawn.where(F.shiftright("_lot", shift) == prefix)
-    if quota > _MAX_LOTS_SORTED and shift > 0:
+    if counts[prefix] > _MAX_LOTS_SORTED and shift > 0:
         shift = max(shift - _BITS_PER_PASS, 0)
         return _among_lowest(borderline, quota, _count_lots(borderline, F.lit(True), shift)[True], shift)
     lot, tie_break = borderline.select("_lot", "_tie_break").orderBy("_lot", "_tie_break").limit(quota).collect()[-1]

@@ -32,7 +32,7 @@ def full_run(
     season: int = FORECAST_SEASON,
     single_file: bool = False,
 ) -> DataFrame:
-    """Write `profile`, `models`, `loss_history`, `evaluation`, `submissions` and `comparison`, and return the last.
+    """Write the `profile`, the outputs of training, the `submissions` and the models' `comparison`; return that.
 
     `margin_leak` adds the validation scores without the margin, which are what the submissions can be expected to
     reach. The outputs replace those of an earlier run all at once, so they always belong together.

@@ -32,7 +32,7 @@ class TrainingSet(NamedTuple):
 def prepare_season_split(
     spark: SparkSession, source: GamesSource, location: str, margin_mode: MarginMode = "truncated"
 ) -> TrainingSet:
-    """Hold out the latest season as "val", the way a forecast for the next season will be judged."""
+    """Hold out the latest season as "val", which mimics forecasting the next one."""
     games = open_games(spark, source, RESULT_COLUMNS)
     split, seasons = run_concurrently(spark, lambda: SeasonSplit.fit(games), season_range(games).first)
     report = seasons.asDict() | {"scale": asdict(split.scale)}

@@ -15,8 +15,9 @@ from hoopcast.operators.embeddings import project_embeddings
 from hoopcast.operators.examples import MarginMode
 from hoopcast.operators.season_split import SeasonSplit
 from hoopcast.operators.teams import label_teams
+from hoopcast.operators.training_logs import loss_summary
 from hoopcast.plans.evaluate import write_evaluation
-from hoopcast.session import map_concurrently, run_concurrently, small_table, write_table
+from hoopcast.session import map_concurrently, run_concurrently, small_table, write_tables
 from hoopcast.sources.games import GamesSource, open_games
 from hoopcast.sources.saved_models import load_model, model_location, write_model
 from hoopcast.sources.versions import replace_table, replacing
@@ -34,7 +35,7 @@ class SeasonFit(NamedTuple):
 
 
 class Trained(NamedTuple):
-    """Models as reloaded from their files, the split, and the tables of their evaluation and `loss_history`."""
+    """Models as reloaded from their files, the split, and the tables of their evaluation and losses."""
 
     models: list[WinProbabilityModel]
     split: SeasonSplit
@@ -69,7 +70,7 @@ def train_models(
 
 
 def write_trained_models(fit: SeasonFit, folder: str) -> Trained:
-    """Write `models/<name>`, `loss_history` and `evaluation/*` into a new folder.
+    """Write `models/<name>`, `loss_history`, `loss_summary` and `evaluation/*` into a new folder.
 
     The evaluation is that of the reloaded models, so it vouches for the files and not just for the fit.
     """
@@ -79,13 +80,14 @@ def write_trained_models(fit: SeasonFit, folder: str) -> Trained:
         write_model(model, model_location(root, model.name))
         return load_model(spark, root, model.name)
 
-    models, history = run_concurrently(
-        spark,
-        lambda: map_concurrently(spark, store, fit.models),
-        lambda: write_table(loss_history(fit.models).coalesce(1), f"{folder}/loss_history"),
-    )
+    def write_losses() -> dict[str, DataFrame]:
+        epochs = loss_history(fit.models).coalesce(1)
+        summary = loss_summary(epochs.withColumn("run_id", epochs.model_name)).drop("run_id")
+        return write_tables({"loss_history": epochs, "loss_summary": summary}, folder)
+
+    models, losses = run_concurrently(spark, lambda: map_concurrently(spark, store, fit.models), write_losses)
     report = write_evaluation(fit.validation, models, f"{folder}/evaluation")
-    return Trained(models, fit.split, report | {"loss_history": history})
+    return Trained(models, fit.split, report | losses)
 
 
 def loss_history(models: Sequence[WinProbabilityModel]) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pytest import approx
 
 from hoopcast.operators import bootstrap, curves, profile
+from hoopcast.operators.metrics import equal_count_calibration
 from hoopcast.queries import games, metrics
 from hoopcast.sources.tables import read_table
 from tests import brute_force
@@ -19,6 +20,19 @@ APPROXIMATE = [
 ]
 
 
+@pytest.fixture(params=[1024, 1], ids=["one merge", "two-step merge"])
+def any_merge(request, monkeypatch):
+    monkeypatch.setattr("hoopcast.operators.distributions.PARTITIONS_PER_MERGE", request.param)
+
+
+@pytest.fixture
+def crowded_scores(spark):
+    """Many predictions in a tiny range, in partitions that differ in size and level."""
+    ids = spark.range(0, 8000, 1, 2).union(spark.range(8000, 9000, 1, 3))
+    pred = "0.5D + 1e-10 * (sin(id) + outcome / 2 + id / 9000) AS pred"
+    return ids.selectExpr("'m' AS model_name", "int(id % 3 = 0) AS outcome", pred)
+
+
 def assert_is_percentile(candidate, values, pct):
     assert candidate in set(values)
     assert 100 * (values < candidate).sum() <= (pct + 1) * len(values)
@@ -72,7 +86,7 @@ def test_matchup_coverage_is_exact_for_few_pairings(spark, any_dir):
     assert sorted(games.approx_matchup_coverage(spark, any_dir).collect()) == brute_force.rows_of(expected.to_pandas())
 
 
-def test_matchup_coverage_of_many_pairings_is_close_and_ignores_repeats(spark):
+def test_matchup_coverage_of_many_pairings_is_close_and_ignores_repeats(spark, any_merge):
     played = spark.range(300_000).selectExpr(
         "id DIV 100000 AS season", "id % 250000 DIV 500 AS w_team_id", "1000 + id % 500 AS l_team_id"
     )
@@ -88,15 +102,20 @@ def test_roc_curve(spark, any_dir):
     assert_roc_within_bounds(metrics.approx_roc_curve(spark, any_dir).toPandas(), brute_force.gradable(any_dir))
 
 
-def test_roc_curve_of_many_predictions_in_a_tiny_range(spark):
-    scored = spark.range(9000).selectExpr(
-        "'m' AS model_name", "int(id % 3 = 0) AS outcome", "0.5D + 1e-10 * (sin(id) + outcome / 2) AS pred"
-    )
-    assert_roc_within_bounds(curves.approx_roc_curve(scored).toPandas(), scored.toPandas())
+def test_roc_curve_of_crowded_predictions(crowded_scores, any_merge):
+    assert_roc_within_bounds(curves.approx_roc_curve(crowded_scores).toPandas(), crowded_scores.toPandas())
+
+
+def test_equal_count_calibration(spark, any_dir):
+    found = metrics.approx_equal_count_calibration(spark, any_dir)
+    assert_bins_are_even_and_exact(found.toPandas(), brute_force.gradable(any_dir))
+
+
+def test_equal_count_calibration_of_crowded_predictions(crowded_scores, any_merge):
+    assert_bins_are_even_and_exact(equal_count_calibration(crowded_scores).toPandas(), crowded_scores.toPandas())
 
 
-def test_equal_count_calibration_is_exact_for_the_edges_it_returns(spark, any_dir):
-    found, scored = metrics.approx_equal_count_calibration(spark, any_dir).toPandas(), brute_force.gradable(any_dir)
+def assert_bins_are_even_and_exact(found, scored):
     assert len(found) == 10 * scored.model_name.nunique()
     for name, rows in scored.groupby("model_name"):
         bins = found[found.model_name == name].sort_values("bin_no")

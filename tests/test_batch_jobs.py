@@ -112,6 +112,7 @@ def test_command_line_runs_everything_from_a_result_file_and_predicts_again(spar
         "profile",
         "models",
         "loss_history",
+        "loss_summary",
         "evaluation",
         "submissions",
         "comparison",

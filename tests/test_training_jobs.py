@@ -1,4 +1,4 @@
-"""The training queries, judged on the held-out season against predicting from each team's share of wins."""
+"""The training queries, scored on the held-out season against predicting from each team's share of wins."""
 
 import math
 
