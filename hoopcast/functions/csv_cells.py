@@ -9,21 +9,18 @@ MISSING_CELLS = ("", "NA")
 INTEGER = "-?[0-9]{1,18}"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# A cell and its closing comma. The first branch is a quoted cell, the second any other. Possessive quantifiers keep
-# matching linear, however long a cell is.
-_CELL = r'\G(?: *+"([^"]*+(?:""[^"]*+)*+)" *+|([^,]*+)),'
+# A cell, quoted or not, and its closing comma. Possessive quantifiers keep matching linear, however long a cell is.
+_CELL = r'\G( *+"[^"]*+(?:""[^"]*+)*+" *+|[^,]*+),'
 
 
 def split_cells(line: Column) -> Column:
     """Split at the commas outside double quotes, remove the quoting and trim spaces.
 
-    Most lines have neither quotes nor spaces and take the plain split. In the others a line break, which no line
-    contains, stands in for the separating commas.
+    Most lines have neither quotes nor spaces and take the plain split.
     """
-    unquoted = F.regexp_replace(F.concat(line, F.lit(",")), _CELL, "$1$2\n")
-    trimmed = F.ltrim(F.regexp_replace(F.replace(unquoted, F.lit('""'), F.lit('"')), " *+\n *+", "\n"))
-    general = F.regexp_extract_all(trimmed, F.lit("([^\n]*+)\n"))
-    return F.when(line.contains('"') | line.contains(" "), general).otherwise(F.split(line, ","))
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL))
+    cleaned = F.transform(cells, lambda cell: _unquote(F.trim(cell)))
+    return F.when(line.contains('"') | line.contains(" "), cleaned).otherwise(F.split(line, ","))
 
 
 def is_missing(cell: Column) -> Column:
@@ -32,3 +29,8 @@ def is_missing(cell: Column) -> Column:
 
 def matches(cell: Column, pattern: str) -> Column:
     return cell.rlike(rf"\A(?:{pattern})\z")
+
+
+def _unquote(cell: Column) -> Column:
+    content = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.like('"%"'), F.trim(content)).otherwise(cell)

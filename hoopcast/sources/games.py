@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.functions.csv_cells import INTEGER, matches, split_cells
+from hoopcast.functions.csv_cells import INTEGER, MISSING_CELLS, matches, split_cells
 from hoopcast.functions.games import DETAILED_COLUMNS, SIDES
+from hoopcast.operators.columns import with_column_once
 from hoopcast.session import materialize
 from hoopcast.sources import files
 from hoopcast.sources.csv_files import CsvFiles
@@ -69,21 +70,10 @@ def parse_games(csv: CsvFiles, spellings: Mapping[str, Sequence[str]] | None = N
     accepted = layouts.where("size(missing_columns) = 0")
     lines = csv.lines.join(accepted, "path")
 
-    # Joined by line breaks, which no cell contains, the wanted cells are checked with one match.
-    all_numbers = matches(F.concat_ws("\n", "wanted", F.lit("")), f"(?:(?:{INTEGER}|NA|)\n)++")
-    numbers = F.when(
-        F.expr("size(cells) = width") & all_numbers, F.expr("transform(wanted, c -> try_cast(c AS bigint))")
-    )
-    parsed = (
-        lines.where("line <> header_line")
-        .withColumn("cells", split_cells(F.col("line")))
-        .withColumn("wanted", F.expr("transform(positions, position -> try_element_at(cells, position))"))
-        .withColumn("numbers", numbers)
-        .selectExpr(
-            "file_name",
-            *(f"numbers[{k}] AS {name}" for k, name in enumerate(spellings)),
-            "if(numbers IS NULL, line, NULL) AS bad_line",
-        )
+    parsed = _with_numbers(lines.where("line <> header_line")).selectExpr(
+        "file_name",
+        *(f"numbers[{k}] AS {name}" for k, name in enumerate(spellings)),
+        "if(numbers IS NULL, line, NULL) AS bad_line",
     )
     headers_seen = lines.where("line = header_line").select("file_name", "line")
     repeated_headers = headers_seen.exceptAll(accepted.select("file_name", "header_line")).toDF("file_name", "bad_line")
@@ -105,6 +95,20 @@ def open_games(spark: SparkSession, source: GamesSource, columns: Sequence[str])
     return games.selectExpr(game_id, *(f"bigint({name}) AS {name}" for name in columns))
 
 
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    """Add the `numbers` at a line's `positions`, null where one is missing, or null altogether for a bad line."""
+
+    def present(position: Column) -> Column:
+        cell = F.try_element_at("cells", position)
+        return F.when(~cell.isin(*MISSING_CELLS), cell)
+
+    split = with_column_once(lines, "cells", split_cells(F.col("line")))
+    # Joined by line breaks, which no cell contains, the wanted cells are checked with one match.
+    all_integers = matches(F.concat_ws("\n", "wanted", F.lit("")), f"(?:{INTEGER}\n)*+")
+    numbers = F.when(F.expr("size(cells) = width") & all_integers, F.col("wanted").cast("array<bigint>"))
+    return split.withColumn("wanted", F.transform("positions", present)).withColumn("numbers", numbers)
+
+
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     first_file = files.first_data_file(spark, path)
     if first_file is None:
