@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -27,6 +27,7 @@ LINEAR_MODELS = (LOG_REG, BINARY_CLASSIFICATION)
 MODEL_NAMES = (NEURAL_NETWORK, *LINEAR_MODELS)
 
 DEFAULT_EMBEDDING_DIM = 16
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Spark compiles a subexpression that occurs twice into a method of its own, so hidden units are summed in groups and
 # each group is written as two halves. One method for all is too large for the JVM to optimise, and 20 times slower.
@@ -150,7 +151,10 @@ class WinProbabilityModel(Model):
         def project(vectors: pa.Array) -> pa.Array:
             return from_matrix(to_matrix(vectors) @ weights.T)
 
-        return self.embeddings.select("team_id", F.arrow_udf(project, ArrayType(DoubleType(), False))("embedding"))
+        terms = self.embeddings.select("team_id", F.arrow_udf(project, ArrayType(DoubleType(), False))("embedding"))
+        # Spark would size this table by the compressed embeddings, which are many times smaller, so it is counted.
+        too_large = self.embeddings.count() * len(weights) * 8 > MAX_BROADCAST_BYTES
+        return terms.hint("merge") if too_large else terms
 
 
 def score_side_by_side(rows: DataFrame, models: Sequence[WinProbabilityModel]) -> DataFrame:
@@ -168,10 +172,8 @@ def score_with_each(rows: DataFrame, models: Sequence[WinProbabilityModel]) -> D
 
 def embeddings_of(models: Sequence[WinProbabilityModel]) -> DataFrame:
     """The models' embeddings in one table, under `model_name`."""
-    first, *others = (model.embeddings.select(F.lit(model.name).alias("model_name"), "*") for model in models)
-    for table in others:
-        first = first.unionByName(table)
-    return first
+    tables = (model.embeddings.select(F.lit(model.name).alias("model_name"), "*") for model in models)
+    return reduce(DataFrame.unionByName, tables)
 
 
 def _sql(value: float) -> str:

@@ -13,11 +13,12 @@ from hoopcast.queries import games as game_queries
 from hoopcast.queries import metrics, saved_models, submissions
 from hoopcast.session import map_concurrently, scratch_folder, session_settings
 from hoopcast.sources.saved_models import read_models
+from tests.comparison import assert_same_rows, run_sql
 
 
-def plan_of(rows):
+def plan_of(rows, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -60,6 +61,21 @@ def test_hot_team_is_split_when_the_embeddings_are_too_large_to_broadcast(spark,
     assert "skew=true" in plan_of(scored)
 
 
+def test_network_lookup_is_broadcast_only_below_its_counted_size(spark, odd_dir, monkeypatch):
+    assert "BroadcastHashJoin" in plan_of(saved_models.score_neural_net(spark, odd_dir))
+    monkeypatch.setattr("hoopcast.models.model.MAX_BROADCAST_BYTES", 1000)
+    scored = saved_models.score_neural_net(spark, odd_dir)
+    assert_same_rows(scored.toArrow(), run_sql(odd_dir, saved_models.SCORE_NEURAL_NET_SQL))
+    assert "Broadcast" not in plan_of(scored)
+
+
+@pytest.mark.parametrize("query", [saved_models.score_neural_net, saved_models.matchup_symmetry])
+def test_generated_scoring_code_is_small_enough_for_the_jvm_to_compile(spark, odd_dir, query):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, odd_dir), "codegen"))
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_scratch_space_is_the_sessions_checkpoint_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
