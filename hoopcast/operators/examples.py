@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -20,11 +21,13 @@ MARGIN_MODES: tuple[MarginMode, ...] = ("scaled", "truncated", "none")
 FEATURE_COLUMNS = ("team1", "team2", "score_diff", "outcome")
 
 
-def mirror_games(games: DataFrame) -> DataFrame:
-    """Two examples per complete game: the winner's view with `outcome` 1, and the loser's with the margin negated."""
+def mirror_games(games: DataFrame, keep: Sequence[str] = ("game_id", "season")) -> DataFrame:
+    """Two examples per complete game: the winner's view with `outcome` 1, and the loser's with the margin negated.
+
+    Only the columns in `keep` are carried along, because a box score would not be mirrored with the teams.
+    """
     return games.where(is_complete()).selectExpr(
-        "game_id",
-        "season",
+        *keep,
         """stack(2,
                  w_team_id, l_team_id, w_score - l_score, 1,
                  l_team_id, w_team_id, l_score - w_score, 0) AS (team1, team2, margin, outcome)""",

@@ -24,8 +24,11 @@ _MAX_LOTS_SORTED = 10_000
 
 
 def split_stratified(examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add `split_name`, "test" for `test_share` of the examples (rounded up) and in proportion for each outcome."""
-    numbered = number_copies(examples)
+    """Add `split_name`, "test" for `test_share` of the examples (rounded up) and in proportion for each outcome.
+
+    Equal examples are told apart first, unless they already have the `copy_no` of `number_copies`.
+    """
+    numbered = examples if "copy_no" in examples.columns else number_copies(examples)
     drawn = numbered.withColumns(_lot(seed, numbered.columns))
     is_win = F.expr("outcome <=> 1")
     counts = _count_lots(drawn, is_win, 64 - _BITS_PER_PASS)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from hoopcast.functions.games import is_complete, score_margin
 from hoopcast.operators.examples import MarginMode, MarginScale, mirror_games
 from hoopcast.operators.teams import appearances
-from hoopcast.session import materialize
+from hoopcast.session import materialize, task_count
+
+GAMES_PER_TASK = (1_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,9 @@ class SeasonSplit:
         )
 
     def validation_examples(self, games: DataFrame, margin_mode: MarginMode = "truncated") -> DataFrame:
-        return self.examples(games.where(self.is_validation()), margin_mode)
+        """Just the "val" examples. A season usually lies in a few input files, so its games are spread out again."""
+        n_tasks = task_count(games.sparkSession, self.n_val_games, *GAMES_PER_TASK)
+        return self.examples(games.where(self.is_validation()).repartition(n_tasks), margin_mode)
 
 
 def season_range(games: DataFrame) -> DataFrame:

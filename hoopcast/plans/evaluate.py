@@ -45,7 +45,7 @@ def write_evaluation(
     """
     scored = score_with_each(examples.select(*SCORED_COLUMNS), models)
     if decimals is not None:
-        scored = scored.withColumn("pred", F.round("pred", decimals))
+        scored = scored.withColumn("pred", F.rint(F.col("pred") * 10**decimals) / 10**decimals)
     scored = write_table(scored, f"{folder}/scored_examples")
 
     def threshold_tables() -> dict[str, DataFrame]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopcast.functions.games import RESULT_COLUMNS
 from hoopcast.operators.examples import MarginMode, MarginScale, mirror_games
 from hoopcast.operators.random_split import SPLIT_SEED, TEST_SHARE, split_by_game, split_stratified
+from hoopcast.operators.repeats import number_copies
 from hoopcast.operators.season_split import SeasonSplit, season_range
 from hoopcast.operators.teams import distinct_teams
 from hoopcast.session import run_concurrently, write_tables
@@ -51,7 +52,13 @@ def prepare_random_split(
 ) -> TrainingSet:
     """Hold out a random share as "test". Unless `by_game`, a game's two examples may land on different sides."""
     games = open_games(spark, source, RESULT_COLUMNS)
-    examples = (split_by_game if by_game else split_stratified)(mirror_games(games), test_share, seed)
+    if by_game:
+        examples = split_by_game(mirror_games(games), test_share, seed)
+    else:
+        # Numbering the games shuffles half as many rows as numbering their examples would. The score tells apart
+        # two deliveries of a game that agree in their margin.
+        numbered = mirror_games(number_copies(games), keep=["game_id", "season", "w_score", "copy_no"])
+        examples = split_stratified(numbered, test_share, seed).drop("w_score", "copy_no")
     scale = MarginScale.fit(examples.where("split_name = 'train'"))
     split = {"test_share": test_share, "seed": seed, "by_game": by_game, "scale": asdict(scale)}
     return _store(examples.withColumn("score_diff", scale.score_diff(margin_mode)), games, split, location)

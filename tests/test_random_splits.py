@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hoopcast.operators import random_split
 from hoopcast.operators.examples import mirror_games
+from hoopcast.plans import prepare
 from hoopcast.queries.examples import prepare_random_split, split_by_game
 from tests import brute_force
 from tests.brute_force import rows_of
@@ -22,6 +23,14 @@ def test_random_split_is_whole_exact_balanced_and_scaled_by_its_training_side(sp
     assert (split.score_diff == np.trunc((split.margin - train.margin.mean()) / train.margin.std(ddof=0))).all()
 
 
+def test_corrections_with_the_same_margin_still_meet_the_quota(spark, tmp_path):
+    games = spark.range(50).selectExpr(
+        "1 AS game_id", "2020 AS season", "1 AS w_team_id", "2 AS l_team_id", "id + 5 AS w_score", "id AS l_score"
+    )
+    examples = prepare.prepare_random_split(spark, games, str(tmp_path)).examples
+    assert examples.where("split_name = 'test'").count() == 20
+
+
 def test_split_by_game_keeps_each_game_on_one_side(spark, any_dir):
     split = split_by_game(spark, any_dir).toPandas()
     assert rows_of(split, EXAMPLE) == rows_of(brute_force.examples(any_dir), EXAMPLE)
