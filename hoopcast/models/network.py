@@ -101,7 +101,7 @@ class Network:
     def dropout_gates(self, rng: np.random.Generator, batch_size: int) -> Callable[[int], np.ndarray]:
         """A source of gates for batches of up to `batch_size`: 0 drops a value and 1 / (1 - rate) keeps it.
 
-        Drawing them afresh would be a third of a step's work. Each batch takes a random stretch of one pool instead,
+        Drawing them afresh would add much to a step's work. Each batch takes a random stretch of one pool instead,
         which is as independent of its examples as new draws would be, because the examples are shuffled.
         """
         spare = 4096

@@ -60,7 +60,7 @@ def score_distributions(games: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
 def score_quantiles(games: DataFrame, percentiles: Sequence[int] = SCORE_PERCENTILES) -> DataFrame:
     """Quantiles of each score measure per season: the least value that `pct` percent of the games do not exceed.
 
-    Counting the few distinct scores is a smaller summary than a quantile sketch, several times faster, and exact.
+    Counting the few distinct scores is a smaller summary than a quantile sketch, faster, and exact.
     """
     by = ["season", "measure_name"]
     counts = _score_values(games.where("season IS NOT NULL"), ["season"]).groupBy(*by, "value").count()

@@ -15,7 +15,7 @@ from hoopcast.models.model import WinProbabilityModel, score_side_by_side
 from hoopcast.operators.entries import MATCHUP, latest_forecasts
 from hoopcast.operators.examples import with_neutral_margin
 from hoopcast.operators.matchups import all_matchups, invalid_matchups, valid_matchups
-from hoopcast.session import cached, map_concurrently, materialize, run_concurrently, write_table
+from hoopcast.session import map_concurrently, materialize, run_concurrently, write_table
 from hoopcast.sources import files
 from hoopcast.sources.saved_models import model_location
 from hoopcast.sources.submissions import read_submission, write_submission
@@ -35,15 +35,14 @@ def predict_all_matchups(
     span the IDs of the given teams.
     """
     spark, metadata = teams.sparkSession, {model.name: asdict(model.metadata) for model in models}
-    with replacing(spark, location) as folder, cached(teams):
-        submissions = write_submissions(
-            all_matchups(teams).withColumn("season", F.lit(season)), models, folder, single_file
-        )
-        for recorded in metadata.values():
-            if recorded["num_teams"] is None:
-                recorded["num_teams"] = teams.selectExpr("max(team_id) + 1").first()[0]
+    if unsized := [recorded for recorded in metadata.values() if recorded["num_teams"] is None]:
+        teams = materialize(teams)
+        id_bound = teams.selectExpr("max(team_id) + 1").first()[0]
+        for recorded in unsized:
+            recorded["num_teams"] = id_bound
+    with replacing(spark, location) as folder:
         files.write_json(spark, f"{folder}/models.json", metadata)
-    return submissions
+        return write_submissions(all_matchups(teams).withColumn("season", F.lit(season)), models, folder, single_file)
 
 
 def fill_template(requests: DataFrame, models: Sequence[WinProbabilityModel], location: str) -> DataFrame:

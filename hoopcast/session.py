@@ -90,13 +90,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for repeated passes. Lost partitions are recomputed from their lineage."""
-    was_cached = rows.is_cached
     rows.persist()
     try:
         yield rows
     finally:
-        if not was_cached:
-            rows.unpersist()
+        rows.unpersist()
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from pytest import approx
 
 from hoopcast.cli import main
 from hoopcast.functions.games import DETAILED_COLUMNS
+from hoopcast.models.model import LINEAR_MODELS
 from hoopcast.operators.teams import distinct_teams
 from hoopcast.plans import evaluate, full_run, ingest, predict, prepare, profile
 from hoopcast.queries.saved_models import evaluate_saved_models
@@ -94,6 +95,14 @@ def test_template_quarantines_bad_ids_and_a_rerun_replaces_it(spark, odd_dir, tm
     assert read_submission(spark, f"{versions.current(spark, str(tmp_path))}/submissions/log_reg").count() == 1
 
 
+def test_submissions_record_their_models_with_defaults_for_missing_metadata(spark, odd_dir, odd_games, tmp_path):
+    predict.predict_all_matchups(distinct_teams(odd_games), read_models(spark, odd_dir, LINEAR_MODELS), str(tmp_path))
+    assert json.loads(Path(versions.current(spark, str(tmp_path)), "models.json").read_text()) == {
+        "log_reg": {"num_teams": 3, "embedding_dim": 16, "model_type": None},
+        "binary_classification": {"num_teams": max(LATE_TEAMS) + 1, "embedding_dim": 16, "model_type": None},
+    }
+
+
 def test_blend_writes_the_mean_that_it_returns(spark, odd_dir, odd_games, tmp_path):
     blend = predict.blend_models(distinct_teams(odd_games), read_models(spark, odd_dir), str(tmp_path))
     written = read_submission(spark, f"{versions.current(spark, str(tmp_path))}/submission")
