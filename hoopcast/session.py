@@ -9,7 +9,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hoopcast.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
 _SETTINGS_LOCK = threading.RLock()
+_SCOPE: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
@@ -47,11 +54,48 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if root is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hoopcast-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_root()
     return f"{root.rstrip('/')}/hoopcast/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='hoopcast-')}"
+
+
+class ScratchScope:
+    """A `with` block at whose end the intermediate tables made inside it are removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.folders: list[str] = []
+
+    def __enter__(self) -> ScratchScope:
+        self._outside = copy_context()
+        self._token = _SCOPE.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _SCOPE.reset(self._token)
+        for folder in self.folders:
+            files.remove(self.spark, folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """`materialize` a result so that it outlives this block."""
+        return self._outside.copy().run(materialize, rows)
+
+
+def intermediate_folder(spark: SparkSession, label: str) -> str:
+    """A new scratch folder that is removed with the enclosing `ScratchScope`, or else when the application ends."""
+    folder = scratch_folder(spark, label)
+    scope = _SCOPE.get()
+    if scope is None:
+        files.make_until_exit(spark, folder)
+    else:
+        scope.folders.append(folder)
+    return folder
+
+
 def task_count(spark: SparkSession, n_units: int, fewest: int, most: int) -> int:
     """Tasks for work that Spark cannot size from its input: one per core, if each gets `fewest` to `most` units."""
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_units / fewest))
@@ -82,9 +126,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space, cutting their lineage.
 
     The stored size is known to the planner, so a later join broadcasts the rows only if they are below
-    `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles with adaptive splitting of hot keys.
+    `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles with adaptive splitting of hot keys. The table
+    lasts as long as an `intermediate_folder`, unless it is passed to `release` earlier.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "rows"))
+    folder = intermediate_folder(rows.sparkSession, "rows")
+    table = write_table(rows, f"{folder}/table")
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if table in _TABLE_FOLDERS:
+            files.remove(table.sparkSession, _TABLE_FOLDERS.pop(table))
 
 
 @contextmanager
@@ -117,8 +172,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's idle cores serve another. Results keep their order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Each thread needs its own copy of the caller's job group and other local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        # Each thread needs its own copy of the caller's scratch scope, job group and other local properties.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 
 

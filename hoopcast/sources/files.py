@@ -65,6 +65,25 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value).encode())
 
 
+def make_until_exit(spark: SparkSession, folder: str) -> None:
+    """Create a scratch folder that is removed when the application ends."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this application made."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that the session would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
