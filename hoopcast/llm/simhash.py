@@ -118,7 +118,7 @@ def _with_components(marked: DataFrame, identifier: str, max_distance: int) -> D
 
 
 def _buckets(nodes: DataFrame, segments: list[Segment]) -> DataFrame:
-    """The buckets within each segment's radius. Of two different values, only the larger needs to look for the other."""
+    """The buckets within each segment's radius. Of two different values, only the larger looks for the other."""
     steps = ", ".join(
         f"named_struct('shift', {segment.shift}, 'mask', {segment.mask}L, 'flip', {flip}L)"
         for segment in segments
