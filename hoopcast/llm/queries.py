@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.llm import credentials, mixing, simhash
+from hoopcast.llm import credentials, mixing, quality, simhash
+from hoopcast.llm.decontamination import find_benchmark_items
+from hoopcast.llm.embedding_groups import near_duplicate_vectors
+from hoopcast.llm.html_text import extract_main_text
+from hoopcast.llm.line_runs import drop_repeated_line_runs
+from hoopcast.llm.token_files import read_token_files, write_token_files
+from hoopcast.llm.toxicity import fit_toxicity_model
+from hoopcast.session import scratch_folder
 from hoopcast.sources.tables import read_table
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many credentials of each strong kind it holds, a digest of those, and all spans found."""
@@ -36,3 +47,55 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its place in a mixture that weighs each source by the square root of its size."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.schedule(docs, mixing.temperature_shares(docs))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity and offending sentences, by a model that never saw the labels of a held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    scored = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "sentences")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many others are near copies of it, the smallest ID in its group, and whether that is its own."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page: its main text."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its text without the runs of lines that came earlier in the corpus, and which runs those were."""
+    return drop_repeated_line_runs(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is good text and whether it is kept, learned without labels."""
+    return quality.quality_scores(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds a benchmark item or a near copy of one, and which items where."""
+    found = find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where its tokens lie in the corpus's token files, and their checksum."""
+    return written_tokens(read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"))
+
+
+def written_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files into a new folder and describe each document as it is read back from them.
+
+    The tokenizer is taken from `tokenizer_dir`, or else from the folder that the variable `TOKENIZER_DIR` names.
+    """
+    write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return read_token_files(docs.sparkSession, folder).selectExpr(
+        "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
