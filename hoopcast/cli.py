@@ -92,7 +92,12 @@ def _show(table: DataFrame) -> None:
 
 
 def _estimators(args: argparse.Namespace) -> list[WinProbabilityClassifier]:
-    return [standard_estimator(name, maxIter=args.epochs, stepSize=args.learning_rate) for name in args.model]
+    return [standard_estimator(name, **_training_params(args)) for name in args.model]
+
+
+def _training_params(args: argparse.Namespace) -> dict[str, float]:
+    params = {"maxIter": args.epochs, "stepSize": args.learning_rate, "batchSize": args.batch_size}
+    return params if args.dropout is None else params | {"dropout": args.dropout}
 
 
 def _saved_models(spark: SparkSession, args: argparse.Namespace) -> list[WinProbabilityModel]:
@@ -123,6 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, train):
         command.add_argument("--epochs", type=int, default=STANDARD_BUDGET["maxIter"])
         command.add_argument("--learning-rate", type=float, default=STANDARD_BUDGET["stepSize"])
+        command.add_argument("--batch-size", type=int, default=0, help="by default it grows from 64 with the data")
+        command.add_argument("--dropout", type=float, help="by default 0.7 for the network and 0.5 otherwise")
     for command in (run, predict):
         command.add_argument("--season", type=int, default=FORECAST_SEASON, help="season in the matchup IDs")
         command.add_argument("--single-file", action="store_true", help="write each submission as one file")

@@ -24,7 +24,7 @@ from hoopcast.operators.training_logs import STOP_PATIENCE
 from hoopcast.session import map_concurrently
 from hoopcast.sources.tables import require_columns
 
-# The most embedding values that a task holds or a broadcast carries: 250,000 teams of 16, 48 MB with their moments.
+# The most embedding values that the calling process fetches in an epoch: 250,000 teams of 16, 48 MB with their moments.
 MAX_EMBEDDING_VALUES = 4_000_000
 
 # The three standard models. The two linear ones differ only in their random start.
@@ -51,8 +51,7 @@ class WinProbabilityClassifier(Estimator, HasMaxIter, HasStepSize, HasSeed, HasV
     embeddingDim = _param("embeddingDim", "values per team", TypeConverters.toInt)
     hiddenUnits = _param("hiddenUnits", "size of the hidden layer; 0 for a linear model", TypeConverters.toInt)
     dropout = _param("dropout", "share of features dropped in training", TypeConverters.toFloat)
-    batchSize = _param("batchSize", "examples per step", TypeConverters.toInt)
-    growBatches = _param("growBatches", "whether batches grow beyond batchSize with the data", TypeConverters.toBoolean)
+    batchSize = _param("batchSize", "examples per step; 0 lets it grow from 64 with the data", TypeConverters.toInt)
     weightDecay = _param("weightDecay", "decoupled weight decay of AdamW", TypeConverters.toFloat)
     maxGradientNorm = _param("maxGradientNorm", "limit on the norm of a step's gradient", TypeConverters.toFloat)
     minStepSize = _param("minStepSize", "floor of the learning rate", TypeConverters.toFloat)
@@ -74,8 +73,7 @@ class WinProbabilityClassifier(Estimator, HasMaxIter, HasStepSize, HasSeed, HasV
             embeddingDim=DEFAULT_EMBEDDING_DIM,
             maxIter=30,
             stepSize=0.001,
-            batchSize=64,
-            growBatches=True,
+            batchSize=0,
             weightDecay=0.001,
             maxGradientNorm=1.0,
             plateauEpochs=4,
@@ -95,15 +93,15 @@ class WinProbabilityClassifier(Estimator, HasMaxIter, HasStepSize, HasSeed, HasV
 def fit_together(estimators: Sequence[WinProbabilityClassifier], dataset: DataFrame) -> list[WinProbabilityModel]:
     """Fit several estimators side by side on one dataset, which is read, shuffled and cached only once."""
     settings = [_settings(estimator) for estimator in estimators]
-    shared = ("validationIndicatorCol", "numReplicas", "growBatches")
+    shared = ("validationIndicatorCol", "numReplicas")
     layouts = {tuple(each.get(name) for name in shared) for each in settings}
     if len(layouts) != 1:
         raise ValueError(f"Estimators that are fitted together must agree on {', '.join(shared)}")
-    ((indicator, n_replicas, grow_batches),) = layouts
+    ((indicator, n_replicas),) = layouts
     max_teams = MAX_EMBEDDING_VALUES // max(each["embeddingDim"] for each in settings)
-    with replicate(_checked_examples(dataset, indicator), max_teams, n_replicas, grow_batches) as replicas:
+    with replicate(_checked_examples(dataset, indicator), max_teams, n_replicas) as replicas:
         if len(estimators) > 1:
-            replicas.resident.count()  # Fill the cache once, before the fits compete to do so.
+            replicas.dealt.shares.count()  # Fill the cache once, before the fits compete to do so.
         runs = [
             TrainingRun(replicas, estimator.model_type, own, estimator.initial_model)
             for estimator, own in zip(estimators, settings)
@@ -115,9 +113,12 @@ def _settings(estimator: WinProbabilityClassifier) -> dict[str, Any]:
     settings = {param.name: value for param, value in estimator.extractParamMap().items()}
     if not 0 <= settings["dropout"] < 1:
         raise ValueError(f"dropout must lie in [0, 1), not {settings['dropout']}")
-    for name in ("embeddingDim", "batchSize", "stepSize", "maxGradientNorm", "plateauEpochs", "patience"):
+    for name in ("embeddingDim", "stepSize", "maxGradientNorm", "plateauEpochs", "patience"):
         if not settings[name] > 0:
             raise ValueError(f"{name} must be positive, not {settings[name]}")
+    for name in ("batchSize", "numReplicas"):
+        if settings[name] < 0:
+            raise ValueError(f"{name} must not be negative, not {settings[name]}")
     return settings
 
 

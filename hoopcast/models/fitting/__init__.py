@@ -4,5 +4,6 @@ The examples are dealt out to replicas once and stay on the executors. In an epo
 state and takes mini-batch steps over its own share, and the states are averaged. Shares and random draws follow from
 the examples' values and the seed, so the model does not depend on the input's order, the cluster or retried tasks.
 
-An embedding table of checked size is `broadcast` with the other weights. A larger one stays a table and is `joined`.
+All arithmetic is in `task`. An embedding table of checked size is `broadcast` to it, and a larger one is `joined`;
+either way gives the same model.
 """

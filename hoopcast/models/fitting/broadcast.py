@@ -1,70 +1,34 @@
-"""Replicas for an embedding table that is small enough to broadcast."""
+"""Replicas whose teams, all taken together, are few enough to be sent out and fetched back by the calling process."""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hoopcast.models.fitting.dealing import Deal
-from hoopcast.models.fitting.replicas import Replicas, Sweep, TrainingState, as_report, report_size, with_zero_moments
-from hoopcast.models.fitting.task import BLOCK_SCHEMA, Block, Solver, pack_block, run_replica
-from hoopcast.operators.vectors import from_matrix, sum_over_partitions, to_matrix
+from hoopcast.models.fitting.replicas import Replicas
+from hoopcast.models.fitting.task import RESULT_SCHEMA, Assignment, average_teams, run_replica
 
 
 class BroadcastReplicas(Replicas):
-    """Every replica gets all embeddings, so an epoch is a single stage over cached, packed blocks."""
+    """An epoch is a single stage over the cached shares."""
 
-    def __init__(self, dealt: Deal, teams: pa.Table) -> None:
-        self.team_ids = team_ids = teams["team_id"].to_numpy()
-        self.trains = teams["n_train"].to_numpy() > 0
-        max_copies = dealt.max_copies
+    def hold(self, teams: DataFrame) -> pa.Table:
+        return teams.toArrow().sort_by("team_id")
 
-        def pack(rows: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist([pack_block(rows, team_ids, max_copies)._asdict()])
+    def _run(self, assignment: Assignment, teams: pa.Table) -> tuple[np.ndarray, pa.Table]:
+        shared = self.spark.sparkContext.broadcast(teams)
 
-        placed = dealt.rows.repartitionById(dealt.n_replicas, "replica")
-        super().__init__(dealt, placed.groupBy("replica", "block_no", "validates").applyInArrow(pack, BLOCK_SCHEMA))
-
-    @property
-    def fingerprint(self) -> list:
-        return [*super().fingerprint, hashlib.sha256(self.team_ids).hexdigest()]
-
-    def start(self, solver: Solver, head: np.ndarray, embeddings: DataFrame | None) -> TrainingState:
-        matrix = np.zeros((len(self.team_ids), solver.network.embedding_dim))
-        if embeddings is None:
-            matrix[self.trains] = np.random.default_rng([solver.seed, 0, 1]).standard_normal(matrix.shape)[self.trains]
-        else:
-            playing = self.spark.createDataFrame(pa.table({"team_id": self.team_ids}))
-            known = embeddings.join(playing, "team_id", "left_semi").toArrow()
-            if len(known):
-                matrix[np.searchsorted(self.team_ids, known["team_id"])] = to_matrix(known["embedding"])
-        return TrainingState(with_zero_moments(np.append(head, matrix)))
-
-    def sweep(self, solver: Solver, state: TrainingState, epoch_no: int, rate: float | None) -> Sweep:
-        shared = self.spark.sparkContext.broadcast((state.values, state.n_steps))
-
-        def report(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            blocks = (Block(**row) for batch in batches for row in batch.to_pylist())
-            return as_report(*run_replica(blocks, solver, *shared.value, epoch_no, rate), rate)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for share in (pa.table(batch[row : row + 1]) for batch in batches for row in range(len(batch))):
+                yield from run_replica(assignment, share, shared.value).to_batches()
 
         try:
-            rows = self.resident.where("validates") if rate is None else self.resident
-            totals = sum_over_partitions(rows, report, self.dealt.n_replicas, report_size(state, rate))
+            results = self.dealt.shares.mapInArrow(run, RESULT_SCHEMA).toArrow()
         finally:
             shared.destroy()
-        swept = self._average(totals, state)
-        if swept.state:
-            self._matrix(solver, swept.state)[~self.trains] = self._matrix(solver, state)[~self.trains]
-        return swept
-
-    def embeddings(self, solver: Solver, state: TrainingState) -> DataFrame:
-        vectors = from_matrix(self._matrix(solver, state)[self.trains])
-        return self.spark.createDataFrame(pa.table({"team_id": self.team_ids[self.trains], "embedding": vectors}))
-
-    @staticmethod
-    def _matrix(solver: Solver, state: TrainingState) -> np.ndarray:
-        return solver.network.tensors(state.values[0])["embedding"]
+        reports = results.select(["replica", "report"]).drop_null().sort_by("replica")["report"]
+        totals = sum(np.frombuffer(report.as_buffer()) for report in reports)
+        return totals, average_teams(teams, results.drop_columns("report").drop_null())

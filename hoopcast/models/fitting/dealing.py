@@ -1,7 +1,6 @@
 """Dealing examples out to replicas, evenly and by nothing but their values.
 
-Equal examples travel as one weighted row. The teams and the coarse margin allow only so many different ones, so an
-epoch's cost stops growing long before the games do.
+Equal examples are shuffled and cached as one row with their number. A task unfolds them again, one block at a time.
 """
 
 from __future__ import annotations
@@ -12,69 +11,75 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hoopcast.models.fitting.task import MAX_BATCH_ROWS
+from hoopcast.models.fitting.task import MAX_BATCH_SIZE, SHARE_SCHEMA, VALIDATION_BLOCK, pack_share
 from hoopcast.operators.examples import FEATURE_COLUMNS
 
-# A task holds one block at a time, 24 bytes per row.
-ROWS_PER_BLOCK = 500_000
+EXAMPLES_PER_BLOCK = 500_000
+# A frequent example is spread over several blocks once it has more copies than this.
+COPIES_PER_ROW = 16
 
-# Replicas come in sets of eight, each set worth this many rows, except that tiny inputs get fewer.
+# Replicas come in sets of eight, except that tiny inputs get fewer. The bound on rows also bounds a replica's teams.
 REPLICAS_PER_SET = 8
-ROWS_PER_SET = 8_000_000
-MIN_EXAMPLES_PER_REPLICA = 2_000
-MAX_REPLICAS = 8_192
+ROWS_PER_REPLICA = 250_000
+EXAMPLES_PER_REPLICA = (2_000, 4_000_000)
 
-# Batches grow until a replica takes this many steps per epoch. However large the weights get, a batch is made of
-# enough separate rows to stand for the data.
+# Unless a batch size is given, batches grow from this size until a replica takes this many steps per epoch.
+MIN_BATCH_SIZE = 64
 STEPS_PER_EPOCH = 48
-MIN_BATCH_ROWS = 64
 
 
 class Sizes(NamedTuple):
-    """The number of training examples, and of distinct ones on either side."""
+    """The number of training examples, that of distinct ones on either side, and a hash of them all."""
 
     n_train: int
     train_rows: int
     val_rows: int
+    digest: int
+
+    @classmethod
+    def of(cls, counted: DataFrame) -> Sizes:
+        rows = ("count_if(NOT validates)", "count_if(validates)")
+        return cls(*counted.selectExpr("sum(if(validates, 0, n))", *rows, "bit_xor(xxhash64(*))").first())
 
     def suitable_replicas(self) -> int:
-        in_sets = REPLICAS_PER_SET * math.ceil(max(self.train_rows, self.val_rows) / ROWS_PER_SET)
-        return min(in_sets, math.ceil(self.n_train / MIN_EXAMPLES_PER_REPLICA), MAX_REPLICAS)
+        fewest, most = EXAMPLES_PER_REPLICA
+        needed = max((self.train_rows + self.val_rows) / ROWS_PER_REPLICA, self.n_train / most)
+        in_sets = REPLICAS_PER_SET * math.ceil(needed / REPLICAS_PER_SET)
+        return min(in_sets, math.ceil(max(needed, self.n_train / fewest)))
 
 
 @dataclass(frozen=True)
 class Deal:
-    """`rows` has the examples with `validates`, their number of `copies`, and their `block_no` and `replica`."""
+    """`shares` has a row for each replica, as `pack_share` makes it."""
 
-    rows: DataFrame
+    shares: DataFrame
     sizes: Sizes
     n_replicas: int
-    min_batch_size: int
-    max_copies: int
+
+    @property
+    def suitable_batch_size(self) -> int:
+        return min(max(MIN_BATCH_SIZE, self.sizes.n_train // (STEPS_PER_EPOCH * self.n_replicas)), MAX_BATCH_SIZE)
 
 
-def deal(counted: DataFrame, sizes: Sizes, n_replicas: int, grow_batches: bool) -> Deal:
-    """Assign distinct examples, each occurring `n` times, to blocks and replicas.
+def deal(counted: DataFrame, sizes: Sizes, n_replicas: int = 0) -> Deal:
+    """Assign distinct examples, each occurring `n` times, to blocks and replicas; 0 replicas sizes them by the data.
 
-    The copies of a frequent example are spread over consecutive blocks, and later within a block over several rows.
-    That keeps blocks and batches even, however often one matchup repeats.
+    The copies of a frequent example go to consecutive blocks, which keeps replicas even however often it repeats.
     """
     if not sizes.n_train:
         raise ValueError("There are no examples to train on")
-    n_steps = max(STEPS_PER_EPOCH * n_replicas, sizes.train_rows // MAX_BATCH_ROWS)
-    batch_size = sizes.n_train // n_steps if grow_batches else 1
-    max_copies = max(1, batch_size // MIN_BATCH_ROWS)
-    n_rows = max(sizes.train_rows, sizes.n_train // max_copies, sizes.val_rows)
-    n_blocks = n_replicas * math.ceil(n_rows / (n_replicas * ROWS_PER_BLOCK))
+    n_replicas = n_replicas or sizes.suitable_replicas()
+    n_blocks = n_replicas * math.ceil(sizes.n_train / (n_replicas * EXAMPLES_PER_BLOCK))
     rows = (
-        counted.selectExpr("*", f"least((n - 1) DIV {max_copies} + 1, {n_blocks}) AS turns")
+        counted.selectExpr("*", f"if(validates, 1, least((n - 1) DIV {COPIES_PER_ROW} + 1, {n_blocks})) AS turns")
         .selectExpr("*", "explode(sequence(0, turns - 1)) AS turn")
+        .selectExpr("*", f"(pmod(xxhash64({', '.join(FEATURE_COLUMNS)}), {n_blocks}) + turn) % {n_blocks} AS place")
         .selectExpr(
             *FEATURE_COLUMNS,
-            "validates",
             "n DIV turns + int(turn < n % turns) AS copies",
-            f"(pmod(xxhash64({', '.join(FEATURE_COLUMNS)}), {n_blocks}) + turn) % {n_blocks} AS block_no",
+            f"if(validates, {VALIDATION_BLOCK}, place) AS block_no",
+            f"int(place % {n_replicas}) AS replica",
         )
-        .selectExpr("*", f"int(block_no % {n_replicas}) AS replica")
     )
-    return Deal(rows, sizes, n_replicas, batch_size, max_copies)
+    shares = rows.repartitionById(n_replicas, "replica").groupBy("replica").applyInArrow(pack_share, SHARE_SCHEMA)
+    return Deal(shares, sizes, n_replicas)

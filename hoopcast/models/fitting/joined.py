@@ -1,112 +1,34 @@
-"""Replicas for an embedding table that is too large to broadcast. Each gets its own teams' rows through a join."""
+"""Replicas for any number of teams. The embeddings stay a stored table, from which each gets its own by a join."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.models.fitting.dealing import Deal
-from hoopcast.models.fitting.replicas import Replicas, Sweep, TrainingState, as_report, report_size, with_zero_moments
-from hoopcast.models.fitting.task import Block, Solver, pack_block, run_replica
-from hoopcast.operators.vectors import add_vectors, from_matrix, to_matrix
-from hoopcast.session import materialize
-
-# A replica returns one row with its report, and one with the weight and new state of each team that it trained.
-_RESULT_SCHEMA = "replica int, report binary, team_id bigint, weight double, state array<float>"
+from hoopcast.models.fitting.replicas import TALLY_SIZE, Replicas
+from hoopcast.models.fitting.task import RESULT_SCHEMA, TEAM_SCHEMA, Assignment, average_teams, run_replica
+from hoopcast.operators.vectors import add_vectors
+from hoopcast.session import ScratchScope, materialize
 
 
 class JoinedReplicas(Replicas):
-    """The embeddings are a stored table of `team_id`, `trains` and `state`: the vector, then its two moments.
-
-    A team's new state is the mean over the replicas that saw it, weighted by how often they did. A team reaches each
-    replica at most once, so even the busiest is no hot key.
-    """
-
-    def __init__(self, dealt: Deal, teams: DataFrame) -> None:
-        super().__init__(dealt, dealt.rows.repartition(dealt.n_replicas, "replica"))
-        self.teams = teams.selectExpr("team_id", "n_train > 0 AS trains")
-        self.needs = materialize(dealt.rows.selectExpr("replica", "stack(2, team1, team2) AS team_id").distinct())
-
-    def start(self, solver: Solver, head: np.ndarray, embeddings: DataFrame | None) -> TrainingState:
-        dim = solver.network.embedding_dim
-        if embeddings is None:
-            # Box-Muller on two hashes, so that a team's start depends on nothing but the seed and its ID.
-            u, v = (f"((xxhash64('{solver.seed}', team_id, k, {j}) >>> 12) + 0.5D) / {2**52}" for j in (0, 1))
-            normal = f"transform(sequence(1, {dim}), k -> float(sqrt(-2 * ln({u})) * cos(2 * pi() * {v})))"
-            embeddings = self.teams.where("trains").selectExpr("team_id", f"{normal} AS embedding")
-        state = f"concat(coalesce(embedding, array_repeat(0F, {dim})), array_repeat(0F, {2 * dim})) AS state"
-        teams = self.teams.join(embeddings, "team_id", "left").selectExpr("team_id", "trains", state)
-        return TrainingState(with_zero_moments(head), teams=materialize(teams))
-
-    def sweep(self, solver: Solver, state: TrainingState, epoch_no: int, rate: float | None) -> Sweep:
-        n_replicas = self.dealt.n_replicas
-        task = partial(_run_with_own_teams, solver, state.values, state.n_steps, epoch_no, rate, self.dealt.max_copies)
-        handed_out = self.needs.join(state.teams, "team_id").repartition(n_replicas, "replica")
-        both = self.resident.groupBy("replica").cogroup(handed_out.groupBy("replica"))
-        results = materialize(both.applyInArrow(task, _RESULT_SCHEMA))
-
-        reports = results.where("team_id IS NULL").selectExpr("bigint(replica) AS part", "report AS vector")
-        swept = self._average(add_vectors(reports, n_replicas, report_size(state, rate)), state)
-        if not swept.state:
-            return swept
-        averaged = (
-            results.where("team_id IS NOT NULL")
-            .groupBy(F.pmod(F.xxhash64("team_id"), F.lit(n_replicas)))
-            .applyInArrow(_average_teams, "team_id bigint, state array<float>")
-        )
-        teams = state.teams.where("NOT trains").unionByName(averaged.withColumn("trains", F.lit(True)))
-        return swept._replace(state=swept.state._replace(teams=materialize(teams)))
-
-    def embeddings(self, solver: Solver, state: TrainingState) -> DataFrame:
-        vector = F.slice("state", 1, solver.network.embedding_dim)
-        return state.teams.where("trains").select("team_id", vector.alias("embedding"))
-
-
-def _run_with_own_teams(
-    solver: Solver,
-    head: np.ndarray,
-    n_steps: int,
-    epoch_no: int,
-    rate: float | None,
-    max_copies: int,
-    rows: pa.Table,
-    teams: pa.Table,
-) -> pa.Table:
-    teams = teams.sort_by("team_id")
-    blocks = _pack_blocks(rows, teams["team_id"].to_numpy(), max_copies, validation_only=rate is None)
-    by_moment = to_matrix(teams["state"]).reshape(len(teams), 3, -1).swapaxes(0, 1)
-    start = np.hstack([head, by_moment.reshape(3, -1)], dtype=np.float32)
-    tally, end = run_replica(blocks, solver, start, n_steps, epoch_no, rate)
-
-    new_head, new_teams = np.hsplit(end, [head.shape[1]])
-    by_team = new_teams.reshape(by_moment.shape).swapaxes(0, 1).reshape(len(teams), -1)
-    weights = _training_copies(rows, teams["team_id"]) * (rate is not None)
-    report = {"replica": rows["replica"][:1], "report": [as_report(tally, new_head, rate).tobytes()]}
-    moved = {"replica": teams["replica"], "team_id": teams["team_id"], "weight": weights, "state": from_matrix(by_team)}
-    return pa.concat_tables([pa.table(report), pa.table(moved).filter(weights > 0)], promote_options="default")
-
-
-def _pack_blocks(rows: pa.Table, team_ids: np.ndarray, max_copies: int, validation_only: bool) -> Iterator[Block]:
-    keys = 2 * rows["block_no"].to_numpy() + rows["validates"].to_numpy()
-    for key in np.unique(keys):
-        if key % 2 or not validation_only:
-            yield pack_block(rows.filter(keys == key), team_ids, max_copies)
-
-
-def _training_copies(rows: pa.Table, team_ids: pa.ChunkedArray) -> np.ndarray:
-    copies = rows["copies"].to_numpy() * ~rows["validates"].to_numpy()
-    return sum(np.bincount(pc.index_in(rows[side], team_ids), copies, len(team_ids)) for side in ("team1", "team2"))
-
-
-def _average_teams(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("team_id", "ascending"), ("replica", "ascending")])
-    team_ids, starts = np.unique(rows["team_id"], return_index=True)
-    weights = rows["weight"].to_numpy()[:, None]
-    means = np.add.reduceat(weights * to_matrix(rows["state"]), starts) / np.add.reduceat(weights, starts)
-    return pa.table({"team_id": team_ids, "state": from_matrix(means.astype(np.float32))})
+    """A team reaches each replica at most once, so even the busiest is no hot key."""
+
+    def hold(self, teams: DataFrame) -> DataFrame:
+        return materialize(teams)
+
+    def _run(self, assignment: Assignment, teams: DataFrame) -> tuple[np.ndarray, DataFrame]:
+        shares, n_replicas = self.dealt.shares, self.dealt.n_replicas
+        wanted = shares.select(F.col("replica").alias("owner"), F.explode("team_ids").alias("team_id"))
+        handed_out = wanted.join(teams, "team_id").repartition(n_replicas, "owner").groupBy("owner")
+        with_teams = shares.repartition(n_replicas, "replica").groupBy("replica").cogroup(handed_out)
+        with ScratchScope(self.spark) as scope:
+            results = materialize(with_teams.applyInArrow(lambda a, b: run_replica(assignment, a, b), RESULT_SCHEMA))
+            reports = results.where("team_id IS NULL").selectExpr("bigint(replica) AS part", "report AS vector")
+            totals = add_vectors(reports, n_replicas, TALLY_SIZE + assignment.head.size)
+            if assignment.rate is None:
+                return totals, teams
+            group = F.pmod(F.xxhash64("team_id"), F.lit(n_replicas))
+            moved = results.where("team_id IS NOT NULL").drop("report").groupBy(group)
+            return totals, scope.keep(teams.groupBy(group).cogroup(moved).applyInArrow(average_teams, TEAM_SCHEMA))

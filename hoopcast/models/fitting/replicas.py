@@ -7,23 +7,30 @@ from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopcast.models.fitting.dealing import Deal
-from hoopcast.models.fitting.task import Solver, Tally
+from hoopcast.models.fitting.task import TEAM_SCHEMA, Assignment, Solver, Tally
+from hoopcast.session import release
 
-_TALLY_SIZE = len(Tally._fields)
+# Rows of `TEAM_SCHEMA`, held by the calling process or stored.
+Teams = pa.Table | DataFrame
 
+TALLY_SIZE = len(Tally._fields)
 
-class TrainingState(NamedTuple):
-    """The weights and their two Adam moments as the three rows of `values`, after `n_steps` steps.
 
-    The embeddings are part of `values`, unless they are kept in the table `teams`.
-    """
+class TrainingState(NamedTuple):
+    """The state after `n_steps` steps. `head` has three rows: the weights but the embeddings, and their two moments."""
 
-    values: np.ndarray
+    head: np.ndarray
+    teams: Teams
     n_steps: int = 0
-    teams: DataFrame | None = None
+
+    def release(self) -> None:
+        if isinstance(self.teams, DataFrame):
+            release(self.teams)
 
 
 class Sweep(NamedTuple):
@@ -36,49 +43,49 @@ class Sweep(NamedTuple):
 
 
 class Replicas(ABC):
-    """Dealt examples, held in `resident`, on which any number of models can be trained."""
+    """Dealt examples on which any number of models can be trained. `playing` has each `team_id` and if it `trains`."""
 
-    def __init__(self, dealt: Deal, resident: DataFrame) -> None:
+    def __init__(self, dealt: Deal, playing: DataFrame) -> None:
         self.dealt = dealt
-        self.resident = resident
-        self.spark = resident.sparkSession
+        self.playing = playing
+        self.spark = playing.sparkSession
 
-    @property
-    def fingerprint(self) -> list:
-        """Tells these examples from others that a stored state would not fit."""
-        return list(self.dealt.sizes)
+    @abstractmethod
+    def hold(self, teams: DataFrame) -> Teams:
+        """Team states in the form that `_run` takes."""
 
     @abstractmethod
+    def _run(self, assignment: Assignment, teams: Teams) -> tuple[np.ndarray, Teams]:
+        """Give every replica its teams; returns the sum of their reports and the averaged teams."""
+
     def start(self, solver: Solver, head: np.ndarray, embeddings: DataFrame | None) -> TrainingState:
         """The state before training. Without `embeddings`, teams that train start standard normal; others at zero."""
+        dim = solver.network.embedding_dim
+        if embeddings is None:
+            # Box-Muller on two hashes, so that a team's start depends on nothing but the seed and its ID.
+            u, v = (f"((xxhash64('{solver.seed}', team_id, k, {j}) >>> 12) + 0.5D) / {2**52}" for j in (0, 1))
+            normal = f"transform(sequence(1, {dim}), k -> float(sqrt(-2 * ln({u})) * cos(2 * pi() * {v})))"
+            placed = self.playing.withColumn("embedding", F.when(F.col("trains"), F.expr(normal)))
+        else:
+            placed = self.playing.join(embeddings, "team_id", "left")
+        state = f"concat(coalesce(embedding, array_repeat(0F, {dim})), array_repeat(0F, {2 * dim}))"
+        teams = self.hold(placed.selectExpr("team_id", "trains", f"cast({state} AS array<float>) AS state"))
+        return TrainingState(np.pad(head.astype(np.float32)[None, :], ((0, 2), (0, 0))), teams)
 
-    @abstractmethod
     def sweep(self, solver: Solver, state: TrainingState, epoch_no: int, rate: float | None) -> Sweep:
         """Validate `state` and, given a learning rate, train the epoch `epoch_no` from it in the same pass."""
-
-    @abstractmethod
-    def embeddings(self, solver: Solver, state: TrainingState) -> DataFrame:
-        """The `team_id` and `embedding` of the teams that train. The others never move from their start."""
-
-    def _average(self, totals: np.ndarray, before: TrainingState) -> Sweep:
-        """Read the sum of the replicas' reports."""
-        tally = Tally(*totals[:_TALLY_SIZE].tolist())
+        totals, teams = self._run(Assignment(solver, state.head, state.n_steps, epoch_no, rate), state.teams)
+        tally = Tally(*totals[:TALLY_SIZE].tolist())
         val_loss = tally.val_squares / tally.n_val if tally.n_val else None
         if not tally.n_train:
             return Sweep(val_loss)
-        values = (totals[_TALLY_SIZE:] / tally.n_train).astype(np.float32).reshape(before.values.shape)
-        state = TrainingState(values, before.n_steps + math.ceil(tally.n_batches / self.dealt.n_replicas))
-        return Sweep(val_loss, state, int(tally.n_train), tally.batch_losses / tally.n_batches)
-
-
-def with_zero_moments(weights: np.ndarray) -> np.ndarray:
-    return np.pad(weights.astype(np.float32)[None, :], ((0, 2), (0, 0)))
-
+        head = (totals[TALLY_SIZE:] / tally.n_train).astype(np.float32).reshape(state.head.shape)
+        trained = TrainingState(head, teams, state.n_steps + math.ceil(tally.n_batches / self.dealt.n_replicas))
+        return Sweep(val_loss, trained, int(tally.n_train), tally.batch_losses / tally.n_batches)
 
-def as_report(tally: Tally, values: np.ndarray, rate: float | None) -> np.ndarray:
-    """A replica's tally and, if it trained, its new values weighted by the examples that it trained on."""
-    return np.append(np.array(tally, np.float64), () if rate is None else tally.n_train * values.astype(np.float64))
-
-
-def report_size(state: TrainingState, rate: float | None) -> int:
-    return _TALLY_SIZE + (0 if rate is None else state.values.size)
+    def embeddings(self, solver: Solver, state: TrainingState) -> DataFrame:
+        """The `team_id` and `embedding` of the teams that train. The others never move from their start."""
+        is_stored = isinstance(state.teams, DataFrame)
+        teams = state.teams if is_stored else self.spark.createDataFrame(state.teams, TEAM_SCHEMA)
+        vector = F.slice("state", 1, solver.network.embedding_dim)
+        return teams.where("trains").select("team_id", vector.alias("embedding"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-import math
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,40 +18,31 @@ from hoopcast.models.fitting.joined import JoinedReplicas
 from hoopcast.models.fitting.replicas import Replicas, TrainingState
 from hoopcast.models.fitting.snapshots import Snapshot, SnapshotStore
 from hoopcast.models.fitting.task import Solver
-from hoopcast.models.model import Head, ModelMetadata, WinProbabilityModel
+from hoopcast.models.model import Head, ModelMetadata, TrainingRecord, WinProbabilityModel
 from hoopcast.models.network import Network
-from hoopcast.models.schedule import Epoch, Schedule, is_new_best, last_epoch_no
-from hoopcast.session import cached, materialize
+from hoopcast.models.schedule import Epoch, Schedule, best_epoch, is_new_best, last_epoch_no
+from hoopcast.session import cached, materialize, release, run_concurrently
 
 logger = logging.getLogger(__name__)
 
 
 @contextmanager
-def replicate(
-    examples: DataFrame, max_teams_per_task: int, n_replicas: int = 0, grow_batches: bool = True
-) -> Iterator[Replicas]:
-    """Deal out rows of `team1`, `team2`, `score_diff`, `outcome` and `validates`; 0 replicas sizes them by the data."""
+def replicate(examples: DataFrame, max_fetched_teams: int, n_replicas: int = 0) -> Iterator[Replicas]:
+    """Deal out rows of `team1`, `team2`, `score_diff`, `outcome` and `validates`; 0 replicas sizes them by the data.
+
+    Embeddings are broadcast if the replicas cannot return more than `max_fetched_teams` of them in all.
+    """
     counted = materialize(examples.groupBy(*examples.columns).agg(F.count("*").alias("n")))
-    sizes = [
-        "sum(if(validates, 0, n)) AS n_train",
-        "count_if(NOT validates) AS train_rows",
-        "count_if(validates) AS val_rows",
-    ]
-    teams = counted.selectExpr("*", "stack(2, team1, team2) AS team_id").groupBy("team_id").agg(*map(F.expr, sizes))
-    fetched = teams.limit(max_teams_per_task + 1).toArrow().sort_by("team_id")
-
-    if len(fetched) <= max_teams_per_task:
-        totals = Sizes(*(int(fetched[name].to_numpy().sum()) // 2 for name in Sizes._fields))
-        n_replicas = n_replicas or totals.suitable_replicas()
-        replicas = BroadcastReplicas(deal(counted, totals, n_replicas, grow_batches), fetched)
-    else:
-        totals = Sizes(*counted.selectExpr(*sizes).first())
-        # Each row may bring its replica two more teams.
-        needed = math.ceil(2 * (totals.train_rows + totals.val_rows) / max_teams_per_task)
-        n_replicas = n_replicas or max(needed, totals.suitable_replicas())
-        replicas = JoinedReplicas(deal(counted, totals, n_replicas, grow_batches), teams)
-    with cached(replicas.resident):
-        yield replicas
+    sides = counted.selectExpr("validates", "stack(2, team1, team2) AS team_id")
+    playing = sides.groupBy("team_id").agg(F.expr("any(NOT validates) AS trains"))
+    try:
+        sizes, n_teams = run_concurrently(examples.sparkSession, lambda: Sizes.of(counted), playing.count)
+        dealt = deal(counted, sizes, n_replicas)
+        transport = BroadcastReplicas if n_teams * dealt.n_replicas <= max_fetched_teams else JoinedReplicas
+        with cached(dealt.shares):
+            yield transport(dealt, playing)
+    finally:
+        release(counted)
 
 
 class TrainingRun:
@@ -72,7 +64,7 @@ class TrainingRun:
         )
         self.solver = Solver(
             network=Network(settings["embeddingDim"], settings["hiddenUnits"], settings["dropout"]),
-            batch_size=max(settings["batchSize"], replicas.dealt.min_batch_size),
+            batch_size=settings["batchSize"] or replicas.dealt.suitable_batch_size,
             weight_decay=settings["weightDecay"],
             max_gradient_norm=settings["maxGradientNorm"],
             seed=settings["seed"] % 2**64,
@@ -80,12 +72,14 @@ class TrainingRun:
 
     def fit(self) -> WinProbabilityModel:
         store = self._snapshot_store()
-        first = latest = (store and store.latest()) or self._first_snapshot()
+        first = latest = (store and store.latest(self.replicas.hold)) or self._first_snapshot()
         for latest in self._epochs(first):
             logger.info("%s: %s", self.model_type, latest.history[-1])
             if store:
                 store.save(latest)
-        return self._model(latest.best if self.settings["restoreBest"] else latest.last, latest.history)
+        kept = latest.best if self.settings["restoreBest"] else latest.last
+        _release_others([latest.last, latest.best], [kept])
+        return self._model(kept, latest.history, resumed_after=last_epoch_no(first.history))
 
     def _epochs(self, snapshot: Snapshot) -> Iterator[Snapshot]:
         """Train to the end. An epoch's validation shares a pass with the next epoch whenever it cannot affect it."""
@@ -94,7 +88,7 @@ class TrainingRun:
         while (rate := self.schedule.next_rate(history)) is not None:
             epoch_no = last_epoch_no(history) + 1
             trained = trained or self.replicas.sweep(self.solver, state, epoch_no, rate)
-            state = trained.state
+            earlier, state = [state, best], trained.state
             ahead = self.replicas.sweep(
                 self.solver, state, epoch_no + 1, self.schedule.certain_rate_after_next(history)
             )
@@ -103,6 +97,7 @@ class TrainingRun:
             history = (*history, Epoch(epoch_no, trained.n_examples, trained.train_loss, ahead.val_loss, rate, is_best))
             best = state if is_best else best
             trained = ahead if ahead.state else None
+            _release_others(earlier, [state, best])
             yield Snapshot(state, best, history)
 
     def _first_snapshot(self) -> Snapshot:
@@ -120,12 +115,28 @@ class TrainingRun:
             return None
         may_change = ("maxIter", "stateDir", "restoreBest")
         run = {name: value for name, value in self.settings.items() if name not in may_change}
-        return SnapshotStore(self.replicas.spark, self.settings["stateDir"], run | {"data": self.replicas.fingerprint})
+        run |= {"data": list(self.replicas.dealt.sizes), "start": self.initial_model and _digest(self.initial_model)}
+        return SnapshotStore(self.replicas.spark, self.settings["stateDir"], run)
 
-    def _model(self, state: TrainingState, history: Sequence[Epoch]) -> WinProbabilityModel:
+    def _model(self, state: TrainingState, history: Sequence[Epoch], resumed_after: int) -> WinProbabilityModel:
         embeddings = self.replicas.embeddings(self.solver, state)
         if self.initial_model is not None:
             embeddings = embeddings.unionByName(self.initial_model.embeddings.join(embeddings, "team_id", "left_anti"))
-        head = Head.of(self.solver.network.tensors(state.values[0]))
+        head = Head.of(self.solver.network.tensors(state.head[0]))
         metadata = ModelMetadata(embedding_dim=head.embedding_dim, model_type=self.model_type)
-        return WinProbabilityModel(self.model_type, head, embeddings, metadata, history)
+        best = self.settings["restoreBest"] and best_epoch(history)
+        n_epochs = best.epoch_no if best else last_epoch_no(history)
+        record = TrainingRecord(n_epochs, self.solver.batch_size, self.replicas.dealt.n_replicas, resumed_after)
+        return WinProbabilityModel(self.model_type, head, embeddings, metadata, history, record)
+
+
+def _release_others(states: Sequence[TrainingState], needed: Sequence[TrainingState]) -> None:
+    for state in states:
+        if all(state is not other for other in needed):
+            state.release()
+
+
+def _digest(model: WinProbabilityModel) -> list[int | None]:
+    """Tells a model's weights from any others, whatever the order of its embeddings."""
+    embeddings = model.embeddings.selectExpr("bit_xor(xxhash64(team_id, embedding))").first()[0]
+    return [zlib.crc32(np.concatenate(model.head)), embeddings]

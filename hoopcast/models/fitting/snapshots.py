@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from hoopcast.models.fitting.replicas import TrainingState
+from hoopcast.models.fitting.replicas import Teams, TrainingState
+from hoopcast.models.fitting.task import TEAM_SCHEMA
 from hoopcast.models.schedule import Epoch
 from hoopcast.sources import files, versions
 
@@ -22,7 +25,7 @@ class Snapshot(NamedTuple):
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """One version per epoch. `run` describes the settings and the data, so that no other run continues from them."""
+    """One version per epoch. `run` has the settings and hashes of the inputs, so that no other run goes on here."""
 
     spark: SparkSession
     location: str
@@ -35,8 +38,8 @@ class SnapshotStore:
             self._write_state(snapshot.best, f"{folder}/best")
             files.write_json(self.spark, f"{folder}/progress.json", progress)
 
-    def latest(self) -> Snapshot | None:
-        """The last snapshot that was written completely."""
+    def latest(self, hold: Callable[[DataFrame], Teams]) -> Snapshot | None:
+        """The last snapshot that was written completely, with its teams in the form that `hold` gives them."""
         folder = versions.find_current(self.spark, self.location)
         if folder is None:
             return None
@@ -45,16 +48,19 @@ class SnapshotStore:
         if differences:
             raise ValueError(f"{self.location} holds a run that differs in {', '.join(differences)}")
         history = tuple(Epoch(**epoch) for epoch in progress["history"])
-        return Snapshot(self._read_state(f"{folder}/last"), self._read_state(f"{folder}/best"), history)
+        return Snapshot(self._read_state(f"{folder}/last", hold), self._read_state(f"{folder}/best", hold), history)
 
     def _write_state(self, state: TrainingState, prefix: str) -> None:
-        arrays = io.BytesIO()
-        np.savez(arrays, values=state.values, n_steps=state.n_steps)
+        arrays, teams = io.BytesIO(), io.BytesIO()
+        np.savez(arrays, head=state.head, n_steps=state.n_steps)
         files.write_bytes(self.spark, f"{prefix}.npz", arrays.getvalue())
-        if state.teams is not None:
+        if isinstance(state.teams, DataFrame):
             state.teams.write.parquet(f"{prefix}_teams")
+        else:
+            pq.write_table(state.teams, teams)
+            files.write_bytes(self.spark, f"{prefix}_teams/all.parquet", teams.getvalue())
 
-    def _read_state(self, prefix: str) -> TrainingState:
+    def _read_state(self, prefix: str, hold: Callable[[DataFrame], Teams]) -> TrainingState:
         arrays = np.load(io.BytesIO(files.read_bytes(self.spark, f"{prefix}.npz")))
-        teams = self.spark.read.parquet(f"{prefix}_teams") if files.exists(self.spark, f"{prefix}_teams") else None
-        return TrainingState(arrays["values"], int(arrays["n_steps"]), teams)
+        teams = self.spark.read.schema(TEAM_SCHEMA).parquet(f"{prefix}_teams")
+        return TrainingState(arrays["head"], hold(teams), int(arrays["n_steps"]))

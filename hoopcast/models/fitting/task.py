@@ -1,21 +1,35 @@
-"""What one replica does inside its task: validate the weights that it was given, and train its share from them."""
+"""The arithmetic of an epoch: what one replica does with its share, and how replicas are averaged.
+
+A team's `state` is its embedding followed by that embedding's two Adam moments.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from hoopcast.models.network import EXAMPLE, Network, adamw_step
 from hoopcast.operators.examples import FEATURE_COLUMNS
+from hoopcast.operators.vectors import from_matrix, to_matrix
+
+# About as many examples as stay in the CPU's cache during a step.
+MAX_BATCH_SIZE = 4_000
+
+# A row of a share stands for `copies` equal examples.
+ROW = np.dtype([("example", EXAMPLE), ("copies", "i8"), ("block_no", "i4")])
+VALIDATION_BLOCK = -1
+SHARE_SCHEMA = "replica int, team_ids array<bigint>, rows binary"
+
+# A replica returns one row with its report, and one with the examples and new state of each team that it trained.
+RESULT_SCHEMA = "replica int, report binary, team_id bigint, weight double, state array<float>"
+TEAM_SCHEMA = "team_id bigint, trains boolean, state array<float>"
 
-# About as many rows as stay in the CPU's cache during a step.
-MAX_BATCH_ROWS = 4_000
+# With this many examples of a team, a replica has it in about every step.
+_AMPLE_EXAMPLES = 48
 
 
 @dataclass(frozen=True)
@@ -29,15 +43,14 @@ class Solver:
     seed: int
 
 
-class Block(NamedTuple):
-    """Rows that a task holds at one time, as the bytes of an `EXAMPLE` array."""
+class Assignment(NamedTuple):
+    """What all replicas are told: validate the state with this `head`, and given a `rate`, train an epoch from it."""
 
-    block_no: int
-    validates: bool
-    rows: bytes
-
-
-BLOCK_SCHEMA = "block_no bigint, validates boolean, rows binary"
+    solver: Solver
+    head: np.ndarray
+    n_steps: int
+    epoch_no: int
+    rate: float | None
 
 
 class Tally(NamedTuple):
@@ -50,51 +63,87 @@ class Tally(NamedTuple):
     batch_losses: float
 
 
-def pack_block(rows: pa.Table, team_ids: np.ndarray, max_copies: int) -> Block:
-    """Pack a block's rows in an order of their own, with no training row above `max_copies`.
-
-    Teams are replaced by their positions in `team_ids`.
+def pack_share(rows: pa.Table) -> pa.Table:
+    """A replica's rows in an order of their own, with teams replaced by their positions in its `team_ids`."""
+    rows = rows.sort_by([(name, "ascending") for name in ("block_no", *FEATURE_COLUMNS)])
+    team_ids, positions = np.unique(np.column_stack([rows["team1"], rows["team2"]]), return_inverse=True)
+    packed = np.empty(len(rows), ROW)
+    packed["example"]["teams"] = positions.reshape(-1, 2)
+    packed["example"]["score_diff"], packed["example"]["outcome"] = rows["score_diff"], rows["outcome"]
+    packed["copies"], packed["block_no"] = rows["copies"], rows["block_no"]
+    listed = from_matrix(team_ids[None, :])
+    return pa.table({"replica": rows["replica"][:1], "team_ids": listed, "rows": [packed.tobytes()]})
+
+
+def run_replica(assignment: Assignment, share: pa.Table, teams: pa.Table) -> pa.Table:
+    """Carry out an assignment on one share. `teams` has the `state` of at least its teams, by ascending `team_id`."""
+    team_ids, rows = share["team_ids"][0].values.to_numpy(), np.frombuffer(share["rows"][0].as_buffer(), ROW)
+    own = to_matrix(teams["state"].take(np.searchsorted(teams["team_id"].to_numpy(), team_ids)), np.float32)
+    by_moment = own.reshape(len(own), 3, -1).swapaxes(0, 1)
+    values = np.hstack([assignment.head, by_moment.reshape(3, -1)])
+
+    validation, training = np.split(rows, [np.searchsorted(rows["block_no"], VALIDATION_BLOCK, side="right")])
+    training = training[:0] if assignment.rate is None else training
+    tally = Tally(*_validate(assignment.solver.network, values[0], validation), *_train(assignment, values, training))
+
+    head, moved = np.hsplit(values, [assignment.head.shape[1]])
+    states = moved.reshape(by_moment.shape).swapaxes(0, 1).reshape(own.shape)
+    weights = np.bincount(training["example"]["teams"].ravel(), training["copies"].repeat(2), len(own)).astype(float)
+    report = np.append(np.array(tally, np.float64), tally.n_train * head.astype(np.float64))
+    results = [
+        pa.table({"report": [report.tobytes()]}),
+        pa.table({"team_id": team_ids, "weight": weights, "state": from_matrix(states)}).filter(weights > 0),
+    ]
+    joined = pa.concat_tables(results, promote_options="default")
+    return joined.add_column(0, "replica", pa.repeat(share["replica"][0], len(joined)))
+
+
+def average_teams(before: pa.Table, results: pa.Table) -> pa.Table:
+    """The teams `before` an epoch, each moved to the mean of its replicas' results, weighted by its examples in them.
+
+    Adam moves a team by about the square root of the examples that a replica has of it. Spreading a rare team over many
+    replicas would so slow it down, and its step is stretched to that of one replica with all, or ample, examples.
     """
-    packed = np.empty(len(rows), EXAMPLE)
-    packed["teams"] = np.column_stack([pc.index_in(rows[side], pa.array(team_ids)) for side in ("team1", "team2")])
-    for name in ("score_diff", "outcome", "copies"):
-        packed[name] = rows[name]
-    packed = packed.take(pc.sort_indices(rows, [(name, "ascending") for name in FEATURE_COLUMNS]))
-    validates = rows["validates"][0].as_py()
-    if not validates:
-        n_pieces = np.ceil(packed["copies"] / max_copies).astype(np.int64)
-        packed, divisors = packed.repeat(n_pieces), n_pieces.repeat(n_pieces)
-        packed["copies"] = (packed["copies"] + np.arange(len(packed)) % divisors) // divisors
-    return Block(rows["block_no"][0].as_py(), validates, packed.tobytes())
-
-
-def run_replica(
-    blocks: Iterable[Block], solver: Solver, start: np.ndarray, n_steps: int, epoch_no: int, rate: float | None
-) -> tuple[Tally, np.ndarray]:
-    """Score the validation blocks with the state `start`, and step a copy of it through the training blocks."""
-    network = solver.network
-    fixed = network.tensors(start[0].astype(np.float64))
-    state, gradient = start.copy(), np.zeros_like(start[0])
-    weights, slopes = network.tensors(state[0]), network.tensors(gradient)
-    trained = state[:, network.trainable], gradient[network.trainable]
-    n_val = val_squares = n_train = n_batches = batch_losses = 0
-
-    for block in blocks:
-        rows = np.frombuffer(block.rows, EXAMPLE)
-        n_examples = rows["copies"].sum()
-        if block.validates:
-            n_val += n_examples
-            for batch in np.array_split(rows, math.ceil(len(rows) / MAX_BATCH_ROWS)):
-                val_squares += np.square(network.predict(fixed, batch) - batch["outcome"]) @ batch["copies"]
-            continue
-        n_train += n_examples
-        rng = np.random.default_rng([solver.seed, epoch_no, block.block_no])
+    before = before.sort_by("team_id")
+    if not len(results):
+        return before
+    results = results.sort_by([("team_id", "ascending"), ("replica", "ascending")])
+    team_ids, starts = np.unique(results["team_id"], return_index=True)
+    weights = results["weight"].to_numpy()[:, None]
+    n_examples = np.add.reduceat(weights, starts)
+    means = np.add.reduceat(weights * to_matrix(results["state"]), starts) / n_examples
+    per_replica = np.add.reduceat(weights * weights, starts) / n_examples
+    stretch = np.sqrt(np.maximum(np.minimum(n_examples, _AMPLE_EXAMPLES) / per_replica, 1))
+
+    states, trained = to_matrix(before["state"], np.float32), np.searchsorted(before["team_id"], team_ids)
+    embedding = slice(states.shape[1] // 3)
+    means[:, embedding] += (stretch - 1) * (means[:, embedding] - states[trained, embedding])
+    states[trained] = means
+    return before.drop_columns("state").append_column("state", from_matrix(states))
+
+
+def _validate(network: Network, values: np.ndarray, rows: np.ndarray) -> tuple[float, float]:
+    weights, squares = network.tensors(values.astype(np.float64)), 0.0
+    for start in range(0, len(rows), MAX_BATCH_SIZE):
+        batch = rows[start : start + MAX_BATCH_SIZE]
+        squares += np.square(network.predict(weights, batch["example"]) - batch["example"]["outcome"]) @ batch["copies"]
+    return rows["copies"].sum(), squares
+
+
+def _train(assignment: Assignment, values: np.ndarray, rows: np.ndarray) -> tuple[int, int, float]:
+    """Step `values` in place through each block's examples in turn; returns their number, the batches and the loss."""
+    solver, _, n_steps, epoch_no, rate = assignment
+    network, gradient = solver.network, np.zeros_like(values[0])
+    weights, slopes = network.tensors(values[0]), network.tensors(gradient)
+    trained = values[:, network.trainable], gradient[network.trainable]
+    n_batches, batch_losses = 0, 0.0
+    block_numbers, starts = np.unique(rows["block_no"], return_index=True)
+    for block_no, block in zip(block_numbers.tolist(), np.split(rows, starts[1:])):
+        rng = np.random.default_rng([solver.seed, epoch_no, block_no])
+        examples = block["example"].take(rng.permutation(np.arange(len(block)).repeat(block["copies"])))
         # Near-equal batches, because a tiny last one would give batch norm meaningless statistics.
-        shuffled = rows.take(rng.permutation(len(rows)))
-        batches = np.array_split(shuffled, min(math.ceil(n_examples / solver.batch_size), len(rows)))
-        next_gate = network.dropout_gates(rng, len(batches[0]))
-        for batch in batches:
+        for batch in np.array_split(examples, math.ceil(len(examples) / solver.batch_size)):
             n_batches += 1
-            batch_losses += network.backpropagate(weights, batch, next_gate(len(batch)), slopes)
+            batch_losses += network.backpropagate(weights, batch, network.dropout_gate(rng, len(batch)), slopes)
             adamw_step(*trained, n_steps + n_batches, rate, solver.weight_decay, solver.max_gradient_norm)
-    return Tally(n_val, val_squares, n_train, n_batches, batch_losses), state
+    return rows["copies"].sum(), n_batches, batch_losses

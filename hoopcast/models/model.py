@@ -87,6 +87,15 @@ class ModelMetadata:
         return cls(**{name: recorded[name] for name in cls.__dataclass_fields__ if recorded.get(name) is not None})
 
 
+class TrainingRecord(NamedTuple):
+    """How a model was fitted: the epochs behind its weights, the sizes really used, and the epochs it found stored."""
+
+    n_epochs: int
+    batch_size: int
+    n_replicas: int
+    resumed_after: int
+
+
 class WinProbabilityModel(Model):
     """Predicts the chance that `team1` beats `team2`, given the standardised margin `score_diff`.
 
@@ -100,6 +109,7 @@ class WinProbabilityModel(Model):
         embeddings: DataFrame,
         metadata: ModelMetadata = ModelMetadata(),
         history: Sequence[Epoch] = (),
+        training: TrainingRecord | None = None,
     ) -> None:
         super().__init__()
         self.name = name
@@ -107,6 +117,7 @@ class WinProbabilityModel(Model):
         self.embeddings = embeddings
         self.metadata = metadata
         self.history = tuple(history)
+        self.training = training
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.score(dataset)

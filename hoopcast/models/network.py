@@ -8,7 +8,7 @@ per feature, which keeps NumPy's inner loops as long as the batch.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,8 @@ LEAKY_SLOPE = 0.1
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 
-# A row of a batch stands for `copies` equal examples. `teams` holds the two teams' rows in the embedding matrix.
-EXAMPLE = np.dtype([("teams", "i4", 2), ("score_diff", "f4"), ("outcome", "f4"), ("copies", "f8")])
+# `teams` holds the two teams' rows in the embedding matrix.
+EXAMPLE = np.dtype([("teams", "i4", 2), ("score_diff", "f4"), ("outcome", "f4")])
 
 Tensors = dict[str, np.ndarray]
 
@@ -98,16 +98,9 @@ class Network:
             return sigmoid(units[0])
         return sigmoid(weights["out_weight"] @ np.maximum(units, LEAKY_SLOPE * units) + weights["out_bias"])
 
-    def dropout_gates(self, rng: np.random.Generator, batch_size: int) -> Callable[[int], np.ndarray]:
-        """A source of gates for batches of up to `batch_size`: 0 drops a value and 1 / (1 - rate) keeps it.
-
-        Drawing them afresh would add much to a step's work. Each batch takes a random stretch of one pool instead,
-        which is as independent of its examples as new draws would be, because the examples are shuffled.
-        """
-        spare = 4096
-        kept = rng.random(self.width * batch_size + spare, np.float32) >= self.dropout
-        pool = kept * np.float32(1 / (1 - self.dropout))
-        return lambda n: pool[rng.integers(spare) :][: self.width * n].reshape(self.width, n)
+    def dropout_gate(self, rng: np.random.Generator, batch_size: int) -> np.ndarray:
+        """A fresh draw for every feature of every example: 0 drops it and 1 / (1 - rate) keeps it."""
+        return (rng.random((self.width, batch_size), np.float32) >= self.dropout) * np.float32(1 / (1 - self.dropout))
 
     def backpropagate(self, weights: Tensors, batch: np.ndarray, gate: np.ndarray, gradient: Tensors) -> float:
         """Return a batch's Brier loss under a dropout gate, fill `gradient` and move the running statistics.
@@ -115,15 +108,12 @@ class Network:
         Passes over the whole batch are the cost, so factors that are constant per feature go on the weights instead.
         """
         inputs = self._inputs(weights, batch)
-        n = float(batch["copies"].sum())
-        shares = (batch["copies"] / n).astype(inputs.dtype)
-        mean = inputs @ shares
+        n, mean = len(batch), inputs.mean(axis=1)
         inputs -= mean[:, None]
         centred = inputs
         if self.hidden_units:
             centred, mean = weights["hidden_weight"] @ inputs, weights["hidden_weight"] @ mean + weights["hidden_bias"]
-        scratch = centred * shares
-        variance = np.vecdot(scratch, centred)
+        variance = np.vecdot(centred, centred) / n
         weights["bn_mean"] += BN_MOMENTUM * (mean - weights["bn_mean"])
         weights["bn_var"] += BN_MOMENTUM * (variance * n / max(n - 1, 1) - weights["bn_var"])
 
@@ -135,21 +125,20 @@ class Network:
             slopes *= 1 - LEAKY_SLOPE
             slopes += LEAKY_SLOPE
             gate = np.multiply(slopes, gate, out=slopes)
-        gated = np.multiply(gate, centred, out=scratch)
+        gated = gate * centred
         pred = sigmoid((out_weight * scale) @ gated + (out_weight * shift) @ gate + weights["out_bias"])
         error = pred - batch["outcome"]
 
-        d_logit = 2 * error * pred * (1 - pred)
-        through_value, through_gate = gated @ (shares * d_logit), gate @ (shares * d_logit)
-        gradient["out_bias"][:] = shares @ d_logit
+        d_logit = 2 / n * error * pred * (1 - pred)
+        through_value, through_gate = gated @ d_logit, gate @ d_logit
+        gradient["out_bias"][:] = d_logit.sum()
         gradient["out_weight"][:] = scale * through_value + shift * through_gate
         gradient["bn_weight"][:] = out_weight * precision * through_value
         gradient["bn_bias"][:] = out_weight * through_gate
         # A feature acts directly, through the batch's variance and through its mean.
         delta = np.multiply(gate, d_logit, out=gated)
-        delta -= np.multiply(centred, (precision * precision * through_value)[:, None], out=centred)
-        delta -= through_gate[:, None]
-        delta *= shares
+        delta -= np.multiply(centred, (precision * precision * through_value / n)[:, None], out=centred)
+        delta -= through_gate[:, None] / n
         factor = (out_weight * scale)[:, None]
         if self.hidden_units:
             gradient["hidden_weight"][:] = factor * (delta @ inputs.T)
@@ -158,7 +147,7 @@ class Network:
         else:
             delta *= factor
         self._sum_by_team(delta, batch, gradient["embedding"])
-        return float(shares @ (error * error))
+        return float(error @ error) / n
 
     def _inputs(self, weights: Tensors, batch: np.ndarray) -> np.ndarray:
         inputs = np.empty((self.n_inputs, len(batch)), weights["embedding"].dtype)

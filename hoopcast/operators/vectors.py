@@ -45,10 +45,10 @@ def add_vectors(parts: DataFrame, n_parts: int, size: int) -> np.ndarray:
     return _add(parts.toArrow(), size)
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix of doubles, one row each."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """A non-empty column of equally long arrays as a new matrix, one row each."""
     column = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    return column.flatten().to_numpy().astype(dtype).reshape(len(column), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

@@ -62,10 +62,11 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     straight, _ = fit_on_seasons(games, first_runs).models
     (resumed,) = fit_on_seasons(games, [standard_estimator(LOG_REG, maxIter=n_epochs, stateDir=state_dir)]).models
+    n_restored = resumed.training.resumed_after
     return small_table(
         spark,
         [
-            (epoch.epoch_no, epoch.n_examples, epoch.epoch_no > stop_after, unbroken.val_loss, epoch.val_loss)
+            (epoch.epoch_no, epoch.n_examples, epoch.epoch_no > n_restored, unbroken.val_loss, epoch.val_loss)
             for unbroken, epoch in zip(straight.history, resumed.history, strict=True)
         ],
         "epoch_no int, n_examples bigint, after_restart boolean, straight_loss double, resumed_loss double",

@@ -1,7 +1,8 @@
 """Storing and restoring models.
 
-A model's folder holds `embeddings/` (Parquet), `weights.json` and `metadata.json`. Models can also be read from two
-tables, one with a row of weights per model and one with a row per model and team.
+A model's folder holds `embeddings/` (Parquet), `weights.json`, `metadata.json` and, if it was fitted here,
+`training.json`. Models can also be read from two tables, one with a row of weights per model and one with a row per
+model and team.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.models.model import MODEL_NAMES, Head, ModelMetadata, WinProbabilityModel, embeddings_of
+from hoopcast.models.model import MODEL_NAMES, Head, ModelMetadata, TrainingRecord, WinProbabilityModel, embeddings_of
 from hoopcast.session import map_concurrently, small_table, write_table
 from hoopcast.sources import files, versions
 from hoopcast.sources.tables import read_table
@@ -61,6 +62,8 @@ def write_model(model: WinProbabilityModel, folder: str) -> None:
     metadata = ModelMetadata(num_teams, model.head.embedding_dim, model.name)
     files.write_json(spark, f"{folder}/weights.json", weights)
     files.write_json(spark, f"{folder}/metadata.json", asdict(metadata))
+    if model.training:
+        files.write_json(spark, f"{folder}/training.json", model.training._asdict())
 
 
 def save_models(models: Sequence[WinProbabilityModel], root: str) -> None:
@@ -81,12 +84,15 @@ def load_model(spark: SparkSession, root: str, name: str) -> WinProbabilityModel
     if not files.exists(spark, f"{folder}/weights.json"):
         raise FileNotFoundError(f"There is no complete model at {location}")
     has_metadata = files.exists(spark, f"{folder}/metadata.json")
-    return _checked_model(
+    model = _checked_model(
         name,
         Head.of(files.read_json(spark, f"{folder}/weights.json")),
         spark.read.schema(_EMBEDDINGS_SCHEMA).parquet(f"{folder}/embeddings"),
         ModelMetadata.parse(files.read_bytes(spark, f"{folder}/metadata.json") if has_metadata else None),
     )
+    if files.exists(spark, f"{folder}/training.json"):
+        model.training = TrainingRecord(**files.read_json(spark, f"{folder}/training.json"))
+    return model
 
 
 def model_location(root: str, name: str) -> str:

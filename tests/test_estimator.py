@@ -1,8 +1,10 @@
 """Distributed fitting: what it guarantees about data, seeds and restarts."""
 
 import contextlib
+import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
@@ -11,13 +13,15 @@ from pytest import approx
 
 from hoopcast.functions.probabilities import brier_score
 from hoopcast.models.estimator import WinProbabilityClassifier, fit_together
-from hoopcast.models.fitting import dealing, run
-from hoopcast.models.network import EXAMPLE
+from hoopcast.models.fitting import dealing, run, task
+from hoopcast.models.network import Network
 from hoopcast.models.schedule import best_epoch
 from hoopcast.operators.examples import FEATURE_COLUMNS
 from hoopcast.operators.season_split import SeasonSplit
+from hoopcast.plans.train import standard_estimator
 from hoopcast.session import session_settings
 from hoopcast.sources.saved_models import load_model, read_models, save_models
+from tests.brute_force import win_share_brier
 from tests.sample_tables import TEAMS
 
 
@@ -39,6 +43,18 @@ def estimator(model_type="neural_network", **params):
     )
 
 
+def sparse_league(spark, n_teams):
+    """Mirrored examples of five games per team that train and one that validates. A higher ID is a stronger team."""
+    games = spark.range(6 * n_teams).selectExpr(
+        f"pmod(xxhash64(id, 1), {n_teams}) AS home",
+        f"pmod(xxhash64(id, 2), {n_teams}) AS away",
+        f"int(home - away > (pmod(xxhash64(id, 3), 1001) - 500) / 1000 * {n_teams}) AS won",
+        "id % 6 = 0 AS validates",
+    )
+    mirrored = "stack(2, home, away, won, away, home, 1 - won) AS (team1, team2, outcome)"
+    return games.selectExpr(mirrored, "0 AS score_diff", "validates")
+
+
 def weights_of(model):
     return [tensor.tolist() for tensor in model.head], sorted(model.embeddings.collect())
 
@@ -95,8 +111,8 @@ def test_teams_that_only_validate_get_no_embedding(spark, examples, tmp_path, an
         model.score(examples, strict=True).collect()
 
 
-def test_a_flood_of_one_example_is_spread_over_blocks_and_batches(spark, monkeypatch):
-    monkeypatch.setattr(dealing, "ROWS_PER_BLOCK", 2_000)
+def test_a_flood_of_one_example_is_spread_over_replicas_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "EXAMPLES_PER_BLOCK", 20_000)
     flooded = spark.range(300_000).selectExpr(
         "if(id % 3 = 0, 1, id % 97) AS team1",
         "if(id % 3 = 0, 2, id % 89) AS team2",
@@ -104,13 +120,69 @@ def test_a_flood_of_one_example_is_spread_over_blocks_and_batches(spark, monkeyp
         "1 AS outcome",
         "false AS validates",
     )
-    with run.replicate(flooded, max_teams_per_task=100, n_replicas=4) as replicas:
-        blocks = [np.frombuffer(block.rows, EXAMPLE)["copies"] for block in replicas.resident.collect()]
-        partitions = replicas.resident.groupBy(F.spark_partition_id()).count().collect()
-    sizes = [block.sum() for block in blocks]
-    assert sum(sizes) == 300_000 and max(sizes) < 1.2 * min(sizes)
-    assert [row["count"] for row in partitions] == [len(blocks) // 4] * 4 and len(blocks) > 4
-    assert max(block.max() for block in blocks) <= replicas.dealt.min_batch_size / 64
+    with run.replicate(flooded, max_fetched_teams=1_000, n_replicas=4) as replicas:
+        shares = replicas.dealt.shares.withColumn("task", F.spark_partition_id()).collect()
+    rows = np.concatenate([np.frombuffer(share.rows, task.ROW) for share in shares])
+    sizes = np.bincount(rows["block_no"], rows["copies"])
+    assert sum(sizes) == 300_000 and max(sizes) < 1.2 * min(sizes) and len(sizes) == 16
+    assert [share.task for share in shares] == [0, 1, 2, 3] and len(rows) < 20_000
+
+
+def test_copies_of_an_example_each_get_their_own_place_and_dropout(monkeypatch):
+    steps = []
+    monkeypatch.setattr(Network, "backpropagate", lambda _, __, batch, gate, ___: steps.append((batch, gate)) or 0.0)
+    network = Network(16, 32, dropout=0.5)
+    counted = {"team1": [1, 2], "team2": [2, 1], "score_diff": [0, 0], "outcome": [1, 0], "copies": [300, 200]}
+    share = task.pack_share(pa.table(counted | {"block_no": [0, 0], "replica": [0, 0]}))
+    head = np.zeros((3, len(network.initial_head(0))), np.float32)
+    assignment = task.Assignment(task.Solver(network, 50, 0.0, 1.0, seed=0), head, 0, 1, 0.01)
+    task.run_replica(assignment, share, pa.table({"team_id": [1, 2], "state": [[0.0] * 48] * 2}))
+    assert [len(batch) for batch, _ in steps] == [50] * 10 and all(0 < b["outcome"].sum() < 50 for b, _ in steps)
+    assert len({mask.tobytes() for _, gate in steps for mask in gate.T}) == 500
+
+
+def test_broadcast_and_joined_embeddings_give_the_same_model(spark, monkeypatch):
+    league = sparse_league(spark, 700)
+    broadcast = estimator(maxIter=2).fit(league)
+    monkeypatch.setattr("hoopcast.models.estimator.MAX_EMBEDDING_VALUES", 8 * 16)
+    joined = estimator(maxIter=2).fit(league)
+    assert broadcast.training == joined.training and joined.training.n_replicas > 1
+    assert weights_of(joined) == weights_of(broadcast) and joined.history == broadcast.history
+
+
+@pytest.mark.parametrize("model_type", ["neural_network", "log_reg"])
+def test_teams_with_five_wins_each_are_learned_with_the_standard_settings(spark, model_type):
+    league = sparse_league(spark, 4_000)
+    model = standard_estimator(model_type, validationIndicatorCol="validates").fit(league)
+    baseline = win_share_brier(league.withColumn("season", F.expr("int(validates)")).toPandas(), 1)
+    assert best_epoch(model.history).val_loss <= baseline + 0.02
+
+
+def test_a_given_batch_size_is_used_and_the_sizes_are_saved(spark, tmp_path):
+    league = sparse_league(spark, 4_000)
+    grown, given = fit_together([estimator(maxIter=1), estimator("log_reg", maxIter=1, batchSize=32)], league)
+    save_models([grown, given], str(tmp_path))
+    assert load_model(spark, str(tmp_path), "neural_network").training == (1, 40_000 // (48 * 8), 8, 0)
+    assert load_model(spark, str(tmp_path), "log_reg").training == (1, 32, 8, 0)
+
+
+def test_more_epochs_leave_no_more_scratch_tables(spark, examples, tmp_path, monkeypatch):
+    monkeypatch.setattr("hoopcast.models.estimator.MAX_EMBEDDING_VALUES", 8 * 16)
+    monkeypatch.setattr("hoopcast.session.scratch_folder", lambda *_: f"{tmp_path}/scratch/{uuid.uuid4()}")
+    after_epochs = []
+    monkeypatch.setattr(run.logger, "info", lambda *_: after_epochs.append(len(list(tmp_path.glob("*/*")))))
+    model = estimator(maxIter=6).fit(examples)
+    assert len(after_epochs) == 6 and max(after_epochs) <= 4
+    assert len(list(tmp_path.glob("*/*"))) == 1 and model.embeddings.count() == len(TEAMS)
+
+
+def test_a_stored_run_refuses_other_games_and_another_start(spark, odd_dir, examples, tmp_path):
+    resumable = {"maxIter": 1, "stateDir": str(tmp_path)}
+    estimator("log_reg", **resumable).fit(examples)
+    with pytest.raises(ValueError, match="differs in data"):
+        estimator("log_reg", **resumable).fit(examples.withColumn("outcome", 1 - F.col("outcome")))
+    with pytest.raises(ValueError, match="differs in start"):
+        estimator("log_reg", initial_model=read_models(spark, odd_dir, ["log_reg"])[0], **resumable).fit(examples)
 
 
 def test_resumed_run_ignores_a_torn_state_and_ends_like_an_unbroken_one(examples, tmp_path, any_table_size):
@@ -121,6 +193,7 @@ def test_resumed_run_ignores_a_torn_state_and_ends_like_an_unbroken_one(examples
     resumed = estimator(maxIter=4, stateDir=str(tmp_path)).fit(examples)
     assert (weights_of(resumed), resumed.history) == (weights_of(unbroken), unbroken.history)
     assert len(list(tmp_path.glob("*/_COMPLETE"))) == 4
+    assert (unbroken.training.resumed_after, resumed.training.resumed_after) == (0, 2)
     with pytest.raises(ValueError, match="differs in dropout"):
         estimator(dropout=0.1, stateDir=str(tmp_path)).fit(examples)
 
@@ -135,7 +208,7 @@ def test_warm_start_keeps_the_old_model_if_no_epoch_beats_it(spark, odd_dir, exa
 
 
 def test_without_validation_every_epoch_runs(examples):
-    model = WinProbabilityClassifier("log_reg", maxIter=9, growBatches=False).fit(examples.select(*FEATURE_COLUMNS))
+    model = WinProbabilityClassifier("log_reg", maxIter=9, batchSize=64).fit(examples.select(*FEATURE_COLUMNS))
     assert [(epoch.epoch_no, epoch.val_loss) for epoch in model.history] == [(k, None) for k in range(1, 10)]
 
 

@@ -17,7 +17,7 @@ def random_weights(rng, network, n_teams=5):
 def random_batch(rng, n=12):
     batch = np.zeros(n, EXAMPLE)
     batch["teams"], batch["score_diff"] = rng.integers(0, 5, (n, 2)), rng.normal(size=n)
-    batch["outcome"], batch["copies"] = rng.integers(0, 2, n), rng.integers(1, 4, n)
+    batch["outcome"] = rng.integers(0, 2, n)
     return batch
 
 
@@ -39,18 +39,17 @@ def run_schedule(schedule, losses):
 def test_training_loss_and_running_statistics_follow_the_layers_one_by_one(network):
     rng = np.random.default_rng(0)
     weights, batch = random_weights(rng, network), random_batch(rng)
-    gate = network.dropout_gates(rng, len(batch))(len(batch))
+    gate = network.dropout_gate(rng, len(batch))
     loss, _, moved = step(network, weights, batch, gate)
 
-    layers, copies = network.tensors(weights), batch["copies"].astype(int)
-    examples = batch.repeat(copies)
-    features = np.column_stack([*layers["embedding"][examples["teams"].T], examples["score_diff"]])
+    layers = network.tensors(weights)
+    features = np.column_stack([*layers["embedding"][batch["teams"].T], batch["score_diff"]])
     if network.hidden_units:
         features = features @ layers["hidden_weight"].T + layers["hidden_bias"]
     normed = layers["bn_weight"] * (features - features.mean(0)) / np.sqrt(features.var(0) + 1e-5) + layers["bn_bias"]
     active = np.where(normed < 0, 0.1 * normed, normed) if network.hidden_units else normed
-    logit = active * gate.T.repeat(copies, axis=0) @ layers["out_weight"] + layers["out_bias"]
-    assert loss == approx(np.mean((1 / (1 + np.exp(-logit)) - examples["outcome"]) ** 2))
+    logit = active * gate.T @ layers["out_weight"] + layers["out_bias"]
+    assert loss == approx(np.mean((1 / (1 + np.exp(-logit)) - batch["outcome"]) ** 2))
     assert network.tensors(moved)["bn_mean"] == approx(0.9 * layers["bn_mean"] + 0.1 * features.mean(0))
     assert network.tensors(moved)["bn_var"] == approx(0.9 * layers["bn_var"] + 0.1 * features.var(0, ddof=1))
 
@@ -59,7 +58,7 @@ def test_training_loss_and_running_statistics_follow_the_layers_one_by_one(netwo
 def test_gradient_matches_finite_differences(network):
     rng = np.random.default_rng(1)
     weights, batch = random_weights(rng, network), random_batch(rng)
-    gate = network.dropout_gates(rng, len(batch))(len(batch))
+    gate = network.dropout_gate(rng, len(batch))
     slopes = [
         (step(network, weights + nudge, batch, gate)[0] - step(network, weights - nudge, batch, gate)[0]) / 2e-6
         for nudge in 1e-6 * np.eye(len(weights))
@@ -68,10 +67,10 @@ def test_gradient_matches_finite_differences(network):
 
 
 def test_dropout_drops_its_share_and_keeps_the_mean():
-    next_gate = Network(16, 32, dropout=0.7).dropout_gates(np.random.default_rng(2), 1000)
-    gate = next_gate(1000)
+    network, rng = Network(16, 32, dropout=0.7), np.random.default_rng(2)
+    gate = network.dropout_gate(rng, 1000)
     assert ((gate == 0).mean(), gate.mean()) == approx((0.7, 1), abs=0.02)
-    assert not np.array_equal(gate, next_gate(1000))
+    assert not np.array_equal(gate, network.dropout_gate(rng, 1000))
 
 
 def test_first_adamw_step_clips_decays_and_moves_by_the_rate():
