@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hoopcast.functions.probabilities import has_probability
 from hoopcast.operators.matchups import valid_matchups, with_matchup_teams
 from hoopcast.operators.ordering import with_preceding, with_slices
+from hoopcast.operators.pruning import near_values
 from hoopcast.operators.repeats import keep_greatest
 from hoopcast.operators.teams import pair_results
-from hoopcast.session import materialize
+from hoopcast.session import map_concurrently, materialize
 
 MATCHUP = ("season", "team1", "team2")
 
@@ -66,8 +67,12 @@ def entry_errors(forecasts: DataFrame, games: DataFrame, keep_unplayed: bool = T
     """Per entry: `n_forecasts`, the `n_games` that they meet and the sum of their `squared_errors`.
 
     Games are reduced to wins and losses per matchup first, so a forecast meets one row however often its teams met.
+    Without `keep_unplayed`, the scan of forecasts skips the seasons and teams that a few games leave out.
     """
     results = materialize(pair_results(games, ["season"]))
+    if not keep_unplayed:
+        near = map_concurrently(games.sparkSession, lambda name: near_values(results, name), ("season", "team1"))
+        forecasts = forecasts.where(near[0] & near[1])
     met = forecasts.join(results, list(MATCHUP), "left" if keep_unplayed else "inner")
     return met.groupBy("entry_id").agg(
         F.expr("count(*) AS n_forecasts"),

@@ -20,7 +20,7 @@ from hoopcast.session import scratch_folder
 from hoopcast.sources.saved_models import read_models
 from hoopcast.sources.tables import STREAM_SCHEMAS, read_table, table_path
 from hoopcast.streaming import appenders, learning, monitors, totals
-from hoopcast.streaming.runner import backfill
+from hoopcast.streaming.runner import backfill, replay
 
 
 def stream_season_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +93,10 @@ STREAM_GRADE_SUBMISSIONS_SQL = f"SELECT entry_id, n_games, brier FROM ({GRADE_SU
 
 def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of the saved logistic model as it learns from arriving games, with their Brier scores."""
-    job = partial(learning.keep_training, model=read_models(spark, data_dir, [LOG_REG])[0])
-    return learning.read_updates(spark, _backfill(spark, data_dir, job, "games", ["game_id", *RESULT_COLUMNS]), LOG_REG)
+    location, games = scratch_folder(spark, "stream"), read_table(spark, data_dir, "games")
+    job = partial(learning.keep_training, model=read_models(spark, data_dir, [LOG_REG])[0], location=location)
+    replay(games.select("game_id", *RESULT_COLUMNS, "loaded_at"), job, arrived_at="loaded_at")
+    return learning.read_updates(spark, location, LOG_REG)
 
 
 def _backfill(

@@ -10,8 +10,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
-from typing import TypeVar
+from functools import cache, wraps
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from hoopcast.sources import files
 
+Arguments = ParamSpec("Arguments")
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -85,6 +86,17 @@ class ScratchScope:
         return self._outside.copy().run(materialize, rows)
 
 
+def with_own_scratch(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Run a job in a `ScratchScope`. What it returns must read only from its outputs."""
+
+    @wraps(job)
+    def scoped(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        with ScratchScope(SparkSession.active()):
+            return job(*args, **kwargs)
+
+    return scoped
+
+
 def intermediate_folder(spark: SparkSession, label: str) -> str:
     """A new scratch folder that is removed with the enclosing `ScratchScope`, or else when the application ends."""
     folder = scratch_folder(spark, label)

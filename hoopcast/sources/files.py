@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,16 +23,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The path itself if it is a file, or else some file below it that Spark's readers would not hide."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The path itself if it is a file, or else one by one the files below it that Spark's readers would not hide."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return None
+        return
     if file_system.getFileStatus(location).isFile():
-        return path
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    found = (first_data_file(spark, f"{path}/{name}") for name in names if not is_hidden(name))
-    return next(filter(None, found), None)
+        yield path
+        return
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not is_hidden(name := entries.next().getPath().getName()):
+            yield from data_files(spark, f"{path}/{name}")
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def is_hidden(name: str) -> bool:
@@ -78,6 +92,13 @@ def remove(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Rename a scratch folder that this application made."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{folder} cannot be moved to {target}")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme and host that the session would assume for it."""
     file_system, location = _locate(spark, path)

@@ -110,7 +110,7 @@ def _with_numbers(lines: DataFrame) -> DataFrame:
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
-    first_file = files.first_data_file(spark, path)
+    first_file = next(files.data_files(spark, path), None)
     if first_file is None:
         raise FileNotFoundError(f"There are no games at {path}")
     return files.read_bytes(spark, first_file, limit=4) == b"PAR1"

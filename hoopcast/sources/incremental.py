@@ -6,18 +6,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopcast.session import materialize, write_tables
+from hoopcast.operators.pruning import near_values
+from hoopcast.session import materialize, with_own_scratch, write_tables
 from hoopcast.sources import files, versions
 
 # Which delivery of a game is current: the greatest by these columns, with null lowest.
 GAME_VERSION_ORDER = ("loaded_at", "w_score", "l_score", "w_team_id", "l_team_id", "season")
 
 IDS_PER_RANGE = 2**22
-MAX_RANGES = 64
 
 _MANIFEST = "_manifest.json"
 
@@ -34,25 +34,27 @@ class RunningTotals:
         manifest = _manifest(self.spark, self.location, required=True)
         return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(manifest["folder"])
 
-    def applied_loads(self) -> list[str]:
-        manifest = _manifest(self.spark, self.location)
-        return manifest["loads"] if manifest else []
+    def add(self, load_id: str | int, increments: DataFrame, latest_only: Sequence[str] = ()) -> None:
+        """Add a load's increments. The `latest_only` columns start from 0 again, and so describe the last load.
 
-    def add(self, load_id: str, increments: DataFrame, latest_only: Sequence[str] = ()) -> None:
-        """Add a load's increments. The `latest_only` columns start from 0 again, and so describe the last load."""
-        loads = self.applied_loads()
-        if load_id in loads:
+        Named loads may come in any order. Numbered ones, such as a stream's batches, must rise, and only the last
+        number is kept.
+        """
+        stored = _manifest(self.spark, self.location) or {}
+        applied = {"loads": stored.get("loads", []), "last_number": stored.get("last_number", -1)}
+        is_numbered = isinstance(load_id, int)
+        if load_id <= applied["last_number"] if is_numbered else load_id in applied["loads"]:
             return
+        applied |= {"last_number": load_id} if is_numbered else {"loads": [*applied["loads"], load_id]}
         rows = increments
-        if loads:
+        if stored:
             rows = rows.unionByName(self.read().withColumns(dict.fromkeys(latest_only, F.lit(0))))
         totals = rows.groupBy(*self.keys).agg(
             *(F.sum(name).alias(name) for name in rows.columns if name not in self.keys)
         )
         with versions.replacing(self.spark, self.location) as folder:
             totals.write.parquet(folder)
-            manifest = {"loads": [*loads, load_id], "schema": totals.schema.jsonValue()}
-            files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
+            files.write_json(self.spark, f"{folder}/{_MANIFEST}", applied | {"schema": totals.schema.jsonValue()})
 
 
 class Changes(NamedTuple):
@@ -75,6 +77,7 @@ class GameTable:
     def read(self) -> DataFrame:
         return self._current_rows(_manifest(self.spark, self.location, required=True)).drop("_layer")
 
+    @with_own_scratch
     def upsert(self, load: DataFrame, load_id: str | None = None) -> Changes:
         """Insert the load's new games and replace those of which it has a newer delivery.
 
@@ -90,7 +93,9 @@ class GameTable:
 
         with versions.replacing(self.spark, self.location) as folder:
             delivered = load.withColumn("_layer", F.lit(versions.version_number(folder)))
-            stored = self._current_rows(manifest).where(_near_ids(load)) if manifest["layers"] else delivered.limit(0)
+            stored = delivered.limit(0)
+            if manifest["layers"]:
+                stored = self._current_rows(manifest).where(near_values(load, "game_id", IDS_PER_RANGE))
             return self._write_layer(folder, _merge(stored, delivered), manifest["layers"], load_id)
 
     def compact(self) -> None:
@@ -122,15 +127,6 @@ class GameTable:
         return added.join(replaced, ["game_id", "_layer"], "left_anti").select(added.columns)
 
 
-def _near_ids(load: DataFrame) -> Column:
-    """A few ID ranges that cover the load's games. Pushed into the scan, they skip most of a long history."""
-    spans = load.groupBy(F.expr(f"game_id DIV {IDS_PER_RANGE}")).agg(F.min("game_id"), F.max("game_id"))
-    ranges = spans.limit(MAX_RANGES + 1).collect()
-    if not 0 < len(ranges) <= MAX_RANGES:
-        return F.lit(True)
-    return F.expr(" OR ".join(f"game_id >= {low} AND game_id <= {high}" for _, low, high in ranges))
-
-
 def _merge(stored: DataFrame, delivered: DataFrame) -> Changes:
     """Only games with more than one delivery need a decision, so only their whole rows are shuffled."""
     counts = delivered.groupBy("game_id").count()

@@ -35,6 +35,12 @@ def complete_folders(spark: SparkSession, location: str) -> Iterator[str]:
             yield version_folder(location, number)
 
 
+def complete_folders_below(spark: SparkSession, parent: str) -> list[str]:
+    """The completely written versions of all the locations in a folder."""
+    markers = files.matching(spark, f"{files.literal_path(parent)}/*/v*/{_MARKER}")
+    return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+
+
 def find_current(spark: SparkSession, location: str) -> str | None:
     """The folder with a location's current content, if anything was completely written there."""
     return next(complete_folders(spark, location), None)

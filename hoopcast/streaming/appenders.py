@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,53 +11,69 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopcast.functions.games import RESULT_COLUMNS, is_complete
 from hoopcast.models.model import WinProbabilityModel
 from hoopcast.operators.examples import mirror_games, with_neutral_margin
-from hoopcast.operators.matchups import with_matchup_teams
-from hoopcast.sources.quarantine import STATUS, SortedRows, with_status
+from hoopcast.operators.matchups import invalid_matchups, valid_matchups
+from hoopcast.session import ScratchScope, materialize
+from hoopcast.sources.batches import append_batch, read_batches
+from hoopcast.sources.quarantine import SortedRows
 from hoopcast.streaming.runner import AVAILABLE_NOW, LARGE_STATE, Trigger, start
 
-_ANSWERS_SCHEMA = f"request_id bigint, matchup_id string, id_status string, pred double, {STATUS} string"
-
 
 def append_examples(games: DataFrame, location: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Append the two examples of each complete game. A row equal to an earlier one in all columns adds none.
 
-    The state holds a row's game ID and a 64-bit digest, which only has to tell apart the deliveries of one game.
+    The state holds a row's result and a 64-bit digest, which only has to tell apart the deliveries of one game.
     """
+
+    def append(new_games: DataFrame, batch_id: int) -> None:
+        append_batch(mirror_games(new_games), f"{location}/examples", batch_id)
+
     # The hash skips nulls, so their positions are hashed as well.
     digest = F.expr("xxhash64(" + ", ".join(f"`{name}`, `{name}` IS NULL" for name in games.columns) + ")")
     digested = games.where(is_complete()).select("game_id", *RESULT_COLUMNS, digest.alias("digest"))
-    writer = mirror_games(_first_deliveries(digested, ["game_id", "digest"])).writeStream.format("parquet")
-    return start(games.sparkSession, writer.option("path", f"{location}/examples"), location, trigger, LARGE_STATE)
+    return _for_first_deliveries(digested, append, location, trigger)
 
 
 def read_examples(spark: SparkSession, location: str) -> DataFrame:
     schema = "game_id bigint, season bigint, team1 bigint, team2 bigint, margin bigint, outcome int"
-    return spark.read.schema(schema).parquet(f"{location}/examples")
+    return read_batches(spark, f"{location}/examples", schema)
 
 
 def answer_requests(
     requests: DataFrame, model: WinProbabilityModel, location: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Answer each `request_id` with the chance that its lower team ID wins, or quarantine it if its ID is not valid."""
-    unseen = _first_deliveries(requests.select("request_id", "matchup_id"), ["request_id"])
-    answers = model.score(with_neutral_margin(with_matchup_teams(unseen))).selectExpr(
-        "request_id", "matchup_id", "id_status", "if(id_status = 'valid', pred, NULL) AS pred"
-    )
-    writer = with_status(answers, F.col("id_status") != "valid").writeStream.format("parquet").partitionBy(STATUS)
-    return start(requests.sparkSession, writer.option("path", f"{location}/answers"), location, trigger, LARGE_STATE)
+    """Answer each request with the chance that its lower team ID wins, or quarantine it if its ID is not valid."""
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        with ScratchScope(batch.sparkSession):
+            unseen = materialize(batch)
+            answers = model.score(with_neutral_margin(valid_matchups(unseen))).select(*unseen.columns, "pred")
+            append_batch(answers, f"{location}/answers", batch_id)
+            append_batch(invalid_matchups(unseen), f"{location}/quarantine", batch_id)
+
+    return _for_first_deliveries(requests.select("request_id", "matchup_id"), answer, location, trigger)
 
 
 def read_answers(spark: SparkSession, location: str) -> SortedRows:
     """The answered requests with their `pred`, and the quarantined ones with their `id_status`."""
-    answered, quarantined = SortedRows.of(spark.read.schema(_ANSWERS_SCHEMA).parquet(f"{location}/answers"))
-    return SortedRows(answered.drop("id_status"), quarantined.drop("pred"))
+    return SortedRows(
+        read_batches(spark, f"{location}/answers", "request_id bigint, matchup_id string, pred double"),
+        read_batches(spark, f"{location}/quarantine", "request_id bigint, matchup_id string, id_status string"),
+    )
 
 
-def _first_deliveries(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop repeats of a key. A stream does not combine them before it shuffles, so each task thins its own first."""
-    return rows.mapInArrow(_drop_nearby_repeats, rows.schema).dropDuplicates(keys)
+def _for_first_deliveries(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], location: str, trigger: Trigger
+) -> StreamingQuery:
+    """Hand over the rows of each batch that no earlier batch had.
+
+    An aggregation finds them, because unlike a stream's `dropDuplicates` it combines repeats before the shuffle. All
+    rows of a batch get the same timestamp, also in a replay, so a row is new while its first and last are equal.
+    """
+    seen = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*rows.columns)
+    spans = seen.agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
 
+    def handle_new(batch: DataFrame, batch_id: int) -> None:
+        handle(batch.where("first_seen = last_seen").select(rows.columns), batch_id)
 
-def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    writer = spans.writeStream.outputMode("update").foreachBatch(handle_new)
+    return start(rows.sparkSession, writer, location, trigger, LARGE_STATE)

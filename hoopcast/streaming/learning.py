@@ -11,7 +11,7 @@ from hoopcast.functions.probabilities import brier_score
 from hoopcast.models.estimator import WinProbabilityClassifier
 from hoopcast.models.model import WinProbabilityModel
 from hoopcast.operators.examples import MarginMode, MarginScale, mirror_games
-from hoopcast.session import small_table
+from hoopcast.session import small_table, with_own_scratch
 from hoopcast.sources import files, versions
 from hoopcast.sources.saved_models import load_model, model_location, write_model
 from hoopcast.streaming.runner import AVAILABLE_NOW, Trigger, start
@@ -51,6 +51,7 @@ def keep_training(
     complete games makes no version.
     """
 
+    @with_own_scratch
     def update(batch: DataFrame, batch_id: int) -> None:
         spark, stored_at = batch.sparkSession, model_location(f"{location}/models", model.name)
         latest = versions.find_current(spark, stored_at)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Mapping
-from urllib.parse import unquote
+from itertools import filterfalse, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hoopcast.session import scratch_folder, session_settings
-from hoopcast.sources.files import literal_path
+from hoopcast.session import intermediate_folder, materialize, session_settings, with_own_scratch
+from hoopcast.sources import files
 
+Job = Callable[[DataFrame], StreamingQuery]
 Trigger = Mapping[str, bool | str]
 
 # Process what has arrived and stop. Pass {"processingTime": "1 minute"} to keep a job running.
@@ -30,38 +33,66 @@ LARGE_STATE = {
 # For state with an entry per season or day. Rows are aggregated before they reach it, so more stores would sit idle.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+MIN_BATCHES = 3
+MAX_BATCH_BYTES = 256 * 2**30
+BATCH_ROWS = 1_000_000_000
+
+# By default Spark silently skips a file that is a week older than the newest one that it has seen.
+_ANY_AGE = "365000d"
+_SECONDS_PER_DAY = 86_400
+
 
 def read_files(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int, pattern: str = "*"
+    spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder and whose names match `pattern`, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, pathGlobFilter=pattern)
+    """The Parquet files that arrive in a folder, however old, as a stream.
 
+    A batch is as many whole files as fit into `max_batch_bytes`, and at least one.
+    """
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_AGE)
+    return reader.parquet(folder)
 
+
+@with_own_scratch
 def backfill(
     spark: SparkSession,
-    job: Callable[[DataFrame], StreamingQuery],
+    job: Job,
     path: str,
     schema: StructType | str,
-    n_batches: int = 3,
+    min_batches: int = MIN_BATCHES,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> None:
+    """Feed a stored table through a streaming job, and wait until it is done.
+
+    A batch is at most `max_batch_bytes` and one `min_batches`th of the table, unless a single file is more. The table
+    is read in place; only one of fewer files than `min_batches` is first cut into that many in scratch space.
+    """
+    if len(list(islice(files.data_files(spark, path), min_batches + 1))) < max(2, min_batches):
+        table, path = spark.read.schema(schema).parquet(path), intermediate_folder(spark, "arrivals") + "/table"
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / min_batches)).parquet(path)
+    batch_bytes = min(max_batch_bytes, math.ceil(files.total_bytes(spark, path) / min_batches))
+    job(read_files(spark, path, schema, batch_bytes)).awaitTermination()
+
+
+@with_own_scratch
+def replay(
+    table: DataFrame, job: Job, arrived_at: str, min_batches: int = MIN_BATCHES, batch_rows: int = BATCH_ROWS
 ) -> None:
-    """Feed a stored table through a streaming job in about `n_batches` batches, and wait until it is done.
+    """Feed a table through a streaming job whose result depends on its batches, in the order in which rows arrived.
 
-    The job first takes a single file and stops, and is then restarted from its checkpoint for the rest. That proves
-    it can recover before the bulk of the work depends on it. A table of enough files is read in place; one of fewer
-    is first cut into more files in scratch space.
+    Batches are whole days of the timestamp `arrived_at` with about equally many rows, `batch_rows` or fewer. So they
+    follow from the rows alone, and not from how the table is laid out in files.
     """
-    table = spark.read.schema(schema).parquet(path)
-    parts = table.inputFiles()
-    if len(parts) < n_batches:
-        path = scratch_folder(spark, "arrivals")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
-        parts = spark.read.schema(schema).parquet(path).inputFiles()
-    files_per_batch = max(1, math.ceil((len(parts) - 1) / max(1, n_batches - 1)))
-    first_file = literal_path(unquote(min(parts).rpartition("/")[2]))
-    for pattern in (first_file, "*"):
-        job(read_files(spark, path, schema, files_per_batch, pattern)).awaitTermination()
+    spark, folder = table.sparkSession, intermediate_folder(table.sparkSession, "arrivals")
+    dated = table.withColumn("_day", F.zeroifnull(F.floor(F.unix_seconds(arrived_at) / _SECONDS_PER_DAY)))
+    n_rows = F.sum("count").over(Window.partitionBy())
+    before = F.sum("count").over(Window.orderBy("_day")) - F.col("count")
+    batch_no = F.floor(before / n_rows * F.greatest(F.ceil(n_rows / batch_rows), F.lit(min_batches)))
+    days = materialize(dated.groupBy("_day").count().select("_day", F.format_string("%09d", batch_no).alias("batch")))
+    dated.join(days, "_day").drop("_day").write.partitionBy("batch").parquet(f"{folder}/waiting")
+    for number, name in enumerate(filterfalse(files.is_hidden, files.list_names(spark, f"{folder}/waiting"))):
+        files.move(spark, f"{folder}/waiting/{name}", f"{folder}/arrived-{number}")
+        job(read_files(spark, f"{folder}/arrived-*", table.schema, sys.maxsize)).awaitTermination()
 
 
 def start(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopcast.functions.games import SCORE_COLUMNS, TEAM_COLUMNS
-from hoopcast.operators.entries import entry_errors, latest_forecasts
+from hoopcast.operators.entries import MATCHUP, entry_errors, latest_forecasts
 from hoopcast.operators.teams import win_loss_counts, with_win_pct
+from hoopcast.session import with_own_scratch
 from hoopcast.sources import versions
 from hoopcast.sources.incremental import GameTable, RunningTotals
 from hoopcast.streaming.runner import AVAILABLE_NOW, Trigger, start
@@ -26,7 +27,7 @@ def track_team_records(games: DataFrame, location: str, trigger: Trigger = AVAIL
     def update(batch: DataFrame, batch_id: int) -> None:
         added, replaced = GameTable(batch.sparkSession, f"{location}/games").upsert(batch, str(batch_id))
         taken_back = win_loss_counts(replaced).selectExpr("team_id", "-wins AS wins", "-losses AS losses")
-        _records(batch.sparkSession, location).add(str(batch_id), win_loss_counts(added).unionByName(taken_back))
+        _records(batch.sparkSession, location).add(batch_id, win_loss_counts(added).unionByName(taken_back))
 
     return start(games.sparkSession, games.select(*RECORD_COLUMNS).writeStream.foreachBatch(update), location, trigger)
 
@@ -42,17 +43,19 @@ def track_entry_scores(
     """Keep each entry's Brier score over the games so far.
 
     Entries close when the job first starts: their forecasts are stored then, so that every game is graded against
-    the same ones, before and after a restart.
+    the same ones, before and after a restart. They are sorted by matchup, so a batch reads only those near its own.
     """
     spark = games.sparkSession
     if versions.find_current(spark, f"{location}/forecasts"):
         forecasts = versions.read_current_table(spark, f"{location}/forecasts")
     else:
-        forecasts = versions.replace_table(latest_forecasts(submission_rows, ["entry_id"]), f"{location}/forecasts")
+        in_order = latest_forecasts(submission_rows, ["entry_id"]).orderBy(*MATCHUP, "entry_id")
+        forecasts = versions.replace_table(in_order, f"{location}/forecasts")
 
+    @with_own_scratch
     def update(batch: DataFrame, batch_id: int) -> None:
         errors = entry_errors(forecasts, batch, keep_unplayed=False).drop("n_forecasts")
-        _scores(batch.sparkSession, location).add(str(batch_id), errors)
+        _scores(batch.sparkSession, location).add(batch_id, errors)
 
     return start(spark, games.writeStream.foreachBatch(update), location, trigger)
 

@@ -1,11 +1,17 @@
 """Streaming jobs that are stopped, lose the record of their last batch, and are started again."""
 
+import json
+import os
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from hoopcast.operators.entries import entry_errors, latest_forecasts
 from hoopcast.queries import streams
+from hoopcast.queries.catalog import defining_sql
+from hoopcast.session import write_table
 from hoopcast.sources.saved_models import load_model, read_models
 from hoopcast.sources.tables import STREAM_SCHEMAS, read_table, table_path
 from hoopcast.streaming import appenders, learning, monitors, totals
@@ -13,27 +19,45 @@ from hoopcast.streaming.runner import AVAILABLE_NOW, backfill, read_files, start
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 from tests.sample_tables import BAD_IDS, LATE_TEAMS, TEAMS
+from tests.test_execution import plan_of
+
+
+def write_dated(rows, path, year):
+    pq.write_table(rows, path)
+    os.utime(path, ((year - 1970) * 365 * 86_400,) * 2)
+
+
+@pytest.fixture(scope="module")
+def aged_dir(odd_dir, tmp_path_factory):
+    """The odd tables as folders of files that are years apart in age, and not in the order of their names."""
+    folder = tmp_path_factory.mktemp("aged")
+    for table in Path(odd_dir).glob("*.parquet"):
+        rows = pq.read_table(table)
+        (folder / table.name).mkdir()
+        for k, year in enumerate((2024, 1990, 2010, 1970)):
+            write_dated(rows[k::4], folder / table.name / f"part-{k}.parquet", year)
+    return str(folder)
 
 
 @pytest.fixture
 def interrupted(spark, odd_dir, tmp_path):
-    """Run a job on half of a table, make it forget that it finished that batch, and restart it on the rest."""
+    """Run a job on half of a table, make it forget that it finished that batch, and restart it on the older rest."""
 
     def run(job, table):
         rows = pq.read_table(table_path(odd_dir, table))
         arrivals, location = tmp_path / "arrivals", str(tmp_path / "job")
         arrivals.mkdir()
 
-        def deliver(name, part):
-            pq.write_table(part, arrivals / name)
-            query = job(read_files(spark, str(arrivals), STREAM_SCHEMAS[table], files_per_batch=1), location)
+        def deliver(name, part, year):
+            write_dated(part, arrivals / name, year)
+            query = job(read_files(spark, str(arrivals), STREAM_SCHEMAS[table]), location)
             query.awaitTermination()
             return [progress.batchId for progress in query.recentProgress]
 
-        assert deliver("first.parquet", rows[: len(rows) // 2]) == [0]
+        assert deliver("first.parquet", rows[: len(rows) // 2], year=2024) == [0]
         for commit in Path(location, "checkpoint", "commits").iterdir():
             commit.unlink()
-        assert deliver("second.parquet", rows[len(rows) // 2 :]) == [0, 1]
+        assert deliver("second.parquet", rows[len(rows) // 2 :], year=2004) == [0, 1]
         return location
 
     return run
@@ -67,6 +91,38 @@ def test_entries_are_graded_on_each_game_once(spark, odd_dir, interrupted):
     assert_same_rows(
         totals.read_entry_scores(spark, location).toArrow(), run_sql(odd_dir, streams.STREAM_GRADE_SUBMISSIONS_SQL)
     )
+    manifests = [json.loads(path.read_text()) for path in sorted(Path(location).glob("scores/*/_manifest.json"))]
+    assert [(manifest["loads"], manifest["last_number"]) for manifest in manifests] == [([], 0), ([], 1)]
+
+
+def test_a_small_batch_scans_only_the_forecasts_near_it(spark, odd_dir, odd_games, tmp_path):
+    entries = read_table(spark, odd_dir, "submission_rows")
+    forecasts = write_table(latest_forecasts(entries, ["entry_id"]), str(tmp_path / "forecasts"))
+    batch = odd_games.where("season = 2020 AND least(w_team_id, l_team_id) = 9")
+    pushed = " ".join(re.findall("PushedFilters: .*", plan_of(entry_errors(forecasts, batch, keep_unplayed=False))))
+    assert "LessThanOrEqual(season,2020)" in pushed and "GreaterThanOrEqual(team1,9)" in pushed
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_season_trends,
+        streams.stream_daily_metrics,
+        streams.stream_examples,
+        streams.stream_score_requests,
+        streams.stream_team_records,
+        streams.stream_grade_submissions,
+    ],
+)
+def test_files_of_any_age_are_read(spark, aged_dir, query):
+    assert_same_rows(query(spark, aged_dir).toArrow(), run_sql(aged_dir, defining_sql(query)))
+
+
+def test_the_model_learns_the_same_from_any_layout_of_its_games(spark, odd_dir, aged_dir):
+    updates = streams.stream_update_model(spark, aged_dir).collect()
+    assert sum(update.n_examples for update in updates) == len(brute_force.examples(odd_dir))
+    for update, from_one_file in zip(updates, streams.stream_update_model(spark, odd_dir).collect(), strict=True):
+        assert update[1:] == pytest.approx(from_one_file[1:], rel=1e-12)
 
 
 def test_model_learns_each_batch_once_and_gains_its_teams(spark, odd_dir, interrupted):
