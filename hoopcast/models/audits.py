@@ -3,42 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.probabilities import accuracy, brier_score
-from hoopcast.models.model import DEFAULT_EMBEDDING_DIM, WinProbabilityModel, score_side_by_side
+from hoopcast.models.model import WinProbabilityModel, embeddings_of, score_side_by_side
 from hoopcast.operators.entries import RANK_DECIMALS
 from hoopcast.operators.examples import MARGIN_MODES, mirror_games, with_neutral_margin
 from hoopcast.operators.matchups import all_matchups
 from hoopcast.operators.ordering import with_position, with_slices
 from hoopcast.operators.season_split import SeasonSplit
-from hoopcast.session import materialize
+from hoopcast.session import materialize, small_table
 
 
-def model_inventory(saved_models: DataFrame, embeddings: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each saved model's metadata with its defaults filled in, and how well the model fits the given teams.
+def model_inventory(models: Sequence[WinProbabilityModel], teams: DataFrame) -> DataFrame:
+    """Each loaded model's metadata with its defaults filled in, and how well the model fits the given teams.
 
-    A model without metadata is taken to span the IDs of the given teams. `type_mismatch` flags metadata that names
-    another model, as happens when several models share one metadata file.
+    `type_mismatch` flags metadata that names another model, as happens when several models share one metadata file.
     """
     teams = materialize(teams.select("team_id"))
+    n_teams, id_bound = teams.selectExpr("count(*)", "max(team_id) + 1").first()
+    described = small_table(
+        teams.sparkSession,
+        [(model.name, *astuple(model.metadata.spanning(id_bound))) for model in models],
+        "model_name string, num_teams bigint, embedding_dim int, model_type string",
+    )
     coverage = (
-        embeddings.join(teams.withColumn("plays", F.lit(True)), "team_id", "left")
+        embeddings_of(models)
+        .join(teams.withColumn("plays", F.lit(True)), "team_id", "left")
         .groupBy("model_name")
         .agg(F.count("*").alias("n_embeddings"), F.count("plays").alias("n_known_teams"))
     )
-    recorded = F.from_json("metadata_json", "num_teams bigint, embedding_dim int, model_type string")
-    models = saved_models.select("model_name", recorded.alias("recorded")).join(coverage, "model_name", "left")
-    return models.select(
-        "model_name",
-        F.coalesce("recorded.num_teams", teams.select(F.max("team_id")).scalar() + 1).alias("num_teams"),
-        F.coalesce("recorded.embedding_dim", F.lit(DEFAULT_EMBEDDING_DIM)).alias("embedding_dim"),
-        "recorded.model_type",
-        F.expr("coalesce(recorded.model_type <> model_name, false) AS type_mismatch"),
+    return described.join(coverage, "model_name", "left").select(
+        *described.columns,
+        F.expr("coalesce(model_type <> model_name, false) AS type_mismatch"),
         F.zeroifnull("n_embeddings").alias("n_embeddings"),
-        (teams.select(F.count("*")).scalar() - F.zeroifnull("n_known_teams")).alias("n_unknown_teams"),
+        (n_teams - F.zeroifnull("n_known_teams")).alias("n_unknown_teams"),
     )
 
 

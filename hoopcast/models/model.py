@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import Any, NamedTuple
 
@@ -86,6 +86,10 @@ class ModelMetadata:
         recorded = json.loads(text) if text else {}
         return cls(**{name: recorded[name] for name in cls.__dataclass_fields__ if recorded.get(name) is not None})
 
+    def spanning(self, id_bound: int | None) -> ModelMetadata:
+        """A model that came without `num_teams` is taken to span the IDs of the teams that it is used for."""
+        return replace(self, num_teams=id_bound) if self.num_teams is None else self
+
 
 class TrainingRecord(NamedTuple):
     """How a model was fitted: the epochs behind its weights, the sizes really used, and the epochs it found stored."""
@@ -131,41 +135,47 @@ class WinProbabilityModel(Model):
         team, which leaves two lookups and a short generated expression per row. Spark broadcasts the lookup table if
         it is small, and otherwise shuffles and splits hot teams.
         """
+        looked_up = rows
+        for side, (team, terms) in enumerate(zip(teams, ("_first", "_second"))):
+            looked_up = self.with_terms(looked_up, team, side, terms, strict)
+        return self.score_terms(looked_up, "_first", "_second", output).select(*dict.fromkeys([*rows.columns, output]))
+
+    def with_terms(self, rows: DataFrame, team: str, side: int, name: str, strict: bool = False) -> DataFrame:
+        """Add what a `team` contributes to each of the head's linear forms when it comes first (0) or second (1)."""
+        refusal = f"raise_error(concat('No embedding for team ', `{team}`))"
+        unknown = refusal if strict else f"array_repeat(0D, {1 + self.head.hidden_units})"
+        looked_up = rows.join(self._team_terms(side).toDF(team, name), team, "left")
+        return looked_up.withColumn(name, F.expr(f"coalesce({name}, {unknown})"))
+
+    def score_terms(self, rows: DataFrame, first: str, second: str, output: str = "pred") -> DataFrame:
+        """Add the prediction to rows that have `score_diff` and both teams' columns from `with_terms`."""
         matrix, bias, kinks = self.head.linear_and_kinks()
-        width = len(bias)
-        looked_up, terms = rows, {}
-        for team, side in zip(teams, ("_first", "_second")):
-            looked_up = looked_up.join(self._team_terms.toDF(team, side), team, "left")
-            refusal = f"raise_error(concat('No embedding for team ', `{team}`))"
-            unknown = refusal if strict else f"array_repeat(0D, {2 * width})"
-            terms[side] = F.expr(f"coalesce({side}, {unknown})")
-
         logit, *units = (
-            f"(_first[{j}] + _second[{width + j}] + ({_sql(matrix[j, -1])} * score_diff + {_sql(bias[j])}))"
-            for j in range(width)
+            f"({first}[{j}] + {second}[{j}] + ({_sql(matrix[j, -1])} * score_diff + {_sql(bias[j])}))"
+            for j in range(len(bias))
         )
         for j in range(0, len(units), _UNITS_PER_METHOD):
             half = _dot(kinks[j:] / 2, (f"abs{unit}" for unit in units[j : j + _UNITS_PER_METHOD]))
             logit += f" + (({half}) + ({half}))"
-        scored = with_column_once(looked_up.withColumns(terms), output, F.expr(f"1 / (1 + exp(-({logit})))"))
-        return scored.select(*dict.fromkeys([*rows.columns, output]))
+        return with_column_once(rows, output, F.expr(f"1 / (1 + exp(-({logit})))"))
 
-    @cached_property
-    def _team_terms(self) -> DataFrame:
-        """Per team, what it adds to each of the head's linear forms when it comes first, then when it comes second."""
+    def _team_terms(self, side: int) -> DataFrame:
         matrix, _, _ = self.head.linear_and_kinks()
-        weights = np.vstack(np.hsplit(matrix[:, :-1], 2))
+        weights = np.hsplit(matrix[:, :-1], 2)[side]
         if not self.head.hidden_units:
             values = [f"embedding[{k}]" for k in range(weights.shape[1])]
-            return self.embeddings.selectExpr("team_id", f"array({', '.join(_dot(row, values) for row in weights)})")
+            return self.embeddings.selectExpr("team_id", f"array({_dot(weights[0], values)})")
 
         def project(vectors: pa.Array) -> pa.Array:
             return from_matrix(to_matrix(vectors) @ weights.T)
 
         terms = self.embeddings.select("team_id", F.arrow_udf(project, ArrayType(DoubleType(), False))("embedding"))
         # Spark would size this table by the compressed embeddings, which are many times smaller, so it is counted.
-        too_large = self.embeddings.count() * len(weights) * 8 > MAX_BROADCAST_BYTES
-        return terms.hint("merge") if too_large else terms
+        return terms.hint("merge") if self._n_teams * len(weights) * 8 > MAX_BROADCAST_BYTES else terms
+
+    @cached_property
+    def _n_teams(self) -> int:
+        return self.embeddings.count()
 
 
 def score_side_by_side(rows: DataFrame, models: Sequence[WinProbabilityModel]) -> DataFrame:
@@ -175,6 +185,21 @@ def score_side_by_side(rows: DataFrame, models: Sequence[WinProbabilityModel]) -
     return rows
 
 
+def with_terms_of_all(rows: DataFrame, models: Sequence[WinProbabilityModel], team: str, side: int) -> DataFrame:
+    """`with_terms` for several models. Teams that carry these can be paired and then scored without any lookup."""
+    for number, model in enumerate(models):
+        rows = model.with_terms(rows, team, side, f"_terms_{side}_{number}")
+    return rows
+
+
+def score_paired(pairs: DataFrame, models: Sequence[WinProbabilityModel]) -> DataFrame:
+    """`score_side_by_side` for pairs whose teams were given `with_terms_of_all`."""
+    for number, model in enumerate(models):
+        terms = f"_terms_0_{number}", f"_terms_1_{number}"
+        pairs = model.score_terms(pairs, *terms, model.name).drop(*terms)
+    return pairs
+
+
 def score_with_each(rows: DataFrame, models: Sequence[WinProbabilityModel]) -> DataFrame:
     """Every row once per model, with `model_name` and `pred`, from a single pass over the rows."""
     names = [model.name for model in models]

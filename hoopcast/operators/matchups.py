@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.matchups import matchup_numbers
 from hoopcast.operators.columns import with_column_once
+from hoopcast.operators.teams import number_teams
 from hoopcast.session import materialize, task_count
 
 TEAMS_PER_BLOCK = 256
@@ -40,6 +42,35 @@ def all_matchups(teams: DataFrame, teams_per_block: int = TEAMS_PER_BLOCK) -> Da
     return tiles.where("i < j OR a < b").selectExpr("least(a, b) AS team1", "greatest(a, b) AS team2")
 
 
+@dataclass(frozen=True)
+class TeamRanges:
+    """`teams(team_id, task)`: consecutive ranges of IDs, each being the lower team of about equally many pairs."""
+
+    teams: DataFrame
+    n_tasks: int
+    id_bound: int | None
+
+    @classmethod
+    def of(cls, teams: DataFrame) -> TeamRanges:
+        numbered = number_teams(teams.select("team_id"))
+        n_teams, id_bound = numbered.selectExpr("count(*)", "max(team_id) + 1").first()
+        n_pairs = math.comb(n_teams, 2)
+        n_tasks = task_count(teams.sparkSession, n_pairs, *PAIRS_PER_TASK)
+        pairs_before = f"team_no * ({2 * n_teams - 1} - team_no) DIV 2"
+        ranged = numbered.selectExpr("team_id", f"int({pairs_before} DIV {n_pairs // n_tasks + 1}) AS task")
+        return cls(ranged, n_tasks, id_bound)
+
+    def pair(self, firsts: DataFrame, seconds: DataFrame) -> DataFrame:
+        """Every pair `team1` < `team2`, each range of `team1` in its own partition, in order. Only teams are shuffled.
+
+        `firsts` and `seconds` are these `teams`, with any further columns that a pair should have of either team.
+        """
+        lower = firsts.withColumnRenamed("team_id", "team1").repartitionById(self.n_tasks, "task")
+        higher = seconds.withColumnRenamed("team_id", "team2").withColumn("task", F.expr("explode(sequence(0, task))"))
+        pairs = lower.join(higher.repartitionById(self.n_tasks, "task").hint("shuffle_hash"), "task")
+        return pairs.where("team1 < team2").drop("task")
+
+
 def with_matchup_teams(rows: DataFrame) -> DataFrame:
     """Add the `season`, `team1` and `team2` written in `matchup_id`, and its `id_status`.
 

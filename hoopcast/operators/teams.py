@@ -55,8 +55,13 @@ def team_records(games: DataFrame) -> DataFrame:
 
 def top_teams(games: DataFrame, k: int = TOP_TEAMS) -> DataFrame:
     """The records of the `k` teams that played most, with their `place`. Ties go to the lower ID."""
+    return busiest_of(team_records(games), k)
+
+
+def busiest_of(records: DataFrame, k: int = TOP_TEAMS) -> DataFrame:
+    """`top_teams` from records that are already counted."""
     busiest_first = [F.desc("n_games"), "team_id"]
-    busiest = team_records(games).orderBy(*busiest_first).limit(k)
+    busiest = records.orderBy(*busiest_first).limit(k)
     return busiest.withColumn("place", F.row_number().over(Window.orderBy(*busiest_first)))
 
 

@@ -13,16 +13,17 @@ from hoopcast.models.audits import margin_leak_report
 from hoopcast.models.estimator import WinProbabilityClassifier
 from hoopcast.models.model import MODEL_NAMES
 from hoopcast.operators.examples import MarginMode
-from hoopcast.operators.matchups import all_matchups
-from hoopcast.operators.teams import distinct_teams
-from hoopcast.plans.predict import write_submissions
+from hoopcast.operators.matchups import TeamRanges
+from hoopcast.operators.teams import team_records
+from hoopcast.plans.predict import write_all_matchups
 from hoopcast.plans.profile import write_profile
 from hoopcast.plans.train import fit_on_seasons, standard_estimator, write_trained_models
-from hoopcast.session import run_concurrently, write_table
+from hoopcast.session import materialize, run_concurrently, with_own_scratch, write_table
 from hoopcast.sources.games import GamesSource, open_games
 from hoopcast.sources.versions import replacing
 
 
+@with_own_scratch
 def full_run(
     spark: SparkSession,
     source: GamesSource,
@@ -39,16 +40,21 @@ def full_run(
     """
     games = open_games(spark, source, DETAILED_COLUMNS)
     estimators = estimators or [standard_estimator(name) for name in MODEL_NAMES]
+
+    def profile(folder: str) -> TeamRanges:
+        records = materialize(team_records(games))
+        write_profile(games, records, f"{folder}/profile")
+        return TeamRanges.of(records)
+
     with replacing(spark, location) as folder:
-        trained, matchups, _ = run_concurrently(
+        trained, teams = run_concurrently(
             spark,
             lambda: write_trained_models(fit_on_seasons(games, estimators, margin_mode), folder),
-            lambda: all_matchups(distinct_teams(games)).withColumn("season", F.lit(season)),
-            lambda: write_profile(games, f"{folder}/profile"),
+            lambda: profile(folder),
         )
         submissions, _ = run_concurrently(
             spark,
-            lambda: write_submissions(matchups, trained.models, f"{folder}/submissions", single_file),
+            lambda: write_all_matchups(teams, trained.models, f"{folder}/submissions", season, single_file),
             lambda: write_table(margin_leak_report(games, trained.models, trained.split), f"{folder}/margin_leak"),
         )
         comparison = (

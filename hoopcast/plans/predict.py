@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import reduce
 from operator import add
@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.matchups import FORECAST_SEASON, matchup_id
-from hoopcast.models.model import WinProbabilityModel, score_side_by_side
+from hoopcast.models.model import WinProbabilityModel, score_paired, score_side_by_side, with_terms_of_all
 from hoopcast.operators.entries import MATCHUP, latest_forecasts
 from hoopcast.operators.examples import with_neutral_margin
-from hoopcast.operators.matchups import all_matchups, invalid_matchups, valid_matchups
-from hoopcast.session import map_concurrently, materialize, run_concurrently, write_table
+from hoopcast.operators.matchups import TeamRanges, all_matchups, invalid_matchups, valid_matchups
+from hoopcast.session import map_concurrently, materialize, run_concurrently, with_own_scratch, write_table
 from hoopcast.sources import files
 from hoopcast.sources.saved_models import model_location
 from hoopcast.sources.submissions import read_submission, write_submission
 from hoopcast.sources.versions import replacing
 
 
+@with_own_scratch
 def predict_all_matchups(
     teams: DataFrame,
     models: Sequence[WinProbabilityModel],
@@ -31,48 +32,53 @@ def predict_all_matchups(
 ) -> DataFrame:
     """Write, per model, the chance that the lower ID wins for every pair of the teams.
 
-    `models.json` records the models' metadata beside their submissions. A model that came without any is taken to
-    span the IDs of the given teams.
+    `models.json` records the models' metadata beside their submissions.
     """
-    spark, metadata = teams.sparkSession, {model.name: asdict(model.metadata) for model in models}
-    if unsized := [recorded for recorded in metadata.values() if recorded["num_teams"] is None]:
-        teams = materialize(teams)
-        id_bound = teams.selectExpr("max(team_id) + 1").first()[0]
-        for recorded in unsized:
-            recorded["num_teams"] = id_bound
+    spark, ranges = teams.sparkSession, TeamRanges.of(teams)
     with replacing(spark, location) as folder:
+        metadata = {model.name: asdict(model.metadata.spanning(ranges.id_bound)) for model in models}
         files.write_json(spark, f"{folder}/models.json", metadata)
-        return write_submissions(all_matchups(teams).withColumn("season", F.lit(season)), models, folder, single_file)
+        return write_all_matchups(ranges, models, folder, season, single_file)
 
 
-def fill_template(requests: DataFrame, models: Sequence[WinProbabilityModel], location: str) -> DataFrame:
-    """Predict just the requested `matchup_id`s into `submissions/<model>`; unusable requests go to `quarantine`."""
+def write_all_matchups(
+    ranges: TeamRanges, models: Sequence[WinProbabilityModel], folder: str, season: int, single_file: bool = False
+) -> DataFrame:
+    """Write an ordered submission per model into a new folder. Each pair is scored once, in the task that writes it."""
+
+    def forecast(model: WinProbabilityModel) -> DataFrame:
+        pairs = ranges.pair(*(with_terms_of_all(ranges.teams, [model], "team_id", side) for side in (0, 1)))
+        scored = score_paired(with_neutral_margin(pairs), [model]).withColumnRenamed(model.name, "pred")
+        return scored.withColumn("season", F.lit(season))
+
+    return _submit_each(models, forecast, folder, single_file)
+
+
+@with_own_scratch
+def fill_template(
+    requests: DataFrame, models: Sequence[WinProbabilityModel], location: str, single_file: bool = False
+) -> DataFrame:
+    """Predict just the requested `matchup_id`s into `submissions/<model>`; unusable requests go to `quarantine`.
+
+    A template needs no order, so rows are sorted only within each file.
+    """
     spark = requests.sparkSession
     with replacing(spark, location) as folder:
         matchups, _ = run_concurrently(
             spark,
-            lambda: materialize(valid_matchups(requests).select(*MATCHUP).distinct()),
+            lambda: with_neutral_margin(materialize(valid_matchups(requests).select(*MATCHUP).distinct())),
             lambda: write_table(invalid_matchups(requests).distinct(), f"{folder}/quarantine"),
         )
-        return write_submissions(matchups, models, f"{folder}/submissions")
-
-
-def write_submissions(
-    matchups: DataFrame, models: Sequence[WinProbabilityModel], folder: str, single_file: bool = False
-) -> DataFrame:
-    """Write one submission per model into a new folder. Returns `model_name`, `matchup_id` and `pred`."""
-    spark = matchups.sparkSession
-
-    def submit(model: WinProbabilityModel) -> DataFrame:
-        path = model_location(folder, model.name)
-        write_submission(model.score(with_neutral_margin(matchups)), path, single_file=single_file)
-        return read_submission(spark, path).select(F.lit(model.name).alias("model_name"), "*")
-
-    return reduce(DataFrame.unionByName, map_concurrently(spark, submit, models))
+        return _submit_each(models, lambda model: model.score(matchups), f"{folder}/submissions", single_file)
 
 
+@with_own_scratch
 def blend_models(
-    teams: DataFrame, models: Sequence[WinProbabilityModel], location: str, season: int = FORECAST_SEASON
+    teams: DataFrame,
+    models: Sequence[WinProbabilityModel],
+    location: str,
+    season: int = FORECAST_SEASON,
+    single_file: bool = False,
 ) -> DataFrame:
     """Write the models' mean for every pair as `submission`, and with their least and greatest as `spread`."""
     preds = [F.col(model.name) for model in models]
@@ -86,13 +92,30 @@ def blend_models(
     )
     with replacing(teams.sparkSession, location) as folder:
         spread = write_table(blend, f"{folder}/spread")
-        write_submission(spread, f"{folder}/submission")
+        write_submission(spread, f"{folder}/submission", single_file=single_file)
     return spread.select(matchup_id(F.col("season")).alias("matchup_id"), "pred", "min_pred", "max_pred")
 
 
-def publish_latest_forecasts(submission_rows: DataFrame, location: str) -> DataFrame:
+def publish_latest_forecasts(submission_rows: DataFrame, location: str, single_file: bool = False) -> DataFrame:
     """Write the newest usable forecast of each matchup, from whichever entry, as one submission per season."""
     spark = submission_rows.sparkSession
     with replacing(spark, location) as folder:
-        write_submission(latest_forecasts(submission_rows), folder, per_season=True)
+        write_submission(latest_forecasts(submission_rows), folder, per_season=True, single_file=single_file)
     return read_submission(spark, folder, per_season=True).select("matchup_id", "season", "pred")
+
+
+def _submit_each(
+    models: Sequence[WinProbabilityModel],
+    forecast: Callable[[WinProbabilityModel], DataFrame],
+    folder: str,
+    single_file: bool,
+) -> DataFrame:
+    """Write each model's forecast in the partitions that it has. Returns `model_name`, `matchup_id` and `pred`."""
+    spark = models[0].embeddings.sparkSession
+
+    def submit(model: WinProbabilityModel) -> DataFrame:
+        path = model_location(folder, model.name)
+        write_submission(forecast(model), path, single_file=single_file, shuffle=False)
+        return read_submission(spark, path).select(F.lit(model.name).alias("model_name"), "*")
+
+    return reduce(DataFrame.unionByName, map_concurrently(spark, submit, models))

@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 
 from hoopcast.functions.games import DETAILED_COLUMNS
 from hoopcast.operators.profile import SCORE_MEASURES, margin_correlations, score_distributions, season_trends
-from hoopcast.operators.teams import top_teams
-from hoopcast.session import materialize, run_concurrently, write_tables
+from hoopcast.operators.teams import busiest_of, team_records
+from hoopcast.session import materialize, run_concurrently, with_own_scratch, write_tables
 from hoopcast.sources.games import GamesSource, open_games
 from hoopcast.sources.versions import replacing
 
 
+@with_own_scratch
 def profile_games(spark: SparkSession, source: GamesSource, location: str) -> dict[str, DataFrame]:
     """Write the report's tables, replacing an earlier report, and return them by chart name."""
     games = open_games(spark, source, DETAILED_COLUMNS)
     with replacing(spark, location) as folder:
-        return write_profile(games, folder)
+        return write_profile(games, team_records(games), folder)
 
 
-def write_profile(games: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write `w_score`, `l_score`, `margin`, `top_teams`, `margin_correlations` and `season_trends`."""
+def write_profile(games: DataFrame, records: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write `w_score`, `l_score`, `margin`, `top_teams` of the `records`, `margin_correlations` and `season_trends`."""
 
     def write_histograms() -> dict[str, DataFrame]:
         bars = materialize(score_distributions(games))
@@ -33,7 +34,7 @@ def write_profile(games: DataFrame, folder: str) -> dict[str, DataFrame]:
 
     def write_others() -> dict[str, DataFrame]:
         charts = {
-            "top_teams": top_teams(games),
+            "top_teams": busiest_of(records),
             "margin_correlations": margin_correlations(games),
             "season_trends": season_trends(games),
         }

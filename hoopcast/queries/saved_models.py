@@ -41,8 +41,7 @@ FROM tensors"""
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's metadata with defaults filled in, and what does not fit the teams that play."""
-    tables = (read_table(spark, data_dir, name) for name in ("saved_models", "team_embeddings"))
-    return audits.model_inventory(*tables, _playing_teams(spark, data_dir))
+    return audits.model_inventory(saved_models.read_models(spark, data_dir), _playing_teams(spark, data_dir))
 
 
 LOAD_MODEL_SQL = f"""

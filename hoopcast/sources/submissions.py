@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from hoopcast.functions.matchups import matchup_id
 
 
-def write_submission(forecasts: DataFrame, folder: str, per_season: bool = False, single_file: bool = False) -> None:
+def write_submission(
+    forecasts: DataFrame, folder: str, per_season: bool = False, single_file: bool = False, shuffle: bool = True
+) -> None:
     """Write rows of `season`, `team1` < `team2` and `pred` into a new folder.
 
     `per_season` gives each season a submission of its own in `season=<year>`. `single_file` sends all rows through
-    one task, for a submission that is small enough to upload by hand.
+    one task, for a submission that is small enough to upload by hand. Without `shuffle`, each partition is sorted by
+    itself, which orders the whole submission if the partitions are consecutive ranges.
     """
     order = ["season", "team1", "team2"]
     numbers = forecasts.select(*order, "pred")
-    ordered = numbers.repartition(1).sortWithinPartitions(*order) if single_file else numbers.orderBy(*order)
+    placed = numbers.repartition(1) if single_file else numbers.repartitionByRange(*order) if shuffle else numbers
+    ordered = placed.sortWithinPartitions(*order)
     lines = ordered.select("season", matchup_id(F.col("season")).alias("ID"), F.col("pred").alias("Pred"))
     writer = lines.write.partitionBy("season") if per_season else lines.drop("season").write
     writer.csv(folder, header=True)
