@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hoopcast.functions.probabilities import brier_score, is_gradable, logit, sigmoid
 from hoopcast.models import network
 from hoopcast.operators.metrics import BY_MODEL
-from hoopcast.session import materialize
+from hoopcast.session import materialize, release
 
 # Clipped log odds lie within +-16, so a model has at most 65,536 cells per outcome.
 CELLS_PER_UNIT = 2048
@@ -36,7 +36,8 @@ def fit_recalibration(
     start = materialize(cells.groupBy(*by).applyInArrow(lambda group: _fit_cells(list(by), group), schema))
     fits = start.selectExpr("*", "0D AS slope_step", "0D AS intercept_step", "double('inf') AS best_loss")
     for _ in range(MAX_STEPS):
-        fits = materialize(_newton_step(rows, fits, by))
+        previous, fits = fits, materialize(_newton_step(rows, fits, by))
+        release(start, previous)
         step_size = "greatest(abs(slope_step), abs(intercept_step)) / greatest(1, abs(slope), abs(intercept))"
         if fits.where(f"overshot OR {step_size} > {tolerance}D").isEmpty():
             return fits.select(*by, "n_rows", "slope", "intercept", "brier_before", "brier_after")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hoopcast.models.network import sigmoid
 from hoopcast.operators.teams import pair_results
 from hoopcast.operators.vectors import sum_over_partitions
-from hoopcast.session import cached, materialize, task_count
+from hoopcast.session import cached, materialize, release, task_count
 
 # Bound on the vector of strengths that is broadcast in each pass: 16 MB.
 MAX_BROADCAST_TEAMS = 2_000_000
@@ -57,6 +57,7 @@ def fit_team_strengths(games: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     teams = records.limit(MAX_BROADCAST_TEAMS + 1).toArrow().sort_by("team_id")
     if len(teams) > MAX_BROADCAST_TEAMS:
         rated = records.join(_minimize_with_joins(pairs, records, tolerance), "team_id")
+        release(pairs)
         return rated.select("team_id", "n_games", "wins", F.exp("strength").alias("rating"))
 
     n_pairs = int(teams["n_opponents"].to_numpy().sum()) // 2
@@ -65,6 +66,7 @@ def fit_team_strengths(games: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     with cached(packed):
         allowed = tolerance + ROUNDING_PER_GAME * teams["n_games"].to_numpy()
         strengths = _minimize(partial(_evaluate, packed, n_tasks), allowed)
+    release(pairs)
     return spark.createDataFrame(teams.drop_columns("n_opponents").append_column("rating", [np.exp(strengths)]))
 
 
@@ -77,11 +79,13 @@ def _minimize_with_joins(pairs: DataFrame, records: DataFrame, tolerance: float)
         return joined.selectExpr("*", "n_games * p - team1_wins AS excess", "n_games * p * (1 - p) AS variance")
 
     teams = materialize(records.selectExpr("team_id", "n_games", "0D strength", "0D direction", "0D last_gradient"))
-    last_progress = math.inf
+    stored, last_progress = teams, math.inf
     for _ in range(MAX_PASSES):
         sides = contests(teams).selectExpr("stack(2, team1, excess, team2, -excess) AS (team_id, excess)", "variance")
         slopes = sides.groupBy("team_id").agg(F.expr("sum(excess) AS excess"), F.expr("1 + sum(variance) AS curvature"))
         teams = materialize(teams.join(slopes, "team_id").withColumn("gradient", F.expr("excess + strength")))
+        release(stored)
+        stored = teams
         n_open, drift, progress, overlap, last_slope = teams.selectExpr(
             f"count_if(abs(gradient) > {tolerance}D + {ROUNDING_PER_GAME}D * n_games)",
             "avg(gradient / curvature)",

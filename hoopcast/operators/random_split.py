@@ -7,20 +7,31 @@ by counting lots per leading bits and narrowing in, so the rows are never sorted
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate, groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.operators.repeats import number_copies
-from hoopcast.session import map_concurrently, materialize
+from hoopcast.session import ScratchScope, materialize
 
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
 
 _BITS_PER_PASS = 12
-_MAX_LOTS_SORTED = 10_000
+_MAX_LOTS_LISTED = 10_000
+
+
+class Split(NamedTuple):
+    """The examples with their `split_name`, and the number of units that train followed by the sums asked for."""
+
+    examples: DataFrame
+    train_sums: list[int]
 
 
 def split_stratified(examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
@@ -28,26 +39,26 @@ def split_stratified(examples: DataFrame, test_share: float = TEST_SHARE, seed:
 
     Equal examples are told apart first, unless they already have the `copy_no` of `number_copies`.
     """
+    return split_and_sum(examples, [], test_share, seed).examples
+
+
+def split_and_sum(
+    examples: DataFrame, amounts: Sequence[Column], test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
+) -> Split:
+    """`split_stratified`, which in the same passes also sums whole-numbered `amounts` over the training side."""
     numbered = examples if "copy_no" in examples.columns else number_copies(examples)
     drawn = numbered.withColumns(_lot(seed, numbered.columns))
-    is_win = F.expr("outcome <=> 1")
-    counts = _count_lots(drawn, is_win, 64 - _BITS_PER_PASS)
-    quotas = _proportional_quotas({won: sum(by_prefix.values()) for won, by_prefix in counts.items()}, test_share)
-    chosen = map_concurrently(
-        examples.sparkSession,
-        lambda won: (is_win == won) & _among_lowest(drawn.where(is_win == won), quotas[won], counts[won]),
-        (False, True),
-    )
-    return drawn.select(*examples.columns, _split_name(chosen[0] | chosen[1]))
+    is_test, train_sums = _lowest_lots(drawn, F.expr("outcome <=> 1"), test_share, amounts)
+    return Split(drawn.select(*examples.columns, _split_name(is_test)), train_sums)
 
 
 def split_by_game(examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add `split_name`, "test" for `test_share` of the game IDs (rounded up), so that no game is on both sides."""
     lot = _lot(seed, ["game_id"])
-    drawn = materialize(examples.select("game_id").distinct()).withColumns(lot)
-    counts = _count_lots(drawn, F.lit(True), 64 - _BITS_PER_PASS)[True]
-    quota = _proportional_quotas({True: sum(counts.values())}, test_share)[True]
-    return examples.withColumns(lot).select(*examples.columns, _split_name(_among_lowest(drawn, quota, counts)))
+    with ScratchScope(examples.sparkSession):
+        drawn = materialize(examples.select("game_id").distinct()).withColumns(lot)
+        is_test, _ = _lowest_lots(drawn, F.lit(True), test_share, [])
+    return examples.withColumns(lot).select(*examples.columns, _split_name(is_test))
 
 
 def _lot(seed: int, identity: list[str]) -> dict[str, Column]:
@@ -73,25 +84,37 @@ def _proportional_quotas(sizes: Mapping[bool, int], share: float) -> dict[bool,
     return quotas
 
 
-def _count_lots(drawn: DataFrame, stratum: Column, shift: int) -> dict[bool, dict[int, int]]:
-    """Lots per stratum and prefix, the lot without its last `shift` bits. Callers leave at most 4,096 prefixes open."""
-    counts = {False: {}, True: {}}
-    for in_stratum, prefix, n in drawn.groupBy(stratum, F.shiftright("_lot", shift)).count().collect():
-        counts[in_stratum][prefix] = n
-    return counts
-
-
-def _among_lowest(drawn: DataFrame, quota: int, counts: Mapping[int, int], shift: int = 64 - _BITS_PER_PASS) -> Column:
-    """A condition that holds for exactly the `quota` lowest lots, given their counts per prefix."""
-    if quota == 0:
-        return F.lit(False)
-    for prefix in sorted(counts):
-        if quota <= counts[prefix]:
-            break
-        quota -= counts[prefix]
-    borderline = drawn.where(F.shiftright("_lot", shift) == prefix)
-    if counts[prefix] > _MAX_LOTS_SORTED and shift > 0:
+def _lowest_lots(
+    drawn: DataFrame, stratum: Column, share: float, amounts: Sequence[Column]
+) -> tuple[Column, list[int]]:
+    """A condition that holds for each stratum's quota of lowest lots, and the count and sums of all other units.
+
+    A pass counts the lots of all strata by cell: first by their leading bits, and in the end one by one. It settles
+    every cell but the one in which a stratum's quota ends, and the next pass looks only into those.
+    """
+    whole_lot, undecided = F.struct("_lot", "_tie_break"), F.lit(True)
+    quotas, borders, others, shift, largest = None, {}, [0] * (1 + len(amounts)), 64, math.inf
+    while largest:
+        is_last = largest <= _MAX_LOTS_LISTED or shift == 0
         shift = max(shift - _BITS_PER_PASS, 0)
-        return _among_lowest(borderline, quota, _count_lots(borderline, F.lit(True), shift)[True], shift)
-    lot, tie_break = borderline.select("_lot", "_tie_break").orderBy("_lot", "_tie_break").limit(quota).collect()[-1]
-    return (F.col("_lot") < lot) | ((F.col("_lot") == lot) & (F.col("_tie_break") <= tie_break))
+        cell = whole_lot if is_last else F.shiftright("_lot", shift)
+        cells = sorted(drawn.where(undecided).groupBy(stratum, cell).agg(F.count("*"), *map(F.sum, amounts)).collect())
+        strata = {key: list(own) for key, own in groupby(cells, itemgetter(0))}
+        if quotas is None:
+            quotas = _proportional_quotas({key: sum(row[2] for row in own) for key, own in strata.items()}, share)
+        undecided, largest = F.lit(False), 0
+        for key, own in strata.items():
+            ends = list(accumulate((row[2] for row in own), initial=0))
+            n_taken = bisect_right(ends, quotas[key]) - 1
+            quotas[key] -= ends[n_taken]
+            for row in own[n_taken if is_last else n_taken + 1 :]:
+                others = [total + int(amount or 0) for total, amount in zip(others, row[2:])]
+            for _, border, size, *_ in own[n_taken : n_taken + 1]:
+                if is_last:
+                    borders[key] = border
+                else:
+                    undecided, largest = undecided | (stratum == key) & (cell == border), max(largest, size)
+    is_test = F.lit(True)
+    for key, (lot, tie_break) in borders.items():
+        is_test &= (stratum != key) | (F.col("_lot") < lot) | (F.col("_lot") == lot) & (F.col("_tie_break") < tie_break)
+    return is_test, others

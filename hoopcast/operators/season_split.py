@@ -27,7 +27,11 @@ class SeasonSplit:
     @classmethod
     def fit(cls, games: DataFrame) -> SeasonSplit:
         """Find the split in one scan. As literals, its values let later scans skip the seasons they do not need."""
-        seasons = _season_totals(games).selectExpr(
+        return cls.from_totals(season_totals(games))
+
+    @classmethod
+    def from_totals(cls, totals: DataFrame) -> SeasonSplit:
+        seasons = totals.selectExpr(
             "max(season) AS val_season",
             "zeroifnull(sum(n_games) - max_by(n_games, season)) AS n_train",
             "zeroifnull(max_by(n_games, season)) AS n_val",
@@ -61,7 +65,11 @@ class SeasonSplit:
 
 def season_range(games: DataFrame) -> DataFrame:
     """One row with the first and last training season, the validation season and the games on each side."""
-    seasons = _season_totals(games)
+    return range_of_seasons(season_totals(games))
+
+
+def range_of_seasons(seasons: DataFrame) -> DataFrame:
+    """`season_range` from the `season_totals`."""
     # Taking the count along keeps the two aggregations alike, so that Spark scans the games once for both.
     val_season = seasons.selectExpr("max(struct(season, n_games)).season").scalar()
     return seasons.withColumn("trains", F.col("season") < val_season).selectExpr(
@@ -102,7 +110,7 @@ def unseen_teams(games: DataFrame) -> DataFrame:
     return unseen.selectExpr("team_id", "n_val_games", "coalesce(team_id > max_train_id, true) AS above_bound")
 
 
-def _season_totals(games: DataFrame) -> DataFrame:
+def season_totals(games: DataFrame) -> DataFrame:
     """Games and summed squared margins per season. As decimals, the sums can be added and subtracted exactly."""
     margin = score_margin().cast("double")
     squares = F.sum(margin * margin).cast("decimal(38)")

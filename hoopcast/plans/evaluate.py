@@ -12,13 +12,14 @@ from hoopcast.operators import curves, metrics
 from hoopcast.operators.embeddings import project_embeddings
 from hoopcast.operators.examples import MarginMode
 from hoopcast.operators.season_split import SeasonSplit
-from hoopcast.session import map_concurrently, write_table, write_tables
+from hoopcast.session import map_concurrently, with_own_scratch, write_table, write_tables
 from hoopcast.sources.versions import replacing
 
 SCORED_COLUMNS = ("game_id", "season", "team1", "team2", "score_diff", "outcome")
 HEADLINE_FIGURES = ("tn", "fp", "fn", "tp", "brier", "roc_auc", "mean_precision", "explained_variance")
 
 
+@with_own_scratch
 def evaluate_models(
     games: DataFrame,
     models: Sequence[WinProbabilityModel],

@@ -15,7 +15,7 @@ from hoopcast.models.schedule import best_epoch
 from hoopcast.operators.metrics import final_metrics
 from hoopcast.operators.season_split import latest_seasons
 from hoopcast.plans.train import fit_on_seasons, standard_estimator
-from hoopcast.session import map_concurrently, small_table, write_table
+from hoopcast.session import map_concurrently, small_table, with_own_scratch, write_table
 from hoopcast.sources.saved_models import load_model, save_models
 from hoopcast.sources.versions import replacing
 
@@ -40,6 +40,7 @@ class Backtest(NamedTuple):
     metrics: DataFrame
 
 
+@with_own_scratch
 def tune_neural_net(
     games: DataFrame, models_root: str, configs: Sequence[NetworkConfig] = NETWORK_CONFIGS, **overrides: Any
 ) -> DataFrame:
@@ -71,6 +72,7 @@ def tune_neural_net(
     )
 
 
+@with_own_scratch
 def walk_forward(games: DataFrame, estimator: WinProbabilityClassifier, location: str, n_seasons: int = 3) -> Backtest:
     """Predict each of the last seasons with a model fitted afresh on those before it, without the margin.
 
@@ -92,6 +94,7 @@ def walk_forward(games: DataFrame, estimator: WinProbabilityClassifier, location
         return Backtest(stored, write_table(final_metrics(stored, ["season"]), f"{folder}/metrics"))
 
 
+@with_own_scratch
 def warm_start(games: DataFrame, model: WinProbabilityModel, models_root: str, **overrides: Any) -> DataFrame:
     """Train a model further and save the result, which is the old model again if no epoch beat it.
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from hoopcast.functions.games import DETAILED_COLUMNS
 from hoopcast.operators.teams import win_loss_counts, with_win_pct
 from hoopcast.operators.validation import count_broken_rules, with_broken_rules
-from hoopcast.session import run_concurrently, write_table, write_tables
+from hoopcast.session import run_concurrently, with_own_scratch, write_table
 from hoopcast.sources.csv_files import CsvFiles
 from hoopcast.sources.games import parse_games
 from hoopcast.sources.incremental import RunningTotals
-from hoopcast.sources.quarantine import write_with_quarantine
+from hoopcast.sources.quarantine import STATUS, SortedRows, with_status, write_with_quarantine
 from hoopcast.sources.tables import require_columns
 from hoopcast.sources.versions import replacing
 
@@ -31,31 +31,40 @@ class Validated(NamedTuple):
     report: DataFrame
 
 
+@with_own_scratch
 def ingest_result_files(spark: SparkSession, csv_folder: str, location: str) -> Ingested:
     """Read a folder of result files into one typed table, setting bad lines and unsuitable files aside.
 
-    Writes `games/status=accepted`, `games/status=quarantined` and `rejected_files`.
+    Writes `games/status=accepted`, `games/status=quarantined` and `rejected_files`. Lines that equal their file's
+    header go to `games/status=header` in the same pass, and all but one per file are then quarantined as well.
     """
     parsed = parse_games(CsvFiles.open(spark, csv_folder))
+    marked = with_status(parsed.lines, F.col("bad_line").isNotNull())
+    marked = marked.withColumn(STATUS, F.expr(f"if(is_header, 'header', {STATUS})")).drop("is_header")
     with replacing(spark, location) as folder:
-        lines, rejected_files = run_concurrently(
+        _, rejected_files = run_concurrently(
             spark,
-            lambda: write_with_quarantine(parsed.lines, F.col("bad_line").isNotNull(), f"{folder}/games"),
+            lambda: marked.write.partitionBy(STATUS).parquet(f"{folder}/games"),
             lambda: write_table(parsed.rejected_files, f"{folder}/rejected_files"),
         )
+        stored = spark.read.schema(marked.schema)
+        repeated = parsed.repeated_headers(stored.parquet(f"{folder}/games").where(F.col(STATUS) == "header"))
+        bad = marked.limit(0).unionByName(with_status(repeated, F.lit(True)), allowMissingColumns=True)
+        bad.write.mode("append").partitionBy(STATUS).parquet(f"{folder}/games")
+    lines = SortedRows.of(stored.parquet(f"{folder}/games"))
     return Ingested(lines.accepted.drop("bad_line"), lines.quarantined.select("file_name", "bad_line"), rejected_files)
 
 
+@with_own_scratch
 def validate_games(games: DataFrame, location: str) -> Validated:
     """Separate clean games from those that break a rule, and report the number of rows per rule.
 
-    Writes `clean`, and `quarantine`, where each row lists its `broken_rules`.
+    Writes `games/status=accepted`, and `games/status=quarantined`, where each row lists its `broken_rules`.
     """
     checked = with_broken_rules(require_columns(games, ["game_id", *DETAILED_COLUMNS], "The games table"))
-    is_clean = F.size("broken_rules") == 0
-    tables = {"clean": checked.where(is_clean).drop("broken_rules"), "quarantine": checked.where(~is_clean)}
     with replacing(games.sparkSession, location) as folder:
-        clean, quarantined = write_tables(tables, folder).values()
+        accepted, quarantined = write_with_quarantine(checked, F.size("broken_rules") > 0, f"{folder}/games")
+    clean = accepted.drop("broken_rules")
     n_clean = clean.selectExpr("'clean' AS rule_name", "count(*) AS n_rows")
     return Validated(clean, quarantined, count_broken_rules(quarantined).unionByName(n_clean))
 

@@ -7,14 +7,15 @@ from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopcast.functions.games import RESULT_COLUMNS
 from hoopcast.operators.examples import MarginMode, MarginScale, mirror_games
-from hoopcast.operators.random_split import SPLIT_SEED, TEST_SHARE, split_by_game, split_stratified
+from hoopcast.operators.random_split import SPLIT_SEED, TEST_SHARE, split_and_sum, split_by_game
 from hoopcast.operators.repeats import number_copies
-from hoopcast.operators.season_split import SeasonSplit, season_range
+from hoopcast.operators.season_split import SeasonSplit, range_of_seasons, season_totals
 from hoopcast.operators.teams import distinct_teams
-from hoopcast.session import run_concurrently, write_tables
+from hoopcast.session import materialize, run_concurrently, with_own_scratch, write_tables
 from hoopcast.sources import files
 from hoopcast.sources.games import GamesSource, open_games
 from hoopcast.sources.versions import replacing
@@ -30,17 +31,20 @@ class TrainingSet(NamedTuple):
     split: dict
 
 
+@with_own_scratch
 def prepare_season_split(
     spark: SparkSession, source: GamesSource, location: str, margin_mode: MarginMode = "truncated"
 ) -> TrainingSet:
     """Hold out the latest season as "val", which mimics forecasting the next one."""
     games = open_games(spark, source, RESULT_COLUMNS)
-    split, seasons = run_concurrently(spark, lambda: SeasonSplit.fit(games), season_range(games).first)
+    totals = materialize(season_totals(games))
+    split, seasons = run_concurrently(spark, lambda: SeasonSplit.from_totals(totals), range_of_seasons(totals).first)
     report = seasons.asDict() | {"scale": asdict(split.scale)}
     logger.info("Seasons %(first_train_season)s to %(last_train_season)s train and %(val_season)s validates", report)
     return _store(split.examples(games, margin_mode), games, report, location)
 
 
+@with_own_scratch
 def prepare_random_split(
     spark: SparkSession,
     source: GamesSource,
@@ -54,12 +58,14 @@ def prepare_random_split(
     games = open_games(spark, source, RESULT_COLUMNS)
     if by_game:
         examples = split_by_game(mirror_games(games), test_share, seed)
+        scale = MarginScale.fit(examples.where("split_name = 'train'"))
     else:
         # Numbering the games shuffles half as many rows as numbering their examples would. The score tells apart
         # two deliveries of a game that agree in their margin.
         numbered = mirror_games(number_copies(games), keep=["game_id", "season", "w_score", "copy_no"])
-        examples = split_stratified(numbered, test_share, seed).drop("w_score", "copy_no")
-    scale = MarginScale.fit(examples.where("split_name = 'train'"))
+        margin = F.col("margin").cast("double")
+        drawn = split_and_sum(numbered, [margin, margin * margin], test_share, seed)
+        examples, scale = drawn.examples.drop("w_score", "copy_no"), MarginScale.from_sums(*drawn.train_sums)
     split = {"test_share": test_share, "seed": seed, "by_game": by_game, "scale": asdict(scale)}
     return _store(examples.withColumn("score_diff", scale.score_diff(margin_mode)), games, split, location)
 

@@ -17,7 +17,7 @@ from hoopcast.operators.season_split import SeasonSplit
 from hoopcast.operators.teams import label_teams
 from hoopcast.operators.training_logs import loss_summary
 from hoopcast.plans.evaluate import write_evaluation
-from hoopcast.session import map_concurrently, run_concurrently, small_table, write_tables
+from hoopcast.session import map_concurrently, run_concurrently, small_table, with_own_scratch, write_tables
 from hoopcast.sources.games import GamesSource, open_games
 from hoopcast.sources.saved_models import load_model, model_location, write_model
 from hoopcast.sources.versions import replace_table, replacing
@@ -56,6 +56,7 @@ def fit_on_seasons(
     return SeasonFit(fit_together(validating, examples), split, split.validation_examples(games, margin_mode))
 
 
+@with_own_scratch
 def train_models(
     spark: SparkSession,
     source: GamesSource,
@@ -96,6 +97,7 @@ def loss_history(models: Sequence[WinProbabilityModel]) -> DataFrame:
     return small_table(models[0].embeddings.sparkSession, rows, f"model_name string, {EPOCH_SCHEMA}")
 
 
+@with_own_scratch
 def export_embeddings(models: Sequence[WinProbabilityModel], team_names: DataFrame, location: str) -> DataFrame:
     """Publish each model's team embeddings with the teams' names and a two-dimensional projection."""
     projected = label_teams(project_embeddings(embeddings_of(models)), team_names)

@@ -68,13 +68,18 @@ class CsvFiles:
         else:
             paths = [files.literal_path(f"{root}/{entries[name]}") for name in set(names)]
 
+        # Only a line feed ends a line, because a lone carriage return can stand in a quoted cell.
+        reader = spark.read.option("lineSep", "\n")
         if any(entry.startswith(_SPLIT_FILE) for entry in entries.values()):
-            text = spark.read.schema("value string, file_name string").option("basePath", root).text(paths)
+            text = reader.schema("value string, file_name string").option("basePath", root).text(paths)
         else:
             own_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-            text = spark.read.text(paths).withColumn("file_name", own_name)
-        text = text.where("value <> ''").selectExpr(
-            "file_name", "_metadata.file_path AS path", "_metadata.file_block_start AS offset", "value AS line"
+            text = reader.text(paths).withColumn("file_name", own_name)
+        text = text.where(r"value NOT IN ('', '\r')").selectExpr(
+            "file_name",
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS offset",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
         # A file's first block is read in order by one task, so the header is its row with the lowest ID.
         openings = text.where("offset = 0").withColumn("position", F.monotonically_increasing_id())

@@ -43,11 +43,17 @@ CSV_HEADERS = {
 
 
 class ParsedGames(NamedTuple):
-    """`lines` has the `file_name` and values of each line of the accepted files. A line that cannot be read has null
-    values and its text in `bad_line`. `rejected_files` has a `file_name` and its `missing_columns`."""
+    """`lines` has the `file_name` and values of each line of the accepted files, and whether it `is_header`, the same
+    as its file's first. A line that cannot be read, as a header cannot, has null values and its text in `bad_line`.
+    `rejected_files` has a `file_name` and its `missing_columns`, and `first_lines` the others' names and headers."""
 
     lines: DataFrame
     rejected_files: DataFrame
+    first_lines: DataFrame
+
+    def repeated_headers(self, header_lines: DataFrame) -> DataFrame:
+        """Of the stored `lines` that are headers, the `file_name` and `bad_line` of those that open no file."""
+        return header_lines.select("file_name", "bad_line").exceptAll(self.first_lines)
 
 
 def parse_games(csv: CsvFiles, spellings: Mapping[str, Sequence[str]] | None = None) -> ParsedGames:
@@ -68,16 +74,13 @@ def parse_games(csv: CsvFiles, spellings: Mapping[str, Sequence[str]] | None = N
     ).withColumn("missing_columns", F.expr(f"filter(array({labels}), (label, k) -> positions[k] = 0)"))
     rejected = layouts.where("size(missing_columns) > 0").select("file_name", "missing_columns").distinct()
     accepted = layouts.where("size(missing_columns) = 0")
-    lines = csv.lines.join(accepted, "path")
-
-    parsed = _with_numbers(lines.where("line <> header_line")).selectExpr(
+    parsed = _with_numbers(csv.lines.join(accepted, "path")).selectExpr(
         "file_name",
         *(f"numbers[{k}] AS {name}" for k, name in enumerate(spellings)),
         "if(numbers IS NULL, line, NULL) AS bad_line",
+        "line = header_line AS is_header",
     )
-    headers_seen = lines.where("line = header_line").select("file_name", "line")
-    repeated_headers = headers_seen.exceptAll(accepted.select("file_name", "header_line")).toDF("file_name", "bad_line")
-    return ParsedGames(parsed.unionByName(repeated_headers, allowMissingColumns=True), rejected)
+    return ParsedGames(parsed, rejected, accepted.select("file_name", "header_line"))
 
 
 def open_games(spark: SparkSession, source: GamesSource, columns: Sequence[str]) -> DataFrame:
@@ -120,10 +123,12 @@ def _read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     csv = CsvFiles.open(spark, path)
     if csv.headers.where(~F.arrays_overlap("header", F.lit([CSV_HEADERS["game_id"], "game_id"]))).isEmpty():
         columns = ["game_id", *columns]
-    lines, rejected_files = parse_games(csv, {name: [CSV_HEADERS[name], name] for name in columns})
-    if rejected := rejected_files.first():
+    parsed = parse_games(csv, {name: [CSV_HEADERS[name], name] for name in columns})
+    if rejected := parsed.rejected_files.first():
         raise MissingColumnsError(rejected.file_name, rejected.missing_columns)
-    failure = "raise_error(concat('A line of ', file_name, ' cannot be read: ', bad_line))"
-    checked = (f"if(bad_line IS NULL, {name}, {failure}) AS {name}" for name in columns)
     # Jobs scan their games several times, so the text is parsed only once.
-    return materialize(lines.selectExpr(*checked))
+    lines = materialize(parsed.lines)
+    unreadable = lines.where("bad_line IS NOT NULL AND NOT is_header").select("file_name", "bad_line")
+    if bad := unreadable.union(parsed.repeated_headers(lines.where("is_header"))).first():
+        raise ValueError(f"A line of {bad.file_name} cannot be read: {bad.bad_line}")
+    return lines.where("NOT is_header").select(*columns)

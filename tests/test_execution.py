@@ -11,7 +11,8 @@ from hoopcast.operators.examples import with_neutral_margin
 from hoopcast.operators.season_split import SeasonSplit
 from hoopcast.queries import games as game_queries
 from hoopcast.queries import metrics, saved_models, submissions
-from hoopcast.session import map_concurrently, scratch_folder, session_settings
+from hoopcast.session import ScratchScope, map_concurrently, materialize, release, scratch_folder, session_settings
+from hoopcast.sources import files
 from hoopcast.sources.saved_models import read_models
 from tests.comparison import assert_same_rows, run_sql
 
@@ -88,6 +89,16 @@ def test_scratch_space_is_the_sessions_checkpoint_folder():
         scratch_folder(cluster({}), "rows")
 
 
+def test_a_scope_removes_its_own_tables_and_nothing_else(spark, odd_games):
+    with ScratchScope(spark) as scope:
+        (passing,) = map_concurrently(spark, materialize, [odd_games])
+        kept, passing_file = scope.keep(passing), passing.inputFiles()[0]
+        release(odd_games)
+    assert not files.exists(spark, passing_file) and kept.count() == odd_games.count()
+    release(kept)
+    assert not files.exists(spark, kept.inputFiles()[0])
+
+
 def test_settings_are_restored_and_concurrent_jobs_inherit_local_properties(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "99"}):

@@ -57,7 +57,24 @@ def test_copies_of_one_example_are_drawn_apart(spark):
 
 
 def test_quota_follows_unequal_outcomes_when_the_search_must_narrow(spark, monkeypatch):
-    monkeypatch.setattr(random_split, "_MAX_LOTS_SORTED", 1)
+    monkeypatch.setattr(random_split, "_MAX_LOTS_LISTED", 1)
     examples = spark.range(60_001).selectExpr("id AS game_id", "int(id % 4 = 0) AS outcome")
     held_out = random_split.split_stratified(examples, test_share=0.1).where("split_name = 'test'")
     assert dict(held_out.groupBy("outcome").count().collect()) == {0: 4501, 1: 1500}
+
+
+@pytest.mark.parametrize("test_share", [0, 1])
+def test_a_share_of_nothing_or_everything(spark, test_share):
+    examples = spark.range(50).selectExpr("id AS game_id", "int(id % 2) AS outcome", "0 AS copy_no")
+    assert random_split.split_stratified(examples, test_share).where("split_name = 'test'").count() == 50 * test_share
+
+
+@pytest.mark.parametrize("split", [random_split.split_stratified, random_split.split_by_game])
+def test_membership_is_unrelated_to_season_team_and_margin(spark, split):
+    games = spark.range(30_000).selectExpr(
+        "id AS game_id", "id DIV 3000 AS season", "id % 7 w_team_id", "id % 9 l_team_id", "id % 5 w_score", "0 l_score"
+    )
+    examples = split(mirror_games(games)).toPandas()
+    for column in ("season", "team1", "margin"):
+        shares = (examples.split_name == "test").groupby(examples[column]).mean()
+        assert shares.between(0.17, 0.23).all()

@@ -142,3 +142,8 @@ def test_submission_files_have_the_header_and_numeric_order(spark, tmp_path, per
     assert {part[0] for part in parts} == {"ID,Pred"} and (len(parts) == 1 + per_season) == single_file
     assert [line.split(",")[0] for part in parts for line in part[1:]] == [identifier for identifier, _ in expected]
     assert sorted(row[:2] for row in read_submission(spark, str(folder), per_season).collect()) == sorted(expected)
+
+
+def test_a_lone_carriage_return_stays_in_its_cell(spark, tmp_path):
+    (tmp_path / "notes.csv").write_bytes(b'ID,Note\r\n1,"a\rb"\r\n\r\n2,c\n')
+    assert sorted(load_dataset(spark, str(tmp_path), "notes.csv").collect()) == [(1, "a\rb"), (2, "c")]
