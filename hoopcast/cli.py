@@ -15,6 +15,7 @@ from hoopcast.models.model import MODEL_NAMES, WinProbabilityModel
 from hoopcast.operators.examples import MARGIN_MODES
 from hoopcast.operators.teams import distinct_teams
 from hoopcast.plans.evaluate import evaluate_models, headline_figures
+from hoopcast.plans.forecast import refit_and_submit
 from hoopcast.plans.full_run import full_run
 from hoopcast.plans.ingest import ingest_result_files
 from hoopcast.plans.predict import predict_all_matchups
@@ -81,6 +82,11 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     predict_all_matchups(teams, _saved_models(spark, args), args.output, args.season, args.single_file)
 
 
+def _refit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """refit the neural network on all seasons and write one submission file"""
+    refit_and_submit(spark, args.games, args.output, args.season, **_training_params(args))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a named query over a folder of tables"""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -119,19 +125,21 @@ def _parser() -> argparse.ArgumentParser:
 
     run, train = add(_run, "games", "output"), add(_train, "games", "output")
     evaluate, predict = add(_evaluate, "games", "models", "output"), add(_predict, "games", "models", "output")
+    refit = add(_refit, "games", "output")
     add(_ingest, "csv_folder", "output")
     add(_profile, "games", "output")
     for command in (run, train, evaluate, predict):
         command.add_argument("--model", nargs="+", choices=MODEL_NAMES, default=MODEL_NAMES)
     for command in (run, train, evaluate):
         command.add_argument("--margin-mode", choices=MARGIN_MODES, default="truncated")
-    for command in (run, train):
+    for command in (run, train, refit):
         command.add_argument("--epochs", type=int, default=STANDARD_BUDGET["maxIter"])
         command.add_argument("--learning-rate", type=float, default=STANDARD_BUDGET["stepSize"])
         command.add_argument("--batch-size", type=int, default=0, help="by default it grows from 64 with the data")
         command.add_argument("--dropout", type=float, help="by default 0.7 for the network and 0.5 otherwise")
-    for command in (run, predict):
+    for command in (run, predict, refit):
         command.add_argument("--season", type=int, default=FORECAST_SEASON, help="season in the matchup IDs")
+    for command in (run, predict):
         command.add_argument("--single-file", action="store_true", help="write each submission as one file")
 
     query = add(_query)

@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopcast.queries import examples, games, ingest, metrics, saved_models, streams, submissions, training
+from hoopcast.queries import examples, forecasts, games, ingest, metrics, saved_models, streams, submissions, training
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingest, games, examples, training, metrics, saved_models, submissions, streams)
+_MODULES = (ingest, games, examples, training, metrics, saved_models, submissions, forecasts, streams)
 
 
 def all_queries() -> dict[str, Query]:
