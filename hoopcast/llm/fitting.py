@@ -40,7 +40,3 @@ def minimize(
         direction = (mean / (1 - 0.8**step)) / (np.sqrt(square / (1 - 0.9**step)) + 1e-9)
         point = np.maximum(point - step_size * (1 - (step - 1) / steps) * direction, lower)
     return point
-
-
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.llm.arrays import GOLDEN, feature_slots, group_sums, text_chunks
-from hoopcast.llm.fitting import bounded_sample, minimize, sigmoid
+from hoopcast.llm.fitting import bounded_sample, minimize
 from hoopcast.llm.words import Words
+from hoopcast.models.network import sigmoid
 
 FEATURE_BITS = 16
 MAX_TRAINING_DOCUMENTS = 10_000

@@ -1,9 +1,8 @@
 """Toxicity by multiple-instance learning: labels are given per document, and scores are learned per sentence.
 
-A sentence offends with probability `sigmoid(bias + sum of its features' weights)`, and a document is toxic unless
-none of its sentences offends (noisy-or). Features are hashed words and their stems. Weights are never negative, so
-padding a sentence with harmless words cannot hide an insult, and an L1 penalty lays the blame on as few words as can
-explain the labels.
+A sentence offends with probability `sigmoid(bias + sum of its features' weights)`, and each one that offends has its own
+chance to make the document toxic (noisy-or). Features are hashed words and their stems. Weights are never negative, so
+padding a sentence with harmless words cannot hide an insult, and an L1 penalty keeps chance companions blameless.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.llm.arrays import equal_runs, feature_slots, group_sums, text_chunks
-from hoopcast.llm.fitting import bounded_sample, minimize, sigmoid
+from hoopcast.llm.fitting import bounded_sample, minimize
 from hoopcast.llm.words import Words, is_ascii_space
+from hoopcast.models.network import sigmoid
 from hoopcast.session import ScratchScope, materialize
 
 FEATURE_BITS = 24
@@ -27,6 +27,8 @@ MAX_TRAINING_BYTES = 24 << 20
 _STEM_BYTES = (4, 5, 6)
 _START_BIAS = -6.0
 _L1_PENALTY = 0.15
+# The chance that one offending sentence makes its document toxic. At 1, a first insult would explain away all others.
+_SUFFICES = 0.8
 _VERDICT = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
@@ -59,7 +61,7 @@ class ToxicityModel:
         bounds = _sentence_bounds(words)
         logits = self.bias + group_sums(table[_features(words)].sum(axis=0), bounds)
         first_sentences = np.searchsorted(bounds, words.offsets)
-        scores = 1 - np.exp(-group_sums(np.logaddexp(0, logits), first_sentences))
+        scores = 1 - np.exp(-group_sums(-np.log1p(-_SUFFICES * sigmoid(logits)), first_sentences))
 
         offending = np.flatnonzero(sigmoid(logits) >= threshold)
         owners = np.searchsorted(first_sentences, offending, side="right") - 1
@@ -134,9 +136,11 @@ def _fit_noisy_or(clean: pa.ChunkedArray, toxic: pa.ChunkedArray, toxic_share: f
 
     def gradient(point: np.ndarray) -> np.ndarray:
         logits = point[-1] + np.bincount(sentence_of, point[column_of], len(document_of))
-        hazards = np.logaddexp(0, logits)
-        totals = np.bincount(document_of, hazards, len(is_toxic)).clip(1e-12, 50)
-        per_sentence = (importance * np.where(is_toxic, -1 / np.expm1(totals), 1))[document_of] * -np.expm1(-hazards)
+        offends = sigmoid(logits)
+        harmless = 1 - _SUFFICES * offends
+        hazards = np.bincount(document_of, -np.log(harmless), len(is_toxic)).clip(1e-12, 50)
+        per_document = importance * np.where(is_toxic, -1 / np.expm1(hazards), 1)
+        per_sentence = per_document[document_of] * _SUFFICES * offends * (1 - offends) / harmless
         per_feature = np.bincount(column_of, per_sentence[sentence_of], len(features))
         return np.append(per_feature + _L1_PENALTY, per_sentence.sum())
 

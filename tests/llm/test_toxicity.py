@@ -43,7 +43,7 @@ def test_the_offending_sentence_is_located_from_document_labels(spark, model):
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     row = model.score(documents(spark, [(1, "Bade fi. Grubnik go. Lame.")]), sentence_threshold=0).first()
-    first, second, third = (1 - sentence.score for sentence in row.sentences)
+    first, second, third = (1 - 0.8 * sentence.score for sentence in row.sentences)
     assert row.score == pytest.approx(1 - first * second * third)
 
 
