@@ -14,11 +14,15 @@ from hoopcast.llm.html_text import extract_main_text
 from hoopcast.llm.line_runs import drop_repeated_line_runs
 from hoopcast.llm.token_files import read_token_files, write_token_files
 from hoopcast.llm.toxicity import fit_toxicity_model
-from hoopcast.session import scratch_folder
-from hoopcast.sources.tables import read_table
+from hoopcast.session import scratch_folder, task_count
+from hoopcast.sources import files
+from hoopcast.sources.tables import read_table, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# A table this small is often a single row group, which only one task can read.
+_SMALL_TABLE_BYTES = 24 << 20
+
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many credentials of each strong kind it holds, a digest of those, and all spans found."""
@@ -29,7 +33,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return credentials.find_credentials(read_table(spark, data_dir, "documents")).select(
+    return credentials.find_credentials(_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.STRONG_KINDS),
         F.sha2(listed(of_kinds(*credentials.STRONG_KINDS)), 256).alias("base_sha256"),
@@ -39,7 +43,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SimHash in hexadecimal and the smallest ID in its group of near copies."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -51,7 +55,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its toxicity and offending sentences, by a model that never saw the labels of a held-out fifth."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     scored = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int")
@@ -71,17 +75,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the runs of lines that came earlier in the corpus, and which runs those were."""
-    return drop_repeated_line_runs(read_table(spark, data_dir, "documents"))
+    return drop_repeated_line_runs(_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is good text and whether it is kept, learned without labels."""
-    return quality.quality_scores(read_table(spark, data_dir, "documents"))
+    return quality.quality_scores(_documents(spark, data_dir))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds a benchmark item or a near copy of one, and which items where."""
-    found = find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_benchmark_items(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
@@ -99,3 +103,10 @@ def written_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = Non
     return read_token_files(docs.sparkSession, folder).selectExpr(
         "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out over the cores if reading them would keep too few busy."""
+    docs, size = read_table(spark, data_dir, "documents"), files.total_bytes(spark, table_path(data_dir, "documents"))
+    n_tasks = task_count(spark, size, fewest=2 << 20, most=_SMALL_TABLE_BYTES)
+    return docs.repartition(n_tasks) if n_tasks > 1 and size <= _SMALL_TABLE_BYTES else docs
