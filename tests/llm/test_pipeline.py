@@ -37,7 +37,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert Counter(row[:3] for row in found) == Counter(expected)
 
     sources = Counter(row.source for row in mixed)
-    assert sources["small"] == sources[None] == 40 and 72 <= sources["large"] <= 88
+    # The square roots of 161, 40 and 40 give shares of 501, 250 and 250, which hold to less than a block of 8.
+    assert sources["small"] == sources[None] == 40 and abs(sources["large"] - len(mixed) * 501 / 1001) < 8
     tokens.sort(key=lambda row: row.start)
     assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in mixed)
     assert [row.start for row in tokens] == [0, *accumulate(row.n_tokens for row in tokens[:-1])]
