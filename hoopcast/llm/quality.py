@@ -164,6 +164,7 @@ class QualityModel:
             return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(LABELLERS)), flat)
 
         voted = docs.select(F.arrow_udf(vote_lists, "array<tinyint>")("text").alias("votes"))
+        # Three possible votes per labeller bound the patterns, however many documents there are.
         tally = sorted(voted.groupBy("votes").count().collect())
         patterns = np.array([row["votes"] for row in tally]).reshape(-1, len(LABELLERS))
         label_model = LabelModel.fit(patterns, np.array([row["count"] for row in tally]))

@@ -30,7 +30,10 @@ MAGIC = b"TOKSVB01"
 HEADER = np.dtype([("magic", "S8"), ("start", "<i8"), ("n_documents", "<i8")])
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("n_data_bytes", "<u4")])
 TEXT_BYTES_PER_TASK = 36 << 20
+# Beyond this many, tasks get more text instead. They still encode only so much of it at once.
+MAX_TASKS = 200_000
 
+_TEXT_BYTES_AT_ONCE = 45 << 20
 _TOKENS_PER_BATCH = 1 << 20
 # Unranked IDs are as large as the corpus: compress them well, and drop the shuffled texts as soon as they are written.
 _STAGING_SETTINGS = {
@@ -130,7 +133,7 @@ def _tokenize_in_order(docs: DataFrame, encoder: TextEncoder, end_id: int, id_ty
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for rows in _regrouped(batches, size + size // 4):
+        for rows in _regrouped(batches, _TEXT_BYTES_AT_ONCE):
             for ids, offsets in shared_encoder.value.encode(rows["text"]):
                 ended = np.insert(ids, offsets[1:], end_id).astype(id_type)
                 offsets = offsets + np.arange(len(offsets))
@@ -149,7 +152,7 @@ def _tokenize_in_order(docs: DataFrame, encoder: TextEncoder, end_id: int, id_ty
     n_parts = math.ceil((docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 32)).first()[0] or 1) / size)
     # The input partition only spreads a flood of one row over several parts; such rows are interchangeable.
     order = {"doc_id": F.col("doc_id").cast("long"), "content": F.xxhash64("text"), "origin": F.spark_partition_id()}
-    ranged = docs.select("doc_id", "text").withColumns(order).repartitionByRange(n_parts, *order)
+    ranged = docs.select("doc_id", "text").withColumns(order).repartitionByRange(min(n_parts, MAX_TASKS), *order)
     ordered = ranged.sortWithinPartitions(*order).select("doc_id", F.spark_partition_id().alias("part"), "text")
     tokenized = ordered.mapInArrow(tokenize, "doc_id long, part int, offset long, n_tokens long, ids binary")
     with session_settings(docs.sparkSession, _STAGING_SETTINGS):
