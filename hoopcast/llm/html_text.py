@@ -22,57 +22,65 @@ from hoopcast.llm.fitting import bounded_sample
 from hoopcast.llm.html_tokens import FURNITURE, LINK_WORDS, PROSE_TAGS, WORDS, Token, landmark_span, tokenize
 
 MAX_TRAINING_PAGES = 2_000
-MAX_TRAINING_BYTES = 32 << 20
+MAX_TRAINING_BYTES = 16 << 20
 
 # Where a token lies in relation to the element that the page itself marks as its article, if it marks one.
 _INSIDE, _OUTSIDE, _UNMARKED = "inside", "outside", "unmarked"
 # The counts of each kind of token start from this many imagined ones, at the probability that `_prior` gives.
 _PRIOR_TOKENS = 20
+_WORD_SCALES = (1.0, 0.3, 0.1, 0.03, 0.01)
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """How many tokens of each place and kind the labelled pages have, and how many of them lie in the content."""
+    """How many tokens of each place and kind the labelled pages have, and how many of them lie in the content.
+
+    On a page that does not mark its article, words count `word_scale` times their probability against the tags.
+    """
 
     seen: Counter[tuple[str, str]]
     in_content: Counter[tuple[str, str]]
+    word_scale: float = 1.0
 
     @classmethod
     def fit(
         cls, pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_bytes: int = MAX_TRAINING_BYTES
     ) -> TokenWeights:
-        """Count on a sample of at most `max_pages` and `max_bytes` of `pages(html)`.
+        """Learn from a sample of at most `max_pages` and `max_bytes` of `pages(html)`.
 
         A page is labelled by `content_start` and `content_end`, code points into its HTML, if `pages` has those integer
         columns. Otherwise a page that marks its article, as with `<article>` or `<main>`, is its own label. Every page
-        also counts as if it had no such mark, which is how the weights carry over to the pages that have none.
+        also counts as if it had no such mark, which is how the weights carry over to the pages that have none. The
+        `word_scale` is the one at which the scan then puts fewest words on the wrong side.
         """
         bounds = ["content_start", "content_end"]
         is_labelled = all(dict(pages.dtypes).get(name) in ("int", "bigint") for name in bounds)
-        labelled = pages.select("html", *(bounds if is_labelled else [])).dropna()
-        weights = cls(Counter(), Counter())
-        for page in bounded_sample(labelled, "html", max_pages, max_bytes).to_pylist():
+        given = pages.select("html", *(bounds if is_labelled else [])).dropna()
+        seen, in_content, labelled = Counter(), Counter(), []
+        for page in bounded_sample(given, "html", max_pages, max_bytes).to_pylist():
             tokens = tokenize(page["html"])
             landmark = landmark_span(tokens)
             content = range(*(page[name] for name in bounds)) if is_labelled else landmark
-            for token in tokens if content is not None else []:
-                for place in {_place(token, landmark), _UNMARKED}:
-                    weights.seen[place, token.kind] += token.count
-                    weights.in_content[place, token.kind] += token.count * (token.position in content)
-        return weights
+            if content is not None:
+                labelled.append((tokens, content))
+                for token in tokens:
+                    for place in {_place(token, landmark), _UNMARKED}:
+                        seen[place, token.kind] += token.count
+                        in_content[place, token.kind] += token.count * (token.position in content)
+        candidates = (cls(seen, in_content, scale) for scale in _WORD_SCALES)
+        return min(candidates, key=lambda weights: sum(weights._misplaced_words(*page) for page in labelled))
 
     def weight(self, place: str, kind: str) -> float:
         imagined = _PRIOR_TOKENS * _prior(place, kind)
         probability = (self.in_content[place, kind] + imagined) / (self.seen[place, kind] + _PRIOR_TOKENS)
-        return probability if kind in (WORDS, LINK_WORDS) else math.log(probability)
+        if kind not in (WORDS, LINK_WORDS):
+            return math.log(probability)
+        return probability * self.word_scale if place == _UNMARKED else probability
 
     def main_text(self, page: str) -> str:
         """The blocks of the best region, one per line."""
         tokens = tokenize(page)
-        landmark = landmark_span(tokens)
-        keys = [(_place(token, landmark), token.kind) for token in tokens]
-        weights = {key: self.weight(*key) for key in set(keys)}
-        start, stop = best_region(weights[key] * token.count for key, token in zip(keys, tokens))
+        start, stop = self._region(tokens, landmark_span(tokens))
         # A region that begins or ends within a block, say at a link, takes the rest of that block along.
         while 0 < start < stop and not tokens[start - 1].breaks_block:
             start -= 1
@@ -80,6 +88,16 @@ class TokenWeights:
             stop += 1
         return _render(tokens[start:stop])
 
+    def _region(self, tokens: Sequence[Token], landmark: range | None) -> tuple[int, int]:
+        keys = [(_place(token, landmark), token.kind) for token in tokens]
+        weights = {key: self.weight(*key) for key in set(keys)}
+        return best_region(weights[key] * token.count for key, token in zip(keys, tokens))
+
+    def _misplaced_words(self, tokens: Sequence[Token], content: range) -> int:
+        found = range(*self._region(tokens, None))
+        wrong = (token for number, token in enumerate(tokens) if (number in found) != (token.position in content))
+        return sum(token.count for token in wrong if token.text)
+
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights | None = None) -> DataFrame:
     """The rows of `pages(html, ...)` with the main `text` in place of `html`. Without `weights`, they are fitted here.

@@ -76,5 +76,17 @@ def test_weights_follow_the_labels(spark):
     assert all((weights.weight(place, kind) > 0) == (kind == "#words") for place, kind in weights.seen)
 
 
+def test_marked_pages_teach_where_unmarked_ones_end(spark):
+    rng = random.Random(1)
+
+    def page(wrapper):
+        story, replies = (" ".join(prose(rng, size).split()) for size in (150, 40))
+        return f"<{wrapper}><p>{story}</p></{wrapper}><div><div><p>{replies}</p></div></div>", story
+
+    weights = TokenWeights.fit(small_table(spark, [page("article")[:1] for _ in range(100)], "html string"))
+    unmarked, story = page("div")
+    assert weights.main_text(unmarked) == story != UNTRAINED.main_text(unmarked)
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert extract_main_text(small_table(spark, [], "html string")).collect() == []
