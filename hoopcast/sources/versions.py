@@ -18,23 +18,17 @@ from hoopcast.session import write_table
 from hoopcast.sources import files
 
 _MARKER = "_COMPLETE"
+_LAST_SEEN: dict[str, int] = {}
 
 
 @contextmanager
 def replacing(spark: SparkSession, location: str) -> Iterator[str]:
     """Yield a new folder to write into. It replaces the location's content once the block ends without an error."""
-    folder = version_folder(location, max(_version_numbers(spark, location), default=0) + 1)
+    folder = version_folder(location, _newest_number(spark, location) + 1)
     yield folder
     files.write_bytes(spark, f"{folder}/{_MARKER}", b"")
 
 
-def complete_folders(spark: SparkSession, location: str) -> Iterator[str]:
-    """The completely written versions of a location, newest first."""
-    for number in sorted(_version_numbers(spark, location), reverse=True):
-        if files.exists(spark, f"{version_folder(location, number)}/{_MARKER}"):
-            yield version_folder(location, number)
-
-
 def complete_folders_below(spark: SparkSession, parent: str) -> list[str]:
     """The completely written versions of all the locations in a folder."""
     markers = files.matching(spark, f"{files.literal_path(parent)}/*/v*/{_MARKER}")
@@ -43,7 +37,8 @@ def complete_folders_below(spark: SparkSession, parent: str) -> list[str]:
 
 def find_current(spark: SparkSession, location: str) -> str | None:
     """The folder with a location's current content, if anything was completely written there."""
-    return next(complete_folders(spark, location), None)
+    folders = (version_folder(location, number) for number in range(_newest_number(spark, location), 0, -1))
+    return next((folder for folder in folders if files.exists(spark, f"{folder}/{_MARKER}")), None)
 
 
 def current(spark: SparkSession, location: str) -> str:
@@ -72,5 +67,14 @@ def version_number(folder: str) -> int:
     return int(folder.rpartition("/v")[2])
 
 
-def _version_numbers(spark: SparkSession, location: str) -> list[int]:
-    return [int(name[1:]) for name in files.list_names(spark, location) if re.fullmatch("v[0-9]{6,}", name)]
+def _newest_number(spark: SparkSession, location: str) -> int:
+    """The highest version, complete or not. A location that a stream keeps writing is listed only once."""
+    number = _LAST_SEEN.get(location, 0)
+    if not number or not files.exists(spark, version_folder(location, number)):
+        names = (name for name in files.list_names(spark, location) if re.fullmatch("v[0-9]{6,}", name))
+        number = max((int(name[1:]) for name in names), default=0)
+    while files.exists(spark, version_folder(location, number + 1)):
+        number += 1
+    if number > 1:
+        _LAST_SEEN[location] = number
+    return number

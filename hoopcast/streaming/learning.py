@@ -5,12 +5,14 @@ from __future__ import annotations
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopcast.functions.probabilities import brier_score
 from hoopcast.models.estimator import WinProbabilityClassifier
 from hoopcast.models.model import WinProbabilityModel
 from hoopcast.operators.examples import MarginMode, MarginScale, mirror_games
+from hoopcast.operators.repeats import keep_greatest
 from hoopcast.session import small_table, with_own_scratch
 from hoopcast.sources import files, versions
 from hoopcast.sources.saved_models import load_model, model_location, write_model
@@ -74,9 +76,16 @@ def read_updates(spark: SparkSession, location: str, model_name: str) -> DataFra
 
     `brier_before` is the honest measure of progress, because the model had not seen those games yet.
     """
-    folders = versions.complete_folders(spark, model_location(f"{location}/models", model_name))
-    rows = sorted((model_name, versions.version_number(folder), *_read_update(spark, folder)) for folder in folders)
-    return small_table(spark, rows, f"model_name string, version int, {_UPDATE_SCHEMA}").drop("margin_squares_to_date")
+    stored_at = model_location(f"{location}/models", model_name)
+    if latest := versions.find_current(spark, stored_at):
+        records = spark.read.schema(_UPDATE_SCHEMA).json(f"{files.literal_path(stored_at)}/v*/{_RECORD}")
+        version = F.regexp_extract("_metadata.file_path", "/v([0-9]+)/[^/]*$", 1).cast("int").alias("version")
+        # A record whose version was never completed is either the newest, or its batch was learned again.
+        written = records.select(version, "*").where(F.col("version") <= versions.version_number(latest))
+        updates = keep_greatest(written.dropna(subset="batch_id"), ["batch_id"], ["version"]).orderBy("version")
+    else:
+        updates = small_table(spark, [], f"version int, {_UPDATE_SCHEMA}")
+    return updates.select(F.lit(model_name).alias("model_name"), "*").drop("margin_squares_to_date")
 
 
 def _learn(
