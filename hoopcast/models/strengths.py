@@ -57,7 +57,6 @@ def fit_team_strengths(games: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     teams = records.limit(MAX_BROADCAST_TEAMS + 1).toArrow().sort_by("team_id")
     if len(teams) > MAX_BROADCAST_TEAMS:
         rated = records.join(_minimize_with_joins(pairs, records, tolerance), "team_id")
-        release(pairs)
         return rated.select("team_id", "n_games", "wins", F.exp("strength").alias("rating"))
 
     n_pairs = int(teams["n_opponents"].to_numpy().sum()) // 2
