@@ -118,7 +118,7 @@ class Shard:
         self.members = {int(by_clump[run.start]): by_clump[run] for run in equal_runs(self.clumps[by_clump])}
 
     def audited_beam(self, queries: Vectors) -> int:
-        """Double the beam until it finds `min_recall` of the links that brute force finds for two samples.
+        """Double the beam until queries find, on average, `min_recall` of their true links in two samples.
 
         One sample is of the queries. As those may have hardly any links, the other is of probes: members of the shard,
         turned away by just under the linking angle.
@@ -133,8 +133,9 @@ class Shard:
 
         beam = self.settings.first_beam
         for sample in (probes, Vectors(queries.exact[random.permutation(len(queries))[:size]])):
-            wanted = self.settings.min_recall * self._count_links(sample, len(self.vectors))
-            while beam < len(self.vectors) and self._count_links(sample, beam) < wanted:
+            true = self._count_links(sample, len(self.vectors))
+            wanted = self.settings.min_recall * np.count_nonzero(true)
+            while beam < len(self.vectors) and (self._count_links(sample, beam) / true.clip(1)).sum() < wanted:
                 beam *= 2
         return beam
 
@@ -155,7 +156,11 @@ class Shard:
                 yield block, members, queries.cosines(block, self.vectors, members) >= threshold
 
     def _visits(self, queries: Vectors, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The queries that reach each clump, and its members. A beam as wide as the shard reaches everything."""
+        """The queries that reach each clump, and its members.
+
+        A beam as wide as the shard reaches everything. So does a query whose beam has filled up with one distant clump,
+        because near copies can trap the search.
+        """
         if beam >= len(self.vectors):
             yield np.arange(len(queries)), np.arange(len(self.vectors))
             return
@@ -164,10 +169,16 @@ class Shard:
             row, column = np.nonzero(scores >= self.near)
             clumps, visitors = np.divmod(np.unique(self.clumps[nodes[row, column]] * len(block) + row), len(block))
             yield from ((block[visitors[run]], self.members[clumps[run.start]]) for run in equal_runs(clumps))
-
-    def _count_links(self, queries: Vectors, beam: int) -> int:
-        blocks = self.links(queries, beam)
-        return sum(len(own) * len(members) if linked is None else int(linked.sum()) for own, members, linked in blocks)
+            last = self.clumps[nodes[:, -1:]]
+            trapped = (scores[:, 0] < self.near) & ((self.clumps[nodes] == last).sum(axis=1) > max(1, beam // 2))
+            if trapped.any():
+                yield block[trapped], np.arange(len(self.vectors))
+
+    def _count_links(self, queries: Vectors, beam: int) -> np.ndarray:
+        counts = np.zeros(len(queries), np.int64)
+        for own, members, linked in self.links(queries, beam):
+            counts[own] += len(members) if linked is None else linked.sum(axis=1)
+        return counts
 
 
 def _blocks(rows: np.ndarray, width: int) -> list[np.ndarray]:

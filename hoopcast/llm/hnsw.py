@@ -105,7 +105,10 @@ class Hnsw:
         chosen, merits = _strongest(candidates, scores - np.float32(2) * shadowed, width)
         layer[nodes, : chosen.shape[1]], strength[nodes, : chosen.shape[1]] = chosen, merits
 
-        row, column = np.nonzero(chosen != _NONE)
+        # Two nodes of one batch may have chosen each other already.
+        row, column = np.nonzero((chosen != _NONE) & (layer[chosen] != nodes[:, None, None]).all(axis=2))
+        if not len(row):
+            return
         order = np.lexsort((-merits[row, column], chosen[row, column]))
         row, column = row[order], column[order]
         targets, slot, counts = np.unique(chosen[row, column], return_inverse=True, return_counts=True)

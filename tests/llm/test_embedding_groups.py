@@ -44,6 +44,7 @@ def test_the_graph_finds_nearest_neighbours():
     units = Vectors(np.random.default_rng(1).normal(size=(3_200, 24))).units
     graph, queries = Hnsw.build(units[:3_000], degree=16, beam=40), units[3_000:]
     assert [len(layer) for layer in graph.layers] == [3_000, 187, 11]
+    assert all(len(set(row[row >= 0])) == (row >= 0).sum() for layer in graph.layers for row in layer)
     nearest = np.argsort(-queries @ units[:3_000].T, axis=1)[:, :10]
     assert (graph.search(queries, 64)[0][:, :10, None] == nearest[:, None, :]).sum() / nearest.size > 0.95
 
