@@ -101,7 +101,7 @@ def written_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = Non
     """
     write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return read_token_files(docs.sparkSession, folder).selectExpr(
-        "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+        "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32", "file"
     )
 
 

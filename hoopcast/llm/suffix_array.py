@@ -6,14 +6,13 @@ is a `(sequence, offset)`, and ends where its sequence ends.
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopcast.session import materialize, release, small_table
+from hoopcast.llm.numbering import with_ranks
+from hoopcast.session import materialize
 
 SUFFIXES_PER_SLICE = 200_000
 
@@ -42,7 +41,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
         finished = finished.union(active.where(F.col("size") <= span))
 
     preceded = finished.withColumn("preceding", F.lag(F.col("names")[0]).over(in_sequence))
-    return _with_ranks(preceded.drop("size"), ["names", "sequence", "offset"])
+    return with_ranks(preceded.drop("size"), ["names", "sequence", "offset"])
 
 
 def with_lcp(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
@@ -95,17 +94,6 @@ def earlier_repeats(sequences: DataFrame, suffixes_per_slice: int = SUFFIXES_PER
     return scanned.where("NOT is_open").union(rescanned).select("sequence", "offset", "repeat")
 
 
-def _with_ranks(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Number rows from zero in a total order: within each sorted partition, plus the sizes of those before it."""
-    marks = {"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
-    stored = materialize(rows.orderBy(*order).withColumns(marks))
-    parts = sorted(stored.groupBy("part").agg(F.min("id"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in parts), initial=0)
-    shifts = [(part, start - first_id) for (part, first_id, _), start in zip(parts, starts)]
-    shifted = stored.join(F.broadcast(small_table(rows.sparkSession, shifts, "part int, shift long")), "part")
-    return shifted.select((F.col("id") + F.col("shift")).alias("rank"), *rows.columns)
-
-
 def _scan_intervals(suffixes: pa.Table) -> pa.Table:
     """Raise `repeat` to what each suffix shares with an earlier one of this table, and mark those that may share more.
 

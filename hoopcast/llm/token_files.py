@@ -80,18 +80,19 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: `doc_id`, the tokens before it as `start`, and its `ids` as little-endian 32-bit bytes."""
+    """Per document: `doc_id`, the tokens before it as `start`, its `ids` as little-endian 32-bit bytes, and `file`."""
     ids_by_rank = np.frombuffer(files.read_bytes(spark, f"{folder}/ids_by_rank.u32"), "<u4")
     folder_uri = files.full_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["file"].to_pylist():
-                yield from unpack(task_files.read(folder_uri, name), ids_by_rank)
+                for rows in unpack(task_files.read(folder_uri, name), ids_by_rank):
+                    yield rows.append_column("file", pa.repeat(f"{folder_uri}/{name}", len(rows)))
 
     names = spark.read.parquet(f"{folder}/manifest").select("file")
     spread = names.repartition(task_count(spark, names.count(), fewest=1, most=16))
-    return spread.mapInArrow(read, "doc_id long, start long, ids binary")
+    return spread.mapInArrow(read, "doc_id long, start long, ids binary, file string")
 
 
 def pack(start: int, doc_ids: pa.Array, ranked: Iterable[np.ndarray]) -> list[bytes]:
