@@ -7,9 +7,11 @@ before it kept. All but the last return rows of `docs` unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopcast.llm.decontamination import drop_contaminated
 from hoopcast.llm.mixing import mix, temperature_shares
+from hoopcast.llm.numbering import stored_order
 from hoopcast.llm.quality import drop_low_quality
 from hoopcast.llm.queries import written_tokens
 from hoopcast.llm.simhash import drop_near_duplicates
@@ -38,8 +40,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files below `spark.checkpoint.dir` and return where each row, odd or not, lies in them."""
-    return written_tokens(docs, scratch_folder(spark, "tokens"))
+    """Write token files below `spark.checkpoint.dir`, and return where each row, odd or not, lies in them.
+
+    The files are in `doc_id` order. Reading the documents by `position` gives the mixture; repeats share a position.
+    """
+    key = F.struct("doc_id").alias("key")
+    positions = stored_order(docs).groupBy(key).agg(F.min("position").alias("position"))
+    return written_tokens(docs, scratch_folder(spark, "tokens")).select(key, "*").join(positions, "key").drop("key")
 
 
 STAGES = [
