@@ -39,11 +39,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     sources = Counter(row.source for row in mixed)
     # The square roots of 161, 40 and 40 give shares of 501, 250 and 250, which hold to less than a block of 8.
     assert sources["small"] == sources[None] == 40 and abs(sources["large"] - len(mixed) * 501 / 1001) < 8
+    assert sorted((row.position, row.doc_id) for row in tokens) == list(enumerate(row.doc_id for row in mixed))
     tokens.sort(key=lambda row: row.start)
-    assert Counter(row.doc_id for row in tokens) == Counter(row.doc_id for row in mixed)
     assert [row.start for row in tokens] == [0, *accumulate(row.n_tokens for row in tokens[:-1])]
 
 
+def test_rows_that_are_not_stored_keep_the_order_in_which_they_come(spark):
+    docs = documents(spark, [(7, "b"), (None, None), (3, ""), (3, "")])
+    tokens = corpus_pipeline.write_tokens(spark, docs, "").orderBy("start").select("doc_id", "position")
+    assert tokens.collect() == [(None, 1), (3, 2), (3, 2), (7, 0)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
-    assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.collect() == []
+    assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32", "file", "position"] and result.isEmpty()
