@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hoopcast.functions.games import DETAILED_COLUMNS
 from hoopcast.functions.matchups import FORECAST_SEASON
