@@ -43,7 +43,7 @@ def drop_repeated_line_runs(
 
 
 def _repeated_stretches(keyed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """`(place, symbols, widths)`: the IDs and lengths of the lines in each maximal stretch of repeated lines.
+    """`(place, symbols, chars)`: each maximal stretch of repeated lines as their IDs and a running total of lengths.
 
     No repeat reaches across a line that occurs only once, so the suffix array needs nothing else. Lines are told apart
     by two hashes and their length, and their text is never shuffled.
@@ -56,12 +56,13 @@ def _repeated_stretches(keyed: DataFrame, min_lines: int, min_chars: int) -> Dat
 
     placed = lines.join(symbols, same_line).select("document", "pos", "symbol", "width").distinct()
     stretch = F.col("pos") - F.row_number().over(Window.partitionBy("document").orderBy("pos"))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "symbol", "width"))).alias("lines")
-    stretches = placed.withColumn("stretch", stretch).groupBy("document", "stretch")
+    total = F.sum("width").over(Window.partitionBy("document", "stretch").orderBy("pos"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "symbol", "total"))).alias("lines")
+    stretches = placed.withColumn("stretch", stretch).withColumn("total", total).groupBy("document", "stretch")
     return materialize(
         stretches.agg(in_order, F.min("pos").alias("line"), F.sum("width").alias("n_chars"))
         .where((F.size("lines") >= min_lines) & (F.col("n_chars") >= min_chars))
-        .selectExpr("struct(document, line) AS place", "lines.symbol AS symbols", "lines.width AS widths")
+        .selectExpr("struct(document, line) place", "lines.symbol symbols", "array_prepend(lines.total, 0L) chars")
     )
 
 
@@ -70,11 +71,11 @@ def _later_copies(stretches: DataFrame, slice_size: int) -> DataFrame:
 
     def run(offset: Column, size: Column) -> list[Column]:
         start = F.col("place.line") + offset
-        n_chars = F.aggregate(F.slice("widths", offset + 1, size), F.lit(0).cast("long"), lambda a, b: a + b)
+        n_chars = F.col("chars")[offset + size] - F.col("chars")[offset]
         return [F.col("place.document"), start.alias("start"), (start + size).alias("end"), n_chars.alias("n_chars")]
 
     # Of equal stretches only the first enters the suffix array. The others repeat it from end to end.
-    distinct = stretches.groupBy("symbols", "widths").agg(F.min("place").alias("place"))
+    distinct = stretches.groupBy("symbols", "chars").agg(F.min("place").alias("place"))
     sequences = materialize(distinct.orderBy("place").withColumn("sequence", F.monotonically_increasing_id()))
     originals = sequences.select("symbols", F.col("place").alias("original"))
     copies = stretches.join(originals, "symbols").where("place != original").select(*run(F.lit(0), F.size("symbols")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.llm.numbering import with_ranks
+from hoopcast.operators.columns import with_column_once
 from hoopcast.session import materialize
 
 SUFFIXES_PER_SLICE = 200_000
@@ -68,7 +69,8 @@ def with_lcp(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
 
     def with_symbols(rows: DataFrame, sequence: str, offset: str, name: str) -> DataFrame:
         joined = rows.join(sequences.select(F.col("sequence").alias(sequence), "symbols"), sequence)
-        return joined.withColumn(name, F.slice("symbols", F.col(offset) + 1, F.col("bound"))).drop("symbols")
+        # Cut out on its own, the slice stays in generated code, which does not copy the whole sequence first.
+        return with_column_once(joined, name, F.slice("symbols", F.col(offset) + 1, F.col("bound"))).drop("symbols")
 
     keys, to_compare = ["rank", "sequence", "offset", "first"], (F.col("bound") > 0) & ~F.col("follows")
     ours = with_symbols(neighbours.where(to_compare), "sequence", "offset", "ours")
