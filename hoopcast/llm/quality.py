@@ -157,15 +157,18 @@ class QualityModel:
     def fit(
         cls, docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS, max_bytes: int = MAX_TRAINING_BYTES
     ) -> QualityModel:
-        """Estimate the labellers on all of `docs(text)`, and train on at most `max_documents` and `max_bytes` of it."""
+        """Estimate the labellers on all of `docs(text)`, and train on at most `max_documents` and `max_bytes` of it.
+
+        Equal texts count once, so that a flood of one document does not become a class of its own.
+        """
 
         def vote_lists(texts: pa.Array) -> pa.Array:
             flat = np.concatenate([votes(WordTraits(chunk)).ravel() for chunk in text_chunks(texts)])
             return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(LABELLERS)), flat)
 
-        voted = docs.select(F.arrow_udf(vote_lists, "array<tinyint>")("text").alias("votes"))
+        voted = docs.select(F.arrow_udf(vote_lists, "array<tinyint>")("text").alias("votes"), "text")
         # Three possible votes per labeller bound the patterns, however many documents there are.
-        tally = sorted(voted.groupBy("votes").count().collect())
+        tally = sorted(voted.groupBy("votes").agg(F.expr("count(DISTINCT xxhash64(text)) AS count")).collect())
         patterns = np.array([row["votes"] for row in tally]).reshape(-1, len(LABELLERS))
         label_model = LabelModel.fit(patterns, np.array([row["count"] for row in tally]))
         sample = bounded_sample(docs.select("text"), "text", max_documents, max_bytes)
