@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ _INSIDE, _OUTSIDE, _UNMARKED = "inside", "outside", "unmarked"
 # The counts of each kind of token start from this many imagined ones, at the probability that `_prior` gives.
 _PRIOR_TOKENS = 20
 _WORD_SCALES = (1.0, 0.3, 0.1, 0.03, 0.01)
+# Python refuses to read a number of thousands of digits. Eight are enough to show that it is no character.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -147,5 +150,5 @@ def _render(tokens: Sequence[Token]) -> str:
         if token.breaks_block:
             blocks.append([])
         else:
-            blocks[-1].append(html.unescape(token.text))
+            blocks[-1].append(html.unescape(_LONG_NUMBER.sub(r"&#\1", token.text)))
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))

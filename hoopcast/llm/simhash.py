@@ -71,7 +71,7 @@ def drop_near_duplicates(
 
     It is the row with the smallest `doc_id`, nulls last. Ties go to the smaller hash of the whole row.
     """
-    content = F.xxhash64(*(docs[position].cast("string") for position in range(len(docs.columns))))
+    content = F.xxhash64(F.struct("*").cast("string"))
     key = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"], content.alias("content"))
     with ScratchScope(docs.sparkSession) as scope:
         marked = docs.select(key.alias("key"), fingerprint_column(docs["text"], shingle_words).alias("fingerprint"))

@@ -1,6 +1,6 @@
 """Toxicity by multiple-instance learning: labels are given per document, and scores are learned per sentence.
 
-A sentence offends with probability `sigmoid(bias + sum of its features' weights)`, and each one that offends has its own
+A sentence offends with probability `sigmoid(bias + sum of its features' weights)`, and each that offends has its own
 chance to make the document toxic (noisy-or). Features are hashed words and their stems. Weights are never negative, so
 padding a sentence with harmless words cannot hide an insult, and an L1 penalty keeps chance companions blameless.
 """
@@ -29,7 +29,7 @@ _START_BIAS = -6.0
 _L1_PENALTY = 0.15
 # The chance that one offending sentence makes its document toxic. At 1, a first insult would explain away all others.
 _SUFFICES = 0.8
-_VERDICT = "score double, sentences array<struct<start: long, end: long, score: double>>"
+_SCORES = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
 @dataclass(frozen=True)
@@ -48,15 +48,15 @@ class ToxicityModel:
         are ignored, and an empty table gives an empty result.
         """
 
-        def verdicts(texts: pa.Array) -> pa.Array:
+        def scores(texts: pa.Array) -> pa.Array:
             table = np.zeros(1 << FEATURE_BITS, np.float32)
             table[self.features] = self.weights
-            return pa.concat_arrays([self._judge(chunk, table, sentence_threshold) for chunk in text_chunks(texts)])
+            return pa.concat_arrays([self._scores(chunk, table, sentence_threshold) for chunk in text_chunks(texts)])
 
-        judged = docs.select("doc_id", F.arrow_udf(verdicts, _VERDICT)("text").alias("verdict"))
-        return judged.select("doc_id", "verdict.*")
+        scored = docs.select("doc_id", F.arrow_udf(scores, _SCORES)("text").alias("scores"))
+        return scored.select("doc_id", "scores.*")
 
-    def _judge(self, texts: pa.Array, table: np.ndarray, threshold: float) -> pa.StructArray:
+    def _scores(self, texts: pa.Array, table: np.ndarray, threshold: float) -> pa.StructArray:
         words = Words.normalized(texts)
         bounds = _sentence_bounds(words)
         logits = self.bias + group_sums(table[_features(words)].sum(axis=0), bounds)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from hoopcast.session import small_table
 
-# Names that the operators use for their own results and working columns.
+# Names that the operators use for their own results and working columns, and two that Spark treats specially.
 CLASHING_NAMES = (
     "block component_id content count digest document draw fingerprint kept key matches node origin part position rank "
-    "removed row score share size spans start verdict"
+    "removed row score scores share size spans start task _metadata with.dot"
 ).split()
 
 _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu é ö ñá".split()

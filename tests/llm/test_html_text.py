@@ -32,6 +32,7 @@ LAYOUTS = [
         ('<p class="notice">Read this<p>Real text', "Real text"),
         ("<form><h1>Head</h1><p>All inside one form</p></form>", "Head\nAll inside one form"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a\nb\nc\nd"),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\ufffd", id="huge character numbers"),
         ("<nav>Home</nav><footer>End", ""),
         ("<title>T</title>Plain text<p hidden>unseen</p><script>never closed", "Plain text"),
     ],
