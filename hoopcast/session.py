@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import tempfile
 import threading
 import uuid
@@ -15,7 +16,7 @@ from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -154,6 +155,19 @@ def release(*tables: DataFrame) -> None:
             files.remove(table.sparkSession, _TABLE_FOLDERS.pop(table))
 
 
+def broadcast_with_code(spark: SparkSession, value: Item) -> Broadcast[Item]:
+    """Broadcast an object together with its classes, so that executors need not have this package."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for repeated passes. Lost partitions are recomputed from their lineage."""
