@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hoopcast.llm.arrays import GOLDEN, concatenated_ranges, equal_runs, group_sums, offsets_of, scramble, text_chunks
 from hoopcast.llm.hamming import BITS, HammingIndex
 from hoopcast.llm.words import Words
-from hoopcast.session import materialize
+from hoopcast.session import broadcast_with_code, materialize
 
 MAX_INDEX_BYTES = 16 << 20
 
@@ -204,7 +204,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, max_bytes: i
 
     def index_of(part: int) -> Broadcast[BenchmarkIndex]:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        return docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(own.toArrow(), weighting, rule))
+        return broadcast_with_code(docs.sparkSession, BenchmarkIndex(own.toArrow(), weighting, rule))
 
     found = []
     for index in map(index_of, range(1, n_parts)):

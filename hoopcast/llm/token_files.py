@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hoopcast.llm import stream_vbyte, task_files
 from hoopcast.llm.arrays import equal_runs, offsets_of
 from hoopcast.llm.tokenizing import TextEncoder
-from hoopcast.session import ScratchScope, materialize, session_settings, task_count
+from hoopcast.session import ScratchScope, broadcast_with_code, materialize, session_settings, task_count
 from hoopcast.sources import files
 
 MAGIC = b"TOKSVB01"
@@ -130,7 +130,7 @@ def unpack(content: bytes, ids_by_rank: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 def _tokenize_in_order(docs: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dtype, size: int) -> DataFrame:
     """Store each document's plain IDs with its `part`, a range of `doc_id`, and the tokens before it in that part."""
-    shared_encoder = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared_encoder = broadcast_with_code(docs.sparkSession, encoder)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
