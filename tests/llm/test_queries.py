@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 
 from hoopcast.llm import queries
+from hoopcast.sources import files
 from tests.llm.test_credentials import strong_spans
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_token_files import BYTE_LEVEL, plain_ids
@@ -65,4 +66,6 @@ def test_token_files(spark, data_dir):
         ids = np.array([*plain_ids(BYTE_LEVEL, text), 0], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert sorted(queries.token_files(spark, data_dir).collect()) == expected
+    found = sorted(queries.token_files(spark, data_dir).collect())
+    assert [row[:4] for row in found] == expected
+    assert all(files.exists(spark, file) for file in {row.file for row in found})
