@@ -11,16 +11,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoopcast.session import ScratchScope, materialize
+from hoopcast.session import ScratchScope, materialize, release, task_count
 
 BLOCK_DOCUMENTS = 8
 MAX_PERIOD = 20_000
 DOCUMENTS_PER_BUCKET = 2_000
+DOCUMENTS_PER_TASK = (2_000, 50_000)
+MAX_TASKS = 50_000
+MAX_BROADCAST_ROUTES = 2_000_000
 
 # Earliest deadline first over one period. `placed` counts each source's blocks so far; `turns` lists who got each slot.
 _TURNS = """
@@ -77,36 +81,85 @@ def schedule(docs: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DO
     an empty table gives an empty result.
     """
     with ScratchScope(docs.sparkSession) as scope:
-        members = materialize(docs.select("doc_id", F.struct("source").alias("origin")).distinct())
-        sources = materialize(_sources(members, shares, block_documents))
-        period = _checked_period(sources.agg(F.sum("share")).first()[0] or 1)
-        turns = materialize(_one_period(sources))
-
-        # Neither table has more rows than the period has slots.
-        ranked = _ranked(members.join(F.broadcast(sources), "origin"), seed)
-        blocks = ranked.withColumn("block", F.expr(f"rank DIV {block_documents}"))
-        first_missing = _with_slots(sources.withColumnRenamed("n_blocks", "block"), turns, period)
-        placed = _with_slots(blocks, turns, period).select(
+        members = materialize(docs.select("doc_id", _origin()).distinct())
+        timetable = _Timetable.of(members, shares, block_documents, seed)
+        placed = timetable.with_places(_ranked(timetable.shuffled(members))).select(
             "doc_id",
             "origin.source",
-            (F.col("share") / period).alias("weight"),
+            (F.col("share") / timetable.period).alias("weight"),
             "block",
-            F.expr(f"block * {period} DIV share").alias("release"),
-            F.expr(f"((block + 1) * {period} + share - 1) DIV share").alias("deadline"),
+            F.expr(f"block * {timetable.period} DIV share").alias("release"),
+            F.expr(f"((block + 1) * {timetable.period} + share - 1) DIV share").alias("deadline"),
             "slot",
-            (F.col("slot") * block_documents + F.col("rank") % block_documents).alias("position"),
-            (F.col("slot") < (first_missing.agg(F.min("slot")).first()[0] or 0)).alias("in_mix"),
+            "position",
+            (F.col("slot") < timetable.n_slots).alias("in_mix"),
         )
-        unwanted = members.join(F.broadcast(sources), "origin", "left_anti")
+        unwanted = members.join(F.broadcast(timetable.sources), "origin", "left_anti")
         left_out = unwanted.select("doc_id", "origin.source", F.lit(False).alias("in_mix"))
         return scope.keep(placed.unionByName(left_out, allowMissingColumns=True))
 
 
 def mix(docs: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0) -> DataFrame:
-    """The rows that `schedule` puts in the mix, in its order and with all their columns. Repeats stay side by side."""
-    key = F.struct("source", "doc_id").alias("key")
-    places = schedule(docs, shares, block_documents, seed).where("in_mix").select(key, "position")
-    return docs.select(key, F.struct("*").alias("row")).join(places, "key").orderBy("position").select("row.*")
+    """The rows that `schedule` puts in the mix, in its order and with all their columns. Repeats stay side by side.
+
+    Whole rows are shuffled only once. Each task makes a range of slots, which takes a range of each source's draws, so
+    a small table of those ranges routes the rows. It is counted, and joined instead of broadcast if it is too large.
+    """
+    members = materialize(docs.select("doc_id", _origin()).distinct())
+    timetable = _Timetable.of(members, shares, block_documents, seed)
+    n_slots = timetable.n_slots
+    n_tasks = min(task_count(docs.sparkSession, n_slots * block_documents, *DOCUMENTS_PER_TASK), MAX_TASKS)
+    placed = timetable.with_places(_ranked(timetable.shuffled(members))).where(F.col("slot") < n_slots)
+    ranges = placed.groupBy("origin", "bucket", F.expr(f"int(slot DIV {n_slots // n_tasks + 1}) AS task"))
+    routes = materialize(ranges.agg(*map(F.expr, ("min(draw) AS low", "max(draw) AS high", "min(rank) AS before"))))
+    release(members)
+
+    rows = timetable.shuffled(docs.select("doc_id", _origin(), F.struct("*").alias("row")))
+    lookup = F.broadcast(routes) if routes.count() <= MAX_BROADCAST_ROUTES else routes.hint("merge")
+    routed = rows.join(lookup, ["origin", "bucket"]).where("draw BETWEEN low AND high").repartitionById(n_tasks, "task")
+    within = F.dense_rank().over(Window.partitionBy("task", "origin", "bucket").orderBy("draw"))
+    ranked = routed.withColumn("rank", F.col("before") + within - 1)
+    return timetable.with_places(ranked).sortWithinPartitions("position").select("row.*")
+
+
+@dataclass(frozen=True)
+class _Timetable:
+    """The `sources` that take part, their `turns` in one `period`, and the slots until the first of them runs out.
+
+    Neither table has more rows than the period has slots, so both may be broadcast.
+    """
+
+    sources: DataFrame
+    turns: DataFrame
+    period: int
+    n_slots: int
+    block_documents: int
+    seed: int
+
+    @classmethod
+    def of(cls, members: DataFrame, shares: DataFrame, block_documents: int, seed: int) -> _Timetable:
+        sources = materialize(_sources(members, shares, block_documents))
+        period = _checked_period(sources.agg(F.sum("share")).first()[0] or 1)
+        turns = materialize(_one_period(sources))
+        first_missing = _with_slots(sources.withColumnRenamed("n_blocks", "block"), turns, period)
+        return cls(sources, turns, period, first_missing.agg(F.min("slot")).first()[0] or 0, block_documents, seed)
+
+    def shuffled(self, rows: DataFrame) -> DataFrame:
+        """Give the rows of those sources a hash `bucket` and a `draw` within it, which together order a source."""
+        lot = F.xxhash64(F.lit(self.seed), "doc_id")
+        order = {"bucket": F.pmod(lot, F.col("n_buckets")), "draw": F.struct(lot.alias("lot"), "doc_id")}
+        return rows.join(F.broadcast(self.sources), "origin").withColumns(order)
+
+    def with_places(self, ranked: DataFrame) -> DataFrame:
+        """Add the `block`, `slot` and `position` that follow from a document's `rank` in its source."""
+        size = self.block_documents
+        slotted = _with_slots(ranked.withColumn("block", F.expr(f"rank DIV {size}")), self.turns, self.period)
+        return slotted.withColumn("position", F.col("slot") * size + F.col("rank") % size)
+
+
+def _origin() -> Column:
+    """The source's name in a struct, so that a null name joins like any other."""
+    return F.struct("source").alias("origin")
 
 
 def _checked_period(period: int) -> int:
@@ -116,8 +169,7 @@ def _checked_period(period: int) -> int:
 
 
 def _sources(members: DataFrame, shares: DataFrame, block_documents: int) -> DataFrame:
-    """The sources that take part. `origin` wraps the name in a struct, so that a null name joins like any other."""
-    wanted = shares.groupBy(F.struct("source").alias("origin")).agg(F.sum("share").cast("long").alias("share"))
+    wanted = shares.groupBy(_origin()).agg(F.sum("share").cast("long").alias("share"))
     sizes = members.groupBy("origin").agg(
         F.ceil(F.count("*") / block_documents).alias("n_blocks"),
         F.ceil(F.least(F.count("*") / DOCUMENTS_PER_BUCKET, F.sqrt(F.count("*")))).alias("n_buckets"),
@@ -139,11 +191,9 @@ def _with_slots(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
     return in_period.withColumn("slot", F.expr(f"block DIV share * {period} + offset"))
 
 
-def _ranked(members: DataFrame, seed: int) -> DataFrame:
-    """Number each source's documents from zero. A source is split into hash buckets that are numbered separately."""
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    dealt = members.withColumn("bucket", F.pmod(draw, F.col("n_buckets")))
+def _ranked(shuffled: DataFrame) -> DataFrame:
+    """Number each source's documents from zero. Its buckets are numbered separately, so no task gets a whole source."""
     before = F.sum("count").over(Window.partitionBy("origin").orderBy("bucket")) - F.col("count")
-    offsets = dealt.groupBy("origin", "bucket").count().select("origin", "bucket", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("origin", "bucket").orderBy(draw, "doc_id"))
-    return dealt.join(offsets, ["origin", "bucket"]).withColumn("rank", F.col("before") + within - 1)
+    offsets = shuffled.groupBy("origin", "bucket").count().select("origin", "bucket", before.alias("before"))
+    within = F.row_number().over(Window.partitionBy("origin", "bucket").orderBy("draw"))
+    return shuffled.join(offsets, ["origin", "bucket"]).withColumn("rank", F.col("before") + within - 1)

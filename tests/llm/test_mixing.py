@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 
 from hoopcast.llm.mixing import mix, schedule, stated_shares, temperature_shares
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, plan_of
 
 SCHEMA = "doc_id long, source string, text string"
 
@@ -40,12 +40,14 @@ def test_the_schedule_is_earliest_deadline_first_and_fair_on_every_prefix(spark)
         placed[source] += 1
         assert all(abs(placed[name] - weight * n_slots) < 1 for name, weight in weights.items())
 
+    # The test's own shuffle, and one more.
     mixed = mix(docs.repartition(3), shares, block_documents=4)
-    assert mixed.columns == docs.columns
+    assert mixed.columns == docs.columns and plan_of(mixed).count("- Exchange") == 2
     assert [row[:2] for row in mixed.collect()] == [row[:2] for row in rows if row.in_mix]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr("hoopcast.llm.mixing.MAX_BROADCAST_ROUTES", 0)
     rows = [(1, "a", None), (1, "a", None), (None, "a", ""), (2, None, "x" * 1_000_000), (3, None, ""), (4, "off", "")]
     docs = documents(spark, [*rows, (5, "unlisted", "")], SCHEMA)
     shares = stated_shares(spark, {"a": 1, None: 1, "off": 0, "absent": 2})
