@@ -137,4 +137,5 @@ def _midpoint_links(nodes: DataFrame, max_distance: int) -> DataFrame:
     around = nodes.select("node", F.expr(f"explode(array({flips})) AS flip")).withColumn("point", F.expr("node ^ flip"))
     anchor = F.min(F.when(F.bit_count("flip") <= near, F.col("node")))
     anchors = around.groupBy("point").agg(anchor.alias("other"), F.count("*").alias("n_nodes")).where("n_nodes > 1")
-    return around.join(anchors, "point").where("node != other").select("node", "other")
+    # Spark would size the anchors by the far fewer fingerprints, and might broadcast them.
+    return around.join(anchors.hint("merge"), "point").where("node != other").select("node", "other")
