@@ -92,7 +92,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     names = spark.read.parquet(f"{folder}/manifest").select("file")
     spread = names.repartition(task_count(spark, names.count(), fewest=1, most=16))
-    return spread.mapInArrow(read, "doc_id long, start long, ids binary, file string")
+    # Spark would size these rows by the small manifest, and broadcast them in a join.
+    return spread.mapInArrow(read, "doc_id long, start long, ids binary, file string").hint("merge")
 
 
 def pack(start: int, doc_ids: pa.Array, ranked: Iterable[np.ndarray]) -> list[bytes]:
