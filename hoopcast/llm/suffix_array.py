@@ -87,7 +87,7 @@ def earlier_repeats(sequences: DataFrame, suffixes_per_slice: int = SUFFIXES_PER
     """`(sequence, offset, repeat)`: the longest run of symbols from each suffix that also starts somewhere earlier.
 
     That is the depth of the innermost LCP interval that holds both the suffix and an earlier one. Slices of the array
-    are scanned separately. Only the few suffixes whose intervals are still open at a slice's edge meet again.
+    are scanned separately. Of each interval that reaches a slice's edge, only the earliest suffix is scanned again.
     """
     array = with_lcp(suffix_array(sequences), sequences).withColumn("repeat", F.lit(0))
     slices = array.groupBy(F.expr(f"rank DIV {suffixes_per_slice}"))
@@ -99,15 +99,18 @@ def earlier_repeats(sequences: DataFrame, suffixes_per_slice: int = SUFFIXES_PER
 def _scan_intervals(suffixes: pa.Table) -> pa.Table:
     """Raise `repeat` to what each suffix shares with an earlier one of this table, and mark those that may share more.
 
-    A suffix with an earlier one on both sides is settled, and hidden by them from the rest of the array. For the open
-    ones, `lcp` is changed to span the settled ones in between.
+    A suffix is settled if, towards either edge, an earlier one shares as much with that edge. It can then gain nothing
+    from beyond, and offers nothing that the earlier one does not. So a flood of equal suffixes leaves just two open.
+    For the open ones, `lcp` is changed to span the settled ones in between.
     """
     suffixes = suffixes.sort_by("rank")
-    sequence, offset, first, lcp = (suffixes[name].to_numpy() for name in ("sequence", "offset", "first", "lcp"))
+    sequence, offset, lcp = (suffixes[name].to_numpy() for name in ("sequence", "offset", "lcp"))
     times = np.argsort(np.lexsort((offset, sequence)))
     left = _shared_with_nearest_earlier(times, lcp)
     right = _shared_with_nearest_earlier(times[::-1], np.roll(lcp, -1)[::-1])[::-1]
-    is_open = (left < 0) & (first == first[0]) | (right < 0) & (first == first[-1])
+    to_start = np.minimum.accumulate(lcp)
+    to_end = np.minimum.accumulate(np.append(lcp[1:], np.iinfo(lcp.dtype).max)[::-1])[::-1]
+    is_open = (left < 0) & (right.clip(0) < to_start) | (right < 0) & (left.clip(0) < to_end)
     spanning = lcp.copy()
     spanning[is_open] = np.minimum.reduceat(lcp, np.append(0, np.flatnonzero(is_open)[:-1] + 1))
     repeat = np.maximum.reduce([left, right, suffixes["repeat"].to_numpy()])

@@ -1,10 +1,14 @@
 import os
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hoopcast.llm.line_runs import drop_repeated_line_runs
-from hoopcast.llm.suffix_array import suffix_array, with_lcp
+from hoopcast.llm.suffix_array import _scan_intervals, suffix_array, with_lcp
 from hoopcast.session import small_table
 from tests.llm.corpus import documents, in_any_order
 
@@ -26,6 +30,44 @@ def plain_dedup(texts, min_lines, min_chars):
         yield "\n".join(line for n, line in enumerate(lines) if not any(a <= n < b for a, b in runs)), runs
 
 
+def scanned_in_slices(lists, slice_size):
+    ordered = sorted((own[offset:], n, offset) for n, own in enumerate(lists) for offset in range(len(own)))
+    suffixes, sequences, offsets = zip(*ordered)
+    array = pa.table(
+        {
+            "rank": range(len(ordered)),
+            "sequence": sequences,
+            "offset": offsets,
+            "first": [suffix[0] for suffix in suffixes],
+            "lcp": list(map(shared, suffixes, [[], *suffixes])),
+            "repeat": [0] * len(ordered),
+        }
+    )
+    return pa.concat_tables(_scan_intervals(array[at : at + slice_size]) for at in range(0, len(array), slice_size))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=8), min_size=1, max_size=10), st.integers(1, 12))
+def test_settled_suffixes_are_not_needed_beyond_their_slice(lists, slice_size):
+    scanned = scanned_in_slices(lists, slice_size)
+    still_open = scanned.filter(pc.field("is_open"))
+    groups = (still_open.filter(pc.field("first") == first) for first in still_open["first"].unique())
+    rows = pa.concat_tables([scanned.filter(~pc.field("is_open")), *map(_scan_intervals, groups)])
+    suffixes = [own[offset:] for own in lists for offset in range(len(own))]
+    expected = [max((shared(own, other) for other in suffixes[:n]), default=0) for n, own in enumerate(suffixes)]
+    assert rows.sort_by([("sequence", "ascending"), ("offset", "ascending")])["repeat"].to_pylist() == expected
+
+
+@pytest.mark.parametrize(
+    "lists",
+    [[[n, 0] for n in range(1, 1_000)], [[0, n] for n in range(1, 1_000)], [[0] * 1_000]],
+    ids=["one footer", "one header", "one line over and over"],
+)
+def test_a_frequent_line_leaves_few_suffixes_for_the_second_scan(lists):
+    scanned = scanned_in_slices(lists, slice_size=250)
+    assert len(scanned.filter(pc.field("is_open") & (pc.field("first") == 0))) <= 2 * 4
+
+
 def test_the_suffix_array_is_sorted_and_has_the_common_prefixes(spark):
     rng = random.Random(0)
     lists = [rng.choices([3, 5, 8], k=rng.randint(1, 8)) for _ in range(60)] + [[5] * 8, [3, 5] * 4]
