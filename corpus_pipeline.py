@@ -35,7 +35,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, a null one included, by the square roots of their sizes until the first runs out."""
+    """Interleave the sources, a null one included, by the square roots of their sizes until the first runs out.
+
+    Small sources get no more weight than they can supply, so that about half of the documents stay at the least.
+    """
     return mix(docs, temperature_shares(docs))
 
 

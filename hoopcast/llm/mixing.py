@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from hoopcast.session import ScratchScope, materialize, release, task_count
 
+# A share under this name goes to all the sources that have none listed, pooled into one.
+OTHERS = "*"
+
 BLOCK_DOCUMENTS = 8
 MAX_PERIOD = 20_000
 DOCUMENTS_PER_BUCKET = 2_000
@@ -57,14 +60,35 @@ def stated_shares(spark: SparkSession, weights: Mapping[str | None, float]) -> D
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def temperature_shares(docs: DataFrame, temperature: float = 2.0, resolution: int = 1_000) -> DataFrame:
+def temperature_shares(
+    docs: DataFrame,
+    temperature: float = 2.0,
+    resolution: int = 1_000,
+    min_kept: float = 0.5,
+    block_documents: int = BLOCK_DOCUMENTS,
+) -> DataFrame:
     """`(source, share)` in proportion to `rows ** (1 / temperature)`, which tones down the sources that dominate.
 
-    The shares add up to about `resolution`, and every source has at least one.
+    The shares add up to about `resolution`. A mixture ends with the first source that runs out, so none gets more than
+    it can supply to a mixture of about `min_kept` of all rows. Sources too small to supply a share of one are pooled
+    as `OTHERS`, which leaves at most `resolution / min_kept` shares, however many sources there are.
     """
-    sizes = materialize(docs.groupBy("source").agg(F.pow(F.count("*"), 1 / temperature).alias("size")))
-    share = F.round(F.col("size") * resolution / sizes.agg(F.sum("size")).scalar())
-    return sizes.select("source", F.greatest(share.cast("long"), F.lit(1)).alias("share"))
+    if not 0 < min_kept <= 1:
+        raise ValueError("min_kept must be above 0 and at most 1")
+    counted = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("size"))
+    sizes = materialize(counted.withColumn("pull", F.pow("size", 1 / temperature)))
+    rows_per_share = min_kept * (sizes.agg(F.sum("size")).first()[0] or 1) / resolution
+    too_small = F.col("size") < rows_per_share
+    # A pool that is itself too small takes in the smallest of the other sources.
+    pooled = _pooled(_pooled(sizes, too_small), F.lag(too_small).over(Window.orderBy("size", "source")))
+
+    # Water-filling: the sources that run out first give all that they have, and the others divide the rest by pull.
+    supply, pull = F.ceil(F.col("size") / block_documents) * block_documents / rows_per_share, F.col("pull")
+    in_turn = Window.orderBy(supply / pull, "source")
+    given = F.sum(supply).over(in_turn) - supply
+    level = (resolution - given) / F.sum(pull).over(in_turn.rowsBetween(0, Window.unboundedFollowing))
+    wanted = F.greatest(F.round(pull * F.max("level").over(Window.partitionBy())).cast("long"), F.lit(1))
+    return pooled.withColumn("level", level).select("source", F.least(wanted, F.floor(supply)).alias("share"))
 
 
 def schedule(docs: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0) -> DataFrame:
@@ -72,8 +96,9 @@ def schedule(docs: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DO
 
     A source's documents are shuffled by `seed` and cut into blocks; the last may be short. Returns `doc_id`, `source`,
     the target `weight`, the `block` with its `release`, `deadline` and `slot`, the document's `position` to sort by,
-    and `in_mix`. The mixture ends at the first slot whose source has run out, because the weights cannot hold beyond
-    it. Later documents keep their slots, but are not `in_mix`.
+    `in_mix`, and whether the source is `pooled` in `OTHERS`, whose weight and blocks it then shares. The mixture ends
+    at the first slot whose source has run out, because the weights cannot hold beyond it. Later documents keep their
+    slots, but are not `in_mix`.
 
     A null source is a source of its own. A source without a positive share has null places and is not in the mix, and
     a share without documents is ignored. Equal deadlines go to the source whose name sorts first. Rows that agree in
@@ -81,11 +106,12 @@ def schedule(docs: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DO
     an empty table gives an empty result.
     """
     with ScratchScope(docs.sparkSession) as scope:
-        members = materialize(docs.select("doc_id", _origin()).distinct())
-        timetable = _Timetable.of(members, shares, block_documents, seed)
+        listed = _listed(shares)
+        members = materialize(_with_origin(docs.select("doc_id", "source").distinct(), listed))
+        timetable = _Timetable.of(members, listed, block_documents, seed)
         placed = timetable.with_places(_ranked(timetable.shuffled(members))).select(
             "doc_id",
-            "origin.source",
+            "source",
             (F.col("share") / timetable.period).alias("weight"),
             "block",
             F.expr(f"block * {timetable.period} DIV share").alias("release"),
@@ -93,9 +119,10 @@ def schedule(docs: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DO
             "slot",
             "position",
             (F.col("slot") < timetable.n_slots).alias("in_mix"),
+            F.col("origin.source").eqNullSafe(OTHERS).alias("pooled"),
         )
         unwanted = members.join(F.broadcast(timetable.sources), "origin", "left_anti")
-        left_out = unwanted.select("doc_id", "origin.source", F.lit(False).alias("in_mix"))
+        left_out = unwanted.selectExpr("doc_id", "source", "false AS in_mix", "false AS pooled")
         return scope.keep(placed.unionByName(left_out, allowMissingColumns=True))
 
 
@@ -105,8 +132,9 @@ def mix(docs: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DOCUMEN
     Whole rows are shuffled only once. Each task makes a range of slots, which takes a range of each source's draws, so
     a small table of those ranges routes the rows. It is counted, and joined instead of broadcast if it is too large.
     """
-    members = materialize(docs.select("doc_id", _origin()).distinct())
-    timetable = _Timetable.of(members, shares, block_documents, seed)
+    listed = _listed(shares)
+    members = materialize(_with_origin(docs.select("doc_id", "source").distinct(), listed))
+    timetable = _Timetable.of(members, listed, block_documents, seed)
     n_slots = timetable.n_slots
     n_tasks = min(task_count(docs.sparkSession, n_slots * block_documents, *DOCUMENTS_PER_TASK), MAX_TASKS)
     placed = timetable.with_places(_ranked(timetable.shuffled(members))).where(F.col("slot") < n_slots)
@@ -114,11 +142,10 @@ def mix(docs: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DOCUMEN
     routes = materialize(ranges.agg(*map(F.expr, ("min(draw) AS low", "max(draw) AS high", "min(rank) AS before"))))
     release(members)
 
-    rows = timetable.shuffled(docs.select("doc_id", _origin(), F.struct("*").alias("row")))
-    lookup = F.broadcast(routes) if routes.count() <= MAX_BROADCAST_ROUTES else routes.hint("merge")
-    routed = rows.join(lookup, ["origin", "bucket"]).where("draw BETWEEN low AND high").repartitionById(n_tasks, "task")
+    rows = timetable.shuffled(_with_origin(docs.select("doc_id", "source", F.struct("*").alias("row")), listed))
+    routed = rows.join(_lookup(routes), ["origin", "bucket"]).where("draw BETWEEN low AND high")
     within = F.dense_rank().over(Window.partitionBy("task", "origin", "bucket").orderBy("draw"))
-    ranked = routed.withColumn("rank", F.col("before") + within - 1)
+    ranked = routed.repartitionById(n_tasks, "task").withColumn("rank", F.col("before") + within - 1)
     return timetable.with_places(ranked).sortWithinPartitions("position").select("row.*")
 
 
@@ -137,8 +164,8 @@ class _Timetable:
     seed: int
 
     @classmethod
-    def of(cls, members: DataFrame, shares: DataFrame, block_documents: int, seed: int) -> _Timetable:
-        sources = materialize(_sources(members, shares, block_documents))
+    def of(cls, members: DataFrame, listed: DataFrame, block_documents: int, seed: int) -> _Timetable:
+        sources = materialize(_sources(members, listed, block_documents))
         period = _checked_period(sources.agg(F.sum("share")).first()[0] or 1)
         turns = materialize(_one_period(sources))
         first_missing = _with_slots(sources.withColumnRenamed("n_blocks", "block"), turns, period)
@@ -147,7 +174,7 @@ class _Timetable:
     def shuffled(self, rows: DataFrame) -> DataFrame:
         """Give the rows of those sources a hash `bucket` and a `draw` within it, which together order a source."""
         lot = F.xxhash64(F.lit(self.seed), "doc_id")
-        order = {"bucket": F.pmod(lot, F.col("n_buckets")), "draw": F.struct(lot.alias("lot"), "doc_id")}
+        order = {"bucket": F.pmod(lot, F.col("n_buckets")), "draw": F.struct(lot.alias("lot"), "doc_id", "source")}
         return rows.join(F.broadcast(self.sources), "origin").withColumns(order)
 
     def with_places(self, ranked: DataFrame) -> DataFrame:
@@ -157,24 +184,43 @@ class _Timetable:
         return slotted.withColumn("position", F.col("slot") * size + F.col("rank") % size)
 
 
-def _origin() -> Column:
+def _pooled(sizes: DataFrame, condition: Column) -> DataFrame:
+    renamed = sizes.withColumn("source", F.when(condition, OTHERS).otherwise(F.col("source")))
+    return renamed.groupBy("source").agg(F.sum("size").alias("size"), F.sum("pull").alias("pull"))
+
+
+def _origin(source: Column) -> Column:
     """The source's name in a struct, so that a null name joins like any other."""
-    return F.struct("source").alias("origin")
+    return F.struct(source.cast("string").alias("source"))
+
+
+def _lookup(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROUTES else table.hint("merge")
+
+
+def _listed(shares: DataFrame) -> DataFrame:
+    by_origin = shares.groupBy(_origin(F.col("source")).alias("origin"))
+    return _lookup(materialize(by_origin.agg(F.sum("share").cast("long").alias("share"))))
+
+
+def _with_origin(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the `origin` whose share a row takes: its own source if that is listed, or else `OTHERS`."""
+    matched = rows.join(listed.select("origin"), _origin(F.col("source")) == F.col("origin"), "left")
+    return matched.withColumn("origin", F.coalesce("origin", _origin(F.lit(OTHERS))))
 
 
 def _checked_period(period: int) -> int:
     if period > MAX_PERIOD:
-        raise ValueError(f"The shares add up to {period}; round them or merge sources to stay within {MAX_PERIOD}")
+        raise ValueError(f"The shares add up to {period}; round them or pool sources to stay within {MAX_PERIOD}")
     return period
 
 
-def _sources(members: DataFrame, shares: DataFrame, block_documents: int) -> DataFrame:
-    wanted = shares.groupBy(_origin()).agg(F.sum("share").cast("long").alias("share"))
+def _sources(members: DataFrame, listed: DataFrame, block_documents: int) -> DataFrame:
     sizes = members.groupBy("origin").agg(
         F.ceil(F.count("*") / block_documents).alias("n_blocks"),
         F.ceil(F.least(F.count("*") / DOCUMENTS_PER_BUCKET, F.sqrt(F.count("*")))).alias("n_buckets"),
     )
-    return sizes.join(wanted.where("share > 0"), "origin")
+    return sizes.join(listed.where("share > 0"), "origin")
 
 
 def _one_period(sources: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 
-from hoopcast.llm.mixing import mix, schedule, stated_shares, temperature_shares
+from hoopcast.llm.mixing import OTHERS, mix, schedule, stated_shares, temperature_shares
 from tests.llm.corpus import documents, plan_of
 
 SCHEMA = "doc_id long, source string, text string"
@@ -62,6 +63,31 @@ def test_temperature_tones_down_a_large_source(spark):
     assert dict(temperature_shares(docs).collect()) == {"large": 750, "small": 250}
 
 
+def test_a_stray_source_does_not_end_the_mixture_early(spark):
+    source = "CASE WHEN id = 0 THEN 'stray' WHEN id <= 200 THEN 'small' WHEN id % 3 = 0 THEN 'code' ELSE 'web' END"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", f"{source} AS source")
+    placed = schedule(docs, temperature_shares(docs))
+    assert placed.where("in_mix").count() >= 49_500
+    assert placed.select("position").dropna().distinct().count() == 100_000
+    assert dict(placed.where("pooled").groupBy("source").count().collect()) == {"stray": 1, "small": 200}
+
+
+def test_more_sources_than_a_period_has_slots_are_pooled(spark):
+    docs = spark.range(45_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'web', concat('host', id)) AS source")
+    shares = temperature_shares(docs, temperature=1)
+    assert dict(shares.collect()) == {"web": 333, OTHERS: 667}
+    sources = mix(docs, shares).toArrow()["source"].to_pylist()
+    assert len(sources) > 44_900
+    n_web = accumulate(source == "web" for source in sources)
+    assert all(abs(count - 0.333 * n_rows) < 8 for n_rows, count in enumerate(n_web, 1))
+
+
+def test_the_pool_takes_only_unlisted_sources_and_keeps_their_equal_ids_apart(spark):
+    docs = documents(spark, [(1, "a", ""), (2, "a", ""), (1, "b", ""), (1, None, ""), (1, "off", "")], SCHEMA)
+    shares = stated_shares(spark, {"a": 1, "off": 0, OTHERS: 1})
+    assert [row.source for row in mix(docs, shares, block_documents=1).collect()] == [None, "a", "b", "a"]
+
+
 @pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": -1, "b": 2}, {"a": math.nan}, {"a": 1, "b": 100_000}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
