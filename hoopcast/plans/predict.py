@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.matchups import FORECAST_SEASON, matchup_id
-from hoopcast.models.model import WinProbabilityModel, score_paired, score_side_by_side, with_terms_of_all
+from hoopcast.models.model import WinProbabilityModel, score_paired, with_terms_of_all
 from hoopcast.operators.entries import MATCHUP, latest_forecasts
 from hoopcast.operators.examples import with_neutral_margin
-from hoopcast.operators.matchups import TeamRanges, all_matchups, invalid_matchups, valid_matchups
-from hoopcast.session import map_concurrently, materialize, run_concurrently, with_own_scratch, write_table
+from hoopcast.operators.matchups import TeamRanges, invalid_matchups, valid_matchups
+from hoopcast.session import cached, map_concurrently, materialize, run_concurrently, with_own_scratch, write_table
 from hoopcast.sources import files
 from hoopcast.sources.saved_models import model_location
 from hoopcast.sources.submissions import read_submission, write_submission
@@ -47,9 +47,7 @@ def write_all_matchups(
     """Write an ordered submission per model into a new folder. Each pair is scored once, in the task that writes it."""
 
     def forecast(model: WinProbabilityModel) -> DataFrame:
-        pairs = ranges.pair(*(with_terms_of_all(ranges.teams, [model], "team_id", side) for side in (0, 1)))
-        scored = score_paired(with_neutral_margin(pairs), [model]).withColumnRenamed(model.name, "pred")
-        return scored.withColumn("season", F.lit(season))
+        return _scored_pairs(ranges, [model]).withColumnRenamed(model.name, "pred").withColumn("season", F.lit(season))
 
     return _submit_each(models, forecast, folder, single_file)
 
@@ -80,9 +78,12 @@ def blend_models(
     season: int = FORECAST_SEASON,
     single_file: bool = False,
 ) -> DataFrame:
-    """Write the models' mean for every pair as `submission`, and with their least and greatest as `spread`."""
+    """Write the models' mean for every pair as `submission`, and with their least and greatest as `spread`.
+
+    Each pair is scored once and never shuffled.
+    """
     preds = [F.col(model.name) for model in models]
-    blend = score_side_by_side(with_neutral_margin(all_matchups(teams)), models).select(
+    blend = _scored_pairs(TeamRanges.of(teams), models).select(
         F.lit(season).alias("season"),
         "team1",
         "team2",
@@ -90,9 +91,9 @@ def blend_models(
         F.array_min(F.array(*preds)).alias("min_pred"),
         F.array_max(F.array(*preds)).alias("max_pred"),
     )
-    with replacing(teams.sparkSession, location) as folder:
+    with replacing(teams.sparkSession, location) as folder, cached(blend):
         spread = write_table(blend, f"{folder}/spread")
-        write_submission(spread, f"{folder}/submission", single_file=single_file)
+        write_submission(blend, f"{folder}/submission", single_file=single_file, shuffle=False)
     return spread.select(matchup_id(F.col("season")).alias("matchup_id"), "pred", "min_pred", "max_pred")
 
 
@@ -104,6 +105,12 @@ def publish_latest_forecasts(submission_rows: DataFrame, location: str, single_f
     return read_submission(spark, folder, per_season=True).select("matchup_id", "season", "pred")
 
 
+def _scored_pairs(ranges: TeamRanges, models: Sequence[WinProbabilityModel]) -> DataFrame:
+    """Every pair with a column of predictions per model, in partitions that are consecutive ranges of `team1`."""
+    pairs = ranges.pair(*(with_terms_of_all(ranges.teams, models, "team_id", side) for side in (0, 1)))
+    return score_paired(with_neutral_margin(pairs), models)
+
+
 def _submit_each(
     models: Sequence[WinProbabilityModel],
     forecast: Callable[[WinProbabilityModel], DataFrame],

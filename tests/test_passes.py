@@ -63,15 +63,18 @@ def test_result_files_are_read_once_after_their_headers(spark, odd_dir, tmp_path
     assert counted.total.value == csv.lines.count()
 
 
-def test_each_pair_is_scored_once_per_model_and_written_in_order(spark, odd_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    "job, output", [(predict.predict_all_matchups, "neural_network"), (predict.blend_models, "submission")]
+)
+def test_each_pair_is_scored_once_per_model_and_written_in_order(spark, odd_dir, tmp_path, monkeypatch, job, output):
     counted, score_terms = Counted(spark), WinProbabilityModel.score_terms
     monkeypatch.setattr(WinProbabilityModel, "score_terms", lambda *arguments: counted(score_terms(*arguments)))
     teams, models = spark.range(0, 1_400, 7).toDF("team_id"), read_models(spark, odd_dir, ["neural_network", "log_reg"])
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        predict.predict_all_matchups(teams, models, str(tmp_path))
+        job(teams, models, str(tmp_path))
 
     assert counted.total.value == 2 * math.comb(200, 2)
-    parts = sorted(Path(versions.current(spark, str(tmp_path))).glob("neural_network/*.csv"))
+    parts = sorted(Path(versions.current(spark, str(tmp_path))).glob(f"{output}/*.csv"))
     ids = [[line.split(",")[0] for line in part.read_text().splitlines()[1:]] for part in parts]
     assert sum(ids, []) == [f"2025_{low}_{high}" for low, high in itertools.combinations(range(0, 1_400, 7), 2)]
     assert len(ids) > 1 and max(map(len, ids)) < 1.2 * min(map(len, ids))
