@@ -53,6 +53,11 @@ def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def covering_sums(size: int, starts: np.ndarray, stops: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+    """For each position below `size`, the number or the total weight of the ranges `[start, stop)` that hold it."""
+    return np.cumsum(np.bincount(starts, weights, size + 1) - np.bincount(stops, weights, size + 1))[:-1]
+
+
 def equal_runs(values: np.ndarray) -> Iterator[slice]:
     """The stretches over which an array keeps its value."""
     if len(values):
@@ -68,6 +73,27 @@ def text_chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTE
             yield array[run].fill_null("").cast(pa.large_string())
 
 
+def batch_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The `text_chunks` of the column `text`, each after the rows that it comes from."""
+    for batch in batches:
+        for texts in text_chunks(batch["text"]):
+            rows, batch = batch[: len(texts)], batch[len(texts) :]
+            yield rows, texts
+
+
+def regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables of about `size` bytes."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= size:
+            yield pa.Table.from_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a chunk from `text_chunks`, without copying them, and the offsets of its texts in them."""
     _, offset_buffer, data = texts.buffers()

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm import stream_vbyte, task_files
-from hoopcast.llm.arrays import equal_runs, offsets_of
+from hoopcast.llm.arrays import equal_runs, offsets_of, regrouped
+from hoopcast.llm.staging import materialize_large
 from hoopcast.llm.tokenizing import TextEncoder
-from hoopcast.session import ScratchScope, broadcast_with_code, materialize, session_settings, task_count
+from hoopcast.session import ScratchScope, broadcast_with_code, task_count
 from hoopcast.sources import files
 
 MAGIC = b"TOKSVB01"
@@ -35,12 +36,6 @@ MAX_TASKS = 200_000
 
 _TEXT_BYTES_AT_ONCE = 45 << 20
 _TOKENS_PER_BATCH = 1 << 20
-# Unranked IDs are as large as the corpus: compress them well, and drop the shuffled texts as soon as they are written.
-_STAGING_SETTINGS = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
 
 
 def write_token_files(
@@ -135,7 +130,8 @@ def _tokenize_in_order(docs: DataFrame, encoder: TextEncoder, end_id: int, id_ty
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for rows in _regrouped(batches, _TEXT_BYTES_AT_ONCE):
+        # The more text at once, the fewer words are new.
+        for rows in regrouped(batches, _TEXT_BYTES_AT_ONCE):
             for ids, offsets in shared_encoder.value.encode(rows["text"]):
                 ended = np.insert(ids, offsets[1:], end_id).astype(id_type)
                 offsets = offsets + np.arange(len(offsets))
@@ -157,25 +153,11 @@ def _tokenize_in_order(docs: DataFrame, encoder: TextEncoder, end_id: int, id_ty
     ranged = docs.select("doc_id", "text").withColumns(order).repartitionByRange(min(n_parts, MAX_TASKS), *order)
     ordered = ranged.sortWithinPartitions(*order).select("doc_id", F.spark_partition_id().alias("part"), "text")
     tokenized = ordered.mapInArrow(tokenize, "doc_id long, part int, offset long, n_tokens long, ids binary")
-    with session_settings(docs.sparkSession, _STAGING_SETTINGS):
-        staged = materialize(tokenized)
+    staged = materialize_large(tokenized)
     shared_encoder.destroy()
     return staged
 
 
-def _regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Consecutive batches as tables of about `size` bytes. The more text at once, the fewer words are new."""
-    held, n_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_bytes += batch.nbytes
-        if n_bytes >= size:
-            yield pa.Table.from_batches(held)
-            held, n_bytes = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _ids_by_rank(staged: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:
     """Every ID of the vocabulary, the most frequent first and the smaller first on a tie."""
 

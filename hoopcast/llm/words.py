@@ -17,6 +17,11 @@ def is_ascii_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
+def is_among(data: np.ndarray, characters: bytes) -> np.ndarray:
+    table = bytes(byte in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 @dataclass(frozen=True)
 class Words:
     """Word `i` is `data[starts[i]:ends[i]]`, and text `t` has the words from `offsets[t]` up to `offsets[t + 1]`."""
@@ -33,6 +38,13 @@ class Words:
         data, text_starts = _spaced_bytes(texts)
         return cls._from_mask(data, text_starts, ~is_ascii_space(data))
 
+    @classmethod
+    def lowered_between(cls, texts: pa.Array, separators: bytes) -> Words:
+        """What stands between the given ASCII characters and line feeds, with A-Z in lower case."""
+        data, text_starts = _spaced_bytes(texts)
+        lowered = np.frombuffer(data.tobytes().lower(), np.uint8)
+        return cls._from_mask(lowered, text_starts, ~is_among(data, separators + b"\n"))
+
     @classmethod
     def normalized(cls, texts: pa.Array) -> Words:
         """Runs of letters and digits, in lower case."""
@@ -61,6 +73,12 @@ class Words:
     def text_numbers(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
+    def strings(self) -> pa.Array:
+        """The words themselves."""
+        bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words_and_gaps = pa.LargeStringArray.from_buffers(2 * len(self), pa.py_buffer(bounds), pa.py_buffer(self.data))
+        return words_and_gaps.take(np.arange(0, 2 * len(self), 2))
+
     def heads(self) -> np.ndarray:
         """The first eight bytes of each word as a little-endian integer, filled up with zeros."""
         return self._load(self.starts, self.ends)
