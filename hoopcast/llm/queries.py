@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm import credentials, mixing, quality, simhash
+from hoopcast.llm.collocations import top_collocations
 from hoopcast.llm.decontamination import find_benchmark_items
 from hoopcast.llm.embedding_groups import near_duplicate_vectors
 from hoopcast.llm.html_text import extract_main_text
@@ -33,7 +34,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return credentials.find_credentials(_documents(spark, data_dir)).select(
+    return credentials.find_credentials(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.STRONG_KINDS),
         F.sha2(listed(of_kinds(*credentials.STRONG_KINDS)), 256).alias("base_sha256"),
@@ -43,7 +44,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SimHash in hexadecimal and the smallest ID in its group of near copies."""
-    groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -55,7 +56,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its toxicity and offending sentences, by a model that never saw the labels of a held-out fifth."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     scored = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int")
@@ -75,17 +76,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the runs of lines that came earlier in the corpus, and which runs those were."""
-    return drop_repeated_line_runs(_documents(spark, data_dir))
+    return drop_repeated_line_runs(read_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how likely it is good text and whether it is kept, learned without labels."""
-    return quality.quality_scores(_documents(spark, data_dir))
+    return quality.quality_scores(read_documents(spark, data_dir))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds a benchmark item or a near copy of one, and which items where."""
-    found = find_benchmark_items(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    found = find_benchmark_items(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
@@ -94,6 +95,43 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_tokens(read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases of two to four words whose parts occur least without each other."""
+    return top_collocations(read_documents(spark, data_dir), per_language=2_000)
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+pieces AS (
+    SELECT lang, regexp_extract_all(unnest(string_split_regex(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM lowered),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+frequent AS (
+    SELECT lang, words[i:i + size - 1] AS part, array_to_string(part, ' ') AS phrase, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS i FROM pieces, range(1, 5) AS sizes(size))
+    GROUP BY ALL HAVING f >= 30),
+fragments AS (
+    SELECT lang, part[i:i + size - 1] AS inner_part, max(f) AS longer
+    FROM (SELECT *, unnest(range(1, len(part) - size + 2)) AS i FROM frequent, range(2, 4) AS sizes(size))
+    WHERE size < len(part) GROUP BY ALL),
+weakest AS (
+    SELECT cut.lang, cut.part, cut.phrase, cut.f AS a, head.f AS l, tail.f AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(part))) AS k FROM frequent) AS cut
+    JOIN frequent AS head ON head.lang = cut.lang AND head.part = cut.part[:k]
+    JOIN frequent AS tail ON tail.lang = cut.lang AND tail.part = cut.part[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cut.lang, cut.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN totals USING (lang)
+WHERE NOT EXISTS (
+    SELECT 1 FROM fragments WHERE fragments.lang = weakest.lang AND inner_part = part AND 100 * longer >= 80 * a)
+QUALIFY rank <= 2000"""
+
+
 def written_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files into a new folder and describe each document as it is read back from them.
 
@@ -105,7 +143,7 @@ def written_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = Non
     )
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, dealt out over the cores if reading them would keep too few busy."""
     docs, size = read_table(spark, data_dir, "documents"), files.total_bytes(spark, table_path(data_dir, "documents"))
     n_tasks = task_count(spark, size, fewest=2 << 20, most=_SMALL_TABLE_BYTES)

@@ -4,12 +4,14 @@ import hashlib
 import html
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 
 from hoopcast.llm import queries
 from hoopcast.sources import files
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.test_credentials import strong_spans
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_token_files import BYTE_LEVEL, plain_ids
@@ -60,6 +62,13 @@ def test_benchmark_leaks(spark, data_dir):
     assert quoting and quoting == {row.doc_id for row in queries.benchmark_leaks(spark, data_dir).collect() if row[1]}
 
 
+def test_phrase_collocations(spark, data_dir):
+    larger = str(Path(data_dir).with_name("sf0.01"))
+    found = queries.phrase_collocations(spark, larger).toArrow()
+    assert len(found) > 20
+    assert_same_rows(found, run_sql(larger, queries.PHRASE_COLLOCATIONS_SQL))
+
+
 def test_token_files(spark, data_dir):
     expected, start = [], 0
     for doc_id, text in sorted(column(data_dir, "documents", "text").items()):
