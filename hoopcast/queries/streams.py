@@ -1,12 +1,15 @@
-"""The streaming jobs, each backfilled from a stored table in several batches. They return the job's final output."""
+"""The streaming jobs, each backfilled from a stored table in several batches. They return the job's final output.
+
+A job keeps its checkpoint and outputs at `location`, by default a new scratch folder. Given that of an earlier run, it
+goes on from there.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hoopcast.functions.games import RESULT_COLUMNS, TEAM_COLUMNS
@@ -20,22 +23,22 @@ from hoopcast.session import scratch_folder
 from hoopcast.sources.saved_models import read_models
 from hoopcast.sources.tables import STREAM_SCHEMAS, read_table, table_path
 from hoopcast.streaming import appenders, learning, monitors, totals
-from hoopcast.streaming.runner import backfill, replay
+from hoopcast.streaming.runner import Job, backfill, replay
 
 
-def stream_season_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_season_trends(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The season trends, kept current as games arrive."""
-    location = _backfill(spark, data_dir, monitors.monitor_season_trends, "games", TREND_COLUMNS)
+    location = _backfill(spark, data_dir, location, monitors.monitor_season_trends, "games", TREND_COLUMNS)
     return monitors.read_figures(spark, location)
 
 
 STREAM_SEASON_TRENDS_SQL = SEASON_TRENDS_SQL
 
 
-def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_metrics(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each model's Brier score, accuracy and calibration per day, kept current as scored rows arrive."""
     columns = ["model_name", "outcome", "pred", "scored_at"]
-    location = _backfill(spark, data_dir, monitors.monitor_daily_metrics, "scored_rows", columns)
+    location = _backfill(spark, data_dir, location, monitors.monitor_daily_metrics, "scored_rows", columns)
     return monitors.read_figures(spark, location)
 
 
@@ -46,9 +49,9 @@ SELECT model_name, make_timestamp(epoch_us(scored_at))::DATE AS scored_on, count
 FROM gradable GROUP BY model_name, scored_on"""
 
 
-def stream_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_examples(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The training examples, appended as games arrive and without those of redelivered rows."""
-    return appenders.read_examples(spark, _backfill(spark, data_dir, appenders.append_examples, "games"))
+    return appenders.read_examples(spark, _backfill(spark, data_dir, location, appenders.append_examples, "games"))
 
 
 STREAM_EXAMPLES_SQL = f"""
@@ -58,10 +61,10 @@ SELECT game_id, season, unnest([w_team_id, l_team_id]) AS team1, unnest([l_team_
 FROM (SELECT DISTINCT * FROM complete_games)"""
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The saved neural network's answer to each matchup request, given as the request arrives."""
     job = partial(appenders.answer_requests, model=read_models(spark, data_dir, [NEURAL_NETWORK])[0])
-    return appenders.read_answers(spark, _backfill(spark, data_dir, job, "matchup_requests")).accepted
+    return appenders.read_answers(spark, _backfill(spark, data_dir, location, job, "matchup_requests")).accepted
 
 
 STREAM_SCORE_REQUESTS_SQL = f"""
@@ -70,9 +73,9 @@ WITH {parsed_ids("(SELECT DISTINCT * FROM matchup_requests)")},
 SELECT request_id, matchup_id, pred FROM predictions"""
 
 
-def stream_team_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_team_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each team's record, kept current as games and their corrections arrive."""
-    location = _backfill(spark, data_dir, totals.track_team_records, "games", totals.RECORD_COLUMNS)
+    location = _backfill(spark, data_dir, location, totals.track_team_records, "games", totals.RECORD_COLUMNS)
     return totals.read_team_records(spark, location)
 
 
@@ -82,29 +85,30 @@ FROM (SELECT unnest([w_team_id, l_team_id]) AS team_id, unnest([true, false]) AS
 WHERE team_id IS NOT NULL GROUP BY team_id"""
 
 
-def stream_grade_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_grade_submissions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Each entry's Brier score, kept current as games arrive."""
     job = partial(totals.track_entry_scores, submission_rows=read_table(spark, data_dir, "submission_rows"))
-    return totals.read_entry_scores(spark, _backfill(spark, data_dir, job, "games", ["season", *TEAM_COLUMNS]))
+    location = _backfill(spark, data_dir, location, job, "games", ["season", *TEAM_COLUMNS])
+    return totals.read_entry_scores(spark, location)
 
 
 STREAM_GRADE_SUBMISSIONS_SQL = f"SELECT entry_id, n_games, brier FROM ({GRADE_SUBMISSIONS_SQL}) WHERE n_games > 0"
 
 
-def stream_update_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The versions of the saved logistic model as it learns from arriving games, with their Brier scores."""
-    location, games = scratch_folder(spark, "stream"), read_table(spark, data_dir, "games")
-    job = partial(learning.keep_training, model=read_models(spark, data_dir, [LOG_REG])[0], location=location)
-    replay(games.select("game_id", *RESULT_COLUMNS, "loaded_at"), job, arrived_at="loaded_at")
+    location, games = location or scratch_folder(spark, "stream"), read_table(spark, data_dir, "games")
+    job = partial(learning.keep_training, model=read_models(spark, data_dir, [LOG_REG])[0])
+    replay(games.select("game_id", *RESULT_COLUMNS, "loaded_at"), job, "loaded_at", location)
     return learning.read_updates(spark, location, LOG_REG)
 
 
 def _backfill(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], table: str, columns: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, location: str | None, job: Job, table: str, columns: Sequence[str] = ()
 ) -> str:
     """Run a job over a table's `columns`, by default all, and return the location of its checkpoint and outputs."""
     declared = StructType.fromDDL(STREAM_SCHEMAS[table])
     schema = StructType([declared[name] for name in columns or declared.names])
-    location = scratch_folder(spark, "stream")
-    backfill(spark, partial(job, location=location), table_path(data_dir, table), schema)
+    location = location or scratch_folder(spark, "stream")
+    backfill(spark, job, table_path(data_dir, table), schema, location)
     return location

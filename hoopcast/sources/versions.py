@@ -29,6 +29,12 @@ def replacing(spark: SparkSession, location: str) -> Iterator[str]:
     files.write_bytes(spark, f"{folder}/{_MARKER}", b"")
 
 
+def complete_folders(spark: SparkSession, location: str) -> list[str]:
+    """All completely written versions of a location, oldest first."""
+    folders = (version_folder(location, number) for number in range(1, _newest_number(spark, location) + 1))
+    return [folder for folder in folders if files.exists(spark, f"{folder}/{_MARKER}")]
+
+
 def complete_folders_below(spark: SparkSession, parent: str) -> list[str]:
     """The completely written versions of all the locations in a folder."""
     markers = files.matching(spark, f"{files.literal_path(parent)}/*/v*/{_MARKER}")

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hoopcast.session import intermediate_folder, materialize, session_settings, with_own_scratch
+from hoopcast.session import materialize, session_settings
 from hoopcast.sources import files
+from hoopcast.streaming import arrivals
 
-Job = Callable[[DataFrame], StreamingQuery]
+# A job takes a stream and the keyword `location`.
+Job = Callable[..., StreamingQuery]
 Trigger = Mapping[str, bool | str]
 
 # Process what has arrived and stop. Pass {"processingTime": "1 minute"} to keep a job running.
@@ -53,46 +55,65 @@ def read_files(
     return reader.parquet(folder)
 
 
-@with_own_scratch
 def backfill(
     spark: SparkSession,
     job: Job,
     path: str,
     schema: StructType | str,
+    location: str,
     min_batches: int = MIN_BATCHES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> None:
-    """Feed a stored table through a streaming job, and wait until it is done.
+    """Feed a stored table through a streaming job at `location`, and wait until it is done.
 
     A batch is at most `max_batch_bytes` and one `min_batches`th of the table, unless a single file is more. The table
-    is read in place; only one of fewer files than `min_batches` is first cut into that many in scratch space.
+    is read in place; only one that starts out with fewer files than `min_batches` is staged in that many.
+
+    Called again, after a stop or after the end, it feeds just the rows that the job has not had yet.
     """
-    if len(list(islice(files.data_files(spark, path), min_batches + 1))) < max(2, min_batches):
-        table, path = spark.read.schema(schema).parquet(path), intermediate_folder(spark, "arrivals") + "/table"
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / min_batches)).parquet(path)
-    batch_bytes = min(max_batch_bytes, math.ceil(files.total_bytes(spark, path) / min_batches))
-    job(read_files(spark, path, schema, batch_bytes)).awaitTermination()
+
+    def cut(rows: DataFrame, folder: str) -> None:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / min_batches)).parquet(folder)
+
+    has_few_files = len(list(islice(files.data_files(spark, path), min_batches + 1))) < max(2, min_batches)
+    folders = [path]
+    if arrivals.staged_folders(spark, location) or (has_few_files and not files.exists(spark, _checkpoint(location))):
+        folders = arrivals.stage(spark.read.schema(schema).parquet(path), location, cut)
+        path = arrivals.pattern_of(folders)
+    n_bytes = sum(files.total_bytes(spark, folder) for folder in folders)
+    batch_bytes = min(max_batch_bytes, n_bytes // min_batches + 1)
+    job(read_files(spark, path, schema, batch_bytes), location=location).awaitTermination()
 
 
-@with_own_scratch
 def replay(
-    table: DataFrame, job: Job, arrived_at: str, min_batches: int = MIN_BATCHES, batch_rows: int = BATCH_ROWS
+    table: DataFrame,
+    job: Job,
+    arrived_at: str,
+    location: str,
+    min_batches: int = MIN_BATCHES,
+    batch_rows: int = BATCH_ROWS,
 ) -> None:
     """Feed a table through a streaming job whose result depends on its batches, in the order in which rows arrived.
 
     Batches are whole days of the timestamp `arrived_at` with about equally many rows, `batch_rows` or fewer. So they
     follow from the rows alone, and not from how the table is laid out in files.
+
+    Called again with the same `location`, it goes on with the next batch. Rows that are new since then come last.
     """
-    spark, folder = table.sparkSession, intermediate_folder(table.sparkSession, "arrivals")
-    dated = table.withColumn("_day", F.zeroifnull(F.floor(F.unix_seconds(arrived_at) / _SECONDS_PER_DAY)))
-    n_rows = F.sum("count").over(Window.partitionBy())
-    before = F.sum("count").over(Window.orderBy("_day")) - F.col("count")
-    batch_no = F.floor(before / n_rows * F.greatest(F.ceil(n_rows / batch_rows), F.lit(min_batches)))
-    days = materialize(dated.groupBy("_day").count().select("_day", F.format_string("%09d", batch_no).alias("batch")))
-    dated.join(days, "_day").drop("_day").write.partitionBy("batch").parquet(f"{folder}/waiting")
-    for number, name in enumerate(filterfalse(files.is_hidden, files.list_names(spark, f"{folder}/waiting"))):
-        files.move(spark, f"{folder}/waiting/{name}", f"{folder}/arrived-{number}")
-        job(read_files(spark, f"{folder}/arrived-*", table.schema, sys.maxsize)).awaitTermination()
+    spark = table.sparkSession
+
+    def cut(rows: DataFrame, folder: str) -> None:
+        dated = rows.withColumn("_day", F.zeroifnull(F.floor(F.unix_seconds(arrived_at) / _SECONDS_PER_DAY)))
+        n_rows = F.sum("count").over(Window.partitionBy())
+        before = F.sum("count").over(Window.orderBy("_day")) - F.col("count")
+        batch_no = F.floor(before / n_rows * F.greatest(F.ceil(n_rows / batch_rows), F.lit(min_batches)))
+        days = dated.groupBy("_day").count().select("_day", F.format_string("%09d", batch_no).alias("batch"))
+        dated.join(materialize(days), "_day").drop("_day").write.partitionBy("batch").parquet(folder)
+
+    for folder in arrivals.stage(table, location, cut):
+        for name in filterfalse(files.is_hidden, files.list_names(spark, folder)):
+            batch = read_files(spark, arrivals.pattern_of([f"{folder}/{name}"]), table.schema, sys.maxsize)
+            job(batch, location=location).awaitTermination()
 
 
 def start(
@@ -104,4 +125,8 @@ def start(
 ) -> StreamingQuery:
     """Start a job with its checkpoint under `location`. The query keeps `settings`; the session does not."""
     with session_settings(spark, settings or {}):
-        return writer.option("checkpointLocation", f"{location}/checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", _checkpoint(location)).trigger(**trigger).start()
+
+
+def _checkpoint(location: str) -> str:
+    return f"{location}/checkpoint"

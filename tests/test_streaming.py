@@ -145,9 +145,9 @@ def test_backfill_gives_every_row_once_in_several_batches(spark, tmp_path, n_fil
     spark.range(0, 90, 1, n_files).write.parquet(str(tmp_path / "table"))
     batches = []
 
-    def job(stream):
+    def job(stream, location):
         writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append([row.id for row in batch.collect()]))
-        return start(spark, writer, str(tmp_path / "job"), AVAILABLE_NOW)
+        return start(spark, writer, location, AVAILABLE_NOW)
 
-    backfill(spark, job, str(tmp_path / "table"), "id bigint")
+    backfill(spark, job, str(tmp_path / "table"), "id bigint", str(tmp_path / "job"))
     assert len(batches) >= 3 and sorted(sum(batches, [])) == list(range(90))
