@@ -1,49 +1,46 @@
 """The main text of web pages, as the maximum-scoring subsequence of their tokens (Pasternack and Roth, 2009).
 
-A page is a sequence of words and tags. A word scores the probability that one of its kind lies in the content, and a
-tag the logarithm of that probability. So words are positive and tags negative, barely so for the tags that articles are
-made of. The probabilities are counted on labelled pages, and one scan finds the best contiguous region.
+A page is a sequence of words and tags, and weights learned from labelled pages give each the probability that it belongs
+to the content. A word scores a power of that probability, and a tag its logarithm. So words are positive and tags
+negative, barely so for those that articles are made of, and one scan finds the best contiguous region.
+
+Adverts and forms also stand in the middle of articles. What the weights take for furniture therefore scores nothing
+besides its two outer tags, so that a region can reach across it, and is not part of the text.
 """
 
 from __future__ import annotations
 
 import html
-import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.llm.arrays import text_chunks
 from hoopcast.llm.fitting import bounded_sample
-from hoopcast.llm.html_tokens import FURNITURE, LINK_WORDS, PROSE_TAGS, WORDS, Token, landmark_span, tokenize
+from hoopcast.llm.html_features import STARTING_WEIGHTS
+from hoopcast.llm.html_tokens import Token, tokenize
+from hoopcast.llm.html_weights import Evidence, labelled_by_mark, labelled_by_span, learn_weights
 
 MAX_TRAINING_PAGES = 2_000
 MAX_TRAINING_BYTES = 16 << 20
+# Many doubtful words must not add up to as much as a few sure ones.
+WORD_POWER = 3
 
-# Where a token lies in relation to the element that the page itself marks as its article, if it marks one.
-_INSIDE, _OUTSIDE, _UNMARKED = "inside", "outside", "unmarked"
-# The counts of each kind of token start from this many imagined ones, at the probability that `_prior` gives.
-_PRIOR_TOKENS = 20
-_WORD_SCALES = (1.0, 0.3, 0.1, 0.03, 0.01)
 # Python refuses to read a number of thousands of digits. Eight are enough to show that it is no character.
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """How many tokens of each place and kind the labelled pages have, and how many of them lie in the content.
-
-    On a page that does not mark its article, words count `word_scale` times their probability against the tags.
-    """
+    """A weight for each named feature of tokens and elements. By default they are untrained."""
 
-    seen: Counter[tuple[str, str]]
-    in_content: Counter[tuple[str, str]]
-    word_scale: float = 1.0
+    weights: Mapping[str, float] = field(default_factory=STARTING_WEIGHTS.copy)
 
     @classmethod
     def fit(
@@ -52,54 +49,31 @@ class TokenWeights:
         """Learn from a sample of at most `max_pages` and `max_bytes` of `pages(html)`.
 
         A page is labelled by `content_start` and `content_end`, code points into its HTML, if `pages` has those integer
-        columns. Otherwise a page that marks its article, as with `<article>` or `<main>`, is its own label. Every page
-        also counts as if it had no such mark, which is how the weights carry over to the pages that have none. The
-        `word_scale` is the one at which the scan then puts fewest words on the wrong side.
+        columns. Otherwise a page that marks its article, as with `<article>` or `<main>`, is its own label, and the
+        marks are hidden from the model.
         """
         bounds = ["content_start", "content_end"]
-        is_labelled = all(dict(pages.dtypes).get(name) in ("int", "bigint") for name in bounds)
-        given = pages.select("html", *(bounds if is_labelled else [])).dropna()
-        seen, in_content, labelled = Counter(), Counter(), []
-        for page in bounded_sample(given, "html", max_pages, max_bytes).to_pylist():
-            tokens = tokenize(page["html"])
-            landmark = landmark_span(tokens)
-            content = range(*(page[name] for name in bounds)) if is_labelled else landmark
-            if content is not None:
-                labelled.append((tokens, content))
-                for token in tokens:
-                    for place in {_place(token, landmark), _UNMARKED}:
-                        seen[place, token.kind] += token.count
-                        in_content[place, token.kind] += token.count * (token.position in content)
-        candidates = (cls(seen, in_content, scale) for scale in _WORD_SCALES)
-        return min(candidates, key=lambda weights: sum(weights._misplaced_words(*page) for page in labelled))
-
-    def weight(self, place: str, kind: str) -> float:
-        imagined = _PRIOR_TOKENS * _prior(place, kind)
-        probability = (self.in_content[place, kind] + imagined) / (self.seen[place, kind] + _PRIOR_TOKENS)
-        if kind not in (WORDS, LINK_WORDS):
-            return math.log(probability)
-        return probability * self.word_scale if place == _UNMARKED else probability
-
-    def main_text(self, page: str) -> str:
+        has_spans = all(dict(pages.dtypes).get(name) in ("int", "bigint") for name in bounds)
+        given = pages.select("html", *(bounds if has_spans else [])).dropna()
+        label = labelled_by_span if has_spans else labelled_by_mark
+        rows = (row.values() for row in bounded_sample(given, "html", max_pages, max_bytes).to_pylist())
+        return cls(learn_weights([page for markup, *span in rows if (page := label(tokenize(markup), *span))]))
+
+    def main_text(self, markup: str) -> str:
         """The blocks of the best region, one per line."""
-        tokens = tokenize(page)
-        start, stop = self._region(tokens, landmark_span(tokens))
-        # A region that begins or ends within a block, say at a link, takes the rest of that block along.
-        while 0 < start < stop and not tokens[start - 1].breaks_block:
-            start -= 1
-        while start < stop < len(tokens) and not tokens[stop].breaks_block:
-            stop += 1
-        return _render(tokens[start:stop])
-
-    def _region(self, tokens: Sequence[Token], landmark: range | None) -> tuple[int, int]:
-        keys = [(_place(token, landmark), token.kind) for token in tokens]
-        weights = {key: self.weight(*key) for key in set(keys)}
-        return best_region(weights[key] * token.count for key, token in zip(keys, tokens))
-
-    def _misplaced_words(self, tokens: Sequence[Token], content: range) -> int:
-        found = range(*self._region(tokens, None))
-        wrong = (token for number, token in enumerate(tokens) if (number in found) != (token.position in content))
-        return sum(token.count for token in wrong if token.text)
+        return self.main_texts([markup])[0]
+
+    def main_texts(self, markups: Iterable[str]) -> list[str]:
+        pages = [tokenize(markup) for markup in markups]
+        evidence = Evidence(pages)
+        log_odds, is_furniture = evidence.log_odds(evidence.vector(self.weights))
+        counts = np.array([token.count if token.text else -1 for page in pages for token in page.tokens])
+        log_chances = -np.logaddexp(0, -log_odds)
+        scores = np.where(counts < 0, log_chances, counts * np.exp(WORD_POWER * log_chances)) * ~is_furniture
+        return [
+            _best_text(page.tokens, scores[start:stop].tolist(), is_furniture[start:stop].tolist())
+            for page, (start, stop) in zip(pages, pairwise(evidence.offsets))
+        ]
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights | None = None) -> DataFrame:
@@ -113,7 +87,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights | None = None) ->
     fitted = weights or TokenWeights.fit(pages.select("html"))
 
     def main_texts(documents: pa.Array) -> pa.Array:
-        return pa.array([fitted.main_text(page) for chunk in text_chunks(documents) for page in chunk.to_pylist()])
+        return pa.array([text for chunk in text_chunks(documents) for text in fitted.main_texts(chunk.to_pylist())])
 
     return pages.drop("text").withColumn("text", F.arrow_udf(main_texts, "string")("html")).drop("html")
 
@@ -130,25 +104,18 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return bounds
 
 
-def _place(token: Token, landmark: range | None) -> str:
-    if landmark is None:
-        return _UNMARKED
-    return _INSIDE if token.position in landmark else _OUTSIDE
-
-
-def _prior(place: str, kind: str) -> float:
-    if place != _UNMARKED:
-        return 0.999 if place == _INSIDE else 0.0001
-    if kind == WORDS or kind in PROSE_TAGS:
-        return 0.95
-    return 0.05 if kind in (LINK_WORDS, FURNITURE) else 0.3
-
+def _best_text(tokens: Sequence[Token], scores: Sequence[float], is_furniture: Sequence[bool]) -> str:
+    start, stop = best_region(scores)
+    # A region that begins or ends within a block, say at a link, takes the rest of that block along.
+    while 0 < start < stop and not tokens[start - 1].breaks_block:
+        start -= 1
+    while start < stop < len(tokens) and not tokens[stop].breaks_block:
+        stop += 1
 
-def _render(tokens: Sequence[Token]) -> str:
     blocks: list[list[str]] = [[]]
-    for token in tokens:
+    for token, is_skipped in zip(tokens[start:stop], is_furniture[start:stop]):
         if token.breaks_block:
             blocks.append([])
-        else:
+        elif not is_skipped:
             blocks[-1].append(html.unescape(_LONG_NUMBER.sub(r"&#\1", token.text)))
     return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))

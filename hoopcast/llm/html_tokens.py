@@ -3,39 +3,18 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
-from itertools import accumulate
+from typing import NamedTuple
 
-WORDS, LINK_WORDS, FURNITURE = "#words", "#link", "#furniture"
+WORDS, LINK_WORDS = "#words", "#link"
 
-# Tags that do not end a block, that have no end tag, and that running text is usually made of.
+# Tags that do not end a block, and tags that have no end tag.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s "
     "samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PROSE_TAGS = (INLINE_TAGS - {"a"}) | frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
-
-# Tags, and words in a class, ID or role, by which pages name what surrounds an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Words that turn a name into a description of something else, as in "has-sidebar" or "tag-cookies".
-QUALIFIERS = frozenset("and category has no tag with without".split())
-# Tags and whole names that mark the article, the most telling first.
-LANDMARKS = (
-    frozenset({"<article>", "article"}),
-    frozenset({"<main>", "main"}),
-    frozenset("entry post story".split()),
-    frozenset("article-body articlebody article-content entry-content post-body post-content story-body".split()),
-    frozenset("content main-content maincontent".split()),
-)
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -50,105 +29,79 @@ _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+
 
 @dataclass(slots=True)
 class Token:
-    """A tag, or `count` words in a row. A start tag also knows the number of the token at which its element ends."""
+    """A tag such as `p` or `/p`, or `count` words in a row with the tag of the `block` that holds them."""
 
     kind: str
     position: int
-    count: int = 1
-    text: str = ""
     breaks_block: bool = False
-    is_furniture: bool = False
-    landmark_rank: int | None = None
-    last: int = -1
-    end_position: int = -1
-
-
-def tokenize(page: str) -> list[Token]:
-    """The tokens of a page, without scripts, styles and comments.
-
-    An element that names itself as furniture (a menu, advert, form, ...) becomes a single tag, unless it wraps the
-    headline or `<main>` and most of the page's words.
-    """
-    tokens = _scan(page)
-    words = [0, *accumulate(token.count * (token.kind == WORDS) for token in tokens)]
-    anchors = [0, *accumulate(token.kind in ("h1", "main") for token in tokens)]
-    kept, resume = [], 0
-    for number, token in enumerate(tokens):
-        if number < resume:
-            continue
-        if token.is_furniture:
-            stop = token.last + 1
-            if anchors[stop] == anchors[number] or 2 * (words[stop] - words[number]) <= words[-1]:
-                token, resume = Token(FURNITURE, token.position, breaks_block=token.breaks_block), stop
-        kept.append(token)
-    return kept
-
-
-def landmark_span(tokens: list[Token]) -> range | None:
-    """Where in the page the article is marked to be: of the most telling marks with words, the one with the most."""
-    positions = [token.position for token in tokens]
-    words = [0, *accumulate(token.count * (token.kind == WORDS) for token in tokens)]
-    marked = [
-        (token.landmark_rank, words[number] - words[bisect_left(positions, token.end_position)], number)
-        for number, token in enumerate(tokens)
-        if token.landmark_rank is not None
-    ]
-    best = min((candidate for candidate in marked if candidate[1]), default=None)
-    return best and range(tokens[best[2]].position + 1, tokens[best[2]].end_position)
-
-
-def _scan(page: str) -> list[Token]:
+    count: int = 0
+    text: str = ""
+    block: str = ""
+
+
+@dataclass(slots=True)
+class Element:
+    """The tokens from `start` up to `stop` lie between its two tags. `names` are its classes, ID and role."""
+
+    tag: str
+    block: str
+    names: tuple[str, ...]
+    is_hidden: bool
+    start: int
+    stop: int = -1
+
+
+class Page(NamedTuple):
+    tokens: list[Token]
+    elements: list[Element]
+
+
+def tokenize(markup: str) -> Page:
+    """The tokens and elements of a page, without scripts, styles and comments."""
     tokens: list[Token] = []
-    stack: list[Token] = []
+    elements: list[Element] = []
+    stack = [Element("", "body", (), False, 0)]
     depth: Counter[str] = Counter()
 
-    def close(name: str, position: int, last: int) -> None:
-        """End the innermost open element of a name, and with it those inside that were left open."""
-        while depth[name]:
+    def close(tag: str) -> None:
+        """End the innermost open element of a tag, and with it those inside that were left open."""
+        while depth[tag]:
             element = stack.pop()
-            element.last, element.end_position = last if element.kind == name else len(tokens) - 1, position
-            depth[element.kind] -= 1
-            if element.kind == name:
+            element.stop = len(tokens)
+            depth[element.tag] -= 1
+            if element.tag == tag:
                 return
 
-    for match in _MARKUP.finditer(page):
-        _, closing, name, attributes, text = match.groups()
-        position = match.start()
+    def begin(tag: str, attributes: str) -> None:
+        if tag not in INLINE_TAGS:
+            close("p")
+        if tag == "a" or tag in ("li", "td", "tr") and stack[-1].tag == tag:
+            close(tag)
+        names, is_hidden = _described_by(attributes) if attributes else ((), False)
+        # Within a listing, classes only colour the syntax.
+        names = () if depth["pre"] or depth["code"] else names
+        stack.append(Element(tag, stack[-1].block if tag in INLINE_TAGS else tag, names, is_hidden, len(tokens) + 1))
+        elements.append(stack[-1])
+        depth[tag] += 1
+
+    for match in _MARKUP.finditer(markup):
+        _, closing, tag, attributes, text = match.groups()
         if text:
-            tokens.append(Token(LINK_WORDS if depth["a"] else WORDS, position, len(text.split()), text))
-        elif name:
-            name = name.lower()
-            tag = Token(name, position, breaks_block=name not in INLINE_TAGS)
+            kind = LINK_WORDS if depth["a"] else WORDS
+            tokens.append(Token(kind, match.start(), False, len(text.split()), text, stack[-1].block))
+        elif tag:
+            tag = tag.lower()
             if closing:
-                close(name, position, len(tokens))
-            elif name not in VOID_TAGS:
-                if tag.breaks_block:
-                    close("p", position, len(tokens) - 1)
-                if name == "a" or name in ("li", "td", "tr") and stack and stack[-1].kind == name:
-                    close(name, position, len(tokens) - 1)
-                _classify(tag, attributes, in_article=depth["article"] > 0)
-                stack.append(tag)
-                depth[name] += 1
-                if name == "svg" and attributes.endswith("/"):
-                    close(name, position, len(tokens))
-            tokens.append(tag)
-    while stack:
-        close(stack[-1].kind, len(page), len(tokens) - 1)
-    return tokens
-
-
-def _classify(tag: Token, attributes: str, in_article: bool) -> None:
-    """Decide from its name and attributes whether a start tag opens furniture or marks the article."""
-    if tag.kind in ("html", "body"):
-        return
-    values = {key: "".join(quoted) for key, *quoted in _ATTRIBUTE.findall(attributes.lower())}
-    names = [name for key in ("class", "id", "role", "itemprop") if key in values for name in values[key].split()]
-    parts = [set(re.findall("[a-z]+", name)) for name in names]
-    hints = {part for own in parts if not own & QUALIFIERS for part in own & FURNITURE_NAMES}
-    hints |= {tag.kind} & FURNITURE_TAGS
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    # An article's own header holds its headline.
-    own_header = in_article or any(own & {"article", "entry", "post", "story"} for own in parts)
-    tag.is_furniture = hidden or bool(hints - {"header"} if own_header else hints)
-    marks = {f"<{tag.kind}>", *names}
-    tag.landmark_rank = next((rank for rank, landmarks in enumerate(LANDMARKS) if marks & landmarks), None)
+                close(tag)
+            elif tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
+                begin(tag, attributes)
+            tokens.append(Token(closing + tag, match.start(), tag not in INLINE_TAGS))
+    while len(stack) > 1:
+        close(stack[-1].tag)
+    return Page(tokens, elements)
+
+
+def _described_by(attributes: str) -> tuple[tuple[str, ...], bool]:
+    values = {key.lower(): "".join(quoted) for key, *quoted in _ATTRIBUTE.findall(attributes)}
+    names = tuple(name for key in ("class", "id", "role", "itemprop") if key in values for name in values[key].split())
+    return names, "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")

@@ -1,15 +1,19 @@
+import math
 import random
-from collections import Counter
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hoopcast.llm.html_features import STARTING_WEIGHTS, element_features, find_frames, token_features
 from hoopcast.llm.html_text import TokenWeights, best_region, extract_main_text
+from hoopcast.llm.html_tokens import tokenize
 from hoopcast.session import small_table
+from hoopcast.sources.tables import read_table
 from tests.llm.corpus import documents, prose
 
-UNTRAINED = TokenWeights(Counter(), Counter())
+UNTRAINED = TokenWeights()
 LINKS = "<ul>" + '<li><a href="/x">Other page</a></li>' * 5 + "</ul>"
 MARKUP = "< > / = \" ' <p </p> <nav> </nav> <article> <a> <li> <svg/> <!-- <style> x &".split()
 LAYOUTS = [
@@ -20,6 +24,33 @@ LAYOUTS = [
 ]
 
 
+@pytest.fixture(scope="module", params=["untrained", "trained"])
+def weights(request, spark, data_dir):
+    return TokenWeights.fit(read_table(spark, data_dir, "pages")) if request.param == "trained" else UNTRAINED
+
+
+def plain_text(weights, markup):
+    """Weigh one token after another, and try every region."""
+    page = tokenize(markup)
+    frames = find_frames(page)
+    described = (element_features(e.tag, e.names, e.is_hidden, frame) for e, frame in zip(page.elements, frames))
+    own = [sum(weights.get(name, 0) * value for name, value in features) for features in described]
+
+    def framing(numbers):
+        return min(max(sum(own[k] for k in numbers if frames[k]), 0), 5)
+
+    scores, texts = [], []
+    for number, (token, names) in enumerate(zip(page.tokens, token_features(page, frames))):
+        around = [k for k, element in enumerate(page.elements) if element.start <= number < element.stop]
+        context = min(sum(max(own[k], 0) for k in around), 5) + sum(min(own[k], 0) for k in around)
+        rivals = max(framing(range(len(own))) - framing(around), 0)
+        chance = 1 / (1 + math.exp(1.5 * rivals - context - sum(weights.get(name, 0) for name in names)))
+        scores.append(0 if context < -3.5 else token.count * chance**3 if token.text else math.log(chance))
+        texts.append("\n" if token.breaks_block else token.text * (context >= -3.5))
+    regions = (slice(start, stop) for stop in range(len(scores) + 1) for start in range(stop + 1))
+    return re.sub("\n+", "\n", "".join(texts[max(regions, key=lambda region: sum(scores[region]))])).strip()
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -37,8 +68,37 @@ LAYOUTS = [
         ("<title>T</title>Plain text<p hidden>unseen</p><script>never closed", "Plain text"),
     ],
 )
-def test_worked_pages(page, text):
-    assert UNTRAINED.main_text(page) == text
+def test_worked_pages(weights, page, text):
+    assert weights.main_text(page) == text
+
+
+STORY, MORE, OTHER = (" ".join(prose(random.Random(seed), 45).split()) for seed in range(3))
+BODY = f"<p>{STORY}</p><p>{MORE}</p>"
+
+
+@pytest.mark.parametrize(
+    "page, blocks",
+    [
+        (f'<h1>Head</h1><article class="post comments-open">{BODY}</article>', ["Head", STORY, MORE]),
+        (f'<div class="content-sidebar-wrap"><article><h2>Head</h2>{BODY}</article></div>', ["Head", STORY, MORE]),
+        (f'<div class="content-sidebar-wrap"><h2>Head</h2>{BODY}<aside>{OTHER}</aside></div>', ["Head", STORY, MORE]),
+        (f"<form><div><h2>Head</h2>{BODY}</div></form>", ["Head", STORY, MORE]),
+        (f'<article>{BODY}<section id="related-work"><p>{OTHER}</p></section></article>', [STORY, MORE, OTHER]),
+        (f'<div><section id="related-work"><p>{OTHER}</p></section>{BODY}</div>', [OTHER, STORY, MORE]),
+        (f'<article><p>{STORY}<h2 id="social-impact">Impact</h2><p>{MORE}</article>', [STORY, "Impact", MORE]),
+        (f'<main>{BODY}<pre><span class="hljs-comment comment"># note</span></pre></main>', [STORY, MORE, "# note"]),
+        (f"<main>{BODY}</main><div><article><h3>Next</h3><p>{OTHER}</p></article></div>", [STORY, MORE]),
+        (f"<article><p>{OTHER}</p></article><main>{BODY}</main>", [STORY, MORE]),
+        (f'<div>{BODY}</div><div id="comments">{f"<p>{OTHER}</p>" * 30}</div>', [STORY, MORE]),
+        (f'<main><article class=post>{BODY}<div class="postComments">{BODY * 9}</div></article></main>', [STORY, MORE]),
+        (f'<article><p>{STORY}</p><div class="related-posts">{LINKS * 20}</div><p>End.</p></article>', [STORY, "End."]),
+        (f'<div class="cookie-notice">{BODY}</div><div class="sidebar">{BODY}</div><p>Brief.</p>', ["Brief."]),
+    ],
+    ids=range(14),
+)
+def test_names_are_weighed_and_do_not_delete_the_article(weights, page, blocks):
+    framed = f"<html><body><header>Site</header><nav>{LINKS}</nav>{page}<footer>Imprint</footer></body></html>"
+    assert weights.main_text(framed).split("\n") == blocks
 
 
 @given(st.lists(st.integers(-5, 5), max_size=12))
@@ -70,11 +130,35 @@ def test_pages_of_several_layouts_and_odd_rows(spark):
 
 
 def test_weights_follow_the_labels(spark):
-    page = "<div>A story told in quite a few words</div><center>The site says goodbye now</center>"
+    page = '<div class="notice">A story told in quite a few words</div><center>The site says goodbye now</center>'
     labelled = [(f"{page}<!-- {n} -->", 0, page.index("<center>")) for n in range(500)]
     weights = TokenWeights.fit(small_table(spark, labelled, "html string, content_start int, content_end int"))
     assert weights.main_text(page) == "A story told in quite a few words" != UNTRAINED.main_text(page)
-    assert all((weights.weight(place, kind) > 0) == (kind == "#words") for place, kind in weights.seen)
+
+
+def test_learned_names_carry_over_to_unseen_layouts_without_marks(spark):
+    rng = random.Random(2)
+
+    def paragraphs(count):
+        return [" ".join(prose(rng, rng.randint(20, 60)).split()) for _ in range(count)]
+
+    def part(tag, name, blocks):
+        return f'<{tag} class="{name}">' + "".join(f"<p>{block}</p>" for block in blocks) + f"</{tag}>"
+
+    def page(story_tag, other_tag, n_paragraphs):
+        story = paragraphs(n_paragraphs)
+        parts = [part(other_tag, name, paragraphs(1)) for name in rng.sample(["leser", "x17", "werbung", "kasten"], 2)]
+        parts.insert(rng.randint(0, 2), part(story_tag, "", story))
+        return "".join(parts), "\n".join(story)
+
+    trained = TokenWeights.fit(small_table(spark, [page("article", "div", 6)[:1] for _ in range(60)], "html string"))
+    assert all(trained.weights[name] == weight for name, weight in STARTING_WEIGHTS.items() if "article" in name)
+    unseen = [page(rng.choice(["td", "section"]), rng.choice(["td", "li"]), rng.randint(2, 4)) for _ in range(100)]
+    assert sum(trained.main_text(markup) == story for markup, story in unseen) >= 98
+    assert sum(UNTRAINED.main_text(markup) == story for markup, story in unseen) <= 10
+    for weights in (trained, UNTRAINED):
+        for markup in [markup for markup, _ in unseen] + [layout.format(BODY) for layout in LAYOUTS]:
+            assert weights.main_text(markup) == plain_text(weights.weights, markup)
 
 
 def test_marked_pages_teach_where_unmarked_ones_end(spark):
