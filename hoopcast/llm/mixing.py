@@ -3,204 +3,243 @@
 A source of weight `w` may place its block `j`, counted from zero, no earlier than slot `floor(j / w)` and must place it
 before slot `ceil((j + 1) / w)`. Giving each slot to the released block with the earliest deadline meets all those
 windows (Baruah et al., "Proportionate Progress", 1996), so every prefix of `t` slots holds `w * t` of the source's
-blocks, give or take less than one. With whole-number shares the schedule repeats after as many slots as they add up
-to. Only that one period is worked out step by step; every block's slot then follows by arithmetic.
+blocks, give or take less than one. That holds for any weights and any number of sources.
+
+No weights can hold for ever, so `on_exhaustion` says what happens when a source has no block left:
+
+- "reweigh": the others share its weight in proportion to their own, and every document is used exactly once;
+- "stop": the mixture ends, and the remaining documents stay out;
+- "repeat": the source starts over, and the mixture ends when it has as many blocks as the corpus.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoopcast.session import ScratchScope, materialize, release, task_count
+from hoopcast.llm.deadline_order import BLOCKS_PER_RANGE, earliest_deadline_first
+from hoopcast.llm.staging import as_lookup
+from hoopcast.operators.ordering import with_preceding, with_slices
+from hoopcast.session import ScratchScope, materialize, task_count
+
+Exhaustion = Literal["reweigh", "stop", "repeat"]
 
 # A share under this name goes to all the sources that have none listed, pooled into one.
 OTHERS = "*"
 
-BLOCK_DOCUMENTS = 8
-MAX_PERIOD = 20_000
 DOCUMENTS_PER_BUCKET = 2_000
-DOCUMENTS_PER_TASK = (2_000, 50_000)
-MAX_TASKS = 50_000
-MAX_BROADCAST_ROUTES = 2_000_000
-
-# Earliest deadline first over one period. `placed` counts each source's blocks so far; `turns` lists who got each slot.
-_TURNS = """
-aggregate(
-    sequence(0L, period - 1),
-    named_struct('placed', array_repeat(0L, size(shares)), 'turns', CAST(array() AS array<int>)),
-    (state, slot) -> transform(
-        array(array_min(transform(state.placed, (block, i) -> IF(
-            block * period DIV shares[i] <= slot,
-            named_struct('deadline', ((block + 1) * period + shares[i] - 1) DIV shares[i], 'i', i),
-            NULL))).i),
-        winner -> named_struct(
-            'placed', transform(state.placed, (block, i) -> block + IF(i = winner, 1, 0)),
-            'turns', array_append(state.turns, winner)))[0],
-    state -> state.turns)
-"""
+BYTES_PER_TASK = (4 << 20, 32 << 20)
+# Spark's limit on the partitions of one shuffle.
+MAX_TASKS = 1 << 24
+MAX_BROADCAST_ROWS = 500_000
+
+# What a row counts for besides its text.
+_ROW_BYTES = 128
+# Windows are narrowed by this much before they are rounded outward, so that a rounding error never widens one.
+_SLACK = 1e-12
+_NEVER = 2.0**61
+
+
+@dataclass(frozen=True)
+class MixRule:
+    """A source's documents are shuffled by `seed` and cut into blocks of `block_documents`; the last may be short.
+
+    `n_slots` ends the mixture after that many blocks, unless it has ended before. A repeating one is just that long.
+    `blocks_per_range` only divides the work.
+    """
+
+    on_exhaustion: Exhaustion = "reweigh"
+    block_documents: int = 8
+    n_slots: int | None = None
+    seed: int = 0
+    blocks_per_range: int = BLOCKS_PER_RANGE
+
+    def __post_init__(self) -> None:
+        if self.on_exhaustion not in get_args(Exhaustion) or self.block_documents < 1:
+            raise ValueError(f"on_exhaustion must be one of {get_args(Exhaustion)}, and a block must hold a document")
 
 
 def stated_shares(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
-    """`(source, share)` with the smallest whole numbers in the proportion of the weights, such as 0.7, 0.2 and 0.1."""
+    """`(source, share)` from weights in any unit, such as fractions or counts of tokens."""
     if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Weights must be finite and not negative, and one must be positive")
-    total = sum(weights.values())
-    fractions = {source: Fraction(weight / total).limit_denominator(1_000_000) for source, weight in weights.items()}
-    period = _checked_period(math.lcm(*(fraction.denominator for fraction in fractions.values())))
-    rows = [
-        F.struct(F.lit(source).cast("string").alias("source"), F.lit(int(fraction * period)).alias("share"))
-        for source, fraction in fractions.items()
-    ]
-    return spark.range(1).select(F.inline(F.array(*rows)))
-
-
-def temperature_shares(
-    docs: DataFrame,
-    temperature: float = 2.0,
-    resolution: int = 1_000,
-    min_kept: float = 0.5,
-    block_documents: int = BLOCK_DOCUMENTS,
-) -> DataFrame:
+    listed = json.dumps([{"source": source, "share": float(weight)} for source, weight in weights.items()])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(listed), "array<struct<source: string, share: double>>")))
+
+
+def temperature_shares(docs: DataFrame, temperature: float = 2.0) -> DataFrame:
     """`(source, share)` in proportion to `rows ** (1 / temperature)`, which tones down the sources that dominate.
 
-    The shares add up to about `resolution`. A mixture ends with the first source that runs out, so none gets more than
-    it can supply to a mixture of about `min_kept` of all rows. Sources too small to supply a share of one are pooled
-    as `OTHERS`, which leaves at most `resolution / min_kept` shares, however many sources there are.
+    Every source has its own share, a null one too. Repeated rows all count, and an empty table gives no shares.
     """
-    if not 0 < min_kept <= 1:
-        raise ValueError("min_kept must be above 0 and at most 1")
-    counted = docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("size"))
-    sizes = materialize(counted.withColumn("pull", F.pow("size", 1 / temperature)))
-    rows_per_share = min_kept * (sizes.agg(F.sum("size")).first()[0] or 1) / resolution
-    too_small = F.col("size") < rows_per_share
-    # A pool that is itself too small takes in the smallest of the other sources.
-    pooled = _pooled(_pooled(sizes, too_small), F.lag(too_small).over(Window.orderBy("size", "source")))
-
-    # Water-filling: the sources that run out first give all that they have, and the others divide the rest by pull.
-    supply, pull = F.ceil(F.col("size") / block_documents) * block_documents / rows_per_share, F.col("pull")
-    in_turn = Window.orderBy(supply / pull, "source")
-    given = F.sum(supply).over(in_turn) - supply
-    level = (resolution - given) / F.sum(pull).over(in_turn.rowsBetween(0, Window.unboundedFollowing))
-    wanted = F.greatest(F.round(pull * F.max("level").over(Window.partitionBy())).cast("long"), F.lit(1))
-    return pooled.withColumn("level", level).select("source", F.least(wanted, F.floor(supply)).alias("share"))
-
-
-def schedule(docs: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0) -> DataFrame:
-    """The place in the mixture of each document of `docs(doc_id, source)`, given `shares(source, share)`.
-
-    A source's documents are shuffled by `seed` and cut into blocks; the last may be short. Returns `doc_id`, `source`,
-    the target `weight`, the `block` with its `release`, `deadline` and `slot`, the document's `position` to sort by,
-    `in_mix`, and whether the source is `pooled` in `OTHERS`, whose weight and blocks it then shares. The mixture ends
-    at the first slot whose source has run out, because the weights cannot hold beyond it. Later documents keep their
-    slots, but are not `in_mix`.
-
-    A null source is a source of its own. A source without a positive share has null places and is not in the mix, and
-    a share without documents is ignored. Equal deadlines go to the source whose name sorts first. Rows that agree in
-    source and ID, even a null one, are one document with one result row. Texts and other columns are never read, and
-    an empty table gives an empty result.
+    return docs.groupBy("source").agg(F.pow(F.count("*"), 1 / temperature).alias("share"))
+
+
+def schedule(docs: DataFrame, shares: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
+    """The places in the mixture of the documents of `docs(doc_id, source)`, given `shares(source, share)`.
+
+    Returns `doc_id`, `source`, the target `weight`, the `block` with its `release`, `deadline` and `slot`, the `epoch`
+    of the source, the document's `position` to sort by, and `in_mix`. A document has a row for each time that it is
+    used. One that is never used has a single row, with null places and not `in_mix`.
+
+    A null source is a source of its own. A source without a positive, finite share stays out, and a share without
+    documents is ignored. Equal deadlines go to the source whose name sorts first. Rows that agree in source and ID,
+    even a null one, are one document. Texts and other columns are never read, and an empty table gives an empty result.
     """
     with ScratchScope(docs.sparkSession) as scope:
-        listed = _listed(shares)
-        members = materialize(_with_origin(docs.select("doc_id", "source").distinct(), listed))
-        timetable = _Timetable.of(members, listed, block_documents, seed)
-        placed = timetable.with_places(_ranked(timetable.shuffled(members))).select(
-            "doc_id",
-            "source",
-            (F.col("share") / timetable.period).alias("weight"),
-            "block",
-            F.expr(f"block * {timetable.period} DIV share").alias("release"),
-            F.expr(f"((block + 1) * {timetable.period} + share - 1) DIV share").alias("deadline"),
-            "slot",
-            "position",
-            (F.col("slot") < timetable.n_slots).alias("in_mix"),
-            F.col("origin.source").eqNullSafe(OTHERS).alias("pooled"),
-        )
-        unwanted = members.join(F.broadcast(timetable.sources), "origin", "left_anti")
-        left_out = unwanted.selectExpr("doc_id", "source", "false AS in_mix", "false AS pooled")
-        return scope.keep(placed.unionByName(left_out, allowMissingColumns=True))
+        mixture = _Mixture.of(docs.select("doc_id", "source").distinct(), shares, rule)
+        places = mixture.places("left")
+        unwanted = mixture.members.join(mixture.sources, "origin", "left_anti").select("doc_id", "source")
+        columns = ("doc_id", "source", "weight", "block", "release", "deadline", "slot", "epoch", "position")
+        everything = places.select(*columns).unionByName(unwanted, allowMissingColumns=True)
+        return scope.keep(everything.withColumn("in_mix", F.col("slot").isNotNull()))
 
 
-def mix(docs: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0) -> DataFrame:
-    """The rows that `schedule` puts in the mix, in its order and with all their columns. Repeats stay side by side.
+def mix(docs: DataFrame, shares: DataFrame, rule: MixRule = MixRule()) -> DataFrame:
+    """The rows that `schedule` puts in the mix, in its order and with all their columns.
 
-    Whole rows are shuffled only once. Each task makes a range of slots, which takes a range of each source's draws, so
-    a small table of those ranges routes the rows. It is counted, and joined instead of broadcast if it is too large.
+    Nulls and ties are treated as there. Repeated rows stay side by side, texts of any length pass through unchanged,
+    and an empty table stays empty.
+
+    Each task makes a range of positions with a bounded number of bytes, which takes a range of each source's draws.
+    So a small table of those ranges routes the rows, and they are shuffled just once while it can be broadcast.
     """
-    listed = _listed(shares)
-    members = materialize(_with_origin(docs.select("doc_id", "source").distinct(), listed))
-    timetable = _Timetable.of(members, listed, block_documents, seed)
-    n_slots = timetable.n_slots
-    n_tasks = min(task_count(docs.sparkSession, n_slots * block_documents, *DOCUMENTS_PER_TASK), MAX_TASKS)
-    placed = timetable.with_places(_ranked(timetable.shuffled(members))).where(F.col("slot") < n_slots)
-    ranges = placed.groupBy("origin", "bucket", F.expr(f"int(slot DIV {n_slots // n_tasks + 1}) AS task"))
-    routes = materialize(ranges.agg(*map(F.expr, ("min(draw) AS low", "max(draw) AS high", "min(rank) AS before"))))
-    release(members)
-
-    rows = timetable.shuffled(_with_origin(docs.select("doc_id", "source", F.struct("*").alias("row")), listed))
-    routed = rows.join(_lookup(routes), ["origin", "bucket"]).where("draw BETWEEN low AND high")
-    within = F.dense_rank().over(Window.partitionBy("task", "origin", "bucket").orderBy("draw"))
-    ranked = routed.repartitionById(n_tasks, "task").withColumn("rank", F.col("before") + within - 1)
-    return timetable.with_places(ranked).sortWithinPartitions("position").select("row.*")
+    size = F.lit(_ROW_BYTES) + (F.zeroifnull(F.octet_length("text")) if "text" in docs.columns else 0)
+    mixture = _Mixture.of(docs.groupBy("doc_id", "source").agg(F.sum(size).alias("n_bytes")), shares, rule)
+    with ScratchScope(docs.sparkSession) as scope:
+        used = mixture.places("inner").select("origin", "bucket", "draw", "position", "n_bytes")
+        places, n_tasks = _with_tasks(used)
+        places = scope.keep(places)
+    extent = F.expr("min(draw) AS low"), F.expr("max(draw) AS high")
+    routes = as_lookup(materialize(places.groupBy("origin", "bucket", "task").agg(*extent)), MAX_BROADCAST_ROWS)
 
+    rows = mixture.shuffled(_with_origin(docs.select("doc_id", "source", F.struct("*").alias("row")), mixture.listed))
+    routed = rows.join(routes, ["origin", "bucket"]).where("draw BETWEEN low AND high").select("task", "draw", "row")
+    # Rows and their positions meet in the task through a window, where a join would shuffle them again.
+    met = routed.unionByName(places.select("task", "draw", "position"), allowMissingColumns=True)
+    positions = F.collect_list("position").over(Window.partitionBy("task", "draw"))
+    placed = met.repartitionById(n_tasks, "task").withColumn("positions", positions).where(F.col("row").isNotNull())
+    return placed.select("row", F.explode("positions")).sortWithinPartitions("col").select("row.*")
 
-@dataclass(frozen=True)
-class _Timetable:
-    """The `sources` that take part, their `turns` in one `period`, and the slots until the first of them runs out.
 
-    Neither table has more rows than the period has slots, so both may be broadcast.
-    """
+@dataclass(frozen=True)
+class _Mixture:
+    """The `listed` shares, the distinct documents as `members`, and the `sources` that have both."""
 
+    listed: DataFrame
+    members: DataFrame
     sources: DataFrame
-    turns: DataFrame
-    period: int
-    n_slots: int
-    block_documents: int
-    seed: int
+    n_sources: int
+    n_blocks: int
+    rule: MixRule
 
     @classmethod
-    def of(cls, members: DataFrame, listed: DataFrame, block_documents: int, seed: int) -> _Timetable:
-        sources = materialize(_sources(members, listed, block_documents))
-        period = _checked_period(sources.agg(F.sum("share")).first()[0] or 1)
-        turns = materialize(_one_period(sources))
-        first_missing = _with_slots(sources.withColumnRenamed("n_blocks", "block"), turns, period)
-        return cls(sources, turns, period, first_missing.agg(F.min("slot")).first()[0] or 0, block_documents, seed)
+    def of(cls, documents: DataFrame, shares: DataFrame, rule: MixRule) -> _Mixture:
+        summed = shares.groupBy(_origin(F.col("source")).alias("origin")).agg(F.expr("sum(double(share)) AS share"))
+        listed = as_lookup(materialize(summed), MAX_BROADCAST_ROWS)
+        members = materialize(_with_origin(documents, listed))
+        sizes = members.groupBy("origin").agg(
+            F.ceil(F.count("*") / rule.block_documents).alias("n_blocks"),
+            F.ceil(F.least(F.count("*") / DOCUMENTS_PER_BUCKET, F.sqrt(F.count("*")))).alias("n_buckets"),
+        )
+        sources = materialize(sizes.join(listed.where((F.col("share") > 0) & (F.col("share") < math.inf)), "origin"))
+        n_sources, n_blocks, total = sources.agg(F.count("*"), F.sum("n_blocks"), F.sum("share")).first()
+        weighted = sources.withColumn("weight", F.greatest(F.col("share") / F.lit(total), F.lit(1e-200)))
+        return cls(listed, members, as_lookup(weighted, MAX_BROADCAST_ROWS), n_sources, n_blocks or 0, rule)
 
     def shuffled(self, rows: DataFrame) -> DataFrame:
-        """Give the rows of those sources a hash `bucket` and a `draw` within it, which together order a source."""
-        lot = F.xxhash64(F.lit(self.seed), "doc_id")
+        """Give the rows of the sources a hash `bucket` and a `draw` within it, which together order a source."""
+        lot = F.xxhash64(F.lit(self.rule.seed), "doc_id")
         order = {"bucket": F.pmod(lot, F.col("n_buckets")), "draw": F.struct(lot.alias("lot"), "doc_id", "source")}
-        return rows.join(F.broadcast(self.sources), "origin").withColumns(order)
+        return rows.join(self.sources, "origin").withColumns(order)
+
+    def places(self, join_type: str) -> DataFrame:
+        """The members, joined with the slots of their block in every epoch."""
+        size = self.rule.block_documents
+        ranked = _ranked(self.shuffled(self.members)).withColumn("turn", F.expr(f"rank DIV {size}"))
+        slots = self._slots().selectExpr("* EXCEPT (n_blocks)", "block % n_blocks turn", "block DIV n_blocks epoch")
+        placed = ranked.join(materialize(slots), ["origin", "turn"], join_type)
+        return placed.withColumn("position", F.col("slot") * size + F.col("rank") % size)
+
+    def _slots(self) -> DataFrame:
+        """The blocks that are in the mixture, with their windows and slots."""
+        policy, end = self.rule.on_exhaustion, self.rule.n_slots
+        if policy == "reweigh":
+            windows = _draining_windows(self.sources, self.n_blocks)
+        elif policy == "repeat":
+            end = self.n_blocks if end is None else end
+            windows = _steady_windows(self.sources, end)
+        else:
+            first_lack = self.sources.agg(F.min(_deadline(F.expr("(n_blocks + 1) / weight")))).first()[0]
+            windows = _steady_windows(self.sources, first_lack or 0)
+
+        blocks = materialize(windows)
+        slots = earliest_deadline_first(blocks, blocks.count(), self.n_sources, self.rule.blocks_per_range)
+        if policy == "stop":
+            slots = materialize(slots)
+            slots = slots.where(F.col("slot") < slots.where("block = n_blocks").agg(F.min("slot")).scalar())
+        return slots if end is None else slots.where(F.col("slot") < end)
+
+
+def _steady_windows(sources: DataFrame, n_slots: int) -> DataFrame:
+    """The blocks that are released in the first `n_slots`, as if no source ever ran out."""
+    blocks = _numbered(sources, F.ceil(F.col("weight") * n_slots) + 1)
+    release, deadline = _release(F.expr("block / weight")), _deadline(F.expr("(block + 1) / weight"))
+    return blocks.select("origin", "n_blocks", "block", release, deadline).where(F.col("release") < n_slots)
+
+
+def _draining_windows(sources: DataFrame, n_blocks: int) -> DataFrame:
+    """All blocks, where each source passes on its weight as it runs out.
+
+    At a `progress` of `p`, a source has ideally given `weight * p` blocks, or all that it has. The sum of that over the
+    sources is the time. A block is due, and the next one released, when its source has ideally given it.
+    """
+    ends = _numbered(sources, F.col("n_blocks")).withColumn("progress", F.expr("(block + 1) / weight"))
+    is_last = F.col("block") + 1 == F.col("n_blocks")
+    lasting = {f"lasting_{name}": ("sum", F.when(is_last, F.col(name))) for name in ("n_blocks", "weight")}
+    summed = with_preceding(with_slices(ends, "progress", descending=True), [], [F.desc("progress"), "origin"], lasting)
+    time = F.expr(f"{n_blocks} - lasting_n_blocks + progress * lasting_weight")
+    sides = F.stack(F.lit(2), "block", F.lit(0).cast("long"), _deadline(time), F.col("block") + 1, _release(time))
+    bounds = summed.select("origin", "n_blocks", sides.alias("block", "release", "deadline")).where("block < n_blocks")
+    both = (F.max(name).alias(name) for name in ("release", "deadline"))
+    return bounds.groupBy("origin", "n_blocks", "block").agg(*both)
 
-    def with_places(self, ranked: DataFrame) -> DataFrame:
-        """Add the `block`, `slot` and `position` that follow from a document's `rank` in its source."""
-        size = self.block_documents
-        slotted = _with_slots(ranked.withColumn("block", F.expr(f"rank DIV {size}")), self.turns, self.period)
-        return slotted.withColumn("position", F.col("slot") * size + F.col("rank") % size)
 
+def _release(time: Column) -> Column:
+    return F.floor(F.least(time * (1 + _SLACK), F.lit(_NEVER))).alias("release")
 
-def _pooled(sizes: DataFrame, condition: Column) -> DataFrame:
-    renamed = sizes.withColumn("source", F.when(condition, OTHERS).otherwise(F.col("source")))
-    return renamed.groupBy("source").agg(F.sum("size").alias("size"), F.sum("pull").alias("pull"))
 
+def _deadline(time: Column) -> Column:
+    return F.ceil(F.least(time * (1 - _SLACK), F.lit(_NEVER))).alias("deadline")
 
-def _origin(source: Column) -> Column:
-    """The source's name in a struct, so that a null name joins like any other."""
-    return F.struct(source.cast("string").alias("source"))
 
+def _numbered(sources: DataFrame, count: Column) -> DataFrame:
+    """`count` rows for each source, with a `block` from zero. A large source is counted out by many tasks."""
+    counted = sources.select("origin", "n_blocks", "weight", count.alias("count"))
+    firsts = counted.withColumn("first", F.expr(f"explode(sequence(0L, count - 1, {BLOCKS_PER_RANGE}))"))
+    spread = firsts.repartition(sources.sparkSession.sparkContext.defaultParallelism)
+    blocks = F.expr(f"explode(sequence(first, least(first + {BLOCKS_PER_RANGE}, count) - 1)) AS block")
+    return spread.select("origin", "n_blocks", "weight", blocks)
 
-def _lookup(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROUTES else table.hint("merge")
 
+def _with_tasks(places: DataFrame) -> tuple[DataFrame, int]:
+    """Cut the positions into ranges of equally many bytes. Returns the places with their `task`, and the tasks."""
+    sliced = with_slices(places, "position")
+    n_bytes = sliced.agg(F.sum("n_bytes")).first()[0] or 0
+    n_tasks = min(task_count(places.sparkSession, n_bytes, *BYTES_PER_TASK), MAX_TASKS)
+    summed = with_preceding(sliced, [], ["position"], {"before": ("sum", F.col("n_bytes"))})
+    return summed.selectExpr(*places.columns, f"int(before DIV {n_bytes // n_tasks + 1}) AS task"), n_tasks
 
-def _listed(shares: DataFrame) -> DataFrame:
-    by_origin = shares.groupBy(_origin(F.col("source")).alias("origin"))
-    return _lookup(materialize(by_origin.agg(F.sum("share").cast("long").alias("share"))))
+
+def _origin(source: Column) -> Column:
+    """The source's name in a struct, so that a null name joins like any other."""
+    return F.struct(source.cast("string").alias("source"))
 
 
 def _with_origin(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -209,34 +248,6 @@ def _with_origin(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return matched.withColumn("origin", F.coalesce("origin", _origin(F.lit(OTHERS))))
 
 
-def _checked_period(period: int) -> int:
-    if period > MAX_PERIOD:
-        raise ValueError(f"The shares add up to {period}; round them or pool sources to stay within {MAX_PERIOD}")
-    return period
-
-
-def _sources(members: DataFrame, listed: DataFrame, block_documents: int) -> DataFrame:
-    sizes = members.groupBy("origin").agg(
-        F.ceil(F.count("*") / block_documents).alias("n_blocks"),
-        F.ceil(F.least(F.count("*") / DOCUMENTS_PER_BUCKET, F.sqrt(F.count("*")))).alias("n_buckets"),
-    )
-    return sizes.join(listed.where("share > 0"), "origin")
-
-
-def _one_period(sources: DataFrame) -> DataFrame:
-    """`(origin, turn, offset)`: the slot within the period of each of a source's turns."""
-    listed = sources.agg(
-        F.sort_array(F.collect_list(F.struct("origin", "share"))).alias("sources"), F.sum("share").alias("period")
-    ).selectExpr("sources.origin AS origins", "sources.share AS shares", "period")
-    slots = listed.select(F.posexplode(F.expr(f"transform({_TURNS}, i -> origins[i])")).alias("offset", "origin"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("origin").orderBy("offset")) - 1)
-
-
-def _with_slots(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
-    in_period = blocks.withColumn("turn", F.expr("block % share")).join(F.broadcast(turns), ["origin", "turn"])
-    return in_period.withColumn("slot", F.expr(f"block DIV share * {period} + offset"))
-
-
 def _ranked(shuffled: DataFrame) -> DataFrame:
     """Number each source's documents from zero. Its buckets are numbered separately, so no task gets a whole source."""
     before = F.sum("count").over(Window.partitionBy("origin").orderBy("bucket")) - F.col("count")

@@ -1,99 +1,166 @@
 import math
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from hoopcast.llm.mixing import OTHERS, mix, schedule, stated_shares, temperature_shares
+from hoopcast.llm.mixing import OTHERS, MixRule, mix, schedule, stated_shares, temperature_shares
 from tests.llm.corpus import documents, plan_of
 
 SCHEMA = "doc_id long, source string, text string"
 
 
-def plain_turns(weights, n_slots):
-    """Earliest deadline first, one slot after another."""
-    placed = Counter()
-    for slot in range(n_slots):
-        released = [source for source, weight in weights.items() if math.floor(placed[source] / weight) <= slot]
-        winner = min(released, key=lambda source: (math.ceil((placed[source] + 1) / weights[source]), source))
-        placed[winner] += 1
-        yield winner
+def plain_turns(weights, supply=None):
+    """Earliest deadline first, one slot after another and in exact fractions: `(source, block, release, deadline)`.
 
+    With a `supply` of blocks per source, those that last share the weight of those that have run out.
+    """
+    weights = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    supply = supply or dict.fromkeys(weights, math.inf)
 
-def test_the_schedule_is_earliest_deadline_first_and_fair_on_every_prefix(spark):
+    def window(source, block):
+        ends = ((block + k) / weights[source] for k in (0, 1))
+        start, end = (sum(min(weight * at, supply[name]) for name, weight in weights.items()) for at in ends)
+        return math.ceil(end), source, block, math.floor(start)
+
+    waiting, slot = [window(source, 0) for source in weights], 0
+    while waiting:
+        winner = deadline, source, block, release = min(own for own in waiting if own[3] <= slot)
+        yield source, block, release, deadline
+        waiting.remove(winner)
+        if block + 1 < supply[source]:
+            waiting.append(window(source, block + 1))
+        slot += 1
+
+
+def corpus(spark, sizes):
+    return documents(spark, [(n, source, "") for source, size in sizes.items() for n in range(size)], SCHEMA)
+
+
+def turns_of(rows):
+    turns = {row.slot: (row.source, row.block, row.release, row.deadline) for row in rows if row.in_mix}
+    return [turns[slot] for slot in range(len(turns))]
+
+
+def assert_fair(sources, weights):
+    placed, total = Counter(), sum(weights.values())
+    for n_slots, source in enumerate(sources, 1):
+        placed[source] += 1
+        assert all(abs(placed[name] - weight / total * n_slots) < 1 for name, weight in weights.items())
+
+
+def test_a_mixture_that_stops_is_earliest_deadline_first_and_fair_on_every_prefix(spark):
     # Sorting by deadline alone would let the large source run several blocks ahead here.
-    weights = {"web": Fraction(61, 100), "code": Fraction(19, 100)} | {f"s{n}": Fraction(4, 100) for n in range(5)}
+    weights = {"web": 0.61, "code": 0.19} | {f"s{n}": 0.04 for n in range(5)}
     sizes = dict.fromkeys(weights, 203) | {"web": 9_000, "code": 1_500}
-    docs = documents(spark, [(n, source, "") for source, size in sizes.items() for n in range(size)], SCHEMA)
-    shares = stated_shares(spark, {source: float(weight) for source, weight in weights.items()})
-    rows = sorted(schedule(docs, shares, block_documents=4).collect(), key=lambda row: row.position)
-    assert len({row.position for row in rows}) == len(rows) == sum(sizes.values())
+    docs, shares, rule = corpus(spark, sizes), stated_shares(spark, weights), MixRule("stop", block_documents=4)
+    everything = schedule(docs, shares, rule).collect()
+    rows = sorted((row for row in everything if row.in_mix), key=lambda row: row.position)
+    assert len({row[:2] for row in everything}) == len(everything) == sum(sizes.values())
+    assert len({row.position for row in rows}) == len(rows)
     assert all(row.release <= row.slot < row.deadline for row in rows)
 
-    turns = {row.slot: row.source for row in rows if row.in_mix}
-    assert list(turns) == list(range(len(turns)))
-    *expected, exhausted = plain_turns(weights, len(turns) + 1)
-    assert list(turns.values()) == expected
-    assert all(row.in_mix for row in rows if row.source == exhausted)
-    placed = Counter()
-    for n_slots, source in enumerate(turns.values(), 1):
-        placed[source] += 1
-        assert all(abs(placed[name] - weight * n_slots) < 1 for name, weight in weights.items())
+    turns, expected = turns_of(rows), plain_turns(weights)
+    assert turns == [next(expected) for _ in turns]
+    exhausted = next(expected)[0]
+    assert all(row.in_mix for row in everything if row.source == exhausted)
+    assert_fair([turn[0] for turn in turns], weights)
 
     # The test's own shuffle, and one more.
-    mixed = mix(docs.repartition(3), shares, block_documents=4)
-    assert mixed.columns == docs.columns and plan_of(mixed).count("- Exchange") == 2
-    assert [row[:2] for row in mixed.collect()] == [row[:2] for row in rows if row.in_mix]
+    mixed = mix(docs.repartition(3), shares, rule)
+    assert mixed.columns == docs.columns and plan_of(mixed).count("- Exchange") == 2 and "Python" not in plan_of(mixed)
+    assert [row[:2] for row in mixed.collect()] == [row[:2] for row in rows]
+
+
+def test_reweighing_over_several_levels_of_ranges_equals_one_slot_after_another(spark):
+    weights = {"a": 410_123, "b": 67_001, "c": 19_007, "d": math.sqrt(2) * 1_000, "e": math.sqrt(3), "f": 1e-300}
+    sizes = {"a": 500, "b": 300, "c": 7, "d": 40, "e": 3, "f": 2}
+    rule = MixRule(block_documents=1, blocks_per_range=1)
+    rows = schedule(corpus(spark, sizes), stated_shares(spark, weights), rule).collect()
+    assert all(row.release <= row.slot < row.deadline and row.epoch == 0 for row in rows)
+    # The last weight is too small to move another source's window by more than a rounding error.
+    del weights["f"]
+    assert turns_of(rows) == [*plain_turns(weights, sizes), ("f", 0, 0, 851), ("f", 1, 851, 852)]
+
+
+def test_repeating_keeps_the_weights_to_the_end(spark):
+    weights, sizes = {"web": 0.67123, "code": 0.18931, "books": 0.13946}, {"web": 900, "code": 90, "books": 9}
+    docs, shares = corpus(spark, sizes), stated_shares(spark, weights)
+    rule = MixRule("repeat", block_documents=2, n_slots=400, blocks_per_range=64)
+    rows = sorted((row for row in schedule(docs, shares, rule).collect() if row.in_mix), key=lambda row: row.position)
+    expected = plain_turns(weights)
+    assert turns_of(rows) == [next(expected) for _ in range(400)]
+    assert_fair([turn[0] for turn in turns_of(rows)], weights)
+    books = [(row.epoch, row.doc_id) for row in rows if row.source == "books"]
+    assert sorted(books[:54]) == [(epoch, doc_id) for epoch in range(6) for doc_id in range(9)]
+    assert [row[:2] for row in mix(docs, shares, rule).collect()] == [row[:2] for row in rows]
+
+
+def test_each_of_7000_sources_stays_within_one_block_of_its_own_target(spark):
+    docs = spark.range(7_000).selectExpr("string(id) AS source", "explode(sequence(1, if(id % 2 = 0, 4, 40))) doc_id")
+    placed = schedule(docs, temperature_shares(docs), MixRule(block_documents=2))
+    blocks = placed.select("source", "weight", "block", "slot").distinct().toPandas()
+    assert placed.where("in_mix").count() == 154_000 and sorted(blocks.slot) == list(range(77_000))
+
+    small, large = np.sqrt([4, 40]) / (3_500 * np.sqrt([4, 40]).sum())
+    is_small, switch = blocks.source.astype(int) % 2 == 0, 2 / small
+    np.testing.assert_allclose(blocks.weight, np.where(is_small, small, large))
+
+    def target(n_slots):
+        return blocks.weight * np.minimum(n_slots, switch) + ~is_small * np.maximum(n_slots - switch, 0) / 3_500
+
+    # A source is furthest behind just before one of its slots, and furthest ahead just after it.
+    assert (target(blocks.slot) - blocks.block < 1).all() and (blocks.block + 1 - target(blocks.slot + 1) < 1).all()
+
+
+def test_a_small_source_has_its_full_weight_while_it_lasts(spark):
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "if(id < 1000, 'books', 'web') AS source")
+    placed = schedule(docs, temperature_shares(docs))
+    assert placed.select("position").dropna().distinct().count() == 100_000
+    early = placed.where("slot < 1360").collect()
+    assert {round(row.weight, 3) for row in early if row.source == "books"} == {0.091}
+    assert_fair([turn[0] for turn in turns_of(early)], {"books": math.sqrt(1_000), "web": math.sqrt(99_000)})
+
+
+def test_tasks_get_equally_many_bytes(spark, monkeypatch):
+    monkeypatch.setattr("hoopcast.llm.mixing.BYTES_PER_TASK", (100_000, 100_000))
+    rows = [(n, "books", "x" * 10_000) for n in range(100)] + [(n, "posts", "x") for n in range(3_000)]
+    mixed = mix(documents(spark, rows, SCHEMA), stated_shares(spark, {"books": 1, "posts": 1}))
+    sizes = mixed.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")), F.count("*")).collect()
+    assert max(n_bytes for _, n_bytes, _ in sizes) <= 110_000 and sum(n_rows for *_, n_rows in sizes) == len(rows)
 
 
 def test_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr("hoopcast.llm.mixing.MAX_BROADCAST_ROUTES", 0)
+    monkeypatch.setattr("hoopcast.llm.mixing.MAX_BROADCAST_ROWS", 0)
     rows = [(1, "a", None), (1, "a", None), (None, "a", ""), (2, None, "x" * 1_000_000), (3, None, ""), (4, "off", "")]
     docs = documents(spark, [*rows, (5, "unlisted", "")], SCHEMA)
     shares = stated_shares(spark, {"a": 1, None: 1, "off": 0, "absent": 2})
-    placed = schedule(docs, shares, block_documents=1).orderBy("slot", "source").select("source", "slot", "in_mix")
+    placed = schedule(docs, shares, MixRule(block_documents=1)).orderBy("slot", "source")
     left_out = [("off", None, False), ("unlisted", None, False)]
-    assert placed.collect() == [*left_out, (None, 0, True), ("a", 1, True), (None, 2, True), ("a", 3, True)]
-    assert Counter(row.doc_id for row in mix(docs, shares).collect()) == {1: 2, None: 1, 2: 1, 3: 1}
+    expected = [*left_out, (None, 0, True), ("a", 1, True), (None, 2, True), ("a", 3, True)]
+    assert placed.select("source", "slot", "in_mix").collect() == expected
+    assert Counter(row[:3] for row in mix(docs, shares).collect()) == Counter(rows[:-1])
 
 
 def test_temperature_tones_down_a_large_source(spark):
-    docs = documents(spark, [(n, "large" if n else "small", "") for n in range(10)], SCHEMA)
-    assert dict(temperature_shares(docs).collect()) == {"large": 750, "small": 250}
-
-
-def test_a_stray_source_does_not_end_the_mixture_early(spark):
-    source = "CASE WHEN id = 0 THEN 'stray' WHEN id <= 200 THEN 'small' WHEN id % 3 = 0 THEN 'code' ELSE 'web' END"
-    docs = spark.range(100_000).selectExpr("id AS doc_id", f"{source} AS source")
-    placed = schedule(docs, temperature_shares(docs))
-    assert placed.where("in_mix").count() >= 49_500
-    assert placed.select("position").dropna().distinct().count() == 100_000
-    assert dict(placed.where("pooled").groupBy("source").count().collect()) == {"stray": 1, "small": 200}
-
-
-def test_more_sources_than_a_period_has_slots_are_pooled(spark):
-    docs = spark.range(45_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'web', concat('host', id)) AS source")
-    shares = temperature_shares(docs, temperature=1)
-    assert dict(shares.collect()) == {"web": 333, OTHERS: 667}
-    sources = mix(docs, shares).toArrow()["source"].to_pylist()
-    assert len(sources) > 44_900
-    n_web = accumulate(source == "web" for source in sources)
-    assert all(abs(count - 0.333 * n_rows) < 8 for n_rows, count in enumerate(n_web, 1))
+    assert dict(temperature_shares(corpus(spark, {"large": 9, None: 1})).collect()) == {"large": 3, None: 1}
 
 
 def test_the_pool_takes_only_unlisted_sources_and_keeps_their_equal_ids_apart(spark):
     docs = documents(spark, [(1, "a", ""), (2, "a", ""), (1, "b", ""), (1, None, ""), (1, "off", "")], SCHEMA)
     shares = stated_shares(spark, {"a": 1, "off": 0, OTHERS: 1})
-    assert [row.source for row in mix(docs, shares, block_documents=1).collect()] == [None, "a", "b", "a"]
+    assert [row.source for row in mix(docs, shares, MixRule(block_documents=1)).collect()] == [None, "a", "b", "a"]
 
 
-@pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": -1, "b": 2}, {"a": math.nan}, {"a": 1, "b": 100_000}])
+@pytest.mark.parametrize("weights", [{}, {"a": 0}, {"a": -1, "b": 2}, {"a": math.nan}, {"a": math.inf}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError):
         stated_shares(spark, weights)
 
 
-def test_an_empty_table_has_no_rows(spark):
+@pytest.mark.parametrize("policy", ["reweigh", "stop", "repeat"])
+def test_an_empty_table_has_no_rows(spark, policy):
     docs = documents(spark, [], SCHEMA)
-    assert schedule(docs, temperature_shares(docs)).collect() == []
+    assert schedule(docs, temperature_shares(docs), MixRule(policy)).collect() == []
