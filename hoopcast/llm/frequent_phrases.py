@@ -8,7 +8,7 @@ their two frequent parts and never by a hash, so counts are exact.
 A relation is cut into blocks of whole documents, which no join crosses. It has two kinds of rows:
 
 - one per block and phrase, with the phrase's key, its `group` number in the block, and its `count` there;
-- slices of the block's occurrences, packed as the `steps` from one place to the next and the `groups` found there.
+- slices of `count` of the block's occurrences, with their places and groups `packed`.
 
 Only the first kind is shuffled by phrase. So the most frequent word sends one short row per block to its task.
 """
@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.llm.arrays import regrouped, text_chunks
@@ -38,7 +38,7 @@ WORDS_PER_TASK = (100_000, 2_000_000)
 _OCCURRENCES_PER_ROW = 2_048
 # A block is named by its task, above this many bits, and the words that the task read before it.
 _TASK_SHIFT = 40
-_RELATION = "block long, {key}, group int, count int, steps binary, groups binary"
+_RELATION = "block long, {key}, group int, count int, packed binary"
 
 
 class FrequentPhrases(NamedTuple):
@@ -78,17 +78,17 @@ def frequent_phrases(
 
 
 def _frequent_groups(relation: DataFrame, key: list[str], min_count: int, n_tasks: int) -> DataFrame:
-    """The blocks' groups whose phrase is frequent, with its total `f` and an `id`. Count and join share one shuffle."""
-    groups = relation.select(*key, "block", "group", "count").where(" AND ".join(f"{name} IS NOT NULL" for name in key))
-    dealt = groups.repartition(n_tasks, *key)
-    counted = dealt.groupBy(*key).agg(F.expr("sum(count) AS f"), F.expr("min(block + group) AS id"))
-    return dealt.join(counted.where(F.col("f") >= min_count).hint("shuffle_hash"), key)
+    """The blocks' groups whose phrase is frequent, with its total `f`, and its first group as its `id`."""
+    groups = relation.select(*key, "block", "group", "count").where("group IS NOT NULL").repartition(n_tasks, *key)
+    phrase = Window.partitionBy(*reversed(key))
+    totals = {"f": F.sum("count").over(phrase), "id": F.min(F.col("block") + F.col("group")).over(phrase)}
+    return groups.withColumns(totals).where(F.col("f") >= min_count).drop("count")
 
 
 def _extended(relation: DataFrame, groups: DataFrame, n_tasks: int) -> DataFrame:
     occurrences, frequent = (
         rows.repartition(n_tasks, "block").groupBy("block")
-        for rows in (relation.select("block", "steps", "groups").dropna(), groups.select("block", "group", "id"))
+        for rows in (relation.select("block", "count", "packed").dropna(), groups.select("block", "group", "id"))
     )
     return occurrences.cogroup(frequent).applyInArrow(_join_adjacent, _RELATION.format(key="prefix long, suffix long"))
 
@@ -133,12 +133,8 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _join_adjacent(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
     """One block of the next relation: the occurrences of frequent groups that another follows at the next place."""
-    slices = sorted(
-        ([np.frombuffer(row[name], np.int32) for name in ("steps", "groups")] for row in occurrences.to_pylist()),
-        key=lambda packed: packed[0][0],
-    )
-    places = np.concatenate([np.cumsum(steps, dtype=np.int32) for steps, _ in slices])
-    groups = np.concatenate([groups for _, groups in slices])
+    slices = map(_unpack, occurrences["packed"].to_pylist(), occurrences["count"].to_pylist())
+    places, groups = np.hstack(sorted(slices, key=lambda own: own[0, 0]))
 
     frequent = frequent.sort_by("id")
     row_of_group = np.full(groups.max() + 1, -1, np.int32)
@@ -154,18 +150,28 @@ def _join_adjacent(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two halves of each distinct pair of 32-bit numbers, and which of those each given pair is."""
-    encoded = pa.array(first.astype(np.int64) << 32 | second).dictionary_encode()
-    return *np.divmod(encoded.dictionary.to_numpy(), 1 << 32), encoded.indices.to_numpy()
+    """The two halves of the distinct pairs of 32-bit numbers, sorted, and which of those each given pair is."""
+    pairs, numbers = np.unique(first.astype(np.int64) << 32 | second, return_inverse=True)
+    return *np.divmod(pairs, 1 << 32), numbers.astype(np.int32)
 
 
 def _block_rows(block: int, key: dict[str, pa.Array], places: np.ndarray, groups: np.ndarray) -> pa.Table:
     counts = np.bincount(groups).astype(np.int32)
     group_rows = pa.table(key | {"group": np.arange(len(counts), dtype=np.int32), "count": counts})
     cuts = [slice(start, start + _OCCURRENCES_PER_ROW) for start in range(0, len(places), _OCCURRENCES_PER_ROW)]
-    packed = {
-        "steps": pa.array((np.diff(places[cut], prepend=np.int32(0)).tobytes() for cut in cuts), pa.binary()),
-        "groups": pa.array((groups[cut].tobytes() for cut in cuts), pa.binary()),
-    }
-    rows = pa.concat_tables([group_rows, pa.table(packed)], promote_options="default")
+    packed = pa.array((_pack(places[cut], groups[cut]) for cut in cuts), pa.binary())
+    slices = pa.table({"count": pa.array((len(places[cut]) for cut in cuts), pa.int32()), "packed": packed})
+    rows = pa.concat_tables([group_rows, slices], promote_options="default")
     return rows.add_column(0, "block", pa.repeat(block, len(rows)))
+
+
+def _pack(places: np.ndarray, groups: np.ndarray) -> bytes:
+    """The steps between the places and the groups, compressed with their bytes sorted by significance."""
+    numbers = np.append(np.diff(places, prepend=np.int32(0)), groups)
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * count, "zstd"), np.uint8).reshape(4, -1)
+    steps, groups = planes.T.ravel().view(np.int32).reshape(2, -1)
+    return np.stack([np.cumsum(steps, dtype=np.int32), groups])

@@ -9,6 +9,8 @@ from hoopcast.session import materialize, session_settings
 
 _FRUGAL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Version 2 stores sorted numbers as their differences.
+    "parquet.writer.version": "v2",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
