@@ -1,12 +1,16 @@
 """Toxicity by multiple-instance learning: labels are given per document, and scores are learned per sentence.
 
-A sentence offends with probability `sigmoid(bias + sum of its features' weights)`, and each that offends has its own
-chance to make the document toxic (noisy-or). Features are hashed words and their stems. Weights are never negative, so
-padding a sentence with harmless words cannot hide an insult, and an L1 penalty keeps chance companions blameless.
+A sentence offends with a probability that rises, from zero, with the sum of its features' weights. Each that offends
+has its own chance to make the document toxic (noisy-or). All the others share one background term, which a leak keeps
+above zero and which stops growing with their number. So no amount of harmless text adds up to a toxic document.
+
+Features are hashed words and their stems. Weights are never negative, so padding a sentence with harmless words cannot
+hide an insult, and an L1 penalty keeps chance companions blameless.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,18 +29,22 @@ MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TRAINING_BYTES = 24 << 20
 
 _STEM_BYTES = (4, 5, 6)
-_START_BIAS = -6.0
+# A sentence whose weights add up to this much offends as likely as not.
+_TIPPING_POINT = 8.0
+_START_LEAK = -3.0
 _L1_PENALTY = 0.15
 # The chance that one offending sentence makes its document toxic. At 1, a first insult would explain away all others.
 _SUFFICES = 0.8
+# The background of a longer document is that of this many of its harmless sentences.
+_BACKGROUND_SENTENCES = 50
 _SCORES = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The bias, and the hashed features that have a weight."""
+    """The hazard that leaks into any document with words, and the hashed features that have a weight."""
 
-    bias: float
+    leak: float
     features: np.ndarray
     weights: np.ndarray
 
@@ -44,8 +52,8 @@ class ToxicityModel:
         """Per row of `docs(doc_id, text)`: `doc_id`, its `score` from 0 to 1, and its offending `sentences`.
 
         A sentence is `(start, end, score)`, from its first word to the end of its last, in code points. Only the text
-        is used, and all of it. Null and empty texts score 0. Repeated rows and null IDs are each scored, other columns
-        are ignored, and an empty table gives an empty result.
+        is used, and all of it; length alone neither raises a score nor hides an offence. Null and empty texts score 0.
+        Repeated rows and null IDs are each scored, other columns are ignored, and an empty table gives an empty result.
         """
 
         def scores(texts: pa.Array) -> pa.Array:
@@ -59,16 +67,17 @@ class ToxicityModel:
     def _scores(self, texts: pa.Array, table: np.ndarray, threshold: float) -> pa.StructArray:
         words = Words.normalized(texts)
         bounds = _sentence_bounds(words)
-        logits = self.bias + group_sums(table[_features(words)].sum(axis=0), bounds)
-        first_sentences = np.searchsorted(bounds, words.offsets)
-        scores = 1 - np.exp(-group_sums(-np.log1p(-_SUFFICES * sigmoid(logits)), first_sentences))
+        chances = _chances(group_sums(table[_features(words)].sum(axis=0), bounds))
+        first_sentences, document_of = np.searchsorted(bounds, words.offsets), words.text_numbers[bounds[:-1]]
+        hazards = _shares(chances, document_of) * -np.log1p(-_SUFFICES * chances)
+        scores = -np.expm1(-self.leak * (words.counts > 0) - group_sums(hazards, first_sentences))
 
-        offending = np.flatnonzero(sigmoid(logits) >= threshold)
+        offending = np.flatnonzero(chances >= threshold)
         owners = np.searchsorted(first_sentences, offending, side="right") - 1
         spans = np.stack([words.starts[bounds[offending]], words.ends[bounds[offending + 1] - 1]])
         for run in equal_runs(owners):
             spans[:, run] = words.code_points(owners[run.start], spans[:, run])
-        sentences = pa.StructArray.from_arrays([*spans, sigmoid(logits[offending])], ["start", "end", "score"])
+        sentences = pa.StructArray.from_arrays([*spans, chances[offending]], ["start", "end", "score"])
         per_text = pa.ListArray.from_arrays(np.searchsorted(offending, first_sentences), sentences)
         return pa.StructArray.from_arrays([scores, per_text], ["score", "sentences"])
 
@@ -99,6 +108,18 @@ def fit_toxicity_model(
     return _fit_noisy_or(*texts, toxic_share=n_labelled.get(1, 0) / max(1, sum(n_labelled.values())))
 
 
+def _chances(evidence: np.ndarray) -> np.ndarray:
+    """That each sentence offends. Without evidence it is exactly zero."""
+    return np.where(evidence > 0, sigmoid(evidence - _TIPPING_POINT) - sigmoid(-_TIPPING_POINT), 0)
+
+
+def _shares(chances: np.ndarray, document_of: np.ndarray) -> np.ndarray:
+    """How much of each sentence's hazard counts: all if it offends, or else its part of the background."""
+    is_harmless = chances < 0.5
+    n_harmless = np.bincount(document_of, is_harmless)[document_of]
+    return np.where(is_harmless, _BACKGROUND_SENTENCES / np.maximum(n_harmless, _BACKGROUND_SENTENCES), 1)
+
+
 def _sentence_bounds(words: Words) -> np.ndarray:
     """The first word of each sentence, then the number of words. Sentences end with a line, or at . ! ? and a space."""
     data = words.data
@@ -128,26 +149,28 @@ def _fit_noisy_or(clean: pa.ChunkedArray, toxic: pa.ChunkedArray, toxic_share: f
     features = np.flatnonzero(in_toxic >= 2)
     features = features[in_toxic[features] / len(toxic) > 3 * (in_clean[features] / max(1, len(clean)))]
     if not len(features):
-        return ToxicityModel(-30.0, features, np.zeros(0))
+        return ToxicityModel(0.0, features, np.zeros(0))
 
     sentence_of, column_of, document_of = _occurrences([clean, toxic], features)
     is_toxic = np.repeat([False, True], [len(clean), len(toxic)])
     importance = np.where(is_toxic, 1.0, (1 - toxic_share) / toxic_share * len(toxic) / max(1, len(clean)))
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        logits = point[-1] + np.bincount(sentence_of, point[column_of], len(document_of))
-        offends = sigmoid(logits)
-        harmless = 1 - _SUFFICES * offends
-        hazards = np.bincount(document_of, -np.log(harmless), len(is_toxic)).clip(1e-12, 50)
-        per_document = importance * np.where(is_toxic, -1 / np.expm1(hazards), 1)
-        per_sentence = per_document[document_of] * _SUFFICES * offends * (1 - offends) / harmless
+        """Of the documents' cross-entropy, by the weights and by the logarithm of the leak."""
+        evidence, leak = np.bincount(sentence_of, point[column_of], len(document_of)), np.exp(point[-1])
+        chances, rising = _chances(evidence), sigmoid(evidence - _TIPPING_POINT)
+        shares, harmless = _shares(chances, document_of), 1 - _SUFFICES * chances
+        hazards = leak + np.bincount(document_of, shares * -np.log(harmless), len(is_toxic))
+        per_document = importance * np.where(is_toxic, -1 / np.expm1(np.minimum(hazards, 50)), 1)
+        per_sentence = per_document[document_of] * shares * _SUFFICES * rising * (1 - rising) / harmless
         per_feature = np.bincount(column_of, per_sentence[sentence_of], len(features))
-        return np.append(per_feature + _L1_PENALTY, per_sentence.sum())
+        return np.append(per_feature + _L1_PENALTY, leak * per_document.sum())
 
-    zeros = np.zeros(len(features))
-    point = minimize(gradient, np.append(zeros, _START_BIAS), steps=200, step_size=0.5, lower=np.append(zeros, -30))
+    # From zero, the penalty would outweigh the slope of the sigmoid's far tail.
+    start, lower = np.append(np.ones(len(features)), _START_LEAK), np.append(np.zeros(len(features)), -30)
+    point = minimize(gradient, start, steps=200, step_size=0.5, lower=lower)
     used = point[:-1] > 0
-    return ToxicityModel(float(point[-1]), features[used], point[:-1][used])
+    return ToxicityModel(math.exp(point[-1]), features[used], point[:-1][used])
 
 
 def _occurrences(samples: list[pa.ChunkedArray], features: np.ndarray) -> tuple[np.ndarray, ...]:

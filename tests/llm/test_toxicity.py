@@ -1,8 +1,13 @@
+import math
 import random
+import re
+from functools import cache
 
+import pyarrow as pa
 import pytest
 
-from hoopcast.llm.toxicity import fit_toxicity_model
+from hoopcast.llm.toxicity import _features, fit_toxicity_model
+from hoopcast.llm.words import Words
 from hoopcast.session import small_table
 from tests.llm.corpus import documents, prose
 
@@ -41,10 +46,34 @@ def test_the_offending_sentence_is_located_from_document_labels(spark, model):
     assert text[start:end] == "It is a “Snarfle” of gola"
 
 
-def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
-    row = model.score(documents(spark, [(1, "Bade fi. Grubnik go. Lame.")]), sentence_threshold=0).first()
-    first, second, third = (1 - 0.8 * sentence.score for sentence in row.sentences)
-    assert row.score == pytest.approx(1 - first * second * third)
+def plain_score(model, text):
+    """Split, weigh and combine one word and one sentence at a time."""
+    weights = dict(zip(model.features.tolist(), model.weights))
+
+    @cache
+    def weight(word):
+        slots = _features(Words.normalized(pa.array([word], pa.large_string())))
+        return sum(weights.get(slot, 0) for slot in slots.ravel().tolist())
+
+    sentences = filter(None, (re.findall(r"\w+", part) for part in re.split(r"\n|[.!?]\s", text.lower())))
+    chances = [1 / (1 + math.exp(8 - sum(map(weight, words)))) - 1 / (1 + math.exp(8)) for words in sentences]
+    harmless = [1 - 0.8 * chance for chance in chances if chance < 0.5]
+    background = math.exp(-model.leak) * math.prod(harmless) ** (50 / max(50, len(harmless)))
+    return 1 - background * math.prod(1 - 0.8 * chance for chance in chances if chance >= 0.5)
+
+
+def test_scores_equal_the_plain_noisy_or(spark, model):
+    rows = examples(3, 30) + [(30, "Grubnik go. Snarfle!"), (31, "Grub snarf. Bade fi. " * 300)]
+    scores = [row.score for row in model.score(documents(spark, rows)).collect()]
+    assert scores == pytest.approx([plain_score(model, text) for _, text in rows], abs=1e-5)
+
+
+def test_harmless_length_neither_adds_up_nor_hides_an_insult(spark, model):
+    long = prose(random.Random(4), 200_000)
+    rows = [(1, long), (2, "Thank you. " * 20_000), (3, f"{long}. A snarfle! {long}")]
+    clean, polite, insulting = model.score(documents(spark, rows)).collect()
+    assert len(long) > 1_000_000 and clean.score < 0.1 and polite.score < 0.1 and insulting.score > 0.5
+    assert [rows[2][1][start:end] for start, end, _ in insulting.sentences] == ["A snarfle"]
 
 
 def test_odd_rows(spark, model):
