@@ -1,259 +1,223 @@
 """Finding benchmark items, or near copies of them, inside documents.
 
-A window with as many shingles as an item slides over each document. Its SimHash is looked up in a multi-index of the
-items of that size, which returns every item within the Hamming radius, and the exact weighted Jaccard similarity of
-the shingles decides. A shingle weighs less the more items share it, so an instruction that all items repeat does not
-make a match.
+A window with as many words as an item slides over each document. Its SimHash is joined on Hamming blocks with those of
+the items of that size, which returns every item within the radius, and the exact weighted Jaccard similarity of the
+shingles decides. A shingle weighs less the more items share it, so an instruction that all items repeat does not make a
+match. Short items have short shingles, so a match must also keep most of the item's runs of three words.
+
+A Bloom filter of those runs picks out the few passages that can hold a match. It is all that the scan of the corpus
+needs of the items, so there is one such scan however large the benchmark is, and texts are not shuffled for it.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.llm.arrays import GOLDEN, concatenated_ranges, equal_runs, group_sums, offsets_of, scramble, text_chunks
-from hoopcast.llm.hamming import BITS, HammingIndex
+from hoopcast.llm.arrays import text_chunks
+from hoopcast.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from hoopcast.llm.hamming import BITS, Segment, ball, covering_segments
+from hoopcast.llm.item_windows import (
+    RARE,
+    MatchRule,
+    ShingleWeights,
+    hopeful_starts,
+    sieve_keys,
+    window_fingerprints,
+    window_similarities,
+)
+from hoopcast.llm.staging import as_lookup
 from hoopcast.llm.words import Words
-from hoopcast.session import broadcast_with_code, materialize
-
-MAX_INDEX_BYTES = 16 << 20
-
-# An item's entries in the multi-index take about as much memory as the shingles of this many bytes of text.
-_ITEM_OVERHEAD_BYTES = 512
-# A shingle that at most one in this many items hold has the full weight.
-_RARE = 255
-_STARTS_AT_ONCE = 1_024
-_MATCHES = "array<struct<item_id: long, start: long, end: long, similarity: double>>"
-_MATCH = pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
-
+from hoopcast.session import ScratchScope, broadcast_with_code, materialize, run_concurrently
 
-@dataclass(frozen=True)
-class MatchRule:
-    """At a similarity of 0.8, fingerprints differ in 9.7 bits on average, and in more than 17 once in 150 times."""
+MAX_BROADCAST_KEYS = 500_000
 
-    shingle_words: int = 5
-    min_similarity: float = 0.8
-    radius: int = 17
-    n_blocks: int = 6
+_WINDOWS_PER_PASSAGE = 1_024
+_PASSAGES = "array<struct<size: int, words: binary, bounds: binary, fingerprints: array<long>>>"
+_PASSAGE = pa.struct(
+    {"size": pa.int32(), "words": pa.binary(), "bounds": pa.binary(), "fingerprints": pa.list_(pa.int64())}
+)
+_WINDOW = pa.struct({"start": pa.int64(), "end": pa.int64(), "similarity": pa.float64()})
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), max_index_bytes: int = MAX_INDEX_BYTES
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
     """Per row of `docs(doc_id, text)`: `doc_id` and its `matches` with `benchmark(item_id, text)`, ordered by item.
 
     A match is `(item_id, start, end, similarity)`: the item's most similar window in code points, the first on a tie.
-    Case and punctuation do not count. A text of fewer words than a shingle is one shingle, so such an item matches
-    only documents of just those words. A document shorter than an item is compared as a whole.
+    Case and punctuation do not count, and in scripts without spaces each character is a word. Items of any length are
+    found, so leave out any that are too short to mean something. A document shorter than an item is one window.
 
     Null and empty texts match nothing, and long ones are searched in full. Repeated rows and null IDs are each
     answered, and repeated items count once. Other columns are ignored. An empty benchmark matches nothing, and an
-    empty corpus gives an empty result.
-
-    The benchmark is measured first and broadcast in parts of about `max_index_bytes`, with one pass over `docs` for
-    each. The result does not depend on the parts.
+    empty corpus gives an empty result. `max_filter_bytes` bounds what is broadcast, and never changes the result.
     """
-    matches, more = _search(docs, benchmark, rule, max_index_bytes)
-    if more is None:
-        return docs.select("doc_id", F.sort_array(matches).alias("matches"))
-    found = docs.select("doc_id", _digest(docs), matches.alias("matches")).join(more, "digest", "left")
-    return found.select("doc_id", F.sort_array(F.concat("matches", F.coalesce("more", F.array()))).alias("matches"))
+    with ScratchScope(docs.sparkSession) as scope:
+        search = _Search(benchmark, rule, max_filter_bytes)
+        scanned = _numbered(docs.select("doc_id", search.passages()))
+        found = scanned.join(search.matches(scanned), "number", "left")
+        return scope.keep(found.select("doc_id", F.coalesce("matches", F.array()).alias("matches")))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), max_index_bytes: int = MAX_INDEX_BYTES
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
-    """The rows in which `find_benchmark_items` finds nothing, with all their columns."""
-    matches, more = _search(docs, benchmark, rule, max_index_bytes)
-    clean = docs.where(F.size(matches) == 0)
-    if more is None:
-        return clean
-    return clean.select(_digest(clean), F.struct("*").alias("row")).join(more, "digest", "left_anti").select("row.*")
+    """The rows in which `find_benchmark_items` finds nothing, with all their columns.
+
+    Only rows with a passage to verify are set aside. A second scan lets all the others straight through.
+    """
+    with ScratchScope(docs.sparkSession) as scope:
+        search = _Search(benchmark, rule, max_filter_bytes)
+        suspects = _numbered(docs.select(F.struct("*").alias("row"), search.passages()).where("size(passages) > 0"))
+        cleared = scope.keep(suspects.join(search.matches(suspects), "number", "left_anti").select("row"))
+    return docs.where(F.size(search.passages()) == 0).union(cleared.select("row.*"))
 
 
 @dataclass(frozen=True)
-class ShingleWeights:
-    """Inverse item frequencies as whole numbers, so that sums of them are exact. Only common shingles are listed."""
-
-    n_items: int
-    common: np.ndarray
-    n_holders: np.ndarray
-
-    @classmethod
-    def count(cls, items: DataFrame, n_items: int, shingle_words: int) -> ShingleWeights:
-        """However many items there are, the common shingles number at most 255 times those of an average item."""
-
-        def shingle_lists(texts: pa.Array) -> pa.Array:
-            shingles, offsets = _all_shingles(texts, shingle_words)
-            return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
-
-        held = items.select(F.explode(F.array_distinct(F.arrow_udf(shingle_lists, "array<long>")("text"))))
-        counted = held.groupBy("col").count().where(F.col("count") > max(1, n_items / _RARE)).toArrow()
-        common = counted["col"].to_numpy().view(np.uint64)
-        return cls(n_items, np.sort(common), counted["count"].to_numpy()[np.argsort(common)])
-
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        holders = np.ones(len(shingles))
-        is_common, at = _find(self.common, shingles)
-        holders[is_common] = self.n_holders[at[is_common]]
-        return np.rint(4 * np.log2(1 + np.minimum(self.n_items / holders, _RARE))).astype(np.int32)
-
-
-class BenchmarkIndex:
-    """The shingles of some items, and a multi-index of their fingerprints that keeps item sizes apart."""
-
-    def __init__(self, items: pa.Table, weighting: ShingleWeights, rule: MatchRule) -> None:
-        self.item_ids, self.weighting, self.rule = items["item_id"].to_pylist(), weighting, rule
-        self.shingles, self.offsets = _all_shingles(items["text"], rule.shingle_words)
-        self.weights = weighting.of(self.shingles)
-        item_sizes, item_weights = np.diff(self.offsets), group_sums(self.weights, self.offsets)
-        self.sizes = np.unique(item_sizes[item_sizes > 0])
-        self.lightest = np.array([item_weights[item_sizes == size].min() for size in self.sizes])
-
-        fingerprints = np.zeros(len(items), np.uint64)
-        for run in equal_runs(self.offsets[:-1] // _STARTS_AT_ONCE):
-            fingerprints[run] = window_fingerprints(self.shingles, self.weights, self.offsets[run], item_sizes[run])
-        self.fingerprints = HammingIndex(fingerprints, item_sizes, rule.radius, rule.n_blocks)
-
-        self.vocabulary = np.unique(self.shingles)
-        self.sieve_shift = BITS - min(26, len(self.vocabulary).bit_length() + 6)
-        self.sieve = np.zeros(1 << (BITS - self.sieve_shift), bool)
-        self.sieve[self.vocabulary >> self.sieve_shift] = True
-
-    def search(self, texts: pa.Array) -> list[list[tuple]]:
-        """The matches of each text of a chunk."""
-        words = Words.normalized(texts)
-        shingles, offsets = _shingles(words, self.rule.shingle_words)
-        known = self.sieve[(shingles >> self.sieve_shift).view(np.int64)]
-        known[known] = _find(self.vocabulary, shingles[known])[0]
-        found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text in np.flatnonzero(group_sums(known, offsets)):
-            own = slice(*offsets[text : text + 2])
-            for item, (similarity, start, stop) in self._best_windows(shingles[own], known[own]).items():
-                first_word = words.offsets[text] + start
-                end_word = min(words.offsets[text] + stop + self.rule.shingle_words - 1, words.offsets[text + 1])
-                span = words.code_points(text, np.array([words.starts[first_word], words.ends[end_word - 1]]))
-                found[text].append((self.item_ids[item], *span.tolist(), similarity))
+class _Scanner:
+    """What a task needs to know of the benchmark."""
+
+    rule: MatchRule
+    sizes: list[int]
+    weighting: ShingleWeights
+    sieve: BloomFilter
+
+    def passages(self, texts: pa.Array) -> list[list[tuple]]:
+        """Per text, runs of consecutive windows: their size, words, the words' code points, and fingerprints."""
+        words = _words(texts)
+        hashes, found = words.hashes(), [[] for _ in range(len(texts))]
+
+        @cache
+        def bounds_in(text: int) -> np.ndarray:
+            own = slice(*words.offsets[text : text + 2])
+            return words.code_points(text, np.column_stack([words.starts[own], words.ends[own]])).astype(np.int32)
+
+        for size, starts in hopeful_starts(hashes, self.sizes, self.sieve):
+            for text, start, stop in _passage_ranges(starts, size, words.offsets):
+                own = hashes[words.offsets[text] :][start:stop]
+                fingerprints = window_fingerprints(own, size, self.rule, self.weighting)
+                found[text].append((size, own.tobytes(), bounds_in(text)[start:stop].tobytes(), fingerprints))
         return found
 
-    def _best_windows(self, shingles: np.ndarray, known: np.ndarray) -> dict[int, tuple[float, int, int]]:
-        """For each item that one document holds: the similarity and the bounds of its best window."""
-        weights = self.weighting.of(shingles)
-        best: dict[int, tuple[float, int, int]] = {}
-        for item, start, stop in self._candidates(shingles, weights, known):
-            so_far = best.get(item, (0.0,))[0]
-            if so_far < 1:
-                window, own = slice(start, stop), slice(*self.offsets[item : item + 2])
-                ours, theirs = _bag(shingles[window], weights[window]), _bag(self.shingles[own], self.weights[own])
-                shared = (ours & theirs).total()
-                similarity = shared / (ours.total() + theirs.total() - shared)
-                if similarity >= self.rule.min_similarity and similarity > so_far:
-                    best[item] = similarity, start, stop
-        return best
-
-    def _candidates(self, shingles: np.ndarray, weights: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """`(item, start, stop)` for the windows whose fingerprint is within the radius of an item of their size.
-
-        A window shares with an item at most the weight of its shingles that are `known` to the benchmark at all. Where
-        that is too little to pass verification, which is almost everywhere, its fingerprint is not needed.
-        """
-        known_sums, weight_sums = offsets_of(weights * known), offsets_of(weights)
-        reachable = known_sums[-1] / self.lightest >= self.rule.min_similarity
-        sizes, lightest = self.sizes[reachable], self.lightest[reachable]
-        if not len(sizes):
-            return
-        widths = np.minimum(sizes, len(shingles))
-        ahead = known_sums.take(np.arange(len(shingles)) + widths[-1], mode="clip") - known_sums[:-1]
-        hopeful = np.flatnonzero(ahead / lightest.min() >= self.rule.min_similarity)
-        for run in equal_runs(hopeful // _STARTS_AT_ONCE):
-            starts = hopeful[run, None]
-            shared, own = (sums.take(starts + widths, mode="clip") - sums[starts] for sums in (known_sums, weight_sums))
-            possible = shared / np.maximum(own, lightest) >= self.rule.min_similarity
-            row, column = np.nonzero(possible & (starts + widths <= len(shingles)))
-            if len(row):
-                begins, spans = starts[row, 0], widths[column]
-                fingerprints = window_fingerprints(shingles, weights, begins, spans)
-                windows, items = self.fingerprints.within_radius(fingerprints, sizes[column])
-                yield from zip(items.tolist(), begins[windows].tolist(), (begins + spans)[windows].tolist())
-
-
-def window_fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The weighted SimHash of windows that lie close together, as differences of running sums of bit votes."""
-    covered = slice(starts.min(), (starts + sizes).max())
-    signs = 2 * np.unpackbits(shingles[covered].view(np.uint8)).view(np.int8).reshape(-1, BITS) - 1
-    running = np.zeros((len(signs) + 1, BITS), np.int32)
-    np.cumsum(signs * weights[covered, None], axis=0, dtype=np.int32, out=running[1:])
-    return np.packbits(running[starts + sizes - covered.start] > running[starts - covered.start]).view(np.uint64)
-
-
-def _search(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, max_bytes: int) -> tuple[Column, DataFrame | None]:
-    """Each text's matches with the benchmark's first part, and `(digest, more)` for texts that match other parts."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
-    n_items, size = items.agg(F.count("*"), F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()
-    weighting = ShingleWeights.count(items, n_items, rule.shingle_words)
-    n_parts = math.ceil((size or 1) / max_bytes)
-
-    def index_of(part: int) -> Broadcast[BenchmarkIndex]:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        return broadcast_with_code(docs.sparkSession, BenchmarkIndex(own.toArrow(), weighting, rule))
-
-    found = []
-    for index in map(index_of, range(1, n_parts)):
-        found.append(materialize(docs.select(_digest(docs), F.explode(_matches(index)))))
-        index.destroy()
-    more = reduce(DataFrame.union, found).groupBy("digest").agg(F.collect_set("col").alias("more")) if found else None
-    return _matches(index_of(0)), more
-
-
-def _matches(index: Broadcast[BenchmarkIndex]) -> Column:
-    def matches(texts: pa.Array) -> pa.Array:
-        return pa.array([own for chunk in text_chunks(texts) for own in index.value.search(chunk)], pa.list_(_MATCH))
-
-    return F.arrow_udf(matches, _MATCHES)("text")
-
-
-def _digest(docs: DataFrame) -> Column:
-    return F.sha2(docs["text"], 256).alias("digest")
-
-
-def _all_shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """`_shingles` for any amount of text."""
-    parts = [_shingles(Words.normalized(chunk), size) for chunk in text_chunks(texts)]
-    counts = np.concatenate([np.zeros(0, np.int64), *(np.diff(offsets) for _, offsets in parts)])
-    return np.concatenate([np.zeros(0, np.uint64), *(shingles for shingles, _ in parts)]), offsets_of(counts)
-
-
-def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' shingles in order, and the offsets of the texts among them."""
-    # Zeros between the texts let a text of fewer than `size` words form one shingle, and keep texts apart.
-    padded = np.zeros(len(words) + size * len(words.offsets), np.uint64)
-    text_starts = words.offsets[:-1] + size * np.arange(len(words.counts))
-    padded[concatenated_ranges(text_starts, words.counts)] = words.hashes()
-    rolling = np.zeros(len(padded) - size, np.uint64)
-    for skip in range(size):
-        rolling *= GOLDEN
-        rolling += padded[skip : skip + len(rolling)]
-    counts = np.maximum(words.counts - size + 1, words.counts > 0)
-    return scramble(rolling[concatenated_ranges(text_starts, counts)]), offsets_of(counts)
-
-
-def _find(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value is in a sorted array, and if so, where."""
-    at = np.searchsorted(ascending, values)
-    return np.searchsorted(ascending, values, side="right") > at, at
-
-
-def _bag(shingles: np.ndarray, weights: np.ndarray) -> Counter[int]:
-    bag: Counter[int] = Counter()
-    for shingle, weight in zip(shingles.tolist(), weights.tolist()):
-        bag[shingle] = bag.get(shingle, 0) + weight
-    return bag
+    def best_window(self, passage: bytes, bounds: bytes, item: bytes, candidates: list[int]) -> tuple[int, int, float]:
+        words, wanted = np.frombuffer(passage, np.uint64), np.frombuffer(item, np.uint64)
+        similarities = window_similarities(words, wanted, self.rule, self.weighting)
+        best = max(sorted(candidates), key=similarities.__getitem__)
+        spans = np.frombuffer(bounds, np.int32).reshape(-1, 2)[best : best + len(wanted)]
+        return int(spans[0, 0]), int(spans[-1, 1]), float(similarities[best])
+
+
+class _Search:
+    """A benchmark's distinct items as a stored table, and their `_Scanner` as a broadcast."""
+
+    def __init__(self, benchmark: DataFrame, rule: MatchRule, max_filter_bytes: int) -> None:
+        def word_hashes(texts: pa.Array) -> pa.Array:
+            chunks = (np.split(words.hashes(), words.offsets[1:-1]) for words in map(_words, text_chunks(texts)))
+            return pa.array([own.tobytes() for chunk in chunks for own in chunk], pa.binary())
+
+        distinct = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+        hashed = _numbered(distinct.select("item_id", F.arrow_udf(word_hashes, "binary")("text").alias("wanted")))
+        items = hashed.selectExpr("number AS item", "item_id", "wanted", "length(wanted) DIV 8 size").where("size > 0")
+        # Items of `n` different sizes have some `n * n / 2` words, so the sizes are few.
+        n_items, n_words, sizes = items.agg(F.count("*"), F.sum("size"), F.collect_set("size")).first()
+        keys = items.select(F.explode(_per_item(sieve_keys)).alias("key"))
+        weighting, sieve = run_concurrently(
+            benchmark.sparkSession,
+            lambda: _shingle_weights(items, n_items, rule),
+            lambda: BloomFilter.of(keys, 2 * (n_words or 0), max_filter_bytes),
+        )
+        self.items, self.rule, self.weighting = items, rule, weighting
+        self.scanner = broadcast_with_code(benchmark.sparkSession, _Scanner(rule, sorted(sizes), weighting, sieve))
+
+    def passages(self) -> Column:
+        scanner = self.scanner
+
+        def passages(texts: pa.Array) -> pa.Array:
+            found = [own for chunk in text_chunks(texts) for own in scanner.value.passages(chunk)]
+            return pa.array(found, pa.list_(_PASSAGE))
+
+        return F.arrow_udf(passages, _PASSAGES)("text").alias("passages")
+
+    def matches(self, scanned: DataFrame) -> DataFrame:
+        """`(number, matches)` for the rows of `scanned(number, passages)` that have any."""
+        scanner = self.scanner
+
+        def best_windows(passage: pa.Array, bounds: pa.Array, item: pa.Array, candidates: pa.Array) -> pa.Array:
+            columns = (column.to_pylist() for column in (passage, bounds, item, candidates))
+            return pa.array(list(map(scanner.value.best_window, *columns)), _WINDOW)
+
+        passages = scanned.select("number", F.posexplode("passages")).selectExpr("number", "pos AS passage", "col.*")
+        pairs = self._candidates(passages).join(passages, ["number", "passage"]).join(self.items, "item")
+        verify = F.arrow_udf(best_windows, "start long, end long, similarity double").asNondeterministic()
+        verified = pairs.withColumn("best", verify("words", "bounds", "wanted", "starts"))
+        similar = verified.where(F.col("best.similarity") >= self.rule.min_similarity)
+        best = F.expr("max_by(struct(item_id, best.*), (best.similarity, -best.start)) AS match")
+        per_item = similar.groupBy("number", "item").agg(best)
+        return per_item.groupBy("number").agg(F.sort_array(F.collect_list("match")).alias("matches"))
+
+    def _candidates(self, passages: DataFrame) -> DataFrame:
+        """Per passage and item, the `starts` of the windows within the radius. Items are filed under whole balls."""
+        rule, weighting = self.rule, self.weighting
+        segments = covering_segments(rule.radius, rule.n_blocks)
+        own = _per_item(lambda item: window_fingerprints(item, len(item), rule, weighting))[0]
+        filed = _with_block_keys(self.items.select("item", "size", own.alias("fingerprint")), segments)
+        index = as_lookup(materialize(filed.withColumnRenamed("fingerprint", "target")), MAX_BROADCAST_KEYS)
+
+        windows = passages.selectExpr("number", "passage", "size", "posexplode(fingerprints) AS (start, fingerprint)")
+        probes = _with_block_keys(windows, [segment._replace(radius=0) for segment in segments])
+        close = probes.join(index, "key").where(f"bit_count(fingerprint ^ target) <= {rule.radius}")
+        return close.groupBy("number", "passage", "item").agg(F.collect_set("start").alias("starts"))
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words.normalized(texts).with_unspaced_scripts_split()
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _per_item(hashes_of: Callable[[np.ndarray], np.ndarray]) -> Column:
+    def lists(items: pa.Array) -> pa.Array:
+        hashes = [hashes_of(np.frombuffer(item, np.uint64)).view(np.int64) for item in items.to_pylist()]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+    return F.arrow_udf(lists, "array<long>")("wanted")
+
+
+def _shingle_weights(items: DataFrame, n_items: int, rule: MatchRule) -> ShingleWeights:
+    """However many items there are, the common shingles number at most `RARE` times those of an average item."""
+    held = items.select(F.explode(_per_item(lambda item: np.unique(rule.shingles(item, len(item))))))
+    counted = held.groupBy("col").count().where(F.col("count") > max(1, n_items / RARE)).toArrow()
+    common = counted["col"].to_numpy().view(np.uint64)
+    return ShingleWeights(n_items, np.sort(common), counted["count"].to_numpy()[np.argsort(common)])
+
+
+def _with_block_keys(rows: DataFrame, segments: list[Segment]) -> DataFrame:
+    """Replace `size` by a `key` for each value within the radius of each segment of the `fingerprint`."""
+    keys = ", ".join(
+        f"transform(array({', '.join(f'{flip}L' for flip in ball(segment.width, segment.radius))}), flip -> "
+        f"shiftleft(size * {BITS}L + {segment.shift}, 32) | "
+        f"(shiftrightunsigned(fingerprint, {segment.shift}) & {segment.mask}L) ^ flip)"
+        for segment in segments
+    )
+    return rows.withColumn("key", F.expr(f"explode(concat({keys}))")).drop("size")
+
+
+def _passage_ranges(starts: np.ndarray, size: int, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Keep ranges of window starts within their texts and merge them: `(text, start, stop)` in that text's words."""
+    texts = np.searchsorted(offsets, starts[1], side="right") - 1
+    lengths = np.diff(offsets)[texts]
+    lows, highs = (starts - offsets[texts]).clip(0, np.maximum(lengths - size, 0))
+    opens = np.append(True, (texts[1:] != texts[:-1]) | (lows[1:] > highs[:-1] + 1))
+    for text, length, low, high in zip(texts[opens], lengths[opens], lows[opens], highs[np.roll(opens, -1)]):
+        step = max(_WINDOWS_PER_PASSAGE, size)
+        for first in range(low, high + 1, step):
+            yield text, first, min(min(first + step - 1, high) + size, length)

@@ -5,10 +5,6 @@ from __future__ import annotations
 from itertools import combinations, pairwise
 from typing import NamedTuple
 
-import numpy as np
-
-from hoopcast.llm.arrays import concatenated_ranges
-
 BITS = 64
 
 
@@ -39,36 +35,3 @@ def covering_segments(max_distance: int, n_segments: int) -> list[Segment]:
 def ball(width: int, radius: int) -> list[int]:
     """Every mask of `width` bits that has at most `radius` of them set."""
     return [sum(1 << bit for bit in bits) for count in range(radius + 1) for bits in combinations(range(width), count)]
-
-
-class HammingIndex:
-    """A multi-index in memory, in which a query meets only the entries of its own group.
-
-    Entries are filed under the whole ball around each of their segments, so a query makes one probe per segment.
-    """
-
-    def __init__(self, fingerprints: np.ndarray, groups: np.ndarray, radius: int, n_segments: int) -> None:
-        self.fingerprints, self.radius = fingerprints, radius
-        segments = covering_segments(radius, n_segments)
-        self.shifts = np.array([segment.shift for segment in segments], np.uint64)
-        self.masks = np.array([segment.mask for segment in segments], np.uint64)
-        balls = (np.array(ball(segment.width, segment.radius), np.uint64) for segment in segments)
-        keys = np.hstack([own[:, None] ^ flips for own, flips in zip(self._keys(fingerprints, groups).T, balls)])
-        order = np.argsort(keys, axis=None)
-        self.entries = (order // keys.shape[1]).astype(np.int32)
-        self.keys, starts = np.unique(keys.ravel()[order], return_index=True)
-        self.starts = np.append(starts, keys.size)
-
-    def within_radius(self, queries: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of all pairs of a query and an entry within the radius, ordered by query."""
-        keys = self._keys(queries, groups).ravel()
-        starts, stops = (self.starts[np.searchsorted(self.keys, keys, side)] for side in ("left", "right"))
-        query = np.repeat(np.arange(len(keys)) // len(self.shifts), stops - starts)
-        entry = self.entries[concatenated_ranges(starts, stops - starts)]
-        close = np.bitwise_count(queries[query] ^ self.fingerprints[entry]) <= self.radius
-        return np.divmod(np.unique(query[close] * len(self.fingerprints) + entry[close]), len(self.fingerprints))
-
-    def _keys(self, fingerprints: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        """A column per segment: the group and the segment in the upper half, the segment's bits in the lower."""
-        tables = groups[:, None].astype(np.uint64) * BITS + self.shifts
-        return tables << BITS // 2 | fingerprints[:, None] >> self.shifts & self.masks

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,21 @@ import pyarrow.compute as pc
 
 from hoopcast.llm.arrays import GOLDEN, concatenated_ranges, offsets_of, scramble, utf8_bytes
 
+# Ranges of code points of the scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han.
+UNSPACED_SCRIPTS = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+)
+# General, East Asian and full-width punctuation.
+WIDE_PUNCTUATION = ((0x2000, 0x206F), (0x3000, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20))
+# Arrows, boxes and other signs, private use, the replacement character, and emoji.
+WIDE_SYMBOLS = ((0x2070, 0x2FFF), (0xE000, 0xF8FF), (0xFFFD, 0xFFFD), (0x1F000, 0x1FAFF))
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -22,6 +38,16 @@ def is_among(data: np.ndarray, characters: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), bool)
 
 
+def wide_characters(data: np.ndarray, ranges: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters in some ranges beyond U+07FF start in the `data` of `Words`, and their numbers of bytes."""
+    starts = np.flatnonzero(data >= 0xE0)
+    lead, *rest = (data[starts + skip].astype(np.int32) for skip in range(4))
+    sizes = 3 + (lead >= 0xF0)
+    points = ((lead & 15) << 18 | (rest[0] & 63) << 12 | (rest[1] & 63) << 6 | rest[2] & 63) >> 6 * (4 - sizes)
+    inside = np.any([(low <= points) & (points <= high) for low, high in ranges], axis=0)
+    return starts[inside], sizes[inside]
+
+
 @dataclass(frozen=True)
 class Words:
     """Word `i` is `data[starts[i]:ends[i]]`, and text `t` has the words from `offsets[t]` up to `offsets[t + 1]`."""
@@ -50,11 +76,10 @@ class Words:
         """Runs of letters and digits, in lower case."""
         data, text_starts = _spaced_bytes(pc.utf8_lower(texts))
         in_word = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data > 127)
-        # Punctuation beyond ASCII: U+0080 to U+00BF, U+2000 to U+2FFF and U+3000 to U+303F.
+        # The signs from U+0080 to U+00BF.
         latin = np.flatnonzero(data == 0xC2)
-        wide = np.flatnonzero(data - np.uint8(0xE2) < 2)
-        wide = wide[(data[wide] == 0xE2) | (data[wide + 1] == 0x80)]
-        in_word[np.concatenate([latin, latin + 1, wide, wide + 1, wide + 2])] = False
+        wide = concatenated_ranges(*wide_characters(data, WIDE_PUNCTUATION + WIDE_SYMBOLS))
+        in_word[np.concatenate([latin, latin + 1, wide])] = False
         return cls._from_mask(data, text_starts, in_word)
 
     @classmethod
@@ -62,6 +87,20 @@ class Words:
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T.copy()
         return cls(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
 
+    def cut_at(self, positions: np.ndarray) -> Words:
+        """Split the words at those of the positions in `data` that lie inside one."""
+        if not len(positions):
+            return self
+        cuts = np.unique(positions)
+        cuts = cuts[np.searchsorted(self.starts, cuts) > np.searchsorted(self.ends, cuts, side="right")]
+        starts, ends = (np.sort(np.append(bounds, cuts)) for bounds in (self.starts, self.ends))
+        return Words(self.data, self.text_starts, starts, ends, np.searchsorted(starts, self.text_starts))
+
+    def with_unspaced_scripts_split(self) -> Words:
+        """Make each character of the `UNSPACED_SCRIPTS` a word of its own."""
+        starts, sizes = wide_characters(self.data, UNSPACED_SCRIPTS)
+        return self.cut_at(np.append(starts, starts + sizes))
+
     def __len__(self) -> int:
         return len(self.starts)
 

@@ -3,76 +3,142 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from hoopcast.llm.decontamination import MatchRule, drop_contaminated, find_benchmark_items
-from tests.llm.corpus import documents, plan_of, prose
+from hoopcast.llm.decontamination import MatchRule, _with_block_keys, drop_contaminated, find_benchmark_items
+from hoopcast.llm.hamming import covering_segments
+from hoopcast.session import small_table
+from tests.llm.corpus import documents, in_any_order, plan_of, prose
+from tests.llm.test_simhash import near_pairs, wandering_fingerprints
+from tests.test_passes import Counted
 
 ITEMS = "item_id long, text string"
 
 
-def shingles(text):
-    words = re.findall(r"\w+", text.lower())
-    return [tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))]
+def grams(words, width):
+    return Counter(tuple(words[i : i + width]) for i in range(len(words) - width + 1))
 
 
 def plain_similarities(texts, items):
     """The best weighted Jaccard similarity of any window of each text to each item, where it reaches 0.8."""
-    holders = Counter(shingle for item in items for shingle in set(shingles(item)))
+    texts, items = ([re.findall(r"\w+", text.lower()) for text in own] for own in (texts, items))
+    widths = [min(max(len(item) // 12, 1), 5) for item in items]
+    holders = Counter(shingle for item, width in zip(items, widths) for shingle in grams(item, width))
 
     def weight(bag):
         return sum(n * round(4 * math.log2(1 + len(items) / max(1, holders[shingle]))) for shingle, n in bag.items())
 
+    def similarity(window, item, width):
+        runs = grams(item, min(len(item), 3))
+        if (runs - grams(window, min(len(item), 3))).total() > (max(3, runs.total() // 4) if len(item) >= 9 else 0):
+            return 0
+        return weight(grams(window, width) & grams(item, width)) / weight(grams(window, width) | grams(item, width))
+
     best = {}
-    for doc_id, own in enumerate(map(shingles, texts)):
-        for item_id, wanted in enumerate(map(shingles, items)):
-            if set(own) & set(wanted):
-                windows = (Counter(own[i : i + len(wanted)]) for i in range(max(1, len(own) - len(wanted) + 1)))
-                best[doc_id, item_id] = max(weight(w & Counter(wanted)) / weight(w | Counter(wanted)) for w in windows)
+    for doc_id, own in enumerate(texts):
+        for item_id, (item, width) in enumerate(zip(items, widths)):
+            if 2 * len(set(own) & set(item)) >= len(set(item)):
+                windows = (own[i : i + len(item)] for i in range(max(1, len(own) - len(item) + 1)))
+                best[doc_id, item_id] = max(similarity(window, item, width) for window in windows)
     return {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
 
 
-@pytest.mark.parametrize("max_index_bytes", [1_000_000, 10_000])
-def test_matches_equal_brute_force(spark, max_index_bytes):
+def matches_by_document(found):
+    return {row.doc_id: list(map(tuple, row.matches)) for row in found.collect()}
+
+
+@pytest.mark.parametrize("max_filter_bytes", [1_000_000, 16])
+def test_matches_equal_brute_force(spark, max_filter_bytes):
     rng = random.Random(0)
     instruction = "Read the following passage with care and then answer the question below it"
     items = [f"{instruction} {prose(rng, rng.randint(10, 90))}" for _ in range(12)]
     items += [prose(rng, rng.randint(6, 90)) for _ in range(12)]
+    items += ["solo", "two words", "just three words", "tick tick tock " * 6 + "boom", "la " * 30]
     texts = [f"{prose(rng, 50)} {instruction} {prose(rng, 50)}"]
     for item in items * 4:
         words = item.split()
         for _ in range(rng.randint(0, 2)):
-            at = rng.randrange(len(words))
+            at = rng.randrange(max(len(words), 1))
             words[at : at + rng.randint(0, 1)] = ["edited"] * rng.randint(0, 1)
         texts.append(" ".join([prose(rng, rng.choice([0, 30])), *words, prose(rng, rng.choice([0, 30]))]))
 
     docs, benchmark = documents(spark, enumerate(texts)), documents(spark, enumerate(items), ITEMS)
-    rows = find_benchmark_items(docs, benchmark, MatchRule(), max_index_bytes).collect()
+    rows = find_benchmark_items(docs, benchmark, MatchRule(), max_filter_bytes).collect()
     found = {(row.doc_id, match.item_id): match.similarity for row in rows for match in row.matches}
-    assert found == pytest.approx(plain_similarities(texts, items))
+    expected = plain_similarities(texts, items)
+    assert set(found) == set(expected) and found == pytest.approx(expected)
     assert 10 < sum(similarity < 1 for similarity in found.values()) and len(found) < len(texts) - 10
-    clean = drop_contaminated(docs, benchmark, MatchRule(), max_index_bytes)
+    clean = drop_contaminated(docs, benchmark, MatchRule(), max_filter_bytes)
     assert clean.columns == docs.columns
     assert {row.doc_id for row in clean.collect()} == set(range(len(texts))) - {doc_id for doc_id, _ in found}
 
 
+def test_one_edit_does_not_hide_an_item_and_shuffled_words_are_no_match(spark):
+    rng = random.Random(2)
+    items = [prose(rng, size).split() for size in range(12, 72)]
+    edits = [(0, ["edited"]), (1, ["edited"]), (1, [])]
+    edited = [[*item[: len(item) // 2], *new, *item[len(item) // 2 + n :]] for n, new in edits for item in items]
+    clean = [rng.sample(item, len(item)) for item in items] + [item[: len(item) // 2] for item in items]
+    texts = (" ".join([prose(rng, 40), *words, prose(rng, 40)]) for words in edited + clean)
+    counted, benchmark = Counted(spark), documents(spark, enumerate(map(" ".join, items)), ITEMS)
+    docs = counted(small_table(spark, enumerate(texts), "doc_id long, text string"))
+    found = {doc_id for doc_id, own in matches_by_document(find_benchmark_items(docs, benchmark)).items() if own}
+    assert len(found) >= 0.98 * len(edited) and max(found) < len(edited)
+    assert counted.total.value == len(edited + clean)
+
+
+def test_short_and_unspaced_items_are_found_inside_documents(spark):
+    question = "世界上最高的山峰位于哪两个国家的边界，它有多高？"
+    benchmark = documents(spark, [(1, "Who wrote Paradise Lost?"), (2, question)], ITEMS)
+    texts = [
+        "We asked: who wrote Paradise Lost, and when?",
+        "Paradise lost, who wrote back?",
+        f"今天的题目是{question[:-1]}请回答。",
+        f"Quiz{question.replace('两', '几').replace('，', ' ')}",
+        "世界上最长的河流流经很多个国家。",
+    ]
+    docs = documents(spark, enumerate(texts))
+    assert matches_by_document(find_benchmark_items(docs, benchmark)) == {
+        0: [(1, 10, 33, 1.0)],
+        1: [],
+        2: [(2, 6, 29, 1.0)],
+        3: [(2, 4, 27, 21 / 23)],
+        4: [],
+    }
+    assert "Exchange" not in plan_of(drop_contaminated(docs, benchmark))
+
+
+@pytest.mark.parametrize("radius, n_segments", [(2, 2), (5, 4), (17, 6)])
+def test_the_blocks_return_everything_of_a_size_within_their_radius(spark, radius, n_segments):
+    values = np.array(wandering_fingerprints(radius, 400), np.uint64)
+    numbered = [(n, n % 3, value) for n, value in enumerate(values.view(np.int64).tolist())]
+    rows = small_table(spark, numbered, "n int, size int, fingerprint long")
+    segments = covering_segments(radius, n_segments)
+    probes = _with_block_keys(rows, [segment._replace(radius=0) for segment in segments]).toDF("m", "own", "key")
+    close = probes.join(_with_block_keys(rows, segments), "key").where(f"bit_count(own ^ fingerprint) <= {radius}")
+    expected = [(a, b) for a, b in near_pairs(values, radius).tolist() if a % 3 == b % 3]
+    assert sorted(close.select("m", "n").distinct().collect()) == expected
+
+
 def test_odd_rows(spark):
     item = "Which é of these seven words comes last?"
     disguised = "WHICH É of these,\nseven — words comes last"
     long = prose(random.Random(1), 200_000)
     benchmark = documents(spark, [(1, item), (1, item), (None, "Yes or no"), (2, None), (3, ""), (4, "?")], ITEMS)
     rows = [(1, None), (2, ""), (None, f"😀 {disguised}. {item}"), (3, "yes or no"), (3, "yes or no")]
-    rows += [(4, "say yes or no"), (5, f"{long} {item}")]
-    found = find_benchmark_items(documents(spark, rows), benchmark)
-    assert "Exchange" not in plan_of(found)
-    assert [list(map(tuple, row.matches)) for row in found.collect()] == [
-        [],
-        [],
-        [(1, 2, 2 + len(disguised), 1.0)],
-        [(None, 0, 9, 1.0)],
-        [(None, 0, 9, 1.0)],
-        [],
-        [(1, len(long) + 1, len(long) + len(item), 1.0)],
+    rows += [(4, "say yes or"), (4, "no more"), (5, f"{long} {item}"), (6, "yes or no " * 5_000)]
+    found = find_benchmark_items(documents(spark, rows).coalesce(1), benchmark).collect()
+    assert in_any_order((row.doc_id, list(map(tuple, row.matches))) for row in found) == [
+        (1, []),
+        (2, []),
+        (3, [(None, 0, 9, 1.0)]),
+        (3, [(None, 0, 9, 1.0)]),
+        (4, []),
+        (4, []),
+        (5, [(1, len(long) + 1, len(long) + len(item), 1.0)]),
+        (6, [(None, 0, 9, 1.0)]),
+        (None, [(1, 2, 2 + len(disguised), 1.0)]),
     ]
 
 

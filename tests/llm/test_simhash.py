@@ -6,7 +6,6 @@ import pytest
 import xxhash
 
 from hoopcast.llm.components import component_roots
-from hoopcast.llm.hamming import HammingIndex
 from hoopcast.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
 from hoopcast.session import small_table
 from tests.llm.corpus import documents, in_any_order, prose
@@ -80,14 +79,6 @@ def test_links_connect_what_all_pairs_would(spark, max_distance, n_segments, max
     assert found == component_numbers(len(values), near_pairs(values, max_distance))
 
 
-@pytest.mark.parametrize("radius, n_segments", [(2, 2), (5, 4), (17, 6)])
-def test_the_index_returns_everything_within_its_radius(radius, n_segments):
-    values = np.array(wandering_fingerprints(radius, 400), np.uint64)
-    groups = np.arange(len(values)) % 3
-    found = HammingIndex(values, groups, radius, n_segments).within_radius(values, groups)
-    assert np.transpose(found).tolist() == [[a, b] for a, b in near_pairs(values, radius).tolist() if a % 3 == b % 3]
-
-
 def test_components_spread_over_many_tasks(spark):
     rng = random.Random(0)
     chain = rng.sample(range(200), 200)
