@@ -3,111 +3,40 @@
 Overlapping heuristics each call a document good or junk, or abstain. From how often they agree over the whole corpus,
 expectation-maximisation estimates how accurate each is on good text and on junk (Dawid and Skene, 1979). The posterior
 labels then train a linear scorer on hashed features, which also judges documents on which the heuristics are silent.
+Short and spoiled excerpts of the corpus are labelled the same way, so that the scorer knows texts of every length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import random
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.llm.arrays import GOLDEN, feature_slots, group_sums, text_chunks
+from hoopcast.llm.arrays import group_sums, text_chunks
 from hoopcast.llm.fitting import bounded_sample, minimize
-from hoopcast.llm.words import Words
+from hoopcast.llm.quality_signals import FEATURE_BITS, GOOD, JUNK, LABELLERS, Units, hashed_features, votes
 from hoopcast.models.network import sigmoid
 
-FEATURE_BITS = 16
 MAX_TRAINING_DOCUMENTS = 10_000
 MAX_TRAINING_BYTES = 8 << 20
-ABSTAIN, GOOD, JUNK = 0, 1, 2
-
-_LOWER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL, _LINE_END = (1 << bit for bit in range(6))
-_FEWEST_WORDS_TO_VOTE = 20
-# Features are averaged as if a text had this many more words, so that a very short one stays close to the prior.
-_SMOOTHING_WORDS = 8
-_L2_PENALTY = 1e-3
-
-
-def _byte_classes() -> np.ndarray:
-    """Bytes beyond ASCII count as lower-case letters, so that no script is taken for junk."""
-    classes = np.full(256, _SYMBOL, np.uint8)
-    classes[128:] = classes[ord("a") : ord("z") + 1] = _LOWER
-    classes[ord("A") : ord("Z") + 1] = _UPPER
-    classes[ord("0") : ord("9") + 1] = _DIGIT
-    classes[list(b".,;:?'\"()-")] = _PUNCTUATION
-    classes[list(b" \t\v\f\r")] = 0
-    classes[ord("\n")] = _LINE_END
-    return classes
-
-
-class WordTraits:
-    """What heuristics and features know about each word of some texts."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        self.words = words = Words.between_spaces(texts)
-        self.hashes = words.hashes()
-        self.lengths = words.ends - words.starts
-        self.classes = np.bitwise_or.reduceat(_byte_classes().take(words.data), words.starts)
-        self.opens_text = np.diff(words.text_numbers, prepend=-1) > 0
-        self.word_gap = self._gap(self.hashes)
-        self.pair_gap = self._gap(self.previous(self.hashes) * GOLDEN + self.hashes)
-
-    def has(self, classes: int) -> np.ndarray:
-        return self.classes & classes > 0
-
-    def previous(self, values: np.ndarray) -> np.ndarray:
-        """The value of the word before, or zero at the start of a text."""
-        return np.roll(values, 1) * ~self.opens_text
-
-    def _gap(self, hashes: np.ndarray) -> np.ndarray:
-        """How many words back the same hash last stood in the same text; infinite if it is new."""
-        # With the position in place of a hash's lowest bits, one plain sort lines up each word's occurrences.
-        per_text, bits = hashes + self.words.text_numbers.view(np.uint64) * GOLDEN, len(hashes).bit_length()
-        keys = np.sort(per_text >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
-        positions = (keys & ((1 << bits) - 1)).view(np.int64)
-        repeats = np.flatnonzero(np.diff(keys >> bits) == 0)
-        gaps = np.full(len(hashes), np.inf, np.float32)
-        gaps[positions[repeats + 1]] = positions[repeats + 1] - positions[repeats]
-        return gaps
-
-
-class Labeller(NamedTuple):
-    """Votes on the share of a text's words that it flags: good up to `good_until`, junk from `junk_from`."""
-
-    name: str
-    flags: Callable[[WordTraits], np.ndarray]
-    good_until: float
-    junk_from: float
-
-
-LABELLERS = (
-    Labeller("symbols", lambda w: w.has(_SYMBOL), 0.1, 0.25),
-    Labeller("not_letters_only", lambda w: w.has(_SYMBOL | _DIGIT | _PUNCTUATION), 0.35, 0.45),
-    Labeller("no_lower_case", lambda w: ~w.has(_LOWER), 0.15, 0.3),
-    Labeller("not_prose", lambda w: ~w.has(_LOWER) | w.has(_SYMBOL | _DIGIT), 0.2, 0.3),
-    Labeller("no_function_words", lambda w: (w.classes != _LOWER) | (w.lengths > 3), 0.9, 0.95),
-    Labeller("stutter", lambda w: w.word_gap <= 2, 0.1, 0.25),
-    Labeller("recurring_words", lambda w: w.word_gap <= 16, 0.3, 0.45),
-    Labeller("recurring_pairs", lambda w: w.pair_gap <= 16, 0.15, 0.3),
-    Labeller("looping_passages", lambda w: w.pair_gap <= 256, 0.3, 0.5),
-    Labeller("small_vocabulary", lambda w: w.word_gap <= 64, 0.5, 0.65),
-)
-
 
-def votes(traits: WordTraits) -> np.ndarray:
-    """A row per text, with `ABSTAIN`, `GOOD` or `JUNK` for each of the `LABELLERS`."""
-    counts = traits.words.counts
-    columns = []
-    for labeller in LABELLERS:
-        share = group_sums(labeller.flags(traits), traits.words.offsets) / np.maximum(counts, 1)
-        vote = np.select([share <= labeller.good_until, share >= labeller.junk_from], [GOOD, JUNK], ABSTAIN)
-        columns.append(np.where(counts >= _FEWEST_WORDS_TO_VOTE, vote, ABSTAIN))
-    return np.stack(columns, axis=1).astype(np.int8)
+# Features are averaged as if a text had this many more units, so that one odd word is not yet junk.
+_SMOOTHING_UNITS = 2
+_L2_PENALTY = 1e-2
+_EXCERPTS = 4_000
+# Ways to spoil an excerpt, for kinds of junk of which the sample may have no example.
+_SPOILERS = (
+    lambda text: re.sub(r"\w", lambda letter: str(ord(letter[0]) % 10), text),
+    lambda text: re.sub(r"\w", lambda letter: "#$%&*+/<=>@^_|~█😀"[ord(letter[0]) % 17], text),
+    lambda text: re.sub(r"(\S)(\S+)", lambda word: word[1] * len(word[0]), text),
+    lambda text: re.sub(r"[\s.,]", "", text),
+)
 
 
 @dataclass(frozen=True)
@@ -163,7 +92,7 @@ class QualityModel:
         """
 
         def vote_lists(texts: pa.Array) -> pa.Array:
-            flat = np.concatenate([votes(WordTraits(chunk)).ravel() for chunk in text_chunks(texts)])
+            flat = np.concatenate([votes(Units(chunk)).ravel() for chunk in text_chunks(texts)])
             return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(LABELLERS)), flat)
 
         voted = docs.select(F.arrow_udf(vote_lists, "array<tinyint>")("text").alias("votes"), "text")
@@ -178,22 +107,22 @@ class QualityModel:
         """The probability that each text is good; 0 for one without words."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([self._scores(WordTraits(chunk)) for chunk in text_chunks(texts)]))
+            return pa.array(np.concatenate([self._scores(Units(chunk)) for chunk in text_chunks(texts)]))
 
         return F.arrow_udf(scores, "double")(text)
 
-    def _scores(self, traits: WordTraits) -> np.ndarray:
-        words = traits.words
-        sums = group_sums(self.weights[_features(traits)].sum(axis=0), words.offsets)
-        return sigmoid(self.bias + sums / (words.counts + _SMOOTHING_WORDS)) * (words.counts > 0)
+    def _scores(self, units: Units) -> np.ndarray:
+        words = units.words
+        sums = group_sums(self.weights[hashed_features(units)].sum(axis=0), words.offsets)
+        return sigmoid(self.bias + sums / (words.counts + _SMOOTHING_UNITS)) * (words.counts > 0)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel | None = None, threshold: float = 0.5) -> DataFrame:
     """Per row of `docs(doc_id, text)`: `doc_id`, the `score` from 0 to 1, and whether it is `kept`.
 
     Without a `model`, one is fitted on `docs`. A score equal to the threshold is kept. Null and empty texts score 0,
-    and long ones are scored in full. Repeated rows and null IDs are each scored, other columns are ignored, and an
-    empty table gives an empty result.
+    and all others are scored in full and by one rule, however long they are and with or without spaces. Repeated rows
+    and null IDs are each scored, other columns are ignored, and an empty table gives an empty result.
     """
     score = (model or QualityModel.fit(docs)).score_column(F.col("text"))
     return docs.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= threshold)
@@ -204,18 +133,15 @@ def drop_low_quality(docs: DataFrame, model: QualityModel | None = None, thresho
     return docs.where((model or QualityModel.fit(docs)).score_column(F.col("text")) >= threshold)
 
 
-def _features(traits: WordTraits) -> np.ndarray:
-    """A column of slots per word: the word, its shape, its neighbour's, and how soon it and its pair recur."""
-    classes = traits.classes.astype(np.uint16)
-    word_gap, pair_gap = (np.frexp(np.minimum(gap, 256))[1] for gap in (traits.word_gap, traits.pair_gap))
-    families = (
-        traits.hashes,
-        classes << 4 | np.minimum(traits.lengths, 15),
-        classes << 8 | traits.previous(classes),
-        word_gap << 4 | pair_gap,
-        word_gap,
-    )
-    return np.stack([feature_slots(values, family, FEATURE_BITS) for family, values in enumerate(families)])
+def _excerpts(texts: list[str]) -> Iterator[str]:
+    """Up to 64 words from the starts of sentences, mostly far fewer. Every fourth is spoiled in one or two ways."""
+    rng = random.Random(0)
+    for number, text in enumerate(rng.choices(texts, k=_EXCERPTS)):
+        start, n_words = text.rfind(".", 0, rng.randint(0, len(text))) + 1, int(2 ** rng.uniform(0, 6))
+        excerpt = " ".join(text[start : start + 20 * n_words].split()[:n_words])
+        for spoil in rng.sample(_SPOILERS, rng.randint(1, 2)) if number % 4 == 0 else ():
+            excerpt = spoil(excerpt)
+        yield excerpt
 
 
 def _fit_scorer(label_model: LabelModel, texts: pa.ChunkedArray) -> QualityModel:
@@ -224,13 +150,14 @@ def _fit_scorer(label_model: LabelModel, texts: pa.ChunkedArray) -> QualityModel
     if not len(texts):
         return QualityModel(label_model, bias, np.zeros(1 << FEATURE_BITS))
 
+    excerpts = pa.array(_excerpts(texts.fill_null("").to_pylist()), texts.type)
     parts = []
-    for traits in map(WordTraits, text_chunks(texts)):
-        cells, counts = np.unique(traits.words.text_numbers << FEATURE_BITS | _features(traits), return_counts=True)
+    for units in map(Units, text_chunks(pa.chunked_array([*texts.chunks, excerpts]))):
+        words = units.words
+        cells, counts = np.unique(words.text_numbers << FEATURE_BITS | hashed_features(units), return_counts=True)
         text, slot = np.divmod(cells, 1 << FEATURE_BITS)
-        shares = counts / (traits.words.counts[text] + _SMOOTHING_WORDS)
-        n_cells = np.bincount(text, minlength=len(traits.words.counts))
-        parts.append((slot, shares, n_cells, label_model.posterior(votes(traits))))
+        n_cells = np.bincount(text, minlength=len(words.counts))
+        parts.append((slot, counts / (words.counts[text] + _SMOOTHING_UNITS), n_cells, label_model.posterior(votes(units))))
     slots, values, n_cells, targets = (np.concatenate(arrays) for arrays in zip(*parts))
     rows = np.repeat(np.arange(len(targets)), n_cells)
 

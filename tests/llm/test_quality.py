@@ -1,9 +1,13 @@
+import base64
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from hoopcast.llm.quality import ABSTAIN, GOOD, JUNK, LabelModel, QualityModel, drop_low_quality, quality_scores
+from hoopcast.llm.quality import LabelModel, QualityModel, drop_low_quality, quality_scores
+from hoopcast.llm.quality_signals import ABSTAIN, GOOD, JUNK, LABELLERS, Units, hashed_features, votes
 from tests.llm.corpus import documents, plan_of, prose
 
 # Ways to spoil a text, made up for the test.
@@ -46,6 +50,63 @@ def test_unseen_junk_goes_and_good_text_stays(spark, model):
     assert [row.doc_id for row in kept.collect()] == [n for n in range(300) if n % 5]
 
 
+CHINESE = "春天到了，河边的柳树发出了新芽。孩子们放学以后喜欢在草地上放风筝，老人则坐在长椅上聊天。"
+
+
+def test_junk_goes_and_prose_stays_at_any_length_and_spacing(spark, model):
+    rng = random.Random(5)
+    junk = ["x" * 100_000, "#$%^&*" * 20_000, "404", "😀" * 500, "哈" * 3_000, "-" * 80]
+    junk += [base64.b64encode(rng.randbytes(30_000)).decode(), "".join(rng.choices("abcdefghijklmnop", k=9_000))]
+    junk += [" ".join(text.split()[:10]) for n, text in examples(6, 200) if n % 5 == 0]
+    good = [CHINESE, CHINESE[:16], "Thank you.", "Hello, world!", "Мы гуляли по парку и говорили о книгах."]
+    good += [" ".join(text.split()[:10]) for n, text in examples(6, 100) if n % 5]
+    kept = drop_low_quality(documents(spark, enumerate(junk + good)), model)
+    assert [row.text[:100] for row in kept.collect()] == [text[:100] for text in good]
+
+
+def plain_votes(text):
+    """For ASCII texts whose words are not too long, one word at a time."""
+    words = text.split()
+    pairs = list(zip(["", *words], words))
+
+    def having(pattern):
+        return sum(bool(re.search(pattern, word)) for word in words)
+
+    def recurring(values, reach):
+        return sum(value in values[max(i - reach, 0) : i] for i, value in enumerate(values))
+
+    symbol = r"""[^\w.,;:!?'"()-]|!!"""
+    flagged = {
+        "symbols": having(symbol),
+        "not_letters_only": having("[^A-Za-z]"),
+        "no_lower_case": having("^[^a-z]*$"),
+        "not_prose": having(f"^[^a-z]*$|[0-9]|{symbol}"),
+        "no_function_words": len(words) - having("^[a-z]{1,3}$") + bool(re.fullmatch("[a-z]{1,3}", words[-1])),
+        "stutter": recurring(words, 2),
+        "recurring_words": recurring(words, 16),
+        "recurring_pairs": recurring(pairs, 16),
+        "looping_passages": recurring(pairs, 256),
+        "small_vocabulary": recurring(words, 64),
+        "few_letters": len(re.findall("[^A-Za-z ]", text)),
+        "held_keys": len(re.findall(r"(\S)(?=\1\1)", text)),
+        "run_together": 0,
+    }
+    for name, _, good_until, junk_from, doubt, counts_characters in LABELLERS:
+        size = len("".join(words) if counts_characters else words)
+        share = (flagged[name] + doubt * (good_until + junk_from) / 2) / (size + doubt)
+        yield GOOD if share <= good_until else JUNK if share >= junk_from else ABSTAIN
+
+
+def test_votes_and_scores_equal_those_of_one_text_at_a_time(spark, model):
+    texts = [" ".join(text.encode("ascii", "ignore").decode().split()[: 1 + n * 3]) for n, text in examples(7, 80)]
+    texts += ["404", "aaaah nooooo", "1 + 1 = 2"]
+    assert votes(Units(pa.array(texts, pa.large_string()))).tolist() == [list(plain_votes(text)) for text in texts]
+    for text, row in zip(texts, quality_scores(documents(spark, enumerate(texts)), model).collect(), strict=True):
+        slots = hashed_features(Units(pa.array([text], pa.large_string())))
+        log_odds = model.bias + sum(model.weights[slot] for slot in slots.flat) / (len(text.split()) + 2)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-log_odds)), abs=1e-9)
+
+
 def test_odd_rows(spark, model):
     long = prose(random.Random(2), 200_000)
     rows = [(1, None), (2, ""), (3, " \n"), (None, "A short note."), (4, long), (4, long)]
