@@ -4,9 +4,9 @@ Distinct vectors are dealt into shards by hash, and each shard's graph is built
 then queried with its own vectors and those of all shards before it, so that each pair of vectors is looked at once and
 links are symmetric. Tasks read the stored shards directly; vectors are not shuffled again.
 
-A beam holds only so many nodes, while a vector may have any number of near copies. So the nodes that a graph joins by
-short edges form clumps, and a query that comes near one node of a clump is verified against all of it. Tasks return
-counts and a spanning forest, never the pairs.
+A beam holds only so many nodes, while a vector may have any number of near copies. Queries whose beams overflow are
+gathered into clumps, each within the linking angle of one of them, and the triangle inequality around a clump's centre
+settles most of its pairs unseen. Tasks return counts and a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ StoredShard = dict[str, np.ndarray]
 _PRODUCTS_AT_ONCE = 1 << 20
 # Room for rounding where single precision or the triangle inequality decides what is verified.
 _SLACK = 1e-5
+# A clump compares its centre with the whole shard. Fewer queries than this first try a beam that is wider by a factor.
+_MIN_CLUMP = 32
+_WIDENING = 4
 
 
 @dataclass(frozen=True)
@@ -101,21 +105,27 @@ class Vectors:
     def cosines(self, own: np.ndarray | slice, other: Vectors, theirs: np.ndarray | slice) -> np.ndarray:
         return self.exact[own] @ other.exact[theirs].T / np.outer(self.norms[own], other.norms[theirs])
 
+    def paired_cosines(self, own: np.ndarray, other: Vectors, theirs: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", self.exact[own], other.exact[theirs]) / (self.norms[own] * other.norms[theirs])
+
+    def angles(self, own: np.ndarray | slice, centre: Vectors) -> np.ndarray:
+        return np.arccos(self.cosines(own, centre, slice(None))[:, 0].clip(-1, 1))
+
+
+class Links(NamedTuple):
+    """Each of the `queries` links with the member beside it, or with all `members` if the links are `complete`."""
+
+    queries: np.ndarray
+    members: np.ndarray
+    complete: bool = False
+
 
 class Shard:
-    """The vectors of a shard with their graph, and the clumps that the graph's short edges form."""
+    """The vectors of a shard with their graph."""
 
     def __init__(self, values: np.ndarray, layers: list[np.ndarray], settings: SearchSettings) -> None:
         self.vectors, self.settings = Vectors(values), settings
         self.graph = Hnsw(self.vectors.units, layers)
-        # Two vectors that link with the same query are at most twice the linking angle apart.
-        self.near = math.cos(min(2 * math.acos(settings.min_cosine), math.pi)) - _SLACK
-        blocks = _blocks(np.arange(len(values)), layers[0].shape[1] * values.shape[1])
-        edges = np.vstack([self.graph.similarities(self.vectors.units[own], layers[0][own]) for own in blocks])
-        short = edges >= self.near
-        self.clumps = smallest_reachable(len(values), np.nonzero(short)[0], layers[0][short])
-        by_clump = np.argsort(self.clumps, kind="stable")
-        self.members = {int(by_clump[run.start]): by_clump[run] for run in equal_runs(self.clumps[by_clump])}
 
     def audited_beam(self, queries: Vectors) -> int:
         """Double the beam until queries find, on average, `min_recall` of their true links in two samples.
@@ -139,45 +149,75 @@ class Shard:
                 beam *= 2
         return beam
 
-    def links(self, queries: Vectors, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-        """Blocks `(queries, members, linked)` that hold each link found once. `linked` is None if all pairs are."""
-        threshold = self.settings.min_cosine
-        for visitors, members in self._visits(queries, beam):
-            if len(members) > 1 and len(visitors) > 1:
-                # By the triangle inequality, a query near the centre of a tight clump links with all of it.
-                centre = Vectors(self.vectors.exact[members[:1]])
-                spread = np.arccos(self.vectors.cosines(members, centre, slice(None)).clip(-1, 1)).max()
-                angles = np.arccos(queries.cosines(visitors, centre, slice(None)).clip(-1, 1))[:, 0]
-                certain = angles + spread < math.acos(threshold) - _SLACK
-                if certain.any():
-                    yield visitors[certain], members, None
-                visitors = visitors[~certain]
-            for block in _blocks(visitors, len(members)):
-                yield block, members, queries.cosines(block, self.vectors, members) >= threshold
-
-    def _visits(self, queries: Vectors, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The queries that reach each clump, and its members.
-
-        A beam as wide as the shard reaches everything. So does a query whose beam has filled up with one distant clump,
-        because near copies can trap the search.
+    def links(self, queries: Vectors, beam: int) -> Iterator[Links]:
+        """Every link that is found, once. A beam as wide as the shard finds them all."""
+        waiting = np.arange(len(queries))
+        for width, min_clump in ((beam, _MIN_CLUMP), (_WIDENING * beam, 2)):
+            if width < len(self.vectors) and len(waiting):
+                found, crowds, is_trapped = self._search(queries, waiting, width)
+                yield from found
+                left = [waiting[is_trapped]]
+                for clump in (clump for crowd in crowds for clump in self._clumps(queries, crowd)):
+                    if len(clump) < min_clump:
+                        left.append(clump)
+                    else:
+                        yield from self._around_centre(queries, clump)
+                waiting = np.concatenate(left)
+        yield from self._compared(queries, waiting, np.arange(len(self.vectors)))
+
+    def _search(
+        self, queries: Vectors, asking: np.ndarray, beam: int
+    ) -> tuple[list[Links], list[np.ndarray], np.ndarray]:
+        """The links of the queries whose beam has room to spare, the others in crowds, and which ones are trapped.
+
+        A crowd's beams are full of links and overlap. A trapped query's beam is mostly near copies of its last node,
+        which may have blocked the search.
         """
-        if beam >= len(self.vectors):
-            yield np.arange(len(queries)), np.arange(len(self.vectors))
-            return
-        for block in _blocks(np.arange(len(queries)), beam):
+        threshold, found, overlaps, is_trapped = self.settings.min_cosine, [], [], []
+        for block in _blocks(asking, beam * queries.units.shape[1]):
             nodes, scores = self.graph.search(queries.units[block], beam)
-            row, column = np.nonzero(scores >= self.near)
-            clumps, visitors = np.divmod(np.unique(self.clumps[nodes[row, column]] * len(block) + row), len(block))
-            yield from ((block[visitors[run]], self.members[clumps[run.start]]) for run in equal_runs(clumps))
-            last = self.clumps[nodes[:, -1:]]
-            trapped = (scores[:, 0] < self.near) & ((self.clumps[nodes] == last).sum(axis=1) > max(1, beam // 2))
-            if trapped.any():
-                yield block[trapped], np.arange(len(self.vectors))
+            is_close = scores >= threshold - _SLACK
+            like_last = self.graph.similarities(self.vectors.units[nodes[:, -1]], nodes) >= threshold
+            is_full = is_close[:, -1]
+            is_trapped.append(~is_full & ((nodes[:, -1] < 0) | (like_last.sum(axis=1) > max(1, beam // 2))))
+            row, column = np.nonzero(is_close & ~(is_full | is_trapped[-1])[:, None])
+            linked = queries.paired_cosines(block[row], self.vectors, nodes[row, column]) >= threshold
+            found.append(Links(block[row[linked]], nodes[row, column][linked]))
+            overlaps.append(np.column_stack([block[is_full], nodes[is_full]]))
+
+        full, nodes = np.hsplit(np.vstack(overlaps), [1])
+        crowd_of = smallest_reachable(len(self.vectors), np.repeat(nodes[:, 0], beam), nodes.ravel())[nodes[:, 0]]
+        order = np.lexsort((full[:, 0], crowd_of))
+        return found, [full[order[run], 0] for run in equal_runs(crowd_of[order])], np.concatenate(is_trapped)
+
+    def _clumps(self, queries: Vectors, crowd: np.ndarray) -> Iterator[np.ndarray]:
+        """Split a crowd, which may be a long chain, into its first query with those it links with, and so on."""
+        while len(crowd):
+            is_near = queries.units[crowd] @ queries.units[crowd[0]] >= self.settings.min_cosine - _SLACK
+            yield crowd[is_near]
+            crowd = crowd[~is_near]
+
+    def _around_centre(self, queries: Vectors, clump: np.ndarray) -> Iterator[Links]:
+        """A query's angle to a member lies between the difference and the sum of their angles to the centre."""
+        centre, limit = Vectors(queries.units[clump].mean(axis=0, keepdims=True)), math.acos(self.settings.min_cosine)
+        own, theirs = queries.angles(clump, centre), self.vectors.angles(slice(None), centre)
+        for ring in (own < limit / 2, own >= limit / 2):
+            if ring.any():
+                radius = own[ring].max() + _SLACK
+                is_certain = theirs < limit - radius
+                if is_certain.any():
+                    yield Links(clump[ring], np.flatnonzero(is_certain), complete=True)
+                yield from self._compared(queries, clump[ring], np.flatnonzero(~is_certain & (theirs < limit + radius)))
+
+    def _compared(self, queries: Vectors, asking: np.ndarray, members: np.ndarray) -> Iterator[Links]:
+        for block in _blocks(asking, max(1, len(members))):
+            row, column = np.nonzero(queries.cosines(block, self.vectors, members) >= self.settings.min_cosine)
+            yield Links(block[row], members[column])
 
     def _count_links(self, queries: Vectors, beam: int) -> np.ndarray:
         counts = np.zeros(len(queries), np.int64)
-        for own, members, linked in self.links(queries, beam):
-            counts[own] += len(members) if linked is None else linked.sum(axis=1)
+        for own, members, complete in self.links(queries, beam):
+            np.add.at(counts, own, len(members) if complete else 1)
         return counts
 
 
@@ -228,22 +268,19 @@ def _search_pair(asking: StoredShard, asked: StoredShard, settings: SearchSettin
     else:
         shift, nodes, copies = len(queries), *(np.append(asking[name], asked[name]) for name in ("nodes", "copies"))
 
-    n_links, forest = np.zeros(len(nodes), np.int64), [np.zeros((2, 0), np.int64)]
-    for visitors, members, linked in shard.links(queries, shard.audited_beam(queries)):
+    n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for visitors, members, complete in shard.links(queries, shard.audited_beam(queries)):
         # A pair counts where the query has the smaller number, which holds for all pairs of two different shards.
         members = members + shift
-        ends = np.append(visitors, members)
-        if linked is None:
+        if complete:
             below, above = offsets_of(copies[visitors]), offsets_of(copies[members])
             n_links[visitors] += above[-1] - above[np.searchsorted(members, visitors, side="right")]
             n_links[members] += below[np.searchsorted(visitors, members)]
-            roots = np.full(len(ends), ends[0])
+            ends = np.stack(np.broadcast_arrays(visitors[0], np.append(visitors, members)))
         else:
-            linked = linked & (visitors[:, None] < members)
-            n_links[visitors] += linked @ copies[members]
-            n_links[members] += copies[visitors] @ linked
-            row, column = np.nonzero(linked)
-            roots = ends[smallest_reachable(len(ends), row, len(visitors) + column)]
-        forest.append(np.stack([ends, roots])[:, ends != roots])
-    roots, linked = smallest_reachable(len(nodes), *np.hstack(forest)), n_links > 0
+            ends = np.stack([visitors, members])[:, visitors < members]
+            np.add.at(n_links, ends.ravel(), copies[ends[::-1]].ravel())
+        apart = roots[ends[:, roots[ends[0]] != roots[ends[1]]]]
+        roots = smallest_reachable(len(nodes), *apart)[roots]
+    linked = n_links > 0
     return pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]], "n_links": n_links[linked]})

@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 
@@ -62,5 +63,42 @@ def test_the_audit_widens_the_beam_on_a_poor_graph():
     assert recall(1) < 0.5 and beam < len(values) and recall(beam) > 0.93
 
 
+def found_pairs(shard, queries, beam):
+    links = shard.links(queries, beam)
+    return {pair for own, members, complete in links for pair in (product if complete else zip)(own, members)}
+
+
+def test_vectors_that_share_a_direction_are_not_all_compared(monkeypatch):
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(5_000, 64)) + 1.6
+    values = np.vstack([values, values[:500], np.repeat(values[:5], 100, axis=0)])
+    values = rng.permutation(values + 0.3 * rng.normal(size=values.shape))
+    queries = Vectors(values)
+    cosines = queries.cosines(slice(None), queries, slice(None))
+    assert cosines.mean() > 0.7
+
+    shard, n_verified = Shard(values, Hnsw.build(queries.units, 16, 40).layers, SearchSettings()), []
+    beam = shard.audited_beam(queries)
+    for name in ("cosines", "paired_cosines"):
+
+        def counted(*arguments, compute=getattr(Vectors, name)):
+            n_verified.append((result := compute(*arguments)).size)
+            return result
+
+        monkeypatch.setattr(Vectors, name, counted)
+    found, true = found_pairs(shard, queries, beam), set(map(tuple, np.argwhere(cosines >= 0.95)))
+    assert found <= true and len(true - found) <= 0.01 * (len(true) - len(values))
+    assert sum(n_verified) < 0.02 * cosines.size
+
+
+def test_a_query_finds_more_links_than_a_beam_holds_even_if_they_are_not_linked_themselves():
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=(1, 128))
+    values = rng.permutation(np.vstack([rng.normal(size=(700, 128)), centre + 0.28 * rng.normal(size=(300, 128))]))
+    shard = Shard(values, Hnsw.build(Vectors(values).units, 16, 40).layers, SearchSettings())
+    true = np.argwhere(Vectors(centre).cosines(slice(None), shard.vectors, slice(None)) >= 0.95)
+    assert len(true) > 250 and found_pairs(shard, Vectors(centre), 16) == set(map(tuple, true))
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert near_duplicate_vectors(documents(spark, [], SCHEMA)).collect() == []
