@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.llm.arrays import text_chunks
+from hoopcast.llm.bloom import BloomFilter
 from hoopcast.llm.components import label_components
 from hoopcast.llm.hamming import BITS, Segment, ball, covering_segments
 from hoopcast.session import ScratchScope, materialize
@@ -70,20 +71,26 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
 
     It is the row with the smallest `doc_id`, nulls last. Ties go to the smaller hash of the whole row.
+
+    A Bloom filter holds the IDs of the rows that go. Only rows that pass it are shuffled to be looked up exactly.
     """
     content = F.xxhash64(F.struct("*").cast("string"))
     key = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"], content.alias("content"))
     with ScratchScope(docs.sparkSession) as scope:
         marked = docs.select(key.alias("key"), fingerprint_column(docs["text"], shingle_words).alias("fingerprint"))
         grouped = _with_components(materialize(marked), "key", max_distance)
-        keepers = scope.keep(grouped.where(F.col("key") == F.col("component_id")).groupBy("key").count())
+        tally = materialize(grouped.groupBy("key", F.expr("key = component_id AS stays")).count())
+        losers = tally.where("NOT stays OR count > 1").select(F.xxhash64("key.doc_id").alias("key"))
+        contested = BloomFilter.of(losers, losers.count()).as_function(docs.sparkSession)
+        keepers = scope.keep(tally.where(F.col("stays") & contested(F.xxhash64("key.doc_id"))))
 
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    is_contested = contested(F.xxhash64("doc_id"))
+    keyed = docs.where(is_contested).select(key.alias("key"), F.struct("*").alias("row"))
     kept = keyed.join(keepers.where("count = 1"), "key", "left_semi")
     repeated = keepers.where("count > 1")
     if not repeated.isEmpty():
         kept = kept.union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
-    return kept.select("row.*")
+    return docs.where(~is_contested).union(kept.select("row.*"))
 
 
 def fingerprint_links(
