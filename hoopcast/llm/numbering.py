@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +19,3 @@ def with_ranks(rows: DataFrame, order: list[str]) -> DataFrame:
     shifts = [(part, start - first_id) for (part, first_id, _), start in zip(parts, starts)]
     shifted = stored.join(F.broadcast(small_table(rows.sparkSession, shifts, "part int, shift long")), "part")
     return shifted.select((F.col("id") + F.col("shift")).alias("rank"), *rows.columns)
-
-
-def stored_order(docs: DataFrame) -> DataFrame:
-    """`(position, doc_id)` in the order of a Parquet table's file names and rows, or else of the rows as they come."""
-    try:
-        file = docs.metadataColumn("_metadata")
-        placed = docs.select("doc_id", F.struct(file["file_path"], file["row_index"]).alias("place"))
-    except AnalysisException:
-        placed = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("place")))
-    return with_ranks(placed, ["place"]).select(F.col("rank").alias("position"), "doc_id")

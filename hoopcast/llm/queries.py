@@ -49,7 +49,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its place in a mixture that weighs each source by the square root of its size."""
+    """Per document: its place in a mixture that weighs each source by the square root of its size while it lasts."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.schedule(docs, mixing.temperature_shares(docs))
 
@@ -132,14 +132,17 @@ WHERE NOT EXISTS (
 QUALIFY rank <= 2000"""
 
 
-def written_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def written_tokens(
+    docs: DataFrame, folder: str, tokenizer_dir: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Write token files into a new folder and describe each document as it is read back from them.
 
     The tokenizer is taken from `tokenizer_dir`, or else from the folder that the variable `TOKENIZER_DIR` names.
     """
-    write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(docs, folder, tokenizer_file, keep_order=keep_order)
     return read_token_files(docs.sparkSession, folder).selectExpr(
-        "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32", "file"
+        "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32", "file", "position"
     )
 
 

@@ -13,11 +13,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm import stream_vbyte, task_files
@@ -39,10 +42,18 @@ _TOKENS_PER_BATCH = 1 << 20
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, text_bytes_per_task: int = TEXT_BYTES_PER_TASK
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int = 0,
+    text_bytes_per_task: int = TEXT_BYTES_PER_TASK,
+    keep_order: bool = False,
 ) -> None:
     """Tokenize `docs(doc_id, text)`, append `end_id` to each, and write them by ascending `doc_id` into a new folder.
 
+    With `keep_order` they are not shuffled, and follow the file names and rows of a Parquet table, or else the order
+    in which the rows come. That is how a mixture reaches the files.
+
     `tokenizer_file` is a file of the `tokenizers` library on this machine; `folder` must be shared by the executors.
     A null or empty text is just the end ID, and long ones are encoded in full. Null IDs come first. Repeated rows are
     all written, and rows that share an ID follow the hash of their text. Other columns are ignored, and an empty table
@@ -53,42 +64,52 @@ def write_token_files(
     n_ids = max(encoder.n_ids, end_id + 1)
     id_type = np.min_scalar_type(n_ids - 1).newbyteorder("<")
     with ScratchScope(spark):
-        staged = _tokenize_in_order(docs, encoder, end_id, id_type, text_bytes_per_task)
+        ordered = _as_stored(docs) if keep_order else _by_id(docs, text_bytes_per_task)
+        staged = _tokenized(ordered, encoder, end_id, id_type)
         ids_by_rank = _ids_by_rank(staged, n_ids, id_type)
         files.write_bytes(spark, f"{folder}/ids_by_rank.u32", ids_by_rank.astype("<u4").tobytes())
 
-        totals = dict(staged.groupBy("part").sum("n_tokens").collect())
-        part_starts = offsets_of([totals.get(part, 0) for part in range(max(totals, default=0))])
+        part_starts = spark.sparkContext.broadcast(_part_starts(staged))
         ranks, folder_uri = np.argsort(ids_by_rank).astype(np.uint32), files.full_uri(spark, folder)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts, tokens_before, documents_before = part_starts.value
             for batch in batches:
-                starts = part_starts[batch["part"].to_numpy()] + batch["offset"].to_numpy()
+                part = np.searchsorted(parts, batch["part"].to_numpy())
+                starts = tokens_before[part] + batch["offset"].to_numpy()
+                positions = documents_before[part] + batch["number"].to_numpy()
                 for run in equal_runs(starts - offsets_of(batch["n_tokens"].to_numpy())[:-1]):
                     start, rows = int(starts[run.start]), batch[run]
                     ranked = (ranks.take(np.frombuffer(ids.as_buffer(), id_type)) for ids in rows["ids"])
-                    parts = pack(start, rows["doc_id"], ranked)
-                    name = task_files.write_new(folder_uri, f"{start:016d}", ".svb", parts)
-                    yield pa.record_batch({"file": [name], "start": [start], "n_documents": [len(rows)]})
+                    content = pack(start, rows["doc_id"], ranked)
+                    name = task_files.write_new(folder_uri, f"{start:016d}", ".svb", content)
+                    entry = {"file": name, "start": start, "position": positions[run.start], "n_documents": len(rows)}
+                    yield pa.RecordBatch.from_pylist([entry])
 
-        staged.mapInArrow(write, "file string, start long, n_documents long").write.parquet(f"{folder}/manifest")
+        manifest = staged.drop("place").mapInArrow(write, "file string, start long, position long, n_documents long")
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: `doc_id`, the tokens before it as `start`, its `ids` as little-endian 32-bit bytes, and `file`."""
+    """Per document: `doc_id`, the tokens before it as `start`, its `ids`, its `file`, and its `position` from zero.
+
+    The `ids` are bytes, four for each token and little-endian.
+    """
     ids_by_rank = np.frombuffer(files.read_bytes(spark, f"{folder}/ids_by_rank.u32"), "<u4")
     folder_uri = files.full_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch["file"].to_pylist():
-                for rows in unpack(task_files.read(folder_uri, name), ids_by_rank):
-                    yield rows.append_column("file", pa.repeat(f"{folder_uri}/{name}", len(rows)))
-
-    names = spark.read.parquet(f"{folder}/manifest").select("file")
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            name, position = entry["file"], entry["position"]
+            for rows in unpack(task_files.read(folder_uri, name), ids_by_rank):
+                rows = rows.append_column("file", pa.repeat(f"{folder_uri}/{name}", len(rows)))
+                yield rows.append_column("position", pa.array(position + np.arange(len(rows))))
+                position += len(rows)
+
+    names = spark.read.parquet(f"{folder}/manifest").select("file", "position")
     spread = names.repartition(task_count(spark, names.count(), fewest=1, most=16))
     # Spark would size these rows by the small manifest, and broadcast them in a join.
-    return spread.mapInArrow(read, "doc_id long, start long, ids binary, file string").hint("merge")
+    return spread.mapInArrow(read, "doc_id long, start long, ids binary, file string, position long").hint("merge")
 
 
 def pack(start: int, doc_ids: pa.Array, ranked: Iterable[np.ndarray]) -> list[bytes]:
@@ -124,12 +145,36 @@ def unpack(content: bytes, ids_by_rank: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": doc_ids, "start": starts[run], "ids": ids})
 
 
-def _tokenize_in_order(docs: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dtype, size: int) -> DataFrame:
-    """Store each document's plain IDs with its `part`, a range of `doc_id`, and the tokens before it in that part."""
-    shared_encoder = broadcast_with_code(docs.sparkSession, encoder)
+def _by_id(docs: DataFrame, text_bytes_per_task: int) -> DataFrame:
+    """`(doc_id, text, place)`, in sorted partitions, which all count as one `place`."""
+    n_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 32)).first()[0] or 1
+    n_ranges = min(math.ceil(n_bytes / text_bytes_per_task), MAX_TASKS)
+    # The input partition only spreads a flood of one row over several ranges; such rows are interchangeable.
+    order = {"doc_id": F.col("doc_id").cast("long"), "content": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    ranged = docs.select("doc_id", "text").withColumns(order).repartitionByRange(n_ranges, *order)
+    return ranged.sortWithinPartitions(*order).select("doc_id", "text", F.lit("").alias("place"))
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
+
+def _as_stored(docs: DataFrame) -> DataFrame:
+    """`(doc_id, text, place)`, where `place` orders the splits of files, which tasks read in any order."""
+    try:
+        file = docs.metadataColumn("_metadata")
+        # Files are numbered with five digits, and with more from the 100,000th on.
+        place = F.concat(_sortable(F.length(file.file_path)), file.file_path, _sortable(file.file_block_start))
+    except AnalysisException:
+        place = F.lit("")
+    return docs.select(F.col("doc_id").cast("long"), "text", place.alias("place"))
+
+
+def _sortable(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 16, "0")
+
+
+def _tokenized(ordered: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dtype) -> DataFrame:
+    """Store each document's plain IDs with its `part`, a task's share of a place, and what precedes it in that part."""
+    shared_encoder = broadcast_with_code(ordered.sparkSession, encoder)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The more text at once, the fewer words are new.
         for rows in regrouped(batches, _TEXT_BYTES_AT_ONCE):
             for ids, offsets in shared_encoder.value.encode(rows["text"]):
@@ -137,27 +182,33 @@ def _tokenize_in_order(docs: DataFrame, encoder: TextEncoder, end_id: int, id_ty
                 offsets = offsets + np.arange(len(offsets))
                 buffers = [None, pa.py_buffer((offsets * id_type.itemsize).astype(np.int32)), pa.py_buffer(ended)]
                 own, rows = rows[: len(offsets) - 1], rows[len(offsets) - 1 :]
-                yield pa.record_batch(
-                    {
-                        **{name: own[name].combine_chunks() for name in ("doc_id", "part")},
-                        "offset": before + offsets[:-1],
-                        "n_tokens": np.diff(offsets),
-                        "ids": pa.Array.from_buffers(pa.binary(), len(own), buffers),
-                    }
-                )
-                before += len(ended)
-
-    n_parts = math.ceil((docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 32)).first()[0] or 1) / size)
-    # The input partition only spreads a flood of one row over several parts; such rows are interchangeable.
-    order = {"doc_id": F.col("doc_id").cast("long"), "content": F.xxhash64("text"), "origin": F.spark_partition_id()}
-    ranged = docs.select("doc_id", "text").withColumns(order).repartitionByRange(min(n_parts, MAX_TASKS), *order)
-    ordered = ranged.sortWithinPartitions(*order).select("doc_id", F.spark_partition_id().alias("part"), "text")
-    tokenized = ordered.mapInArrow(tokenize, "doc_id long, part int, offset long, n_tokens long, ids binary")
-    staged = materialize_large(tokenized)
+                encoded = {"n_tokens": np.diff(offsets), "ids": pa.Array.from_buffers(pa.binary(), len(own), buffers)}
+                yield pa.record_batch({name: own[name].combine_chunks() for name in ("doc_id", "place")} | encoded)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (rows[run] for rows in encode(batches) for run in equal_runs(np.array(rows["place"])))
+        places = groupby(runs, lambda rows: rows["place"][0])
+        for part, (_, own) in enumerate(places, TaskContext.get().partitionId() << 32):
+            n_tokens = n_rows = 0
+            for rows in own:
+                offsets, numbers = n_tokens + offsets_of(rows["n_tokens"]), n_rows + np.arange(len(rows) + 1)
+                placed = {"part": np.full(len(rows), part), "offset": offsets[:-1], "number": numbers[:-1]}
+                yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | placed)
+                n_tokens, n_rows = offsets[-1], numbers[-1]
+
+    schema = "doc_id long, place string, n_tokens long, ids binary, part long, offset long, number long"
+    staged = materialize_large(ordered.mapInArrow(tokenize, schema))
     shared_encoder.destroy()
     return staged
 
 
+def _part_starts(staged: DataFrame) -> np.ndarray:
+    """The ascending parts, about one per task, and the tokens and the documents that come before each."""
+    sizes = staged.groupBy("place", "part").agg(F.sum("n_tokens"), F.count("*")).orderBy("place", "part")
+    parts, *counts = (column.to_numpy() for column in sizes.drop("place").toArrow().columns)
+    return np.stack([parts, *(offsets_of(own)[:-1] for own in counts)])[:, np.argsort(parts)]
+
+
 def _ids_by_rank(staged: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:
     """Every ID of the vocabulary, the most frequent first and the smaller first on a tie."""
 

@@ -36,9 +36,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     for found, expected in zip(filtered, (clean + copies + leaks, clean + leaks, clean), strict=True):
         assert Counter(row[:3] for row in found) == Counter(expected)
 
-    sources = Counter(row.source for row in mixed)
-    # The square roots of 161, 40 and 40 give shares of 501, 250 and 250, which hold to less than a block of 8.
-    assert sources["small"] == sources[None] == 40 and abs(sources["large"] - len(mixed) * 501 / 1001) < 8
+    assert Counter(row[:3] for row in mixed) == Counter(clean)
+    # The square roots of 161, 40 and 40 give weights of 0.501, 0.25 and 0.25, which hold to less than a block of 8.
+    for n_rows in range(160):
+        sources = Counter(row.source for row in mixed[:n_rows])
+        assert all(abs(sources[name] - n_rows * weight) < 8 for name, weight in (("large", 0.501), (None, 0.25)))
     assert sorted((row.position, row.doc_id) for row in tokens) == list(enumerate(row.doc_id for row in mixed))
     tokens.sort(key=lambda row: row.start)
     assert [row.start for row in tokens] == [0, *accumulate(row.n_tokens for row in tokens[:-1])]
@@ -47,7 +49,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 def test_rows_that_are_not_stored_keep_the_order_in_which_they_come(spark):
     docs = documents(spark, [(7, "b"), (None, None), (3, ""), (3, "")])
     tokens = corpus_pipeline.write_tokens(spark, docs, "").orderBy("start").select("doc_id", "position")
-    assert tokens.collect() == [(None, 1), (3, 2), (3, 2), (7, 0)]
+    assert tokens.collect() == [(7, 0), (None, 1), (3, 2), (3, 3)]
+
+
+def test_the_middle_stages_take_odd_rows_too(spark, tmp_path):
+    long = (4, prose(random.Random(1), 100_000), None)
+    rows = [(1, None, None), (2, "", "a"), (None, "alone", "a"), (3, "one ID", "a"), (3, "two texts", "a"), long, long]
+    folder = write_tables(spark, tmp_path, rows, ["an item that is not there", None])
+    docs = read_table(spark, folder, "documents")
+    for (_, stage), expected in zip(corpus_pipeline.STAGES[1:4], ([rows[0], *rows[2:-1]], rows, rows)):
+        found = stage(spark, docs, folder)
+        assert found.columns == docs.columns and Counter(row[:3] for row in found.collect()) == Counter(expected)
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from hoopcast.llm import stream_vbyte
 from hoopcast.llm.token_files import pack, read_token_files, unpack, write_token_files
 from hoopcast.llm.tokenizing import TextEncoder
+from hoopcast.session import session_settings
 from tests.llm.corpus import documents, prose
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -86,3 +88,19 @@ def test_a_damaged_file_is_refused():
 def test_an_empty_table_has_no_rows(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_LEVEL))
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stored_table_keeps_its_order_however_its_files_are_split(spark, tmp_path):
+    rng = random.Random(1)
+    rows = [(rng.randrange(50), prose(rng, rng.randint(0, 40))) for _ in range(300)]
+    (tmp_path / "docs").mkdir()
+    for number, own in zip((99_998, 99_999, 100_000), (rows[:20], rows[20:260], rows[260:])):
+        table = pa.table(list(map(list, zip(*own))), ["doc_id", "text"])
+        pq.write_table(table, tmp_path / "docs" / f"part-{number}.parquet", row_group_size=30)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "12k", "spark.sql.files.openCostInBytes": "0"}):
+        docs = spark.read.parquet(f"{tmp_path}/docs")
+        write_token_files(docs, f"{tmp_path}/tokens", tokenizer_file(BYTE_LEVEL), keep_order=True)
+    found = read_token_files(spark, f"{tmp_path}/tokens").orderBy("start").collect()
+    assert [(row.position, row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found] == [
+        (position, doc_id, [*plain_ids(BYTE_LEVEL, text), 0]) for position, (doc_id, text) in enumerate(rows)
+    ]
