@@ -1,8 +1,8 @@
 """The main text of web pages, as the maximum-scoring subsequence of their tokens (Pasternack and Roth, 2009).
 
-A page is a sequence of words and tags, and weights learned from labelled pages give each the probability that it belongs
-to the content. A word scores a power of that probability, and a tag its logarithm. So words are positive and tags
-negative, barely so for those that articles are made of, and one scan finds the best contiguous region.
+A page is a sequence of words and tags, and weights learned from labelled pages give each the probability that it
+belongs to the content. A word scores a power of that probability, and a tag its logarithm. So words are positive and
+tags negative, barely so for those that articles are made of, and one scan finds the best contiguous region.
 
 Adverts and forms also stand in the middle of articles. What the weights take for furniture therefore scores nothing
 besides its two outer tags, so that a region can reach across it, and is not part of the text.

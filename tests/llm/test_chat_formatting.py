@@ -15,7 +15,7 @@ HI, HELLO, BRIEF = ("user", "Hi"), ("assistant", "Hello"), ("system", "Be brief"
 HEADERS = ChatTemplate("<|head|>", "<|body|>\n\n", "<|eot|>", "", reserved=("<|body|>", "[INST]"))
 
 EXAMPLES = [
-    ("messages", {"messages": [{"role": "user", "content": "Hi"}, {"role": "tool", "content": 5}]}, [HI, ("tool", "5")]),
+    ("messages", {"messages": [{"role": "user", "content": "Hi"}, {"role": "app", "content": 5}]}, [HI, ("app", "5")]),
     (
         "messages",
         {"system": "Be brief", "messages": [{"role": "user", "content": [{"text": "H"}, {"url": "x"}, {"text": "i"}]}]},
