@@ -1,55 +1,66 @@
 """From raw documents to token files: filter by quality, deduplicate, decontaminate, mix the sources, and tokenize.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables, and works on all that the stage
-before it kept. All but the last return rows of `docs` unchanged.
+before it kept. All but the last return rows of `docs` unchanged, whatever other columns they have. In every stage, an
+empty table gives an empty result. Only mixing shuffles all the texts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hoopcast.llm.decontamination import drop_contaminated
-from hoopcast.llm.mixing import mix, temperature_shares
-from hoopcast.llm.numbering import stored_order
+from hoopcast.llm.mixing import MixRule, mix, temperature_shares
 from hoopcast.llm.quality import drop_low_quality
 from hoopcast.llm.queries import written_tokens
 from hoopcast.llm.simhash import drop_near_duplicates
 from hoopcast.session import ScratchScope, release, scratch_folder
 from hoopcast.sources.tables import read_table
 
+# "reweigh" uses every clean document once. "stop" and "repeat" hold the weights to the end by dropping or reusing some.
+MIX_RULE = MixRule(on_exhaustion="reweigh")
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on these documents rejects, including null and empty texts."""
+    """Drop what a classifier trained on these documents rejects, including null and empty texts.
+
+    Long texts are scored in full, a score of exactly 0.5 stays, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, repeated rows included, keep the one row with the smallest ID."""
+    """Of each group of exact or near copies, repeated rows included, keep the one row with the smallest ID.
+
+    Null IDs come last, and equal IDs follow the row's hash. Null and empty texts are one group, and long ones count
+    in full.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`. Null and empty texts hold none."""
+    """Drop the documents that hold an item of the table `benchmark`, or a window of similarity 0.8 or more to one.
+
+    Null and empty texts hold none, long ones are searched in full, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, a null one included, by the square roots of their sizes until the first runs out.
+    """Interleave the sources, a null one included, weighing each by the square root of its size while it lasts.
 
-    Small sources get no more weight than they can supply, so that about half of the documents stay at the least.
+    Equal deadlines go to the first source by name, and repeated rows stay side by side. Texts are only moved, whether
+    null, empty or long.
     """
-    return mix(docs, temperature_shares(docs))
+    return mix(docs, temperature_shares(docs), MIX_RULE)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files below `spark.checkpoint.dir`, and return where each row, odd or not, lies in them.
+    """Write token files in the mixture's order below `spark.checkpoint.dir`, and return where each row lies in them.
 
-    The files are in `doc_id` order. Reading the documents by `position` gives the mixture; repeats share a position.
+    A null or empty text is just the end token, long ones are encoded in full, and repeated rows are all written.
     """
-    key = F.struct("doc_id").alias("key")
-    positions = stored_order(docs).groupBy(key).agg(F.min("position").alias("position"))
-    return written_tokens(docs, scratch_folder(spark, "tokens")).select(key, "*").join(positions, "key").drop("key")
+    return written_tokens(docs, scratch_folder(spark, "tokens"), keep_order=True)
 
 
 STAGES = [
