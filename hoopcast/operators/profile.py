@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.functions.games import SHOTS, SIDES, score_margin, shooting_percentages
@@ -33,25 +33,29 @@ def with_game_features(games: DataFrame) -> DataFrame:
 
 def season_trends(games: DataFrame) -> DataFrame:
     """Mean scores, margin and winners' shooting per season. Shooting is a mean of ratios. Accepts a stream."""
-    return (
-        games.where("season IS NOT NULL")
-        .groupBy("season")
-        .agg(
-            F.expr("count(*) AS n_games"),
-            F.avg(score_margin()).alias("mean_margin"),
-            F.expr("avg(w_score) AS mean_w_score"),
-            F.expr("avg(l_score) AS mean_l_score"),
-            *(F.avg(shooting_percentages()[name]).alias(f"mean_{name}") for name in ("w_fg_pct", "w_fg3_pct")),
-        )
-    )
+    figures = (figure.alias(name) for name, figure in trend_figures().items())
+    return games.where("season IS NOT NULL").groupBy("season").agg(*figures)
+
+
+def trend_figures() -> dict[str, Column]:
+    """The aggregates of `season_trends` by name."""
+    return {
+        "n_games": F.count("*"),
+        "mean_margin": F.avg(score_margin()),
+        "mean_w_score": F.avg("w_score"),
+        "mean_l_score": F.avg("l_score"),
+        **{f"mean_{name}": F.avg(shooting_percentages()[name]) for name in ("w_fg_pct", "w_fg3_pct")},
+    }
 
 
-def score_distributions(games: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
+def score_distributions(games: DataFrame, bins: int = SCORE_BINS, copies: str | None = None) -> DataFrame:
     """Histograms of winning scores, losing scores and margins, each over its own range and with its mean.
 
     Scores take few distinct values, so the games are scanned once to count them and the rest works on the counts.
+    `copies` may name a column that says for how many games each row stands.
     """
-    counts = materialize(_score_values(games).groupBy("measure_name", "value").count())
+    values = _score_values(games.withColumn("copies", F.col(copies) if copies else F.lit(1)), ["copies"])
+    counts = materialize(values.groupBy("measure_name", "value").agg(F.sum("copies").alias("count")))
     means = counts.groupBy("measure_name").agg(F.expr("sum(double(value) * count) / sum(count) AS mean_value"))
     bars = histogram(counts, ["measure_name"], "value", bins, weight=F.col("count"))
     return bars.withColumnRenamed("n_rows", "n_games").join(means, "measure_name")

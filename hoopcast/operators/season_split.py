@@ -111,10 +111,15 @@ def unseen_teams(games: DataFrame) -> DataFrame:
 
 
 def season_totals(games: DataFrame) -> DataFrame:
-    """Games and summed squared margins per season. As decimals, the sums can be added and subtracted exactly."""
-    margin = score_margin().cast("double")
-    squares = F.sum(margin * margin).cast("decimal(38)")
-    return games.where(is_complete()).groupBy("season").agg(F.count("*").alias("n_games"), squares.alias("squares"))
+    """Complete games and their summed squared margins per season."""
+    by_season = games.where(is_complete()).groupBy("season")
+    return by_season.agg(F.count("*").alias("n_games"), margin_squares().alias("squares"))
+
+
+def margin_squares() -> Column:
+    """The summed squared margins of complete games. As decimals, such sums can be added and subtracted exactly."""
+    margin = F.when(is_complete(), score_margin().cast("double"))
+    return F.sum(margin * margin).cast("decimal(38)")
 
 
 def _team_exposure(games: DataFrame) -> DataFrame:

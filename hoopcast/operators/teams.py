@@ -49,8 +49,13 @@ def with_win_pct(counts: DataFrame) -> DataFrame:
 
 def team_records(games: DataFrame) -> DataFrame:
     """Wins, losses, games, win percentage and record label per team."""
-    counts = win_loss_counts(games).withColumn("n_games", F.expr("wins + losses"))
-    return with_win_pct(counts).withColumn("record_label", record_label("wins", "losses"))
+    return records_from_counts(win_loss_counts(games))
+
+
+def records_from_counts(counts: DataFrame) -> DataFrame:
+    """`team_records` from `wins` and `losses` that are already counted."""
+    played = counts.withColumn("n_games", F.expr("wins + losses"))
+    return with_win_pct(played).withColumn("record_label", record_label("wins", "losses"))
 
 
 def top_teams(games: DataFrame, k: int = TOP_TEAMS) -> DataFrame:

@@ -6,17 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopcast.functions.games import DETAILED_COLUMNS
+from hoopcast.functions.games import DETAILED_COLUMNS, RESULT_COLUMNS
 from hoopcast.functions.matchups import FORECAST_SEASON
 from hoopcast.models.audits import margin_leak_report
 from hoopcast.models.estimator import WinProbabilityClassifier
 from hoopcast.models.model import MODEL_NAMES
 from hoopcast.operators.examples import MarginMode
 from hoopcast.operators.matchups import TeamRanges
-from hoopcast.operators.teams import team_records
+from hoopcast.operators.summary import GameSummary
 from hoopcast.plans.predict import write_all_matchups
 from hoopcast.plans.profile import write_profile
-from hoopcast.plans.train import fit_on_seasons, standard_estimator, write_trained_models
+from hoopcast.plans.train import SeasonFit, Trained, fit_on_seasons, standard_estimator, write_trained_models
 from hoopcast.session import materialize, run_concurrently, with_own_scratch, write_table
 from hoopcast.sources.games import GamesSource, open_games
 from hoopcast.sources.versions import replacing
@@ -36,32 +36,36 @@ def full_run(
 
     `margin_leak` adds the validation scores without the margin, which are what the submissions can be expected to
     reach. The outputs replace those of an earlier run all at once, so they always belong together.
+
+    The games are read four times: for their summary, for the correlations, for training, and for the latest season.
     """
     games = open_games(spark, source, DETAILED_COLUMNS)
     estimators = estimators or [standard_estimator(name) for name in MODEL_NAMES]
+    summary = GameSummary.of(games)
+    split = summary.season_split().require_two_seasons()
+    held_out = materialize(games.where(split.is_validation()).select("game_id", *RESULT_COLUMNS))
+
+    def train(folder: str) -> Trained:
+        models = fit_on_seasons(games, estimators, margin_mode, split).models
+        return write_trained_models(SeasonFit(models, split, split.validation_examples(held_out, margin_mode)), folder)
 
     def profile(folder: str) -> TeamRanges:
-        records = materialize(team_records(games))
-        write_profile(games, records, f"{folder}/profile")
-        return TeamRanges.of(records)
+        write_profile(games, summary, f"{folder}/profile")
+        return TeamRanges.of(materialize(summary.team_records()))
 
     with replacing(spark, location) as folder:
-        trained, teams = run_concurrently(
-            spark,
-            lambda: write_trained_models(fit_on_seasons(games, estimators, margin_mode), folder),
-            lambda: profile(folder),
-        )
+        trained, teams = run_concurrently(spark, lambda: train(folder), lambda: profile(folder))
         submissions, _ = run_concurrently(
             spark,
             lambda: write_all_matchups(teams, trained.models, f"{folder}/submissions", season, single_file),
-            lambda: write_table(margin_leak_report(games, trained.models, trained.split), f"{folder}/margin_leak"),
+            lambda: write_table(margin_leak_report(held_out, trained.models, split), f"{folder}/margin_leak"),
         )
         comparison = (
             trained.report["metrics"]
             .join(submissions.groupBy("model_name").count(), "model_name", "left")
             .selectExpr(
                 "model_name",
-                f"{2 * trained.split.n_train_games}L AS n_train",
+                f"{2 * split.n_train_games}L AS n_train",
                 "n_rows AS n_val",
                 "zeroifnull(count) AS n_matchups",
                 "brier",

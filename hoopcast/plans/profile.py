@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.functions.games import DETAILED_COLUMNS
-from hoopcast.operators.profile import SCORE_MEASURES, margin_correlations, score_distributions, season_trends
-from hoopcast.operators.teams import busiest_of, team_records
+from hoopcast.operators.profile import SCORE_MEASURES, margin_correlations
+from hoopcast.operators.summary import GameSummary
+from hoopcast.operators.teams import busiest_of
 from hoopcast.session import materialize, run_concurrently, with_own_scratch, write_tables
 from hoopcast.sources.games import GamesSource, open_games
 from hoopcast.sources.versions import replacing
@@ -21,22 +22,25 @@ def profile_games(spark: SparkSession, source: GamesSource, location: str) -> di
     """Write the report's tables, replacing an earlier report, and return them by chart name."""
     games = open_games(spark, source, DETAILED_COLUMNS)
     with replacing(spark, location) as folder:
-        return write_profile(games, team_records(games), folder)
+        return write_profile(games, GameSummary.of(games), folder)
 
 
-def write_profile(games: DataFrame, records: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write `w_score`, `l_score`, `margin`, `top_teams` of the `records`, `margin_correlations` and `season_trends`."""
+def write_profile(games: DataFrame, summary: GameSummary, folder: str) -> dict[str, DataFrame]:
+    """Write `w_score`, `l_score`, `margin`, `top_teams`, `margin_correlations` and `season_trends`.
+
+    Only the correlations read the games again; the other tables come from their `summary`.
+    """
 
     def write_histograms() -> dict[str, DataFrame]:
-        bars = materialize(score_distributions(games))
+        bars = materialize(summary.score_distributions())
         charts = {name: bars.where(F.col("measure_name") == name).drop("measure_name") for name in SCORE_MEASURES}
         return write_tables(charts, folder)
 
     def write_others() -> dict[str, DataFrame]:
         charts = {
-            "top_teams": busiest_of(records),
+            "top_teams": busiest_of(summary.team_records()),
             "margin_correlations": margin_correlations(games),
-            "season_trends": season_trends(games),
+            "season_trends": summary.season_trends(),
         }
         return write_tables(charts, folder)
 

@@ -47,10 +47,13 @@ def standard_estimator(model_type: str, **overrides: Any) -> WinProbabilityClass
 
 
 def fit_on_seasons(
-    games: DataFrame, estimators: Sequence[WinProbabilityClassifier], margin_mode: MarginMode = "truncated"
+    games: DataFrame,
+    estimators: Sequence[WinProbabilityClassifier],
+    margin_mode: MarginMode = "truncated",
+    split: SeasonSplit | None = None,
 ) -> SeasonFit:
     """Fit estimators side by side, each validated on the latest season. Fails with fewer than two seasons."""
-    split = SeasonSplit.fit(games).require_two_seasons()
+    split = (split or SeasonSplit.fit(games)).require_two_seasons()
     examples = split.examples(games, margin_mode).withColumn("is_validation", split.is_validation())
     validating = [estimator.copy({estimator.validationIndicatorCol: "is_validation"}) for estimator in estimators]
     return SeasonFit(fit_together(validating, examples), split, split.validation_examples(games, margin_mode))

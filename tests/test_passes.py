@@ -8,13 +8,18 @@ from pathlib import Path
 import pytest
 
 from hoopcast.models.model import WinProbabilityModel
-from hoopcast.plans import full_run, ingest, predict, prepare
+from hoopcast.operators.profile import score_distributions, season_trends
+from hoopcast.operators.season_split import SeasonSplit
+from hoopcast.operators.summary import GameSummary
+from hoopcast.operators.teams import team_records
+from hoopcast.plans import full_run, ingest, predict, prepare, profile
 from hoopcast.plans.train import standard_estimator
 from hoopcast.session import session_settings
 from hoopcast.sources import versions
 from hoopcast.sources.csv_files import CsvFiles, lay_out_files
 from hoopcast.sources.saved_models import read_models
 from hoopcast.sources.tables import read_table
+from tests.comparison import assert_same_rows
 
 
 class Counted:
@@ -44,7 +49,8 @@ def one_epoch_run(spark, games, location):
         (lambda _, games, location: ingest.validate_games(games, location), 2),
         (prepare.prepare_season_split, 3),
         (prepare.prepare_random_split, 2),
-        (one_epoch_run, 8),
+        (profile.profile_games, 2),
+        (one_epoch_run, 4),
     ],
 )
 def test_passes_over_the_games(spark, odd_games, tmp_path, monkeypatch, job, n_passes):
@@ -55,6 +61,14 @@ def test_passes_over_the_games(spark, odd_games, tmp_path, monkeypatch, job, n_p
     assert not list(tmp_path.glob("scratch/*"))
 
 
+def test_the_shared_summary_equals_the_separate_passes(spark, any_dir):
+    games = read_table(spark, any_dir, "games")
+    summary = GameSummary.of(games)
+    assert summary.season_split() == SeasonSplit.fit(games)
+    for separate in (team_records, score_distributions, season_trends):
+        assert_same_rows(getattr(summary, separate.__name__)().toArrow(), separate(games).toArrow())
+
+
 def test_result_files_are_read_once_after_their_headers(spark, odd_dir, tmp_path, monkeypatch):
     lay_out_files(read_table(spark, odd_dir, "csv_lines"), str(tmp_path / "files"))
     csv, counted = CsvFiles.open(spark, str(tmp_path / "files")), Counted(spark)
