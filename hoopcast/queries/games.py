@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopcast.operators import profile, teams
+from hoopcast.models import adjusted_scoring
+from hoopcast.operators import drift, profile, teams
 from hoopcast.plans import profile as report
 from hoopcast.queries.sql_parts import APPEARANCES, COMPLETE_GAMES, PLAYING_TEAMS, histogram_bars
 from hoopcast.session import scratch_folder
@@ -140,6 +141,41 @@ SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.amount + b.amount
 FROM cells a JOIN cells b USING (row_no) GROUP BY feature_a, feature_b"""
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in each season lies from that of all earlier seasons."""
+    return drift.feature_drift(_games(spark, data_dir))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH features AS (
+    SELECT season, COLUMNS(* EXCLUDE (season))::DOUBLE
+    FROM (
+        SELECT season, {_DERIVED_FEATURES}, w_or, w_dr, l_or, l_dr, w_ast, l_ast, w_to, l_to, w_stl, l_stl, w_blk, l_blk
+        FROM games WHERE season IS NOT NULL
+    )
+),
+cells AS (FROM features UNPIVOT INCLUDE NULLS (amount FOR feature IN (COLUMNS(* EXCLUDE (season))))),
+compared AS (
+    SELECT later.season, feature, amount, cells.season = later.season AS own
+    FROM (SELECT DISTINCT season FROM games WHERE season > (SELECT min(season) FROM games)) AS later
+    JOIN cells ON cells.season <= later.season
+),
+shares AS (
+    SELECT *, count(amount) FILTER (own) OVER so_far / nullif(count(amount) FILTER (own) OVER whole, 0)
+              - count(amount) FILTER (NOT own) OVER so_far / nullif(count(amount) FILTER (NOT own) OVER whole, 0) AS gap
+    FROM compared WINDOW whole AS (PARTITION BY season, feature), so_far AS (whole ORDER BY amount)
+)
+SELECT season, feature, count(amount) FILTER (own) AS n_values, count(*) FILTER (own) - n_values AS n_missing,
+       count(amount) FILTER (NOT own) AS n_earlier, avg(amount) FILTER (own) AS mean_value,
+       avg(amount) FILTER (NOT own) AS earlier_mean, max(abs(gap)) AS drift
+FROM shares GROUP BY season, feature"""
+
+
+def adjusted_team_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's points for and against per season, corrected for its opponents and for home advantage."""
+    return adjusted_scoring.adjusted_team_scoring(_games(spark, data_dir))
+
+
 def margin_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shooting and box score features, ranked by their correlation with the margin."""
     return profile.margin_correlations(_games(spark, data_dir))
