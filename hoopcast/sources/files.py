@@ -92,13 +92,6 @@ def remove(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
-def move(spark: SparkSession, folder: str, target: str) -> None:
-    """Rename a scratch folder that this application made."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"{folder} cannot be moved to {target}")
-
-
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme and host that the session would assume for it."""
     file_system, location = _locate(spark, path)
