@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopcast.llm.arrays import text_chunks
 from hoopcast.llm.suffix_array import SUFFIXES_PER_SLICE, earlier_repeats
 from hoopcast.session import ScratchScope, materialize
 
 MIN_LINES = 1
 MIN_CHARS = 40
 
+# The lines between the end of each removed run and the start of the next.
+_REMAINING_TEXT = r"""
+transform(array(split(text, '\n')), lines -> array_join(flatten(zip_with(
+    array_prepend(removed.end, 0), array_append(removed.start, size(lines)),
+    (low, high) -> slice(lines, int(low + 1), int(greatest(high - low, 0))))), '\n'))[0]"""
+
 
 def drop_repeated_line_runs(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, slice_size: int = SUFFIXES_PER_SLICE
@@ -37,9 +39,9 @@ def drop_repeated_line_runs(
         long_enough = runs.where((F.col("end") - F.col("start") >= min_lines) & (F.col("n_chars") >= min_chars))
         listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
         removals = scope.keep(long_enough.groupBy("document").agg(listed))
-    marked = keyed.join(removals, "document", "left")
-    marked = marked.select("document.doc_id", "text", F.coalesce("removed", F.array()).alias("removed"))
-    return marked.mapInArrow(_delete_lines, marked.schema)
+    return keyed.join(removals, "document", "left").selectExpr(
+        "document.doc_id", f"nvl2(removed, {_REMAINING_TEXT}, text) AS text", "coalesce(removed, array()) AS removed"
+    )
 
 
 def _repeated_stretches(keyed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -85,19 +87,3 @@ def _later_copies(stretches: DataFrame, slice_size: int) -> DataFrame:
     reaches_further = end > F.lag(end, default=0).over(Window.partitionBy("sequence").orderBy("offset"))
     maximal = repeats.withColumn("is_maximal", reaches_further).where("is_maximal")
     return copies.union(maximal.join(sequences, "sequence").select(*run(F.col("offset"), F.col("repeat"))))
-
-
-def _delete_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in text_chunks(batch["text"], 4 << 20):
-            rows, batch = batch[: len(chunk)], batch[len(chunk) :]
-            texts = map(_without, rows["text"].to_pylist(), rows["removed"].to_pylist())
-            yield rows.set_column(1, "text", pa.array(texts, rows["text"].type))
-
-
-def _without(text: str | None, runs: list[dict[str, int]]) -> str | None:
-    if not runs:
-        return text
-    lines = text.split("\n")
-    gaps = zip([0, *(run["end"] for run in runs)], [*(run["start"] for run in runs), len(lines)])
-    return "\n".join(line for start, stop in gaps for line in lines[start:stop])
