@@ -32,11 +32,12 @@ from hoopcast.llm.item_windows import (
     window_fingerprints,
     window_similarities,
 )
-from hoopcast.llm.staging import as_lookup
+from hoopcast.llm.staging import join_with_salt
 from hoopcast.llm.words import Words
 from hoopcast.session import ScratchScope, broadcast_with_code, materialize, run_concurrently
 
-MAX_BROADCAST_KEYS = 500_000
+# A benchmark is broadcast up to this many words and entries of its index. Beyond that, hot keys are salted.
+MAX_BROADCAST_SIZE = 500_000
 
 _WINDOWS_PER_PASSAGE = 1_024
 _PASSAGES = "array<struct<size: int, words: binary, bounds: binary, fingerprints: array<long>>>"
@@ -134,6 +135,9 @@ class _Search:
             lambda: BloomFilter.of(keys, 2 * (n_words or 0), max_filter_bytes),
         )
         self.items, self.rule, self.weighting = items, rule, weighting
+        self.segments = covering_segments(rule.radius, rule.n_blocks)
+        n_entries = n_items * sum(len(ball(segment.width, segment.radius)) for segment in self.segments)
+        self.is_small = n_entries + (n_words or 0) <= MAX_BROADCAST_SIZE
         self.scanner = broadcast_with_code(benchmark.sparkSession, _Scanner(rule, sorted(sizes), weighting, sieve))
 
     def passages(self) -> Column:
@@ -154,7 +158,8 @@ class _Search:
             return pa.array(list(map(scanner.value.best_window, *columns)), _WINDOW)
 
         passages = scanned.select("number", F.posexplode("passages")).selectExpr("number", "pos AS passage", "col.*")
-        pairs = self._candidates(passages).join(passages, ["number", "passage"]).join(self.items, "item")
+        pairs = self._look_up(materialize(self._candidates(passages)), self.items, "item")
+        pairs = pairs.hint("merge").join(passages, ["number", "passage"])
         verify = F.arrow_udf(best_windows, "start long, end long, similarity double").asNondeterministic()
         verified = pairs.withColumn("best", verify("words", "bounds", "wanted", "starts"))
         similar = verified.where(F.col("best.similarity") >= self.rule.min_similarity)
@@ -165,16 +170,17 @@ class _Search:
     def _candidates(self, passages: DataFrame) -> DataFrame:
         """Per passage and item, the `starts` of the windows within the radius. Items are filed under whole balls."""
         rule, weighting = self.rule, self.weighting
-        segments = covering_segments(rule.radius, rule.n_blocks)
         own = _per_item(lambda item: window_fingerprints(item, len(item), rule, weighting))[0]
-        filed = _with_block_keys(self.items.select("item", "size", own.alias("fingerprint")), segments)
-        index = as_lookup(materialize(filed.withColumnRenamed("fingerprint", "target")), MAX_BROADCAST_KEYS)
-
+        index = _with_block_keys(self.items.select("item", "size", own.alias("fingerprint")), self.segments)
         windows = passages.selectExpr("number", "passage", "size", "posexplode(fingerprints) AS (start, fingerprint)")
-        probes = _with_block_keys(windows, [segment._replace(radius=0) for segment in segments])
-        close = probes.join(index, "key").where(f"bit_count(fingerprint ^ target) <= {rule.radius}")
+        probes = _with_block_keys(windows, [segment._replace(radius=0) for segment in self.segments])
+        met = self._look_up(probes, index.withColumnRenamed("fingerprint", "target"), "key")
+        close = met.where(f"bit_count(fingerprint ^ target) <= {rule.radius}")
         return close.groupBy("number", "passage", "item").agg(F.collect_set("start").alias("starts"))
 
+    def _look_up(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        return rows.join(F.broadcast(table), key) if self.is_small else join_with_salt(rows, table, key, "number")
+
 
 def _words(texts: pa.Array) -> Words:
     return Words.normalized(texts).with_unspaced_scripts_split()

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from hoopcast.session import materialize, session_settings
 
+ROWS_PER_SALT = 100_000
+# A key beyond the most frequent so many has at most one in so many rows.
+MAX_SALTED_KEYS = 200_000
+
 _FRUGAL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Version 2 stores sorted numbers as their differences.
@@ -25,3 +29,13 @@ def materialize_large(rows: DataFrame) -> DataFrame:
 def as_lookup(stored: DataFrame, max_broadcast_rows: int) -> DataFrame:
     """Count a stored table of short rows, and have joins broadcast it if it is small enough and sort it otherwise."""
     return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored.hint("merge")
+
+
+def join_with_salt(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join with a table that is too large to broadcast, splitting the most frequent keys of `rows` by `spread_by`."""
+    counted = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts"))
+    hot = F.broadcast(materialize(counted.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_SALTED_KEYS)))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), n_salts))
+    copied = lookup.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.drop("n_salts").join(copied.drop("n_salts").hint("merge"), [key, "salt"]).drop("salt")

@@ -49,7 +49,9 @@ def matches_by_document(found):
 
 
 @pytest.mark.parametrize("max_filter_bytes", [1_000_000, 16])
-def test_matches_equal_brute_force(spark, max_filter_bytes):
+def test_matches_equal_brute_force(spark, monkeypatch, max_filter_bytes):
+    monkeypatch.setattr("hoopcast.llm.decontamination.MAX_BROADCAST_SIZE", max_filter_bytes)
+    monkeypatch.setattr("hoopcast.llm.staging.ROWS_PER_SALT", 2)
     rng = random.Random(0)
     instruction = "Read the following passage with care and then answer the question below it"
     items = [f"{instruction} {prose(rng, rng.randint(10, 90))}" for _ in range(12)]
