@@ -14,6 +14,7 @@ from hoopcast.llm.arrays import text_chunks
 from hoopcast.llm.bloom import BloomFilter
 from hoopcast.llm.components import label_components
 from hoopcast.llm.hamming import BITS, Segment, ball, covering_segments
+from hoopcast.llm.staging import as_lookup
 from hoopcast.session import ScratchScope, materialize
 
 SHINGLE_WORDS = 3
@@ -21,6 +22,7 @@ MAX_DISTANCE = 2
 MAX_BUCKET = 128
 
 _SHINGLES_AT_ONCE = 65_535
+_MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -107,7 +109,8 @@ def fingerprint_links(
     probes = _buckets(nodes, segments)
     crowded = materialize(table.groupBy("bucket").count().where(F.col("count") > max_bucket))
 
-    matches = probes.join(table.join(crowded, "bucket", "left_anti"), "bucket")
+    crowded = as_lookup(crowded, _MAX_BROADCAST_BUCKETS)
+    matches = probes.join(crowded, "bucket", "left_anti").join(table.join(crowded, "bucket", "left_anti"), "bucket")
     links = matches.where(F.expr("bit_count(node ^ other)").between(1, max_distance)).select("node", "other")
     if crowded.isEmpty():
         return links
