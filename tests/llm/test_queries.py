@@ -4,6 +4,7 @@ import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,10 @@ import pandas as pd
 from hoopcast.llm import queries
 from hoopcast.sources import files
 from tests.comparison import assert_same_rows, run_sql
+from tests.llm.graphs import component_numbers
 from tests.llm.test_credentials import strong_spans
+from tests.llm.test_line_runs import plain_dedup
+from tests.llm.test_mixing import plain_turns, turns_of
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_token_files import BYTE_LEVEL, plain_ids
 
@@ -42,6 +46,33 @@ def test_simhash_groups(spark, data_dir):
     assert {row[:2] for row in rows} == {(doc_id, f"{plain_fingerprint(text):016x}") for doc_id, text in texts.items()}
 
 
+def test_embedding_groups(spark, data_dir, tmp_path):
+    given = np.stack(list(column(data_dir, "embeddings", "embedding").values())).astype(float)
+    noise = np.random.default_rng(0).normal(size=(60, given.shape[1]))
+    vectors = np.vstack([given, np.repeat(given[:20], 3, axis=0) + 0.25 * given.std() * noise])
+    pd.DataFrame(enumerate(vectors), columns=["vec_id", "embedding"]).to_parquet(tmp_path / "embeddings.parquet")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    roots = component_numbers(len(vectors), np.argwhere(linked).tolist())
+    expected = [(n, linked[n].sum() - 1, root, root == n) for n, root in enumerate(roots)]
+    assert len(set(roots)) <= len(given) + 5
+    assert sorted(queries.embedding_groups(spark, str(tmp_path)).collect()) == expected
+
+
+def test_line_dedup(spark, data_dir):
+    texts = dict(sorted(column(data_dir, "documents", "text").items()))
+    expected = [(doc_id, *result) for doc_id, result in zip(texts, plain_dedup(texts.values(), 1, 40))]
+    assert sorted(queries.line_dedup(spark, data_dir).collect()) == expected
+
+
+def test_source_mix(spark, data_dir):
+    sources, rows = column(data_dir, "documents", "source"), queries.source_mix(spark, data_dir).collect()
+    sizes = Counter(sources.values()).items()
+    weights, supply = {name: size**0.5 for name, size in sizes}, {name: -(-size // 8) for name, size in sizes}
+    assert sorted(row[:2] for row in rows if row.in_mix) == sorted(sources.items())
+    assert turns_of(rows) == list(plain_turns(weights, supply))
+
+
 def test_page_texts(spark, data_dir):
     pages = column(data_dir, "pages", "html")
     for row in queries.page_texts(spark, data_dir).collect():
