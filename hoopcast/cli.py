@@ -32,7 +32,9 @@ _PATHS = {
     "csv_folder": "folder of result files",
     "models": "output location of `run` or `train`, or a folder of saved models",
     "output": "location whose content the job replaces",
+    "data_dir": "folder with one Parquet table per name",
 }
+_STREAM_PREFIX = "stream_"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -93,6 +95,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(versions.replace_table(result, args.output) if args.output else result)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """feed a folder of tables through a streaming job, going on from where it last stopped"""
+    _show(all_queries()[f"{_STREAM_PREFIX}{args.name}"](spark, args.data_dir, args.location))
+
+
 def _show(table: DataFrame) -> None:
     table.show(truncate=60)
 
@@ -144,7 +151,13 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add(_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `list`")
-    query.add_argument("data_dir", help="folder with one Parquet table per name")
+    query.add_argument("data_dir", help=_PATHS["data_dir"])
     query.add_argument("--output", help="location at which to store the whole result")
+    stream = add(_stream)
+    streams = [name.removeprefix(_STREAM_PREFIX) for name in all_queries() if name.startswith(_STREAM_PREFIX)]
+    stream.add_argument("name", choices=streams)
+    stream.add_argument("data_dir", help=_PATHS["data_dir"])
+    stream.add_argument("location", help="where the job keeps its checkpoint and outputs")
+    stream.set_defaults(output=None)
     commands.add_parser("list", help="list the named queries")
     return parser

@@ -10,8 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from hoopcast.cli import main
 from hoopcast.queries.catalog import all_queries, defining_sql
+from hoopcast.queries.games import SEASON_TRENDS_SQL
 from hoopcast.streaming import arrivals
+from hoopcast.streaming.monitors import read_figures
 from hoopcast.streaming.runner import AVAILABLE_NOW, backfill, replay, start
 from tests import sample_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -75,6 +78,14 @@ def test_a_stopped_job_ends_like_an_unbroken_one(spark, one_file_dir, request, t
     assert sorted(tmp_path.rglob("*")) == written
 
 
+def test_the_command_line_goes_on_after_a_stop(spark, one_file_dir, tmp_path):
+    command = ["stream", "season_trends", one_file_dir, str(tmp_path)]
+    with stopped_in_batch(0):
+        main(command)
+    main(command)
+    assert_same_rows(read_figures(spark, str(tmp_path)).toArrow(), run_sql(one_file_dir, SEASON_TRENDS_SQL))
+
+
 class Recorder:
     """A job that notes the IDs of each batch."""
 
