@@ -2,14 +2,15 @@
 
 A token has features of its own: its tag, or the kind, length and links of its block. An element has features for its
 tag and for the words in its class, ID and role, and these weigh on all the tokens inside it. An element that holds most
-of the page's words is a frame. It has a second set of features, because a name such as "sidebar" or a form means less
-around a whole page than beside it.
+of the page's words is a frame, and a wrapper if it has the headline too. Those have further features, because a name
+such as "sidebar" or a form means less around a whole page than beside it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from itertools import accumulate, filterfalse, groupby
 
@@ -17,6 +18,8 @@ from hoopcast.llm.html_tokens import INLINE_TAGS, LINK_WORDS, WORDS, Element, Pa
 
 Features = tuple[tuple[str, float], ...]
 
+PART, FRAME, WRAPPER = range(3)
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | {"blockquote", "br", "p", "pre"}
 # Tags and words by which pages mark their article.
@@ -51,14 +54,15 @@ def _both_tags(tags: str | frozenset[str], weight: float) -> dict[str, float]:
 # Log-odds that a token belongs to the content, before any page is seen. A feature that is not listed starts at zero.
 STARTING_WEIGHTS = {
     **{"words": -1, "mostly links": -3.5, "ends a sentence": 0.5, "tags": -1},
+    **{"in the bulk": 2, "beside the bulk": -1},
     **{f"length {bits}": weight for bits, weight in enumerate((-0.5, -0.5, -0.5, 0, 0.5, 1.5, 2.5))},
     **_named("in ", PROSE_TAGS, 2),
-    "in h1": 10,
+    "in h1": 13,
     **_both_tags(PROSE_TAGS | INLINE_TAGS, 5),
     **_both_tags("a dd dt li td th tr", 2),
     **_both_tags(_FURNITURE_TAGS, -2),
-    **_both_tags("h1", 12),
-    **_named("tag ", ARTICLE_TAGS, 11),
+    **_both_tags("h1", 14),
+    **_named("tag ", ARTICLE_TAGS, 14),
     **_named("tag /", ARTICLE_TAGS, -15),
     **_named("element ", ARTICLE_TAGS, 3),
     **_named("frame element ", ARTICLE_TAGS, 2),
@@ -68,14 +72,15 @@ STARTING_WEIGHTS = {
     **_named("name ", f"{_ADVERT_WORDS} {_COMMENT_WORDS}", -20),
     **_named("name ", f"{_FURNITURE_WORDS} {_LAYOUT_WORDS}", -12),
     **_named("frame name ", _LAYOUT_WORDS, 7),
+    **_named("wrapper name ", f"{_LAYOUT_WORDS} header", 4),
     **{"element header": -4, "name header": -4, "element hidden": -20},
     **{"frame element form": 12, "frame element hidden": 17},
 }
 
 
-def token_features(page: Page, frames: list[bool]) -> Iterator[tuple[str, ...]]:
+def token_features(page: Page, extents: list[int]) -> Iterator[tuple[str, ...]]:
     """The names of each token's own features. The bulk of a page is its innermost frame that is not itself prose."""
-    containers = (own for own, is_frame in zip(page.elements, frames) if is_frame and _is_container(own))
+    containers = (own for own, extent in zip(page.elements, extents) if extent != PART and _is_container(own))
     bulk = max(containers, key=lambda element: element.start, default=None)
     number = 0
     for _, run in groupby(page.tokens, lambda token: token.breaks_block):
@@ -89,19 +94,41 @@ def token_features(page: Page, frames: list[bool]) -> Iterator[tuple[str, ...]]:
             number += 1
 
 
-def find_frames(page: Page) -> list[bool]:
-    """Whether each element holds over half of the page's words outside links."""
+def find_extents(page: Page) -> list[int]:
+    """Whether each element is a `PART`, a `FRAME` or a `WRAPPER`, by its share of the words outside links.
+
+    The largest marked article needs only a quarter of them, or the headline, to be the innermost frame.
+    """
     before = [0, *accumulate(token.count if token.kind == WORDS else 0 for token in page.tokens)]
-    return [2 * (before[element.stop] - before[element.start]) > before[-1] for element in page.elements]
+    headlines = [element.start for element in page.elements if element.tag == "h1"]
+
+    def share(element: Element) -> float:
+        return (before[element.stop] - before[element.start]) / max(before[-1], 1)
+
+    def has_headline(element: Element) -> bool:
+        return bisect(headlines, element.start) < bisect(headlines, element.stop)
+
+    article = max(filter(marks_article, page.elements), key=share, default=None)
+    if article and share(article) <= 0.5 and (share(article) > 0.25 or has_headline(article)):
+        frames = (element.start <= article.start and article.stop <= element.stop for element in page.elements)
+    else:
+        frames = (share(element) > 0.5 for element in page.elements)
+    return [
+        PART if not is_frame else WRAPPER if has_headline(element) or share(element) > 0.9 else FRAME
+        for element, is_frame in zip(page.elements, frames)
+    ]
 
 
-def element_features(tag: str, names: tuple[str, ...], is_hidden: bool, is_frame: bool) -> Features:
+def element_features(tag: str, names: tuple[str, ...], is_hidden: bool, extent: int) -> Features:
     """Features with their values. Names count half on inline elements, and not at all on headings or the whole page."""
-    features = {name: 1.0 for name in (f"element {tag}", is_hidden and "element hidden") if name in STARTING_WEIGHTS}
+    features = {f"element {tag}": 1.0} if f"element {tag}" in STARTING_WEIGHTS else {}
+    if is_hidden:
+        features["element hidden"] = 1.0
     if tag not in ("html", "body", *HEADINGS):
-        for feature, value in (pair for name in names for pair in _name_features(name)):
+        for feature, value in (pair for name in names for pair in _name_features(name, extent)):
             features[feature] = max(features.get(feature, 0), value / (1 + (tag in INLINE_TAGS)))
-    return (*features.items(), *((f"frame {name}", value) for name, value in features.items() if is_frame))
+    prefixes = ("", "frame ", "wrapper ")[: extent + 1]
+    return tuple((prefix + name, value) for prefix in prefixes for name, value in features.items())
 
 
 def marks_article(element: Element) -> bool:
@@ -110,16 +137,26 @@ def marks_article(element: Element) -> bool:
 
 def without_marks(page: Page) -> Page:
     """The page as it would be if nothing in it marked the article."""
-    plain = {kind: kind.replace(tag, "div") for tag in ARTICLE_TAGS for kind in (tag, f"/{tag}")}
+    return _disguised(page, ARTICLE_TAGS, lambda names: tuple(filterfalse(_is_article_name, names)))
+
+
+def without_names(page: Page) -> Page:
+    """The page as it would be if its parts were all plain `div` elements."""
+    return _disguised(page, (*ARTICLE_TAGS, *_FURNITURE_TAGS.split(), "header"), lambda names: ())
+
+
+def _disguised(page: Page, tags: tuple[str, ...], rename: Callable[[tuple[str, ...]], tuple[str, ...]]) -> Page:
+    plain = {slash + tag: f"{slash}div" for tag in tags for slash in ("", "/")}
 
     def token(own: Token) -> Token:
         return replace(own, kind=plain.get(own.kind, own.kind), block=plain.get(own.block, own.block))
 
     def element(own: Element) -> Element:
-        return replace(own, tag=plain.get(own.tag, own.tag), names=tuple(filterfalse(_is_article_name, own.names)))
+        tag, block = (plain.get(name, name) for name in (own.tag, own.block))
+        return replace(own, tag=tag, block=block, names=rename(own.names))
 
     tokens = [token(own) if own.kind in plain or own.block in plain else own for own in page.tokens]
-    return Page(tokens, [element(own) if marks_article(own) else own for own in page.elements])
+    return Page(tokens, [element(own) if own.names or own.tag in plain else own for own in page.elements])
 
 
 def _is_container(element: Element) -> bool:
@@ -143,11 +180,15 @@ def _is_article_name(name: str) -> bool:
     return set() < _name_words(name) <= ARTICLE_WORDS
 
 
-def _name_features(name: str) -> Iterator[tuple[str, float]]:
-    """The whole name and its words. A familiar word says far less among others, as in "related-work"."""
-    yield f"name {name.lower()}", 1.0
+def _name_features(name: str, extent: int) -> Iterator[tuple[str, float]]:
+    """The whole name and its words.
+
+    A familiar word says less among others, and far less on a frame or in an ID, which is often a title: "related-work".
+    """
+    yield f"name {name.lower().removeprefix('#')}", 1.0
     words = _name_words(name)
     if not words & QUALIFIERS:
         n_others = sum(f"name {word}" not in STARTING_WEIGHTS for word in words)
+        dilution = (1 + n_others) ** (2 if name.startswith("#") or extent != PART else 1)
         for feature in (f"name {word}" for word in sorted(words)):
-            yield feature, 1 / (1 + n_others) ** 2 if feature in STARTING_WEIGHTS else 1 / len(words)
+            yield feature, 1 / (dilution if feature in STARTING_WEIGHTS else len(words))

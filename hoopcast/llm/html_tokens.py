@@ -16,6 +16,8 @@ INLINE_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Where a script has no spaces, about three characters make a word.
+_UNSPACED_WORD_BYTES = 9
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^<>]*/>|.*?(?:</(?P=raw)\s*>|\Z))"
@@ -41,7 +43,7 @@ class Token:
 
 @dataclass(slots=True)
 class Element:
-    """The tokens from `start` up to `stop` lie between its two tags. `names` are its classes, ID and role."""
+    """The tokens from `start` up to `stop` lie between its two tags. `names` are its classes, role and #ID."""
 
     tag: str
     block: str
@@ -88,7 +90,7 @@ def tokenize(markup: str) -> Page:
         _, closing, tag, attributes, text = match.groups()
         if text:
             kind = LINK_WORDS if depth["a"] else WORDS
-            tokens.append(Token(kind, match.start(), False, len(text.split()), text, stack[-1].block))
+            tokens.append(Token(kind, match.start(), False, _count_words(text), text, stack[-1].block))
         elif tag:
             tag = tag.lower()
             if closing:
@@ -101,7 +103,13 @@ def tokenize(markup: str) -> Page:
     return Page(tokens, elements)
 
 
+def _count_words(text: str) -> int:
+    words = text.split()
+    return len(words) if text.isascii() else max(len(words), len("".join(words).encode()) // _UNSPACED_WORD_BYTES)
+
+
 def _described_by(attributes: str) -> tuple[tuple[str, ...], bool]:
     values = {key.lower(): "".join(quoted) for key, *quoted in _ATTRIBUTE.findall(attributes)}
-    names = tuple(name for key in ("class", "id", "role", "itemprop") if key in values for name in values[key].split())
+    ids = [f"#{name}" for name in values.get("id", "").split()]
+    names = (*(name for key in ("class", "role", "itemprop") for name in values.get(key, "").split()), *ids)
     return names, "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")

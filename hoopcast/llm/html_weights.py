@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -10,13 +11,15 @@ import numpy as np
 from hoopcast.llm.arrays import covering_sums, offsets_of
 from hoopcast.llm.fitting import minimize
 from hoopcast.llm.html_features import (
+    PART,
     STARTING_WEIGHTS,
     Features,
     element_features,
-    find_frames,
+    find_extents,
     marks_article,
     token_features,
     without_marks,
+    without_names,
 )
 from hoopcast.llm.html_tokens import WORDS, Page
 from hoopcast.models.network import sigmoid
@@ -68,13 +71,12 @@ class Evidence:
     """The features of some pages, whose tokens are numbered in one sequence. Page `p` starts at `offsets[p]`."""
 
     def __init__(self, pages: Sequence[Page]) -> None:
-        frames = [find_frames(page) for page in pages]
+        extents = [find_extents(page) for page in pages]
         self.columns: dict[str, int] = {}
-        own = (names for page, is_frame in zip(pages, frames) for names in token_features(page, is_frame))
-        self.tokens = FeatureRows(own, _all_present, self.columns)
+        self.tokens = FeatureRows(chain(*map(token_features, pages, extents)), _all_present, self.columns)
         elements = [element for page in pages for element in page.elements]
-        self.is_frame = np.array([is_frame for own in frames for is_frame in own], bool)
-        kinds = ((own.tag, own.names, own.is_hidden, is_frame) for own, is_frame in zip(elements, self.is_frame))
+        self.is_frame = np.fromiter(chain(*extents), int) != PART
+        kinds = ((own.tag, own.names, own.is_hidden, extent) for own, extent in zip(elements, chain(*extents)))
         self.elements = FeatureRows(kinds, lambda kind: element_features(*kind), self.columns)
 
         self.offsets = offsets_of([len(page.tokens) for page in pages])
@@ -134,9 +136,13 @@ def labelled_by_mark(page: Page) -> LabelledPage | None:
 
 
 def learn_weights(labelled: Sequence[LabelledPage]) -> dict[str, float]:
-    """Minimise the cross-entropy of the tokens, each page counting alike, plus the distance from `STARTING_WEIGHTS`."""
+    """Minimise the cross-entropy of the tokens, each page counting alike, plus the distance from `STARTING_WEIGHTS`.
+
+    Every page also counts without its names, so that the other features learn to tell content on their own.
+    """
     if not labelled:
         return STARTING_WEIGHTS
+    labelled = [*labelled, *(own._replace(page=without_names(own.page)) for own in labelled)]
     evidence = Evidence([own.page for own in labelled])
     targets = np.concatenate([own.is_content for own in labelled])
     importance = np.concatenate([_importance(own) for own in labelled])

@@ -1,12 +1,13 @@
 import math
 import random
 import re
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hoopcast.llm.html_features import STARTING_WEIGHTS, element_features, find_frames, token_features
+from hoopcast.llm.html_features import STARTING_WEIGHTS, element_features, find_extents, token_features
 from hoopcast.llm.html_text import TokenWeights, best_region, extract_main_text
 from hoopcast.llm.html_tokens import tokenize
 from hoopcast.session import small_table
@@ -32,7 +33,7 @@ def weights(request, spark, data_dir):
 def plain_text(weights, markup):
     """Weigh one token after another, and try every region."""
     page = tokenize(markup)
-    frames = find_frames(page)
+    frames = find_extents(page)
     described = (element_features(e.tag, e.names, e.is_hidden, frame) for e, frame in zip(page.elements, frames))
     own = [sum(weights.get(name, 0) * value for name, value in features) for features in described]
 
@@ -93,8 +94,12 @@ BODY = f"<p>{STORY}</p><p>{MORE}</p>"
         (f'<main><article class=post>{BODY}<div class="postComments">{BODY * 9}</div></article></main>', [STORY, MORE]),
         (f'<article><p>{STORY}</p><div class="related-posts">{LINKS * 20}</div><p>End.</p></article>', [STORY, "End."]),
         (f'<div class="cookie-notice">{BODY}</div><div class="sidebar">{BODY}</div><p>Brief.</p>', ["Brief."]),
+        (f"<article><h1>Head</h1><p>Brief.</p></article><div>{BODY}</div>", ["Head", "Brief."]),
+        (f'<div class="sidebar-left"><h1>Head</h1>{BODY}</div>', ["Head", STORY, MORE]),
+        (f'<main><p>{STORY}</p><div class="ad-leaderboard">{OTHER}</div>{BODY}</main>', [STORY, STORY, MORE]),
+        (f"<div><p>{'春天到了' * 30}</p></div><div>All of this is ours</div>", ["春天到了" * 30]),
     ],
-    ids=range(14),
+    ids=range(18),
 )
 def test_names_are_weighed_and_do_not_delete_the_article(weights, page, blocks):
     framed = f"<html><body><header>Site</header><nav>{LINKS}</nav>{page}<footer>Imprint</footer></body></html>"
@@ -161,6 +166,13 @@ def test_learned_names_carry_over_to_unseen_layouts_without_marks(spark):
             assert weights.main_text(markup) == plain_text(weights.weights, markup)
 
 
+def test_the_shared_pages_give_the_same_text_without_their_marks_and_names(spark, data_dir):
+    trained = TokenWeights.fit(read_table(spark, data_dir, "pages"))
+    pages = [row.html for row in read_table(spark, str(Path(data_dir).with_name("sf0.01")), "pages").collect()]
+    plain = [re.sub(r"(article|nav|footer|div class=\"ad\")>", "div>", page) for page in pages]
+    assert trained.main_texts(plain) == trained.main_texts(pages)
+
+
 def test_marked_pages_teach_where_unmarked_ones_end(spark):
     rng = random.Random(1)
 
