@@ -1,7 +1,7 @@
 """Turning chat and instruction records of many layouts into one list of turns. Built-in functions only.
 
-A record is a JSON text. The hash of its sorted field paths, such as `$.messages[].role`, is its schema fingerprint.
-Each distinct fingerprint is matched once against declared layouts, and selects the mapping for all its records.
+A record is a nested object. The hash of its sorted field paths, such as `$.messages[].role`, is its schema
+fingerprint. Each distinct fingerprint is matched once against declared layouts, and selects the mapping for its records.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from hoopcast.llm.staging import materialize_large
 
 MAX_DEPTH = 6
 MAX_BROADCAST_SCHEMAS = 100_000
+TURNS_PER_RECORD = 1_024
 TURNS = "array<struct<role: string, text: string>>"
 
 # What other layouts call the roles "user" and "assistant".
@@ -105,19 +106,22 @@ LAYOUTS: Layouts = {
 
 
 def canonical_turns(
-    records: DataFrame, layouts: Layouts = LAYOUTS, max_broadcast: int = MAX_BROADCAST_SCHEMAS
+    records: DataFrame,
+    layouts: Layouts = LAYOUTS,
+    key: Sequence[str] = ("conv_id",),
+    max_broadcast: int = MAX_BROADCAST_SCHEMAS,
 ) -> DataFrame:
-    """Per row of `records(conv_id, record)`: `conv_id`, its schema `fingerprint`, its `layout` and its `turns`.
+    """Per row of `records`: its `key`, and the schema `fingerprint`, the `layout` and the `turns` of its `record`.
 
-    `record` is JSON text or a struct, and a turn is `(role, text)`. A null role or text is empty, and a text given as a
-    list of parts is their `text` fields in a row. A record that is null, is not JSON, exceeds the size that Spark
-    parses or fits no layout keeps its row, with a null layout and null turns. Repeated rows and null IDs are each
-    converted, other columns are ignored, and an empty table gives an empty result.
+    `record` is JSON text, a struct or a variant, and a turn is `(role, text)`. A null role or text is empty, and a text
+    given as a list of parts is their `text` fields in a row. A record that is null, fits no layout or cannot be parsed
+    keeps its row, with a null layout and null turns; Spark parses no JSON string of over 20 million characters.
+    Repeated rows and null keys are each converted, other columns are ignored, and an empty table gives an empty result.
 
     The `max_broadcast` most common schemas are broadcast. Only records of rarer ones, which cannot be hot keys, are
     shuffled to meet theirs.
     """
-    census, marked = schema_census(records, layouts), _with_fingerprints(records).drop("paths")
+    census, marked = schema_census(records, layouts), _with_fingerprints(records, key).drop("paths")
     n_schemas, n_records = census.agg(F.count("*"), F.sum("n_records")).first()
     is_common = F.lit(True) if n_schemas <= max_broadcast else F.col("n_records") >= n_records / max_broadcast
     common, rare = (census.where(chosen).select("fingerprint", "layout") for chosen in (is_common, ~is_common))
@@ -130,7 +134,7 @@ def canonical_turns(
         F.when(F.col("layout") == name, F.concat(*(part.turns(F.col("record")) for part in parts)))
         for name, parts in layouts.items()
     )
-    return selected.select("conv_id", "fingerprint", "layout", F.coalesce(*mappings).cast(TURNS).alias("turns"))
+    return selected.select(*key, "fingerprint", "layout", F.coalesce(*mappings).cast(TURNS).alias("turns"))
 
 
 def schema_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
@@ -149,17 +153,20 @@ def schema_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     return materialize_large(counted.withColumn("layout", choice))
 
 
-def message_records(rows: DataFrame) -> DataFrame:
-    """Gather `rows(conv_id, turn, role, text)` into one `record` of the layout "messages" per `conv_id`.
+def message_records(rows: DataFrame, turns_per_record: int | None = TURNS_PER_RECORD) -> DataFrame:
+    """Gather `rows(conv_id, turn, role, text)` into a `record` of the layout "messages" per `conv_id` and `part`.
 
-    Every row is a message, repeats included. They are ordered by turn, nulls last, and then by role and text.
+    Every row is a message, repeats included. They are ordered by turn, nulls last, and then by role and text. A part is
+    a range of `turns_per_record` turn numbers, so that a huge conversation is spread over tasks; rows without a number
+    have a null part. Formatted and put end to end, the parts equal the whole, which is what `None` asks for.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     message = F.struct(role.alias("role"), text.alias("content")).alias("message")
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", message)))
+    part = F.floor(F.col("turn") / turns_per_record) if turns_per_record else F.lit(0).cast("long")
     # Texts do not shrink by being gathered before the shuffle, so they are gathered only after it.
-    dealt = rows.select("conv_id", "turn", "role", "text").repartition("conv_id")
-    return dealt.groupBy("conv_id").agg(F.struct(in_order["message"].alias("messages")).alias("record"))
+    dealt = rows.select("conv_id", part.alias("part"), "turn", "role", "text").repartition("conv_id", "part")
+    return dealt.groupBy("conv_id", "part").agg(F.struct(in_order["message"].alias("messages")).alias("record"))
 
 
 def field_paths(record: Column, max_depth: int = MAX_DEPTH) -> Column:
@@ -183,10 +190,10 @@ def field_paths(record: Column, max_depth: int = MAX_DEPTH) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(max_depth)), start, descend, lambda state: F.sort_array(state.paths))
 
 
-def _with_fingerprints(records: DataFrame) -> DataFrame:
-    is_text = dict(records.dtypes)["record"] == "string"
-    variant = F.try_parse_json("record") if is_text else F.to_variant_object("record")
-    described = records.select("conv_id", variant.alias("record")).withColumn("paths", field_paths(F.col("record")))
+def _with_fingerprints(records: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    as_variant = {"string": F.try_parse_json, "variant": F.col}.get(dict(records.dtypes)["record"], F.to_variant_object)
+    parsed = records.select(*key, as_variant("record").alias("record"))
+    described = parsed.withColumn("paths", field_paths(F.col("record")))
     return described.withColumn("fingerprint", F.xxhash64("paths"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -103,15 +103,20 @@ class ChatTemplate:
         return "(" + "|".join(f"{re.escape(own[0])}(?={before}{re.escape(own[1:])})" for own in self._controls) + ")"
 
 
-def format_chats(records: DataFrame, template: ChatTemplate = ChatTemplate(), layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Per row of `records(conv_id, record)`: `conv_id`, `fingerprint`, `layout`, `formatted` and `loss_spans`.
+def format_chats(
+    records: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    layouts: Layouts = LAYOUTS,
+    key: Sequence[str] = ("conv_id",),
+) -> DataFrame:
+    """Per row of `records`: its `key`, and the `fingerprint`, `layout`, `formatted` and `loss_spans` of its `record`.
 
     Records are read as by `canonical_turns`, and one that fits no layout has a null text and null spans. A null or
     empty text is an empty turn, with an empty span if it is trained, and long texts are written in full. Repeated rows
-    and null IDs are each formatted, other columns are ignored, and an empty table gives an empty result.
+    and null keys are each formatted, other columns are ignored, and an empty table gives an empty result.
     """
     rendered = F.inline(F.array(template.render(F.col("turns"))))
-    return canonical_turns(records, layouts).select("conv_id", "fingerprint", "layout", rendered)
+    return canonical_turns(records, layouts, key).select(*key, "fingerprint", "layout", rendered)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

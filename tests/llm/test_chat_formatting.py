@@ -123,7 +123,9 @@ def test_hostile_and_long_conversations_survive_the_round_trip(spark, template):
 def test_odd_rows_of_turns(spark):
     rows = [(1, None, "user", "late"), (1, 1, "assistant", None), (1, 0, "user", "b"), (1, 0, "user", "a")]
     rows += [(1, 0, "user", "a"), (2, 7, None, None), (None, 0, "assistant", "alone")]
-    records = message_records(documents(spark, rows, "conv_id long, turn long, role string, text string"))
+    turns = documents(spark, rows, "conv_id long, turn long, role string, text string")
+    assert {row.part for row in message_records(turns).where("conv_id = 1").collect()} == {0, None}
+    records = message_records(turns, turns_per_record=None)
     assert {row.conv_id: row.turns for row in canonical_turns(records).collect()} == {
         1: [("user", "a"), ("user", "a"), ("user", "b"), ("assistant", ""), ("user", "late")],
         2: [("", "")],
@@ -131,6 +133,13 @@ def test_odd_rows_of_turns(spark):
     }
 
 
+def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(spark):
+    rows = spark.range(2_500).selectExpr("1 conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "id text")
+    parts = format_chats(message_records(rows), key=["conv_id", "part"]).orderBy("part").collect()
+    (whole,) = format_chats(message_records(rows, turns_per_record=None)).collect()
+    assert len(parts) == 3 and "".join(part.formatted for part in parts) == whole.formatted
+
+
 def test_unusable_records_and_an_empty_table(spark):
     (row,) = read_back(format_chats(documents(spark, [(1, "no JSON")], RECORDS)), ChatTemplate())
     assert row[2:] == (None,) * 5
