@@ -15,8 +15,9 @@ Only the first kind is shuffled by phrase. So the most frequent word sends one s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import math
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,10 +31,14 @@ from hoopcast.llm.staging import materialize_large
 from hoopcast.llm.words import Words, is_among
 from hoopcast.session import ScratchScope, release, task_count
 
+Deal = Callable[[DataFrame, list[str]], DataFrame]
+
 UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 BLOCK_BYTES = 12 << 20
 WORDS_PER_TASK = (100_000, 2_000_000)
+# A shuffle takes more disk than its relation. So a large one runs in this many passes, each removed before the next.
+MAX_PASSES = 3
 
 _OCCURRENCES_PER_ROW = 2_048
 # A block is named by its task, above this many bits, and the words that the task read before it.
@@ -63,31 +68,43 @@ def frequent_phrases(
     texts = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
     words = texts.mapInArrow(partial(_word_relation, block_bytes), _RELATION.format(key="lang string, word string"))
     with ScratchScope(docs.sparkSession) as scope:
-        relation, key, by_length = materialize_large(words), ["lang", "word"], []
-        totals = scope.keep(relation.dropna(subset="lang").groupBy("lang").agg(F.sum("count").alias("n")))
+        relation, key, by_length = [materialize_large(words)], ["lang", "word"], []
+        totals = scope.keep(relation[0].dropna(subset="lang").groupBy("lang").agg(F.sum("count").alias("n")))
         n_tasks = task_count(docs.sparkSession, totals.agg(F.sum("n")).first()[0] or 0, *WORDS_PER_TASK)
+        n_passes = min(math.ceil(n_tasks / docs.sparkSession.sparkContext.defaultParallelism), MAX_PASSES)
+        passes = [partial(_dealt, number, n_passes, math.ceil(n_tasks / n_passes)) for number in range(n_passes)]
         for length in range(1, max_words + 1):
-            groups = materialize_large(_frequent_groups(relation, key, min_count, n_tasks))
-            found = groups.where("id = block + group").select("id", "f", *key)
+            groups = [materialize_large(_frequent_groups(_whole(relation), key, min_count, deal)) for deal in passes]
+            found = _whole(groups).where("id = block + group").select("id", "f", *key)
             by_length.append(scope.keep(_spelled_out(found, by_length[-1]) if by_length else _single_words(found)))
             if length < max_words:
-                longer = materialize_large(_extended(relation, groups, n_tasks))
-                release(relation, groups)
+                longer = [materialize_large(_extended(_whole(relation), _whole(groups), deal)) for deal in passes]
+                release(*relation, *groups)
                 relation, key = longer, ["prefix", "suffix"]
         return FrequentPhrases(totals, by_length)
 
 
-def _frequent_groups(relation: DataFrame, key: list[str], min_count: int, n_tasks: int) -> DataFrame:
+def _whole(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
+
+
+def _dealt(number: int, n_passes: int, n_tasks: int, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose key belongs to one pass, dealt to tasks by that key."""
+    return rows.where(F.pmod(F.xxhash64(*key), F.lit(n_passes)) == number).repartition(n_tasks, *key)
+
+
+def _frequent_groups(relation: DataFrame, key: list[str], min_count: int, deal: Deal) -> DataFrame:
     """The blocks' groups whose phrase is frequent, with its total `f`, and its first group as its `id`."""
-    groups = relation.select(*key, "block", "group", "count").where("group IS NOT NULL").repartition(n_tasks, *key)
+    groups = deal(relation.select(*key, "block", "group", "count").where("group IS NOT NULL"), key)
+    # Sorting is fastest with the most varied column first.
     phrase = Window.partitionBy(*reversed(key))
     totals = {"f": F.sum("count").over(phrase), "id": F.min(F.col("block") + F.col("group")).over(phrase)}
     return groups.withColumns(totals).where(F.col("f") >= min_count).drop("count")
 
 
-def _extended(relation: DataFrame, groups: DataFrame, n_tasks: int) -> DataFrame:
+def _extended(relation: DataFrame, groups: DataFrame, deal: Deal) -> DataFrame:
     occurrences, frequent = (
-        rows.repartition(n_tasks, "block").groupBy("block")
+        deal(rows, ["block"]).groupBy("block")
         for rows in (relation.select("block", "count", "packed").dropna(), groups.select("block", "group", "id"))
     )
     return occurrences.cogroup(frequent).applyInArrow(_join_adjacent, _RELATION.format(key="prefix long, suffix long"))

@@ -54,7 +54,9 @@ def test_collocations_equal_plain_counting_over_many_blocks(spark, rows, rule):
     assert in_any_order(found) == in_any_order(plain_collocations(rows, rule))
 
 
-def test_texts_after_a_long_one_in_the_same_block_count(spark):
+def test_long_texts_in_one_block_are_counted_in_several_passes(spark, monkeypatch):
+    n_tasks = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr("hoopcast.llm.frequent_phrases.task_count", lambda *_: n_tasks)
     rows = [("La la " * 60_000, "es"), ("Tra LA " * 60_000, "es"), ("ad hoc", "es"), ("AD HOC", "es")]
     rule = CollocationRule(min_count=2, max_words=2)
     found = find_collocations(documents(spark, rows, SCHEMA).coalesce(1), rule).collect()
