@@ -14,30 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopcast.session import small_table
-
 _MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products", "min_a", "max_a", "min_b", "max_b")
 
 
-def correlations_with(rows: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
-    """One row per column: its name as `feature`, the `n_rows` that it shares with `target`, and their `correlation`."""
-    values = ", ".join(f"{k}, double(`{name}`)" for k, name in enumerate(columns))
-    moments = (
-        rows.selectExpr(f"double(`{target}`) AS y", f"stack({len(columns)}, {values}) AS (k, x)")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("k")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
-            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS correlation"),
-        )
-    )
-    features = small_table(rows.sparkSession, enumerate(columns), "k int, feature string")
-    return features.join(moments, "k", "left").selectExpr(
-        "feature", "zeroifnull(n_rows) AS n_rows", "if(varies, correlation, NULL) AS correlation"
-    )
-
-
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns: `feature_a`, `feature_b`, `n_rows` and `correlation`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopcast.functions.games import SHOTS, SIDES, score_margin, shooting_percentages
-from hoopcast.operators.correlation import correlations_with, pairwise_correlations
+from hoopcast.operators.correlation import pairwise_correlations
 from hoopcast.operators.distributions import histogram, merge_branch
 from hoopcast.operators.ordering import with_preceding, with_slices
 from hoopcast.operators.teams import meetings
@@ -110,10 +110,10 @@ def correlation_matrix(games: DataFrame) -> DataFrame:
 
 def margin_correlations(games: DataFrame) -> DataFrame:
     """The 18 other features, placed by their signed correlation with the margin; undefined ones come last."""
-    others = [name for name in (*DERIVED_FEATURES, *COUNT_FEATURES) if name != "margin"]
-    place = F.row_number().over(Window.orderBy(F.desc_nulls_last("correlation"), "feature"))  # One row per feature.
-    correlations = correlations_with(with_game_features(games), "margin", others)
-    return correlations.select("feature", place.alias("place"), F.col("n_rows").alias("n_games"), "correlation")
+    with_margin = correlation_matrix(games).where("feature_a = 'margin' AND feature_b <> 'margin'")
+    # There is one row per feature. Correlations that differ only by rounding errors tie, and go by name.
+    place = F.row_number().over(Window.orderBy(F.round("correlation", 12).desc_nulls_last(), "feature_b"))
+    return with_margin.select(F.col("feature_b").alias("feature"), place.alias("place"), "n_games", "correlation")
 
 
 def _score_values(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -182,7 +182,8 @@ def margin_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MARGIN_CORRELATIONS_SQL = f"""
-SELECT feature_b AS feature, (row_number() OVER (ORDER BY correlation DESC NULLS LAST, feature_b))::INT AS place,
+SELECT feature_b AS feature,
+       (row_number() OVER (ORDER BY round(correlation, 12) DESC NULLS LAST, feature_b))::INT AS place,
        n_games, correlation
 FROM ({CORRELATION_MATRIX_SQL}) WHERE feature_a = 'margin' AND feature_b <> 'margin'"""
 
