@@ -63,7 +63,7 @@ def _team_sums(pairs: DataFrame) -> DataFrame:
 
 
 def _season_sums(teams: DataFrame) -> DataFrame:
-    """A team's offence has its `id` and its defence the next. The home edge follows those of the season's first team."""
+    """A team's offence has its `id` and its defence the next. The home edge follows the season's first team."""
     return teams.groupBy("season").agg(
         F.expr("min(id) + 2 AS edge_id"),
         F.expr("sum(scored) / sum(n_games) AS mean"),

@@ -1,7 +1,6 @@
 """Opponent-adjusted scoring against a dense ridge regression."""
 
 import numpy as np
-import pytest
 
 from hoopcast.models.adjusted_scoring import adjusted_team_scoring
 from hoopcast.session import small_table
