@@ -1,7 +1,7 @@
 """Turning chat and instruction records of many layouts into one list of turns. Built-in functions only.
 
 A record is a nested object. The hash of its sorted field paths, such as `$.messages[].role`, is its schema
-fingerprint. Each distinct fingerprint is matched once against declared layouts, and selects the mapping for its records.
+fingerprint. Each distinct one is matched once against declared layouts, and selects the mapping for its records.
 """
 
 from __future__ import annotations

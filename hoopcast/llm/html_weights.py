@@ -147,7 +147,7 @@ def learn_weights(labelled: Sequence[LabelledPage]) -> dict[str, float]:
     targets = np.concatenate([own.is_content for own in labelled])
     importance = np.concatenate([_importance(own) for own in labelled])
     start = evidence.vector(STARTING_WEIGHTS)
-    is_name = np.array([name.startswith(("name ", "frame name ")) for name in evidence.columns], bool)
+    is_name = np.array(["name " in name for name in evidence.columns], bool)
     penalties = np.where(is_name, _NAME_PENALTY, _PENALTY_PER_PAGE * len(labelled))
 
     def gradient(weights: np.ndarray) -> np.ndarray:

@@ -156,8 +156,9 @@ def _fit_scorer(label_model: LabelModel, texts: pa.ChunkedArray) -> QualityModel
         words = units.words
         cells, counts = np.unique(words.text_numbers << FEATURE_BITS | hashed_features(units), return_counts=True)
         text, slot = np.divmod(cells, 1 << FEATURE_BITS)
+        shares = counts / (words.counts[text] + _SMOOTHING_UNITS)
         n_cells = np.bincount(text, minlength=len(words.counts))
-        parts.append((slot, counts / (words.counts[text] + _SMOOTHING_UNITS), n_cells, label_model.posterior(votes(units))))
+        parts.append((slot, shares, n_cells, label_model.posterior(votes(units))))
     slots, values, n_cells, targets = (np.concatenate(arrays) for arrays in zip(*parts))
     rows = np.repeat(np.arange(len(targets)), n_cells)
 
