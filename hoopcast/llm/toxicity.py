@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: labels are given per document, and scores are learned per sentence.
 
 A sentence offends with a probability that rises, from zero, with the sum of its features' weights. Each that offends
-has its own chance to make the document toxic (noisy-or). All the others share one background term, which a leak keeps
-above zero and which stops growing with their number. So no amount of harmless text adds up to a toxic document.
+has its own chance to make the document toxic (noisy-or). All the others share one background term: a leak, plus their
+mean hazard rather than its sum. So no amount of harmless text adds up to a toxic document.
 
 Features are hashed words and their stems. Weights are never negative, so padding a sentence with harmless words cannot
 hide an insult, and an L1 penalty keeps chance companions blameless.
@@ -28,15 +28,17 @@ FEATURE_BITS = 24
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TRAINING_BYTES = 24 << 20
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 # A sentence whose weights add up to this much offends as likely as not.
 _TIPPING_POINT = 8.0
 _START_LEAK = -3.0
-_L1_PENALTY = 0.15
+# The penalty is this times the square root of the number of toxic examples, which is how chance agreement grows.
+_L1_PENALTY = 0.017
 # The chance that one offending sentence makes its document toxic. At 1, a first insult would explain away all others.
 _SUFFICES = 0.8
-# The background of a longer document is that of this many of its harmless sentences.
-_BACKGROUND_SENTENCES = 50
+# The background counts the mean hazard of the harmless sentences this many times. Some blank ones enter that mean.
+_BACKGROUND_SENTENCES = 30
+_BLANK_SENTENCES = 10
 _SCORES = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
@@ -117,7 +119,7 @@ def _shares(chances: np.ndarray, document_of: np.ndarray) -> np.ndarray:
     """How much of each sentence's hazard counts: all if it offends, or else its part of the background."""
     is_harmless = chances < 0.5
     n_harmless = np.bincount(document_of, is_harmless)[document_of]
-    return np.where(is_harmless, _BACKGROUND_SENTENCES / np.maximum(n_harmless, _BACKGROUND_SENTENCES), 1)
+    return np.where(is_harmless, _BACKGROUND_SENTENCES / (n_harmless + _BLANK_SENTENCES), 1)
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:
@@ -129,10 +131,14 @@ def _sentence_bounds(words: Words) -> np.ndarray:
 
 
 def _features(words: Words) -> np.ndarray:
-    """A column of slots per word: the whole word, and its first bytes as stems that its other forms share."""
-    heads = words.heads()
-    stems = [feature_slots(heads & ((1 << 8 * size) - 1), size, FEATURE_BITS) for size in _STEM_BYTES]
-    return np.stack([feature_slots(words.hashes(), 0, FEATURE_BITS), *stems])
+    """A column of slots per word: the whole word, and its first bytes as stems that its other forms share.
+
+    A stem also says whether the word goes on, because an insult may begin with a harmless word.
+    """
+    heads, lengths = words.heads(), words.ends - words.starts
+    stems = {size: (heads & ((1 << 8 * size) - 1)) << 1 | (lengths > size) for size in _STEM_BYTES}
+    families = {0: words.hashes()} | stems
+    return np.stack([feature_slots(values, family, FEATURE_BITS) for family, values in families.items()])
 
 
 def _document_frequencies(texts: pa.ChunkedArray) -> np.ndarray:
@@ -164,7 +170,7 @@ def _fit_noisy_or(clean: pa.ChunkedArray, toxic: pa.ChunkedArray, toxic_share: f
         per_document = importance * np.where(is_toxic, -1 / np.expm1(np.minimum(hazards, 50)), 1)
         per_sentence = per_document[document_of] * shares * _SUFFICES * rising * (1 - rising) / harmless
         per_feature = np.bincount(column_of, per_sentence[sentence_of], len(features))
-        return np.append(per_feature + _L1_PENALTY, leak * per_document.sum())
+        return np.append(per_feature + _L1_PENALTY * math.sqrt(len(toxic)), leak * per_document.sum())
 
     # From zero, the penalty would outweigh the slope of the sigmoid's far tail.
     start, lower = np.append(np.ones(len(features)), _START_LEAK), np.append(np.zeros(len(features)), -30)

@@ -58,7 +58,7 @@ def plain_score(model, text):
     sentences = filter(None, (re.findall(r"\w+", part) for part in re.split(r"\n|[.!?]\s", text.lower())))
     chances = [1 / (1 + math.exp(8 - sum(map(weight, words)))) - 1 / (1 + math.exp(8)) for words in sentences]
     harmless = [1 - 0.8 * chance for chance in chances if chance < 0.5]
-    background = math.exp(-model.leak) * math.prod(harmless) ** (50 / max(50, len(harmless)))
+    background = math.exp(-model.leak) * math.prod(harmless) ** (30 / (len(harmless) + 10))
     return 1 - background * math.prod(1 - 0.8 * chance for chance in chances if chance >= 0.5)
 
 
