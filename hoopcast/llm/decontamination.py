@@ -147,7 +147,8 @@ class _Search:
             found = [own for chunk in text_chunks(texts) for own in scanner.value.passages(chunk)]
             return pa.array(found, pa.list_(_PASSAGE))
 
-        return F.arrow_udf(passages, _PASSAGES)("text").alias("passages")
+        # Otherwise Spark would copy the call into a filter on its result, and start a second Python process for it.
+        return F.arrow_udf(passages, _PASSAGES).asNondeterministic()("text").alias("passages")
 
     def matches(self, scanned: DataFrame) -> DataFrame:
         """`(number, matches)` for the rows of `scanned(number, passages)` that have any."""

@@ -37,7 +37,7 @@ TEXT_BYTES_PER_TASK = 36 << 20
 # Beyond this many, tasks get more text instead. They still encode only so much of it at once.
 MAX_TASKS = 200_000
 
-_TEXT_BYTES_AT_ONCE = 45 << 20
+_TEXT_BYTES_AT_ONCE = 20 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 
