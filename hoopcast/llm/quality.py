@@ -36,6 +36,7 @@ _SPOILERS = (
     lambda text: re.sub(r"\w", lambda letter: "#$%&*+/<=>@^_|~█😀"[ord(letter[0]) % 17], text),
     lambda text: re.sub(r"(\S)(\S+)", lambda word: word[1] * len(word[0]), text),
     lambda text: re.sub(r"[\s.,]", "", text),
+    lambda text: " ".join(text.split()[:1] * len(text.split())),
 )
 
 

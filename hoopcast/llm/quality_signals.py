@@ -100,6 +100,7 @@ LABELLERS = (
     Labeller("small_vocabulary", lambda u: u.word_gap <= 64, 0.5, 0.65),
     Labeller("few_letters", lambda u: u.n_non_letters, 0.15, 0.35, counts_characters=True),
     Labeller("held_keys", lambda u: u.n_tripled, 0.05, 0.3, counts_characters=True),
+    Labeller("long_words", lambda u: u.lengths * (u.is_piece | (u.lengths > 25)), 0.3, 0.7, counts_characters=True),
     Labeller("run_together", lambda u: u.lengths * u.is_piece, 0.2, 0.5, counts_characters=True),
 )
 
@@ -121,10 +122,12 @@ def hashed_features(units: Units) -> np.ndarray:
     classes = units.classes.astype(np.uint16) % UNSPACED
     lengths = np.minimum(units.lengths + 2 * units.has(UNSPACED), 15)
     word_gap, pair_gap = (np.frexp(np.minimum(gap, 256))[1] for gap in (units.word_gap, units.pair_gap))
+    # A good word earns nothing by being repeated.
+    is_fresh = (units.word_gap > 2) & (units.pair_gap > 16)
     families = (
-        units.hashes * ~units.is_piece,
-        classes << 4 | lengths * ~units.is_piece,
-        classes << 8 | units.previous(classes),
+        units.hashes * (is_fresh & ~units.is_piece),
+        (classes << 4 | lengths * ~units.is_piece) * is_fresh,
+        (classes << 8 | units.previous(classes)) * is_fresh,
         word_gap << 4 | pair_gap,
         word_gap,
         np.minimum(units.n_non_letters, 3) << 2 | (units.n_tripled > 0) << 1 | units.is_piece,

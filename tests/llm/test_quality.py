@@ -55,7 +55,7 @@ CHINESE = "春天到了，河边的柳树发出了新芽。孩子们放学以后
 
 def test_junk_goes_and_prose_stays_at_any_length_and_spacing(spark, model):
     rng = random.Random(5)
-    junk = ["x" * 100_000, "#$%^&*" * 20_000, "404", "😀" * 500, "哈" * 3_000, "-" * 80]
+    junk = ["x" * 100_000, "#$%^&*" * 20_000, "404", "😀" * 500, "哈" * 3_000, "-" * 80, "Again " * 10, "buy now " * 5]
     junk += [base64.b64encode(rng.randbytes(30_000)).decode(), "".join(rng.choices("abcdefghijklmnop", k=9_000))]
     junk += [" ".join(text.split()[:10]) for n, text in examples(6, 200) if n % 5 == 0]
     good = [CHINESE, CHINESE[:16], "Thank you.", "Hello, world!", "Мы гуляли по парку и говорили о книгах."]
@@ -89,6 +89,7 @@ def plain_votes(text):
         "small_vocabulary": recurring(words, 64),
         "few_letters": len(re.findall("[^A-Za-z ]", text)),
         "held_keys": len(re.findall(r"(\S)(?=\1\1)", text)),
+        "long_words": 0,
         "run_together": 0,
     }
     for name, _, good_until, junk_from, doubt, counts_characters in LABELLERS:
