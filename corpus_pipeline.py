@@ -20,12 +20,15 @@ from hoopcast.sources.tables import read_table
 # "reweigh" uses every clean document once. "stop" and "repeat" hold the weights to the end by dropping or reusing some.
 MIX_RULE = MixRule(on_exhaustion="reweigh")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on these documents rejects, including null and empty texts.
 
     Long texts are scored in full, a score of exactly 0.5 stays, and repeated rows stay or go together.
     """
+    _prefer_small_batches(spark)
     return drop_low_quality(docs)
 
 
@@ -35,6 +38,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null IDs come last, and equal IDs follow the row's hash. Null and empty texts are one group, and long ones count
     in full.
     """
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -43,6 +47,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts hold none, long ones are searched in full, and repeated rows stay or go together.
     """
+    _prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -63,6 +68,11 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return written_tokens(docs, scratch_folder(spark, "tokens"), keep_order=True)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python 4 MB of text at a time. Executors hold several copies of it."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+
+
 STAGES = [
     ("quality", keep_good_quality),
     ("near_dedup", keep_one_per_group),
