@@ -12,6 +12,8 @@ from hoopcast.llm.arrays import concatenated_ranges
 
 _NONE = -1
 _BATCH = 512
+# A place in a beam that holds no node, at an infinite distance.
+_EMPTY = np.int64(np.float32(np.inf).view(np.int32)) << 32
 
 
 class Hnsw:
@@ -54,28 +56,24 @@ class Hnsw:
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search. A node that has left the beam is too poor to return, so no visited set is needed."""
-        nodes = np.full((len(queries), beam), _NONE, np.int32)
-        nodes[:, :1] = entries[:, :1]
-        scores = np.full(nodes.shape, -np.inf, np.float32)
-        scores[:, :1] = self.similarities(queries, nodes[:, :1])
-        waiting = nodes != _NONE
-        while len(active := np.flatnonzero(waiting.any(axis=1))):
-            best = waiting[active].argmax(axis=1)
-            waiting[active, best] = False
-            around = layer[nodes[active, best]]
-            gains = self.similarities(queries[active], around)
-            better = gains > scores[active, -1:]
-            row, column = np.nonzero(better)
-            better[row, column] = ~(nodes[active[row]] == around[row, column, None]).any(axis=1)
-            gains[~better], around[~better] = -np.inf, _NONE
-
-            changed = better.any(axis=1)
-            rows = active[changed]
-            order = np.argsort(-np.hstack([scores[rows], gains[changed]]), axis=1)[:, :beam]
-            order += np.arange(len(rows))[:, None] * (beam + layer.shape[1])
-            for kept, offered in ((nodes, around), (scores, gains), (waiting, better)):
-                kept[rows] = np.hstack([kept[rows], offered[changed]]).take(order)
-        return nodes, scores
+        beams = np.full((len(queries), beam), _EMPTY)
+        beams[:, :1] = _packed(self.similarities(queries, entries[:, :1]), entries[:, :1])
+        active, current = np.arange(len(queries)), beams
+        while len(active):
+            best = np.arange(len(active)), (current.astype(np.uint8) & 1).argmax(axis=1)
+            current[best] -= 1
+            around = layer.take(_node(current[best]), axis=0)
+            offered = _packed(self.similarities(queries, around), around)
+            better = np.flatnonzero(offered < current[:, -1:])
+            is_known = (_node(current)[better // layer.shape[1]] == around.take(better)[:, None]).any(axis=1)
+            offered.put(better[is_known], _EMPTY)
+            current = np.sort(np.hstack([current, offered]), axis=1)[:, :beam]
+
+            goes_on = np.bitwise_or.reduce(current, axis=1) & 1 > 0
+            if not goes_on.all():
+                beams[active[~goes_on]] = current[~goes_on]
+                active, current, queries = active[goes_on], current[goes_on], queries[goes_on]
+        return _node(beams), 2 - (beams >> 32).astype(np.int32).view(np.float32)
 
     def _insert(self, nodes: np.ndarray, beam: int, strengths: list[np.ndarray]) -> None:
         entries = np.zeros((len(nodes), 1), np.int32)
@@ -121,6 +119,15 @@ class Hnsw:
         layer[targets], strength[targets] = _strongest(*merged, width)
 
 
+def _packed(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Beam entries that sort best first: the bits of a positive distance, the node, and a 1 until it is visited."""
+    return (2 - scores).view(np.int32).astype(np.int64) << 32 | (2 * nodes + 3)
+
+
+def _node(entries: np.ndarray) -> np.ndarray:
+    return (entries.astype(np.int32) >> 1) - 1
+
+
 def _strongest(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(-scores, axis=1)[:, :count]
     scores = np.take_along_axis(scores, order, axis=1)
