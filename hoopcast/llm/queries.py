@@ -13,7 +13,7 @@ from hoopcast.llm.decontamination import find_benchmark_items
 from hoopcast.llm.embedding_groups import near_duplicate_vectors
 from hoopcast.llm.html_text import extract_main_text
 from hoopcast.llm.line_runs import drop_repeated_line_runs
-from hoopcast.llm.token_files import read_token_files, write_token_files
+from hoopcast.llm.token_files import Order, read_token_files, write_token_files
 from hoopcast.llm.toxicity import fit_toxicity_model
 from hoopcast.session import scratch_folder, task_count
 from hoopcast.sources import files
@@ -133,14 +133,14 @@ QUALIFY rank <= 2000"""
 
 
 def written_tokens(
-    docs: DataFrame, folder: str, tokenizer_dir: str | None = None, keep_order: bool = False
+    docs: DataFrame, folder: str, tokenizer_dir: str | None = None, order: Order = "doc_id"
 ) -> DataFrame:
     """Write token files into a new folder and describe each document as it is read back from them.
 
     The tokenizer is taken from `tokenizer_dir`, or else from the folder that the variable `TOKENIZER_DIR` names.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_files(docs, folder, tokenizer_file, keep_order=keep_order)
+    write_token_files(docs, folder, tokenizer_file, order=order)
     return read_token_files(docs.sparkSession, folder).selectExpr(
         "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32", "file", "position"
     )

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import groupby
 from pathlib import Path
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from hoopcast.llm.tokenizing import TextEncoder
 from hoopcast.session import ScratchScope, broadcast_with_code, task_count
 from hoopcast.sources import files
 
+Order = Literal["doc_id", "rows", "stored"]
+
 MAGIC = b"TOKSVB01"
 HEADER = np.dtype([("magic", "S8"), ("start", "<i8"), ("n_documents", "<i8")])
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("n_data_bytes", "<u4")])
@@ -47,24 +51,25 @@ def write_token_files(
     tokenizer_file: str,
     end_id: int = 0,
     text_bytes_per_task: int = TEXT_BYTES_PER_TASK,
-    keep_order: bool = False,
+    order: Order = "doc_id",
 ) -> None:
-    """Tokenize `docs(doc_id, text)`, append `end_id` to each, and write them by ascending `doc_id` into a new folder.
+    """Tokenize `docs(doc_id, text)`, append `end_id` to each, and write them into a new folder.
 
-    With `keep_order` they are not shuffled, and follow the file names and rows of a Parquet table, or else the order
-    in which the rows come. That is how a mixture reaches the files.
+    The `order` is by ascending "doc_id", that in which the "rows" come, or that in which a table is "stored" in its
+    files, which Spark does not keep when it reads them. The last two need no shuffle, and let a mixture reach the
+    token files. Rows that are not read from files count as stored the way they come.
 
     `tokenizer_file` is a file of the `tokenizers` library on this machine; `folder` must be shared by the executors.
-    A null or empty text is just the end ID, and long ones are encoded in full. Null IDs come first. Repeated rows are
-    all written, and rows that share an ID follow the hash of their text. Other columns are ignored, and an empty table
-    gives a folder without token files.
+    A null or empty text is just the end ID, and long ones are encoded in full. Repeated rows are all written. Sorted
+    by ID, nulls come first and ties follow the hash of their text. Other columns are ignored, and an empty table gives
+    a folder without token files.
     """
     spark = docs.sparkSession
     encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     n_ids = max(encoder.n_ids, end_id + 1)
     id_type = np.min_scalar_type(n_ids - 1).newbyteorder("<")
     with ScratchScope(spark):
-        ordered = _as_stored(docs) if keep_order else _by_id(docs, text_bytes_per_task)
+        ordered = _by_id(docs, text_bytes_per_task) if order == "doc_id" else _unshuffled(docs, order)
         staged = _tokenized(ordered, encoder, end_id, id_type)
         ids_by_rank = _ids_by_rank(staged, n_ids, id_type)
         files.write_bytes(spark, f"{folder}/ids_by_rank.u32", ids_by_rank.astype("<u4").tobytes())
@@ -155,15 +160,14 @@ def _by_id(docs: DataFrame, text_bytes_per_task: int) -> DataFrame:
     return ranged.sortWithinPartitions(*order).select("doc_id", "text", F.lit("").alias("place"))
 
 
-def _as_stored(docs: DataFrame) -> DataFrame:
-    """`(doc_id, text, place)`, where `place` orders the splits of files, which tasks read in any order."""
-    try:
-        file = docs.metadataColumn("_metadata")
+def _unshuffled(docs: DataFrame, order: Order) -> DataFrame:
+    """`(doc_id, text, place)`, where `place` orders the splits of stored files, which tasks read in any order."""
+    places = dict.fromkeys(("rows", "stored"), F.lit(""))
+    with suppress(AnalysisException):
+        path, start = (docs.metadataColumn("_metadata")[name] for name in ("file_path", "file_block_start"))
         # Files are numbered with five digits, and with more from the 100,000th on.
-        place = F.concat(_sortable(F.length(file.file_path)), file.file_path, _sortable(file.file_block_start))
-    except AnalysisException:
-        place = F.lit("")
-    return docs.select(F.col("doc_id").cast("long"), "text", place.alias("place"))
+        places["stored"] = F.concat(_sortable(F.length(path)), path, _sortable(start))
+    return docs.select(F.col("doc_id").cast("long"), "text", places[order].alias("place"))
 
 
 def _sortable(number: Column) -> Column:

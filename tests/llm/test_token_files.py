@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from hoopcast.llm import stream_vbyte
 from hoopcast.llm.token_files import pack, read_token_files, unpack, write_token_files
 from hoopcast.llm.tokenizing import TextEncoder
-from hoopcast.session import session_settings
+from hoopcast.session import session_settings, write_table
 from tests.llm.corpus import documents, prose
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -99,8 +99,16 @@ def test_a_stored_table_keeps_its_order_however_its_files_are_split(spark, tmp_p
         pq.write_table(table, tmp_path / "docs" / f"part-{number}.parquet", row_group_size=30)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "12k", "spark.sql.files.openCostInBytes": "0"}):
         docs = spark.read.parquet(f"{tmp_path}/docs")
-        write_token_files(docs, f"{tmp_path}/tokens", tokenizer_file(BYTE_LEVEL), keep_order=True)
+        write_token_files(docs, f"{tmp_path}/tokens", tokenizer_file(BYTE_LEVEL), order="stored")
     found = read_token_files(spark, f"{tmp_path}/tokens").orderBy("start").collect()
     assert [(row.position, row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found] == [
         (position, doc_id, [*plain_ids(BYTE_LEVEL, text), 0]) for position, (doc_id, text) in enumerate(rows)
     ]
+
+
+def test_rows_that_were_sorted_after_reading_keep_that_order(spark, tmp_path):
+    stored = write_table(spark.range(40).selectExpr("id AS doc_id", "string(id) AS text"), f"{tmp_path}/docs")
+    backwards = stored.orderBy("doc_id", ascending=False)
+    write_token_files(backwards, f"{tmp_path}/tokens", tokenizer_file(BYTE_LEVEL), order="rows")
+    found = read_token_files(spark, f"{tmp_path}/tokens").orderBy("start").collect()
+    assert [row.doc_id for row in found] == list(range(39, -1, -1))
