@@ -65,7 +65,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null or empty text is just the end token, long ones are encoded in full, and repeated rows are all written.
     """
-    return written_tokens(docs, scratch_folder(spark, "tokens"), keep_order=True)
+    return written_tokens(docs, scratch_folder(spark, "tokens"), order="stored")
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:
