@@ -50,7 +50,7 @@ def full_run(
         return write_trained_models(SeasonFit(models, split, split.validation_examples(held_out, margin_mode)), folder)
 
     def profile(folder: str) -> TeamRanges:
-        write_profile(games, summary, f"{folder}/profile")
+        write_profile(games, f"{folder}/profile", summary)
         return TeamRanges.of(materialize(summary.team_records()))
 
     with replacing(spark, location) as folder:

@@ -22,30 +22,32 @@ def profile_games(spark: SparkSession, source: GamesSource, location: str) -> di
     """Write the report's tables, replacing an earlier report, and return them by chart name."""
     games = open_games(spark, source, DETAILED_COLUMNS)
     with replacing(spark, location) as folder:
-        return write_profile(games, GameSummary.of(games), folder)
+        return write_profile(games, folder)
 
 
-def write_profile(games: DataFrame, summary: GameSummary, folder: str) -> dict[str, DataFrame]:
-    """Write `w_score`, `l_score`, `margin`, `top_teams`, `margin_correlations` and `season_trends`.
+def write_profile(games: DataFrame, folder: str, summary: GameSummary | None = None) -> dict[str, DataFrame]:
+    """Write `w_score`, `l_score`, `margin`, `top_teams`, `season_trends` and `margin_correlations`.
 
-    Only the correlations read the games again; the other tables come from their `summary`.
+    The correlations read the games. The other tables come from their `summary`, which is made beside them if need be.
     """
+    spark = games.sparkSession
 
-    def write_histograms() -> dict[str, DataFrame]:
-        bars = materialize(summary.score_distributions())
+    def write_histograms(counted: GameSummary) -> dict[str, DataFrame]:
+        bars = materialize(counted.score_distributions())
         charts = {name: bars.where(F.col("measure_name") == name).drop("measure_name") for name in SCORE_MEASURES}
         return write_tables(charts, folder)
 
-    def write_others() -> dict[str, DataFrame]:
-        charts = {
-            "top_teams": busiest_of(summary.team_records()),
-            "margin_correlations": margin_correlations(games),
-            "season_trends": summary.season_trends(),
-        }
-        return write_tables(charts, folder)
+    def write_summed_up() -> dict[str, DataFrame]:
+        counted = summary or GameSummary.of(games)
+        charts = {"top_teams": busiest_of(counted.team_records()), "season_trends": counted.season_trends()}
+        bars, others = run_concurrently(spark, lambda: write_histograms(counted), lambda: write_tables(charts, folder))
+        return bars | others
+
+    def write_correlations() -> dict[str, DataFrame]:
+        return write_tables({"margin_correlations": margin_correlations(games)}, folder)
 
-    histograms, others = run_concurrently(games.sparkSession, write_histograms, write_others)
-    return histograms | others
+    summed_up, correlations = run_concurrently(spark, write_summed_up, write_correlations)
+    return summed_up | correlations
 
 
 def chart_figures(charts: Mapping[str, DataFrame]) -> DataFrame:
