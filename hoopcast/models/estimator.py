@@ -101,7 +101,7 @@ def fit_together(estimators: Sequence[WinProbabilityClassifier], dataset: DataFr
     max_teams = MAX_EMBEDDING_VALUES // max(each["embeddingDim"] for each in settings)
     with replicate(_checked_examples(dataset, indicator), max_teams, n_replicas) as replicas:
         if len(estimators) > 1:
-            replicas.dealt.shares.count()  # Fill the cache once, before the fits compete to do so.
+            replicas.shares.count()  # Fill the cache once, before the fits compete to do so.
         runs = [
             TrainingRun(replicas, estimator.model_type, own, estimator.initial_model)
             for estimator, own in zip(estimators, settings)

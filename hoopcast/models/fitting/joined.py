@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopcast.models.fitting.averaging import average_teams
 from hoopcast.models.fitting.replicas import TALLY_SIZE, Replicas
-from hoopcast.models.fitting.task import RESULT_SCHEMA, TEAM_SCHEMA, Assignment, average_teams, run_replica
+from hoopcast.models.fitting.task import RESULT_SCHEMA, TEAM_SCHEMA, Assignment, run_replica
 from hoopcast.operators.vectors import add_vectors
 from hoopcast.session import ScratchScope, materialize
 

@@ -47,6 +47,8 @@ class Replicas(ABC):
 
     def __init__(self, dealt: Deal, playing: DataFrame) -> None:
         self.dealt = dealt
+        # The shares as every pass reads them, to be cached.
+        self.shares = dealt.shares
         self.playing = playing
         self.spark = playing.sparkSession
 

@@ -30,7 +30,7 @@ logger = logging.getLogger(__name__)
 def replicate(examples: DataFrame, max_fetched_teams: int, n_replicas: int = 0) -> Iterator[Replicas]:
     """Deal out rows of `team1`, `team2`, `score_diff`, `outcome` and `validates`; 0 replicas sizes them by the data.
 
-    Embeddings are broadcast if the replicas cannot return more than `max_fetched_teams` of them in all.
+    Embeddings are broadcast if there are no more than `max_fetched_teams` of them.
     """
     counted = materialize(examples.groupBy(*examples.columns).agg(F.count("*").alias("n")))
     sides = counted.selectExpr("validates", "stack(2, team1, team2) AS team_id")
@@ -38,9 +38,10 @@ def replicate(examples: DataFrame, max_fetched_teams: int, n_replicas: int = 0)
     try:
         sizes, n_teams = run_concurrently(examples.sparkSession, lambda: Sizes.of(counted), playing.count)
         dealt = deal(counted, sizes, n_replicas)
-        transport = BroadcastReplicas if n_teams * dealt.n_replicas <= max_fetched_teams else JoinedReplicas
-        with cached(dealt.shares):
-            yield transport(dealt, playing)
+        transport = BroadcastReplicas if n_teams <= max_fetched_teams else JoinedReplicas
+        replicas = transport(dealt, playing)
+        with cached(replicas.shares):
+            yield replicas
     finally:
         release(counted)
 

@@ -1,4 +1,4 @@
-"""The arithmetic of an epoch: what one replica does with its share, and how replicas are averaged.
+"""The arithmetic of an epoch: what one replica does with its share.
 
 A team's `state` is its embedding followed by that embedding's two Adam moments.
 """
@@ -28,9 +28,6 @@ SHARE_SCHEMA = "replica int, team_ids array<bigint>, rows binary"
 RESULT_SCHEMA = "replica int, report binary, team_id bigint, weight double, state array<float>"
 TEAM_SCHEMA = "team_id bigint, trains boolean, state array<float>"
 
-# With this many examples of a team, a replica has it in about every step.
-_AMPLE_EXAMPLES = 48
-
 
 @dataclass(frozen=True)
 class Solver:
@@ -98,30 +95,6 @@ def run_replica(assignment: Assignment, share: pa.Table, teams: pa.Table) -> pa.
     return joined.add_column(0, "replica", pa.repeat(share["replica"][0], len(joined)))
 
 
-def average_teams(before: pa.Table, results: pa.Table) -> pa.Table:
-    """The teams `before` an epoch, each moved to the mean of its replicas' results, weighted by its examples in them.
-
-    Adam moves a team by about the square root of the examples that a replica has of it. Spreading a rare team over many
-    replicas would so slow it down, and its step is stretched to that of one replica with all, or ample, examples.
-    """
-    before = before.sort_by("team_id")
-    if not len(results):
-        return before
-    results = results.sort_by([("team_id", "ascending"), ("replica", "ascending")])
-    team_ids, starts = np.unique(results["team_id"], return_index=True)
-    weights = results["weight"].to_numpy()[:, None]
-    n_examples = np.add.reduceat(weights, starts)
-    means = np.add.reduceat(weights * to_matrix(results["state"]), starts) / n_examples
-    per_replica = np.add.reduceat(weights * weights, starts) / n_examples
-    stretch = np.sqrt(np.maximum(np.minimum(n_examples, _AMPLE_EXAMPLES) / per_replica, 1))
-
-    states, trained = to_matrix(before["state"], np.float32), np.searchsorted(before["team_id"], team_ids)
-    embedding = slice(states.shape[1] // 3)
-    means[:, embedding] += (stretch - 1) * (means[:, embedding] - states[trained, embedding])
-    states[trained] = means
-    return before.drop_columns("state").append_column("state", from_matrix(states))
-
-
 def _validate(network: Network, values: np.ndarray, rows: np.ndarray) -> tuple[float, float]:
     weights, squares = network.tensors(values.astype(np.float64)), 0.0
     for start in range(0, len(rows), MAX_BATCH_SIZE):

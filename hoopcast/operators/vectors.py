@@ -37,7 +37,7 @@ def add_vectors(parts: DataFrame, n_parts: int, size: int) -> np.ndarray:
     def add_branch(branch: pa.Table) -> pa.Table:
         return pa.table({"part": branch["branch"][:1], "vector": [_add(branch, size).tobytes()]})
 
-    fan_in = max(2, MAX_BYTES_ADDED // (8 * size))
+    fan_in = vectors_per_sum(size)
     while n_parts > fan_in:
         branches = parts.selectExpr("*", f"part DIV {fan_in} AS branch")
         parts = branches.groupBy("branch").applyInArrow(add_branch, _SCHEMA)
@@ -45,6 +45,11 @@ def add_vectors(parts: DataFrame, n_parts: int, size: int) -> np.ndarray:
     return _add(parts.toArrow(), size)
 
 
+def vectors_per_sum(size: int) -> int:
+    """How many vectors of `size` doubles one process is given to add up."""
+    return max(2, MAX_BYTES_ADDED // (8 * size))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """A non-empty column of equally long arrays as a new matrix, one row each."""
     column = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,3 +71,18 @@ def games(spark: SparkSession, data_dir: str) -> DataFrame:
 @pytest.fixture(scope="session")
 def odd_games(spark: SparkSession, odd_dir: str) -> DataFrame:
     return read_table(spark, odd_dir, "games")
+
+
+@pytest.fixture
+def fetched_rows(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The number of rows in each Arrow table that the calling process fetches during a test."""
+    frame, counts = type(spark.range(0)), []
+    fetch = frame.toArrow
+
+    def counted(rows: DataFrame) -> pa.Table:
+        table = fetch(rows)
+        counts.append(len(table))
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", counted)
+    return counts

@@ -150,6 +150,22 @@ def test_broadcast_and_joined_embeddings_give_the_same_model(spark, monkeypatch)
     assert weights_of(joined) == weights_of(broadcast) and joined.history == broadcast.history
 
 
+def test_a_pass_fetches_each_team_once_however_many_replicas_train_it(spark, fetched_rows):
+    model = estimator(maxIter=1, numReplicas=24).fit(sparse_league(spark, 2_000))
+    assert model.training.n_replicas == 24 and max(fetched_rows) == model.embeddings.count() + 1
+
+
+def test_model_does_not_depend_on_where_replicas_are_added_up(spark, monkeypatch):
+    def fitted(per_task, max_unmerged_bytes):
+        monkeypatch.setattr("hoopcast.models.fitting.broadcast.replicas_per_task", lambda *_: per_task)
+        monkeypatch.setattr("hoopcast.models.fitting.broadcast.MAX_UNMERGED_BYTES", max_unmerged_bytes)
+        model = estimator(maxIter=2, numReplicas=11).fit(sparse_league(spark, 300))
+        return weights_of(model), model.history
+
+    monkeypatch.setattr("hoopcast.models.fitting.broadcast.BYTES_PER_GROUP", 200_000)
+    assert fitted(1, 2**30) == fitted(4, 0) == fitted(16, 2**30)
+
+
 @pytest.mark.parametrize("model_type", ["neural_network", "log_reg"])
 def test_teams_with_five_wins_each_are_learned_with_the_standard_settings(spark, model_type):
     league = sparse_league(spark, 4_000)
