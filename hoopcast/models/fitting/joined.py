@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.models.fitting.averaging import average_teams
+from hoopcast.models.fitting.dealing import Deal
 from hoopcast.models.fitting.replicas import TALLY_SIZE, Replicas
 from hoopcast.models.fitting.task import RESULT_SCHEMA, TEAM_SCHEMA, Assignment, run_replica
 from hoopcast.operators.vectors import add_vectors
@@ -16,14 +17,19 @@ from hoopcast.session import ScratchScope, materialize
 class JoinedReplicas(Replicas):
     """A team reaches each replica at most once, so even the busiest is no hot key."""
 
+    def __init__(self, dealt: Deal, playing: DataFrame) -> None:
+        super().__init__(dealt, playing)
+        # Cached where their teams are sent, the examples stay put and a pass shuffles only the teams.
+        self.shares = dealt.shares.repartitionById(dealt.n_replicas, "replica")
+
     def hold(self, teams: DataFrame) -> DataFrame:
         return materialize(teams)
 
     def _run(self, assignment: Assignment, teams: DataFrame) -> tuple[np.ndarray, DataFrame]:
-        shares, n_replicas = self.dealt.shares, self.dealt.n_replicas
+        shares, n_replicas = self.shares, self.dealt.n_replicas
         wanted = shares.select(F.col("replica").alias("owner"), F.explode("team_ids").alias("team_id"))
-        handed_out = wanted.join(teams, "team_id").repartition(n_replicas, "owner").groupBy("owner")
-        with_teams = shares.repartition(n_replicas, "replica").groupBy("replica").cogroup(handed_out)
+        handed_out = wanted.join(teams, "team_id").repartitionById(n_replicas, "owner").groupBy("owner")
+        with_teams = shares.groupBy("replica").cogroup(handed_out)
         with ScratchScope(self.spark) as scope:
             results = materialize(with_teams.applyInArrow(lambda a, b: run_replica(assignment, a, b), RESULT_SCHEMA))
             reports = results.where("team_id IS NULL").selectExpr("bigint(replica) AS part", "report AS vector")

@@ -19,10 +19,11 @@ from hoopcast.models.schedule import best_epoch
 from hoopcast.operators.examples import FEATURE_COLUMNS
 from hoopcast.operators.season_split import SeasonSplit
 from hoopcast.plans.train import standard_estimator
-from hoopcast.session import session_settings
+from hoopcast.session import materialize, session_settings
 from hoopcast.sources.saved_models import load_model, read_models, save_models
 from tests.brute_force import win_share_brier
 from tests.sample_tables import TEAMS
+from tests.test_execution import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -192,6 +193,20 @@ def test_more_epochs_leave_no_more_scratch_tables(spark, examples, tmp_path, mon
     assert len(list(tmp_path.glob("*/*"))) == 1 and model.embeddings.count() == len(TEAMS)
 
 
+def test_joined_embeddings_go_to_the_cached_examples_which_are_not_shuffled_again(examples, monkeypatch):
+    plans = []
+
+    def store(rows):
+        plans.append(plan_of(rows, "simple"))
+        return materialize(rows)
+
+    monkeypatch.setattr("hoopcast.models.estimator.MAX_EMBEDDING_VALUES", 8 * 16)
+    monkeypatch.setattr("hoopcast.models.fitting.joined.materialize", store)
+    estimator(maxIter=1, numReplicas=3).fit(examples)
+    above_the_cache, *below = plans[-1].split("InMemoryTableScan")
+    assert below and "FlatMapCoGroupsInArrow" in above_the_cache and "Exchange" not in above_the_cache
+
+
 def test_a_stored_run_refuses_other_games_and_another_start(spark, odd_dir, examples, tmp_path):
     resumable = {"maxIter": 1, "stateDir": str(tmp_path)}
     estimator("log_reg", **resumable).fit(examples)
