@@ -2,7 +2,7 @@
 
 The systems' unknowns are the rows of `unknowns(system, id, diagonal, target)`, and `couplings(first, second, value)`
 has each pair of equal entries off the diagonal once. The couplings always stay on the executors. While the unknowns are
-few enough, each pass broadcasts them; beyond that they stay a table too and are joined.
+few enough, each pass broadcasts them and fetches one value for each; beyond that they stay a table too and are joined.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.operators.vectors import sum_over_partitions
 from hoopcast.session import cached, materialize, release, task_count
 
 # Bound on the vector that is broadcast in each pass: 16 MB.
@@ -23,22 +22,25 @@ MAX_BROADCAST_UNKNOWNS = 2_000_000
 COUPLINGS_PER_TASK = (200_000, 4_000_000)
 MAX_PASSES = 5_000
 
-_COUPLING = np.dtype([("first", np.int32), ("second", np.int32), ("value", np.float64)])
+_ENTRY = np.dtype([("row", np.int32), ("column", np.int32), ("value", np.float64)])
 
 
 def solve(unknowns: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
     """`(id, solution)`, such that the residuals of every system have a Euclidean norm of `tolerance` or less."""
     stored = materialize(couplings)
+    entries = stored.selectExpr("stack(2, first, second, second, first) AS (id, other)", "value")
     if unknowns.count() > MAX_BROADCAST_UNKNOWNS:
-        solutions = _solve_with_joins(unknowns, stored, tolerance)
+        solutions = _solve_with_joins(unknowns, entries, tolerance)
     else:
-        solutions = _solve_with_broadcasts(unknowns.toArrow().sort_by("id"), stored, tolerance)
+        n_tasks = task_count(stored.sparkSession, stored.count(), *COUPLINGS_PER_TASK)
+        by_row = entries.repartition(n_tasks, "id")
+        solutions = _solve_with_broadcasts(unknowns.toArrow().sort_by("id"), by_row, tolerance)
     release(stored)
     return solutions
 
 
-def _solve_with_broadcasts(unknowns: pa.Table, couplings: DataFrame, tolerance: float) -> DataFrame:
-    spark = couplings.sparkSession
+def _solve_with_broadcasts(unknowns: pa.Table, entries: DataFrame, tolerance: float) -> DataFrame:
+    spark = entries.sparkSession
     ids, diagonal, residual = (unknowns[name].to_numpy() for name in ("id", "diagonal", "target"))
     system = np.unique(unknowns["system"].to_numpy(), return_inverse=True)[1]
 
@@ -48,16 +50,15 @@ def _solve_with_broadcasts(unknowns: pa.Table, couplings: DataFrame, tolerance:
     def ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
         return np.divide(above, below, out=np.zeros(len(ids)), where=below > 0)
 
-    n_tasks = task_count(spark, couplings.count(), *COUPLINGS_PER_TASK)
     solution, direction, last_progress = np.zeros((3, len(ids)))
-    with cached(couplings.repartition(n_tasks).mapInArrow(partial(_pack, ids), "couplings binary")) as packed:
+    with cached(entries.mapInArrow(partial(_pack, ids), "entries binary")) as packed:
         for _ in range(MAX_PASSES):
             is_open = dot(residual, residual) > tolerance**2
             if not is_open.any():
                 return spark.createDataFrame(pa.table({"id": ids, "solution": solution}))
             progress = dot(residual, residual / diagonal) * is_open
             direction = residual / diagonal + ratio(progress, last_progress) * direction
-            product = diagonal * direction + _coupled(packed, n_tasks, direction)
+            product = diagonal * direction + _coupled(packed, direction)
             step = ratio(progress, dot(direction, product))
             solution, residual, last_progress = solution + step * direction, residual - step * product, progress
     raise RuntimeError(f"The systems did not converge in {MAX_PASSES} passes")
@@ -65,31 +66,31 @@ def _solve_with_broadcasts(unknowns: pa.Table, couplings: DataFrame, tolerance:
 
 def _pack(ids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = np.empty(len(batch), _COUPLING)
-        packed["first"], packed["second"] = (np.searchsorted(ids, batch[end]) for end in ("first", "second"))
+        packed = np.empty(len(batch), _ENTRY)
+        packed["row"], packed["column"] = (np.searchsorted(ids, batch[end]) for end in ("id", "other"))
         packed["value"] = batch["value"]
-        yield pa.record_batch({"couplings": [packed.tobytes()]})
+        yield pa.record_batch({"entries": [packed.tobytes()]})
 
 
-def _coupled(packed: DataFrame, n_tasks: int, vector: np.ndarray) -> np.ndarray:
-    """The product of the entries off the diagonal with a vector."""
+def _coupled(packed: DataFrame, vector: np.ndarray) -> np.ndarray:
+    """The product of the entries off the diagonal with a vector. A task holds whole rows and returns only those."""
     shared = packed.sparkSession.sparkContext.broadcast(vector)
 
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def own_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(shared.value)
-        for own in (np.frombuffer(blob, _COUPLING) for batch in batches for blob in batch["couplings"].to_pylist()):
-            np.add.at(product, own["first"], own["value"] * shared.value[own["second"]])
-            np.add.at(product, own["second"], own["value"] * shared.value[own["first"]])
-        return product
+        for own in (np.frombuffer(blob, _ENTRY) for batch in batches for blob in batch["entries"].to_pylist()):
+            np.add.at(product, own["row"], own["value"] * shared.value[own["column"]])
+        rows = np.flatnonzero(product).astype(np.int32)
+        yield pa.record_batch({"row": rows, "value": product[rows]})
 
     try:
-        return sum_over_partitions(packed, partial_product, n_tasks, len(vector))
+        fetched = packed.mapInArrow(own_rows, "row int, value double").toArrow()
     finally:
         shared.destroy()
+    return np.bincount(fetched["row"], fetched["value"], len(vector))
 
 
-def _solve_with_joins(unknowns: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
-    entries = couplings.selectExpr("stack(2, first, second, second, first) AS (id, other)", "value")
+def _solve_with_joins(unknowns: DataFrame, entries: DataFrame, tolerance: float) -> DataFrame:
     start = ("0D AS solution", "target AS residual", "0D AS direction", "0D AS last_progress")
     state = stored = materialize(unknowns.selectExpr("system", "id", "diagonal", *start))
     measure = f"if(sum(residual * residual) > {tolerance**2}D, sum(residual * residual / diagonal), 0D) AS progress"

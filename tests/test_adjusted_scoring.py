@@ -39,5 +39,12 @@ def test_too_many_teams_to_broadcast_reach_the_same_minimum(spark, monkeypatch):
     assert_is_the_minimum(small_table(spark, rows, SCHEMA))
 
 
+def test_a_pass_fetches_each_rating_once_however_many_tasks_share_the_games(spark, monkeypatch, fetched_rows):
+    monkeypatch.setattr("hoopcast.models.linear_systems.COUPLINGS_PER_TASK", (50, 50))
+    rows = [(2020, w, k, 70 + w * k % 13, 50 + w + k, "HAN"[w * k % 3]) for w in range(12) for k in range(w)]
+    assert_is_the_minimum(small_table(spark, rows, SCHEMA))
+    assert len(fetched_rows) > 2 and set(fetched_rows) == {2 * 12 + 1}
+
+
 def test_without_usable_games_there_are_no_ratings(spark):
     assert adjusted_team_scoring(small_table(spark, [(2020, 1, 1, 5, 4, None)], SCHEMA)).collect() == []
