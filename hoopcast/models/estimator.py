@@ -24,8 +24,9 @@ from hoopcast.operators.training_logs import STOP_PATIENCE
 from hoopcast.session import map_concurrently
 from hoopcast.sources.tables import require_columns
 
-# The most embedding values that the calling process fetches in an epoch: 250,000 teams of 16, 48 MB with their moments.
-MAX_EMBEDDING_VALUES = 4_000_000
+# Embeddings pass through the calling process only if they have at most this many values over all the models and epochs
+# of a fit, 12 MB with their moments. Otherwise they stay on the executors.
+MAX_EMBEDDING_VALUES = 1_000_000
 
 # The three standard models. The two linear ones differ only in their random start.
 PRESETS = {
@@ -98,7 +99,7 @@ def fit_together(estimators: Sequence[WinProbabilityClassifier], dataset: DataFr
     if len(layouts) != 1:
         raise ValueError(f"Estimators that are fitted together must agree on {', '.join(shared)}")
     ((indicator, n_replicas),) = layouts
-    max_teams = MAX_EMBEDDING_VALUES // max(each["embeddingDim"] for each in settings)
+    max_teams = MAX_EMBEDDING_VALUES // sum(each["embeddingDim"] * max(each["maxIter"] + 1, 1) for each in settings)
     with replicate(_checked_examples(dataset, indicator), max_teams, n_replicas) as replicas:
         if len(estimators) > 1:
             replicas.shares.count()  # Fill the cache once, before the fits compete to do so.

@@ -4,6 +4,6 @@ The examples are dealt out to replicas once and stay on the executors. In an epo
 state and takes mini-batch steps over its own share, and the states are averaged. Shares and random draws follow from
 the examples' values and the seed, so the model does not depend on the input's order, the cluster or retried tasks.
 
-All arithmetic is in `task` and `averaging`. An embedding table of checked size is `broadcast` to the replicas, and a
-larger one is `joined`; either way gives the same model.
+All arithmetic is in `task`, `sums` and `averaging`. An embedding table that is small even when counted once per epoch
+and model is `broadcast` to the replicas, and any other is `joined`; either way gives the same model.
 """

@@ -20,12 +20,6 @@ _AMPLE_EXAMPLES = 48
 _REPLICA_BITS = 31
 
 
-def average_teams(before: pa.Table, results: pa.Table) -> pa.Table:
-    """The teams `before` an epoch, each moved to the `mean_states` of its replicas' results."""
-    before = before.sort_by("team_id")
-    return with_states(before, mean_states(before, weigh(results))) if len(results) else before
-
-
 def weigh(results: pa.Table) -> pa.Table:
     """Teams' results in a form that adds up: `sums` has the weight, its square and the weighted state."""
     weights = results["weight"].to_numpy()[:, None]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,23 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hoopcast.models.fitting.averaging import add_in_pairs, mean_states, weigh, with_states
-from hoopcast.models.fitting.dealing import REPLICAS_PER_SET, Deal
-from hoopcast.models.fitting.replicas import TALLY_SIZE, Replicas
-from hoopcast.models.fitting.task import Assignment, run_replica
-from hoopcast.operators.vectors import vectors_per_sum
+from hoopcast.models.fitting.averaging import with_states
+from hoopcast.models.fitting.dealing import Deal
+from hoopcast.models.fitting.replicas import Replicas
+from hoopcast.models.fitting.sums import (
+    MERGED,
+    SUMS,
+    add_reports,
+    merge,
+    merge_group,
+    moved_teams,
+    replicas_per_task,
+    run_task,
+)
+from hoopcast.models.fitting.task import Assignment
 
-# A power of two, like every number of replicas in a task, so that they form one branch of `add_in_pairs`.
-MAX_REPLICAS_PER_TASK = 16
 # The tasks' sums are fetched as they are up to this size, which spares a shuffle. Larger ones are merged in groups.
 MAX_UNMERGED_BYTES = 2 * 2**20
 BYTES_PER_GROUP = 8 * 2**20
 
-# A row has either a report or a team.
-_KEYS = {"replica": pa.int32(), "report": pa.binary(), "team_id": pa.int64()}
-_SUMS = pa.schema(_KEYS | {"sums": pa.list_(pa.float64())})
-_MERGED = pa.schema(_KEYS | {"state": pa.list_(pa.float32())})
-
 
 class BroadcastReplicas(Replicas):
     """A task runs several replicas and adds up their teams. The tasks' sums are then averaged on the executors."""
@@ -45,62 +46,17 @@ class BroadcastReplicas(Replicas):
 
     def _run(self, assignment: Assignment, teams: pa.Table) -> tuple[np.ndarray, pa.Table]:
         shared = self.spark.sparkContext.broadcast(teams)
-        sums = self.shares.mapInArrow(lambda own: _run_task(assignment, own, shared.value), from_arrow_schema(_SUMS))
-        report_size = TALLY_SIZE + assignment.head.size
+        sums = self.shares.mapInArrow(
+            lambda own: iter(run_task(assignment, own, shared.value).to_batches()), from_arrow_schema(SUMS)
+        )
         team_bytes = 0 if assignment.rate is None else 2 * teams.nbytes
-        n_bytes = self.n_tasks * team_bytes + self.dealt.n_replicas * 8 * report_size
+        n_bytes = self.n_tasks * team_bytes + self.dealt.n_replicas * 8 * assignment.report_size
         try:
             if n_bytes <= MAX_UNMERGED_BYTES:
-                merged = _merge(sums.toArrow(), teams)
+                merged = merge(sums.toArrow(), teams)
             else:
-                of_report = f"-1 - replica DIV {vectors_per_sum(report_size)}"
-                of_team = f"pmod(xxhash64(team_id), {math.ceil(n_bytes / BYTES_PER_GROUP)})"
-                groups = sums.groupBy(F.expr(f"if(team_id IS NULL, {of_report}, {of_team})"))
-                means = groups.applyInArrow(lambda own: _merge(own, shared.value), from_arrow_schema(_MERGED))
-                merged = means.toArrow()
+                groups = sums.groupBy(merge_group(assignment, math.ceil(n_bytes / BYTES_PER_GROUP)))
+                merged = groups.applyInArrow(lambda own: merge(own, shared.value), from_arrow_schema(MERGED)).toArrow()
         finally:
             shared.destroy()
-        return _add_reports(_reports(merged)), with_states(teams, merged.select(["team_id", "state"]).drop_null())
-
-
-def replicas_per_task(n_replicas: int, n_cores: int) -> int:
-    """The smallest power of two that leaves no core a second task, within `MAX_REPLICAS_PER_TASK`."""
-    per_core = math.ceil(n_replicas / max(n_cores, REPLICAS_PER_SET))
-    return min(1 << (per_core - 1).bit_length(), MAX_REPLICAS_PER_TASK)
-
-
-def _run_task(assignment: Assignment, shares: Iterator[pa.RecordBatch], teams: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Each replica's report, and the sums of all their teams."""
-    reports = []
-
-    def trained() -> Iterator[pa.Table]:
-        for share in (pa.table(batch[row : row + 1]) for batch in shares for row in range(len(batch))):
-            results = run_replica(assignment, share, teams)
-            reports.append(_reports(results))
-            if len(moved := results.drop_columns("report").drop_null()):
-                yield weigh(moved)
-
-    sums = list(add_in_pairs(trained()))
-    yield from _stacked(_SUMS, reports + sums).to_batches()
-
-
-def _merge(rows: pa.Table, teams: pa.Table) -> pa.Table:
-    """One report for all those among the rows, and the new state of each team among them."""
-    parts = []
-    if len(reports := _reports(rows)):
-        parts.append(pa.table({"replica": reports["replica"][:1], "report": [_add_reports(reports).tobytes()]}))
-    if len(sums := rows.drop_columns("report").drop_null()):
-        parts.append(mean_states(teams, sums))
-    return _stacked(_MERGED, parts)
-
-
-def _reports(rows: pa.Table) -> pa.Table:
-    return rows.select(["replica", "report"]).drop_null().sort_by("replica")
-
-
-def _add_reports(reports: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(report.as_buffer()) for report in reports["report"])
-
-
-def _stacked(schema: pa.Schema, parts: list[pa.Table]) -> pa.Table:
-    return pa.concat_tables([schema.empty_table(), *parts], promote_options="default").combine_chunks()
+        return add_reports(merged), with_states(teams, moved_teams(merged))

@@ -1,41 +1,80 @@
-"""Replicas for any number of teams. The embeddings stay a stored table, from which each gets its own by a join."""
+"""Replicas for any number of teams. The embeddings stay a stored table, from which each task gets its own by a join."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hoopcast.models.fitting.averaging import average_teams
+from hoopcast.models.fitting.averaging import with_states
 from hoopcast.models.fitting.dealing import Deal
-from hoopcast.models.fitting.replicas import TALLY_SIZE, Replicas
-from hoopcast.models.fitting.task import RESULT_SCHEMA, TEAM_SCHEMA, Assignment, run_replica
-from hoopcast.operators.vectors import add_vectors
-from hoopcast.session import ScratchScope, materialize
+from hoopcast.models.fitting.replicas import Replicas
+from hoopcast.models.fitting.sums import (
+    MERGED,
+    SUMS,
+    add_reports,
+    merge,
+    merge_group,
+    moved_teams,
+    replicas_per_task,
+    run_task,
+    stacked,
+    team_group,
+)
+from hoopcast.models.fitting.task import Assignment
+from hoopcast.session import materialize, narrow_to, release
+
+# With more teams than this, several replicas' teams might not fit into one task, and each replica gets its own.
+MAX_TEAMS_PER_TASK = 100_000
+
+_AVERAGED = MERGED.append(pa.field("trains", pa.bool_()))
 
 
 class JoinedReplicas(Replicas):
-    """A team reaches each replica at most once, so even the busiest is no hot key."""
+    """The calling process fetches only reports. A team reaches each task at most once, so none is a hot key."""
 
-    def __init__(self, dealt: Deal, playing: DataFrame) -> None:
+    def __init__(self, dealt: Deal, playing: DataFrame, n_teams: int) -> None:
         super().__init__(dealt, playing)
+        n_cores = self.spark.sparkContext.defaultParallelism
+        per_task = replicas_per_task(dealt.n_replicas, n_cores) if n_teams <= MAX_TEAMS_PER_TASK else 1
+        self.n_tasks = math.ceil(dealt.n_replicas / per_task)
         # Cached where their teams are sent, the examples stay put and a pass shuffles only the teams.
-        self.shares = dealt.shares.repartitionById(dealt.n_replicas, "replica")
+        placed = dealt.shares.withColumn("task", F.expr(f"int(replica DIV {per_task})"))
+        self.shares = placed.repartitionById(self.n_tasks, "task").sortWithinPartitions("task")
 
     def hold(self, teams: DataFrame) -> DataFrame:
         return materialize(teams)
 
     def _run(self, assignment: Assignment, teams: DataFrame) -> tuple[np.ndarray, DataFrame]:
-        shares, n_replicas = self.shares, self.dealt.n_replicas
-        wanted = shares.select(F.col("replica").alias("owner"), F.explode("team_ids").alias("team_id"))
-        handed_out = wanted.join(teams, "team_id").repartitionById(n_replicas, "owner").groupBy("owner")
-        with_teams = shares.groupBy("replica").cogroup(handed_out)
-        with ScratchScope(self.spark) as scope:
-            results = materialize(with_teams.applyInArrow(lambda a, b: run_replica(assignment, a, b), RESULT_SCHEMA))
-            reports = results.where("team_id IS NULL").selectExpr("bigint(replica) AS part", "report AS vector")
-            totals = add_vectors(reports, n_replicas, TALLY_SIZE + assignment.head.size)
-            if assignment.rate is None:
-                return totals, teams
-            group = F.pmod(F.xxhash64("team_id"), F.lit(n_replicas))
-            moved = results.where("team_id IS NOT NULL").drop("report").groupBy(group)
-            return totals, scope.keep(teams.groupBy(group).cogroup(moved).applyInArrow(average_teams, TEAM_SCHEMA))
+        wanted = self.shares.select(F.col("task").alias("owner"), F.explode("team_ids").alias("team_id")).distinct()
+        # Left to itself, Spark would broadcast the teams, which takes them through the driver in every pass.
+        handed_out = wanted.join(teams.hint("merge"), "team_id").repartitionById(self.n_tasks, "owner")
+        with_teams = self.shares.groupBy("task").cogroup(handed_out.groupBy("owner"))
+        rows = with_teams.applyInArrow(lambda a, b: _run_in_order(assignment, a, b), from_arrow_schema(SUMS))
+        if assignment.rate is not None:
+            sums = rows.groupBy(merge_group(assignment, self.n_tasks))
+            with_sums = teams.groupBy(team_group(self.n_tasks)).cogroup(sums)
+            rows = with_sums.applyInArrow(_average, from_arrow_schema(_AVERAGED))
+        stored = materialize(rows)
+        totals = add_reports(stored.where("team_id IS NULL").select("replica", "report").toArrow())
+        if assignment.rate is None:
+            release(stored)
+            return totals, teams
+        return totals, narrow_to(stored, stored.where("team_id IS NOT NULL").select(*teams.columns))
+
+
+def _run_in_order(assignment: Assignment, shares: pa.Table, teams: pa.Table) -> pa.Table:
+    ordered = (batch for row in np.argsort(shares["replica"].to_numpy()) for batch in shares.slice(row, 1).to_batches())
+    return run_task(assignment, ordered, teams.sort_by("team_id"))
+
+
+def _average(before: pa.Table, sums: pa.Table) -> pa.Table:
+    """A group's one report, or all of its teams, whether they moved or not."""
+    before = before.sort_by("team_id")
+    merged = merge(sums, before)
+    reports = merged.select(["replica", "report"]).drop_null()
+    return stacked(_AVERAGED, [reports, with_states(before, moved_teams(merged))])

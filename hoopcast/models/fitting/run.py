@@ -38,8 +38,8 @@ def replicate(examples: DataFrame, max_fetched_teams: int, n_replicas: int = 0)
     try:
         sizes, n_teams = run_concurrently(examples.sparkSession, lambda: Sizes.of(counted), playing.count)
         dealt = deal(counted, sizes, n_replicas)
-        transport = BroadcastReplicas if n_teams <= max_fetched_teams else JoinedReplicas
-        replicas = transport(dealt, playing)
+        are_few = n_teams <= max_fetched_teams
+        replicas = BroadcastReplicas(dealt, playing) if are_few else JoinedReplicas(dealt, playing, n_teams)
         with cached(replicas.shares):
             yield replicas
     finally:

@@ -24,8 +24,6 @@ ROW = np.dtype([("example", EXAMPLE), ("copies", "i8"), ("block_no", "i4")])
 VALIDATION_BLOCK = -1
 SHARE_SCHEMA = "replica int, team_ids array<bigint>, rows binary"
 
-# A replica returns one row with its report, and one with the examples and new state of each team that it trained.
-RESULT_SCHEMA = "replica int, report binary, team_id bigint, weight double, state array<float>"
 TEAM_SCHEMA = "team_id bigint, trains boolean, state array<float>"
 
 
@@ -49,6 +47,11 @@ class Assignment(NamedTuple):
     epoch_no: int
     rate: float | None
 
+    @property
+    def report_size(self) -> int:
+        """The doubles in a replica's report: its tally and, if it trains, its head."""
+        return len(Tally._fields) + (0 if self.rate is None else self.head.size)
+
 
 class Tally(NamedTuple):
     """What a replica saw. Tallies of several replicas add up."""
@@ -73,7 +76,10 @@ def pack_share(rows: pa.Table) -> pa.Table:
 
 
 def run_replica(assignment: Assignment, share: pa.Table, teams: pa.Table) -> pa.Table:
-    """Carry out an assignment on one share. `teams` has the `state` of at least its teams, by ascending `team_id`."""
+    """Carry out an assignment on one share. `teams` has the `state` of at least its teams, by ascending `team_id`.
+
+    Returns one row with the `report`, and one with the examples (`weight`) and new `state` of each team that trained.
+    """
     team_ids, rows = share["team_ids"][0].values.to_numpy(), np.frombuffer(share["rows"][0].as_buffer(), ROW)
     own = to_matrix(teams["state"].take(np.searchsorted(teams["team_id"].to_numpy(), team_ids)), np.float32)
     by_moment = own.reshape(len(own), 3, -1).swapaxes(0, 1)
@@ -88,7 +94,7 @@ def run_replica(assignment: Assignment, share: pa.Table, teams: pa.Table) -> pa.
     weights = np.bincount(training["example"]["teams"].ravel(), training["copies"].repeat(2), len(own)).astype(float)
     report = np.append(np.array(tally, np.float64), tally.n_train * head.astype(np.float64))
     results = [
-        pa.table({"report": [report.tobytes()]}),
+        pa.table({"report": [report[: assignment.report_size].tobytes()]}),
         pa.table({"team_id": team_ids, "weight": weights, "state": from_matrix(states)}).filter(weights > 0),
     ]
     joined = pa.concat_tables(results, promote_options="default")

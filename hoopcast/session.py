@@ -153,6 +153,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def narrow_to(table: DataFrame, part: DataFrame) -> DataFrame:
+    """Let a `part` of a table that `materialize` returned take its place, so that releasing the part removes it."""
+    _TABLE_FOLDERS[part] = _TABLE_FOLDERS.pop(table)
+    return part
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` returned and that nothing will read again. Other DataFrames are left alone."""
     for table in tables:

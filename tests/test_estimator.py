@@ -151,6 +151,36 @@ def test_broadcast_and_joined_embeddings_give_the_same_model(spark, monkeypatch)
     assert weights_of(joined) == weights_of(broadcast) and joined.history == broadcast.history
 
 
+@pytest.mark.parametrize("max_teams_per_task", [100, 1_000])
+def test_joined_teams_may_reach_their_tasks_in_any_order(spark, monkeypatch, max_teams_per_task):
+    league = sparse_league(spark, 300)
+    broadcast = estimator(maxIter=2, numReplicas=11).fit(league)
+    monkeypatch.setattr("hoopcast.models.estimator.MAX_EMBEDDING_VALUES", 8 * 16)
+    monkeypatch.setattr("hoopcast.models.fitting.joined.replicas_per_task", lambda *_: 4)
+    monkeypatch.setattr("hoopcast.models.fitting.joined.MAX_TEAMS_PER_TASK", max_teams_per_task)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, as_if_large):
+        joined = estimator(maxIter=2, numReplicas=11).fit(league)
+    assert weights_of(joined) == weights_of(broadcast) and joined.history == broadcast.history
+
+
+def test_a_joined_epoch_sends_the_driver_one_report_and_broadcasts_nothing(spark, monkeypatch, fetched_rows):
+    plans = []
+
+    def store(rows):
+        plans.append(plan_of(rows, "simple"))
+        return materialize(rows)
+
+    monkeypatch.setattr("hoopcast.models.estimator.MAX_EMBEDDING_VALUES", 8 * 16)
+    monkeypatch.setattr("hoopcast.models.fitting.joined.materialize", store)
+    estimator(maxIter=2, numReplicas=11).fit(sparse_league(spark, 300))
+    *epochs, _ = fetched_rows
+    assert epochs == [1, 1] and not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_pass_fetches_each_team_once_however_many_replicas_train_it(spark, fetched_rows):
     model = estimator(maxIter=1, numReplicas=24).fit(sparse_league(spark, 2_000))
     assert model.training.n_replicas == 24 and max(fetched_rows) == model.embeddings.count() + 1
