@@ -11,6 +11,7 @@ from hoopcast.sources.tables import read_table
 JOBS = [
     training.full_run,
     training.walk_forward_validation,
+    training.training_history,
 ]
 
 
