@@ -12,6 +12,7 @@ JOBS = [
     training.full_run,
     training.walk_forward_validation,
     training.training_history,
+    training.train_without_margin,
 ]
 
 
