@@ -13,6 +13,7 @@ JOBS = [
     training.walk_forward_validation,
     training.training_history,
     training.train_without_margin,
+    training.train_logistic,
 ]
 
 
