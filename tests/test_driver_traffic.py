@@ -14,6 +14,7 @@ JOBS = [
     training.training_history,
     training.train_without_margin,
     training.train_logistic,
+    training.train_binary_classifier,
 ]
 
 
