@@ -5,7 +5,7 @@ import pytest
 from hoopcast.models.model import DEFAULT_EMBEDDING_DIM
 from hoopcast.operators.teams import distinct_teams
 from hoopcast.plans.train import STANDARD_BUDGET
-from hoopcast.queries import training
+from hoopcast.queries import forecasts, training
 from hoopcast.sources.tables import read_table
 
 JOBS = [
@@ -15,6 +15,7 @@ JOBS = [
     training.train_without_margin,
     training.train_logistic,
     training.train_binary_classifier,
+    forecasts.refit_and_submit,
 ]
 
 
