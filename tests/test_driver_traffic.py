@@ -16,6 +16,7 @@ JOBS = [
     training.train_logistic,
     training.train_binary_classifier,
     forecasts.refit_and_submit,
+    training.train_neural_net,
 ]
 
 
