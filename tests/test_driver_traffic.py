@@ -17,6 +17,7 @@ JOBS = [
     training.train_binary_classifier,
     forecasts.refit_and_submit,
     training.train_neural_net,
+    training.warm_start_model,
 ]
 
 
