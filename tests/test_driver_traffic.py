@@ -18,6 +18,7 @@ JOBS = [
     forecasts.refit_and_submit,
     training.train_neural_net,
     training.warm_start_model,
+    training.resume_training,
 ]
 
 
